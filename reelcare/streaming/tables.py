@@ -1,0 +1,76 @@
+"""Stored tables that a stream adds to or upserts into."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelcare.operators.numbering import first_per_group
+from reelcare.sources.store import Output, Store
+
+# A keyed table is rewritten as one segment when it has this many.
+MAX_SEGMENTS = 16
+
+
+class Log:
+    """A table that only grows, and is empty until its first commit."""
+
+    def __init__(self, store: Store, name: str, schema: str):
+        self.store = store
+        self.name = name
+        self._empty = store.spark.createDataFrame([], schema).limit(0)
+        self.columns = self._empty.columns
+
+    def read(self) -> DataFrame:
+        """All rows committed so far."""
+        return self.store.read(self.name) if self.store.has(self.name) else self._empty
+
+    def add(self, rows: DataFrame) -> dict[str, Output]:
+        """What to commit in order to append the rows."""
+        return {self.name: Output(rows.select(self.columns), append=True)}
+
+
+class KeyedTable:
+    """A table with one current row per key.
+
+    A micro-batch writes only the rows it changes, as a new segment, and a read takes the newest
+    version of each key. Segments are merged now and then, so a key never has many versions.
+    """
+
+    def __init__(self, store: Store, name: str, key: Sequence[str], schema: str):
+        self.store = store
+        self.name = name
+        self.key = key
+        self._versions = Log(store, name, f"{schema}, _version int, _deleted boolean")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that equal a row of ``matching`` in all of its columns.
+
+        Those columns must be ones whose values never change for a key.
+        """
+        versions = self._versions.read()
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "left_semi")
+        if self._segments() > 1:
+            versions = self._newest(versions)
+        return versions.where("NOT _deleted").drop("_version", "_deleted")
+
+    def keys(self) -> DataFrame:
+        """Every key that has a version, perhaps repeatedly. This is a plain scan, for use in anti joins."""
+        return self._versions.read().select(*self.key)
+
+    def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> dict[str, Output]:
+        """What to commit in order to insert or replace the rows and to remove other keys."""
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if deleted_keys is not None:
+            changes = changes.unionByName(deleted_keys.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(self.store.version + 1)).select(self._versions.columns)
+        if self._segments() < MAX_SEGMENTS:
+            return self._versions.add(changes)
+        return {self.name: Output(self._newest(self._versions.read().union(changes)).where("NOT _deleted"))}
+
+    def _segments(self) -> int:
+        return len(self.store.paths(self.name)) if self.store.has(self.name) else 0
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self.key, [F.desc("_version")])
