@@ -1,8 +1,10 @@
 """The runnable jobs: public functions that take a session and a data folder and return a DataFrame."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,7 @@ JOB_MODULES = (
     "reelcare.clinic.queries",
     "reelcare.clinic.jobs",
     "reelcare.clinic.change_jobs",
+    "reelcare.clinic.replay.job",
     "reelcare.streaming.ratings",
     "reelcare.streaming.landing",
     "reelcare.streaming.clinic",
@@ -33,6 +36,17 @@ def jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """A job's result stated as DuckDB SQL, kept in the ``sql`` folder beside its code; None if it has none."""
+    """A job's result with its default options, stated as DuckDB SQL; None where SQL cannot state it.
+
+    The statement lies in the ``sql`` folder beside the job's code. A line ``-- include package/name``
+    stands for common table expressions that several statements share.
+    """
     path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    return _expanded(path) if path.is_file() else None
+
+
+def _expanded(path: Traversable) -> str:
+    def part(line: re.Match) -> str:
+        return _expanded(resources.files(f"reelcare.{line[1]}") / "sql" / "parts" / f"{line[2]}.sql")
+
+    return re.sub(r"^-- include (\w+)/(\w+)\n", part, path.read_text(encoding="utf-8"), flags=re.MULTILINE)

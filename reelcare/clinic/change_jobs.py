@@ -12,7 +12,6 @@ from reelcare.clinic.decisions import last_update_wins, settle_bookings, settle_
 from reelcare.clinic.integrity import mark_served
 from reelcare.clinic.rules import DISMISSED, PROCEDURES, split_lookups
 from reelcare.operators.changes import (
-    Matched,
     clear_links,
     delete_rows,
     match_requests,
@@ -76,7 +75,7 @@ def delete_procedures(spark: SparkSession, data_dir: str, output: str | None = N
     """Delete the procedures that their own doctor asks to delete; returns those that remain."""
     batch = PostBatch(spark, data_dir, output, "procedure_delete")
     procedures = batch.store.read(PROCEDURES)
-    matched = _owned_by_requester(procedures, batch.posts, "procedure_delete", "procedure_id")
+    matched = match_requests(procedures, forms.delete_posts(batch.posts, "procedure"), owner=["employee_id"])
     batch.commit({PROCEDURES: delete_rows(procedures, matched.keys)}, matched.rejected)
     return batch.store.read(PROCEDURES)
 
@@ -86,7 +85,7 @@ def delete_appointments_set_null(spark: SparkSession, data_dir: str, output: str
     batch = PostBatch(spark, data_dir, output, "appointment_delete")
     store = batch.store
     appointments, procedures = store.read_all("appointments", PROCEDURES)
-    matched = _owned_by_requester(appointments, batch.posts, "appointment_delete", "appointment_id")
+    matched = match_requests(appointments, forms.delete_posts(batch.posts, "appointment"), owner=["employee_id"])
     remaining = {
         "appointments": delete_rows(appointments, matched.keys),
         PROCEDURES: clear_links(procedures, matched.keys, "appointment_id"),
@@ -119,7 +118,3 @@ def rekey_employees_cascade(spark: SparkSession, data_dir: str, output: str | No
     after = {name: rekey_rows(rows, decision.accepted, "employee_id") for name, rows in before.items()}
     batch.commit({**after, "employees": rekey_rows(employees, decision.accepted)}, decision.rejected)
     return stack({name: rows.select("id", "employee_id") for name, rows in after.items()}, "table_name")
-
-
-def _owned_by_requester(table: DataFrame, posts: DataFrame, form: str, target: str) -> Matched:
-    return match_requests(table, posts_of(posts, form, [f"{target} AS id", "employee_id"]), owner=["employee_id"])

@@ -71,6 +71,16 @@ def dismissal_posts(posts: DataFrame) -> DataFrame:
     return sent.withColumn("dismissal_date", parse_date(F.col("dismissal_date")))
 
 
+def rekey_posts(posts: DataFrame) -> DataFrame:
+    """The ``employee_rekey`` posts, each with the ``new_id`` it asks for."""
+    return posts_of(posts, "employee_rekey", ["employee_id AS id", "new_employee_id AS new_id"])
+
+
+def delete_posts(posts: DataFrame, kind: str) -> DataFrame:
+    """The requests to delete an ``appointment`` or a ``procedure``, each with the requesting doctor."""
+    return posts_of(posts, f"{kind}_delete", [f"{kind}_id AS id", "employee_id"])
+
+
 def appointment_posts(posts: DataFrame, patients: DataFrame, services: DataFrame) -> DataFrame:
     """The ``appointment_save`` posts with typed fields, flagged for whether patient and service exist."""
     fields = ["patient_id", "service_id", "appointment_datetime", "status", "notes"]
@@ -111,8 +121,8 @@ def check_dismissal_posts(posts: DataFrame, employees: DataFrame) -> DataFrame:
 
 def check_rekey_posts(posts: DataFrame, employees: DataFrame) -> DataFrame:
     """Validate the ``employee_rekey`` posts: a known employee, and a ``new_id`` that nobody has yet."""
-    sent = posts_of(posts, "employee_rekey", ["employee_id AS id", "new_employee_id AS new_id"])
-    flagged = flag_match(flag_match(sent, employees, {"id": "id"}, "id_found"), employees, {"new_id": "id"}, "taken")
+    flagged = flag_match(rekey_posts(posts), employees, {"id": "id"}, "id_found")
+    flagged = flag_match(flagged, employees, {"new_id": "id"}, "taken")
     return with_errors(flagged, {"id": "id_found", "new_id": "new_id IS NOT NULL", "new_id_taken": "NOT taken"})
 
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.clinic.forms import delete_posts
 from reelcare.clinic.rules import split_lookups
 from reelcare.functions.money import price_text
 from reelcare.functions.names import NAME_PARTS, full_name
@@ -12,7 +13,6 @@ from reelcare.functions.times import time_text
 from reelcare.operators.joins import having_parent, stack
 from reelcare.operators.numbering import number_rows, number_within
 from reelcare.plans.parallel import all_at_once
-from reelcare.sources.posts import posts_of
 
 
 def only_doctor(rows: DataFrame, doctor_id: int | str | None) -> DataFrame:
@@ -104,14 +104,13 @@ def owned_records(
 ) -> DataFrame:
     """For each delete request the details of its record, provided the record is the requesting doctor's."""
 
-    def answer(form: str, target: str, table: DataFrame, time: str) -> DataFrame:
-        requests = posts_of(posts, form, [f"{target} AS record_id", "employee_id"])
-        records = table.selectExpr("id AS record_id", "employee_id", "patient_id", "service_id", f"{time} AS record_time")
-        return requests.join(records, ["record_id", "employee_id"], "left")
+    def answer(kind: str, table: DataFrame, time: str) -> DataFrame:
+        records = table.selectExpr("id", "employee_id", "patient_id", "service_id", f"{time} AS record_time")
+        return delete_posts(posts, kind).join(records, ["id", "employee_id"], "left")
 
     answers = {
-        "appointment_delete": answer("appointment_delete", "appointment_id", appointments, "appointment_datetime"),
-        "procedure_delete": answer("procedure_delete", "procedure_id", procedures, "completion_date"),
+        "appointment_delete": answer("appointment", appointments, "appointment_datetime"),
+        "procedure_delete": answer("procedure", procedures, "completion_date"),
     }
     named = (
         stack(answers, "form")
@@ -120,7 +119,7 @@ def owned_records(
     )
     found = F.expr("service_found IS NOT NULL AND patient_full_name IS NOT NULL")
     details = [F.when(found, F.col(name)).alias(name) for name in ("record_time", "service_name", "patient_full_name")]
-    return named.select("seq", "form", "record_id", found.alias("found"), *details)
+    return named.select("seq", "form", F.col("id").alias("record_id"), found.alias("found"), *details)
 
 
 def _service_names(services: DataFrame) -> DataFrame:

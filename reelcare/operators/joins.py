@@ -5,20 +5,21 @@ shuffles, where adaptive execution splits the partition of a hot key over many t
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """The rows of all parts, with columns matched by name; ``fill_missing`` lets a part lack some."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), parts)
 
 
-def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all parts, with each part's name in a first column called ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+def stack(parts: Mapping[str, DataFrame], label: str, *, fill_missing: bool = False) -> DataFrame:
+    """As ``union_all``, with each part's name in a first column called ``label``."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+    return union_all(labelled, fill_missing=fill_missing)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcare.operators.numbering import number_rows
 from reelcare.ratings import audience, co_rating, listings, normal_form, offsets, rankings, recommender, segments
 from reelcare.sources.tables import read_named_tables, read_table, read_tables
 
@@ -135,6 +136,12 @@ def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_rating.co_rating_components(*read_tables(spark, data_dir, "ratings", "users", "movies"))
 
 
+def assign_rating_ids(spark: SparkSession, data_dir: str, first: int = 1) -> DataFrame:
+    """Consecutive new ids for the ratings in order of movie and time. A higher ``first`` skips used ids."""
+    ratings = read_table(spark, data_dir, "ratings").select("movie_id", "timestamp", "id")
+    return number_rows(ratings, ratings.columns, "new_id", first).select("id", "new_id")
+
+
 def check_ratings_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the flat tables against the rules of the normalised schema, to run before migrating."""
     return normal_form.integrity_violations(read_named_tables(spark, data_dir, normal_form.FLAT_TABLES))

@@ -40,14 +40,13 @@ class PostBatch:
         if self.store.has(PROCESSED_POSTS):
             self.posts = self.posts.join(self.store.read(PROCESSED_POSTS), "seq", "left_anti")
 
-    def commit(self, tables: Mapping[str, DataFrame | Output], *rejected: DataFrame) -> None:
+    def commit(
+        self, tables: Mapping[str, DataFrame | Output], *rejected: DataFrame, marks: Mapping[str, int] | None = None
+    ) -> None:
         """Publish the changed tables, and quarantine the posts that ``rejected`` lists by seq and errors."""
         verdicts = union_all(part.select("seq", "errors") for part in rejected)
-        quarantined = self.posts.join(verdicts, "seq").dropDuplicates(["seq"])
-        self.store.commit(
-            {
-                **tables,
-                REJECTED_POSTS: Output(quarantined, append=True),
-                PROCESSED_POSTS: Output(self.posts.select("seq", "form").distinct(), append=True),
-            }
-        )
+        bookkeeping = {
+            REJECTED_POSTS: Output(self.posts.join(verdicts, "seq").dropDuplicates(["seq"]), append=True),
+            PROCESSED_POSTS: Output(self.posts.select("seq", "form").distinct(), append=True),
+        }
+        self.store.commit({**tables, **bookkeeping}, marks)
