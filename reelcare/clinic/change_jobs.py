@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelcare.clinic import forms
 from reelcare.clinic.decisions import last_update_wins, settle_bookings, settle_new_ids
 from reelcare.clinic.integrity import mark_served
-from reelcare.clinic.rules import DISMISSED, PROCEDURES, split_lookups
+from reelcare.clinic.rules import DISMISSED, PROCEDURES, current_specializations
 from reelcare.operators.changes import (
     clear_links,
     delete_rows,
@@ -27,8 +27,8 @@ from reelcare.sources.posts import PostBatch, posts_of
 def save_employee_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge valid staff forms into the employees; returns every employee and how they changed."""
     batch = PostBatch(spark, data_dir, output, "employee_save")
-    employees, lookups = batch.store.read_all("employees", "clinic_lookups")
-    checked = forms.check_employee_posts(batch.posts, employees, split_lookups(lookups)["specializations"])
+    employees = batch.store.read("employees")
+    checked = forms.check_employee_posts(batch.posts, employees, current_specializations(batch.store))
     decision = last_update_wins(checked)
     merged = save_rows(employees, decision.accepted)
     batch.commit({"employees": merged.drop("change")}, decision.rejected)

@@ -13,11 +13,10 @@ from reelcare.clinic.rules import PROCEDURES, RULES, split_lookups
 from reelcare.functions.money import total
 from reelcare.operators.constraints import REJECTED_ROWS, quarantine
 from reelcare.operators.joins import stack
+from reelcare.sources.formats import TABLE_FORMATS
 from reelcare.sources.store import Output, Store
 from reelcare.sources.tables import read_named_tables, read_table, read_tables
 
-EXPORT_FORMATS = ("csv", "json", "parquet")
-
 
 def clinic_db_init(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the clinic's seven tables from raw exports, enforcing every rule and marking served appointments.
@@ -71,8 +70,8 @@ def export_appointments(spark: SparkSession, data_dir: str, output: str | None =
     """Export the appointments as CSV, JSON and Parquet; returns what the files hold when read back."""
     appointments = read_table(spark, data_dir, "appointments")
     store = Store(spark, output)
-    store.commit({f"appointments_{kind}": Output(appointments, kind) for kind in EXPORT_FORMATS})
-    return stack({kind: store.read(f"appointments_{kind}") for kind in EXPORT_FORMATS}, "file_format")
+    store.commit({f"appointments_{kind}": Output(appointments, kind) for kind in TABLE_FORMATS})
+    return stack({kind: store.read(f"appointments_{kind}") for kind in TABLE_FORMATS}, "file_format")
 
 
 def publish_procedures_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

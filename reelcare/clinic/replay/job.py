@@ -7,7 +7,7 @@ from reelcare.clinic.replay.effects import apply_requests
 from reelcare.clinic.replay.lanes import assign_lanes, lane_events, last_seq_within
 from reelcare.clinic.replay.referee import judge
 from reelcare.clinic.replay.requests import STAFF_FORMS, VISIT_FORMS, last_used_ids, prepare_requests
-from reelcare.clinic.rules import RULES
+from reelcare.clinic.rules import RULES, current_specializations
 from reelcare.plans.scratch import materialize, scratch_scope
 from reelcare.sources.posts import PostBatch
 from reelcare.sources.store import Output
@@ -38,7 +38,7 @@ def replay_clinic_posts(
 def _replay_step(batch: PostBatch, requests_per_lane: int) -> bool:
     """Apply and publish the next run of posts; True if that was all of them."""
     store = batch.store
-    tables = {name: store.read(name) for name in RULES}
+    tables = {name: store.read(name) for name in RULES} | {"specializations": current_specializations(store)}
     last_ids = {form: max(last, store.mark(form) or last) for form, last in last_used_ids(batch.posts, tables).items()}
     requests = materialize(prepare_requests(batch.posts, tables, last_ids))
     lanes = assign_lanes(requests.where("errors = ''"), tables)

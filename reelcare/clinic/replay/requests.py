@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.clinic import forms
-from reelcare.clinic.rules import PROCEDURES, split_lookups
+from reelcare.clinic.rules import PROCEDURES
 from reelcare.operators.joins import stack
 from reelcare.operators.numbering import number_within
 from reelcare.plans.scratch import materialize
@@ -51,8 +51,7 @@ def prepare_requests(posts: DataFrame, tables: Mapping[str, DataFrame], last_ids
 
 
 def _typed(posts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    patients, services = tables["patients"], tables["services"]
-    specializations = split_lookups(tables["clinic_lookups"])["specializations"]
+    patients, services, specializations = tables["patients"], tables["services"], tables["specializations"]
     # Whether a doctor or a row exists is for the referee to say; here it only has to be named.
     doctor, row, any_row = {"doctor": "employee_id IS NOT NULL"}, {"id": "id IS NOT NULL"}, {"id": "true"}
     link = {"appointment": "linked_appointment IS NULL OR appointment_id IS NOT NULL"}

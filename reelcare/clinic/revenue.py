@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.clinic.rules import split_lookups
-from reelcare.functions.money import TOTAL, or_zero, share_of, total
+from reelcare.functions.money import PRICE, TOTAL, or_zero, share_of, total
 from reelcare.functions.times import month_of, time_between
 from reelcare.operators.grids import for_each_month
 from reelcare.operators.joins import having_parent, ids_as
@@ -14,6 +14,7 @@ from reelcare.operators.joins import having_parent, ids_as
 # The rank of an estimated quantile is off by at most the row count divided by this number.
 QUANTILE_ACCURACY = 2_000
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+EXACT_AS_DOUBLE_BELOW = 10**13
 
 
 def takings(procedures: DataFrame, *keys: Column | str) -> DataFrame:
@@ -102,14 +103,26 @@ def service_revenue_ranking(services: DataFrame, procedures: DataFrame) -> DataF
 
 
 def approx_price_quantiles(procedures: DataFrame, services: DataFrame) -> DataFrame:
-    """Per service category the number of non-negative charges, and sketched quantiles of them."""
-    charges = procedures.where("actual_price >= 0").join(services.selectExpr("id AS service_id", "category_id"), "service_id")
+    """Per service category the number of non-negative charges, and sketched quantiles that are real charges."""
+    categories = services.selectExpr("id AS service_id", "category_id")
+    charges = procedures.where("actual_price >= 0").join(categories, "service_id")
+    price = F.col("actual_price")
     sketched = charges.groupBy("category_id").agg(
         F.count("*").alias("procedure_count"),
-        F.percentile_approx("actual_price", list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(price.cast("double"), list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY).alias("sketched"),
+    )
+    # The sketch holds doubles, so the rare price with more digits than a double keeps is looked up again.
+    long_prices = charges.where(price >= EXACT_AS_DOUBLE_BELOW).selectExpr("category_id AS priced_in", "actual_price")
+
+    def quantile(index: int) -> Column:
+        estimate = F.col("sketched")[index]
+        return F.coalesce(F.min(F.when(price.cast("double") == estimate, price)), F.min(estimate.try_cast(PRICE)))
+
+    return (
+        sketched.join(long_prices.distinct(), F.expr("category_id <=> priced_in"), "left")
+        .groupBy("category_id", "procedure_count")
+        .agg(*(quantile(index).alias(name) for index, name in enumerate(PRICE_QUANTILES)))
     )
-    quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(PRICE_QUANTILES)}
-    return sketched.withColumns(quantiles).drop("quantiles")
 
 
 def patient_cohort_retention(procedures: DataFrame, patients: DataFrame) -> DataFrame:

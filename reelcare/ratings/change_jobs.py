@@ -15,6 +15,7 @@ from reelcare.ratings.additions import admit_movies, admit_reviews, admit_users
 from reelcare.ratings.normal_form import (
     FLAT_TABLES,
     USER_LOOKUPS,
+    new_lookup_entries,
     normalise,
     split_movies,
     split_users,
@@ -54,8 +55,9 @@ def add_users_movies_reviews(
 ) -> DataFrame:
     """Add submitted users, movies and reviews in one batch, finding every key by email, title or name.
 
-    New users and reviews are dated ``run_date``, by default today in UTC. Returns one row per review
-    with the keys found for it and, if it was accepted, its new ``rating_id``.
+    New users and reviews are dated ``run_date``, by default today in UTC. An occupation or genre that
+    the lookups do not know is left out. Returns one row per review with the keys found for it and, if
+    it was accepted, its new ``rating_id``.
     """
     run_date = run_date or datetime.now(timezone.utc).date()
     batch = PostBatch(spark, data_dir, output, "user_add", "movie_add", "review_add")
@@ -68,18 +70,20 @@ def add_users_movies_reviews(
         lambda: _in_normal_form(store, split_users, "users", "genders", "occupations"),
         lambda: _in_normal_form(store, split_movies, "movies", "genres", "movie_genres"),
     )
-    reviews = admit_reviews(
-        batch.posts,
-        users.select("id", "email").union(new_users.accepted.select("id", "email")),
-        movies.select("id", "title", "year").union(new_movies.accepted.select("id", "title", "year")),
-        ratings,
+    all_users = users.select("id", "email").union(new_users.accepted.select("id", "email"))
+    all_movies = movies.select("id", "title", "year").union(new_movies.accepted.select("id", "title", "year"))
+    reviews, new_genders = all_at_once(
+        spark,
+        lambda: admit_reviews(batch.posts, all_users, all_movies, ratings),
+        lambda: new_lookup_entries(audience["genders"], new_users.accepted, "gender"),
     )
-    registered = with_lookup_ids(new_users.accepted.withColumn("register_date", F.lit(run_date)), audience)
+    lookups = {**audience, "genders": audience["genders"].union(new_genders)}
+    registered = with_lookup_ids(new_users.accepted.withColumn("register_date", F.lit(run_date)), lookups)
     given_at = F.lit(unix_midnight(run_date)).cast("bigint").alias("timestamp")
     new_ratings = reviews.accepted.select("id", "user_id", "movie_id", "rating", given_at, "review_text")
     batch.commit(
         {
-            **_appended(store, audience, {"users": registered}),
+            **_appended(store, audience, {"users": registered, "genders": new_genders}),
             **_appended(store, catalogue, _catalogue_rows(new_movies.accepted, catalogue["genres"])),
             "ratings": Output(new_ratings, append=True),
         },

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelcare.functions.names import given_name_of, surname_of
 from reelcare.operators.constraints import audit, enforce, quarantine
 from reelcare.operators.joins import link_names, stack
-from reelcare.operators.numbering import number_rows
+from reelcare.operators.numbering import assign_ids, number_rows
 from reelcare.plans.parallel import all_at_once, side_by_side
 from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import RULES, genre_lists
@@ -28,6 +28,12 @@ def build_lookup(rows: DataFrame, value: Column) -> DataFrame:
     return materialize(number_rows(names, ["name"], "id").select("id", "name"))
 
 
+def new_lookup_entries(lookup: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The values of a column that a lookup still lacks, as entries with the next free ids."""
+    names = rows.select(F.col(column).alias("name")).dropna().distinct().join(lookup, "name", "left_anti")
+    return assign_ids(names, ["name"], after=lookup).select("id", "name")
+
+
 def with_lookup_ids(users: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Replace gender and occupation by their lookup ids; a name that a lookup lacks gives null."""
     for column, table in USER_LOOKUPS.items():

@@ -17,12 +17,15 @@ _OPTIONS = {
         "header": True,
         "encoding": "UTF-8",
         "escape": '"',
+        # Left unset, this is the NUL character, which would then vanish from values with quotes.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
 }
-FILE_FORMATS = tuple(_OPTIONS)
+# The formats that can hold any table; text takes a single column of lines.
+TABLE_FORMATS = ("csv", "json", "parquet")
 
 # A CSV file whose values may hold line breaks cannot be split, so each file is kept task-sized.
 ROWS_PER_CSV_FILE = 2_000_000
@@ -30,7 +33,7 @@ ROWS_PER_CSV_FILE = 2_000_000
 
 def _options(file_format: str) -> dict:
     if file_format not in _OPTIONS:
-        raise ValueError(f"unknown file format {file_format!r}; choose one of {', '.join(FILE_FORMATS)}")
+        raise ValueError(f"unknown file format {file_format!r}; choose one of {', '.join(_OPTIONS)}")
     return _OPTIONS[file_format]
 
 

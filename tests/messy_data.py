@@ -5,6 +5,7 @@ Every name, address, phone number and corrupted line here is made up for the tes
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import chain
 from random import Random
 
 BIG = 5_000_000_000
@@ -29,12 +30,19 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def _rows(rng: Random, count: int, **columns) -> list[dict]:
-    """Rows with scattered ids; each column is drawn from a list or made by a function."""
+    """Rows with scattered ids. A column is made by a function, or dealt from a list so that all its values occur.
+
+    The first row, which becomes the hot key, gets the first and most ordinary value of every list.
+    """
+
+    def values(source) -> list:
+        if callable(source):
+            return [source() for _ in range(count)]
+        decks = [rng.sample(source, len(source)) for _ in range(count // len(source) + 1)]
+        return [source[0], *chain(*decks)]
+
     ids = rng.sample([*range(-2, 2 * count), *range(BIG, BIG + 3)], count)
-    return [
-        {"id": key, **{name: source() if callable(source) else rng.choice(source) for name, source in columns.items()}}
-        for key in ids
-    ]
+    return [dict(zip(["id", *columns], row)) for row in zip(ids, *map(values, columns.values()))]
 
 
 def _keys(rows: list[dict]) -> list:
@@ -83,15 +91,15 @@ def _clinic(rng: Random) -> dict[str, list[dict]]:
     of_kind = {kind: [row["id"] for row in lookups if row["kind"] == kind] for kind in ("specialization", "category")}
     services = _rows(
         rng,
-        14,
-        name=[*"abcdefgh", None],
+        24,
+        name=[*"abcdefghijklmn", None],
         category_id=of_kind["category"] * 4 + of_kind["specialization"][:1] + [999, None],
         duration_minutes=[15, 15, 20, 30, 30, 45, 60, 90, 1560, 0, None],
         price=mostly(Decimal("50.00"), *PRICES),
     )
     employees = _rows(
         rng,
-        24,
+        30,
         **person,
         specialization_id=of_kind["specialization"] * 4 + of_kind["category"][:1] + [999, None],
         salary_percentage=mostly(Decimal("33.33"), Decimal("50.00"), Decimal(0), Decimal(100), Decimal(101), None),

@@ -1,19 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelcare.sources.schemas import SCHEMAS
+from reelcare.sources.store import Store
 
 Rows = Iterable[Mapping | tuple]
 
@@ -48,6 +53,30 @@ def load_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def write_text_files(folder: Path, lines: Iterable[Mapping]) -> str:
+    """Unpack rows of ``dataset_lines`` into real files below a folder."""
+    for line in sorted(lines, key=lambda row: row["line_no"]):
+        path = folder / line["folder"] / line["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("a", encoding="utf-8") as file:
+            file.write(line["line"] + "\n")
+    return str(folder)
+
+
+def delivered_csv(store: Store, name: str) -> list[dict]:
+    """The records of a published CSV table, in the order of its files and lines."""
+    (folder,) = store.paths(name)
+    texts = (io.StringIO(path.read_bytes().decode(), newline="") for path in sorted(Path(folder).glob("*.csv")))
+    return [record for text in texts for record in csv.DictReader(text)]
+
+
+@contextmanager
+def stopping_before_publish() -> Iterator[None]:
+    """Expect the job in the block to stop when its files are written but not yet current."""
+    with patch("reelcare.sources.files.create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-memory DuckDB that has the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -90,4 +119,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def _multiset(rows: Iterable[tuple]) -> Counter:
-    return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return float(f"{value:.12g}")
+    return repr(value) if isinstance(value, (dict, list)) else value
