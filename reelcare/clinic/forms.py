@@ -14,7 +14,7 @@ from reelcare.clinic.rules import APPOINTMENT_STATUSES, DISMISSED, EMPLOYEE_STAT
 from reelcare.functions.money import PERCENTAGE, PRICE
 from reelcare.functions.parsing import parse_amount, parse_date, parse_date_time, parse_digits, parse_id
 from reelcare.operators.constraints import broken_checks
-from reelcare.operators.joins import flag_match, join_totals
+from reelcare.operators.joins import flag_match, join_derived
 from reelcare.sources.posts import posts_of
 
 # Conditions that must be true, in the order in which their names are reported.
@@ -137,7 +137,7 @@ def check_appointment_posts(
     typed = _with_doctor_and_row(appointment_posts(posts, patients, services), employees, appointments)
     holders = appointments.where(IS_LIVE).groupBy(*SLOT).agg(F.min("id").alias("holder"), F.count("*").alias("holders"))
     held = F.expr(f"({IS_LIVE} AND holders > int(holder <=> id)) IS TRUE")
-    return with_errors(join_totals(typed, holders, SLOT, "left").withColumn("slot_held", held), APPOINTMENT_CHECKS)
+    return with_errors(join_derived(typed, holders, SLOT, "left").withColumn("slot_held", held), APPOINTMENT_CHECKS)
 
 
 def check_procedure_posts(

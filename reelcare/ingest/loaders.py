@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from reelcare.functions.parsing import parse_date, parse_integer, parse_number, year_from_title
 from reelcare.functions.text import UNICODE_WHITE_SPACE, drop_byte_order_mark, strip
 from reelcare.operators.duplicates import later_copies
-from reelcare.operators.joins import join_totals
+from reelcare.operators.joins import join_derived
 from reelcare.operators.numbering import first_per_group, number_by_position
 from reelcare.plans.scratch import materialize
 from reelcare.sources.delimited import file_headers, read_records
@@ -128,7 +128,7 @@ def _after_largest_id(numbered: DataFrame, keyed: DataFrame) -> DataFrame:
     """Move generated ids past the given ones. Only a movie file can hold records of both kinds."""
     largest = keyed.groupBy("folder").agg(F.max("id").alias("largest"))
     shifted = F.col("id") + F.coalesce("largest", F.lit(0))
-    return join_totals(numbered, largest, ["folder"], "left").withColumn("id", shifted)
+    return join_derived(numbered, largest, ["folder"], "left").withColumn("id", shifted)
 
 
 def load_vocabularies(lines: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def load_vocabularies(lines: DataFrame) -> DataFrame:
     delivered = lines.where(F.col("file_name").isin([f"{name}.txt" for name in VOCABULARIES]))
     first_lines = delivered.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_no"))
     text = F.when(F.col("line_no") == F.col("first_no"), drop_byte_order_mark(F.col("line"))).otherwise(F.col("line"))
-    values = join_totals(delivered, first_lines, FILE_KEY).select(
+    values = join_derived(delivered, first_lines, FILE_KEY).select(
         "folder",
         F.substring_index("file_name", ".", 1).alias("vocabulary"),
         strip(text, UNICODE_WHITE_SPACE).alias("name"),

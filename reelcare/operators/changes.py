@@ -63,10 +63,9 @@ def save_rows(target: DataFrame, batch: DataFrame, order_by: str = "seq") -> Dat
 
 def match_requests(target: DataFrame, requests: DataFrame, owner: Sequence[str] = ()) -> Matched:
     """Find the rows that requests name by ``id`` and by every ``owner`` column. Nulls match nothing."""
-    on = {column: column for column in ["id", *owner]}
-    checked = materialize(flag_match(requests, target, on, "matched"))
-    unmatched = checked.where("NOT matched").drop("matched").withColumn("errors", F.lit("unknown"))
-    return Matched(checked.where("matched").select("id").distinct(), unmatched)
+    on = ["id", *owner]
+    hit = materialize(target.select(on).join(requests.select(on).distinct(), on))
+    return Matched(hit.select("id"), requests.join(hit, on, "left_anti").withColumn("errors", F.lit("unknown")))
 
 
 def delete_rows(rows: DataFrame, keys: DataFrame, column: str = "id") -> DataFrame:

@@ -5,14 +5,21 @@ Choosing that neighbour by a hash shrinks any graph by a constant factor on aver
 any length needs only logarithmically many passes, each on fewer edges than the last.
 """
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.operators.joins import join_totals
+from reelcare.operators.joins import join_derived
 from reelcare.plans.scratch import materialize
 
+# Once no more edges than this are left, under 2 MB, one task finishes faster than further passes would.
+FEW_EDGES = 100_000
+
 
 def linked_groups(nodes: DataFrame, memberships: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Group the ``id`` values of ``nodes`` that are connected through common values of ``shared``.
@@ -20,28 +27,27 @@ def linked_groups(nodes: DataFrame, memberships: DataFrame, shared: Sequence[str
     Returns ``id``, ``group_id``, which is the group's lowest id, and ``group_size``. The holders of
     a value are tied to the lowest of them only, so there are no more edges than memberships.
     """
-    anchors = memberships.groupBy(*shared).agg(F.min("id").alias("anchor")).dropna()
-    edges = join_totals(memberships, anchors, shared).selectExpr("anchor AS a", "id AS b")
-    labelled = nodes.select("id").join(component_labels(edges), "id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "id")))
-    groups = labelled.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return join_totals(labelled, groups, ["label"]).select("id", "group_id", "group_size")
+    anchors = memberships.groupBy(*shared).agg(F.min("id").alias("anchor"))
+    edges = join_derived(memberships, anchors, shared).selectExpr("anchor AS a", "id AS b")
+    labels = materialize(component_labels(edges))
+    groups = labels.groupBy("label").agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
+    grouped = nodes.select("id").join(join_derived(labels, groups, ["label"]), "id", "left")
+    return grouped.selectExpr("id", "coalesce(lowest, id) AS group_id", "coalesce(size, 1) AS group_size")
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """For the nodes joined by edges ``a`` and ``b``: ``id`` and a ``label``, one node of its component."""
     edges = materialize(edges.where("a <> b"))
     renamings = []
-    while not renamings or not edges.isEmpty():
+    while edges.count() > FEW_EDGES:
         names = materialize(_chosen_neighbours(edges, seed=len(renamings)))
         renamings.append(names)
-        renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        remaining = renamed.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(remaining.distinct())
+        renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").where("x <> y")
+        edges = materialize(renamed.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
 
-    labels = renamings.pop()
+    labels = edges.groupBy().applyInArrow(_finish, "id bigint, label bigint")
     for names in reversed(renamings):
-        followed = names.join(labels.toDF("label", "final"), "label", "left")
+        followed = join_derived(names, labels.toDF("label", "final"), ["label"], "left")
         labels = followed.select("id", F.coalesce("final", "label").alias("label"))
     return labels
 
@@ -51,3 +57,19 @@ def _chosen_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     better_end = F.expr(f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
     offers = edges.select(F.explode(F.array("a", "b")).alias("id"), better_end.alias("label"))
     return offers.groupBy("id").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+
+
+def _finish(edges: pa.Table) -> pa.Table:
+    """Hook each root under the lowest root next to it and flatten the trees, until no edge joins two."""
+    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return pa.table({"id": nodes, "label": nodes[root]})
+
+
+# The last step travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

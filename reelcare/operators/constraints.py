@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.duplicates import duplicate_rows, later_copies
-from reelcare.operators.joins import flag_match, ids_as, stack
+from reelcare.operators.joins import ids_as, join_derived, stack
 from reelcare.plans.scratch import materialize
 
 # The table in which load jobs publish their quarantine.
@@ -120,8 +120,9 @@ def quarantine(rejected: Mapping[str, DataFrame]) -> DataFrame:
 def _invalid_rows(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]) -> DataFrame:
     checks = rules.row_checks
     for column, parent in rules.foreign_keys.items():
-        rows = flag_match(rows, parents[parent], {column: "id"}, f"{column}_found")
-        checks[f"{column.removesuffix('_id')}_missing"] = f"{column} IS NULL OR {column}_found"
+        found = parents[parent].selectExpr(f"id AS {column}", f"true AS {column}_found")
+        rows = join_derived(rows, found, [column], "left")
+        checks[f"{column.removesuffix('_id')}_missing"] = f"{column} IS NULL OR {column}_found IS TRUE"
     return rows.select("id", broken_checks(checks).alias("errors")).where("errors <> ''")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcare.plans.parallel import shuffle_width
+from reelcare.plans.sizing import shuffle_width
 
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.times import months
-from reelcare.plans.parallel import shuffle_width
+from reelcare.plans.sizing import shuffle_width
 
 SERIES_BLOCK = 4_096
 

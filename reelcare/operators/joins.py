@@ -22,15 +22,15 @@ def stack(parts: Mapping[str, DataFrame], label: str, *, fill_missing: bool = Fa
     return union_all(labelled, fill_missing=fill_missing)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table that was just aggregated by ``keys``, keeping hot keys splittable.
+def join_derived(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a lookup that was itself aggregated or joined by ``keys``, keeping hot keys splittable.
 
-    Spark would reuse the aggregate's partitioning for the join, and then cannot split a skewed
-    partition. Joining on a hash of the keys as well gives the totals a shuffle of their own.
+    Spark would reuse the lookup's partitioning for this join, and then cannot split a skewed
+    partition. Joining on a hash of the keys as well gives the lookup a shuffle of its own.
     """
     key_hash = F.hash(*keys)
-    hashed_rows, hashed_totals = rows.withColumn("_key_hash", key_hash), totals.withColumn("_key_hash", key_hash)
-    return hashed_rows.join(hashed_totals, [*keys, "_key_hash"], how).drop("_key_hash")
+    hashed_rows, hashed_lookup = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
+    return hashed_rows.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def ids_as(table: DataFrame, name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def flag_match(rows: DataFrame, table: DataFrame, on: Mapping[str, str], flag: s
 def resolve_key(rows: DataFrame, table: DataFrame, on: Mapping[str, str], name: str) -> DataFrame:
     """Add the lowest id of the rows of ``table`` with the same natural key; null if there is none."""
     natural_key = [F.col(theirs).alias(ours) for ours, theirs in on.items()]
-    return join_totals(rows, table.groupBy(*natural_key).agg(F.min("id").alias(name)), list(on), "left")
+    return join_derived(rows, table.groupBy(*natural_key).agg(F.min("id").alias(name)), list(on), "left")
 
 
 def link_names(parents: DataFrame, names: str, lookup: DataFrame, item: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Row numbers, ranks and consecutive ids that never gather a table or a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcare.plans.parallel import shuffle_width
 from reelcare.plans.scratch import pin_order
+from reelcare.plans.sizing import fits_broadcast, shuffle_width
 
 SortKeys = Sequence[Column | str]
 
 # Groups up to this size are not worth splitting over several tasks.
 SMALL_GROUP_ROWS = 20_000
 POSITIONS_PER_BLOCK = 16_384
-# monotonically_increasing_id counts within a partition in its lower 33 bits.
+PROBED_ROWS = 2_000
+# monotonically_increasing_id holds the partition above this many bits, and counts within it below.
 _COUNTER_BITS = 33
 
 
@@ -25,6 +27,25 @@ def top_rows(rows: DataFrame, order_by: SortKeys, n: int | None) -> DataFrame:
     return rows.orderBy(*order_by).limit(n).withColumn("row_no", row_no.cast("bigint"))
 
 
+def top_joined_rows(
+    table: DataFrame, order_by: SortKeys, join: Callable[[DataFrame], DataFrame], then_by: SortKeys, n: int | None
+) -> DataFrame:
+    """``top_rows`` of ``join(table)``, where the order starts with columns of ``table``.
+
+    The first rows of a large table nearly always supply the whole answer, and being few they can be
+    broadcast, so that nothing large is shuffled. If they supply too little, the whole table is joined.
+    """
+    order = [*order_by, *then_by]
+    if n is not None and not fits_broadcast(table):
+        # Rows tied with the last one are left out, since more of them may follow.
+        head = table.orderBy(*order_by).limit(PROBED_ROWS)
+        head = head.withColumn("_reach", F.cume_dist().over(Window.orderBy(*order_by))).where("_reach < 1")
+        found = pin_order(top_rows(join(F.broadcast(head.drop("_reach"))), order, n))
+        if found.count() == n:
+            return found
+    return top_rows(join(table), order, n)
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order_by: SortKeys, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with ``row_no``.
 
@@ -39,12 +60,17 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order_by: SortKeys)
     return top_per_group(rows, groups, order_by, 1).drop("row_no")
 
 
-def number_rows(rows: DataFrame, order_by: SortKeys, name: str = "row_no", first: Column | int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order_by: SortKeys, name: str = "row_no", first: int = 1) -> DataFrame:
     """Number all rows from ``first`` without gaps. The result is in that order, and is written in it.
 
-    ``order_by`` should tell all rows apart; then the numbers are the same on every run.
+    Each partition of a range sort counts its own rows; only one size per partition is collected.
+    ``order_by`` should tell all rows apart, and then the numbers are the same on every run.
     """
-    return _number_by_range(rows, [], order_by, name, first)
+    placed = _sorted_and_placed(rows, order_by)
+    sizes = dict(placed.groupBy("_part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
+    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_part")]
+    return placed.withColumn(name, start + F.col("_index")).drop("_part", "_index")
 
 
 def number_within(
@@ -64,7 +90,7 @@ def number_within(
         return rows.withColumn(name, in_window)
     named = [key for key in largest if key is not None]
     is_large = F.when(F.col(group).isNull(), None in largest).otherwise(F.col(group).isin(named))
-    large = _number_by_range(rows.where(is_large), [group], order_by, name, 1)
+    large = _number_large_groups(rows.where(is_large), group, order_by, name)
     return rows.where(~is_large).withColumn(name, in_window).unionByName(large)
 
 
@@ -75,7 +101,7 @@ def number_by_position(rows: DataFrame, groups: Sequence[str], position: str, na
     stored. The group columns must not be null.
     """
     block = [*groups, "_block"]
-    placed = rows.withColumn("_block", F.floor(F.col(position) / POSITIONS_PER_BLOCK))
+    placed = rows.withColumn("_block", F.expr(f"{position} DIV {POSITIONS_PER_BLOCK}"))
     rows_so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy("_block"))
     offsets = placed.groupBy(*block).count().select(*block, (rows_so_far - F.col("count")).alias("_offset"))
     in_block = placed.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(position)))
@@ -84,23 +110,29 @@ def number_by_position(rows: DataFrame, groups: Sequence[str], position: str, na
 
 def assign_ids(batch: DataFrame, order_by: SortKeys, after: DataFrame, name: str = "id") -> DataFrame:
     """Give a batch consecutive ids that follow the largest ``id`` of the table ``after``."""
-    first_free = after.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    return number_rows(batch, order_by, name, first_free)
+    largest = after.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return number_rows(batch, order_by, name, first=largest + 1)
 
 
-def _number_by_range(
-    rows: DataFrame, groups: Sequence[str], order_by: SortKeys, name: str, first: Column | int
-) -> DataFrame:
-    """Sort across the cluster, count within each partition and add the rows of earlier partitions.
+def _sorted_and_placed(rows: DataFrame, order_by: SortKeys) -> DataFrame:
+    """The rows sorted across the cluster, each with its ``_part`` and its ``_index`` in that partition.
 
-    Range boundaries come from a sample, so the sorted rows are pinned before they are read twice.
-    There is one offset per partition plus one per group; callers pass at most one group per
-    partition, which bounds both the window and the broadcast.
+    Range boundaries come from a sample, so the result is pinned before anything reads it twice.
     """
-    pinned = pin_order(rows.orderBy(*groups, *order_by).withColumn("_counter", F.monotonically_increasing_id()))
-    placed = pinned.withColumn("_run", F.struct(F.shiftright("_counter", _COUNTER_BITS).alias("_part"), *groups))
-    runs = placed.groupBy("_run").agg(F.max("_counter").alias("last"), F.count("*").alias("rows"))
-    in_order = Window.partitionBy(*(F.col("_run")[group] for group in groups)).orderBy("last")
-    offsets = runs.select("_run", (F.sum("rows").over(in_order) - F.col("last") - 1).alias("_offset"))
-    numbered = placed.join(F.broadcast(offsets), "_run").withColumn(name, F.col("_counter") + F.col("_offset") + first)
-    return numbered.drop("_run", "_counter", "_offset")
+    pinned = pin_order(rows.orderBy(*order_by).withColumn("_index", F.monotonically_increasing_id()))
+    return pinned.withColumns(
+        {
+            "_part": F.shiftright("_index", _COUNTER_BITS).cast("int"),
+            "_index": F.col("_index").bitwiseAND(2**_COUNTER_BITS - 1),
+        }
+    )
+
+
+def _number_large_groups(rows: DataFrame, group: str, order_by: SortKeys, name: str) -> DataFrame:
+    """Number at most P groups. In P sorted partitions they form at most 2P runs, which bounds the broadcast."""
+    placed = _sorted_and_placed(rows, [group, *order_by]).withColumn("_run", F.struct("_part", group))
+    runs = placed.groupBy("_run").agg(F.max("_index").alias("last"), F.count("*").alias("rows"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(F.col("_run")[group]).orderBy("_run._part"))
+    offsets = runs.select("_run", (rows_so_far - F.col("last")).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_run")
+    return numbered.select(*rows.columns, (F.col("_index") + F.col("_offset")).alias(name))

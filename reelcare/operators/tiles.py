@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.plans.parallel import shuffle_width
+from reelcare.plans.sizing import shuffle_width
 from reelcare.plans.scratch import materialize
 
 ROWS_PER_TILE = 2_048

@@ -1,4 +1,4 @@
-"""Using the whole cluster: how wide to spread a step, and running independent steps at once."""
+"""Running independent steps at once, so that the tail of one does not leave the cluster idle."""
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
@@ -15,11 +15,6 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_STEPS = 8
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

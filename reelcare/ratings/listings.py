@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from reelcare.functions.names import after_first_space, given_name_of, surname_of
 from reelcare.functions.text import split_list
 from reelcare.functions.times import utc_date, utc_time
-from reelcare.operators.numbering import first_per_group, top_rows
+from reelcare.operators.numbering import first_per_group, top_joined_rows, top_rows
 from reelcare.ratings.rules import with_movie, with_user
 
 
 def rated_movies(movies: DataFrame, ratings: DataFrame, n: int | None = 10) -> DataFrame:
     """The first movies, by year and title, that have at least one rating."""
-    rated = with_movie(ratings.select("movie_id").distinct(), movies, "title", "year")
-    return top_rows(rated, ["year", "title", "movie_id"], n).select("row_no", "movie_id", "title", "year")
+
+    def rated(candidates: DataFrame) -> DataFrame:
+        return with_movie(ratings.select("movie_id"), candidates, "title", "year").distinct()
+
+    first = top_joined_rows(movies, ["year", "title"], rated, ["movie_id"], n)
+    return first.select("row_no", "movie_id", "title", "year")
 
 
 def users_by_surname_initial(users: DataFrame, letter: str = "A", n: int | None = 5) -> DataFrame:
@@ -27,8 +31,11 @@ def users_by_surname_initial(users: DataFrame, letter: str = "A", n: int | None
 
 def rating_details(ratings: DataFrame, users: DataFrame, movies: DataFrame, n: int | None = 50) -> DataFrame:
     """Ratings in readable form, by user name, title and rating."""
-    details = with_movie(with_user(ratings, users, "name"), movies, "title", "year")
-    return top_rows(details, ["name", "title", "rating", "id"], n).select(
+
+    def details(raters: DataFrame) -> DataFrame:
+        return with_movie(with_user(ratings, raters, "name"), movies, "title", "year")
+
+    return top_joined_rows(users, ["name"], details, ["title", "rating", "id"], n).select(
         "row_no",
         F.col("id").alias("rating_id"),
         "name",
@@ -41,8 +48,11 @@ def rating_details(ratings: DataFrame, users: DataFrame, movies: DataFrame, n: i
 
 def movie_tag_list(movies: DataFrame, tags: DataFrame, n: int | None = 40) -> DataFrame:
     """Movies with each tag given to them, by year, title and tag. Repeated tags stay."""
-    entries = with_movie(tags.select("movie_id", "tag"), movies, "title", "year")
-    return top_rows(entries, ["year", "title", "tag"], n).select("row_no", "title", "year", "tag")
+
+    def entries(candidates: DataFrame) -> DataFrame:
+        return with_movie(tags.select("movie_id", "tag"), candidates, "title", "year")
+
+    return top_joined_rows(movies, ["year", "title"], entries, ["tag"], n).select("row_no", "title", "year", "tag")
 
 
 def newest_movies(movies: DataFrame) -> DataFrame:
@@ -67,8 +77,11 @@ def movie_genre_rows(movies: DataFrame) -> DataFrame:
 def latest_rating_per_user(ratings: DataFrame, users: DataFrame, movies: DataFrame, n: int | None = 10) -> DataFrame:
     """The newest ratings from different users. A user whose newest rating has no known movie is left out."""
     newest_first = [F.desc("timestamp"), F.desc("id")]
-    latest = first_per_group(ratings, ["user_id"], newest_first)
-    named = with_movie(with_user(latest, users, "name"), movies, "title")
-    return top_rows(named, newest_first, n).select(
+
+    def latest(recent: DataFrame) -> DataFrame:
+        picks = first_per_group(recent, ["user_id"], newest_first)
+        return with_movie(with_user(picks, users, "name"), movies, "title")
+
+    return top_joined_rows(ratings, newest_first, latest, [], n).select(
         "row_no", "user_id", "title", "name", "rating", utc_date(F.col("timestamp")).alias("rating_date")
     )

@@ -10,9 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.operators.joins import having_parent
 from reelcare.plans.scratch import materialize
-from reelcare.ratings.rules import HIGHEST_RATING, LOWEST_RATING, ON_SCALE, split_at
+from reelcare.ratings.rules import HIGHEST_RATING, LOWEST_RATING, ON_SCALE, split_at, with_movie
 
 # Held-out error stops improving after two sweeps and is lowest with a damping of 2 to 3.
 PREDICTION_SWEEPS = 2
@@ -36,16 +35,19 @@ class OffsetModel:
         return scored.select(*rows.columns, on_scale.alias("predicted"))
 
 
-def fit_offsets(ratings: DataFrame, sweeps: int, damping: float) -> OffsetModel:
-    """Start with user offsets of 0, then fit movies and users in turn, ``sweeps`` times each.
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie: how many ``times`` they rated it, and the sum of the ``stars``."""
+    return ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("times"), F.sum("rating").alias("stars"))
+
+
+def fit_offsets(pairs: DataFrame, sweeps: int, damping: float) -> OffsetModel:
+    """Fit to ``rated_pairs``: start with user offsets of 0, then fit movies and users ``sweeps`` times each.
 
     Every turn is written to the shared folder, so a lost executor repeats one turn at most.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    pairs = materialize(
-        ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("times"), F.sum("rating").alias("stars"))
-    )
+    pairs = materialize(pairs)
     mean = pairs.agg(F.coalesce(F.sum("stars") / F.sum("times"), F.lit(HIGHEST_RATING / 2))).first()[0]
 
     def fit(key: str, rated: DataFrame) -> DataFrame:
@@ -63,13 +65,13 @@ def fit_offsets(ratings: DataFrame, sweeps: int, damping: float) -> OffsetModel:
 
 def bias_adjusted_averages(ratings: DataFrame, movies: DataFrame, sweeps: int = 10, damping: float = 5.0) -> DataFrame:
     """Each movie's rating once harsh and generous raters are accounted for and few ratings are damped."""
-    usable = having_parent(ratings.where(f"{ON_SCALE} AND user_id IS NOT NULL"), "movie_id", movies)
-    model = fit_offsets(usable, sweeps, damping)
+    pairs = rated_pairs(ratings.where(f"{ON_SCALE} AND user_id IS NOT NULL"))
+    model = fit_offsets(with_movie(pairs, movies), sweeps, damping)
     return model.movies.select("movie_id", "rating_count", (F.col("offset") + model.mean).alias("adjusted_rating"))
 
 
 def predict_ratings(ratings: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the ratings given before ``cutoff`` and predict each later one."""
     earlier, later = split_at(ratings, cutoff)
-    model = fit_offsets(earlier, PREDICTION_SWEEPS, PREDICTION_DAMPING)
+    model = fit_offsets(rated_pairs(earlier), PREDICTION_SWEEPS, PREDICTION_DAMPING)
     return model.predict(later.selectExpr("id AS rating_id", "user_id", "movie_id"))

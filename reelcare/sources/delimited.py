@@ -46,7 +46,10 @@ def field_values(line: Column, delimiter: Column, *, trim: bool) -> Column:
 
 def file_headers(lines: DataFrame, delimiters: Sequence[str], *, trim: bool) -> DataFrame:
     """One row per file, from its first line: header_no, delimiter and the column names."""
-    first_lines = lines.groupBy(*FILE_KEY).agg(
+    # Picking a text per group needs a sort, so lines that cannot be the first are dropped before it.
+    latest_start = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("start")).agg(F.max("start")).scalar()
+    early_lines = lines.where(F.col("line_no") <= latest_start)
+    first_lines = early_lines.groupBy(*FILE_KEY).agg(
         F.min("line_no").alias("header_no"), drop_byte_order_mark(F.min_by("line", "line_no")).alias("header")
     )
     return (

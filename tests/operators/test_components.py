@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from reelcare.operators.components import linked_groups
+from reelcare.operators import components
 from tests.brute_force import groups_by_flooding
 from tests.support import assert_same_rows, frame
 
@@ -17,9 +17,11 @@ GRAPHS = {
 }
 
 
+@pytest.mark.parametrize("few_edges", [30, 10_000], ids=["contracted", "finished at once"])
 @pytest.mark.parametrize("graph", GRAPHS)
-def test_linked_groups(graph):
+def test_linked_groups(monkeypatch, graph, few_edges):
+    monkeypatch.setattr(components, "FEW_EDGES", few_edges)
     memberships = GRAPHS[graph]
     nodes = frame("id bigint", [(node,) for node in range(700)])
     expected = groups_by_flooding(range(700), [(node, value) for node, value in memberships if value is not None])
-    assert_same_rows(linked_groups(nodes, frame("id bigint, value int", memberships), ["value"]), expected)
+    assert_same_rows(components.linked_groups(nodes, frame("id bigint, value int", memberships), ["value"]), expected)

@@ -64,6 +64,15 @@ def test_top_rows_of_all_and_of_each_group():
     assert_same_rows(numbering.top_per_group(rows, ["team"], order, 3), podiums)
 
 
+@pytest.mark.parametrize("probed", [10, 70, 330, 1000])
+def test_top_joined_rows_are_exact_whether_or_not_the_first_rows_suffice(monkeypatch, probed):
+    monkeypatch.setattr(numbering, "PROBED_ROWS", probed)
+    wanted = frame("id bigint", [(key,) for key in range(0, 400, 9)])
+    top = numbering.top_joined_rows(frame(SCHEMA, ROWS), ["score"], lambda rows: rows.join(wanted, "id"), [F.desc("id")], 20)
+    expected = sorted(ROWS[::9], key=lambda row: (row[2] or 0, -row[0]))[:20]
+    assert tuples(top, "id", "team", "score") == expected
+
+
 @pytest.mark.parametrize("stored, first", [([], 1), ([(3,), (41,)], 42)])
 def test_new_ids_follow_the_largest_stored_one(stored, first):
     batch = frame("seq int", [(9,), (2,)])
