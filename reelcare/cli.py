@@ -28,7 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder with the input")
+        command.add_argument("data_dir", help="the folder with the input, or the output of another job")
         _add_job_options(command, job)
         command.add_argument("--save-to", help="a new folder for the job's result; without it the first rows are shown")
         command.add_argument("--format", choices=TABLE_FORMATS, default="parquet", help="the format for --save-to")
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, save_to, file_format = (options.pop(name) for name in ("job", "save_to", "format"))
     spark = build_session()
     try:
-        files.require_folder(spark, options["data_dir"])
+        files.require_folder(spark, options["data_dir"].partition("#")[0])
         with scratch_scope(spark):
             result = job(spark, **options)
             if save_to is None:
@@ -58,7 +58,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     _, _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
-        kind = next((option for option in get_args(parameter.annotation) if option is not NoneType), parameter.annotation)
+        (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
         if parameter.name == "output":
             command.add_argument(flag, required=True, help="the store in which the job publishes its tables")
         elif kind is bool:

@@ -47,7 +47,8 @@ def predict_cancellations(appointments: DataFrame, cutoff: date) -> DataFrame:
         own = shifts.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", f"shift AS {factor}_shift")
         upcoming = upcoming.join(own, factor, "left")
         log_odds += F.coalesce(f"{factor}_shift", F.lit(0.0))
-    return upcoming.select(F.col("id").alias("appointment_id"), (1 / (1 + F.exp(-log_odds))).alias("cancel_probability"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return upcoming.select(F.col("id").alias("appointment_id"), probability.alias("cancel_probability"))
 
 
 def _shifts(levels: DataFrame, rate: float) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelcare.clinic import forms
 from reelcare.clinic.decisions import last_update_wins, settle_bookings, settle_new_ids
 from reelcare.clinic.integrity import mark_served
-from reelcare.clinic.rules import DISMISSED, PROCEDURES, current_specializations
+from reelcare.clinic.rules import DISMISSED, PROCEDURES
 from reelcare.operators.changes import (
     clear_links,
     delete_rows,
@@ -27,9 +27,8 @@ from reelcare.sources.posts import PostBatch, posts_of
 def save_employee_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge valid staff forms into the employees; returns every employee and how they changed."""
     batch = PostBatch(spark, data_dir, output, "employee_save")
-    employees = batch.store.read("employees")
-    checked = forms.check_employee_posts(batch.posts, employees, current_specializations(batch.store))
-    decision = last_update_wins(checked)
+    employees, lookups = batch.store.read_all("employees", "clinic_lookups")
+    decision = last_update_wins(forms.check_employee_posts(batch.posts, employees, lookups))
     merged = save_rows(employees, decision.accepted)
     batch.commit({"employees": merged.drop("change")}, decision.rejected)
     return merged
@@ -114,7 +113,8 @@ def rekey_employees_cascade(spark: SparkSession, data_dir: str, output: str | No
     batch = PostBatch(spark, data_dir, output, "employee_rekey")
     employees, appointments, procedures = batch.store.read_all("employees", "appointments", PROCEDURES)
     decision = settle_new_ids(forms.check_rekey_posts(batch.posts, employees))
-    before = {"employees": employees.withColumn("employee_id", F.col("id")), "appointments": appointments, PROCEDURES: procedures}
+    doctors = employees.withColumn("employee_id", F.col("id"))
+    before = {"employees": doctors, "appointments": appointments, PROCEDURES: procedures}
     after = {name: rekey_rows(rows, decision.accepted, "employee_id") for name, rows in before.items()}
     batch.commit({**after, "employees": rekey_rows(employees, decision.accepted)}, decision.rejected)
     return stack({name: rows.select("id", "employee_id") for name, rows in after.items()}, "table_name")

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.clinic.rules import APPOINTMENT_STATUSES, DISMISSED, EMPLOYEE_STATUSES, IS_LIVE, SLOT
+from reelcare.clinic.rules import APPOINTMENT_STATUSES, DISMISSED, EMPLOYEE_STATUSES, IS_LIVE, SLOT, split_lookups
 from reelcare.functions.money import PERCENTAGE, PRICE
+from reelcare.functions.names import NAME_PARTS
 from reelcare.functions.parsing import parse_amount, parse_date, parse_date_time, parse_digits, parse_id
 from reelcare.operators.constraints import broken_checks
 from reelcare.operators.joins import flag_match, join_derived
@@ -49,11 +50,9 @@ PROCEDURE_CHECKS = {
 SLOT_TAKEN = "slot_taken"
 
 
-def employee_posts(posts: DataFrame, specializations: DataFrame) -> DataFrame:
+def employee_posts(posts: DataFrame, lookups: DataFrame) -> DataFrame:
     """The ``employee_save`` posts with typed fields. Only a dismissed employee keeps a dismissal date."""
-    fields = [
-        "surname", "name", "patronymic", "specialization_id", "salary_percentage", "hire_date", "dismissal_date", "status"
-    ]
+    fields = [*NAME_PARTS, "specialization_id", "salary_percentage", "hire_date", "dismissal_date", "status"]
     typed = posts_of(posts, "employee_save", ["employee_id AS id"], fields, trim=True).withColumns(
         {
             "specialization_id": parse_id(F.col("specialization_id")),
@@ -62,6 +61,7 @@ def employee_posts(posts: DataFrame, specializations: DataFrame) -> DataFrame:
             "dismissal_date": F.when(F.col("status") == DISMISSED, parse_date(F.col("dismissal_date"))),
         }
     )
+    specializations = split_lookups(lookups)["specializations"]
     return flag_match(typed, specializations, {"specialization_id": "id"}, "specialization_found")
 
 
@@ -102,9 +102,9 @@ def procedure_posts(posts: DataFrame, patients: DataFrame, services: DataFrame)
     return _with_patient_and_service(typed, patients, services)
 
 
-def check_employee_posts(posts: DataFrame, employees: DataFrame, specializations: DataFrame) -> DataFrame:
+def check_employee_posts(posts: DataFrame, employees: DataFrame, lookups: DataFrame) -> DataFrame:
     """Validate the ``employee_save`` posts."""
-    typed = employee_posts(posts, specializations)
+    typed = employee_posts(posts, lookups)
     return with_errors(flag_match(typed, employees, {"id": "id"}, "id_found"), EMPLOYEE_CHECKS)
 
 

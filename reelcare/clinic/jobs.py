@@ -21,22 +21,20 @@ from reelcare.sources.tables import read_named_tables, read_table, read_tables
 def clinic_db_init(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the clinic's seven tables from raw exports, enforcing every rule and marking served appointments.
 
-    Returns every input row's table and id, whether it was loaded and, for appointments, the final status.
+    The kept lookups are also published in their combined form, so that every other job can run on
+    the output. Returns each input row's table and id, whether it was loaded and an appointment's final status.
     """
     results = enforce_all(read_named_tables(spark, data_dir, RULES))
     kept = {name: result.kept for name, result in results.items()}
     kept["appointments"] = mark_served(kept["appointments"], kept[PROCEDURES]).drop("changed")
-    lookups = kept.pop("clinic_lookups")
     rejected = quarantine({name: result.rejected for name, result in results.items()})
     store = Store(spark, output)
-    store.commit({**split_lookups(lookups), **kept, REJECTED_ROWS: rejected})
-
-    published = {"clinic_lookups": lookups, **{name: store.read(name) for name in kept}}
-    loaded = {
-        name: rows.selectExpr("id", "true AS loaded", f"{'status' if name == 'appointments' else 'NULL'} AS final_status")
-        for name, rows in published.items()
-    }
-    return stack(loaded, "table_name").union(store.read(REJECTED_ROWS).selectExpr("table_name", "id", "false", "NULL"))
+    store.commit({**kept, **split_lookups(kept["clinic_lookups"]), REJECTED_ROWS: rejected})
+
+    loaded = {name: store.read(name).selectExpr("id", "true AS loaded") for name in kept}
+    loaded["appointments"] = store.read("appointments").selectExpr("id", "true AS loaded", "status AS final_status")
+    refused = store.read(REJECTED_ROWS).selectExpr("table_name", "id", "false AS loaded")
+    return stack(loaded, "table_name", fill_missing=True).unionByName(refused, allowMissingColumns=True)
 
 
 def clean_clinic_records(

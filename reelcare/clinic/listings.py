@@ -29,7 +29,8 @@ def staff_roster(employees: DataFrame, lookups: DataFrame, status: str | None =
     if status is not None:
         employees = employees.where(F.col("status") == status)
     specializations = split_lookups(lookups)["specializations"].toDF("specialization_id", "specialization_name")
-    staff = employees.join(specializations, "specialization_id").select("id", *NAME_PARTS, "specialization_name", "status")
+    staff = employees.select("id", *NAME_PARTS, "specialization_id", "status")
+    staff = staff.join(specializations, "specialization_id")
     return number_rows(staff, [*NAME_PARTS, "id"]).select(
         "id", "row_no", full_name().alias("full_name"), "specialization_name", "status"
     )
@@ -73,7 +74,7 @@ def service_ledger(
 ) -> DataFrame:
     """Every service rendered, in order of the doctor's surname and the time of completion."""
     doctors = employees.select(F.col("id").alias("employee_id"), "surname", full_name().alias("doctor_full_name"))
-    work = only_doctor(procedures, doctor_id).select("id", "employee_id", "service_id", "completion_date", "actual_price")
+    work = only_doctor(procedures, doctor_id).drop("appointment_id", "patient_id", "notes")
     entries = work.join(_service_names(services), "service_id").join(doctors, "employee_id")
     return number_rows(entries, ["surname", "completion_date", "id"]).select(
         F.col("id").alias("procedure_id"),
@@ -92,7 +93,7 @@ def pick_lists(
     """The choices that forms offer: staff, patients, services, specializations and each doctor's bookings."""
     directories, bookings = all_at_once(
         employees.sparkSession,
-        lambda: _directories(employees, patients, services, split_lookups(lookups)["specializations"]),
+        lambda: _directories(employees, patients, services, lookups),
         lambda: _booking_choices(appointments, employees),
     )
     choices = directories.unionByName(bookings, allowMissingColumns=True)
@@ -134,7 +135,7 @@ def _with_names(visits: DataFrame, patients: DataFrame, services: DataFrame) ->
     return visits.join(_service_names(services), "service_id").join(_patient_names(patients), "patient_id")
 
 
-def _directories(employees: DataFrame, patients: DataFrame, services: DataFrame, specializations: DataFrame) -> DataFrame:
+def _directories(employees: DataFrame, patients: DataFrame, services: DataFrame, lookups: DataFrame) -> DataFrame:
     def entries(table: DataFrame, label: Column, *order_by: str) -> DataFrame:
         return table.select("id", label.alias("label"), F.array(*order_by).alias("sort_key"))
 
@@ -142,7 +143,7 @@ def _directories(employees: DataFrame, patients: DataFrame, services: DataFrame,
         "employees": entries(employees, full_name(), *NAME_PARTS),
         "patients": entries(patients, full_name(), *NAME_PARTS),
         "services": entries(services, F.col("name"), "name"),
-        "specializations": entries(specializations, F.col("name"), "name"),
+        "specializations": entries(split_lookups(lookups)["specializations"], F.col("name"), "name"),
     }
     return number_within(stack(lists, "list_name"), "list_name", ["sort_key", "id"])
 

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcare.clinic import cancellations, forecast, forms, integrity, listings, people, revenue, scheduling
-from reelcare.clinic.rules import PROCEDURES, RULES, split_lookups
+from reelcare.clinic import cancellations, forecast, forms, integrity, listings, people, prefill, revenue, scheduling
+from reelcare.clinic.rules import PROCEDURES, RULES
 from reelcare.operators.constraints import key_collisions
 from reelcare.operators.joins import stack
 from reelcare.ratings.rules import RULES as RATING_SITE_RULES
@@ -40,6 +40,11 @@ def lookup_owned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.owned_records(*tables)
 
 
+def prefill_edit_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values, as form text, of every record that a post edits and its doctor may open."""
+    return prefill.stored_fields(*read_tables(spark, data_dir, "form_posts", "employees", "appointments", PROCEDURES))
+
+
 def payroll_for_period(
     spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = date(2025, 6, 30)
 ) -> DataFrame:
@@ -138,8 +143,8 @@ def check_procedure_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_employee_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All errors of each submitted staff form."""
-    posts, employees, lookups = read_tables(spark, data_dir, "form_posts", "employees", "clinic_lookups")
-    return forms.verdicts(forms.check_employee_posts(posts, employees, split_lookups(lookups)["specializations"]))
+    tables = read_tables(spark, data_dir, "form_posts", "employees", "clinic_lookups")
+    return forms.verdicts(forms.check_employee_posts(*tables))
 
 
 def validate_appointment_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from reelcare.clinic.replay.requests import VISIT_FORMS
 from reelcare.clinic.rules import IS_LIVE, PROCEDURES
 from reelcare.functions.times import micros_since_epoch
 from reelcare.operators.components import component_labels, linked_groups
-from reelcare.operators.joins import stack, union_all
+from reelcare.operators.joins import stack
 from reelcare.operators.numbering import number_within
 from reelcare.plans.scratch import materialize
 
@@ -75,9 +75,10 @@ def lane_events(lanes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         in_family = table.join(ids.select("family", "employee_id").distinct(), "employee_id")
         return in_family.join(keys, ["family", column])
 
+    hirings = tables["employees"].selectExpr("id AS employee_id", "hire_date AS day")
     slots = appointments.where(IS_LIVE).groupBy("employee_id", "appointment_datetime").count()
     facts = {
-        "stored_employee": ids.join(tables["employees"].selectExpr("id AS employee_id", "hire_date AS day"), "employee_id"),
+        "stored_employee": ids.join(hirings, "employee_id"),
         "stored_work": ids.join(_work(appointments, procedures).groupBy("employee_id").count(), "employee_id"),
         "stored_slot": named("appointment_datetime", slots, "appointment_datetime"),
         "stored_appointment": named(
@@ -85,12 +86,14 @@ def lane_events(lanes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         ),
         "stored_procedure": named(_NAMED_PROCEDURE, procedures.select("id", "employee_id"), "id"),
     }
-    events = union_all([lanes, stack(facts, "form", fill_missing=True)], fill_missing=True)
+    stored = stack(facts, "form", fill_missing=True).withColumnRenamed("count", "rows")
+    events = lanes.unionByName(stored, allowMissingColumns=True)
     return events.withColumns({"time": micros_since_epoch(F.col("appointment_datetime")), "day": F.unix_date("day")})
 
 
 def _employee_ids(requests: DataFrame, groups: list[str]) -> DataFrame:
-    return requests.select(*groups, F.explode(F.array("employee_id", "new_id")).alias("employee_id")).dropna().distinct()
+    mentioned = F.explode(F.array("employee_id", "new_id")).alias("employee_id")
+    return requests.select(*groups, mentioned).dropna().distinct()
 
 
 def _work(appointments: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -142,5 +145,5 @@ def _sharded(placed: DataFrame, divisible: DataFrame, appointments: DataFrame) -
                  WHEN {_MOVES_IDS} THEN sequence(0, shards - 1)
                  ELSE array(0) END"""
     )
-    clustered = placed.join(divisible, "family", "left").join(clusters.selectExpr("id AS seq", "group_id"), "seq", "left")
+    clustered = placed.join(divisible, "family", "left").join(clusters.withColumnRenamed("id", "seq"), "seq", "left")
     return clustered.withColumn("shard", F.explode(shards)).select(placed.columns)

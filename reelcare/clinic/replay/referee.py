@@ -4,8 +4,9 @@ This is the only part of a replay that is sequential, and it sees nothing but ke
 """
 
 import sys
-from collections import Counter, defaultdict, namedtuple
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,7 +16,23 @@ from reelcare.clinic.replay.lanes import LANE
 from reelcare.clinic.replay.requests import VISIT_FORMS
 from reelcare.clinic.rules import CANCELLED, DONE, LIVE_STATUSES
 
-_Event = namedtuple("_Event", "family shard seq form employee_id id is_insert new_id appointment_id status time day count")
+
+class _Event(NamedTuple):
+    """A request, or under a null seq a stored fact. Each form uses only some of the later fields."""
+
+    family: int
+    shard: int
+    seq: int | None
+    form: str
+    employee_id: int
+    id: int | None
+    is_insert: bool | None
+    new_id: int | None
+    appointment_id: int | None
+    status: str | None
+    time: int | None
+    day: int | None
+    rows: int | None
 
 
 def judge(events: DataFrame) -> DataFrame:
@@ -76,10 +93,10 @@ class _Lane:
         desk.doctor, desk.hired = fact.employee_id, fact.day
 
     def stored_work(self, desk: _Desk, fact: _Event) -> None:
-        desk.rows = fact.count
+        desk.rows = fact.rows
 
     def stored_slot(self, desk: _Desk, fact: _Event) -> None:
-        desk.live_at[fact.time] = fact.count
+        desk.live_at[fact.time] = fact.rows
 
     def stored_appointment(self, desk: _Desk, fact: _Event) -> None:
         desk.appointments[fact.id] = fact.time, fact.status

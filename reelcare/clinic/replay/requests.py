@@ -51,12 +51,12 @@ def prepare_requests(posts: DataFrame, tables: Mapping[str, DataFrame], last_ids
 
 
 def _typed(posts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    patients, services, specializations = tables["patients"], tables["services"], tables["specializations"]
+    patients, services, lookups = tables["patients"], tables["services"], tables["clinic_lookups"]
     # Whether a doctor or a row exists is for the referee to say; here it only has to be named.
     doctor, row, any_row = {"doctor": "employee_id IS NOT NULL"}, {"id": "id IS NOT NULL"}, {"id": "true"}
     link = {"appointment": "linked_appointment IS NULL OR appointment_id IS NOT NULL"}
     by_form = {
-        "employee_save": (forms.employee_posts(posts, specializations), forms.EMPLOYEE_CHECKS | any_row),
+        "employee_save": (forms.employee_posts(posts, lookups), forms.EMPLOYEE_CHECKS | any_row),
         "employee_dismiss": (forms.dismissal_posts(posts), row | {"dismissal_date": "dismissal_date IS NOT NULL"}),
         "employee_delete": (posts_of(posts, "employee_delete", ["employee_id AS id"]), row),
         "employee_rekey": (forms.rekey_posts(posts), row | {"new_id": "new_id IS NOT NULL"}),

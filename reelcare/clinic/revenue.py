@@ -65,11 +65,15 @@ def revenue_rollup(procedures: DataFrame, services: DataFrame, lookups: DataFram
     # Grouping sets over no rows give no total, so a row that counts nothing is always added.
     nothing = procedures.sparkSession.range(1, numPartitions=1).toDF("procedure_count")
     category = ["category_id", "category_name"]
-    level = F.expr("CASE WHEN grouping(category_id) = 1 THEN 'total' WHEN grouping(month) = 1 THEN 'category' ELSE 'month' END")
+    level = F.when(F.grouping("category_id") == 1, "total").when(F.grouping("month") == 1, "category")
     levels = (
         monthly.unionByName(nothing, allowMissingColumns=True)
         .groupingSets([[*category, "month"], category, []], *category, "month")
-        .agg(level.alias("level"), F.sum("procedure_count").alias("cnt"), total("revenue").alias("revenue"))
+        .agg(
+            level.otherwise("month").alias("level"),
+            F.sum("procedure_count").alias("cnt"),
+            total("revenue").alias("revenue"),
+        )
     )
     occurring = levels.where("cnt > 0 OR level = 'total'")
     return occurring.select("level", "category_id", "month", "category_name", "cnt", "revenue")
@@ -131,7 +135,7 @@ def patient_cohort_retention(procedures: DataFrame, patients: DataFrame) -> Data
     aged = having_parent(visits, "patient_id", patients).withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy("patient_id"))
     )
-    months_since = F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month) AS months_since")
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cohorts = aged.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("active_patients"), total("revenue").alias("revenue")
     )

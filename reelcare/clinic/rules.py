@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.constraints import TableRules, UniqueKey
-from reelcare.sources.store import Store
 
 PROCEDURES = "procedures_completed"
 
@@ -58,13 +57,6 @@ def split_lookups(lookups: DataFrame) -> dict[str, DataFrame]:
     return {table: lookups.where(F.col("kind") == kind).select("id", "name") for table, kind in LOOKUP_KINDS.items()}
 
 
-def current_specializations(store: Store) -> DataFrame:
-    """The specializations that a load has published in the store, or else those of the raw export."""
-    if store.has("specializations"):
-        return store.read("specializations")
-    return split_lookups(store.read("clinic_lookups"))["specializations"]
-
-
 def status_once_served(served: Column) -> Column:
     """An appointment's status given whether a procedure was recorded for it. Cancelled and null stay."""
     status = F.col("status")

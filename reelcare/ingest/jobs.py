@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.ingest import loaders
-from reelcare.ingest.profiling import profile_files
+from reelcare.ingest.profiling import profile_files, unlisted_values
 from reelcare.operators.joins import stack
 from reelcare.plans.parallel import side_by_side
 from reelcare.plans.scratch import materialize
@@ -76,6 +76,13 @@ def profile_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_files(read_delivery(spark, data_dir))
 
 
+def check_vocabulary_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the genres and occupations in a delivery that its own vocabulary files do not list."""
+    lines = read_delivery(spark, data_dir)
+    loads = side_by_side(spark, lambda table: loaders.load_table(lines, table).rows, ["movies", "users"])
+    return unlisted_values(loads["movies"], loads["users"], materialize(loaders.load_vocabularies(lines)))
+
+
 def _load_one(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
     store = Store(spark, output)
     _publish(store, read_delivery(spark, data_dir), [table])

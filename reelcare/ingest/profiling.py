@@ -1,9 +1,11 @@
-"""A look at delivered files before they are loaded."""
+"""A look at delivered files before they are published."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcare.functions.text import split_list
 from reelcare.ingest.loaders import LAYOUTS, file_names
+from reelcare.operators.joins import join_derived, stack
 from reelcare.plans.scratch import materialize
 from reelcare.sources.delimited import DELIMITERS, file_headers, raw_fields
 from reelcare.sources.lines import FILE_KEY
@@ -33,3 +35,17 @@ def profile_files(lines: DataFrame) -> DataFrame:
         F.expr("count_if(width > expected) AS long_records"),
     )
     return profile.replace({character: name for name, character in DELIMITERS.items()}, subset="delimiter")
+
+
+def unlisted_values(movies: DataFrame, users: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """The genres and occupations that loaded rows use but their folder's vocabulary lacks, with row counts.
+
+    A folder that delivers no such vocabulary is not checked against it.
+    """
+    used = {
+        "genres": movies.select("folder", F.explode(F.array_distinct(split_list(F.col("genres")))).alias("name")),
+        "occupation": users.selectExpr("folder", "occupation AS name").dropna(),
+    }
+    file, entry = ["folder", "vocabulary"], ["folder", "vocabulary", "name"]
+    counted = stack(used, "vocabulary").groupBy(entry).agg(F.count("*").alias("row_count"))
+    return join_derived(counted.join(vocabularies, entry, "left_anti"), vocabularies.select(file).distinct(), file)

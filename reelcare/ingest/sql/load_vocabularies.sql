@@ -1,12 +1,5 @@
-WITH lines AS (
-    SELECT folder, split_part(file_name, '.', 1) AS vocabulary, line_no,
-           if(line_no = min(line_no) OVER (PARTITION BY folder, file_name), regexp_replace(line, '^\x{FEFF}', ''), line)
-               AS text,
-           regexp_replace(text, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS name
-    FROM dataset_lines
-    WHERE file_name IN ('genres.txt', 'occupation.txt')
-)
+WITH
+-- include ingest/vocabulary_lines
 SELECT folder, vocabulary, row_number() OVER (PARTITION BY folder, vocabulary ORDER BY min(line_no)) AS id, name
-FROM lines
-WHERE name <> ''
+FROM vocabulary_lines
 GROUP BY folder, vocabulary, name

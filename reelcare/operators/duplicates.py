@@ -19,7 +19,9 @@ def duplicate_rows(rows: DataFrame, keys: Sequence[str], identity: str = "id") -
     salted = rows.dropna(subset=list(keys)).withColumn("_salt", salt)
     subtotals = salted.groupBy(*keys, "_salt").agg(F.min(identity).alias(first), F.count("*").alias("group_size"))
     same_key = Window.partitionBy(*keys)
-    totals = subtotals.withColumns({first: F.min(first).over(same_key), "group_size": F.sum("group_size").over(same_key)})
+    totals = subtotals.withColumns(
+        {first: F.min(first).over(same_key), "group_size": F.sum("group_size").over(same_key)}
+    )
     return salted.join(totals.where("group_size > 1"), [*keys, "_salt"]).select(*rows.columns, first, "group_size")
 
 

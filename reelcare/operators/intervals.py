@@ -92,9 +92,7 @@ def _accepted_ids(intervals: DataFrame) -> DataFrame:
 def _decide_stretches(intervals: DataFrame, days: int) -> DataFrame:
     origin, width = -_ALL_TIME_DAYS // 2 * _MICROS_PER_DAY, days * _MICROS_PER_DAY
     first, last = F.expr(f"(start - {origin}) DIV {width}"), F.expr(f"(end - 1 - {origin}) DIV {width}")
-    pieces = intervals.select(
-        "owner", F.explode(F.sequence(first, last)).alias("stretch"), "start", "end", (first == last).alias("inside"), "id"
-    )
+    pieces = intervals.withColumn("inside", first == last).withColumn("stretch", F.explode(F.sequence(first, last)))
     in_order = pieces.repartition("owner", "stretch").sortWithinPartitions("owner", "stretch", "id")
     return in_order.mapInArrow(_scan_stretches, "owner bigint, start bigint, end bigint, id bigint, verdict tinyint")
 

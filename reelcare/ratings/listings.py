@@ -10,7 +10,7 @@ from reelcare.functions.names import after_first_space, given_name_of, surname_o
 from reelcare.functions.text import split_list
 from reelcare.functions.times import utc_date, utc_time
 from reelcare.operators.numbering import first_per_group, top_joined_rows, top_rows
-from reelcare.ratings.rules import with_movie, with_user
+from reelcare.ratings.rules import genre_lists, with_movie, with_user
 
 
 def rated_movies(movies: DataFrame, ratings: DataFrame, n: int | None = 10) -> DataFrame:
@@ -64,7 +64,8 @@ def newest_movies(movies: DataFrame) -> DataFrame:
 def newest_users(users: DataFrame, n: int | None = 10) -> DataFrame:
     """The most recently registered users as lines of the form ``Surname Given|2024-05-31``."""
     name = F.col("name")
-    line = F.concat(surname_of(name), F.lit(" "), given_name_of(name), F.lit("|"), F.col("register_date").cast("string"))
+    registered = F.col("register_date").cast("string")
+    line = F.concat(surname_of(name), F.lit(" "), given_name_of(name), F.lit("|"), registered)
     newest = top_rows(users, [F.desc("register_date"), "id"], n)
     return newest.select("row_no", F.col("id").alias("user_id"), line.alias("line"))
 
@@ -74,6 +75,12 @@ def movie_genre_rows(movies: DataFrame) -> DataFrame:
     return movies.select(F.col("id").alias("movie_id"), F.explode(split_list(F.col("genres"))).alias("genre"))
 
 
+def genre_catalogue(movies: DataFrame) -> DataFrame:
+    """Each genre that occurs in the lists, once, with the number of movies that have it."""
+    listed = genre_lists(movies).select(F.explode("genres").alias("genre"))
+    return listed.groupBy("genre").agg(F.count("*").alias("movie_count"))
+
+
 def latest_rating_per_user(ratings: DataFrame, users: DataFrame, movies: DataFrame, n: int | None = 10) -> DataFrame:
     """The newest ratings from different users. A user whose newest rating has no known movie is left out."""
     newest_first = [F.desc("timestamp"), F.desc("id")]

@@ -44,6 +44,11 @@ def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.movie_genre_rows(read_table(spark, data_dir, "movies"))
 
 
+def genre_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of all genres that movies have, with the number of movies in each."""
+    return listings.genre_catalogue(read_table(spark, data_dir, "movies"))
+
+
 def latest_rating_per_user(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The newest ratings that come from different users."""
     return listings.latest_rating_per_user(*read_tables(spark, data_dir, "ratings", "users", "movies"), n)

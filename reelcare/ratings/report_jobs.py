@@ -51,8 +51,8 @@ def advanced_report_run(spark: SparkSession, data_dir: str, output: str | None =
 def user_id_extremes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the ratings by their smallest and largest user id, and deliver both with their row counts as text."""
     extremes = materialize(audience.key_extremes(read_table(spark, data_dir, "ratings"), "user_id"))
-    smallest_first = extremes.orderBy("user_id").limit(2)
-    Store(spark, output).commit({"user_id_extremes": Output(smallest_first.selectExpr("user_id || ' ' || row_count AS line"), "text")})
+    lines = extremes.orderBy("user_id").limit(2).selectExpr("user_id || ' ' || row_count AS line")
+    Store(spark, output).commit({"user_id_extremes": Output(lines, "text")})
     return extremes
 
 

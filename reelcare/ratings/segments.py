@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelcare.operators.joins import having_parent
 from reelcare.operators.numbering import number_rows
 from reelcare.plans.scratch import materialize
+from reelcare.ratings.listings import genre_catalogue
 from reelcare.ratings.rules import genre_lists
 
 # Genres beyond this many, the rarest, share coordinates with others, which bounds a profile's size.
@@ -17,13 +18,11 @@ SEED = 7
 
 def genre_profiles(ratings: DataFrame, users: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
     """``user_id``, ``movie_count`` and ``profile``, the shares of the genres among the movies they rated."""
-    listed = genre_lists(movies)
-    frequencies = listed.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    ranked = number_rows(frequencies, [F.desc("count"), "genre"], first=0)
+    ranked = number_rows(genre_catalogue(movies), [F.desc("movie_count"), "genre"], first=0)
     axes = materialize(ranked.selectExpr("genre", f"int(row_no % {MAX_DIMENSIONS}) AS axis"))
     dimensions = min(axes.count(), MAX_DIMENSIONS)
 
-    rated = ratings.select("user_id", "movie_id").dropna().distinct().join(listed, "movie_id")
+    rated = ratings.select("user_id", "movie_id").dropna().distinct().join(genre_lists(movies), "movie_id")
     per_axis = (
         rated.select("user_id", F.posexplode("genres").alias("position", "genre"))
         .join(axes, "genre")
@@ -35,7 +34,8 @@ def genre_profiles(ratings: DataFrame, users: DataFrame, movies: DataFrame, min_
         F.sum("hits").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("axis", "hits"))).alias("hits"),
     )
-    shares = F.expr(f"transform(sequence(0, {dimensions - 1}), axis -> coalesce(try_element_at(hits, axis), 0) / total)")
+    share = "coalesce(try_element_at(hits, axis), 0) / total"
+    shares = F.expr(f"transform(sequence(0, {dimensions - 1}), axis -> {share})")
     active = having_parent(per_user.where(F.col("movie_count") >= min_movies), "user_id", users)
     return active.select("user_id", "movie_count", shares.alias("profile"))
 

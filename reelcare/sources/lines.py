@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from reelcare.plans.scratch import materialize
 from reelcare.sources import files
-from reelcare.sources.tables import read_table, table_path
+from reelcare.sources.store import table_path
+from reelcare.sources.tables import TOP_FOLDER, read_table
 
 ARCHIVE = "dataset_lines"
 FILE_KEY = ["folder", "file_name"]
 LINE_COLUMNS = [*FILE_KEY, "line_no", "line"]
-TOP_FOLDER = "."
 
 
 def is_archived(spark: SparkSession, data_dir: str) -> bool:

@@ -21,7 +21,6 @@ from reelcare.plans.scratch import new_folder
 from reelcare.sources import files
 from reelcare.sources.formats import read_files, write_files
 from reelcare.sources.schemas import SCHEMAS
-from reelcare.sources.tables import read_table, table_path
 
 _MANIFESTS = "_manifests"
 
@@ -40,20 +39,20 @@ class Store:
     """The published tables under ``root``, by default a new folder in the cluster's shared folder.
 
     With ``base``, an input table that was never published here is read from that data folder, so
-    change jobs that share a store build on each other and copy only the tables they change. One job
-    writes to a store at a time; a job that finds its version already taken fails.
+    change jobs that share a store build on each other and copy only the tables they change. The store
+    remembers its base. One job writes at a time; a job that finds its version already taken fails.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, base: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "output")
-        self.base = base
         names = [name for name in files.list_names(spark, self._manifest_folder) if name.endswith(".json")]
         self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._manifest = {"tables": {}, "marks": {}}
         if self.version:
             path = files.join(self._manifest_folder, _manifest_name(self.version))
             self._manifest = json.loads(files.read_text(spark, path))
+        self.base = base or self._manifest.get("base")
 
     @property
     def _manifest_folder(self) -> str:
@@ -78,7 +77,7 @@ class Store:
             entry = self._manifest["tables"][name]
             return read_files(self.spark, self.paths(name), entry["format"], StructType.fromJson(entry["schema"]))
         if self._in_base(name):
-            return read_table(self.spark, self.base, name)
+            return read_files(self.spark, [table_path(self.base, name)], "parquet", SCHEMAS[name])
         raise KeyError(f"no table {name!r} has been published in {self.root}")
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -92,6 +91,7 @@ class Store:
         attempt = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
         entries = side_by_side(self.spark, lambda name: self._write(name, outputs[name], attempt), outputs)
         manifest = {
+            "base": self.base and files.qualified(self.spark, self.base),
             "tables": {**self._manifest["tables"], **entries},
             "marks": {**self._manifest["marks"], **(marks or {})},
         }
@@ -126,5 +126,10 @@ class Store:
         }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a plain data folder keeps a table."""
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:06d}.json"

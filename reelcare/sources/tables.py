@@ -1,37 +1,53 @@
-"""Input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""Input tables.
+
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files. The output of
+another job can be read in its place; where that is a load of several data sets, name one of them as
+``<output>#<folder>``.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcare.sources import files
 from reelcare.sources.schemas import SCHEMAS
+from reelcare.sources.store import Store, table_path
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table."""
-    return files.join(data_dir, f"{name}.parquet")
+# The data set that lies directly in a delivery, not in a folder below it.
+TOP_FOLDER = "."
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_named_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several tables by name, with their declared schemas and, from a store, all of one version."""
+    root, _, data_set = str(data_dir).partition("#")
+    store = Store(spark, root)
+    store.base = store.base or root
+    return {name: _one_data_set(store.read(name), data_set) if store.has(name) else store.read(name) for name in names}
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order asked for."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return list(read_named_tables(spark, data_dir, names).values())
 
 
-def read_named_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tables, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table."""
+    return read_named_tables(spark, data_dir, [name])[name]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of inserts: every file that appears in it is read once."""
+    """A data folder's table as a stream of inserts: every file that appears in it is read once."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def _one_data_set(table: DataFrame, data_set: str) -> DataFrame:
+    """Ids mean something only within a data set, so several are never read as one table."""
+    if "folder" not in table.columns:
+        return table
+    if not data_set and not table.where(F.col("folder") != TOP_FOLDER).isEmpty():
+        raise ValueError("these tables were loaded from folders of data sets; name one as <output>#<folder>")
+    return table.where(F.col("folder") == (data_set or TOP_FOLDER)).drop("folder")

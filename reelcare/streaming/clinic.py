@@ -67,7 +67,8 @@ def stream_completion_trigger(
     """Store procedures as they are recorded and mark their appointments done, unless cancelled."""
     store = Store(spark, output)
     recorded = Log(store, "recorded_procedures", SCHEMAS[PROCEDURES])
-    appointments = KeyedTable(store, "tracked_appointments", ["id"], f"{SCHEMAS['appointments']}, procedure_count bigint")
+    schema = f"{SCHEMAS['appointments']}, procedure_count bigint"
+    appointments = KeyedTable(store, "tracked_appointments", ["id"], schema)
     if not store.has(appointments.name):
         starting = read_table(spark, data_dir, "appointments").selectExpr("*", "0L AS procedure_count")
         store.commit(appointments.upsert(starting))
@@ -127,7 +128,9 @@ def stream_booking_fulfilment(
     link_schema = "appointment_id bigint, employee_id bigint"
     bookings = Log(store, "seen_bookings", f"{link_schema}, appointment_datetime timestamp_ntz")
     work = Log(store, "seen_procedures", f"{link_schema}, procedure_id bigint, completion_date timestamp_ntz")
-    schema = "appointment_id bigint, procedure_id bigint, appointment_datetime timestamp_ntz, completion_date timestamp_ntz"
+    schema = (
+        "appointment_id bigint, procedure_id bigint, appointment_datetime timestamp_ntz, completion_date timestamp_ntz"
+    )
     fulfilment = KeyedTable(store, "booking_fulfilment", ["appointment_id", "procedure_id"], schema)
 
     def step(batch: DataFrame) -> dict[str, Output]:

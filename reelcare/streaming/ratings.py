@@ -66,7 +66,8 @@ def stream_current_ratings(
         if not store.has(current.name):
             return current.upsert(arrived)
         arrived = materialize(arrived, reader=spark)
-        return current.upsert(first_per_group(arrived.unionByName(current.read(arrived.select(key))), key, newest_first))
+        rivals = arrived.unionByName(current.read(arrived.select(key)))
+        return current.upsert(first_per_group(rivals, key, newest_first))
 
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch).dropna(subset=key)
     run_stream(current.name, ratings.withColumnRenamed("id", "rating_id"), store, step, every)

@@ -66,7 +66,8 @@ class Clinic:
         return self.last_id[kind]
 
     def owns(self, post, kind, key):
-        return post["employee_id"] is not None and self.rows[kind].get(key, {}).get("employee_id") == post["employee_id"]
+        owner = self.rows[kind].get(key, {}).get("employee_id")
+        return owner is not None and owner == post["employee_id"]
 
     def visit(self, kind, post, field, *typed):
         """The common columns of a well-formed save of the doctor's own row, or None."""

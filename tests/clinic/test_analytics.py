@@ -57,7 +57,8 @@ def test_a_quantile_keeps_all_digits_of_a_huge_price():
     prices = {1: Decimal("9999999999999999.99"), 2: Decimal("1234567890123456.78")}
     work = frame(PROCEDURES, [{"id": key, "service_id": key, "actual_price": price} for key, price in prices.items()])
     services = frame("services", [{"id": key, "category_id": key} for key in prices])
-    assert_same_rows(revenue.approx_price_quantiles(work, services), [(key, 1, *[price] * 3) for key, price in prices.items()])
+    expected = [(key, 1, price, price, price) for key, price in prices.items()]
+    assert_same_rows(revenue.approx_price_quantiles(work, services), expected)
 
 
 def test_cancelled_bookings_score_higher_when_held_out(spark):
@@ -82,20 +83,23 @@ def test_later_statuses_do_not_leak_into_the_scores(messy, cutoff):
 
     scores = cancellations.predict_cancellations(frame("appointments", messy["appointments"]), cutoff)
     assert scores.toPandas().cancel_probability.between(0, 1).all()
-    assert_same_rows(cancellations.predict_cancellations(frame("appointments", map(swapped, messy["appointments"])), cutoff), scores)
+    altered = frame("appointments", map(swapped, messy["appointments"]))
+    assert_same_rows(cancellations.predict_cancellations(altered, cutoff), scores)
 
 
 def test_the_forecast_beats_last_years_daily_mean(spark):
     daily = run_sql(
         """SELECT category_id, completion_date::DATE AS work_date, count(*) AS done
-           FROM procedures_completed JOIN services s ON s.id = service_id WHERE completion_date IS NOT NULL GROUP BY ALL""",
+           FROM procedures_completed JOIN services s ON s.id = service_id
+           WHERE completion_date IS NOT NULL GROUP BY ALL""",
         sample_dir("sf0.1"),
     ).to_pandas()
     days = queries.forecast_daily_procedures(spark, sample_dir("sf0.1")).toPandas().merge(daily, how="left")
     assert (days.groupby("category_id").size() == 92).all() and (days.forecast >= 0).all()
-    last_year = daily[daily.work_date.between(date(2024, 10, 1), date(2025, 9, 30))].groupby("category_id").done.sum() / 365
+    last_year = daily[daily.work_date.between(date(2024, 10, 1), date(2025, 9, 30))]
+    daily_mean = days.category_id.map(last_year.groupby("category_id").done.sum() / 365).fillna(0)
     actual = days.done.fillna(0)
-    assert (days.forecast - actual).abs().mean() <= 0.85 * (days.category_id.map(last_year).fillna(0) - actual).abs().mean()
+    assert (days.forecast - actual).abs().mean() <= 0.85 * (daily_mean - actual).abs().mean()
 
 
 @pytest.mark.parametrize("weeks_of_history", [3, 60, 120])

@@ -57,6 +57,13 @@ def test_neither_a_stop_nor_a_rerun_applies_a_post_twice(spark, messy_dir, outpu
         assert_same_rows(Store(spark, output, messy_dir).read(name), once.read(name))
 
 
+def test_reports_run_on_the_output_of_a_change_job(spark, messy_dir, output):
+    changed = change_jobs.dismiss_employees(spark, messy_dir, output)
+    roster = set(tuples(queries.staff_roster(spark, output), "id", "status"))
+    assert roster <= set(tuples(changed, "id", "status"))
+    assert roster != set(tuples(queries.staff_roster(spark, messy_dir), "id", "status"))
+
+
 def test_cleaning_again_changes_nothing(spark, messy_dir, output):
     as_of = datetime(2030, 2, 3, 4, 5, 6)
     changed = set(tuples(jobs.clean_clinic_records(spark, messy_dir, output, as_of), "column_name", "new_value"))
@@ -94,7 +101,8 @@ def test_the_roster_can_be_limited_to_one_status(spark, messy_dir):
 
 def test_payroll_takes_whole_days_and_rounds_once():
     times = [datetime(2024, 2, 29), datetime(2024, 2, 29, 23, 59, 59, 999_999), datetime(2024, 3, 1)]
-    work = [{"id": key, "employee_id": 1, "completion_date": time, "actual_price": Decimal("0.01")} for key, time in enumerate(times)]
+    one_cent = {"employee_id": 1, "actual_price": Decimal("0.01")}
+    work = [{"id": key, "completion_date": time, **one_cent} for key, time in enumerate(times)]
     doctors = [{"id": 1, "salary_percentage": Decimal(25)}, {"id": 2, "salary_percentage": Decimal(40)}]
     result = revenue.payroll(frame(PROCEDURES, work), frame("employees", doctors), date(2024, 2, 29), date(2024, 2, 29))
     assert_same_rows(result, [(1, 2, Decimal("0.02"), Decimal("0.01")), (2, 0, 0, 0)])

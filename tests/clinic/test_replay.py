@@ -50,7 +50,8 @@ def story():
     }
     tables = {name: arrow_table(name, rows).to_pylist() for name, rows in stored.items()}
     tables["form_posts"] = [
-        {"seq": seq, "form": form, **blank, **targets, "fields": fields} for seq, (form, targets, fields, _) in enumerate(steps)
+        {"seq": seq, "form": form, **blank, **targets, "fields": fields}
+        for seq, (form, targets, fields, _) in enumerate(steps)
     ]
     return tables, [error for *_, error in steps]
 

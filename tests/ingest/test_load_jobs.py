@@ -1,7 +1,10 @@
 """Load jobs on real files. The file contents are made up, and some are deliberately damaged."""
 
+import pytest
+
 from reelcare.catalog import equivalent_sql
 from reelcare.ingest import jobs
+from reelcare.ratings import queries
 from reelcare.sources.store import Store
 from tests.support import assert_same_rows, run_sql, stopping_before_publish, write_text_files
 
@@ -36,6 +39,16 @@ def test_movies_are_typed_numbered_and_quarantined(spark, tmp_path, output):
     )
 
 
+def test_reports_run_on_a_load_one_data_set_at_a_time(spark, tmp_path, output):
+    for folder, title in {"north": "Old (1999)", "south": "New (2020)"}.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "movies.csv").write_text(f"id,title\n1,{title}\n")
+    jobs.load_movie_files(spark, str(tmp_path / "in"), output)
+    assert_same_rows(queries.newest_movies(spark, f"{output}#north"), [(1, "Old (1999)", 1999)])
+    with pytest.raises(ValueError, match="name one"):
+        queries.newest_movies(spark, output)
+
+
 def test_a_load_replaces_the_last_one_unless_it_is_stopped(spark, tmp_path, output):
     def deliver(name, content):
         (tmp_path / name).mkdir()

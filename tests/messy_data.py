@@ -10,12 +10,16 @@ from random import Random
 
 BIG = 5_000_000_000
 NAMES = ["Bo Ames", "Ann Bell", "Al", "Bo ames", "Jo Ann Bell", "Bo  Ames ", " Ames", "Ян Азов", "𝒜 ｚ", "ｚ 𝒜", "", None]
-TITLES = ["Kettle (1999)", "Kettle (1999) cut", "anvil", "Anvil", 'The "Rib", Part 2 (2007)', "Ёж (1984) (2001)", "𝒜", "ｚ"]
-GENRES = ["Drama", "drama", "DRAMA", "Drama|Heist", "Heist||Heist| Heist", "Drama ", "Drama\n", "Fable|Satire", "|", "", None]
+TITLES = ["Jug (1999)", "Jug (1999) cut", "anvil", "Anvil", 'The "Rib", Part 2 (2007)', "Ёж (1984) (2001)", "𝒜", "ｚ"]
+GENRES = ["Drama", "drama", "DRAMA", "Drama ", "Drama\n", "|", "", None]
+GENRES += ["Drama|Heist", "Heist||Heist| Heist", "Fable|Satire"]
 EMAILS = [f"user{n}@example.org" for n in range(25)] + ["USER1@example.org", " user1@example.org", "", None]
-NOTES = ["", " ", "NULL", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " pad\t", "снимок 🙂", "#1", None]
+NOTES = ["", " ", "NULL", "a,b", 'say "hi"', "back\\slash\\", " pad\t", "снимок 🙂", "#1", None]
+NOTES += ["two\nlines", "cr\r\nlf\r"]
+TAGS = ["slow", " Slow ", "SLOW", "so  slow", "ВЕЧЕР", "вечер", "\tx", " ", None]
 SECONDS = [None, 0, -1, 1262303999, 1262304000, 1356998399, 1356998400, 1735689599, 1735689600, 253402300800, -(2**40)]
 PRICES = [None, *map(Decimal, ["0.00", "-1500.50", "0.05", "10.01", "99.99", "1234567.89"])]
+PRICE_TEXTS = ["12.345", "5.", ".5", "-0", "-0.001", "1e-400", "9999999999999999.995", "2E+2", "NaN", "70"]
 # The second time does not exist on New York's clocks, and the third exists twice.
 DAYS = [datetime(2023, 1, 1), datetime(2025, 3, 9, 2), datetime(2025, 11, 2, 1), datetime(2025, 6, 30, 22)]
 STATUSES = ["planned"] * 5 + ["done"] * 3 + ["cancelled"] * 2 + ["Planned", " done", "", None]
@@ -71,7 +75,7 @@ def _rating_site(rng: Random) -> dict[str, list[dict]]:
         "movies": movies,
         "users": users,
         "ratings": _rows(rng, 1800, **event, rating=[None, -1.0, 5.5, *(half / 2 for half in range(11))]),
-        "tags": _rows(rng, 150, **event, tag=["slow", " Slow ", "SLOW", "so  slow", "ВЕЧЕР", "вечер", "\tx", " ", None]),
+        "tags": _rows(rng, 150, **event, tag=TAGS),
     }
 
 
@@ -116,9 +120,11 @@ def _clinic(rng: Random) -> dict[str, list[dict]]:
         birth_date=[None, date(1980, 1, 1)],
         registration_date=mostly(date(2022, 2, 2), None),
     )
-    visit = {"patient_id": _keys(patients), "employee_id": _keys(employees), "service_id": _keys(services), "notes": NOTES}
+    visit = {"patient_id": _keys(patients), "employee_id": _keys(employees), "service_id": _keys(services)}
+    visit["notes"] = NOTES
     appointments = _rows(rng, 300, **visit, appointment_datetime=when, status=STATUSES)
-    procedures = _rows(rng, 250, **visit, appointment_id=[None, None, 999_999], completion_date=when, actual_price=PRICES)
+    unlinked = [None, None, 999_999]
+    procedures = _rows(rng, 250, **visit, appointment_id=unlinked, completion_date=when, actual_price=PRICES)
     for procedure in procedures[:180]:
         booking = rng.choice(appointments)
         procedure["appointment_id"] = booking["id"]
@@ -226,37 +232,47 @@ def messy_posts(rng: Random, tables: dict[str, list[dict]], count: int = 1200) -
         target = owned("procedures_completed", "procedure_id")
         own = [row["id"] for row in tables["appointments"][:80] if row["employee_id"] == target["employee_id"]]
         link = rng.choice([*own, 3])
-        price = rng.choice(["12.345", "5.", ".5", "-0", "-0.001", "1e-400", "9999999999999999.995", "2E+2", "NaN", "70"])
+        price = padded(rng.choice(PRICE_TEXTS))
         linked = padded(rng.choice([str(link), f"00{link}", None]), f"+{link}", "9" * 20, " ")
-        return target, {**visit(), "linked_appointment": linked, "completion_date": time(), "actual_price": padded(price)}
+        return target, {**visit(), "linked_appointment": linked, "completion_date": time(), "actual_price": price}
 
     def movie() -> dict:
-        return {"title": rng.choice([*TITLES, "New", " ", "", None]), "year": padded("2007", "1999", "99", "20x7", None)}
+        year = padded("2007", "1999", "99", "20x7", None)
+        return {"title": rng.choice([*TITLES, "New", " ", "", None]), "year": year}
 
     def user_add():
         person = {"surname": padded("Bell", "", None), "name": padded("Ann", ""), "gender": padded("female", "x", None)}
         return {}, {**person, "email": rng.choice(EMAILS), "occupation": rng.choice(["glazier", "pilot", "", None])}
 
+    def appointment_save():
+        fields = {**visit(), "appointment_datetime": time(), "status": rng.choice(STATUSES)}
+        return owned("appointments", "appointment_id"), fields
+
+    def employee_rekey():
+        return {"employee_id": employee(), "new_employee_id": rng.choice([70, 71, 72, 999_999, employee()])}, None
+
+    def movie_add():
+        return {}, {**movie(), "genres": rng.choice([None, [], ["Drama", "Drama", None, "", "Noir"]])}
+
+    def review_add():
+        review = {"rating": padded("4.5", "5.1", *BAD_NUMBERS), "review_text": rng.choice(NOTES)}
+        return {}, {**movie(), **review, "email": rng.choice(EMAILS)}
+
+    # Each form with its share of the posts, and what makes its targets and fields.
     makers = {
         "employee_save": (8, employee_save),
-        "appointment_save": (
-            30,
-            lambda: (
-                owned("appointments", "appointment_id"),
-                {**visit(), "appointment_datetime": time(), "status": rng.choice(STATUSES)},
-            ),
-        ),
+        "appointment_save": (30, appointment_save),
         "procedure_save": (20, procedure_save),
         "employee_dismiss": (4, lambda: ({"employee_id": employee()}, {"dismissal_date": day()})),
         "employee_delete": (2, lambda: ({"employee_id": employee()}, None)),
-        "employee_rekey": (3, lambda: ({"employee_id": employee(), "new_employee_id": rng.choice([70, 71, 72, 999_999, employee()])}, None)),
+        "employee_rekey": (3, employee_rekey),
         "appointment_delete": (4, lambda: (owned("appointments", "appointment_id"), None)),
         "procedure_delete": (4, lambda: (owned("procedures_completed", "procedure_id"), None)),
         "user_delete": (1, lambda: ({"user_id": rng.choice(_keys(tables["users"]))}, None)),
         "movie_delete": (3, lambda: ({"movie_id": rng.choice([*_keys(tables["movies"][::-1]), 999_999])}, None)),
         "user_add": (5, user_add),
-        "movie_add": (3, lambda: ({}, {**movie(), "genres": rng.choice([None, [], ["Drama", "Drama", None, "", "Noir"]])})),
-        "review_add": (12, lambda: ({}, {**movie(), "email": rng.choice(EMAILS), "rating": padded("4.5", "5.1", *BAD_NUMBERS), "review_text": rng.choice(NOTES)})),
+        "movie_add": (3, movie_add),
+        "review_add": (12, review_add),
     }
     posts = []
     for index, form in enumerate(rng.choices(list(makers), [weight for weight, _ in makers.values()], k=count)):

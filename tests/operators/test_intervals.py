@@ -20,7 +20,8 @@ def at(hours: float) -> datetime:
 def crowded() -> list[tuple]:
     rng = Random(2)
     starts = [rng.randrange(2400) / 2 for _ in range(500)]
-    return [(key, rng.choice([1, 1, 2]), at(start), at(start + rng.choice([0.5, 1, 3, 26, 26, 240]))) for key, start in enumerate(starts)]
+    spans = [(at(start), at(start + rng.choice([0.5, 1, 3, 26, 26, 240]))) for start in starts]
+    return [(key, rng.choice([1, 1, 2]), *span) for key, span in enumerate(spans)]
 
 
 def chain(direction: int) -> list[tuple]:
@@ -45,7 +46,7 @@ def test_gaps_ignore_nested_repeated_and_adjoining_intervals():
     assert_same_rows(intervals.gaps_within_days(frame(SCHEMA, rows)), expected)
 
 
-@pytest.mark.parametrize("rows, few", [(crowded(), 0), (chain(1), 0), (chain(-1), 1000)], ids=["crowded", "chain", "back"])
+@pytest.mark.parametrize("rows, few", [(crowded(), 0), (chain(1), 0), (chain(-1), 1000)], ids=["crowd", "on", "back"])
 def test_first_come_first_served(spark, monkeypatch, rows, few):
     monkeypatch.setattr(intervals, "FEW_INTERVALS", few)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, frame, session_settings, tuples
 
 SCHEMA = "id bigint, team string, score int"
 _rng = Random(0)
-ROWS = [(key, _rng.choice(["hot"] * 5 + [None] * 3 + [f"t{key % 9}"]), _rng.choice([1, 1, 1, 2, 3, None])) for key in range(400)]
+_TEAMS = ["hot"] * 45 + [None] * 27 + [f"t{number}" for number in range(9)]
+ROWS = [(key, _rng.choice(_TEAMS), _rng.choice([1, 1, 1, 2, 3, None])) for key in range(400)]
 
 
 def best_first(row):
@@ -65,10 +66,12 @@ def test_top_rows_of_all_and_of_each_group():
 
 
 @pytest.mark.parametrize("probed", [10, 70, 330, 1000])
-def test_top_joined_rows_are_exact_whether_or_not_the_first_rows_suffice(monkeypatch, probed):
+def test_top_joined_rows_are_exact_whether_or_not_the_first_rows_suffice(spark, monkeypatch, probed):
     monkeypatch.setattr(numbering, "PROBED_ROWS", probed)
     wanted = frame("id bigint", [(key,) for key in range(0, 400, 9)])
-    top = numbering.top_joined_rows(frame(SCHEMA, ROWS), ["score"], lambda rows: rows.join(wanted, "id"), [F.desc("id")], 20)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = frame(SCHEMA, ROWS)
+        top = numbering.top_joined_rows(table, ["score"], lambda rows: rows.join(wanted, "id"), [F.desc("id")], 20)
     expected = sorted(ROWS[::9], key=lambda row: (row[2] or 0, -row[0]))[:20]
     assert tuples(top, "id", "team", "score") == expected
 

@@ -33,9 +33,10 @@ def members(monkeypatch):
     return frame("set_id bigint, token bigint", [(key, token) for key, tokens in SETS.items() for token in tokens])
 
 
-@pytest.mark.parametrize("min_shared, popular_words", [(1, 1), (3, 2), (20, 1), (20, 8), (70, 1)])
-def test_overlap_join(members, monkeypatch, min_shared, popular_words):
-    monkeypatch.setattr(set_joins, "POPULAR_WORDS", popular_words)
+@pytest.mark.parametrize("min_shared, words", [(1, 1), (3, 2), (20, 1), (20, 8), (70, 1)])
+def test_overlap_join(members, monkeypatch, min_shared, words):
+    monkeypatch.setattr(set_joins, "POPULAR", set_joins.Bitmap("popular", words))
+    monkeypatch.setattr(set_joins, "HASHED", set_joins.Bitmap("hashed", words))
     expected = [(a, b, shared, float(similarity)) for a, b, shared, similarity in PAIRS if shared >= min_shared]
     assert expected
     assert_same_rows(set_joins.overlap_join(members, min_shared), expected)

@@ -55,7 +55,10 @@ def test_additions_are_resolved_by_name_and_made_once(spark, tmp_path, output):
     assert_same_rows(store.read("genders"), [(1, "male"), (2, "female")])
     assert_same_rows(
         store.read("users"),
-        [(4, "Ames", "Bo", "bo@example.org", None, 1, 1), (5, "Bell", "Ann", "ann@example.org", date(1970, 1, 2), 2, None)],
+        [
+            (4, "Ames", "Bo", "bo@example.org", None, 1, 1),
+            (5, "Bell", "Ann", "ann@example.org", date(1970, 1, 2), 2, None),
+        ],
     )
     assert_same_rows(store.read("movie_genres"), [(7, 1), (7, 2), (8, 2)])
     assert_same_rows(store.read("ratings"), [(20, 4, 7, 3.0, 5, None), (21, 5, 8, 4.5, 86_400, "fine")])

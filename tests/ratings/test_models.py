@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, frame, run_sql, sample_dir
 CUTOFF = date(2025, 1, 1)
 USABLE = "SELECT * FROM ratings WHERE rating BETWEEN 0 AND 5 AND user_id IS NOT NULL AND movie_id IS NOT NULL"
 BY_GENRE = """
-    FROM ratings JOIN (SELECT DISTINCT id AS movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) USING (movie_id)
+    FROM ratings
+    JOIN (SELECT DISTINCT id AS movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) USING (movie_id)
     WHERE genre <> '' AND user_id IS NOT NULL"""
 
 
@@ -42,7 +43,8 @@ def test_bias_adjusted_averages_equal_the_plain_iteration(spark, messy_dir):
         user_offset = by_user.transform("sum") / (by_user.transform("size") + 5)
     result = queries.bias_adjusted_averages(spark, messy_dir).toPandas().set_index("movie_id")
     assert result.rating_count.to_dict() == by_movie.size().to_dict()
-    assert result.adjusted_rating.to_dict() == pytest.approx(dict(zip(rows.movie_id, movie_offset + rows.rating.mean())), abs=1e-12)
+    adjusted = dict(zip(rows.movie_id, movie_offset + rows.rating.mean()))
+    assert result.adjusted_rating.to_dict() == pytest.approx(adjusted, abs=1e-12)
 
 
 def test_predictions_beat_the_mean_on_held_out_ratings(spark):
@@ -58,7 +60,8 @@ def test_predictions_cover_newcomers_and_ignore_later_values(messy):
     ratings = [*messy["ratings"], newcomer]
     predictions = offsets.predict_ratings(frame("ratings", ratings), CUTOFF)
     assert predictions.toPandas().predicted.between(0, 5).all()
-    assert_same_rows(offsets.predict_ratings(frame("ratings", with_later_ratings_flipped(ratings)), CUTOFF), predictions)
+    altered = frame("ratings", with_later_ratings_flipped(ratings))
+    assert_same_rows(offsets.predict_ratings(altered, CUTOFF), predictions)
 
 
 def checked_recommendations(result, earlier):
@@ -92,7 +95,8 @@ def test_users_who_rated_nearly_everything_get_what_is_left(messy, messy_dir):
 
 
 def segments_and_profiles(spark, data_dir):
-    rated = run_sql(f"SELECT DISTINCT user_id, movie_id, genre {BY_GENRE} AND user_id IN (SELECT id FROM users)", data_dir).to_pandas()
+    known = f"{BY_GENRE} AND user_id IN (SELECT id FROM users)"
+    rated = run_sql(f"SELECT DISTINCT user_id, movie_id, genre {known}", data_dir).to_pandas()
     counts = rated.groupby("user_id").movie_id.nunique()
     result = queries.user_taste_segments(spark, data_dir).toPandas().set_index("user_id")
     assert result.movie_count.to_dict() == counts[counts >= 10].to_dict()

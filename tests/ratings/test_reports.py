@@ -27,7 +27,8 @@ def test_first_pairs_equal_the_start_of_all_pairs(seed, n, once):
     known = [(user, movie) for user, movie in (set(rated) if once else rated) if user in names and movie in titles]
     pairs = [(titles[m], names[a], names[b]) for (a, m), (b, other) in permutations(known, 2) if m == other and a < b]
     pairs.sort(key=lambda pair: [text or "" for text in pair])
-    result = co_rating.co_rating_pairs(ratings_of(*rated), frame("users", names.items()), frame("movies", titles.items()), n, once)
+    users, movies = frame("users", names.items()), frame("movies", titles.items())
+    result = co_rating.co_rating_pairs(ratings_of(*rated), users, movies, n, once)
     assert tuples(result, "title", "user1", "user2") == pairs[:n]
 
 
@@ -44,7 +45,8 @@ def test_communities_ignore_unknown_users_and_movies():
     rated = [(rng.randrange(70), rng.randrange(70)) for _ in range(90)] + [(None, 1), (1, None), (2, None)]
     users, movies = frame("users", [(key,) for key in range(60)]), frame("movies", [(key, "x") for key in range(60)])
     known = [(user, movie) for user, movie in rated if user in range(60) and movie in range(60)]
-    assert_same_rows(co_rating.co_rating_components(ratings_of(*rated), users, movies), groups_by_flooding(range(60), known))
+    communities = co_rating.co_rating_components(ratings_of(*rated), users, movies)
+    assert_same_rows(communities, groups_by_flooding(range(60), known))
 
 
 def test_a_genre_may_be_matched_anywhere_in_the_list():
@@ -86,7 +88,8 @@ def test_a_report_run_delivers_each_report_in_order(spark, messy_dir, output, ru
 
 
 def test_id_extremes_are_delivered_as_two_lines(spark, messy_dir, output):
-    extremes = {bound: f"{user} {rows}" for bound, user, rows in tuples(report_jobs.user_id_extremes(spark, messy_dir, output))}
+    result = report_jobs.user_id_extremes(spark, messy_dir, output)
+    extremes = {bound: f"{user} {rows}" for bound, user, rows in tuples(result)}
     (delivered,) = Path(output).glob("user_id_extremes/*/*.txt")
     assert delivered.read_text().splitlines() == [extremes["min"], extremes["max"]]
 

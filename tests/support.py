@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelcare.sources import files
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.store import Store
 
@@ -73,7 +74,7 @@ def delivered_csv(store: Store, name: str) -> list[dict]:
 @contextmanager
 def stopping_before_publish() -> Iterator[None]:
     """Expect the job in the block to stop when its files are written but not yet current."""
-    with patch("reelcare.sources.files.create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+    with patch.object(files, "create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
         yield
 
 

@@ -12,18 +12,23 @@ from tests.support import frame, tuples
 
 SPRING_GAP = datetime(2025, 3, 9, 2, 30, 5, 120)
 
+
+def nulls(*values):
+    return dict.fromkeys(values)
+
+
 CASES = {
     "integer": (
         parsing.parse_integer,
         "string",
-        {"7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, **dict.fromkeys([str(2**63), "+5", "7\n", " 7", "7.0", "٣", ""])},
+        {"7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, **nulls(str(2**63), "+5", "7\n", " 7", "7.0", "٣", "")},
     ),
-    "id": (parsing.parse_id, "string", {"0": 0, "-4": -4, "10": 10, **dict.fromkeys(["01", "-0", "+1", "1.0"])}),
+    "id": (parsing.parse_id, "string", {"0": 0, "-4": -4, "10": 10, **nulls("01", "-0", "+1", "1.0")}),
     "digits": (parsing.parse_digits, "string", {"007": 7, "-7": None, "9" * 20: None}),
     "number": (
         parsing.parse_number,
         "string",
-        {"5.": 5.0, ".5": 0.5, "-3": -3.0, **dict.fromkeys(["+5", "1e3", "NaN", "Infinity", ".", "1.2.", "9" * 400, ""])},
+        {"5.": 5.0, ".5": 0.5, "-3": -3.0, **nulls("+5", "1e3", "NaN", "Infinity", ".", "1.2.", "9" * 400, "")},
     ),
     "amount": (
         partial(parsing.parse_amount, data_type=money.PRICE),
@@ -32,13 +37,13 @@ CASES = {
             **{"12.345": Decimal("12.35"), "+1.5E2": Decimal(150), "5.": Decimal(5), ".005": Decimal("0.01")},
             **{"1e000": Decimal(1), "9999999999999999.994": Decimal("9999999999999999.99")},
             **dict.fromkeys(["-0", "-0.0e9", "0e999999999999", "1e-999999999999", "1e-50"], Decimal(0)),
-            **dict.fromkeys(["-0.001", "9999999999999999.995", "1e999999999999", "1e", "1,5", "NaN"]),
+            **nulls("-0.001", "9999999999999999.995", "1e999999999999", "1e", "1,5", "NaN"),
         },
     ),
     "date": (
         parsing.parse_date,
         "string",
-        {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(["2025-02-29", "2025-13-45", "2025", "2025-1-01", "0000-01-01"])},
+        {"2024-02-29": date(2024, 2, 29), **nulls("2025-02-29", "2025-13-45", "2025", "2025-1-01", "0000-01-01")},
     ),
     "date and time": (
         parsing.parse_date_time,
@@ -46,7 +51,7 @@ CASES = {
         {
             "2025-03-04T05:06": datetime(2025, 3, 4, 5, 6),
             "2025-03-09 02:30:07": datetime(2025, 3, 9, 2, 30, 7),
-            **dict.fromkeys(["2025-03-04", "2025-03-04T24:00", "2025-03-04T05:06Z", "2025-03-04T05:06:07.5"]),
+            **nulls("2025-03-04", "2025-03-04T24:00", "2025-03-04T05:06Z", "2025-03-04T05:06:07.5"),
         },
     ),
     "year in a title": (
@@ -62,9 +67,9 @@ CASES = {
     "UTC time": (
         times.utc_time,
         "bigint",
-        {-1: datetime(1969, 12, 31, 23, 59, 59), 1741487400: datetime(2025, 3, 9, 2, 30), 253402300800: None, -(2**63): None},
+        {-1: datetime(1969, 12, 31, 23, 59, 59), 1741487400: datetime(2025, 3, 9, 2, 30), **nulls(2**38, -(2**63))},
     ),
-    "UTC date": (times.utc_date, "bigint", {-1: date(1969, 12, 31), 253402300799: date.max, 2**63 - 1: None}),
+    "UTC date": (times.utc_date, "bigint", {-1: date(1969, 12, 31), 253402300799: date.max, **nulls(253402300800)}),
     "microseconds": (times.micros_since_epoch, "timestamp_ntz", {SPRING_GAP: 1741487405000120}),
     "time as text": (times.time_text, "timestamp_ntz", {SPRING_GAP: "2025-03-09 02:30:05", None: None}),
     "time in a form": (times.form_time_text, "timestamp_ntz", {SPRING_GAP: "2025-03-09T02:30"}),
