@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelcare.clinic.replay.effects import apply_requests
 from reelcare.clinic.replay.lanes import assign_lanes, lane_events, last_seq_within
-from reelcare.clinic.replay.referee import judge
+from reelcare.clinic.replay.referee import decide
 from reelcare.clinic.replay.requests import STAFF_FORMS, VISIT_FORMS, last_used_ids, prepare_requests
 from reelcare.clinic.rules import RULES
 from reelcare.plans.scratch import materialize, scratch_scope
@@ -47,7 +47,7 @@ def _replay_step(batch: PostBatch, requests_per_lane: int) -> bool:
         in_step = F.col("seq") <= last_seq
         batch.posts, requests, lanes = batch.posts.where(in_step), requests.where(in_step), lanes.where(in_step)
 
-    verdicts = judge(lane_events(lanes, tables)).withColumnRenamed("errors", "verdict")
+    verdicts = decide(lane_events(lanes, tables)).withColumnRenamed("errors", "verdict")
     judged = materialize(requests.join(verdicts, "seq", "left").withColumn("errors", F.coalesce("verdict", "errors")))
     drawn = judged.selectExpr(*(f"count_if(is_insert AND form = '{form}') AS {form}" for form in last_ids)).first()
     journal = judged.selectExpr("seq", "form", "errors = '' AS applied", "id AS record_id", "errors")

@@ -35,16 +35,16 @@ class _Event(NamedTuple):
     rows: int | None
 
 
-def judge(events: DataFrame) -> DataFrame:
+def decide(events: DataFrame) -> DataFrame:
     """``seq``, ``errors`` and ``doctor`` for each request.
 
     ``doctor`` is the id that the doctor concerned had before any of these requests changed it.
     """
     in_order = events.select(*_Event._fields).repartition(*LANE).sortWithinPartitions(*LANE, "seq")
-    return in_order.mapInArrow(_judge_lanes, "seq bigint, errors string, doctor bigint")
+    return in_order.mapInArrow(_decide_lanes, "seq bigint, errors string, doctor bigint")
 
 
-def _judge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decide_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"seq": pa.int64(), "errors": pa.string(), "doctor": pa.int64()})
     current, lane = None, _Lane()
     for batch in batches:

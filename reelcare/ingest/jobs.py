@@ -65,7 +65,7 @@ def load_user_files(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def load_vocabularies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the one-value-per-line genre and occupation files into lookup tables with ids."""
-    entries = materialize(loaders.load_vocabularies(read_delivery(spark, data_dir)))
+    entries = materialize(loaders.load_vocabularies(read_delivery(spark, data_dir, loaders.VOCABULARY_FILES)))
     lookups = {name: entries.where(F.col("vocabulary") == name).drop("vocabulary") for name in loaders.VOCABULARIES}
     Store(spark, output).commit(lookups)
     return entries
@@ -78,14 +78,14 @@ def profile_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_vocabulary_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genres and occupations in a delivery that its own vocabulary files do not list."""
-    lines = read_delivery(spark, data_dir)
+    lines = read_delivery(spark, data_dir, loaders.file_names("movies", "users") + loaders.VOCABULARY_FILES)
     loads = side_by_side(spark, lambda table: loaders.load_table(lines, table).rows, ["movies", "users"])
     return unlisted_values(loads["movies"], loads["users"], materialize(loaders.load_vocabularies(lines)))
 
 
 def _load_one(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
     store = Store(spark, output)
-    _publish(store, read_delivery(spark, data_dir), [table])
+    _publish(store, read_delivery(spark, data_dir, loaders.file_names(table)), [table])
     return store.read(table)
 
 

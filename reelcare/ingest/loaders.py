@@ -62,6 +62,7 @@ LAYOUTS = {
     ),
 }
 VOCABULARIES = ("genres", "occupation")
+VOCABULARY_FILES = [f"{name}.txt" for name in VOCABULARIES]
 
 _PARSERS = {
     "bigint": parse_integer,
@@ -79,9 +80,9 @@ class Loaded(NamedTuple):
     sources: DataFrame
 
 
-def file_names(table: str) -> list[str]:
-    """The names under which a table may be delivered, the preferred one first."""
-    return [f"{table}.csv", f"{table}.txt"]
+def file_names(*tables: str) -> list[str]:
+    """The names under which the tables may be delivered."""
+    return [f"{table}.{extension}" for table in tables for extension in ("csv", "txt")]
 
 
 def coerce_columns(rows: DataFrame, schema: str) -> DataFrame:
@@ -133,7 +134,7 @@ def _after_largest_id(numbered: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def load_vocabularies(lines: DataFrame) -> DataFrame:
     """The distinct values of each one-value-per-line file, numbered in order of first appearance."""
-    delivered = lines.where(F.col("file_name").isin([f"{name}.txt" for name in VOCABULARIES]))
+    delivered = lines.where(F.col("file_name").isin(VOCABULARY_FILES))
     first_lines = delivered.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_no"))
     text = F.when(F.col("line_no") == F.col("first_no"), drop_byte_order_mark(F.col("line"))).otherwise(F.col("line"))
     values = join_derived(delivered, first_lines, FILE_KEY).select(

@@ -13,7 +13,7 @@ from reelcare.sources.lines import FILE_KEY
 
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per table file: whether a load would choose it, its dialect, and its empty, short and long lines."""
-    delivered = lines.where(F.col("file_name").isin([name for table in LAYOUTS for name in file_names(table)]))
+    delivered = lines.where(F.col("file_name").isin(file_names(*LAYOUTS)))
     same_table = Window.partitionBy("folder", F.substring_index("file_name", ".", 1))
     headers = file_headers(delivered, list(DELIMITERS.values()), trim=True).select(
         *FILE_KEY,

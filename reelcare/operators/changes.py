@@ -82,7 +82,7 @@ def clear_links(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 def restrict_deletes(
     parent: DataFrame, requests: DataFrame, children: Mapping[str, DataFrame], column: str
 ) -> Restricted:
-    """Judge requests to delete, by ``id``, parents that ``column`` of the children may still point to.
+    """Decide requests to delete, by ``id``, parents that ``column`` of the children may still point to.
 
     ``children`` maps the name under which a child's rows are counted to that child.
     """

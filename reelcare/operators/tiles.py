@@ -1,14 +1,18 @@
 """Many-to-many joins whose output for one key may be far larger than its input."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.plans.sizing import shuffle_width
 from reelcare.plans.scratch import materialize
+from reelcare.plans.sizing import shuffle_width
 
 ROWS_PER_TILE = 2_048
+PAIRS_PER_TASK = 4_000_000
+# However many pairs there are, the join takes at most this many times the usual number of partitions.
+MAX_WIDENING = 8
 
 
 def tiled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
@@ -16,19 +20,27 @@ def tiled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: Colum
 
     Adaptive execution judges a partition by its input, so it would leave such a key in one task.
     Here a large key is cut into a square of tiles: each row of ``a`` goes to one row of tiles and
-    each row of ``b`` to one column, so two rows meet exactly once and no tile outgrows a task.
+    each row of ``b`` to one column, so two rows meet exactly once and no tile outgrows a task. The
+    number of tasks follows the number of pairs.
     """
-    sizes = a.select(*keys).union(b.select(*keys)).groupBy(*keys).count().where(F.col("count") > ROWS_PER_TILE)
-    large_keys = materialize(sizes.select(*keys, F.ceil(F.col("count") / ROWS_PER_TILE).alias("_tiles")))
-    tile = [*keys, "_row", "_column"]
-
-    def spread(rows: DataFrame, chosen: str, repeated: str) -> DataFrame:
-        tiles = F.coalesce("_tiles", F.lit(1))
-        placed = rows.join(large_keys, list(keys), "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), tiles).alias(chosen),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(repeated),
-        )
-        return placed.repartition(shuffle_width(rows.sparkSession), *tile)
-
-    return spread(a, "_row", "_column").alias("a").join(spread(b, "_column", "_row").alias("b"), tile).where(condition)
+    spark, size = a.sparkSession, F.col("count")
+    sizes = a.select(*keys).union(b.select(*keys)).groupBy(*keys).count()
+    largest, most_pairs = sizes.agg(F.max(size), F.sum((size / 2) ** 2 + size)).first()
+    if (largest or 0) > ROWS_PER_TILE:
+        tiles = F.ceil(size / ROWS_PER_TILE).alias("_tiles")
+        large_keys = materialize(sizes.where(size > ROWS_PER_TILE).select(*keys, tiles))
+        a, b = _spread(a, large_keys, keys, "_row", "_column"), _spread(b, large_keys, keys, "_column", "_row")
+        keys = [*keys, "_row", "_column"]
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil((most_pairs or 0) / PAIRS_PER_TASK))
+    tasks = min(wanted, MAX_WIDENING * shuffle_width(spark))
+    a, b = a.repartition(tasks, *keys).alias("a"), b.repartition(tasks, *keys).alias("b")
+    return a.join(b, list(keys)).where(condition)
+
+
+def _spread(rows: DataFrame, large_keys: DataFrame, keys: Sequence[str], chosen: str, repeated: str) -> DataFrame:
+    tiles = F.coalesce("_tiles", F.lit(1))
+    return rows.join(large_keys, list(keys), "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(*rows.columns), tiles).alias(chosen),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias(repeated),
+    )

@@ -28,7 +28,10 @@ SITE_WEIGHT = 0.3
 
 
 def recommend_movies(ratings: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
-    """For each user with ratings before ``cutoff``, the ``n`` best movies that they had not rated by then."""
+    """For each user with ratings before ``cutoff``, the ``n`` best movies that they had not rated by then.
+
+    The score is the movie's share in the user's chart, scaled by how many movies the user has rated.
+    """
     earlier, _ = split_at(ratings, cutoff)
     vote = (F.max("rating") >= VOTE_FROM).cast("double") + INTEREST
     seen = materialize(earlier.groupBy("user_id", "movie_id").agg(vote.alias("vote")))
@@ -36,7 +39,8 @@ def recommend_movies(ratings: DataFrame, cutoff: date, n: int = 10) -> DataFrame
     charts = materialize(_charts(seen, members))
     places = count_up_to(members, F.col("movies") + n, "place")
     unseen = places.join(charts, ["taste", "place"]).join(seen, ["user_id", "movie_id"], "left_anti")
-    return top_per_group(unseen, ["user_id"], ["place"], n).select("user_id", "row_no", "movie_id", "score")
+    best = top_per_group(unseen, ["user_id"], ["place"], n)
+    return best.selectExpr("user_id", "row_no", "movie_id", "share * movies AS score")
 
 
 def taste_groups(seen: DataFrame) -> DataFrame:
@@ -67,12 +71,12 @@ def _sweep(seen: DataFrame, rater_vectors: DataFrame) -> DataFrame:
 
 
 def _charts(seen: DataFrame, members: DataFrame) -> DataFrame:
-    """Every movie's ``score`` and ``place`` in every ``taste``: its share of the group's and the site's votes."""
+    """Every movie's ``place`` in every ``taste``, by its ``share`` of the group's and the site's votes."""
     votes = [F.expr(f"sum(IF(taste = {index}, vote, 0)) AS {taste}") for index, taste in enumerate(TASTES)]
     tally = materialize(seen.join(members, "user_id").groupBy("movie_id").agg(F.sum("vote").alias("site"), *votes))
     cast = tally.selectExpr(*(f"coalesce(nullif(sum({name}), 0), 1) AS {name}" for name in ("site", *TASTES))).first()
     own_shares = F.array(*(F.col(taste) / cast[taste] for taste in TASTES))
     scored = tally.select("movie_id", "site", F.posexplode(own_shares).alias("taste", "own")).select(
-        "taste", "movie_id", (F.col("own") + SITE_WEIGHT * F.col("site") / cast["site"]).alias("score")
+        "taste", "movie_id", (F.col("own") + SITE_WEIGHT * F.col("site") / cast["site"]).alias("share")
     )
-    return number_within(scored, "taste", [F.desc("score"), "movie_id"], "place")
+    return number_within(scored, "taste", [F.desc("share"), "movie_id"], "place")

@@ -4,13 +4,15 @@ A delivery is a tree of text files, or an archive of such a tree in the table ``
 Either way all files are read by one scan, however many there are and however long each is.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.plans.scratch import materialize
 from reelcare.sources import files
 from reelcare.sources.store import table_path
-from reelcare.sources.tables import TOP_FOLDER, read_table
+from reelcare.sources.tables import TOP_FOLDER, file_stream, read_table, stream_table
 
 ARCHIVE = "dataset_lines"
 FILE_KEY = ["folder", "file_name"]
@@ -23,21 +25,40 @@ def is_archived(spark: SparkSession, data_dir: str) -> bool:
     return files.exists(spark, table_path(data_dir, ARCHIVE))
 
 
-def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of every ``.csv`` and ``.txt`` file in or below ``data_dir``, or of the archive in it."""
+def read_delivery(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:
+    """The lines of the files with these names, or of all ``.csv`` and ``.txt`` files, in any folder of a delivery."""
+    if is_archived(spark, data_dir):
+        return _named(read_table(spark, data_dir, ARCHIVE), names)
+    text = spark.read.options(**_scan_options(names)).text(str(data_dir))
+    return _number_lines(spark, _with_origin(text), data_dir)
+
+
+def stream_delivery(
+    spark: SparkSession, data_dir: str, names: Sequence[str], files_per_batch: int | None = None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream of the files with these names as they land, and what turns a micro-batch of it into lines."""
     if is_archived(spark, data_dir):
-        return read_table(spark, data_dir, ARCHIVE).select(*LINE_COLUMNS)
-    text = spark.read.text(str(data_dir), recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
-    return number_lines(spark, with_origin(text), data_dir)
+        return _named(stream_table(spark, data_dir, ARCHIVE, files_per_batch), names), lambda lines: lines
+    text = file_stream(spark, files_per_batch).options(**_scan_options(names)).text(str(data_dir))
+    return _with_origin(text), lambda scanned: _number_lines(spark, scanned, data_dir)
+
+
+def _named(archive: DataFrame, names: Sequence[str]) -> DataFrame:
+    lines = archive.select(*LINE_COLUMNS)
+    return lines.where(F.col("file_name").isin(*names)) if names else lines
+
+
+def _scan_options(names: Sequence[str]) -> dict:
+    return {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(names or ["*.csv", "*.txt"]) + "}"}
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame) -> DataFrame:
     """The rows of a batch or streaming text scan, each with its file and the split it was read from."""
     return text.selectExpr("value AS line", "_metadata.file_path AS uri", "_metadata.file_block_start AS split")
 
 
-def number_lines(spark: SparkSession, scanned: DataFrame, root: str) -> DataFrame:
-    """Turn the unshuffled result of ``with_origin`` into lines, with folders relative to ``root``.
+def _number_lines(spark: SparkSession, scanned: DataFrame, root: str) -> DataFrame:
+    """Turn the unshuffled result of ``_with_origin`` into lines, with folders relative to ``root``.
 
     Each task counts through its own splits; the sizes of a file's earlier splits supply the rest of
     the line number, so a long file is never brought together.

@@ -27,12 +27,16 @@ _MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Output:
-    """Rows to publish, and how. They replace the table unless ``append`` is set."""
+    """Rows to publish, and how.
+
+    They replace the table unless ``append`` is set; even then they may take the place of its last folders.
+    """
 
     rows: DataFrame
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     append: bool = False
+    in_place_of_last: int = 0
 
 
 class Store:
@@ -113,16 +117,17 @@ class Store:
     def _write(self, name: str, output: Output, attempt: str) -> dict:
         folder = f"{name}/{attempt}"
         write_files(output.rows, files.join(self.root, folder), output.file_format, output.partition_by)
-        kept = {"inherited": [], "folders": []}
+        inherited, folders = [], []
         if output.append and self.has(name):
-            kept = self._manifest["tables"][name]
+            entry = self._manifest["tables"][name]
+            inherited, folders = entry["inherited"], entry["folders"]
         elif output.append and self._in_base(name):
-            kept["inherited"] = [files.qualified(self.spark, table_path(self.base, name))]
+            inherited = [files.qualified(self.spark, table_path(self.base, name))]
         return {
             "format": output.file_format,
             "schema": output.rows.schema.jsonValue(),
-            "inherited": kept["inherited"],
-            "folders": [*kept["folders"], folder],
+            "inherited": inherited,
+            "folders": [*folders[: len(folders) - output.in_place_of_last], folder],
         }
 
 

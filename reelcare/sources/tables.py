@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.store import Store, table_path
@@ -35,13 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_named_tables(spark, data_dir, [name])[name]
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes at most that many new files into a micro-batch, or all for ``None``."""
+    return spark.readStream.options(**({} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A data folder's table as a stream of inserts: every file that appears in it is read once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def _one_data_set(table: DataFrame, data_set: str) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from reelcare.clinic.forms import SLOT_TAKEN, check_appointment_posts
 from reelcare.clinic.revenue import completion_month, salary, takings
 from reelcare.clinic.rules import IS_LIVE, PROCEDURES, status_once_served
+from reelcare.functions.parsing import parse_id
+from reelcare.functions.text import tidy
+from reelcare.operators.joins import join_derived
 from reelcare.operators.numbering import first_per_group
 from reelcare.plans.scratch import materialize
 from reelcare.sources.schemas import SCHEMAS
@@ -37,15 +40,16 @@ def stream_booking_admission(
     holds_slot = "live AND outcome = 'accepted'"
 
     def step(batch: DataFrame) -> dict[str, Output]:
-        tables = read_tables(spark, data_dir, "appointments", "employees", "patients", "services")
-        judged_alone = check_appointment_posts(materialize(batch, reader=spark), *tables).selectExpr(
+        requests = materialize(batch, reader=spark)
+        judged_alone = check_appointment_posts(requests, *_rows_concerned(requests, data_dir)).selectExpr(
             "seq",
             "employee_id",
             "IF(errors = '', appointment_datetime, NULL) AS slot",
             f"CASE WHEN errors <> '' THEN 'invalid' WHEN slot_held THEN '{SLOT_TAKEN}' ELSE 'accepted' END AS outcome",
             f"({IS_LIVE}) IS TRUE AS live",
         )
-        new = materialize(judged_alone.join(decisions.keys(), "seq", "left_anti"))
+        decided_before = decisions.read(requests.select("seq").distinct())
+        new = materialize(judged_alone.join(decided_before, "seq", "left_anti"))
         claims = new.where(holds_slot)
         rivals = claims.unionByName(decisions.read(claims.select(slot).distinct()).where(holds_slot))
         winners = first_per_group(rivals, slot, ["seq"])
@@ -154,3 +158,18 @@ def stream_booking_fulfilment(
     both = booked.select(bookings.columns).unionByName(recorded.select(work.columns), allowMissingColumns=True)
     run_stream(fulfilment.name, both, store, step, every)
     return fulfilment.read()
+
+
+def _rows_concerned(requests: DataFrame, data_dir: str) -> list[DataFrame]:
+    """Appointments, employees, patients and services, cut down so that a small batch shuffles no large table."""
+    appointments, employees, patients, services = read_tables(
+        requests.sparkSession, data_dir, "appointments", "employees", "patients", "services"
+    )
+    doctors = requests.select("employee_id").distinct()
+    visitors = requests.select(parse_id(tidy(F.col("fields.patient_id"))).alias("id")).distinct()
+    return [
+        join_derived(appointments, doctors, ["employee_id"]),
+        employees.join(doctors.toDF("id"), "id"),
+        patients.join(visitors, "id"),
+        services,
+    ]

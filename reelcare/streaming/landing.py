@@ -8,10 +8,9 @@ from reelcare.operators.constraints import broken_checks
 from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import RULES
 from reelcare.sources.delimited import file_headers, read_records
-from reelcare.sources.lines import ARCHIVE, FILE_KEY, LINE_COLUMNS, is_archived, number_lines, with_origin
+from reelcare.sources.lines import FILE_KEY, LINE_COLUMNS, stream_delivery
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.store import Output, Store
-from reelcare.sources.tables import stream_table
 from reelcare.streaming.runner import run_stream
 from reelcare.streaming.tables import Log
 
@@ -32,7 +31,7 @@ def stream_rating_files(
     user, a movie and a rating on the scale go to ``landed_ratings``, and other lines with a reason to
     ``rejected_rating_lines``. Returns the counts of both for every file.
     """
-    archived = is_archived(spark, data_dir)
+    stream, lines_of = stream_delivery(spark, data_dir, file_names("ratings"), files_per_batch)
     store = Store(spark, output)
     ratings = Log(store, "landed_ratings", f"{_FILE}, line_no bigint, {SCHEMAS['ratings']}")
     rejects = Log(store, "rejected_rating_lines", f"{_FILE}, line_no bigint, line string, reason string")
@@ -40,7 +39,7 @@ def stream_rating_files(
     layout = LAYOUTS["ratings"]
 
     def step(batch: DataFrame) -> dict[str, Output]:
-        lines = batch if archived else number_lines(spark, batch, data_dir)
+        lines = lines_of(batch)
         headers = materialize(file_headers(lines, layout.delimiters, trim=layout.trim), reader=spark)
         typed = coerce_columns(read_records(lines, headers, layout.aliases, trim=layout.trim), SCHEMAS["ratings"])
         reason = broken_checks(RULES["ratings"].row_checks).alias("reason")
@@ -56,13 +55,5 @@ def stream_rating_files(
             **receipts.add(headers.join(counts, FILE_KEY, "left").fillna(0)),
         }
 
-    if archived:
-        stream = stream_table(spark, data_dir, ARCHIVE, files_per_batch).select(LINE_COLUMNS)
-        stream = stream.where(F.col("file_name").isin(file_names("ratings")))
-    else:
-        reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="ratings.{csv,txt}")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = with_origin(reader.text(str(data_dir)))
     run_stream(ratings.name, stream, store, step, every)
     return receipts.read()

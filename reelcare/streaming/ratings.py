@@ -53,21 +53,15 @@ def stream_current_ratings(
 ) -> DataFrame:
     """Keep each user's newest rating of each movie. An older rating that arrives later changes nothing.
 
-    The stored table is the only state, since a state store would hold a second copy of all of it.
+    The stored table picks each pair's newest rating itself, so a batch needs no state and reads nothing.
     """
     store = Store(spark, output)
-    key = ["user_id", "movie_id"]
+    key, age = ["user_id", "movie_id"], ["timestamp", "rating_id"]
     schema = "user_id bigint, movie_id bigint, rating_id bigint, rating double, timestamp bigint"
-    current = KeyedTable(store, "current_ratings", key, schema)
-    newest_first = [F.desc("timestamp"), F.desc("rating_id")]
+    current = KeyedTable(store, "current_ratings", key, schema, newest_by=age)
 
     def step(batch: DataFrame) -> dict[str, Output]:
-        arrived = first_per_group(batch, key, newest_first)
-        if not store.has(current.name):
-            return current.upsert(arrived)
-        arrived = materialize(arrived, reader=spark)
-        rivals = arrived.unionByName(current.read(arrived.select(key)))
-        return current.upsert(first_per_group(rivals, key, newest_first))
+        return current.upsert(first_per_group(batch, key, [F.desc(column) for column in age]))
 
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch).dropna(subset=key)
     run_stream(current.name, ratings.withColumnRenamed("id", "rating_id"), store, step, every)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.numbering import first_per_group
+from reelcare.sources import files
 from reelcare.sources.store import Output, Store
 
-# A keyed table is rewritten as one segment when it has this many.
 MAX_SEGMENTS = 16
 
 
@@ -25,22 +25,24 @@ class Log:
         """All rows committed so far."""
         return self.store.read(self.name) if self.store.has(self.name) else self._empty
 
-    def add(self, rows: DataFrame) -> dict[str, Output]:
+    def add(self, rows: DataFrame, in_place_of_last: int = 0) -> dict[str, Output]:
         """What to commit in order to append the rows."""
-        return {self.name: Output(rows.select(self.columns), append=True)}
+        return {self.name: Output(rows.select(self.columns), append=True, in_place_of_last=in_place_of_last)}
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key: the greatest by ``newest_by``, or else the last one written.
 
-    A micro-batch writes only the rows it changes, as a new segment, and a read takes the newest
-    version of each key. Segments are merged now and then, so a key never has many versions.
+    A micro-batch writes only the rows it changes, as a new segment, and a read picks the current
+    version of each key. The small recent segments are merged now and then, so a key never has many
+    versions and the bulk of the table is rarely rewritten.
     """
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], schema: str):
+    def __init__(self, store: Store, name: str, key: Sequence[str], schema: str, newest_by: Sequence[str] = ()):
         self.store = store
         self.name = name
         self.key = key
+        self._newest_first = [F.desc(column) for column in (*newest_by, "_version")]
         self._versions = Log(store, name, f"{schema}, _version int, _deleted boolean")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -51,26 +53,32 @@ class KeyedTable:
         versions = self._versions.read()
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
-        if self._segments() > 1:
-            versions = self._newest(versions)
+        if len(self._segments()) > 1:
+            versions = first_per_group(versions, self.key, self._newest_first)
         return versions.where("NOT _deleted").drop("_version", "_deleted")
 
-    def keys(self) -> DataFrame:
-        """Every key that has a version, perhaps repeatedly. This is a plain scan, for use in anti joins."""
-        return self._versions.read().select(*self.key)
-
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> dict[str, Output]:
-        """What to commit in order to insert or replace the rows and to remove other keys."""
+        """What to commit in order to insert or replace the rows, one per key, and to remove other keys."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             changes = changes.unionByName(deleted_keys.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(self.store.version + 1)).select(self._versions.columns)
-        if self._segments() < MAX_SEGMENTS:
-            return self._versions.add(changes)
-        return {self.name: Output(self._newest(self._versions.read().union(changes)).where("NOT _deleted"))}
-
-    def _segments(self) -> int:
-        return len(self.store.paths(self.name)) if self.store.has(self.name) else 0
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, self.key, [F.desc("_version")])
+        merged = self._segments_to_merge()
+        if merged:
+            earlier = self.store.spark.read.schema(changes.schema).parquet(*merged)
+            changes = first_per_group(earlier.union(changes), self.key, self._newest_first)
+        if merged == self._segments():
+            changes = changes.where("NOT _deleted")
+        return self._versions.add(changes, in_place_of_last=len(merged))
+
+    def _segments(self) -> list[str]:
+        return self.store.paths(self.name) if self.store.has(self.name) else []
+
+    def _segments_to_merge(self) -> list[str]:
+        """Once there are too many: all from the oldest one that the newer ones together have outgrown."""
+        segments = self._segments()
+        if len(segments) < MAX_SEGMENTS:
+            return []
+        sizes = [files.size_of(self.store.spark, segment) for segment in segments]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return segments[next(outgrown, -1) :]

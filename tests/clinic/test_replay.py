@@ -69,10 +69,10 @@ def test_a_busy_doctor_is_sharded_without_changing_the_outcome(spark, monkeypatc
 
     def watched(events):
         shards.extend(tuples(events.select("shard").distinct()))
-        return judge(events)
+        return decide(events)
 
-    judge = job.judge
-    monkeypatch.setattr(job, "judge", watched)
+    decide = job.decide
+    monkeypatch.setattr(job, "decide", watched)
     journal = job.replay_clinic_posts(spark, write_tables(tmp_path / "data", **tables), output)
     assert len(shards) > 2
     assert_replayed(spark, tables, journal, output)

@@ -150,10 +150,10 @@ def _lines(rng: Random) -> list[dict]:
         ("a", "ratings.txt"): "userId;movieId;rating",
         ("a", "tags.txt"): "userId\tmovieid\ttag\ttime",
         ("a", "users.txt"): "id|name|email|gender|register_date|occupation",
-        ("b c+%/д", "movies.txt"): '﻿id; title　;"year";movie_id;genres',
-        ("b c+%/д", "ratings.csv"): "﻿id; user_id ;movie_id;rating;time;a,b",
+        ("b c+%/д", "movies.txt"): '\ufeffid; title\u3000;"year";movie_id;genres',
+        ("b c+%/д", "ratings.csv"): "\ufeffid; user_id ;movie_id;rating;time;a,b",
         ("b c+%/д", "tags.csv"): "tag,id,userId,movieId",
-        ("b c+%/д", "users.csv"): "﻿email|id|register_date| name",
+        ("b c+%/д", "users.csv"): "\ufeffemail|id|register_date| name",
         ("bare", "ratings.csv"): "userId,movieId,rating",
         ("bare", "movies.csv"): "title",
     }
@@ -171,7 +171,7 @@ def _lines(rng: Random) -> list[dict]:
         needs_quotes = delimiter in value or '"' in value or rng.random() < 0.1
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
-    files = {("words", "genres.txt"): ["﻿Fable", "", " fable\xa0", "Fable", "﻿Fable", "a,b", "none"]}
+    files = {("words", "genres.txt"): ["\ufeffFable", "", " fable\xa0", "Fable", "\ufeffFable", "a,b", "none"]}
     files["a", "occupation.txt"] = ["", "glazier", "  ", '"glazier"', "glazier "]
     for (folder, name), header in headers.items():
         delimiter = max(",;\t|", key=header.count)

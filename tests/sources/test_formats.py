@@ -9,7 +9,7 @@ from reelcare.sources.formats import TABLE_FORMATS, read_files, write_files
 from tests.messy_data import NOTES
 from tests.support import assert_same_rows, frame
 
-AWKWARD_CHARACTERS = [*'",\\\n\r\t #\'aN', "\0", "\x1a", "\x85", " ", "﻿", "￿", "🙂"]
+AWKWARD_CHARACTERS = [*'",\\\n\r\t #\'aN', "\0", "\x1a", "\x85", " ", "\ufeff", "\uffff", "🙂"]
 TIMES = [None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2025, 3, 9, 2, 30, 0, 1)]
 
 

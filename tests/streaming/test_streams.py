@@ -83,13 +83,17 @@ def test_text_files_that_land_are_each_loaded_once(spark, messy, messy_dir, tmp_
     assert store.read("rejected_rating_lines").where("reason <> ''").count() == sum(expected["rejected"].to_pylist())
 
 
-def test_a_keyed_table_keeps_its_rows_when_segments_are_merged(spark, monkeypatch, output):
+@pytest.mark.parametrize("bulk", [0, 20_000])
+def test_a_keyed_table_keeps_its_rows_when_segments_are_merged(spark, monkeypatch, output, bulk):
     monkeypatch.setattr(tables, "MAX_SEGMENTS", 3)
-    store, expected = Store(spark, output), {}
+    store, expected = Store(spark, output), dict.fromkeys(range(bulk), -1)
     table = tables.KeyedTable(store, "t", ["key"], "key int, value int")
-    for step in range(7):
+    store.commit(table.upsert(frame("key int, value int", expected.items())))
+    (first_segment,) = store.paths("t")
+    for step in range(6):
         changes = {step: step, (step - 1) % 4 + 10: step, None: step}
         store.commit(table.upsert(frame("key int, value int", changes.items()), frame("key int", [(step - 2,)])))
         expected = {key: value for key, value in (expected | changes).items() if key != step - 2}
         assert_same_rows(table.read(), expected.items())
         assert len(store.paths("t")) <= 3
+    assert (first_segment in store.paths("t")) == bool(bulk)
