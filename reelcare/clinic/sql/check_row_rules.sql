@@ -34,4 +34,5 @@ WITH judged AS (
         'actual_price_null': actual_price IS NULL, 'price_range': actual_price < 0}
     FROM procedures_completed
 )
-SELECT table_name, id, entry.key AS rule FROM (SELECT *, unnest(map_entries(broken)) AS entry FROM judged) WHERE entry.value
+SELECT table_name, id, entry.key AS rule FROM (SELECT *, unnest(map_entries(broken)) AS entry FROM judged)
+WHERE entry.value

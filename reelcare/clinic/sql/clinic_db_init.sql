@@ -20,7 +20,8 @@ bookings AS (
     SELECT id, status FROM appointments
     WHERE patient_id IN (FROM cards) AND employee_id IN (FROM staff) AND service_id IN (FROM offers)
       AND appointment_datetime IS NOT NULL AND status IN ('planned', 'done', 'cancelled')
-    QUALIFY status = 'cancelled' OR id = min(id) OVER (PARTITION BY status = 'cancelled', employee_id, appointment_datetime)
+    QUALIFY status = 'cancelled'
+        OR id = min(id) OVER (PARTITION BY status = 'cancelled', employee_id, appointment_datetime)
 ),
 work AS (
     SELECT id, appointment_id FROM procedures_completed

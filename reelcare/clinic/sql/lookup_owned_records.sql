@@ -7,7 +7,8 @@ records AS (
                  appointment_datetime AS record_time
           FROM appointments
           UNION ALL
-          SELECT 'procedure_delete', id, employee_id, patient_id, service_id, completion_date FROM procedures_completed) r
+          SELECT 'procedure_delete', id, employee_id, patient_id, service_id, completion_date
+          FROM procedures_completed) r
     JOIN visitors v ON v.id = patient_id JOIN services s ON s.id = service_id
 )
 SELECT seq, form, record_id, service_id IS NOT NULL AS found, record_time, service_name, patient_full_name

@@ -8,7 +8,8 @@ entries AS (
     UNION ALL SELECT 'specializations', id, name, NULL, name, NULL FROM clinic_lookups WHERE kind = 'specialization'
 )
 SELECT list_name, id, NULL::BIGINT AS doctor_id,
-       row_number() OVER (PARTITION BY list_name ORDER BY surname NULLS FIRST, name NULLS FIRST, patronymic NULLS FIRST, id)
+       row_number() OVER (PARTITION BY list_name ORDER BY surname NULLS FIRST, name NULLS FIRST,
+           patronymic NULLS FIRST, id)
            AS row_no,
        label
 FROM entries

@@ -1,5 +1,6 @@
 WITH work AS (
-    SELECT l.id AS category_id, l.name AS category_name, date_trunc('month', completion_date)::DATE AS month, actual_price
+    SELECT l.id AS category_id, l.name AS category_name, date_trunc('month', completion_date)::DATE AS month,
+           actual_price
     FROM procedures_completed
     LEFT JOIN services s ON s.id = service_id
     LEFT JOIN clinic_lookups l ON l.id = s.category_id AND kind = 'category'

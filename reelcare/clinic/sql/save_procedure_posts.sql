@@ -12,6 +12,7 @@ saved AS (
 ),
 merged AS (SELECT * FROM saved UNION ALL SELECT *, 'kept' FROM procedures_completed ANTI JOIN saved USING (id))
 SELECT merged.*,
-       if(a.status <> 'cancelled' AND a.id IN (SELECT appointment_id FROM saved WHERE change = 'inserted'), 'done', a.status)
+       if(a.status <> 'cancelled' AND a.id IN (SELECT appointment_id FROM saved WHERE change = 'inserted'), 'done',
+           a.status)
            AS appointment_status
 FROM merged LEFT JOIN appointments a ON a.id = merged.appointment_id

@@ -10,7 +10,8 @@ pairs AS (
 latest AS (SELECT DISTINCT ON (user_id) id FROM ratings ORDER BY timestamp DESC NULLS LAST, id DESC)
 SELECT 'co_rating_pairs' AS report, least(coalesce(sum(pairs), 0), 100)::BIGINT AS row_count FROM pairs
 UNION ALL SELECT 'latest_rating_per_user', least(count(*), 10) FROM latest JOIN known USING (id)
-UNION ALL SELECT 'best_and_worst_movies', count(*) FROM (FROM means QUALIFY mean IN (max(mean) OVER (), min(mean) OVER ()))
+UNION ALL SELECT 'best_and_worst_movies', count(*)
+          FROM (FROM means QUALIFY mean IN (max(mean) OVER (), min(mean) OVER ()))
 UNION ALL SELECT 'segment_period_stats', 1
 UNION ALL SELECT 'movie_leaderboard', least(count(*), 20) FROM means
 UNION ALL SELECT 'newest_users', least(count(*), 10) FROM users

@@ -8,7 +8,8 @@ WITH events AS (
 judged AS (
     SELECT table_name, id, [
         own,
-        CASE WHEN user_id IS NULL THEN 'user_id_null' WHEN user_id NOT IN (SELECT id FROM users) THEN 'user_missing' END,
+        CASE WHEN user_id IS NULL THEN 'user_id_null' WHEN user_id NOT IN (SELECT id
+            FROM users) THEN 'user_missing' END,
         CASE WHEN movie_id IS NULL THEN 'movie_id_null'
              WHEN movie_id NOT IN (SELECT id FROM movies) THEN 'movie_missing' END] AS rules
     FROM events

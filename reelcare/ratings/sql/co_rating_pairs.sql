@@ -1,5 +1,6 @@
 WITH raters AS (
-    SELECT movie_id, title, user_id, name FROM ratings JOIN users ON users.id = user_id JOIN movies ON movies.id = movie_id
+    SELECT movie_id, title, user_id, name
+    FROM ratings JOIN users ON users.id = user_id JOIN movies ON movies.id = movie_id
 ),
 -- Titles that come after a hundred pairs have been passed cannot appear.
 titles AS (

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": os.fspath(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -25,7 +25,8 @@ def test_text_files_load_exactly_like_their_archive(spark, messy, messy_dir, tmp
 
 
 def test_movies_are_typed_numbered_and_quarantined(spark, tmp_path, output):
-    lines = ["\ufeffmovieId; title ;year", '7;"Rib; The (1999)";', "07;Copy;", "90;;", "x;No id (2001);20x1", "", ";Last"]
+    lines = ["\ufeffmovieId; title ;year", '7;"Rib; The (1999)";', "07;Copy;", "90;;"]
+    lines += ["x;No id (2001);20x1", "", ";Last"]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "movies.csv").write_text("\n".join(lines), encoding="utf-8")
     (tmp_path / "in" / "movies.txt").write_text("id,title\n1,Passed over")
