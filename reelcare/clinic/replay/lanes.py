@@ -2,7 +2,8 @@
 
 Every request is about one employee id, and only a change of id ties two ids together. The ids that
 are tied form a ``family``, which is normally one lane. A family with many requests is cut further
-into shards, each holding whole clusters of requests that share a row or a time slot.
+into shards, each holding whole clusters of requests that share a row or a time slot. The few
+requests that decide who holds which id are copied to every shard, and only one copy ``answers``.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from reelcare.clinic.replay.requests import VISIT_FORMS
 from reelcare.clinic.rules import IS_LIVE, PROCEDURES
 from reelcare.functions.times import micros_since_epoch
 from reelcare.operators.components import component_labels, linked_groups
-from reelcare.operators.joins import stack
+from reelcare.operators.joins import flag_match, join_derived, stack
 from reelcare.operators.numbering import number_within
 from reelcare.plans.scratch import materialize
 
@@ -22,8 +23,7 @@ LANE = ["family", "shard"]
 REQUESTS_PER_SHARD = 5_000
 
 _IS_VISIT = f"form IN {VISIT_FORMS}"
-# These requests decide who holds which id, so every shard of a family gets a copy.
-_MOVES_IDS = "form = 'employee_rekey' OR form = 'employee_save' AND is_insert"
+_MOVES_IDS = "form IN ('employee_rekey', 'employee_delete') OR form = 'employee_save' AND is_insert"
 _NAMED_APPOINTMENT = "IF(startswith(form, 'appointment'), id, appointment_id)"
 _NAMED_PROCEDURE = "IF(startswith(form, 'procedure'), id, NULL)"
 
@@ -36,19 +36,18 @@ def assign_lanes(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
         labelled.selectExpr(
             "coalesce(label, employee_id) AS family",
             "0L AS shard",
+            "true AS answers",
             *("seq", "form", "employee_id", "id", "is_insert", "new_id", "appointment_id", "status"),
             "appointment_datetime",
             "coalesce(hire_date, dismissal_date) AS day",
         )
     )
-    sizes = placed.groupBy("family").agg(
-        F.expr(f"ceil(count_if({_IS_VISIT}) / greatest(count_if({_MOVES_IDS}), {REQUESTS_PER_SHARD})) AS shards")
-    )
-    large = sizes.where("shards > 1")
+    large = placed.groupBy("family").count().where(F.col("count") > REQUESTS_PER_SHARD)
     if large.isEmpty():
         return placed
-    divisible = large.join(_indivisible_families(placed, tables), "family", "left_anti")
-    return materialize(_sharded(placed, materialize(divisible), tables["appointments"]))
+    large = materialize(large)
+    sharded = _sharded(placed.join(large, "family", "left_semi"), tables)
+    return materialize(placed.join(large, "family", "left_anti").unionByName(sharded))
 
 
 def last_seq_within(lanes: DataFrame, requests_per_lane: int) -> int | None:
@@ -102,48 +101,60 @@ def _work(appointments: DataFrame, procedures: DataFrame) -> DataFrame:
     return stack({form: rows.select("id", "employee_id") for form, rows in by_form.items()}, "form")
 
 
-def _indivisible_families(placed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The families in which an id may become free, which depends on every request about its rows.
-
-    An id stays in use for good if it has a stored row that nobody asks to delete.
-    """
-    work = _work(tables["appointments"], tables[PROCEDURES])
-    lasting = work.join(placed, ["form", "id"], "left_anti").select("employee_id").distinct()
-    at_risk = _employee_ids(placed, ["family"]).join(lasting, "employee_id", "left_anti")
-    hired = placed.where("form = 'employee_save' AND is_insert").select("id")
-    doctors = tables["employees"].select("id").union(hired).toDF("employee_id")
-    orphaned = work.select("employee_id").distinct().join(doctors, "employee_id", "left_anti")
-
-    def freed_for(form: str, holders: DataFrame) -> DataFrame:
-        asking = placed.where(F.col("form") == form).select("family").distinct()
-        return at_risk.join(holders, "employee_id").select("family").intersect(asking)
-
-    return freed_for("employee_delete", doctors).union(freed_for("employee_rekey", orphaned))
+def _sharded(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Deal clusters out to shards; there are never so many that the copies outnumber the other requests."""
+    clustered = materialize(requests.join(_clusters(requests.where(_IS_VISIT), tables["appointments"]), "seq", "left"))
+    pivotal = clustered.join(materialize(_pivotal_ids(requests, tables)), "employee_id").select("cluster").distinct()
+    marked = flag_match(clustered, materialize(pivotal), {"cluster": "cluster"}, "pivotal")
+    marked = marked.withColumn("copied", F.expr(f"pivotal OR {_MOVES_IDS}"))
+    counts = marked.groupBy("family").agg(
+        F.expr(f"ceil((count_if(NOT copied) + 1) / greatest(count_if(copied), {REQUESTS_PER_SHARD})) AS shards")
+    )
+    # Edits and dismissals of staff have no cluster, so they all hash to the same shard.
+    shards = F.expr("IF(copied, sequence(0, shards - 1), array(pmod(xxhash64(cluster), shards)))")
+    counted = join_derived(marked.drop("shard"), counts, ["family"])
+    dealt = counted.select("*", F.posexplode(shards).alias("copy", "shard"))
+    return dealt.withColumn("answers", F.col("copy") == 0).select(requests.columns)
 
 
-def _sharded(placed: DataFrame, divisible: DataFrame, appointments: DataFrame) -> DataFrame:
-    visits = placed.where(_IS_VISIT).join(divisible, "family", "left_semi")
-    stored_times = appointments.selectExpr("id AS named", "appointment_datetime AS stored_time")
+def _clusters(visits: DataFrame, appointments: DataFrame) -> DataFrame:
+    """``seq`` and ``cluster``, joining the requests of a family that touch the same row or start time."""
+    stored_times = appointments.selectExpr("id AS appointment", "appointment_datetime AS stored_time")
     touched = {
-        "appointment": F.col("named"),
         "procedure": F.expr(_NAMED_PROCEDURE),
         "slot": micros_since_epoch(F.col("appointment_datetime")),
         "stored_slot": micros_since_epoch(F.col("stored_time")),
     }
     touches = (
-        visits.withColumn("named", F.expr(_NAMED_APPOINTMENT))
-        .join(stored_times, "named", "left")
+        visits.withColumn("appointment", F.expr(_NAMED_APPOINTMENT))
+        .join(stored_times, "appointment", "left")
         .withColumns(touched)
-        .unpivot([F.col("seq").alias("id"), "family"], list(touched), "kind", "key")
+        .unpivot([F.col("seq").alias("id"), "family"], ["appointment", *touched], "kind", "key")
         .replace("stored_slot", "slot", "kind")
         .dropna()
     )
-    clusters = linked_groups(visits.selectExpr("seq AS id"), touches, ["family", "kind", "key"])
-    shards = F.expr(
-        f"""CASE WHEN shards IS NULL THEN array(0)
-                 WHEN {_IS_VISIT} THEN array(pmod(xxhash64(group_id), shards))
-                 WHEN {_MOVES_IDS} THEN sequence(0, shards - 1)
-                 ELSE array(0) END"""
+    groups = linked_groups(visits.selectExpr("seq AS id"), materialize(touches), ["family", "kind", "key"])
+    return groups.selectExpr("id AS seq", "group_id AS cluster")
+
+
+def _pivotal_ids(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids whose bookings and procedures can decide whether a doctor is deleted or an id becomes free.
+
+    That takes a holder who may run out of rows. One stored row that nobody asks to delete rules it
+    out, for as long as no other holder can move to that id.
+    """
+    work = _work(tables["appointments"], tables[PROCEDURES])
+    lasting = work.join(requests, ["form", "id"], "left_anti").select("employee_id").distinct()
+    hired = requests.where("form = 'employee_save' AND is_insert")
+    doctors = tables["employees"].select("id").union(hired.select("id"))
+    ids = flag_match(_employee_ids(requests, ["family"]), lasting, {"employee_id": "employee_id"}, "lasting")
+    ids = flag_match(ids, work.select("employee_id").distinct(), {"employee_id": "employee_id"}, "has_rows")
+    ids = flag_match(ids, requests.select("new_id").distinct(), {"employee_id": "new_id"}, "wanted")
+    ids = materialize(flag_match(ids, doctors, {"employee_id": "id"}, "is_doctor"))
+
+    # A doctor's running out matters to a delete; that of rows without a doctor, to a change of id.
+    may_run_out = ids.where("NOT lasting AND (is_doctor OR has_rows)").selectExpr(
+        "family", "IF(is_doctor, 'employee_delete', 'employee_rekey') AS form"
     )
-    clustered = placed.join(divisible, "family", "left").join(clusters.withColumnRenamed("id", "seq"), "seq", "left")
-    return clustered.withColumn("shard", F.explode(shards)).select(placed.columns)
+    at_stake = may_run_out.intersect(requests.select("family", "form").distinct()).select("family").distinct()
+    return ids.where("wanted OR NOT lasting").join(at_stake, "family").select("employee_id")

@@ -13,7 +13,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from reelcare.clinic.replay.lanes import LANE
-from reelcare.clinic.replay.requests import VISIT_FORMS
 from reelcare.clinic.rules import CANCELLED, DONE, LIVE_STATUSES
 
 
@@ -23,6 +22,7 @@ class _Event(NamedTuple):
     family: int
     shard: int
     seq: int | None
+    answers: bool | None
     form: str
     employee_id: int
     id: int | None
@@ -54,8 +54,7 @@ def _decide_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 current, lane = (event.family, event.shard), _Lane()
             desk = lane.desks[event.employee_id]
             error = getattr(lane, event.form)(desk, event)
-            # Staff requests may be copied to several shards; the first one answers.
-            if event.seq is not None and (event.shard == 0 or event.form in VISIT_FORMS):
+            if event.answers:
                 verdicts.append({"seq": event.seq, "errors": error or "", "doctor": desk.doctor})
         yield pa.RecordBatch.from_pylist(verdicts, schema)
 

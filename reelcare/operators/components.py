@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from reelcare.operators.joins import join_derived
 from reelcare.plans.scratch import materialize
 
-# Once no more edges than this are left, under 2 MB, one task finishes faster than further passes would.
-FEW_EDGES = 100_000
+# Once no more edges than this are left, 160 kB of them, one task finishes faster than further passes would.
+FEW_EDGES = 10_000
 
 
 def linked_groups(nodes: DataFrame, memberships: DataFrame, shared: Sequence[str]) -> DataFrame:

@@ -84,9 +84,10 @@ def dangling_keys(rows: DataFrame, rules: TableRules, tables: Mapping[str, DataF
 
 def audit(rows: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``id`` and ``rule`` for every broken rule, each judged on its own against the tables as they are."""
-    violations = _invalid_rows(rows, rules, tables).select("id", F.explode(F.split("errors", ",")).alias("rule"))
+    invalid = _with_errors(rows, rules, tables).where("errors <> ''")
+    violations = invalid.select("id", F.explode(F.split("errors", ",")).alias("rule"))
     if rules.unique:
-        violations = violations.union(_repeated_keys(rows, rules.unique))
+        violations = violations.union(_repeated_keys(rows.where(rules.unique.where), rules.unique))
     return violations
 
 
@@ -96,16 +97,14 @@ def enforce(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]
     A row is rejected for all row rules and foreign keys that it breaks; among the other rows the
     lowest id wins a unique key. Only ids and key columns are shuffled to decide that.
     """
-    verdicts = _invalid_rows(rows, rules, parents)
-    if rules.foreign_keys:
-        verdicts = materialize(verdicts)
-        kept = rows.join(verdicts, "id", "left_anti")
-    else:
-        kept = rows.where(broken_checks(rules.row_checks) == "")
-    if rules.unique:
-        repeats = materialize(_repeated_keys(kept, rules.unique))
-        verdicts, kept = verdicts.union(repeats), kept.join(repeats, "id", "left_anti")
-    return Enforced(kept, rows.join(verdicts, "id"))
+    checked = _with_errors(rows, rules, parents)
+    if key := rules.unique:
+        checked = checked.selectExpr("id", "errors", *key.columns, f"errors = '' AND ({key.where}) AS competes")
+        if rules.foreign_keys:
+            checked = materialize(checked)
+        checked = checked.select("id", "errors").union(_repeated_keys(checked.where("competes"), key))
+    verdicts = materialize(checked.select("id", "errors").where("errors <> ''"))
+    return Enforced(rows.join(verdicts, "id", "left_anti"), rows.join(verdicts, "id"))
 
 
 def quarantine(rejected: Mapping[str, DataFrame]) -> DataFrame:
@@ -117,15 +116,15 @@ def quarantine(rejected: Mapping[str, DataFrame]) -> DataFrame:
     return stack(records, "table_name")
 
 
-def _invalid_rows(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]) -> DataFrame:
+def _with_errors(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]) -> DataFrame:
     checks = rules.row_checks
     for column, parent in rules.foreign_keys.items():
         found = parents[parent].selectExpr(f"id AS {column}", f"true AS {column}_found")
         rows = join_derived(rows, found, [column], "left")
         checks[f"{column.removesuffix('_id')}_missing"] = f"{column} IS NULL OR {column}_found IS TRUE"
-    return rows.select("id", broken_checks(checks).alias("errors")).where("errors <> ''")
+    return rows.withColumn("errors", broken_checks(checks))
 
 
 def _repeated_keys(rows: DataFrame, key: UniqueKey) -> DataFrame:
-    holders = rows.where(key.where).select("id", *key.columns)
+    holders = rows.select("id", *key.columns)
     return later_copies(holders, key.columns).select("id", F.lit(key.rule).alias("errors"))

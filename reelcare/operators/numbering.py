@@ -134,5 +134,5 @@ def _number_large_groups(rows: DataFrame, group: str, order_by: SortKeys, name:
     runs = placed.groupBy("_run").agg(F.max("_index").alias("last"), F.count("*").alias("rows"))
     rows_so_far = F.sum("rows").over(Window.partitionBy(F.col("_run")[group]).orderBy("_run._part"))
     offsets = runs.select("_run", (rows_so_far - F.col("last")).alias("_offset"))
-    numbered = placed.join(F.broadcast(offsets), "_run")
-    return numbered.select(*rows.columns, (F.col("_index") + F.col("_offset")).alias(name))
+    numbered = placed.join(F.broadcast(offsets), "_run").withColumn(name, F.col("_index") + F.col("_offset"))
+    return numbered.drop("_run", "_part", "_index", "_offset")

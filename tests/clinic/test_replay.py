@@ -62,6 +62,7 @@ def test_on_the_sample_tables(spark, output):
     assert_replayed(spark, tables, job.replay_clinic_posts(spark, data_dir, output), output)
 
 
+@pytest.mark.usefixtures("everything_is_large")
 def test_a_busy_doctor_is_sharded_without_changing_the_outcome(spark, monkeypatch, tmp_path, output):
     monkeypatch.setattr(lanes, "REQUESTS_PER_SHARD", 4)
     tables = messy_tables(seed=2)

@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from reelcare.operators import components, grids, intervals, numbering, tiles
 from reelcare.session import build_session
 from tests.messy_data import messy_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -48,3 +49,18 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return os.fspath(tmp_path / "output")
+
+
+@pytest.fixture
+def everything_is_large(spark, monkeypatch):
+    """Lower every size threshold, so that small tables take the paths meant for huge and skewed ones."""
+    monkeypatch.setattr(numbering, "SMALL_GROUP_ROWS", 10)
+    monkeypatch.setattr(numbering, "POSITIONS_PER_BLOCK", 8)
+    monkeypatch.setattr(numbering, "PROBED_ROWS", 25)
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 12)
+    monkeypatch.setattr(grids, "SERIES_BLOCK", 8)
+    monkeypatch.setattr(components, "FEW_EDGES", 30)
+    monkeypatch.setattr(intervals, "FEW_INTERVALS", 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

@@ -88,6 +88,7 @@ def test_recommendations_beat_the_site_wide_chart_on_held_out_ratings(spark):
     assert len(pairs(offered) & liked) > len(by_chart & liked)
 
 
+@pytest.mark.usefixtures("everything_is_large")
 def test_users_who_rated_nearly_everything_get_what_is_left(messy, messy_dir):
     earlier, _ = earlier_and_later(messy_dir)
     offered = checked_recommendations(recommender.recommend_movies(frame("ratings", messy["ratings"]), CUTOFF), earlier)

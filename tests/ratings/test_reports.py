@@ -40,6 +40,7 @@ def test_first_pairs_of_a_movie_with_billions_of_them(spark):
     assert tuples(result) == [(row_no, "Namesake", "Namesake", "Hit") for row_no in (1, 2, 3)]
 
 
+@pytest.mark.usefixtures("everything_is_large")
 def test_communities_ignore_unknown_users_and_movies():
     rng = Random(4)
     rated = [(rng.randrange(70), rng.randrange(70)) for _ in range(90)] + [(None, 1), (1, None), (2, None)]
