@@ -1,4 +1,8 @@
-"""Stored tables that a stream adds to or upserts into."""
+"""Stored tables that a stream adds to or upserts into.
+
+A micro-batch writes only its own rows, as a new segment. The small recent segments are merged now and
+then, so a table never has many while the bulk of it is rarely rewritten.
+"""
 
 from collections.abc import Sequence
 
@@ -25,32 +29,44 @@ class Log:
         """All rows committed so far."""
         return self.store.read(self.name) if self.store.has(self.name) else self._empty
 
-    def add(self, rows: DataFrame, in_place_of_last: int = 0) -> dict[str, Output]:
+    def add(self, rows: DataFrame) -> dict[str, Output]:
         """What to commit in order to append the rows."""
-        return {self.name: Output(rows.select(self.columns), append=True, in_place_of_last=in_place_of_last)}
+        rows, merged = rows.select(self.columns), self._segments_to_merge()
+        if merged:
+            earlier = self.store.spark.read.schema(rows.schema).parquet(*merged)
+            rows = self._compacted(earlier.union(rows), is_whole_table=merged == self._segments())
+        return {self.name: Output(rows, append=True, in_place_of_last=len(merged))}
 
+    def _compacted(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        return rows
+
+    def _segments(self) -> list[str]:
+        return self.store.paths(self.name) if self.store.has(self.name) else []
+
+    def _segments_to_merge(self) -> list[str]:
+        """Once there are too many: all from the oldest one that the newer ones together have outgrown."""
+        segments = self._segments()
+        if len(segments) < MAX_SEGMENTS:
+            return []
+        sizes = [files.size_of(self.store.spark, segment) for segment in segments]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return segments[next(outgrown, -1) :]
 
-class KeyedTable:
-    """A table with one current row per key: the greatest by ``newest_by``, or else the last one written.
 
-    A micro-batch writes only the rows it changes, as a new segment, and a read picks the current
-    version of each key. The small recent segments are merged now and then, so a key never has many
-    versions and the bulk of the table is rarely rewritten.
-    """
+class KeyedTable(Log):
+    """A log of versions, read as one current row per key: the greatest by ``newest_by``, else the last written."""
 
     def __init__(self, store: Store, name: str, key: Sequence[str], schema: str, newest_by: Sequence[str] = ()):
-        self.store = store
-        self.name = name
+        super().__init__(store, name, f"{schema}, _version int, _deleted boolean")
         self.key = key
         self._newest_first = [F.desc(column) for column in (*newest_by, "_version")]
-        self._versions = Log(store, name, f"{schema}, _version int, _deleted boolean")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal a row of ``matching`` in all of its columns.
 
         Those columns must be ones whose values never change for a key.
         """
-        versions = self._versions.read()
+        versions = super().read()
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(self._segments()) > 1:
@@ -62,23 +78,9 @@ class KeyedTable:
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             changes = changes.unionByName(deleted_keys.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.store.version + 1)).select(self._versions.columns)
-        merged = self._segments_to_merge()
-        if merged:
-            earlier = self.store.spark.read.schema(changes.schema).parquet(*merged)
-            changes = first_per_group(earlier.union(changes), self.key, self._newest_first)
-        if merged == self._segments():
-            changes = changes.where("NOT _deleted")
-        return self._versions.add(changes, in_place_of_last=len(merged))
+        return self.add(changes.withColumn("_version", F.lit(self.store.version + 1)))
 
-    def _segments(self) -> list[str]:
-        return self.store.paths(self.name) if self.store.has(self.name) else []
-
-    def _segments_to_merge(self) -> list[str]:
-        """Once there are too many: all from the oldest one that the newer ones together have outgrown."""
-        segments = self._segments()
-        if len(segments) < MAX_SEGMENTS:
-            return []
-        sizes = [files.size_of(self.store.spark, segment) for segment in segments]
-        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-        return segments[next(outgrown, -1) :]
+    def _compacted(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        """A removal must be remembered for as long as an older segment may hold the key."""
+        current = first_per_group(rows, self.key, self._newest_first)
+        return current.where("NOT _deleted") if is_whole_table else current

@@ -17,11 +17,14 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": os.fspath(tmp_path_factory.mktemp("warehouse")),
+            # On tables this small, compiling generated code takes longer than interpreting the plan.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -1,7 +1,7 @@
 """The filtered set joins find exactly the pairs that comparing all sets finds."""
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby, islice
 from random import Random
 
 import pytest
@@ -17,6 +17,7 @@ def random_sets() -> dict[int, set[int]]:
     sets = {key: {0, *(int(400 * rng.random() ** 3) for _ in range(rng.choice([2, 6, 40, 150])))} for key in range(50)}
     for key in range(50, 90):
         sets[key] = {token for token in sets[key % 25] if rng.random() < rng.choice([0.7, 1])} | {0}
+    sets |= {key: set(max(sets.values(), key=len)) for key in range(100, 112)}
     return {**sets, -1: set(range(400)), 2**62: set(sets[0])}
 
 
@@ -42,6 +43,28 @@ def test_overlap_join(members, monkeypatch, min_shared, words):
     assert_same_rows(set_joins.overlap_join(members, min_shared), expected)
 
 
+@pytest.mark.parametrize("n, min_shared", [(1, 1), (5, 3)])
+def test_nearest_sets(members, n, min_shared):
+    directed = sorted(
+        (own, -similarity, partner, shared)
+        for a, b, shared, similarity in PAIRS
+        if shared >= min_shared
+        for own, partner in ((a, b), (b, a))
+    )
+    expected = [
+        (own, row_no, partner, shared, float(-negated))
+        for own, partners in groupby(directed, key=lambda pair: pair[0])
+        for row_no, (_, negated, partner, shared) in enumerate(islice(partners, n), 1)
+    ]
+    assert_same_rows(set_joins.nearest_sets(members, n, min_shared), expected)
+
+
+def test_a_huge_group_of_equal_sets_is_not_paired_up(spark):
+    copies = spark.range(100_000).selectExpr("id AS set_id", "explode(array(1, 2, 3)) AS token")
+    chosen = set_joins.nearest_sets(copies, n=1, min_shared=3).groupBy("partner").count()
+    assert_same_rows(chosen, [(0, 99_999), (1, 1)])
+
+
 @pytest.mark.parametrize("threshold, min_size", [("0.25", 1), ("0.6", 5), ("1", 1)])
 def test_jaccard_join(members, threshold, min_size):
     expected = [

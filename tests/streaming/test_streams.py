@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the arrival order, and through stops at the worst moments."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from random import Random
@@ -83,6 +85,29 @@ def test_text_files_that_land_are_each_loaded_once(spark, messy, messy_dir, tmp_
     assert store.read("rejected_rating_lines").where("reason <> ''").count() == sum(expected["rejected"].to_pylist())
 
 
+def test_a_stream_can_be_kept_running(spark, messy_dir, output):
+    job = ratings.stream_current_ratings
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, messy_dir, output, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            assert query.isActive
+            query.stop()
+    assert_same_rows(running.result(), run_sql(equivalent_sql(job), messy_dir))
+
+
+def test_a_log_keeps_repeated_rows_when_segments_are_merged(spark, monkeypatch, output):
+    monkeypatch.setattr(tables, "MAX_SEGMENTS", 2)
+    store = Store(spark, output)
+    log = tables.Log(store, "t", "id bigint")
+    for _ in range(5):
+        store.commit(log.add(spark.range(1)))
+    assert_same_rows(log.read(), [(0,)] * 5)
+    assert len(store.paths("t")) <= 2
+
+
 @pytest.mark.parametrize("bulk", [0, 20_000])
 def test_a_keyed_table_keeps_its_rows_when_segments_are_merged(spark, monkeypatch, output, bulk):
     monkeypatch.setattr(tables, "MAX_SEGMENTS", 3)
