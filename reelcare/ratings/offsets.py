@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.operators.repeated_join import RepeatedJoin
 from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import HIGHEST_RATING, LOWEST_RATING, ON_SCALE, split_at, with_movie
 
@@ -56,11 +57,11 @@ def fit_offsets(pairs: DataFrame, sweeps: int, damping: float) -> OffsetModel:
         return rated.groupBy(key).agg(offset.alias("offset"), F.sum("times").alias("rating_count"))
 
     movies = materialize(fit("movie_id", pairs.withColumn("offset", F.lit(0.0))))
-    users = fit("user_id", pairs.join(movies, "movie_id"))
-    for _ in range(sweeps - 1):
-        movies = materialize(fit("movie_id", pairs.join(materialize(users), "user_id")))
-        users = fit("user_id", pairs.join(movies, "movie_id"))
-    return OffsetModel(mean, movies, users)
+    with RepeatedJoin(pairs, "movie_id") as by_movie, RepeatedJoin(pairs, "user_id") as by_user:
+        for _ in range(sweeps - 1):
+            users = materialize(fit("user_id", by_movie.to(movies)))
+            movies = materialize(fit("movie_id", by_user.to(users)))
+    return OffsetModel(mean, movies, users=fit("user_id", pairs.join(movies, "movie_id")))
 
 
 def bias_adjusted_averages(ratings: DataFrame, movies: DataFrame, sweeps: int = 10, damping: float = 5.0) -> DataFrame:

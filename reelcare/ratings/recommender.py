@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelcare.operators.grids import count_up_to
 from reelcare.operators.numbering import number_within, top_per_group
+from reelcare.operators.repeated_join import RepeatedJoin
 from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import split_at
 
@@ -51,23 +52,28 @@ def taste_groups(seen: DataFrame) -> DataFrame:
     a user's taste is the coordinate in which they stand out most.
     """
     signs = (f"signum(xxhash64('{taste}', user_id)) AS {taste}" for taste in TASTES)
-    users = _sweep(seen, seen.selectExpr("movie_id", *signs))
-    for _ in range(SWEEPS - 1):
-        users = _sweep(seen, seen.join(users, "user_id"))
+    with RepeatedJoin(seen, "movie_id") as by_movie, RepeatedJoin(seen, "user_id") as by_user:
+        users = _user_vectors(by_movie.to(_movie_vectors(seen.selectExpr("movie_id", *signs))))
+        for _ in range(SWEEPS - 1):
+            users = _user_vectors(by_movie.to(_movie_vectors(by_user.to(users))))
     spread = users.agg(*(F.stddev_pop(taste).alias(taste) for taste in TASTES)).first()
     standing = F.array(*(F.col(taste) / (spread[taste] or 1.0) for taste in TASTES))
     return users.select("user_id", "movies", (F.array_position(standing, F.array_max(standing)) - 1).alias("taste"))
 
 
-def _sweep(seen: DataFrame, rater_vectors: DataFrame) -> DataFrame:
-    """Average users' vectors into movies, remove what all movies have in common, and average back."""
+def _movie_vectors(raters: DataFrame) -> DataFrame:
+    """The damped mean of the vectors of each movie's raters, less what all movies have in common."""
     sums = [F.expr(f"sum({taste}) AS {taste}") for taste in TASTES]
-    movies = materialize(rater_vectors.groupBy("movie_id").agg(F.count("*").alias("raters"), *sums))
+    movies = materialize(raters.groupBy("movie_id").agg(F.count("*").alias("raters"), *sums))
     common = movies.selectExpr(*(f"coalesce(sum({taste}) / sum(raters), 0) AS {taste}" for taste in TASTES)).first()
     centred = (f"({taste} - raters * {common[taste]}D) / (raters + {MOVIE_DAMPING}) AS {taste}" for taste in TASTES)
+    return movies.selectExpr("movie_id", *centred)
+
+
+def _user_vectors(rated: DataFrame) -> DataFrame:
+    """The damped mean of the vectors of each user's movies, and the number of those ``movies``."""
     means = [F.expr(f"sum({taste}) / (count(*) + {USER_DAMPING}) AS {taste}") for taste in TASTES]
-    movie_vectors = seen.join(movies.selectExpr("movie_id", *centred), "movie_id")
-    return materialize(movie_vectors.groupBy("user_id").agg(F.count("*").alias("movies"), *means))
+    return materialize(rated.groupBy("user_id").agg(F.count("*").alias("movies"), *means))
 
 
 def _charts(seen: DataFrame, members: DataFrame) -> DataFrame:

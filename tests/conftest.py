@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from reelcare.operators import components, grids, intervals, numbering, tiles
+from reelcare.operators import components, grids, intervals, numbering, repeated_join, tiles
 from reelcare.session import build_session
 from tests.messy_data import messy_tables
 from tests.support import session_settings, write_tables
@@ -61,6 +61,7 @@ def everything_is_large(spark, monkeypatch):
     monkeypatch.setattr(numbering, "POSITIONS_PER_BLOCK", 8)
     monkeypatch.setattr(numbering, "PROBED_ROWS", 25)
     monkeypatch.setattr(tiles, "ROWS_PER_TILE", 12)
+    monkeypatch.setattr(repeated_join, "ROWS_PER_SHARD", 8)
     monkeypatch.setattr(grids, "SERIES_BLOCK", 8)
     monkeypatch.setattr(components, "FEW_EDGES", 30)
     monkeypatch.setattr(intervals, "FEW_INTERVALS", 0)
