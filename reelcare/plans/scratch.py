@@ -5,14 +5,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +45,26 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     if (scope := _tables_in_scope.get()) is not None:
         scope.append(path)
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _written_to[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _written_to.pop(table))
+
+
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a step's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def pin_order(rows: DataFrame) -> DataFrame:
@@ -66,5 +88,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_in_scope.reset(outer)
         for path in written:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = files.locate(spark, path)
+    file_system.delete(location, True)
