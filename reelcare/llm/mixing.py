@@ -39,8 +39,8 @@ def mix_sources(
 
     Adds the source's ``weight``, the ``epoch`` of this use of the document, its block's ``release``, ``deadline``
     and ``slot``, and its ``position`` in the stream. A block is ``block_size`` documents, shuffled by a hash of
-    their ids. The stream ends when the last source has been read once. Others start again as needed, and after
-    ``max_epochs`` leave their slots empty.
+    their ids. The stream ends with the block in which the last source has been read once. Sources start again as
+    needed to fill their blocks, and after ``max_epochs`` leave their slots empty.
 
     Without ``weights``, a source of ``n`` rows weighs ``n ** smoothing``. With them, sources that they omit or give
     no weight are left out. Sources too light for one slot of a period are scheduled as one, with their joint
