@@ -23,6 +23,11 @@ def given_name_of(name: Column) -> Column:
     return F.left(name, F.instr(name, " ") - 1)
 
 
+def written_name(given_name: Column, surname: Column) -> Column:
+    """The given name, a space and the surname, or the surname alone if the given name is empty."""
+    return F.when(given_name != "", F.concat_ws(" ", given_name, surname)).otherwise(surname)
+
+
 def full_name() -> Column:
     """The columns surname, name and patronymic as one text, skipping nulls and a blank patronymic."""
     return F.concat_ws(" ", "surname", "name", empty_to_null(F.trim("patronymic")))

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcare.session import session_settings
 from reelcare.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,16 +36,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"reelcare-{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, write them as a table and return that table.
 
-    Later steps read only the columns they need, and Spark sees the table's true size, so it
-    broadcasts it exactly when that is safe. ``reader`` moves the result to another session.
+    Later steps read only the columns and the ``partition_by`` values they need, and Spark sees the table's true
+    size, so it broadcasts it exactly when that is safe. ``reader`` moves the result to another session.
     """
     path = new_folder(rows.sparkSession, "step")
     if (scope := _tables_in_scope.get()) is not None:
         scope.append(path)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
     _written_to[table] = path
     return table
@@ -56,15 +57,9 @@ def release(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _written_to.pop(table))
 
 
-@contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+def transient_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a step's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def pin_order(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from reelcare.plans.parallel import all_at_once
 from reelcare.ratings.additions import admit_movies, admit_reviews, admit_users
 from reelcare.ratings.normal_form import (
     FLAT_TABLES,
-    USER_LOOKUPS,
     new_lookup_entries,
     normalise,
     split_movies,
@@ -24,13 +23,13 @@ from reelcare.ratings.normal_form import (
 from reelcare.ratings.rules import RULES
 from reelcare.sources.posts import PostBatch, posts_of
 from reelcare.sources.store import Output, Store
-from reelcare.sources.tables import read_named_tables, read_table
+from reelcare.sources.tables import read_named_tables, read_table, with_lookup_names
 
 
 def normalise_ratings_db(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the flat tables into third normal form; returns the rows written and rejected per table."""
     tables, rejected = normalise(read_named_tables(spark, data_dir, FLAT_TABLES))
-    store = Store(spark, output)
+    store = Store(spark, output, base=data_dir)
     store.commit({**tables, REJECTED_ROWS: rejected})
     written = stack({name: store.read(name).agg(F.count("*").alias("written")) for name in tables}, "table_name")
     quarantined = store.read(REJECTED_ROWS).groupBy("table_name").agg(F.count("*").alias("rejected"))
@@ -40,12 +39,9 @@ def normalise_ratings_db(spark: SparkSession, data_dir: str, output: str | None
 def normalise_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the normalised users table and its two lookups; returns the users with their lookup names."""
     users = enforce(read_table(spark, data_dir, "users"), RULES["users"], {})
-    store = Store(spark, output)
+    store = Store(spark, output, base=data_dir)
     store.commit({**split_users(users.kept), REJECTED_ROWS: quarantine({"users": users.rejected})})
-    published = store.read("users")
-    for column, lookup in USER_LOOKUPS.items():
-        published = published.join(store.read(lookup).toDF(f"{column}_id", column), f"{column}_id", "left")
-    return published.select(
+    return with_lookup_names(store.read("users"), store).select(
         "id", "surname", "name", "email", "register_date", "gender_id", "gender", "occupation_id", "occupation"
     )
 

@@ -12,9 +12,10 @@ from reelcare.operators.numbering import assign_ids, number_rows
 from reelcare.plans.parallel import all_at_once, side_by_side
 from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import RULES, genre_lists
+from reelcare.sources.schemas import USER_LOOKUPS
 
 FLAT_TABLES = ("movies", "users", "ratings", "tags")
-USER_LOOKUPS = {"gender": "genders", "occupation": "occupations"}
+NORMAL_TABLES = (*FLAT_TABLES, *USER_LOOKUPS.values(), "genres", "movie_genres")
 
 
 def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that deliver reports on the rating site as files in the store at ``output``."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,15 @@ from reelcare.operators.grids import multiplication_grid
 from reelcare.operators.joins import stack
 from reelcare.plans.parallel import all_at_once
 from reelcare.plans.scratch import materialize
-from reelcare.ratings import audience, co_rating, listings, rankings
+from reelcare.ratings import audience, change_jobs, co_rating, listings, rankings
+from reelcare.ratings.normal_form import NORMAL_TABLES
 from reelcare.sources.store import Output, Store
-from reelcare.sources.tables import read_named_tables, read_table
+from reelcare.sources.tables import read_named_tables, read_table, read_tables
+
+_REPORT_COLUMNS = (
+    "report row_no user_id movie_id rating_id name line title year genre level gender occupation cnt ratings_count"
+    " rating_count user_count liked_count avg_rating register_date rating rating_date"
+).split()
 
 
 def basic_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +35,7 @@ def basic_report_run(spark: SparkSession, data_dir: str, output: str | None = No
         "registrations_by_year": lambda: audience.registrations_by_year(users).orderBy("year"),
         "registration_extremes": lambda: audience.registration_extremes(users).orderBy("year"),
     }
-    return _deliver(store, reports)
+    return _row_counts(_deliver(store, reports))
 
 
 def advanced_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +52,34 @@ def advanced_report_run(spark: SparkSession, data_dir: str, output: str | None =
         "movie_genre_rows": lambda: listings.movie_genre_rows(movies).orderBy("movie_id", "genre"),
         "multiplication_grid": lambda: multiplication_grid(spark).orderBy("i", "j").select("line"),
     }
-    return _deliver(store, reports)
+    return _row_counts(_deliver(store, reports))
+
+
+def normalised_report_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = date(2026, 2, 1)
+) -> DataFrame:
+    """Migrate to normal form, add the submitted users, movies and reviews, and deliver eight reports as CSV.
+
+    A store is migrated only once and takes each post only once, so a rerun goes on where the last one stopped
+    and replaces the reports. Additions are dated ``run_date``. Returns the rows of all reports together.
+    """
+    store = Store(spark, output)
+    if not all(map(store.has, NORMAL_TABLES)):
+        change_jobs.normalise_ratings_db(spark, data_dir, store.root)
+    change_jobs.add_users_movies_reviews(spark, data_dir, store.root, run_date)
+    movies, users, ratings = read_tables(spark, store.root, "movies", "users", "ratings")
+    movies, users = all_at_once(spark, lambda: materialize(movies), lambda: materialize(users))
+    reports = {
+        "users_by_surname_initial": lambda: listings.users_by_surname_initial(users),
+        "newest_users": lambda: listings.newest_users(users),
+        "rating_details": lambda: listings.rating_details(ratings, users, movies),
+        "dramas_liked_by_women": lambda: audience.liked_by_segment(movies, ratings, users),
+        "segment_period_stats": lambda: audience.segment_period_stats(ratings, users),
+        "movie_genre_rows": lambda: listings.movie_genre_rows(movies),
+        "top_movies_per_genre": lambda: rankings.top_movies_per_genre(movies, ratings),
+        "genre_audience_cube": lambda: audience.genre_audience_cube(ratings, users, movies),
+    }
+    return stack(_deliver(Store(spark, store.root), reports), "report", fill_missing=True).select(_REPORT_COLUMNS)
 
 
 def user_id_extremes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,8 +96,12 @@ def _rebuild(store: Store, data_dir: str, *names: str) -> list[DataFrame]:
     return store.read_all(*names)
 
 
-def _deliver(store: Store, reports: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Publish all reports together and return the rows that each one's files hold."""
+def _deliver(store: Store, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Publish all reports together and return what each one's files hold."""
     results = all_at_once(store.spark, *reports.values())
     store.commit({name: Output(rows, "csv") for name, rows in zip(reports, results)})
-    return stack({name: store.read(name).agg(F.count("*").alias("row_count")) for name in reports}, "report")
+    return {name: store.read(name) for name in reports}
+
+
+def _row_counts(delivered: Mapping[str, DataFrame]) -> DataFrame:
+    return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in delivered.items()}, "report")

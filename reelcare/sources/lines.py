@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelcare.plans.scratch import materialize
 from reelcare.sources import files
-from reelcare.sources.store import table_path
-from reelcare.sources.tables import TOP_FOLDER, file_stream, read_table, stream_table
+from reelcare.sources.store import TOP_FOLDER, table_path
+from reelcare.sources.tables import file_stream, read_table, stream_table
 
 ARCHIVE = "dataset_lines"
 FILE_KEY = ["folder", "file_name"]

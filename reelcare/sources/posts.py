@@ -1,13 +1,14 @@
 """Submitted forms, and the bookkeeping that lets a change job take each of them exactly once."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.text import tidy
 from reelcare.operators.joins import union_all
-from reelcare.sources.store import Output, Store
+from reelcare.sources.store import SOLE_DATA_SET, Output, Store
 
 PROCESSED_POSTS = "processed_posts"
 REJECTED_POSTS = "rejected_posts"
@@ -29,17 +30,24 @@ def posts_of(
 class PostBatch:
     """The posts of some forms that a store has not processed yet.
 
-    The tables start as those of ``data_dir`` and live on in the store at ``output``. Changed tables,
-    rejected posts and the list of processed posts are published in one commit, so a job that is run
-    again, whether it had stopped or finished, applies nothing twice.
+    The tables start as those of ``data_dir``, which may be another job's output or one data set of a load,
+    and live on in the store at ``output``. Changed tables, rejected posts and the list of processed posts
+    are published in one commit, so a job that is run again, whether it had stopped or finished, applies
+    nothing twice.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None, *forms: str):
-        self.store = Store(spark, output, base=data_dir)
+        self.store = Store(spark, output, base=data_dir, data_set=SOLE_DATA_SET)
         self.posts = self.store.read("form_posts").where(F.col("form").isin(*forms))
         if self.store.has(PROCESSED_POSTS):
             self.posts = self.posts.join(self.store.read(PROCESSED_POSTS), "seq", "left_anti")
 
+    def only(self, chosen: DataFrame) -> "PostBatch":
+        """The part of this batch whose seqs are among the chosen rows, for the same store."""
+        part = copy(self)
+        part.posts = self.posts.join(chosen, "seq", "left_semi")
+        return part
+
     def commit(
         self, tables: Mapping[str, DataFrame | Output], *rejected: DataFrame, marks: Mapping[str, int] | None = None
     ) -> None:

@@ -37,3 +37,6 @@ SCHEMAS = {
         f"procedure_id bigint, user_id bigint, movie_id bigint, new_employee_id bigint, fields struct<{_FORM_FIELDS}>"
     ),
 }
+
+# In normal form these columns of the users move into lookup tables.
+USER_LOOKUPS = {"gender": "genders", "occupation": "occupations"}

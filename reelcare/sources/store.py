@@ -2,7 +2,7 @@
 
 Spark writes each table into a folder that did not exist before. A small manifest, created last,
 then names the folders that make up the current tables. Readers therefore see all changes of a job
-or none, a stopped job leaves the previous tables readable, and nothing is overwritten or deleted.
+or none, and a stopped job leaves the previous tables readable. A job never removes what another wrote.
 
     <root>/<table>/v000002-<token>/part-...
     <root>/_manifests/000002.json
@@ -10,21 +10,42 @@ or none, a stopped job leaves the previous tables readable, and nothing is overw
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelcare.operators.numbering import first_per_group
 from reelcare.plans.parallel import side_by_side
 from reelcare.plans.scratch import new_folder
 from reelcare.sources import files
 from reelcare.sources.formats import read_files, write_files
 from reelcare.sources.schemas import SCHEMAS
 
+# The data set that lies directly in a delivery, not in a folder below it.
+TOP_FOLDER = "."
+# Asks for that data set, and for an error if a table also holds others.
+SOLE_DATA_SET = ""
 _MANIFESTS = "_manifests"
 
 
+@dataclass(frozen=True)
+class Versioning:
+    """How a table of row versions, with ``_version`` and ``_deleted``, is read as one current row per ``key``.
+
+    That is the greatest by ``newest_by``, and of those the last written.
+    """
+
+    key: Sequence[str]
+    newest_by: Sequence[str] = ()
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """Each key's newest version, even if it marks a removal."""
+        return first_per_group(versions, self.key, [F.desc(column) for column in (*self.newest_by, "_version")])
+
+
 @dataclass(frozen=True)
 class Output:
     """Rows to publish, and how.
@@ -35,54 +56,82 @@ class Output:
     rows: DataFrame
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    searched_by: str | None = None
     append: bool = False
     in_place_of_last: int = 0
+    versioning: Versioning | None = None
 
 
 class Store:
     """The published tables under ``root``, by default a new folder in the cluster's shared folder.
 
-    With ``base``, an input table that was never published here is read from that data folder, so
-    change jobs that share a store build on each other and copy only the tables they change. The store
-    remembers its base. One job writes at a time; a job that finds its version already taken fails.
+    A table that was never published here is ``<root>/<name>.parquet`` or else comes from ``base``: a data
+    folder or another store, with ``#<folder>`` to name one data set of a load. Change jobs therefore build on
+    each other and copy only the tables they change. The store remembers its base, at the version last used.
+
+    With ``data_set``, loaded tables are read as that one data set. One job writes at a time; a job that finds
+    its version already taken fails.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, base: str | None = None):
-        self.spark = spark
-        self.root = root or new_folder(spark, "output")
-        names = [name for name in files.list_names(spark, self._manifest_folder) if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        self._manifest = {"tables": {}, "marks": {}}
-        if self.version:
-            path = files.join(self._manifest_folder, _manifest_name(self.version))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        base: str | None = None,
+        *,
+        data_set: str | None = None,
+        version: int | None = None,
+    ):
+        self.spark, self.root, self.data_set = spark, root or new_folder(spark, "output"), data_set
+        if version is None:
+            names = [name for name in files.list_names(spark, self._manifest_folder) if name.endswith(".json")]
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self.version, self._manifest = version, {"tables": {}, "marks": {}}
+        if version:
+            path = files.join(self._manifest_folder, _manifest_name(version))
             self._manifest = json.loads(files.read_text(spark, path))
-        self.base = base or self._manifest.get("base")
+        self._base = open_input(spark, base) if base else None
+        if self._base and files.qualified(spark, self._base.root) == files.qualified(spark, self.root):
+            self._base = None
+        if self._base is None and self._manifest.get("base"):
+            self._base = open_input(spark, self._manifest["base"], self._manifest.get("base_version"))
+        # The folders that this object wrote, each with the last version that it was part of.
+        self._own_folders: dict[str, int] = {}
 
     @property
     def _manifest_folder(self) -> str:
         return files.join(self.root, _MANIFESTS)
 
     def has(self, name: str) -> bool:
-        """Whether the table was ever published here."""
-        return name in self._manifest["tables"]
+        """Whether the table was ever published, here or in a store that this one builds on."""
+        return name in self._manifest["tables"] or bool(self._base and self._base.has(name))
 
     def mark(self, name: str) -> int | None:
         """A progress mark that was published along with the tables."""
-        return self._manifest["marks"].get(name)
+        return self._manifest["marks"].get(name, self._base and self._base.mark(name))
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a published table, oldest first."""
+        """The folders that hold a table published here, oldest first."""
         entry = self._manifest["tables"][name]
         return [*entry["inherited"], *(files.join(self.root, folder) for folder in entry["folders"])]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Later commits do not affect the returned DataFrame."""
-        if self.has(name):
-            entry = self._manifest["tables"][name]
-            return read_files(self.spark, self.paths(name), entry["format"], StructType.fromJson(entry["schema"]))
-        if self._in_base(name):
-            return read_files(self.spark, [table_path(self.base, name)], "parquet", SCHEMAS[name])
-        raise KeyError(f"no table {name!r} has been published in {self.root}")
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of a table. Later commits do not affect the returned DataFrame.
+
+        ``narrow`` picks rows before their versions are compared, so it must keep or drop all versions of a key.
+        """
+        holder = self._holder(name)
+        if holder is not self:
+            return holder.read(name, narrow)
+        if (entry := self._manifest["tables"].get(name)) is None:
+            if name not in SCHEMAS or self.data_set is None and not self._has_plain(name):
+                raise KeyError(f"no table {name!r} has been published in {self.root}")
+            return narrow(read_files(self.spark, [table_path(self.root, name)], "parquet", SCHEMAS[name]))
+        rows = narrow(read_files(self.spark, self.paths(name), entry["format"], StructType.fromJson(entry["schema"])))
+        if versioning := entry.get("versioning"):
+            rows = Versioning(**versioning).newest(rows) if len(entry["folders"]) > 1 else rows
+            rows = rows.where("NOT _deleted").drop("_version", "_deleted")
+        return self._one_data_set(rows)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""
@@ -95,12 +144,24 @@ class Store:
         attempt = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
         entries = side_by_side(self.spark, lambda name: self._write(name, outputs[name], attempt), outputs)
         manifest = {
-            "base": self.base and files.qualified(self.spark, self.base),
+            "base": self._base and f"{files.qualified(self.spark, self._base.root)}#{self._base.data_set}",
+            "base_version": self._base and self._base.version,
             "tables": {**self._manifest["tables"], **entries},
             "marks": {**self._manifest["marks"], **(marks or {})},
         }
         files.create_text(self.spark, self._manifest_folder, _manifest_name(version), json.dumps(manifest))
         self.version, self._manifest = version, manifest
+        current = (folder for entry in manifest["tables"].values() for folder in entry["folders"])
+        own = [folder for folder in current if folder in self._own_folders or folder.endswith(attempt)]
+        self._own_folders |= dict.fromkeys(own, version)
+
+    def drop_own_leftovers(self, grace: int = 0) -> None:
+        """Remove the folders that this very object wrote and has replaced more than ``grace`` commits ago."""
+        for folder, last_version in list(self._own_folders.items()):
+            if last_version < self.version - grace:
+                file_system, location = files.locate(self.spark, files.join(self.root, folder))
+                file_system.delete(location, True)
+                del self._own_folders[folder]
 
     def superseded(self) -> list[str]:
         """Folders of replaced versions and stopped jobs, for the owner's retention policy to remove."""
@@ -111,26 +172,48 @@ class Store:
             if f"{name}/{attempt}" not in entry["folders"]
         ]
 
-    def _in_base(self, name: str) -> bool:
-        return self.base is not None and name in SCHEMAS
+    def _has_plain(self, name: str) -> bool:
+        return name in SCHEMAS and files.exists(self.spark, table_path(self.root, name))
+
+    def _holder(self, name: str) -> "Store":
+        """The first along the chain of bases that has the table, or else the last."""
+        if name in self._manifest["tables"] or self._base is None or self._has_plain(name):
+            return self
+        return self._base._holder(name)
+
+    def _one_data_set(self, table: DataFrame) -> DataFrame:
+        """Ids mean something only within a data set, so a job never reads several as one table."""
+        if self.data_set is None or "folder" not in table.columns:
+            return table
+        if self.data_set == SOLE_DATA_SET and not table.where(F.col("folder") != TOP_FOLDER).isEmpty():
+            raise ValueError(f"these tables hold folders of data sets; name one as the input {self.root}#<folder>")
+        return table.where(F.col("folder") == (self.data_set or TOP_FOLDER)).drop("folder")
 
     def _write(self, name: str, output: Output, attempt: str) -> dict:
-        folder = f"{name}/{attempt}"
-        write_files(output.rows, files.join(self.root, folder), output.file_format, output.partition_by)
-        inherited, folders = [], []
-        if output.append and self.has(name):
+        rows, folder, inherited, folders = output.rows, f"{name}/{attempt}", [], []
+        if output.append and name in self._manifest["tables"]:
             entry = self._manifest["tables"][name]
             inherited, folders = entry["inherited"], entry["folders"]
-        elif output.append and self._in_base(name):
-            inherited = [files.qualified(self.spark, table_path(self.base, name))]
+        elif output.append and self.has(name):
+            rows = self.read(name).unionByName(rows, allowMissingColumns=True)
+        elif output.append and (holder := self._holder(name))._has_plain(name):
+            inherited = [files.qualified(self.spark, table_path(holder.root, name))]
+        write_files(rows, files.join(self.root, folder), output.file_format, output.partition_by, output.searched_by)
         return {
             "format": output.file_format,
-            "schema": output.rows.schema.jsonValue(),
+            "schema": rows.schema.jsonValue(),
+            "versioning": output.versioning and asdict(output.versioning),
             "inherited": inherited,
             "folders": [*folders[: len(folders) - output.in_place_of_last], folder],
         }
 
 
+def open_input(spark: SparkSession, data_dir: str, version: int | None = None) -> Store:
+    """A job's input: a data folder or a store, followed by ``#<folder>`` for one data set of a load."""
+    root, _, data_set = str(data_dir).partition("#")
+    return Store(spark, root, data_set=data_set, version=version)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a plain data folder keeps a table."""
     return files.join(data_dir, f"{name}.parquet")

@@ -2,7 +2,7 @@
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder of files. The output of
 another job can be read in its place; where that is a load of several data sets, name one of them as
-``<output>#<folder>``.
+``<output>#<folder>``. Users and movies that are stored in normal form are read in their flat shape.
 """
 
 from collections.abc import Iterable
@@ -11,19 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelcare.sources.schemas import SCHEMAS
-from reelcare.sources.store import Store, table_path
-
-# The data set that lies directly in a delivery, not in a folder below it.
-TOP_FOLDER = "."
+from reelcare.functions.names import written_name
+from reelcare.sources.schemas import SCHEMAS, USER_LOOKUPS
+from reelcare.sources.store import Store, open_input, table_path
 
 
 def read_named_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables by name, with their declared schemas and, from a store, all of one version."""
-    root, _, data_set = str(data_dir).partition("#")
-    store = Store(spark, root)
-    store.base = store.base or root
-    return {name: _one_data_set(store.read(name), data_set) if store.has(name) else store.read(name) for name in names}
+    store = open_input(spark, data_dir)
+    flat_views = {"users": _flat_users, "movies": _flat_movies}
+    return {name: flat_views[name](store) if name in flat_views else store.read(name) for name in names}
+
+
+def with_lookup_names(users: DataFrame, store: Store) -> DataFrame:
+    """Normalised users with the ``gender`` and ``occupation`` that their ids stand for, or null."""
+    for column, lookup in USER_LOOKUPS.items():
+        users = users.join(store.read(lookup).toDF(f"{column}_id", column), f"{column}_id", "left")
+    return users
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,10 +51,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def _one_data_set(table: DataFrame, data_set: str) -> DataFrame:
-    """Ids mean something only within a data set, so several are never read as one table."""
-    if "folder" not in table.columns:
-        return table
-    if not data_set and not table.where(F.col("folder") != TOP_FOLDER).isEmpty():
-        raise ValueError("these tables were loaded from folders of data sets; name one as <output>#<folder>")
-    return table.where(F.col("folder") == (data_set or TOP_FOLDER)).drop("folder")
+def _flat_users(store: Store) -> DataFrame:
+    users = store.read("users")
+    if "gender" in users.columns:
+        return users
+    name = written_name(F.col("name"), F.col("surname")).alias("name")
+    return with_lookup_names(users, store).select("id", name, "email", "gender", "register_date", "occupation")
+
+
+def _flat_movies(store: Store) -> DataFrame:
+    movies = store.read("movies")
+    if "genres" in movies.columns:
+        return movies
+    links = store.read("movie_genres").join(store.read("genres").toDF("genre_id", "genre"), "genre_id")
+    listed = F.array_join(F.sort_array(F.collect_set("genre")), "|").alias("genres")
+    return movies.join(links.groupBy(F.col("movie_id").alias("id")).agg(listed), "id", "left")

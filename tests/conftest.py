@@ -5,9 +5,10 @@ import os
 import pytest
 
 from reelcare.operators import components, grids, intervals, numbering, repeated_join, tiles
+from reelcare.session import session_settings
 from reelcare.session import build_session
 from tests.messy_data import messy_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)

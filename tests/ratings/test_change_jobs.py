@@ -2,9 +2,22 @@
 
 from datetime import date
 
-from reelcare.ratings import change_jobs
+import pyarrow.parquet as pq
+import pytest
+
+from reelcare.catalog import equivalent_sql, jobs
+from reelcare.ingest.jobs import ratings_db_refresh
+from reelcare.ratings import change_jobs, queries, report_jobs
 from reelcare.sources.store import Store
-from tests.support import assert_same_rows, stopping_before_publish, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    delivered_csv,
+    run_sql,
+    stopping_before_publish,
+    tuples,
+    write_tables,
+)
 
 FOREIGN_KEYS = [
     ("users", "gender_id", "genders"),
@@ -63,3 +76,42 @@ def test_additions_are_resolved_by_name_and_made_once(spark, tmp_path, output):
     assert_same_rows(store.read("movie_genres"), [(7, 1), (7, 2), (8, 2)])
     assert_same_rows(store.read("ratings"), [(20, 4, 7, 3.0, 5, None), (21, 5, 8, 4.5, 86_400, "fine")])
     assert_same_rows(store.read("rejected_posts").select("seq", "errors"), [(3, "email_taken"), (5, "movie,rating")])
+    assert_same_rows(queries.users_by_surname_initial(spark, output, "B"), [(1, 5, "Ann Bell", date(1970, 1, 2))])
+    assert_same_rows(queries.movie_genre_rows(spark, output), [(7, "Fable"), (7, "Heist"), (8, "Heist")])
+
+
+def test_reports_on_the_normal_form_equal_those_on_its_flat_rows(spark, messy_dir, tmp_path, output):
+    report_jobs.normalised_report_run(spark, messy_dir, output)
+    ratings_once = Store(spark, output).read("ratings")
+    result = report_jobs.normalised_report_run(spark, messy_dir, output).toArrow().to_pylist()
+    store = Store(spark, output)
+    assert_same_rows(store.read("ratings"), ratings_once)
+
+    genders, occupations, genres = (dict(tuples(store.read(name))) for name in ("genders", "occupations", "genres"))
+    links = tuples(store.read("movie_genres"))
+    users = [
+        (key, f"{name} {surname}" if name else surname, email, genders[gender], registered, occupations.get(occupation))
+        for key, surname, name, email, registered, gender, occupation in tuples(store.read("users"))
+    ]
+    movies = [(*row, "|".join(genres[g] for key, g in links if key == row[0])) for row in tuples(store.read("movies"))]
+    flat = write_tables(tmp_path / "flat", users=users, movies=movies, ratings=tuples(ratings_once))
+    assert date(2026, 2, 1) in {user[4] for user in users} and len({row["report"] for row in result}) >= 7
+    for report in {row["report"] for row in result}:
+        expected = run_sql(equivalent_sql(jobs()[report]), flat)
+        assert_same_rows(expected, [tuple(map(row.get, expected.column_names)) for row in result if row["report"] == report])
+        assert list(delivered_csv(store, report)[0]) == expected.column_names
+
+
+def test_a_delete_touches_one_data_set_only(spark, tmp_path, output):
+    for folder in "ab":
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "users.txt").write_text(f"id|name\n1|First {folder}\n2|Second {folder}\n")
+    load, posts = tmp_path / "load", [{"seq": 1, "form": "user_delete", "user_id": 1}]
+    ratings_db_refresh(spark, str(tmp_path / "in"), str(load))
+    with pytest.raises(ValueError, match="name one"):
+        change_jobs.delete_users_cascade(spark, write_tables(tmp_path / "posts", form_posts=posts), str(load))
+
+    pq.write_table(arrow_table("form_posts", posts), load / "form_posts.parquet")
+    change_jobs.delete_users_cascade(spark, f"{load}#a", output)
+    assert_same_rows(Store(spark, output).read("users").select("id", "name"), [(2, "Second a")])
+    assert Store(spark, str(load)).read("users").count() == 4

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelcare.session import session_settings
 from reelcare.sources.delimited import DELIMITERS, commonest_delimiter, field_values
 from reelcare.sources.lines import read_delivery
-from tests.support import assert_same_rows, frame, session_settings, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 RECORDS = st.tuples(
     st.lists(st.text(alphabet=',;\t|"\\ aя🙂', max_size=5), min_size=2, max_size=5),

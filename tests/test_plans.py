@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelcare.clinic import queries as clinic
 from reelcare.operators.joins import join_derived
 from reelcare.ratings import queries as ratings
-from tests.support import session_settings
+from reelcare.session import session_settings
 
 SMALL_SKEW_THRESHOLDS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

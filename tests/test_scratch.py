@@ -34,3 +34,13 @@ def test_a_scope_removes_what_was_written_inside_it_and_nothing_else(spark):
         assert all(files.exists(spark, path) for path in paths)
     assert not any(files.exists(spark, path) for path in paths)
     assert earlier.count() == 2
+
+
+def test_only_materialized_tables_can_be_released(spark):
+    table = scratch.materialize(spark.range(2))
+    path = table.inputFiles()[0]
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(path))
+    assert files.exists(spark, path)
+    scratch.release(table)
+    assert not files.exists(spark, path)
