@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.functions.means import exact_mean
 from reelcare.functions.text import ascii_lower, split_list
 from reelcare.functions.times import unix_between, utc_date
 from reelcare.operators.joins import having_parent
@@ -67,7 +68,7 @@ def segment_period_stats(
     """One row: the number and the rounded mean of the ratings that one gender gave on those UTC days."""
     in_period = ratings.where(unix_between(F.col("timestamp"), first, last))
     return having_parent(in_period, "user_id", users.where(F.col("gender") == gender)).agg(
-        F.count("*").alias("ratings_count"), F.round(F.avg("rating"), 2).alias("avg_rating")
+        F.count("*").alias("ratings_count"), F.round(exact_mean("rating"), 2).alias("avg_rating")
     )
 
 

@@ -7,6 +7,7 @@ no more in a shuffle than any other. Ranks and extremes use the unrounded mean.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.functions.means import exact_mean
 from reelcare.operators.joins import having_parent
 from reelcare.operators.numbering import number_rows, top_per_group, top_rows
 from reelcare.plans.scratch import materialize
@@ -16,8 +17,9 @@ CATALOGUE_ORDER = ("year", "title", "movie_id")
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
-    """Per ``movie_id`` the count and the mean of its non-null ratings."""
-    return ratings.groupBy("movie_id").agg(F.count("rating").alias("rating_count"), F.avg("rating").alias("avg_rating"))
+    """Per ``movie_id`` the count and the exact mean of its non-null ratings."""
+    count, mean = F.count("rating").alias("rating_count"), exact_mean("rating").alias("avg_rating")
+    return ratings.groupBy("movie_id").agg(count, mean)
 
 
 def movie_averages(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def top_tags_per_movie(tags: DataFrame, movies: DataFrame, n: int = 3) -> DataFr
 
 
 def _catalogue_means(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The means of known movies, computed once so that every later comparison sees the same doubles."""
+    """The means of known movies, computed once for the several steps that compare them."""
     return materialize(with_movie(mean_ratings(ratings), movies, "title", "year"))
 
 
