@@ -28,22 +28,30 @@ def top_rows(rows: DataFrame, order_by: SortKeys, n: int | None) -> DataFrame:
 
 
 def top_joined_rows(
-    table: DataFrame, order_by: SortKeys, join: Callable[[DataFrame], DataFrame], then_by: SortKeys, n: int | None
+    table: DataFrame,
+    order_by: SortKeys,
+    join: Callable[[DataFrame], DataFrame],
+    then_by: SortKeys,
+    n: int | None,
+    join_large: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``top_rows`` of ``join(table)``, where the order starts with columns of ``table``.
 
     The first rows of a large table nearly always supply the whole answer, and being few they can be
-    broadcast, so that nothing large is shuffled. If they supply too little, the whole table is joined.
+    broadcast, so that nothing large is shuffled. If they supply too little, the whole table is joined,
+    by ``join_large`` if the same rows need another plan without a broadcast.
     """
     order = [*order_by, *then_by]
-    if n is not None and not fits_broadcast(table):
+    if fits_broadcast(table):
+        return top_rows(join(table), order, n)
+    if n is not None:
         # Rows tied with the last one are left out, since more of them may follow.
         head = table.orderBy(*order_by).limit(PROBED_ROWS)
         head = head.withColumn("_reach", F.cume_dist().over(Window.orderBy(*order_by))).where("_reach < 1")
         found = pin_order(top_rows(join(F.broadcast(head.drop("_reach"))), order, n))
         if found.count() == n:
             return found
-    return top_rows(join(table), order, n)
+    return top_rows((join_large or join)(table), order, n)
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order_by: SortKeys, n: int) -> DataFrame:
@@ -108,6 +116,22 @@ def number_by_position(rows: DataFrame, groups: Sequence[str], position: str, na
     return in_block.join(offsets, block).withColumn(name, F.col("_offset") + F.col(name)).drop("_block", "_offset")
 
 
+def running_aggregate(
+    rows: DataFrame, order_by: SortKeys, aggregate: Callable[[str], Column], value: Column, name: str
+) -> DataFrame:
+    """Add the sum, the maximum or the last non-null one of ``value`` over each row and all before it in an order.
+
+    Each partition of a range sort aggregates its own rows, starting from one row that stands for all earlier ones.
+    """
+    placed = _sorted_and_placed(rows.withColumn(name, value), order_by)
+    so_far = aggregate(name).over(Window.partitionBy("_part").orderBy("_index"))
+    totals = placed.withColumn(name, so_far).groupBy("_part").agg(F.max_by(name, "_index").alias(name))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_part", F.lit(-1).alias("_index"), aggregate(name).over(earlier_parts).alias(name))
+    started = placed.unionByName(carried, allowMissingColumns=True)
+    return started.withColumn(name, so_far).where("_index >= 0").drop("_part", "_index")
+
+
 def assign_ids(batch: DataFrame, order_by: SortKeys, after: DataFrame, name: str = "id") -> DataFrame:
     """Give a batch consecutive ids that follow the largest ``id`` of the table ``after``."""
     largest = after.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]

@@ -17,7 +17,7 @@ def rated_movies(movies: DataFrame, ratings: DataFrame, n: int | None = 10) -> D
     """The first movies, by year and title, that have at least one rating."""
 
     def rated(candidates: DataFrame) -> DataFrame:
-        return with_movie(ratings.select("movie_id"), candidates, "title", "year").distinct()
+        return with_movie(ratings.select("movie_id").distinct(), candidates, "title", "year")
 
     first = top_joined_rows(movies, ["year", "title"], rated, ["movie_id"], n)
     return first.select("row_no", "movie_id", "title", "year")

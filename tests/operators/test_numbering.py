@@ -1,13 +1,15 @@
 """Distributed numbering equals numbering a sorted list."""
 
-from itertools import groupby
+import operator
+from itertools import accumulate, groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelcare.operators import grids, numbering
-from tests.support import assert_same_rows, frame, session_settings, tuples
+from reelcare.session import session_settings
+from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "id bigint, team string, score int"
 _rng = Random(0)
@@ -91,3 +93,12 @@ def test_counting_up_crosses_blocks(monkeypatch):
 def test_multiplication_grid_is_in_numeric_order(spark):
     lines = [line for (line,) in tuples(grids.multiplication_grid(spark, 10, 11), "line")]
     assert lines == [f"{i}x{j}={i * j}" for i in range(1, 11) for j in range(1, 12)]
+
+
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, operator.add), (F.max, max)], ids=["sum", "max"])
+def test_running_aggregates_carry_over_partitions(aggregate, combine):
+    values = [key * 37 % 101 + key // 3 for key in range(300)]
+    rows = frame("key int, value int", enumerate(values)).repartition(3)
+    result = numbering.running_aggregate(rows, ["key"], aggregate, F.col("value"), "so_far")
+    assert_same_rows(result, zip(range(300), values, accumulate(values, combine)))
