@@ -3,12 +3,13 @@
 from fractions import Fraction
 from itertools import combinations, groupby, islice
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelcare.operators import set_joins, tiles
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, counting_rows, frame
 
 
 def random_sets() -> dict[int, set[int]]:
@@ -65,6 +66,24 @@ def test_a_huge_group_of_equal_sets_is_not_paired_up(spark):
     assert_same_rows(chosen, [(0, 99_999), (1, 1)])
 
 
+def test_tokens_that_all_sets_hold_cost_a_few_rows_a_set(spark):
+    def shuffled(count):
+        members = spark.range(count).selectExpr("id AS set_id", "explode(array(-1, -2, -3, id)) AS token")
+        with counting_rows(spark) as rows:
+            assert set_joins.nearest_sets(members, n=5, min_shared=3).where("partner < 6").count() == 5 * count
+        return rows["shuffled"]
+
+    assert shuffled(2_000) < 2.2 * shuffled(1_000)
+
+
+def test_no_sets_commonest_tokens_make_pairs_even_if_they_are_not_popular(spark, monkeypatch):
+    monkeypatch.setattr(set_joins, "POPULAR", set_joins.Bitmap("popular", 1))
+    members = spark.range(4_000).selectExpr("id AS set_id", "explode(array(id % 100, 100 + id % 101, -1 - id)) AS token")
+    with patch.object(set_joins, "tiled_join", wraps=tiles.tiled_join) as joins:
+        assert set_joins.overlap_join(members, min_shared=3).isEmpty()
+    assert all(call.args[0].where("token >= 0").isEmpty() for call in joins.call_args_list)
+
+
 @pytest.mark.parametrize("threshold, min_size", [("0.25", 1), ("0.6", 5), ("1", 1)])
 def test_jaccard_join(members, threshold, min_size):
     expected = [
