@@ -1,8 +1,8 @@
 """A daily forecast of procedures per service category, for planning staff.
 
-A day's forecast is the category's mean for that weekday over the last 52 weeks, times a lift. The
-lift is how the whole clinic's four weeks around the same day a year ago compared with the 52 weeks
-that had gone before, so it carries both the season and the clinic's growth.
+A day's forecast is the category's mean for that weekday, times a lift. The lift is how the whole clinic's
+four weeks around the same day of earlier years compared with the mean known at that time, so it carries
+both the season and the clinic's growth. Both learn from all history, in which a year counts less the older it is.
 """
 
 from datetime import date, timedelta
@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.clinic.rules import split_lookups
-from reelcare.functions.times import time_between
+from reelcare.functions.times import moment
 from reelcare.operators.joins import ids_as
 from reelcare.plans.scratch import materialize
 
-WEEKS = 52
-YEAR = timedelta(weeks=WEEKS)
+# Whole weeks, so that the same day of another year is the same weekday.
+YEAR_DAYS = 364
 SEASON_DAYS = 28
+# The weight of a year relative to the one after it.
+YEARLY_DECAY = 0.3
 # A pseudo-count of procedures that holds the lift near 1 where there is little history.
 LIFT_DAMPING = 50
 
@@ -25,41 +27,43 @@ LIFT_DAMPING = 50
 def forecast_daily_procedures(
     procedures: DataFrame, services: DataFrame, lookups: DataFrame, first: date, last: date
 ) -> DataFrame:
-    """A ``forecast`` per category and day from ``first`` through ``last``, learned from earlier days only."""
-    if not first <= last <= first + YEAR - timedelta(SEASON_DAYS):
-        raise ValueError(f"a forecast covers from 1 to {YEAR.days - SEASON_DAYS + 1} days")
-    history = procedures.where(time_between(F.col("completion_date"), first - 2 * YEAR, first - timedelta(1)))
+    """A ``forecast`` per category and day from ``first`` through ``last``, learned from all earlier days."""
+    if not first <= last <= first + timedelta(YEAR_DAYS - SEASON_DAYS):
+        raise ValueError(f"a forecast covers from 1 to {YEAR_DAYS - SEASON_DAYS + 1} days")
+    days_back = F.date_diff(F.lit(first), F.col("completion_date").cast("date")) - 1
     daily = materialize(
-        history.groupBy("service_id", F.col("completion_date").cast("date").alias("day"))
+        procedures.where(F.col("completion_date") < moment(first))
+        .groupBy("service_id", days_back.alias("days_back"), F.weekday("completion_date").alias("weekday"))
         .count()
         .join(services.selectExpr("id AS service_id", "category_id"), "service_id")
+        .withColumn("age", F.expr(f"days_back DIV {YEAR_DAYS}"))
     )
-    levels = (
-        daily.where(F.col("day") >= first - YEAR)
-        .groupBy("category_id", F.weekday("day").alias("weekday"))
-        .agg((F.sum("count") / _weeks_open(daily, first)).alias("level"))
-    )
+    years = daily.groupBy("age").agg(F.sum("count").alias("count"), F.expr("count(DISTINCT days_back DIV 7) AS weeks"))
+    years = materialize(years)
+    weeks = years.agg(_weighted("weeks")).scalar()
+    levels = daily.groupBy("category_id", "weekday").agg(F.try_divide(_weighted("count"), weeks).alias("level"))
     grid = (
         ids_as(split_lookups(lookups)["service_categories"], "category_id")
-        .withColumn("work_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .select("*", F.posexplode(F.sequence(F.lit(first), F.lit(last))).alias("days_ahead", "work_date"))
         .withColumn("weekday", F.weekday("work_date"))
     )
-    forecast = grid.join(levels, ["category_id", "weekday"], "left").join(_lifts(daily, first), "work_date", "left")
+    forecast = grid.join(levels, ["category_id", "weekday"], "left").join(_lifts(daily, years), "days_ahead", "left")
     return forecast.selectExpr("category_id", "work_date", "coalesce(level, 0) * coalesce(lift, 1) AS forecast")
 
 
-def _weeks_open(daily: DataFrame, before: date) -> Column:
-    """How many of the 52 weeks before a day the records reach back; at least 1."""
-    weeks = F.ceil(F.date_diff(F.lit(before), F.min("day")) / 7)
-    return daily.agg(F.least(F.greatest(weeks, F.lit(1)), F.lit(WEEKS))).scalar()
+def _weighted(column: str) -> Column:
+    return F.sum(F.col(column) * F.pow(YEARLY_DECAY, "age"))
+
 
+def _lifts(daily: DataFrame, years: DataFrame) -> DataFrame:
+    """``days_ahead`` and ``lift``, from the years that had a history of their own."""
+    earlier = years.withColumn("known_to", F.explode(F.sequence(F.lit(0), "age"))).where("known_to < age")
+    usual = F.try_divide(_weighted("count"), _weighted("weeks")) * SEASON_DAYS / 7
+    usuals = earlier.groupBy("known_to").agg(usual.alias("usual")).withColumnRenamed("known_to", "age")
 
-def _lifts(daily: DataFrame, first: date) -> DataFrame:
-    """``work_date`` and ``lift``, which is null without records from before last year."""
-    year_before = daily.where(F.col("day") < first - YEAR).agg(F.sum("count")).scalar()
-    usual = year_before / _weeks_open(daily, first - YEAR) * SEASON_DAYS / 7
-    nearest = YEAR.days - SEASON_DAYS // 2
-    informed_days = F.sequence(F.date_add("day", nearest), F.date_add("day", nearest + SEASON_DAYS - 1))
-    pooled = daily.groupBy("day").agg(F.sum("count").alias("count")).withColumn("work_date", F.explode(informed_days))
-    seasons = pooled.groupBy("work_date").agg(F.sum("count").alias("count"))
-    return seasons.select("work_date", ((F.col("count") + LIFT_DAMPING) / (usual + LIFT_DAMPING)).alias("lift"))
+    around = F.sequence(F.col("days_back") - SEASON_DAYS // 2, F.col("days_back") + SEASON_DAYS // 2 - 1)
+    pooled = daily.groupBy("days_back").agg(F.sum("count").alias("count")).select("count", F.explode(around).alias("centre"))
+    seasons = pooled.where("centre >= 0").groupBy("centre").agg(F.sum("count").alias("count"))
+    seasons = seasons.selectExpr("count", f"centre DIV {YEAR_DAYS} AS age", f"pmod(-1 - centre, {YEAR_DAYS}) AS days_ahead")
+    lift = (_weighted("count") + LIFT_DAMPING) / (_weighted("usual") + LIFT_DAMPING)
+    return seasons.join(usuals, "age").groupBy("days_ahead").agg(lift.alias("lift"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import join_derived
-from reelcare.plans.scratch import materialize
+from reelcare.plans.scratch import materialize, release
 
 # Once no more edges than this are left, 160 kB of them, one task finishes faster than further passes would.
 FEW_EDGES = 10_000
@@ -43,7 +43,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
         names = materialize(_chosen_neighbours(edges, seed=len(renamings)))
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").where("x <> y")
-        edges = materialize(renamed.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
+        earlier, edges = edges, materialize(renamed.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
+        release(earlier)
 
     labels = edges.groupBy().applyInArrow(_finish, "id bigint, label bigint")
     for names in reversed(renamings):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.repeated_join import RepeatedJoin
-from reelcare.plans.scratch import materialize
+from reelcare.plans.scratch import materialize, release
 from reelcare.ratings.rules import HIGHEST_RATING, LOWEST_RATING, ON_SCALE, split_at, with_movie
 
 # Held-out error stops improving after two sweeps and is lowest with a damping of 2 to 3.
@@ -44,7 +44,7 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 def fit_offsets(pairs: DataFrame, sweeps: int, damping: float) -> OffsetModel:
     """Fit to ``rated_pairs``: start with user offsets of 0, then fit movies and users ``sweeps`` times each.
 
-    Every turn is written to the shared folder, so a lost executor repeats one turn at most.
+    Every turn replaces the last one in the shared folder, so a lost executor repeats one turn at most.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -60,7 +60,9 @@ def fit_offsets(pairs: DataFrame, sweeps: int, damping: float) -> OffsetModel:
     with RepeatedJoin(pairs, "movie_id") as by_movie, RepeatedJoin(pairs, "user_id") as by_user:
         for _ in range(sweeps - 1):
             users = materialize(fit("user_id", by_movie.to(movies)))
+            release(movies)
             movies = materialize(fit("movie_id", by_user.to(users)))
+            release(users)
     return OffsetModel(mean, movies, users=fit("user_id", pairs.join(movies, "movie_id")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelcare.operators.grids import count_up_to
 from reelcare.operators.numbering import number_within, top_per_group
 from reelcare.operators.repeated_join import RepeatedJoin
-from reelcare.plans.scratch import materialize
+from reelcare.plans.scratch import materialize, release
 from reelcare.ratings.rules import split_at
 
 TASTES = tuple(f"taste{index}" for index in range(16))
@@ -53,27 +53,29 @@ def taste_groups(seen: DataFrame) -> DataFrame:
     """
     signs = (f"signum(xxhash64('{taste}', user_id)) AS {taste}" for taste in TASTES)
     with RepeatedJoin(seen, "movie_id") as by_movie, RepeatedJoin(seen, "user_id") as by_user:
-        users = _user_vectors(by_movie.to(_movie_vectors(seen.selectExpr("movie_id", *signs))))
+        users = _sweep(seen.selectExpr("movie_id", *signs), by_movie)
         for _ in range(SWEEPS - 1):
-            users = _user_vectors(by_movie.to(_movie_vectors(by_user.to(users))))
+            earlier, users = users, _sweep(by_user.to(users), by_movie)
+            release(earlier)
     spread = users.agg(*(F.stddev_pop(taste).alias(taste) for taste in TASTES)).first()
     standing = F.array(*(F.col(taste) / (spread[taste] or 1.0) for taste in TASTES))
     return users.select("user_id", "movies", (F.array_position(standing, F.array_max(standing)) - 1).alias("taste"))
 
 
-def _movie_vectors(raters: DataFrame) -> DataFrame:
-    """The damped mean of the vectors of each movie's raters, less what all movies have in common."""
+def _sweep(raters: DataFrame, by_movie: RepeatedJoin) -> DataFrame:
+    """Each user's next vector, the damped mean of those of their movies, and the number of those ``movies``.
+
+    A movie's vector is the damped mean of those of its raters, less what all movies have in common.
+    """
     sums = [F.expr(f"sum({taste}) AS {taste}") for taste in TASTES]
     movies = materialize(raters.groupBy("movie_id").agg(F.count("*").alias("raters"), *sums))
     common = movies.selectExpr(*(f"coalesce(sum({taste}) / sum(raters), 0) AS {taste}" for taste in TASTES)).first()
     centred = (f"({taste} - raters * {common[taste]}D) / (raters + {MOVIE_DAMPING}) AS {taste}" for taste in TASTES)
-    return movies.selectExpr("movie_id", *centred)
-
-
-def _user_vectors(rated: DataFrame) -> DataFrame:
-    """The damped mean of the vectors of each user's movies, and the number of those ``movies``."""
     means = [F.expr(f"sum({taste}) / (count(*) + {USER_DAMPING}) AS {taste}") for taste in TASTES]
-    return materialize(rated.groupBy("user_id").agg(F.count("*").alias("movies"), *means))
+    rated = by_movie.to(movies.selectExpr("movie_id", *centred))
+    users = materialize(rated.groupBy("user_id").agg(F.count("*").alias("movies"), *means))
+    release(movies)
+    return users
 
 
 def _charts(seen: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Audience segments learned from the genres that users rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelcare.operators.joins import having_parent
 from reelcare.operators.numbering import number_rows
@@ -11,16 +12,16 @@ from reelcare.plans.scratch import materialize
 from reelcare.ratings.listings import genre_catalogue
 from reelcare.ratings.rules import genre_lists
 
-# Genres beyond this many, the rarest, share coordinates with others, which bounds a profile's size.
-MAX_DIMENSIONS = 512
 SEED = 7
 
 
 def genre_profiles(ratings: DataFrame, users: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
-    """``user_id``, ``movie_count`` and ``profile``, the shares of the genres among the movies they rated."""
+    """``user_id``, ``movie_count`` and ``profile``, the shares of the genres among the movies they rated.
+
+    Every genre has an axis of its own. Profiles are sparse vectors, so their size follows the user's genres.
+    """
     ranked = number_rows(genre_catalogue(movies), [F.desc("movie_count"), "genre"], first=0)
-    axes = materialize(ranked.selectExpr("genre", f"int(row_no % {MAX_DIMENSIONS}) AS axis"))
-    dimensions = min(axes.count(), MAX_DIMENSIONS)
+    axes = materialize(ranked.selectExpr("genre", "int(row_no) AS axis"))
 
     rated = ratings.select("user_id", "movie_id").dropna().distinct().join(genre_lists(movies), "movie_id")
     per_axis = (
@@ -32,12 +33,12 @@ def genre_profiles(ratings: DataFrame, users: DataFrame, movies: DataFrame, min_
     per_user = per_axis.groupBy("user_id").agg(
         F.sum("movies").alias("movie_count"),
         F.sum("hits").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("axis", "hits"))).alias("hits"),
+        F.sort_array(F.collect_list(F.struct("axis", "hits"))).alias("genres"),
     )
-    share = "coalesce(try_element_at(hits, axis), 0) / total"
-    shares = F.expr(f"transform(sequence(0, {dimensions - 1}), axis -> {share})")
+    shares = F.transform("genres.hits", lambda hits: hits / F.col("total"))
+    profile = _sparse_vector(axes.count(), F.col("genres.axis"), shares)
     active = having_parent(per_user.where(F.col("movie_count") >= min_movies), "user_id", users)
-    return active.select("user_id", "movie_count", shares.alias("profile"))
+    return active.select("user_id", "movie_count", profile.alias("profile"))
 
 
 def user_taste_segments(
@@ -47,6 +48,12 @@ def user_taste_segments(
     profiles = materialize(genre_profiles(ratings, users, movies, min_movies))
     if profiles.isEmpty():
         return profiles.select("user_id", "movie_count", F.lit(0).alias("segment"))
-    features = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(features)
-    return model.transform(features).select("user_id", "movie_count", "segment")
+    model = KMeans(k=segments, seed=SEED, featuresCol="profile", predictionCol="segment").fit(profiles)
+    return model.transform(profiles).select("user_id", "movie_count", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark SQL has no constructor for sparse vectors, but reads them from JSON, which keeps the work in the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

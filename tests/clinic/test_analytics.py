@@ -110,3 +110,12 @@ def test_a_steady_week_is_forecast_as_it_is_whatever_comes_later(weeks_of_histor
     catalogue = frame("services", [(1, "s", 5)]), frame("clinic_lookups", [(5, "category")])
     result = forecast.forecast_daily_procedures(work, *catalogue, monday.date(), date(2025, 10, 7))
     assert_same_rows(result, [(5, monday.date(), 2.0), (5, date(2025, 10, 7), 0.0)])
+
+
+def test_the_oldest_history_affects_the_forecast():
+    monday = datetime(2025, 10, 6)
+    times = [monday - timedelta(weeks=week) for week in range(1, 300)] + [monday - timedelta(weeks=299, days=-1)]
+    work = frame(PROCEDURES, [{"id": key, "service_id": 1, "completion_date": time} for key, time in enumerate(times)])
+    catalogue = frame("services", [(1, "s", 5)]), frame("clinic_lookups", [(5, "category")])
+    result = forecast.forecast_daily_procedures(work, *catalogue, monday.date(), date(2025, 10, 7))
+    assert 0 < dict(tuples(result, "work_date", "forecast"))[date(2025, 10, 7)] < 0.01

@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 
 from reelcare.functions.times import unix_midnight
-from reelcare.ratings import offsets, queries, recommender
+from reelcare.plans.scratch import shared_folder
+from reelcare.ratings import offsets, queries, recommender, segments
+from reelcare.sources import files
 from tests.support import assert_same_rows, frame, run_sql, sample_dir
 
 CUTOFF = date(2025, 1, 1)
@@ -48,6 +50,12 @@ def test_bias_adjusted_averages_equal_the_plain_iteration(spark, messy_dir):
     assert result.adjusted_rating.to_dict() == pytest.approx(adjusted, abs=1e-12)
 
 
+def test_a_fit_leaves_only_its_input_and_its_last_sweep(spark, messy_dir):
+    before = set(files.list_names(spark, shared_folder(spark)))
+    queries.bias_adjusted_averages(spark, messy_dir, sweeps=4)
+    assert len(set(files.list_names(spark, shared_folder(spark))) - before) == 2
+
+
 def test_predictions_beat_the_mean_on_held_out_ratings(spark):
     earlier, later = earlier_and_later(sample_dir("sf0.01"))
     predicted = queries.predict_ratings(spark, sample_dir("sf0.01")).toPandas().set_index("rating_id").predicted
@@ -96,6 +104,21 @@ def test_users_who_rated_nearly_everything_get_what_is_left(messy, messy_dir):
     assert len(offered) < 10 * earlier.user_id.nunique()
 
 
+def test_later_ratings_do_not_affect_recommendations(messy):
+    earlier = [row for row in messy["ratings"] if (row["timestamp"] or 0) < unix_midnight(CUTOFF)]
+    with_later, without = (recommender.recommend_movies(frame("ratings", rows), CUTOFF) for rows in (messy["ratings"], earlier))
+    assert len(earlier) < len(messy["ratings"])
+    assert_same_rows(with_later, without)
+
+
+def test_every_genre_has_an_axis_of_its_own():
+    keys = range(600)
+    ratings, users = frame("ratings", zip(keys, keys, keys)), frame("users", zip(keys))
+    movies = frame("movies", [(key, "title", None, f"genre {key}") for key in keys])
+    profiles = segments.genre_profiles(ratings, users, movies, min_movies=1).collect()
+    assert sorted((*row.profile.indices, *row.profile.values) for row in profiles) == [(key, 1.0) for key in keys]
+
+
 def segments_and_profiles(spark, data_dir):
     known = f"{BY_GENRE} AND user_id IN (SELECT id FROM users)"
     rated = run_sql(f"SELECT DISTINCT user_id, movie_id, genre {known}", data_dir).to_pandas()
