@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.functions.times import SECONDS_PER_DAY, micros_since_epoch
-from reelcare.operators.joins import union_all
+from reelcare.operators.joins import join_derived, union_all
 from reelcare.operators.tiles import tiled_join
 from reelcare.plans.scratch import materialize
 
@@ -26,6 +26,7 @@ FEW_INTERVALS = 50_000
 _ALL_TIME_DAYS = 2**24
 _MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 _ACCEPTED, _UNDECIDED, _REFUSED = range(3)
+_SPAN = ["owner", "start", "end"]
 
 
 def overlapping_pairs(intervals: DataFrame) -> DataFrame:
@@ -48,20 +49,53 @@ def gaps_within_days(intervals: DataFrame) -> DataFrame:
     return gaps.where("busy_until < start").toDF("owner", "start", "end")
 
 
+def daily_cover(intervals: DataFrame) -> DataFrame:
+    """Per ``owner`` and occupied ``day``: the first ``start``, last ``end``, number of ``parts`` and ``minutes`` covered.
+
+    Intervals are cut at midnight, and time that several of them cover counts once.
+    """
+    midnight = F.col("day").cast("timestamp_ntz")
+    cut = {"start": F.greatest("start", midnight), "end": F.least("end", midnight + F.expr("INTERVAL 1 DAY"))}
+    parts = _by_day(intervals).withColumns(cut).where("start < end")
+    starts = parts.groupBy("owner", "day", "start").agg(F.max("end").alias("end"), F.count("*").alias("parts"))
+    earlier = Window.partitionBy("owner", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.withColumn("fresh_from", F.least("end", F.greatest("start", F.max("end").over(earlier))))
+    fresh = micros_since_epoch(F.col("end")) - micros_since_epoch(F.col("fresh_from"))
+    return starts.groupBy("owner", "day").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("parts").alias("parts"),
+        (F.sum(fresh) / 60_000_000).alias("minutes"),
+    )
+
+
 def first_come_first_served(intervals: DataFrame) -> DataFrame:
     """Accept, in id order, every interval that overlaps no accepted one of its owner.
 
     Returns ``id``, ``owner``, ``accepted`` and ``blocked_by``, the lowest accepted id that overlaps a
-    refused interval. Accepted intervals are disjoint, so a day holds only a bounded number of them.
+    refused interval. An interval that overlaps nothing is accepted by a window; only the others are scanned.
+    Accepted intervals are disjoint, so a day holds only a bounded number of them.
     """
-    standing = _by_day(intervals.join(_accepted_ids(intervals), "id", "left_semi")).alias("standing")
-    clashes = _by_day(intervals).alias("asked").join(standing, ["owner", "day"])
+    flagged = materialize(join_derived(intervals, _contested_spans(intervals), _SPAN, "left"))
+    contested = flagged.where("contested").drop("contested")
+    standing = _by_day(contested.join(_accepted_ids(contested), "id", "left_semi")).alias("standing")
+    clashes = _by_day(contested).alias("asked").join(standing, ["owner", "day"])
     first_clash = (
         clashes.where("asked.start < standing.end AND standing.start < asked.end")
         .groupBy("asked.id", "owner")
         .agg(F.min("standing.id").alias("holder"))
     )
-    return first_clash.selectExpr("id", "owner", "holder = id AS accepted", "nullif(holder, id) AS blocked_by")
+    holders = first_clash.union(flagged.where("contested IS NULL").select("id", "owner", "id"))
+    return holders.selectExpr("id", "owner", "holder = id AS accepted", "nullif(holder, id) AS blocked_by")
+
+
+def _contested_spans(intervals: DataFrame) -> DataFrame:
+    """The owner, start and end of all intervals that overlap another, each once, with ``contested`` true."""
+    in_day = Window.partitionBy("owner", "day").orderBy("start", "end")
+    busy_until = F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("count") > 1) | (busy_until > F.col("start")) | (F.lead("start").over(in_day) < F.col("end"))
+    spans = _by_day(intervals.groupBy(*_SPAN).count()).select(*_SPAN, overlaps.alias("contested"))
+    return spans.where("contested").distinct()
 
 
 def _by_day(intervals: DataFrame) -> DataFrame:

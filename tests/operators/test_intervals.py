@@ -3,12 +3,14 @@
 from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from reelcare.operators import intervals
+from reelcare.session import session_settings
 from tests.brute_force import accept_in_id_order
-from tests.support import assert_same_rows, frame, session_settings
+from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "id bigint, owner bigint, start timestamp_ntz, end timestamp_ntz"
 
@@ -51,3 +53,17 @@ def test_first_come_first_served(spark, monkeypatch, rows, few):
     monkeypatch.setattr(intervals, "FEW_INTERVALS", few)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_same_rows(intervals.first_come_first_served(frame(SCHEMA, rows)), accept_in_id_order(rows))
+
+
+def test_intervals_that_overlap_nothing_are_never_scanned():
+    rows = [(key, 1, at(2 * key), at(2 * key + 2)) for key in range(100)] + [(100, 1, at(23), at(25))]
+    with patch.object(intervals, "_decide_stretches", wraps=intervals._decide_stretches) as scans:
+        assert_same_rows(intervals.first_come_first_served(frame(SCHEMA, rows)), accept_in_id_order(rows))
+    assert sorted(tuples(scans.call_args_list[0].args[0], "id")) == [(11,), (12,), (100,)]
+
+
+def test_daily_cover_cuts_at_midnight_and_counts_shared_time_once():
+    hours = [(8, 12), (9, 10), (9, 10), (11, 13.5), (23, 49), (70, 72)]
+    cover = intervals.daily_cover(frame(SCHEMA, [(key, 1, at(start), at(end)) for key, (start, end) in enumerate(hours)]))
+    days = [(8, 24, 5, 390.0), (24, 48, 1, 1440.0), (48, 72, 2, 180.0)]
+    assert_same_rows(cover, [(1, at(start).date(), at(start), at(end), *counts) for start, end, *counts in days])
