@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from reelcare.ingest import loaders
 from reelcare.ingest.profiling import profile_files, unlisted_values
 from reelcare.operators.joins import stack
-from reelcare.plans.parallel import side_by_side
 from reelcare.plans.scratch import materialize
 from reelcare.sources.lines import read_delivery
 from reelcare.sources.store import Store
@@ -23,19 +22,16 @@ def ratings_db_refresh(spark: SparkSession, data_dir: str, output: str | None =
 
     Returns one row per folder and table: the file read and its records, loaded and rejected.
     """
-    lines = read_delivery(spark, data_dir)
-    store = Store(spark, output)
-    loads = _publish(store, lines, loaders.LAYOUTS)
-
-    key = ["folder", "table_name"]
+    store, tables, key = Store(spark, output), list(loaders.LAYOUTS), ["folder", "table_name"]
+    sources = _publish(store, read_delivery(spark, data_dir), tables).sources
 
     def written(prefix: str, name: str) -> DataFrame:
-        folders = {table: store.read(prefix + table).select("folder") for table in loads}
+        folders = {table: store.read(prefix + table).select("folder") for table in tables}
         return stack(folders, "table_name").groupBy(*key).agg(F.count("*").alias(name))
 
-    expected = lines.select("folder").distinct().withColumn("table_name", F.explode(F.lit(list(loads))))
+    expected = sources.select("folder").distinct().withColumn("table_name", F.explode(F.lit(tables)))
     return (
-        expected.join(stack({table: load.sources for table, load in loads.items()}, "table_name"), key, "left")
+        expected.join(sources.where("chosen"), key, "left")
         .join(written("", "loaded"), key, "left")
         .join(written("rejected_", "rejected"), key, "left")
         .fillna(0, ["loaded", "rejected"])
@@ -79,7 +75,7 @@ def profile_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_vocabulary_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genres and occupations in a delivery that its own vocabulary files do not list."""
     lines = read_delivery(spark, data_dir, loaders.file_names("movies", "users") + loaders.VOCABULARY_FILES)
-    loads = side_by_side(spark, lambda table: loaders.load_table(lines, table).rows, ["movies", "users"])
+    loads = loaders.load_tables(lines, ["movies", "users"]).rows
     return unlisted_values(loads["movies"], loads["users"], materialize(loaders.load_vocabularies(lines)))
 
 
@@ -89,10 +85,7 @@ def _load_one(spark: SparkSession, data_dir: str, output: str | None, table: str
     return store.read(table)
 
 
-def _publish(store: Store, lines: DataFrame, tables: Collection[str]) -> dict[str, loaders.Loaded]:
-    loads = side_by_side(store.spark, lambda table: loaders.load_table(lines, table), tables)
-    store.commit(
-        {table: load.rows for table, load in loads.items()}
-        | {f"rejected_{table}": load.rejected for table, load in loads.items()}
-    )
-    return loads
+def _publish(store: Store, lines: DataFrame, tables: Collection[str]) -> loaders.Loaded:
+    loaded = loaders.load_tables(lines, tables)
+    store.commit(loaded.rows | {f"rejected_{table}": lines for table, lines in loaded.rejected.items()})
+    return loaded

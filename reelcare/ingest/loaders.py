@@ -1,19 +1,20 @@
 """From the lines of delivered files to typed rows. Every folder is a data set with its own ids."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelcare.functions.parsing import parse_date, parse_integer, parse_number, year_from_title
 from reelcare.functions.text import UNICODE_WHITE_SPACE, drop_byte_order_mark, strip
-from reelcare.operators.duplicates import later_copies
+from reelcare.operators.duplicates import repeated_keys
 from reelcare.operators.joins import join_derived
-from reelcare.operators.numbering import first_per_group, number_by_position
+from reelcare.operators.numbering import number_by_position
 from reelcare.plans.scratch import materialize
 from reelcare.sources.delimited import file_headers, read_records
 from reelcare.sources.lines import FILE_KEY, LINE_COLUMNS
@@ -24,7 +25,7 @@ from reelcare.sources.schemas import SCHEMAS
 class FileLayout:
     """How a table is delivered: the header names of each column, best first, and the dialect.
 
-    ``reject_if`` is an SQL condition on the typed columns and the header's ``names``.
+    ``reject_if`` is an SQL condition on the typed columns and on ``has_id``, whether the header names an id.
     """
 
     aliases: Mapping[str, tuple[str, ...]]
@@ -42,7 +43,7 @@ def _event_layout(payload: str) -> FileLayout:
         payload: (payload,),
         "timestamp": ("timestamp", "time", "ts"),
     }
-    return FileLayout(aliases, reject_if="id IS NULL AND array_contains(names, 'id')", reason="id_malformed")
+    return FileLayout(aliases, reject_if="id IS NULL AND has_id", reason="id_malformed")
 
 
 LAYOUTS = {
@@ -73,10 +74,13 @@ _PARSERS = {
 
 
 class Loaded(NamedTuple):
-    """A loaded table, its rejected lines with a ``reason``, and the file that was read in each folder."""
+    """The loaded tables and their rejected lines, with a ``reason``, by table name.
 
-    rows: DataFrame
-    rejected: DataFrame
+    ``sources`` has every delivered file, with its ``table_name`` and whether it was ``chosen`` for loading.
+    """
+
+    rows: dict[str, DataFrame]
+    rejected: dict[str, DataFrame]
     sources: DataFrame
 
 
@@ -91,38 +95,54 @@ def coerce_columns(rows: DataFrame, schema: str) -> DataFrame:
     return rows.withColumns({name: _PARSERS[kind](F.col(name)) for name, kind in types.items() if kind != "string"})
 
 
-def load_table(lines: DataFrame, table: str) -> Loaded:
-    """Load ``movies``, ``ratings``, ``tags`` or ``users`` from every folder's ``.csv``, else its ``.txt``.
+def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
+    """Load any of ``movies``, ``ratings``, ``tags`` and ``users`` from every folder's ``.csv``, else its ``.txt``.
 
     A record that repeats the id of an earlier kept line is rejected. Kept records without an id are
-    numbered in line order, after the largest id of their folder.
+    numbered in line order, after the largest id of their folder. All tables are parsed in one pass.
     """
-    layout = LAYOUTS[table]
-    columns = ["folder", *layout.aliases]
-    delivered = lines.where(F.col("file_name").isin(file_names(table)))
-    headers = file_headers(delivered, layout.delimiters, trim=layout.trim)
-    chosen = materialize(first_per_group(headers, ["folder"], ["file_name"]))
-
-    raw = read_records(delivered, chosen, layout.aliases, trim=layout.trim)
-    if table == "movies":
+    layouts = {table: LAYOUTS[table] for table in tables}
+    trim = _by_table({table: F.lit(layout.trim) for table, layout in layouts.items()})
+    delimiters = _by_table({table: F.lit(list(layout.delimiters)) for table, layout in layouts.items()})
+    is_first = F.col("file_name") == F.min("file_name").over(Window.partitionBy("folder", "table_name"))
+    headers = file_headers(lines, delimiters, trim=trim).withColumn("table_name", _by_table({t: F.lit(t) for t in tables}))
+    headers = materialize(headers.withColumn("chosen", F.col("table_name").isNotNull() & is_first))
+
+    # A header name means different things in different tables, so names and aliases carry their table's.
+    aliases = defaultdict(list)
+    for table, layout in layouts.items():
+        for column, names in layout.aliases.items():
+            aliases[column] += [f"{table}.{name}" for name in names]
+    qualified = F.transform("names", lambda name: F.concat_ws(".", "table_name", name))
+    chosen = headers.where("chosen").withColumns({"has_id": F.array_contains("names", "id"), "names": qualified})
+    raw = read_records(lines.where(F.col("file_name").isin(file_names(*tables))), chosen, aliases, trim=trim)
+    if "movies" in tables:
         raw = raw.withColumn("year", F.coalesce("year", year_from_title(F.col("title")).cast("string")))
-    reason = F.when(F.expr(layout.reject_if), layout.reason).alias("reason")
-    records = materialize(coerce_columns(raw, SCHEMAS[table]).select(*LINE_COLUMNS, *layout.aliases, reason))
-
-    valid = records.where("reason IS NULL")
-    keyed = valid.where("id IS NOT NULL")
-    line = ["folder", "line_no"]
-    repeats = materialize(later_copies(keyed.select(*line, "id"), ["folder", "id"], "line_no").drop("id"))
-    numbered = number_by_position(valid.where("id IS NULL").drop("id"), ["folder"], "line_no", "id")
-    if table == "movies":
-        numbered = _after_largest_id(numbered, keyed)
-    return Loaded(
-        rows=keyed.join(repeats, line, "left_anti").select(columns).union(numbered.select(columns)),
-        rejected=records.where("reason IS NOT NULL")
-        .unionByName(keyed.join(repeats, line, "left_semi").withColumn("reason", F.lit("id_repeated")))
-        .select(*LINE_COLUMNS, "reason"),
-        sources=chosen.select(*FILE_KEY),
-    )
+    reason = _by_table({table: F.when(F.expr(layout.reject_if), layout.reason) for table, layout in layouts.items()})
+    typed = coerce_columns(raw, ", ".join(SCHEMAS[table] for table in tables)).withColumn("reason", reason)
+    kind = F.expr("CASE WHEN reason IS NOT NULL THEN 'refused' WHEN id IS NULL THEN 'unnumbered' ELSE 'keyed' END AS kind")
+    records = typed.select(*LINE_COLUMNS, *aliases, "reason", "table_name", kind)
+    records = materialize(records, partition_by=("table_name", "kind"))
+
+    record_key = ["table_name", "folder", "id"]
+    keyed = records.where("kind = 'keyed'")
+    keyed = keyed.join(materialize(repeated_keys(keyed, record_key, "line_no")), record_key, "left")
+    is_repeat = F.expr("(line_no > first_line_no) IS TRUE")
+    repeats = keyed.where(is_repeat).withColumn("reason", F.lit("id_repeated")).select(records.columns)
+    rows, rejected = {}, {}
+    for table, layout in layouts.items():
+        own, columns = F.col("table_name") == table, ["folder", *layout.aliases]
+        numbered = number_by_position(records.where(own).where("kind = 'unnumbered'"), ["folder"], "line_no", "id")
+        if table == "movies":
+            numbered = _after_largest_id(numbered, records.where(own))
+        rows[table] = keyed.where(own & ~is_repeat).select(columns).union(numbered.select(columns))
+        rejected[table] = records.where("kind = 'refused'").union(repeats).where(own).select(*LINE_COLUMNS, "reason")
+    return Loaded(rows, rejected, headers.select(*FILE_KEY, "table_name", "chosen"))
+
+
+def _by_table(values: Mapping[str, Column]) -> Column:
+    """The value for the table that a row's ``file_name`` delivers; null for any other file."""
+    return F.coalesce(*(F.when(F.col("file_name").isin(file_names(table)), value) for table, value in values.items()))
 
 
 def _after_largest_id(numbered: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.operators.duplicates import duplicate_rows, later_copies
+from reelcare.operators.duplicates import duplicate_rows, later_copies, repeated_keys
 from reelcare.operators.joins import ids_as, join_derived, stack
-from reelcare.plans.scratch import materialize
+from reelcare.plans.scratch import materialize, release
 
 # The table in which load jobs publish their quarantine.
 REJECTED_ROWS = "rejected_rows"
@@ -86,8 +86,9 @@ def audit(rows: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]) -
     """``id`` and ``rule`` for every broken rule, each judged on its own against the tables as they are."""
     invalid = _with_errors(rows, rules, tables).where("errors <> ''")
     violations = invalid.select("id", F.explode(F.split("errors", ",")).alias("rule"))
-    if rules.unique:
-        violations = violations.union(_repeated_keys(rows.where(rules.unique.where), rules.unique))
+    if key := rules.unique:
+        losers = later_copies(rows.where(key.where).select("id", *key.columns), key.columns)
+        violations = violations.union(losers.select("id", F.lit(key.rule)))
     return violations
 
 
@@ -95,16 +96,20 @@ def enforce(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]
     """Split a table as a database would on loading it in id order.
 
     A row is rejected for all row rules and foreign keys that it breaks; among the other rows the
-    lowest id wins a unique key. Only ids and key columns are shuffled to decide that.
+    lowest id wins a unique key. One pass sets aside the suspects, which break a rule or share their key,
+    and everything else is decided among those.
     """
-    checked = _with_errors(rows, rules, parents)
+    checked, invalid = _with_errors(rows, rules, parents).select(*rows.columns, "errors"), F.col("errors") != ""
     if key := rules.unique:
-        checked = checked.selectExpr("id", "errors", *key.columns, f"errors = '' AND ({key.where}) AS competes")
-        if rules.foreign_keys:
-            checked = materialize(checked)
-        checked = checked.select("id", "errors").union(_repeated_keys(checked.where("competes"), key))
-    verdicts = materialize(checked.select("id", "errors").where("errors <> ''"))
-    return Enforced(rows.join(verdicts, "id", "left_anti"), rows.join(verdicts, "id"))
+        shared = repeated_keys(rows.where(key.where), key.columns)
+        suspects = join_derived(checked, shared, key.columns, "left").where(invalid | F.col("group_size").isNotNull())
+        suspects = materialize(suspects.select(checked.columns))
+        losers = later_copies(suspects.where(~invalid).where(key.where), key.columns)
+        rejected = materialize(suspects.where(invalid).union(losers.withColumn("errors", F.lit(key.rule))))
+        release(suspects)
+    else:
+        rejected = materialize(checked.where(invalid))
+    return Enforced(rows.join(rejected, "id", "left_anti"), rejected)
 
 
 def quarantine(rejected: Mapping[str, DataFrame]) -> DataFrame:
@@ -123,8 +128,3 @@ def _with_errors(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataF
         rows = join_derived(rows, found, [column], "left")
         checks[f"{column.removesuffix('_id')}_missing"] = f"{column} IS NULL OR {column}_found IS TRUE"
     return rows.withColumn("errors", broken_checks(checks))
-
-
-def _repeated_keys(rows: DataFrame, key: UniqueKey) -> DataFrame:
-    holders = rows.select("id", *key.columns)
-    return later_copies(holders, key.columns).select("id", F.lit(key.rule).alias("errors"))

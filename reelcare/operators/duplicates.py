@@ -1,28 +1,26 @@
-"""Rows that share a key."""
+"""Rows that share a key. A key with a null in it never collides."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.plans.sizing import shuffle_width
+from reelcare.operators.joins import join_derived
 
 
-def duplicate_rows(rows: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
-    """Every row whose key occurs more than once, with ``first_<identity>`` and ``group_size``.
+def repeated_keys(rows: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
+    """The keys that occur more than once, with ``first_<identity>`` and ``group_size``.
 
-    A key with a null in it never collides. Rows are salted by their identity, so the copies of a hot
-    key are counted and labelled by many tasks; only one subtotal per salt meets in one place.
+    Each task counts its own rows first, so a hot key costs one shuffled row per task.
     """
-    first = f"first_{identity}"
-    salt = F.pmod(F.xxhash64(identity), F.lit(shuffle_width(rows.sparkSession)))
-    salted = rows.dropna(subset=list(keys)).withColumn("_salt", salt)
-    subtotals = salted.groupBy(*keys, "_salt").agg(F.min(identity).alias(first), F.count("*").alias("group_size"))
-    same_key = Window.partitionBy(*keys)
-    totals = subtotals.withColumns(
-        {first: F.min(first).over(same_key), "group_size": F.sum("group_size").over(same_key)}
-    )
-    return salted.join(totals.where("group_size > 1"), [*keys, "_salt"]).select(*rows.columns, first, "group_size")
+    totals = F.min(identity).alias(f"first_{identity}"), F.count("*").alias("group_size")
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*totals).where("group_size > 1")
+
+
+def duplicate_rows(rows: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
+    """Every row whose key occurs more than once, with ``first_<identity>`` and ``group_size``."""
+    repeated = repeated_keys(rows, keys, identity)
+    return join_derived(rows, repeated, keys).select(*rows.columns, f"first_{identity}", "group_size")
 
 
 def later_copies(rows: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:

@@ -5,12 +5,12 @@ Here each file's header is a row of a small table that is joined to its lines, s
 dialects is parsed in a single pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.functions.text import UNICODE_WHITE_SPACE, drop_byte_order_mark, strip
+from reelcare.functions.text import UNICODE_WHITE_SPACE, drop_byte_order_mark
 from reelcare.sources.lines import FILE_KEY
 
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
@@ -19,9 +19,9 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD_AND_DELIMITER = rf'\G((?:"{_QUOTED_TEXT}")?+[^%1$s]*+)[%1$s]'
 
 
-def commonest_delimiter(header: Column, candidates: Sequence[str]) -> Column:
+def commonest_delimiter(header: Column, candidates: Column | list[str]) -> Column:
     """The candidate that the header holds most often; the earlier candidate wins a tie."""
-    options = F.lit(list(candidates))
+    options = F.lit(candidates)
     counts = F.transform(options, lambda option: F.length(header) - F.length(F.replace(header, option)))
     return F.element_at(options, F.array_position(counts, F.array_max(counts)).cast("int"))
 
@@ -33,19 +33,22 @@ def raw_fields(line: Column, delimiter: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
-def field_values(line: Column, delimiter: Column, *, trim: bool) -> Column:
+def field_values(line: Column, delimiter: Column, *, trim: Column | bool) -> Column:
     """The values of a line: unquoted and, if asked, trimmed of Unicode white space."""
 
     def value(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
         unquoted = F.when(field.startswith('"'), inner).otherwise(field)
-        return strip(unquoted, UNICODE_WHITE_SPACE) if trim else unquoted
+        return F.btrim(unquoted, F.when(F.lit(trim), UNICODE_WHITE_SPACE).otherwise(""))
 
     return F.transform(raw_fields(line, delimiter), value)
 
 
-def file_headers(lines: DataFrame, delimiters: Sequence[str], *, trim: bool) -> DataFrame:
-    """One row per file, from its first line: header_no, delimiter and the column names."""
+def file_headers(lines: DataFrame, delimiters: Column | list[str], *, trim: Column | bool) -> DataFrame:
+    """One row per file, from its first line: header_no, delimiter and the column names.
+
+    The possible delimiters and ``trim`` may be columns that depend on the file's name.
+    """
     # Picking a text per group needs a sort, so lines that cannot be the first are dropped before it.
     latest_start = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("start")).agg(F.max("start")).scalar()
     early_lines = lines.where(F.col("line_no") <= latest_start)
@@ -60,7 +63,7 @@ def file_headers(lines: DataFrame, delimiters: Sequence[str], *, trim: bool) ->
 
 
 def read_records(
-    lines: DataFrame, headers: DataFrame, aliases: dict[str, Sequence[str]], *, trim: bool
+    lines: DataFrame, headers: DataFrame, aliases: Mapping[str, Sequence[str]], *, trim: Column | bool
 ) -> DataFrame:
     """The non-empty lines below the given headers, with one text column per entry of ``aliases``.
 
