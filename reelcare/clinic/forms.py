@@ -14,6 +14,7 @@ from reelcare.clinic.rules import APPOINTMENT_STATUSES, DISMISSED, EMPLOYEE_STAT
 from reelcare.functions.money import PERCENTAGE, PRICE
 from reelcare.functions.names import NAME_PARTS
 from reelcare.functions.parsing import parse_amount, parse_date, parse_date_time, parse_digits, parse_id
+from reelcare.functions.text import tidy
 from reelcare.operators.constraints import broken_checks
 from reelcare.operators.joins import flag_match, join_derived
 from reelcare.sources.posts import posts_of
@@ -89,6 +90,12 @@ def appointment_posts(posts: DataFrame, patients: DataFrame, services: DataFrame
     return _with_patient_and_service(typed, patients, services)
 
 
+def posted_slots(posts: DataFrame) -> DataFrame:
+    """The doctor and the time that each ``appointment_save`` post asks for."""
+    time = parse_date_time(tidy(F.col("fields.appointment_datetime")))
+    return posts.where("form = 'appointment_save'").select("employee_id", time.alias("appointment_datetime"))
+
+
 def procedure_posts(posts: DataFrame, patients: DataFrame, services: DataFrame) -> DataFrame:
     """The ``procedure_save`` posts with typed fields, flagged for whether patient and service exist."""
     fields = ["linked_appointment", "patient_id", "service_id", "completion_date", "actual_price", "notes"]
@@ -135,7 +142,8 @@ def check_appointment_posts(
     appointment has its doctor and time.
     """
     typed = _with_doctor_and_row(appointment_posts(posts, patients, services), employees, appointments)
-    holders = appointments.where(IS_LIVE).groupBy(*SLOT).agg(F.min("id").alias("holder"), F.count("*").alias("holders"))
+    rivals = join_derived(appointments.where(IS_LIVE), posted_slots(posts).distinct(), SLOT)
+    holders = rivals.groupBy(*SLOT).agg(F.min("id").alias("holder"), F.count("*").alias("holders"))
     held = F.expr(f"({IS_LIVE} AND holders > int(holder <=> id)) IS TRUE")
     return with_errors(join_derived(typed, holders, SLOT, "left").withColumn("slot_held", held), APPOINTMENT_CHECKS)
 

@@ -7,9 +7,11 @@ shuffles, where adaptive execution splits the partition of a hot key over many t
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LISTED_VALUES = 200
+
 
 def union_all(parts: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
     """The rows of all parts, with columns matched by name; ``fill_missing`` lets a part lack some."""
@@ -33,6 +35,19 @@ def join_derived(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return hashed_rows.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def near_values(column: str, batch: DataFrame) -> Column:
+    """A filter that file scans can use to skip most rows whose ``column`` has none of its values in the batch.
+
+    It lists the values if they are few, and gives their range otherwise.
+    """
+    values = batch.select(column).dropna()
+    few = [value for (value,) in values.distinct().select(F.col(column).cast("string")).take(LISTED_VALUES + 1)]
+    if len(few) <= LISTED_VALUES:
+        return F.col(column).isin([F.lit(value).cast(values.dtypes[0][1]) for value in few])
+    bounds = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(values.dtypes[0][1]) for bound in bounds))
+
+
 def ids_as(table: DataFrame, name: str) -> DataFrame:
     """A table's ids under the name by which other tables point to them."""
     return table.select(F.col("id").alias(name))

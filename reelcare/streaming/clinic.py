@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.clinic.forms import SLOT_TAKEN, check_appointment_posts
+from reelcare.clinic.forms import SLOT_TAKEN, check_appointment_posts, posted_slots
 from reelcare.clinic.revenue import completion_month, salary, takings
 from reelcare.clinic.rules import IS_LIVE, PROCEDURES, status_once_served
 from reelcare.functions.parsing import parse_id
 from reelcare.functions.text import tidy
-from reelcare.operators.joins import join_derived
+from reelcare.operators.joins import join_derived, near_values
 from reelcare.operators.numbering import first_per_group
 from reelcare.plans.scratch import materialize
 from reelcare.sources.schemas import SCHEMAS
@@ -31,11 +31,11 @@ def stream_booking_admission(
     """Decide new booking requests so that the lowest seq wins each doctor's slot, in any arrival order.
 
     A request that arrives late with a lower seq takes the slot over, and the earlier decision is
-    revised. A redelivered request is recognised by its seq.
+    revised. A redelivered request gets the decision that it already has.
     """
     store = Store(spark, output)
     schema = "seq bigint, employee_id bigint, slot timestamp_ntz, outcome string, live boolean"
-    decisions = KeyedTable(store, "booking_decisions", ["seq"], schema)
+    decisions = KeyedTable(store, "booking_decisions", ["seq"], schema, searched_by="slot")
     slot = ["employee_id", "slot"]
     holds_slot = "live AND outcome = 'accepted'"
 
@@ -48,13 +48,12 @@ def stream_booking_admission(
             f"CASE WHEN errors <> '' THEN 'invalid' WHEN slot_held THEN '{SLOT_TAKEN}' ELSE 'accepted' END AS outcome",
             f"({IS_LIVE}) IS TRUE AS live",
         )
-        decided_before = decisions.read(requests.select("seq").distinct())
-        new = materialize(judged_alone.join(decided_before, "seq", "left_anti"))
-        claims = new.where(holds_slot)
-        rivals = claims.unionByName(decisions.read(claims.select(slot).distinct()).where(holds_slot))
+        judged = materialize(judged_alone)
+        claims = judged.where(holds_slot)
+        rivals = materialize(claims.unionByName(decisions.read(claims.select(slot)).where(holds_slot)).distinct())
         winners = first_per_group(rivals, slot, ["seq"])
         losers = rivals.join(winners, "seq", "left_anti").withColumn("outcome", F.lit(SLOT_TAKEN))
-        return decisions.upsert(new.where(f"NOT ({holds_slot})").unionByName(winners).unionByName(losers))
+        return decisions.upsert(judged.where(f"NOT ({holds_slot})").unionByName(winners).unionByName(losers))
 
     posts = stream_table(spark, data_dir, "form_posts", files_per_batch)
     run_stream(decisions.name, posts.where("form = 'appointment_save' AND appointment_id IS NULL"), store, step, every)
@@ -72,14 +71,14 @@ def stream_completion_trigger(
     store = Store(spark, output)
     recorded = Log(store, "recorded_procedures", SCHEMAS[PROCEDURES])
     schema = f"{SCHEMAS['appointments']}, procedure_count bigint"
-    appointments = KeyedTable(store, "tracked_appointments", ["id"], schema)
+    appointments = KeyedTable(store, "tracked_appointments", ["id"], schema, searched_by="id")
     if not store.has(appointments.name):
         starting = read_table(spark, data_dir, "appointments").selectExpr("*", "0L AS procedure_count")
         store.commit(appointments.upsert(starting))
 
     def step(batch: DataFrame) -> dict[str, Output]:
         arrivals = materialize(batch.groupBy(F.col("appointment_id").alias("id")).count(), reader=spark)
-        served = appointments.read(arrivals.select("id")).join(arrivals, "id")
+        served = materialize(appointments.read(arrivals.select("id")).join(arrivals, "id"))
         updates = {"status": status_once_served(F.lit(True)), "procedure_count": F.expr("procedure_count + count")}
         return {**recorded.add(batch), **appointments.upsert(served.withColumns(updates))}
 
@@ -130,8 +129,8 @@ def stream_booking_fulfilment(
     store = Store(spark, output)
     link = ["appointment_id", "employee_id"]
     link_schema = "appointment_id bigint, employee_id bigint"
-    bookings = Log(store, "seen_bookings", f"{link_schema}, appointment_datetime timestamp_ntz")
-    work = Log(store, "seen_procedures", f"{link_schema}, procedure_id bigint, completion_date timestamp_ntz")
+    bookings = Log(store, "seen_bookings", f"{link_schema}, appointment_datetime timestamp_ntz", link[0])
+    work = Log(store, "seen_procedures", f"{link_schema}, procedure_id bigint, completion_date timestamp_ntz", link[0])
     schema = (
         "appointment_id bigint, procedure_id bigint, appointment_datetime timestamp_ntz, completion_date timestamp_ntz"
     )
@@ -141,14 +140,16 @@ def stream_booking_fulfilment(
         arrived = materialize(batch, reader=spark)
         new_bookings = arrived.where("procedure_id IS NULL").select(bookings.columns)
         new_work = arrived.where("procedure_id IS NOT NULL").select(work.columns)
-        of_new_bookings = new_bookings.join(work.read().union(new_work), link).where(SERVED_IN_TIME)
-        of_old_bookings = bookings.read().join(new_work, link).where(SERVED_IN_TIME)
-        matches = of_new_bookings.select("appointment_id", "procedure_id", "completion_date")
-        listed = new_bookings.join(matches, "appointment_id", "left").unionByName(of_old_bookings)
+        earlier_work, earlier_bookings = work.read(new_bookings.select(link)), bookings.read(new_work.select(link))
+        of_new_bookings = new_bookings.join(earlier_work.union(new_work), link).withColumn("was_listed", F.lit(False))
+        of_old_bookings = join_derived(new_work, earlier_bookings, link).withColumn("was_listed", F.lit(True))
+        matches = materialize(of_new_bookings.unionByName(of_old_bookings).where(SERVED_IN_TIME))
+        served = matches.select("appointment_id", "was_listed").distinct()
+        listed = matches.unionByName(new_bookings.join(served, "appointment_id", "left_anti"), allowMissingColumns=True)
         return {
             **bookings.add(new_bookings),
             **work.add(new_work),
-            **fulfilment.upsert(listed, deleted_keys=of_old_bookings.select("appointment_id").distinct()),
+            **fulfilment.upsert(listed, deleted_keys=served.where("was_listed")),
         }
 
     booked = stream_table(spark, data_dir, "appointments", files_per_batch)
@@ -165,11 +166,11 @@ def _rows_concerned(requests: DataFrame, data_dir: str) -> list[DataFrame]:
     appointments, employees, patients, services = read_tables(
         requests.sparkSession, data_dir, "appointments", "employees", "patients", "services"
     )
-    doctors = requests.select("employee_id").distinct()
+    doctors = requests.selectExpr("employee_id AS id").distinct()
     visitors = requests.select(parse_id(tidy(F.col("fields.patient_id"))).alias("id")).distinct()
     return [
-        join_derived(appointments, doctors, ["employee_id"]),
-        employees.join(doctors.toDF("id"), "id"),
-        patients.join(visitors, "id"),
+        appointments.where(near_values("appointment_datetime", posted_slots(requests))),
+        employees.where(near_values("id", doctors)).join(doctors, "id"),
+        patients.where(near_values("id", visitors)).join(visitors, "id"),
         services,
     ]

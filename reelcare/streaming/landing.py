@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.functions.means import EXACT_SUM
 from reelcare.ingest.loaders import LAYOUTS, coerce_columns, file_names
 from reelcare.operators.constraints import broken_checks
 from reelcare.plans.scratch import materialize
@@ -12,9 +13,12 @@ from reelcare.sources.lines import FILE_KEY, LINE_COLUMNS, stream_delivery
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.store import Output, Store
 from reelcare.streaming.runner import run_stream
-from reelcare.streaming.tables import Log
+from reelcare.streaming.tables import KeyedTable, Log
 
 _FILE = "folder string, file_name string"
+_LAYOUT = LAYOUTS["ratings"]
+_HEADER = [*FILE_KEY, "header_no", "delimiter", "names"]
+_COUNTS = ["accepted", "rejected", "rating_sum"]
 
 
 def stream_rating_files(
@@ -26,34 +30,57 @@ def stream_rating_files(
 ) -> DataFrame:
     """Load each ``ratings.csv`` and ``ratings.txt`` that lands below ``data_dir`` exactly once.
 
-    Files must be moved into place whole. They may also land inside Parquet files of the folder's
-    archive of lines, as long as no delivered file is spread over two micro-batches. Records with a
-    user, a movie and a rating on the scale go to ``landed_ratings``, and other lines with a reason to
-    ``rejected_rating_lines``. Returns the counts of both for every file.
+    Text files must be moved into place whole. In the folder's archive of lines a file may be spread over
+    any batches: its header is stored, and lines that come before line 1 wait in ``waiting_rating_lines``.
+    Records with a user, a movie and a rating on the scale go to ``landed_ratings``, and other lines with a
+    reason to ``rejected_rating_lines``. Returns the counts of both for every file; one that is still waiting
+    is counted as if its earliest line were the header.
     """
     stream, lines_of = stream_delivery(spark, data_dir, file_names("ratings"), files_per_batch)
-    store = Store(spark, output)
-    ratings = Log(store, "landed_ratings", f"{_FILE}, line_no bigint, {SCHEMAS['ratings']}")
-    rejects = Log(store, "rejected_rating_lines", f"{_FILE}, line_no bigint, line string, reason string")
-    receipts = Log(store, "landed_files", f"{_FILE}, accepted bigint, rejected bigint, rating_sum double")
-    layout = LAYOUTS["ratings"]
+    store, line = Store(spark, output), f"{_FILE}, line_no bigint"
+    ratings = Log(store, "landed_ratings", f"{line}, {SCHEMAS['ratings']}")
+    rejects = Log(store, "rejected_rating_lines", f"{line}, line string, reason string")
+    waiting = KeyedTable(store, "waiting_rating_lines", LINE_COLUMNS[:3], f"{line}, line string", searched_by="folder")
+    schema = (
+        f"{_FILE}, header_no bigint, delimiter string, names array<string>,"
+        f" accepted bigint, rejected bigint, rating_sum {EXACT_SUM}"
+    )
+    receipts = KeyedTable(store, "landed_files", FILE_KEY, schema, searched_by="folder")
 
     def step(batch: DataFrame) -> dict[str, Output]:
         lines = lines_of(batch)
-        headers = materialize(file_headers(lines, layout.delimiters, trim=layout.trim), reader=spark)
-        typed = coerce_columns(read_records(lines, headers, layout.aliases, trim=layout.trim), SCHEMAS["ratings"])
-        reason = broken_checks(RULES["ratings"].row_checks).alias("reason")
-        records = materialize(typed.select(*LINE_COLUMNS, *layout.aliases, reason), reader=spark)
-        counts = records.groupBy(FILE_KEY).agg(
-            F.expr("count_if(reason = '') AS accepted"),
-            F.expr("count_if(reason <> '') AS rejected"),
-            F.expr("sum(rating) FILTER (WHERE reason = '') AS rating_sum"),
-        )
+        arrived = materialize(_first_lines(lines), reader=spark)
+        opened = arrived.where("header_no <= 1")
+        known = materialize(receipts.read(arrived.select(FILE_KEY)).unionByName(opened, allowMissingColumns=True))
+        released = waiting.read(opened.select(FILE_KEY))
+        records = materialize(_judged(lines.unionByName(released), known.select(_HEADER)), reader=spark)
+        early = lines.join(arrived.join(known, FILE_KEY, "left_anti"), FILE_KEY, "left_semi")
         return {
             **ratings.add(records.where("reason = ''")),
             **rejects.add(records.where("reason <> ''")),
-            **receipts.add(headers.join(counts, FILE_KEY, "left").fillna(0)),
+            **receipts.upsert(known.select(_HEADER).join(_counted(records, known), FILE_KEY)),
+            **waiting.upsert(early, deleted_keys=released.drop("line")),
         }
 
     run_stream(ratings.name, stream, store, step, every)
-    return receipts.read()
+    headless = _first_lines(waiting.read())
+    totals = _counted(_judged(waiting.read(), headless), receipts.read().unionByName(headless, allowMissingColumns=True))
+    return totals.withColumn("rating_sum", F.col("rating_sum").cast("double"))
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return file_headers(lines, list(_LAYOUT.delimiters), trim=_LAYOUT.trim)
+
+
+def _judged(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The typed records below the headers, with the ``reason`` for rejecting each; empty if there is none."""
+    typed = coerce_columns(read_records(lines, headers, _LAYOUT.aliases, trim=_LAYOUT.trim), SCHEMAS["ratings"])
+    return typed.select(*LINE_COLUMNS, *_LAYOUT.aliases, broken_checks(RULES["ratings"].row_checks).alias("reason"))
+
+
+def _counted(records: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Each file's counts so far, which may be null, plus those of its records."""
+    ones = "bigint(reason = '') AS accepted", "bigint(reason <> '') AS rejected"
+    added = records.selectExpr(*FILE_KEY, *ones, f"CAST(IF(reason = '', rating, 0) AS {EXACT_SUM}) AS rating_sum")
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
+    return added.union(so_far.select(*FILE_KEY, *_COUNTS)).groupBy(FILE_KEY).agg(*totals)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.functions.means import EXACT_SUM, exact_mean
 from reelcare.functions.times import unix_between, utc_date
 from reelcare.operators.numbering import first_per_group
 from reelcare.plans.scratch import materialize
@@ -30,7 +31,7 @@ def stream_movie_averages(
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("rating_count"),
-            F.avg("rating").alias("avg_rating"),
+            exact_mean("rating").alias("avg_rating"),
             F.max("timestamp").alias("last_rated"),
         )
     )
@@ -81,8 +82,8 @@ def stream_daily_genre_activity(
     """
     store = Store(spark, output)
     key = ["genre", "rating_date"]
-    schema = "genre string, rating_date date, rating_count bigint, rating_sum double, avg_rating double"
-    activity = KeyedTable(store, "daily_genre_activity", key, schema)
+    schema = f"genre string, rating_date date, rating_count bigint, rating_sum {EXACT_SUM}, avg_rating double"
+    activity = KeyedTable(store, "daily_genre_activity", key, schema, searched_by="rating_date")
     sums = [F.sum(name).alias(name) for name in ("rating_count", "rating_sum")]
 
     def step(batch: DataFrame) -> dict[str, Output]:
@@ -90,7 +91,7 @@ def stream_daily_genre_activity(
         per_genre = by_genre(per_movie, read_table(spark, data_dir, "movies")).groupBy(key).agg(*sums)
         added = materialize(per_genre, reader=spark)
         totals = added.unionByName(activity.read(added.select(key)).drop("avg_rating")).groupBy(key).agg(*sums)
-        return activity.upsert(totals.withColumn("avg_rating", F.col("rating_sum") / F.col("rating_count")))
+        return activity.upsert(totals.withColumn("avg_rating", F.expr("double(rating_sum / rating_count)")))
 
     given_at = F.col("timestamp")
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch).where(F.expr(ON_SCALE) & unix_between(given_at))
@@ -98,7 +99,7 @@ def stream_daily_genre_activity(
         "movie_id",
         utc_date(given_at).alias("rating_date"),
         F.lit(1).alias("rating_count"),
-        F.col("rating").alias("rating_sum"),
+        F.col("rating").cast(EXACT_SUM).alias("rating_sum"),
     )
     run_stream(activity.name, dated, store, step, every)
     return activity.read().drop("rating_sum")

@@ -9,6 +9,8 @@ from reelcare.sources import files
 from reelcare.sources.store import Output, Store
 
 BatchStep = Callable[[DataFrame], Mapping[str, Output]]
+# Segments that a running stream has merged stay for this many batches, since readers may still be on them.
+READER_GRACE_BATCHES = 32
 
 
 def run_stream(
@@ -29,6 +31,7 @@ def run_stream(
             raise RuntimeError(f"the tables in {store.root} are ahead of the checkpoint of stream {name!r}")
         with scratch_scope(store.spark):
             store.commit(step(batch), {name: number})
+        store.drop_own_leftovers(READER_GRACE_BATCHES)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
@@ -42,3 +45,4 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    store.drop_own_leftovers()

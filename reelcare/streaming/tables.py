@@ -1,7 +1,8 @@
 """Stored tables that a stream adds to or upserts into.
 
 A micro-batch writes only its own rows, as a new segment. The small recent segments are merged now and
-then, so a table never has many while the bulk of it is rarely rewritten.
+then, so a table never has many while the bulk of it is rarely rewritten. A table that batches look things
+up in is sorted by the column it is ``searched_by``, so that a small batch reads only the pages it needs.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.operators.numbering import first_per_group
+from reelcare.operators.joins import near_values
 from reelcare.sources import files
-from reelcare.sources.store import Output, Store
+from reelcare.sources.store import Output, Store, Versioning
 
 MAX_SEGMENTS = 16
 
@@ -19,23 +20,36 @@ MAX_SEGMENTS = 16
 class Log:
     """A table that only grows, and is empty until its first commit."""
 
-    def __init__(self, store: Store, name: str, schema: str):
-        self.store = store
-        self.name = name
+    versioning: Versioning | None = None
+
+    def __init__(self, store: Store, name: str, schema: str, searched_by: str | None = None):
+        self.store, self.name, self.searched_by = store, name, searched_by
         self._empty = store.spark.createDataFrame([], schema).limit(0)
         self.columns = self._empty.columns
 
-    def read(self) -> DataFrame:
-        """All rows committed so far."""
-        return self.store.read(self.name) if self.store.has(self.name) else self._empty
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that equal a row of ``matching`` in all of its columns.
+
+        Those must include ``searched_by``, and in a keyed table be columns that never change for a key.
+        """
+        if not self.store.has(self.name):
+            return self._empty
+        if matching is None:
+            return self.store.read(self.name)
+        near = near_values(self.searched_by, matching)
+        rows = self.store.read(self.name, lambda stored: stored.where(near).join(matching, matching.columns, "left_semi"))
+        return rows.select(self.columns)
 
     def add(self, rows: DataFrame) -> dict[str, Output]:
         """What to commit in order to append the rows."""
-        rows, merged = rows.select(self.columns), self._segments_to_merge()
-        if merged:
+        return self._segment(rows.select(self.columns))
+
+    def _segment(self, rows: DataFrame) -> dict[str, Output]:
+        if merged := self._segments_to_merge():
             earlier = self.store.spark.read.schema(rows.schema).parquet(*merged)
             rows = self._compacted(earlier.union(rows), is_whole_table=merged == self._segments())
-        return {self.name: Output(rows, append=True, in_place_of_last=len(merged))}
+        layout = {"searched_by": self.searched_by, "versioning": self.versioning}
+        return {self.name: Output(rows, append=True, in_place_of_last=len(merged), **layout)}
 
     def _compacted(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         return rows
@@ -56,31 +70,26 @@ class Log:
 class KeyedTable(Log):
     """A log of versions, read as one current row per key: the greatest by ``newest_by``, else the last written."""
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], schema: str, newest_by: Sequence[str] = ()):
-        super().__init__(store, name, f"{schema}, _version int, _deleted boolean")
-        self.key = key
-        self._newest_first = [F.desc(column) for column in (*newest_by, "_version")]
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal a row of ``matching`` in all of its columns.
-
-        Those columns must be ones whose values never change for a key.
-        """
-        versions = super().read()
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        if len(self._segments()) > 1:
-            versions = first_per_group(versions, self.key, self._newest_first)
-        return versions.where("NOT _deleted").drop("_version", "_deleted")
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        key: Sequence[str],
+        schema: str,
+        newest_by: Sequence[str] = (),
+        searched_by: str | None = None,
+    ):
+        super().__init__(store, name, schema, searched_by)
+        self.versioning = Versioning(key, newest_by)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> dict[str, Output]:
         """What to commit in order to insert or replace the rows, one per key, and to remove other keys."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             changes = changes.unionByName(deleted_keys.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-        return self.add(changes.withColumn("_version", F.lit(self.store.version + 1)))
+        return self._segment(changes.select(*self.columns, F.lit(self.store.version + 1).alias("_version"), "_deleted"))
 
     def _compacted(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         """A removal must be remembered for as long as an older segment may hold the key."""
-        current = first_per_group(rows, self.key, self._newest_first)
+        current = self.versioning.newest(rows)
         return current.where("NOT _deleted") if is_whole_table else current

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
@@ -18,6 +19,7 @@ from reelcare.streaming import clinic, landing, ratings, tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    counting_rows,
     frame,
     run_sql,
     stopping_before_publish,
@@ -25,17 +27,24 @@ from tests.support import (
     write_text_files,
 )
 
+# For each job, the table that it keeps current and those that it reads as streams.
 STREAMED_TABLES = {
-    ratings.stream_movie_averages: ["ratings"],
-    ratings.stream_current_ratings: ["ratings"],
-    ratings.stream_daily_genre_activity: ["ratings"],
-    clinic.stream_booking_admission: ["form_posts"],
-    clinic.stream_completion_trigger: ["procedures_completed"],
-    clinic.stream_monthly_payroll: ["procedures_completed"],
-    clinic.stream_booking_fulfilment: ["appointments", "procedures_completed"],
+    ratings.stream_movie_averages: ["movie_averages", "ratings"],
+    ratings.stream_current_ratings: ["current_ratings", "ratings"],
+    ratings.stream_daily_genre_activity: ["daily_genre_activity", "ratings"],
+    clinic.stream_booking_admission: ["booking_decisions", "form_posts"],
+    clinic.stream_completion_trigger: ["tracked_appointments", "procedures_completed"],
+    clinic.stream_monthly_payroll: ["monthly_payroll", "procedures_completed"],
+    clinic.stream_booking_fulfilment: ["booking_fulfilment", "appointments", "procedures_completed"],
 }
 
 
+def land(data_dir, name, part, rows):
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{part}.parquet")
+
+
 @contextmanager
 def stopping_after_publish():
     """Stop a stream when a batch is published but Spark has not yet noted it as done."""
@@ -51,7 +60,7 @@ def stopping_after_publish():
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_rows_arrive_in_any_order_between_stops(spark, messy, messy_dir, tmp_path, output, job):
-    streamed = STREAMED_TABLES[job]
+    stored, *streamed = STREAMED_TABLES[job]
     data_dir = write_tables(tmp_path / "data", **messy)
     for name in streamed:
         Path(data_dir, f"{name}.parquet").unlink()
@@ -59,8 +68,7 @@ def test_rows_arrive_in_any_order_between_stops(spark, messy, messy_dir, tmp_pat
 
     def arrive(part):
         for name in streamed:
-            shuffled = Random(name).sample(messy[name], len(messy[name]))
-            pq.write_table(arrow_table(name, shuffled[part::3]), Path(data_dir, f"{name}.parquet", f"{part}.parquet"))
+            land(data_dir, name, part, Random(name).sample(messy[name], len(messy[name]))[part::3])
 
     arrive(0)
     job(spark, data_dir, output)
@@ -68,7 +76,9 @@ def test_rows_arrive_in_any_order_between_stops(spark, messy, messy_dir, tmp_pat
     with stopping_after_publish():
         job(spark, data_dir, output)
     arrive(2)
-    assert_same_rows(job(spark, data_dir, output, files_per_batch=1), run_sql(equivalent_sql(job), messy_dir))
+    expected = run_sql(equivalent_sql(job), messy_dir)
+    assert_same_rows(job(spark, data_dir, output, files_per_batch=1), expected)
+    assert_same_rows(Store(spark, output).read(stored).select(expected.column_names), expected)
 
 
 def test_text_files_that_land_are_each_loaded_once(spark, messy, messy_dir, tmp_path, output):
@@ -85,6 +95,29 @@ def test_text_files_that_land_are_each_loaded_once(spark, messy, messy_dir, tmp_
     assert store.read("rejected_rating_lines").where("reason <> ''").count() == sum(expected["rejected"].to_pylist())
 
 
+@pytest.mark.parametrize(("order", "halfway"), [((0, 1), (2, 0, 3.0)), ((1, 0), (0, 2, 0.0))], ids=["in order", "reversed"])
+def test_a_file_may_be_spread_over_batches(spark, tmp_path, output, order, halfway):
+    text = ["userId;movieId;rating", *(f"1;2;{stars}" for stars in range(1, 6))]
+    lines, job = [(no, "a", "ratings.csv", no, line) for no, line in enumerate(text, 1)], landing.stream_rating_files
+    for part, counts in zip(order, [halfway, (5, 0, 15.0)]):
+        land(tmp_path / "data", "dataset_lines", part, lines[3 * part :][:3])
+        assert_same_rows(job(spark, str(tmp_path / "data"), output), [("a", "ratings.csv", *counts)])
+    landed, rejected, waiting = Store(spark, output).read_all("landed_ratings", "rejected_rating_lines", "waiting_rating_lines")
+    assert (landed.count(), rejected.count(), waiting.count()) == (5, 0, 0)
+
+
+@pytest.mark.parametrize("job", [clinic.stream_completion_trigger, clinic.stream_booking_fulfilment])
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, output, job):
+    noon, data_dir = datetime(2025, 1, 1, 12), tmp_path / "data"
+    history = Random(1).sample(range(40_000), 40_000)
+    for part, keys in enumerate([history, [40_000]]):
+        land(data_dir, "appointments", part, [(key, 1, 1, 1, noon, "planned") for key in keys])
+        land(data_dir, "procedures_completed", part, [(key, key // 2, 1, 1, 1, noon) for key in keys])
+        with counting_rows(spark) as rows:
+            job(spark, str(data_dir), output)
+    assert 0 < rows["read"] < 4_000
+
+
 def test_a_stream_can_be_kept_running(spark, messy_dir, output):
     job = ratings.stream_current_ratings
     with ThreadPoolExecutor(1) as pool:
@@ -106,6 +139,8 @@ def test_a_log_keeps_repeated_rows_when_segments_are_merged(spark, monkeypatch,
         store.commit(log.add(spark.range(1)))
     assert_same_rows(log.read(), [(0,)] * 5)
     assert len(store.paths("t")) <= 2
+    store.drop_own_leftovers()
+    assert store.superseded() == [] and log.read().count() == 5
 
 
 @pytest.mark.parametrize("bulk", [0, 20_000])
