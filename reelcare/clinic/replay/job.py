@@ -1,13 +1,23 @@
 """The job that replays the clinic's posts into the store at ``output``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.clinic.replay.effects import apply_requests
 from reelcare.clinic.replay.lanes import assign_lanes, lane_events, last_seq_within
 from reelcare.clinic.replay.referee import decide
-from reelcare.clinic.replay.requests import STAFF_FORMS, VISIT_FORMS, last_used_ids, prepare_requests
+from reelcare.clinic.replay.requests import (
+    STAFF_FORMS,
+    VISIT_FORMS,
+    claimed_ids,
+    largest_by_form,
+    last_used_ids,
+    prepare_requests,
+)
 from reelcare.clinic.rules import RULES
+from reelcare.operators.numbering import running_aggregate
 from reelcare.plans.scratch import materialize, scratch_scope
 from reelcare.sources.posts import PostBatch
 from reelcare.sources.store import Output
@@ -26,34 +36,46 @@ def replay_clinic_posts(
     """
     if requests_per_lane < 1:
         raise ValueError("requests_per_lane must be at least 1")
-    while True:
-        batch = PostBatch(spark, data_dir, output, *STAFF_FORMS, *VISIT_FORMS)
-        output = batch.store.root
-        with scratch_scope(spark):
-            finished = _replay_step(batch, requests_per_lane)
-        if finished:
-            return batch.store.read(JOURNAL)
+    batch = PostBatch(spark, data_dir, output, *STAFF_FORMS, *VISIT_FORMS)
+    store = batch.store
+    with scratch_scope(spark):
+        tables = {name: store.read(name) for name in RULES}
+        last_ids = {form: max(last, store.mark(form) or 0) for form, last in last_used_ids(tables).items()}
+        requests = remaining = materialize(prepare_requests(batch.posts, tables, last_ids))
+        while (last_seq := _replay_step(batch, remaining, last_ids, requests_per_lane)) is not None:
+            remaining = requests.where(F.col("seq") > last_seq)
+    return store.read(JOURNAL)
 
 
-def _replay_step(batch: PostBatch, requests_per_lane: int) -> bool:
-    """Apply and publish the next run of posts; True if that was all of them."""
+def _replay_step(batch: PostBatch, requests: DataFrame, last_ids: dict[str, int], requests_per_lane: int) -> int | None:
+    """Apply and publish the first run of the requests. Returns its last seq, or None if that was all of them."""
     store = batch.store
-    tables = {name: store.read(name) for name in RULES}
-    last_ids = {form: max(last, store.mark(form) or last) for form, last in last_used_ids(batch.posts, tables).items()}
-    requests = materialize(prepare_requests(batch.posts, tables, last_ids))
-    lanes = assign_lanes(requests.where("errors = ''"), tables)
-    last_seq = last_seq_within(lanes, requests_per_lane)
-    if last_seq is not None:
-        in_step = F.col("seq") <= last_seq
-        batch.posts, requests, lanes = batch.posts.where(in_step), requests.where(in_step), lanes.where(in_step)
-
-    verdicts = decide(lane_events(lanes, tables)).withColumnRenamed("errors", "verdict")
-    judged = materialize(requests.join(verdicts, "seq", "left").withColumn("errors", F.coalesce("verdict", "errors")))
-    drawn = judged.selectExpr(*(f"count_if(is_insert AND form = '{form}') AS {form}" for form in last_ids)).first()
-    journal = judged.selectExpr("seq", "form", "errors = '' AS applied", "id AS record_id", "errors")
-    batch.commit(
-        {**apply_requests(judged.where("errors = ''"), tables), JOURNAL: Output(journal, append=True)},
-        judged.where("errors <> ''"),
-        marks={form: last + drawn[form] for form, last in last_ids.items()},
-    )
-    return last_seq is None
+    with scratch_scope(store.spark):
+        tables = {name: store.read(name) for name in RULES}
+        lanes = assign_lanes(requests.where("errors = ''"), tables)
+        last_seq = last_seq_within(lanes, requests_per_lane)
+        in_step = F.lit(True) if last_seq is None else F.col("seq") <= last_seq
+        verdicts = decide(lane_events(lanes.where(in_step), tables)).withColumnRenamed("errors", "verdict")
+        judged = requests.where(in_step).join(verdicts, "seq", "left")
+        judged = _refuse_early_dismissals(materialize(judged.withColumn("errors", F.coalesce("verdict", "errors"))), tables)
+        claimed = largest_by_form(claimed_ids(requests.where(in_step)))
+        journal = judged.selectExpr("seq", "form", "errors = '' AS applied", "id AS record_id", "errors")
+        batch.only(judged).commit(
+            {**apply_requests(judged.where("errors = ''"), tables), JOURNAL: Output(journal, append=True)},
+            judged.where("errors <> ''"),
+            marks={form: max(last, store.mark(form) or 0, claimed[form]) for form, last in last_ids.items()},
+        )
+    store.drop_own_leftovers()
+    return last_seq
+
+
+def _refuse_early_dismissals(judged: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Refuse dismissals dated before the hire date of that moment. No other verdict depends on theirs."""
+    stored = tables["employees"].selectExpr("id AS doctor", "hire_date")
+    staff = judged.where("errors = '' AND form IN ('employee_save', 'employee_dismiss')")
+    history = staff.select("doctor", "seq", "form", "hire_date", "dismissal_date").unionByName(stored, True)
+    hiring = F.when(~F.col("form").eqNullSafe("employee_dismiss"), F.struct("hire_date"))
+    dated = running_aggregate(history, ["doctor", "seq"], partial(F.last, ignorenulls=True), hiring, "hiring")
+    early = dated.where("form = 'employee_dismiss' AND dismissal_date < hiring.hire_date")
+    refused = judged.join(early.selectExpr("seq", "'dismissal_order' AS refusal"), "seq", "left")
+    return materialize(refused.withColumn("errors", F.coalesce("refusal", "errors")))

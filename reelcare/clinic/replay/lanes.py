@@ -4,6 +4,7 @@ Every request is about one employee id, and only a change of id ties two ids tog
 are tied form a ``family``, which is normally one lane. A family with many requests is cut further
 into shards, each holding whole clusters of requests that share a row or a time slot. The few
 requests that decide who holds which id are copied to every shard, and only one copy ``answers``.
+Whether a doctor still has rows is known to no single shard, so those copies carry it as ``assumed``.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,7 @@ from reelcare.clinic.replay.requests import VISIT_FORMS
 from reelcare.clinic.rules import IS_LIVE, PROCEDURES
 from reelcare.functions.times import micros_since_epoch
 from reelcare.operators.components import component_labels, linked_groups
-from reelcare.operators.joins import flag_match, join_derived, stack
+from reelcare.operators.joins import ids_as, join_derived, stack
 from reelcare.operators.numbering import number_within
 from reelcare.plans.scratch import materialize
 
@@ -37,9 +38,9 @@ def assign_lanes(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
             "coalesce(label, employee_id) AS family",
             "0L AS shard",
             "true AS answers",
+            "boolean(NULL) AS assumed",
             *("seq", "form", "employee_id", "id", "is_insert", "new_id", "appointment_id", "status"),
             "appointment_datetime",
-            "coalesce(hire_date, dismissal_date) AS day",
         )
     )
     large = placed.groupBy("family").count().where(F.col("count") > REQUESTS_PER_SHARD)
@@ -74,11 +75,11 @@ def lane_events(lanes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         in_family = table.join(ids.select("family", "employee_id").distinct(), "employee_id")
         return in_family.join(keys, ["family", column])
 
-    hirings = tables["employees"].selectExpr("id AS employee_id", "hire_date AS day")
+    work = appointments.select("employee_id").union(procedures.select("employee_id")).groupBy("employee_id").count()
     slots = appointments.where(IS_LIVE).groupBy("employee_id", "appointment_datetime").count()
     facts = {
-        "stored_employee": ids.join(hirings, "employee_id"),
-        "stored_work": ids.join(_work(appointments, procedures).groupBy("employee_id").count(), "employee_id"),
+        "stored_employee": ids.join(ids_as(tables["employees"], "employee_id"), "employee_id"),
+        "stored_work": ids.where("shard = 0").join(work, "employee_id"),
         "stored_slot": named("appointment_datetime", slots, "appointment_datetime"),
         "stored_appointment": named(
             _NAMED_APPOINTMENT, appointments.select("id", "employee_id", "appointment_datetime", "status"), "id"
@@ -87,7 +88,7 @@ def lane_events(lanes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     stored = stack(facts, "form", fill_missing=True).withColumnRenamed("count", "rows")
     events = lanes.unionByName(stored, allowMissingColumns=True)
-    return events.withColumns({"time": micros_since_epoch(F.col("appointment_datetime")), "day": F.unix_date("day")})
+    return events.withColumn("time", micros_since_epoch(F.col("appointment_datetime")))
 
 
 def _employee_ids(requests: DataFrame, groups: list[str]) -> DataFrame:
@@ -95,26 +96,19 @@ def _employee_ids(requests: DataFrame, groups: list[str]) -> DataFrame:
     return requests.select(*groups, mentioned).dropna().distinct()
 
 
-def _work(appointments: DataFrame, procedures: DataFrame) -> DataFrame:
-    """All rows that point to a doctor, each under the form that would delete it."""
-    by_form = {"appointment_delete": appointments, "procedure_delete": procedures}
-    return stack({form: rows.select("id", "employee_id") for form, rows in by_form.items()}, "form")
-
-
 def _sharded(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Deal clusters out to shards; there are never so many that the copies outnumber the other requests."""
-    clustered = materialize(requests.join(_clusters(requests.where(_IS_VISIT), tables["appointments"]), "seq", "left"))
-    pivotal = clustered.join(materialize(_pivotal_ids(requests, tables)), "employee_id").select("cluster").distinct()
-    marked = flag_match(clustered, materialize(pivotal), {"cluster": "cluster"}, "pivotal")
-    marked = marked.withColumn("copied", F.expr(f"pivotal OR {_MOVES_IDS}"))
+    clusters = _clusters(requests.where(_IS_VISIT), tables["appointments"])
+    marked = materialize(requests.join(clusters, "seq", "left").withColumn("copied", F.expr(_MOVES_IDS)))
     counts = marked.groupBy("family").agg(
         F.expr(f"ceil((count_if(NOT copied) + 1) / greatest(count_if(copied), {REQUESTS_PER_SHARD})) AS shards")
     )
-    # Edits and dismissals of staff have no cluster, so they all hash to the same shard.
-    shards = F.expr("IF(copied, sequence(0, shards - 1), array(pmod(xxhash64(cluster), shards)))")
+    shards = F.expr("IF(copied, sequence(0, shards - 1), array(pmod(xxhash64(coalesce(cluster, seq)), shards)))")
     counted = join_derived(marked.drop("shard"), counts, ["family"])
     dealt = counted.select("*", F.posexplode(shards).alias("copy", "shard"))
-    return dealt.withColumn("answers", F.col("copy") == 0).select(requests.columns)
+    # A busy doctor most likely has rows, and an id that somebody asks for most likely has none.
+    likely = F.expr("IF(shards > 1 AND form IN ('employee_delete', 'employee_rekey'), form = 'employee_delete', NULL)")
+    return dealt.withColumns({"answers": F.col("copy") == 0, "assumed": likely}).select(requests.columns)
 
 
 def _clusters(visits: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -135,26 +129,3 @@ def _clusters(visits: DataFrame, appointments: DataFrame) -> DataFrame:
     )
     groups = linked_groups(visits.selectExpr("seq AS id"), materialize(touches), ["family", "kind", "key"])
     return groups.selectExpr("id AS seq", "group_id AS cluster")
-
-
-def _pivotal_ids(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids whose bookings and procedures can decide whether a doctor is deleted or an id becomes free.
-
-    That takes a holder who may run out of rows. One stored row that nobody asks to delete rules it
-    out, for as long as no other holder can move to that id.
-    """
-    work = _work(tables["appointments"], tables[PROCEDURES])
-    lasting = work.join(requests, ["form", "id"], "left_anti").select("employee_id").distinct()
-    hired = requests.where("form = 'employee_save' AND is_insert")
-    doctors = tables["employees"].select("id").union(hired.select("id"))
-    ids = flag_match(_employee_ids(requests, ["family"]), lasting, {"employee_id": "employee_id"}, "lasting")
-    ids = flag_match(ids, work.select("employee_id").distinct(), {"employee_id": "employee_id"}, "has_rows")
-    ids = flag_match(ids, requests.select("new_id").distinct(), {"employee_id": "new_id"}, "wanted")
-    ids = materialize(flag_match(ids, doctors, {"employee_id": "id"}, "is_doctor"))
-
-    # A doctor's running out matters to a delete; that of rows without a doctor, to a change of id.
-    may_run_out = ids.where("NOT lasting AND (is_doctor OR has_rows)").selectExpr(
-        "family", "IF(is_doctor, 'employee_delete', 'employee_rekey') AS form"
-    )
-    at_stake = may_run_out.intersect(requests.select("family", "form").distinct()).select("family").distinct()
-    return ids.where("wanted OR NOT lasting").join(at_stake, "family").select("employee_id")

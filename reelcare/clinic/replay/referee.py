@@ -11,9 +11,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelcare.clinic.replay.lanes import LANE
 from reelcare.clinic.rules import CANCELLED, DONE, LIVE_STATUSES
+from reelcare.operators.joins import union_all
+from reelcare.plans.scratch import materialize
 
 
 class _Event(NamedTuple):
@@ -23,6 +26,7 @@ class _Event(NamedTuple):
     shard: int
     seq: int | None
     answers: bool | None
+    assumed: bool | None
     form: str
     employee_id: int
     id: int | None
@@ -31,7 +35,6 @@ class _Event(NamedTuple):
     appointment_id: int | None
     status: str | None
     time: int | None
-    day: int | None
     rows: int | None
 
 
@@ -39,23 +42,41 @@ def decide(events: DataFrame) -> DataFrame:
     """``seq``, ``errors`` and ``doctor`` for each request.
 
     ``doctor`` is the id that the doctor concerned had before any of these requests changed it.
+
+    Where a verdict rests on an assumption about an id's rows, every shard reports its share of them. If the
+    sums contradict an assumption, the family is decided again with what they say. Everything before the first
+    wrong assumption was right, so each pass settles at least that one, and usually the first settles all.
     """
-    in_order = events.select(*_Event._fields).repartition(*LANE).sortWithinPartitions(*LANE, "seq")
-    return in_order.mapInArrow(_decide_lanes, "seq bigint, errors string, doctor bigint")
+    settled, schema = [], "family bigint, seq bigint, errors string, doctor bigint, assumed boolean, rows bigint"
+    while True:
+        in_order = events.select(*_Event._fields).repartition(*LANE).sortWithinPartitions(*LANE, "seq")
+        verdicts = materialize(in_order.mapInArrow(_decide_lanes, schema))
+        counted = verdicts.where("rows IS NOT NULL").groupBy("family", "seq", "assumed").agg(F.sum("rows").alias("rows"))
+        wrong = counted.where("assumed <> (rows > 0)").selectExpr("family", "seq", "NOT assumed AS corrected")
+        if wrong.isEmpty():
+            return union_all([*settled, verdicts]).where("errors IS NOT NULL").select("seq", "errors", "doctor")
+        wrong = materialize(wrong)
+        settled.append(verdicts.join(wrong, "family", "left_anti"))
+        again = events.join(wrong, "family", "left_semi").join(wrong, ["family", "seq"], "left")
+        events = materialize(again.withColumn("assumed", F.coalesce("corrected", "assumed")).drop("corrected"))
 
 
 def _decide_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"seq": pa.int64(), "errors": pa.string(), "doctor": pa.int64()})
+    number = pa.int64()
+    schema = pa.schema(
+        {"family": number, "seq": number, "errors": pa.string(), "doctor": number, "assumed": pa.bool_(), "rows": number}
+    )
     current, lane = None, _Lane()
     for batch in batches:
         verdicts = []
         for event in map(_Event, *(column.to_pylist() for column in batch.columns)):
             if (event.family, event.shard) != current:
                 current, lane = (event.family, event.shard), _Lane()
-            desk = lane.desks[event.employee_id]
-            error = getattr(lane, event.form)(desk, event)
-            if event.answers:
-                verdicts.append({"seq": event.seq, "errors": error or "", "doctor": desk.doctor})
+            desk, lane.counted = lane.desks[event.employee_id], None
+            error = getattr(lane, event.form)(desk, event) or ""
+            if event.answers or lane.counted is not None:
+                verdict = event.family, event.seq, error if event.answers else None, desk.doctor, event.assumed, lane.counted
+                verdicts.append(dict(zip(schema.names, verdict)))
         yield pa.RecordBatch.from_pylist(verdicts, schema)
 
 
@@ -64,7 +85,6 @@ class _Desk:
 
     def __init__(self) -> None:
         self.doctor: int | None = None
-        self.hired: int | None = None
         self.rows = 0
         self.appointments: dict[int, tuple[int | None, str | None]] = {}
         self.procedures: set[int] = set()
@@ -87,9 +107,16 @@ class _Lane:
 
     def __init__(self) -> None:
         self.desks: dict[int, _Desk] = defaultdict(_Desk)
+        self.counted: int | None = None
+
+    def has_rows(self, desk: _Desk, request: _Event) -> bool:
+        if request.assumed is None:
+            return desk.rows > 0
+        self.counted = desk.rows
+        return request.assumed
 
     def stored_employee(self, desk: _Desk, fact: _Event) -> None:
-        desk.doctor, desk.hired = fact.employee_id, fact.day
+        desk.doctor = fact.employee_id
 
     def stored_work(self, desk: _Desk, fact: _Event) -> None:
         desk.rows = fact.rows
@@ -106,20 +133,15 @@ class _Lane:
     def employee_save(self, desk: _Desk, request: _Event) -> str | None:
         if request.is_insert:
             desk.doctor = request.id
-        elif desk.doctor is None:
-            return "id"
-        desk.hired = request.day
-        return None
+        return "id" if desk.doctor is None else None
 
     def employee_dismiss(self, desk: _Desk, request: _Event) -> str | None:
-        if desk.doctor is None:
-            return "id"
-        return "dismissal_order" if desk.hired is not None and request.day < desk.hired else None
+        return "id" if desk.doctor is None else None
 
     def employee_delete(self, desk: _Desk, request: _Event) -> str | None:
         if desk.doctor is None:
             return "id"
-        if desk.rows:
+        if self.has_rows(desk, request):
             return "refused"
         del self.desks[request.id]
         return None
@@ -128,7 +150,7 @@ class _Lane:
         if desk.doctor is None:
             return "id"
         wanted = self.desks[request.new_id]
-        if wanted.doctor is not None or wanted.rows:
+        if wanted.doctor is not None or self.has_rows(wanted, request):
             return "new_id_taken"
         self.desks[request.new_id] = self.desks.pop(request.id)
         return None

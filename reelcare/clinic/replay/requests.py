@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelcare.clinic import forms
 from reelcare.clinic.rules import PROCEDURES
-from reelcare.operators.joins import stack
-from reelcare.operators.numbering import number_within
+from reelcare.operators.joins import stack, union_all
+from reelcare.operators.numbering import number_within, running_aggregate
 from reelcare.plans.scratch import materialize
 from reelcare.sources.posts import posts_of
 
@@ -16,37 +16,52 @@ STAFF_FORMS = ("employee_save", "employee_dismiss", "employee_delete", "employee
 VISIT_FORMS = ("appointment_save", "appointment_delete", "procedure_save", "procedure_delete")
 SAVE_FORMS = ("employee_save", "appointment_save", "procedure_save")
 
-# Inserts never count up to here, so they need not skip past an id that is this large.
-_OUT_OF_REACH = 2**62
 
-
-def last_used_ids(posts: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """For each save form the largest id of its table that is held, pointed to or asked for; 0 if none."""
+def last_used_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """For each save form the largest id of its table that a stored row holds or points to; at least 0."""
     appointments, procedures = tables["appointments"], tables[PROCEDURES]
+    doctors = (work.selectExpr("employee_id AS id") for work in (appointments, procedures))
     mentions = {
-        "employee_save": tables["employees"]
-        .select("id")
-        .union(appointments.select("employee_id"))
-        .union(procedures.select("employee_id"))
-        .union(posts.select("new_employee_id")),
+        "employee_save": union_all([tables["employees"].select("id"), *doctors]),
         "appointment_save": appointments.select("id").union(procedures.select("appointment_id")),
         "procedure_save": procedures.select("id"),
     }
-    reachable = stack(mentions, "form").where(F.col("id") < _OUT_OF_REACH)
-    largest = (f"coalesce(max(id) FILTER (WHERE form = '{form}'), 0) AS {form}" for form in SAVE_FORMS)
-    return reachable.selectExpr(*largest).first().asDict()
+    return largest_by_form(stack(mentions, "form"))
+
+
+def largest_by_form(ids: DataFrame) -> dict[str, int]:
+    """For each save ``form`` the largest ``id`` among the rows; at least 0."""
+    largest = (f"greatest(max(id) FILTER (WHERE form = '{form}'), 0) AS {form}" for form in SAVE_FORMS)
+    return ids.selectExpr(*largest).first().asDict()
+
+
+def claimed_ids(requests: DataFrame) -> DataFrame:
+    """The ``id`` that each insert drew and each change of id asked for, under the save ``form`` of its table."""
+    claims = requests.where("is_insert OR form = 'employee_rekey' AND id IS NOT NULL")
+    return claims.selectExpr("IF(is_insert, form, 'employee_save') AS form", "IF(is_insert, id, new_id) AS id")
 
 
 def prepare_requests(posts: DataFrame, tables: Mapping[str, DataFrame], last_ids: Mapping[str, int]) -> DataFrame:
     """One row per post: seq, form, the doctor's ``employee_id``, the row's ``id``, its fields and ``errors``.
 
-    Every well-formed insert is marked ``is_insert`` and draws its id in seq order, as from a database
-    sequence: one that is refused later leaves a gap, and no other post has to wait for that verdict.
+    Every well-formed insert is marked ``is_insert`` and draws the next id above all that are stored or that
+    an earlier post drew or asked for, as from a database sequence. A refused post leaves a gap, so no id has
+    to wait for a verdict, and no later post can change it. An insert is refused once no 64-bit id is left.
     """
     typed = materialize(_typed(posts, tables).withColumn("is_insert", F.expr("id IS NULL AND errors = ''")))
-    drawn = number_within(typed.where("is_insert"), "form", ["seq"], "id")
-    last_id = F.coalesce(*(F.when(F.col("form") == form, last) for form, last in last_ids.items()))
-    requests = typed.where("NOT is_insert").unionByName(drawn.withColumn("id", F.col("id") + last_id))
+    drawn = number_within(typed.where("is_insert"), "form", ["seq"], "number")
+    last_id = F.coalesce(*(F.when(F.col("form") == form, F.lit(last).cast("bigint")) for form, last in last_ids.items()))
+    asks_higher = F.expr(f"errors = '' AND new_id > {last_ids['employee_save']}")
+    if not typed.where(asks_higher).isEmpty():
+        staff = typed.where(asks_higher | F.expr("is_insert AND form = 'employee_save'")).select("seq", "new_id")
+        staff = running_aggregate(staff, ["seq"], F.sum, F.col("new_id").isNull().cast("bigint"), "hired")
+        staff = running_aggregate(staff, ["seq"], F.max, F.col("new_id") - F.col("hired"), "skipped_to")
+        drawn, last_id = drawn.join(staff.select("seq", "skipped_to"), "seq", "left"), F.greatest(last_id, "skipped_to")
+    new_id = F.try_add(last_id, "number")
+    drawn = drawn.withColumns(
+        {"id": new_id, "is_insert": new_id.isNotNull(), "errors": F.when(new_id.isNull(), "ids_exhausted").otherwise("")}
+    )
+    requests = typed.where("NOT is_insert").union(drawn.select(typed.columns))
     return requests.withColumn("employee_id", F.expr(f"IF(form IN {STAFF_FORMS}, id, employee_id)"))
 
 

@@ -40,11 +40,11 @@ class Clinic:
         self.specializations = {str(row["id"]) for row in tables["clinic_lookups"] if row["kind"] == "specialization"}
         self.posts = sorted({post["seq"]: post for post in tables["form_posts"]}.items())
         mentioned = {
-            "employee": [row["employee_id"] for row in self.work()] + [p.get("new_employee_id") for _, p in self.posts],
+            "employee": [row["employee_id"] for row in self.work()],
             "appointment": [row["appointment_id"] for row in self.procedures.values()],
             "procedure": [],
         }
-        self.last_id = {kind: max(filter(None, [*self.rows[kind], *ids]), default=0) for kind, ids in mentioned.items()}
+        self.last_id = {kind: max([0, *filter(None, [*self.rows[kind], *ids])]) for kind, ids in mentioned.items()}
 
     def replay(self):
         """The seq of each post and whether it was applied."""
@@ -107,6 +107,8 @@ class Clinic:
 
     def employee_rekey(self, post, field):
         old, new = post["employee_id"], post["new_employee_id"]
+        if None not in (old, new):
+            self.last_id["employee"] = max(self.last_id["employee"], new)
         if old not in self.employees or new in (None, *self.employees, *(row["employee_id"] for row in self.work())):
             return False
         self.employees[new] = {**self.employees.pop(old), "id": new}

@@ -20,12 +20,38 @@ def assert_replayed(spark, tables, journal, output):
         assert_same_rows(Store(spark, output).read(table), arrow_table(table, clinic.rows[kind].values()))
 
 
+HIRING = {
+    "surname": "Bell",
+    "name": "Ann",
+    "specialization_id": "1",
+    "salary_percentage": "40",
+    "status": "active",
+    "hire_date": "2026-01-01",
+}
+VISIT = {"patient_id": "1", "service_id": "1"}
+HIRE = ("employee_save", {}, HIRING)
+
+
+def small_clinic(steps, employees=((1,),), appointments=()):
+    """Tables with one patient and service, and a post for each step of form, targets and fields."""
+    stored = {"clinic_lookups": [(1, "specialization")], "patients": [(1,)], "services": [(1,)]}
+    stored |= {"employees": employees, "appointments": appointments, "procedures_completed": []}
+    blank = dict.fromkeys(["employee_id", "appointment_id", "procedure_id"])
+    posts = [
+        {"seq": seq, "form": form, **blank, **targets, "fields": fields}
+        for seq, (form, targets, fields, *_) in enumerate(steps)
+    ]
+    return {name: arrow_table(name, rows).to_pylist() for name, rows in stored.items()} | {"form_posts": posts}
+
+
+def rekey(old, new):
+    return "employee_rekey", {"employee_id": old, "new_employee_id": new}, None
+
+
 def story():
     """Tables, and posts whose outcomes all depend on earlier ones, each with the error it should get."""
-    hiring = {"surname": "Bell", "name": "Ann", "specialization_id": "1", "salary_percentage": "40", "status": "active"}
-    visit = {"patient_id": "1", "service_id": "1"}
-    booking = {**visit, "appointment_datetime": "2026-01-05T10:00", "status": "planned"}
-    work = {**visit, "completion_date": "2026-01-05T10:30", "actual_price": "5", "linked_appointment": "12"}
+    booking = {**VISIT, "appointment_datetime": "2026-01-05T10:00", "status": "planned"}
+    work = {**VISIT, "completion_date": "2026-01-05T10:30", "actual_price": "5", "linked_appointment": "12"}
     steps = [
         ("appointment_save", {"employee_id": 1}, booking, "slot_taken"),
         ("employee_rekey", {"employee_id": 1, "new_employee_id": 2}, None, ""),
@@ -33,29 +59,29 @@ def story():
         ("appointment_delete", {"employee_id": 1, "appointment_id": 10}, None, "id"),
         ("appointment_delete", {"employee_id": 2, "appointment_id": 10}, None, ""),
         ("employee_delete", {"employee_id": 2}, None, ""),
-        ("employee_save", {}, {**hiring, "hire_date": "2026-01-01"}, ""),
+        (*HIRE, ""),
         ("appointment_save", {"employee_id": 3}, booking, ""),
         ("employee_rekey", {"employee_id": 3, "new_employee_id": 2}, None, ""),
         ("procedure_save", {"employee_id": 2}, work, ""),
         ("employee_dismiss", {"employee_id": 2}, {"dismissal_date": "2025-12-31"}, "dismissal_order"),
     ]
-    blank = dict.fromkeys(["employee_id", "appointment_id", "procedure_id"])
-    stored = {
-        "clinic_lookups": [(1, "specialization")],
-        "patients": [(1,)],
-        "services": [(1,)],
-        "employees": [(1,)],
-        "appointments": [(10, 1, 1, 1, datetime(2026, 1, 5, 10), "planned")],
-        "procedures_completed": [],
-    }
-    tables = {name: arrow_table(name, rows).to_pylist() for name, rows in stored.items()}
-    tables["form_posts"] = [
-        {"seq": seq, "form": form, **blank, **targets, "fields": fields}
-        for seq, (form, targets, fields, _) in enumerate(steps)
-    ]
+    tables = small_clinic(steps, appointments=[(10, 1, 1, 1, datetime(2026, 1, 5, 10), "planned")])
     return tables, [error for *_, error in steps]
 
 
+@pytest.fixture
+def lane_sizes(monkeypatch):
+    """Fills with the number of events in each lane that is refereed."""
+    sizes, decide = [], job.decide
+
+    def watched(events):
+        sizes.extend(size for (size,) in tuples(events.groupBy(lanes.LANE).count(), "count"))
+        return decide(events)
+
+    monkeypatch.setattr(job, "decide", watched)
+    return sizes
+
+
 def test_on_the_sample_tables(spark, output):
     data_dir = sample_dir("sf0.01")
     tables = {name: load_rows(data_dir, name) for name in [*RULES, "form_posts"]}
@@ -63,19 +89,11 @@ def test_on_the_sample_tables(spark, output):
 
 
 @pytest.mark.usefixtures("everything_is_large")
-def test_a_busy_doctor_is_sharded_without_changing_the_outcome(spark, monkeypatch, tmp_path, output):
+def test_a_busy_doctor_is_sharded_without_changing_the_outcome(spark, monkeypatch, tmp_path, output, lane_sizes):
     monkeypatch.setattr(lanes, "REQUESTS_PER_SHARD", 4)
     tables = messy_tables(seed=2)
-    shards = []
-
-    def watched(events):
-        shards.extend(tuples(events.select("shard").distinct()))
-        return decide(events)
-
-    decide = job.decide
-    monkeypatch.setattr(job, "decide", watched)
     journal = job.replay_clinic_posts(spark, write_tables(tmp_path / "data", **tables), output)
-    assert len(shards) > 2
+    assert len(lane_sizes) > 2 * len(tables["employees"])
     assert_replayed(spark, tables, journal, output)
 
 
@@ -95,3 +113,34 @@ def test_a_replay_in_steps_resumes_after_a_stop(spark, tmp_path, output):
     journal = job.replay_clinic_posts(spark, data_dir, output, requests_per_lane=5)
     assert [error for _, error in sorted(tuples(journal, "seq", "errors"))] == errors
     assert_replayed(spark, tables, journal, output)
+
+
+def test_later_posts_change_nothing_and_two_runs_equal_one(spark, tmp_path, output):
+    dismissal = ("employee_dismiss", {"employee_id": 2}, {"dismissal_date": "2026-01-02"})
+    steps = [HIRE, dismissal, rekey(77, 900), HIRE, rekey(1, 902), HIRE]
+    expected = [(0, True, 2), (1, True, 2), (2, False, 77), (3, True, 901), (4, True, 1), (5, True, 903)]
+    first, whole = (write_tables(tmp_path / str(count), **small_clinic(steps[:count])) for count in (3, 6))
+    for data_dir, store, count in [(first, output, 3), (whole, output, 6), (whole, None, 6)]:
+        journal = job.replay_clinic_posts(spark, data_dir, store)
+        assert_same_rows(journal.select("seq", "applied", "record_id"), expected[:count])
+
+
+def test_an_insert_never_takes_a_stored_id(spark, tmp_path, output):
+    stored = [(2**62 - 1,), (2**62,), (2**63 - 2,)]
+    journal = job.replay_clinic_posts(spark, write_tables(tmp_path, **small_clinic([HIRE, HIRE], stored)), output)
+    assert_same_rows(journal.select("record_id", "errors"), [(2**63 - 1, ""), (None, "ids_exhausted")])
+    assert_same_rows(Store(spark, output).read("employees").where("surname IS NULL").select("id"), stored)
+
+
+def test_a_doctor_who_may_be_deleted_is_sharded_too(spark, monkeypatch, tmp_path, output, lane_sizes):
+    monkeypatch.setattr(lanes, "REQUESTS_PER_SHARD", 50)
+    doctor, delete = {"employee_id": 1}, ("employee_delete", {"employee_id": 1}, None)
+    times = (f"2026-01-05T{hour:02}:{minute:02}" for hour in range(5) for minute in range(60))
+    bookings = [("appointment_save", doctor, {**VISIT, "appointment_datetime": t, "status": "planned"}) for t in times]
+    removals = [("appointment_delete", {**doctor, "appointment_id": key}, None) for key in range(1, 301)]
+    tables = small_clinic([*bookings, delete, *removals[1:], delete, removals[0], delete, bookings[0], delete])
+    journal = job.replay_clinic_posts(spark, write_tables(tmp_path, **tables), output)
+    assert len(lane_sizes) > 10 and max(lane_sizes) < 100
+    deletes = sorted(tuples(journal.where("form = 'employee_delete'"), "seq", "errors"))
+    assert [errors for _, errors in deletes] == ["refused", "refused", "", "id"]
+    assert_replayed(spark, tables, journal, output)
