@@ -12,6 +12,12 @@ from reelcare.plans.parallel import side_by_side
 
 # A table depends only on tables of earlier stages.
 LOAD_STAGES = (("clinic_lookups",), ("employees", "services", "patients"), ("appointments",), (PROCEDURES,))
+_CHILD_COUNTS = {
+    "appointments": "appointment_count",
+    PROCEDURES: "procedure_count",
+    "employees": "employee_count",
+    "services": "service_count",
+}
 
 
 def check_row_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,6 +47,22 @@ def check_procedure_ownership(procedures: DataFrame, appointments: DataFrame) ->
     )
 
 
+def deletable_records(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every patient, service and lookup with the number of rows of each table that point to it, valid or not."""
+    parents = {name: tables[name] for name in ("patients", "services")} | split_lookups(tables["clinic_lookups"])
+    counts = list(_CHILD_COUNTS.values())
+
+    def references(child: str) -> DataFrame:
+        keys = [f"'{parent}', {column}" for column, parent in RULES[child].foreign_keys.items() if parent in parents]
+        return tables[child].selectExpr(f"stack({len(keys)}, {', '.join(keys)}) AS (table_name, id)")
+
+    uses = stack({count: references(child) for child, count in _CHILD_COUNTS.items()}, "counted_as")
+    uses = uses.groupBy("table_name", "id").agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in counts))
+    records = stack({name: rows.select("id") for name, rows in parents.items()}, "table_name")
+    counted = records.join(uses, ["table_name", "id"], "left")
+    return counted.withColumn("deletable", F.coalesce(*counts).isNull()).fillna(0, counts)
+
+
 def mark_served(appointments: DataFrame, new_procedures: DataFrame) -> DataFrame:
     """Mark the appointments of newly recorded procedures done; ``changed`` tells whose status moved."""
     served = new_procedures.select("appointment_id").distinct()

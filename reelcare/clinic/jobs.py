@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.clinic import listings
+from reelcare.clinic import closing, listings, people, revenue
 from reelcare.clinic.cleaning import CLEANED_TABLES, changed_cells, clean_records
 from reelcare.clinic.integrity import enforce_all, mark_served
-from reelcare.clinic.revenue import completion_month
 from reelcare.clinic.rules import PROCEDURES, RULES, split_lookups
 from reelcare.functions.money import total
+from reelcare.operators.changes import delete_rows, rekey_rows
 from reelcare.operators.constraints import REJECTED_ROWS, quarantine
 from reelcare.operators.joins import stack
+from reelcare.plans.scratch import materialize
 from reelcare.sources.formats import TABLE_FORMATS
 from reelcare.sources.store import Output, Store
 from reelcare.sources.tables import read_named_tables, read_table, read_tables
@@ -28,7 +29,7 @@ def clinic_db_init(spark: SparkSession, data_dir: str, output: str | None = None
     kept = {name: result.kept for name, result in results.items()}
     kept["appointments"] = mark_served(kept["appointments"], kept[PROCEDURES]).drop("changed")
     rejected = quarantine({name: result.rejected for name, result in results.items()})
-    store = Store(spark, output)
+    store = Store(spark, output, base=data_dir)
     store.commit({**kept, **split_lookups(kept["clinic_lookups"]), REJECTED_ROWS: rejected})
 
     loaded = {name: store.read(name).selectExpr("id", "true AS loaded") for name in kept}
@@ -37,12 +38,60 @@ def clinic_db_init(spark: SparkSession, data_dir: str, output: str | None = None
     return stack(loaded, "table_name", fill_missing=True).unionByName(refused, allowMissingColumns=True)
 
 
+def clinic_monthly_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the exports, deliver payroll, ledger and revenue reports as CSV, and reconcile every month's money.
+
+    Reports are made from the published tables and checked as read back. The balances are published last, as
+    ``monthly_close``, and only if every month adds up; otherwise the job fails.
+    """
+    output = Store(spark, output).root
+    exported = read_table(spark, data_dir, PROCEDURES)
+    clinic_db_init(spark, data_dir, output)
+    store = Store(spark, output)
+    procedures, employees, services, lookups = store.read_all(PROCEDURES, "employees", "services", "clinic_lookups")
+    reports = {
+        "payroll_by_month": revenue.monthly_payroll(procedures, employees).orderBy("month", "doctor_id"),
+        "service_ledger": listings.service_ledger(procedures, employees, services),
+        "revenue_rollup": revenue.revenue_rollup(procedures, services, lookups),
+    }
+    store.commit({name: Output(rows, "csv") for name, rows in reports.items()})
+    balances = materialize(closing.monthly_balances(exported, store))
+    if unbalanced := closing.unbalanced_months(balances).first():
+        raise ValueError(f"a month does not add up: {unbalanced.asDict()}")
+    store.commit({"monthly_close": balances.select(*closing.BALANCE_COLUMNS)})
+    return store.read("monthly_close")
+
+
+def merge_patient_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge duplicate patient cards into the one with the lowest id, which takes over their whole history.
+
+    Deleted cards are kept in ``merged_patients`` with their ``survivor_id``. Returns every card, appointment
+    and procedure with its patient afterwards, and whether that changed.
+    """
+    store = Store(spark, output, base=data_dir)
+    patients, visits = store.read("patients"), {name: store.read(name) for name in ("appointments", PROCEDURES)}
+    merged = materialize(people.duplicate_cards(patients))
+    store.commit(
+        {
+            "patients": delete_rows(patients, merged),
+            "merged_patients": Output(patients.join(merged.toDF("id", "survivor_id"), "id"), append=True),
+            **{name: rekey_rows(rows, merged, "patient_id") for name, rows in visits.items()},
+        }
+    )
+    before = {"patients": patients.withColumn("patient_id", F.col("id")), **visits}
+    links = stack({name: rows.select("id", "patient_id") for name, rows in before.items()}, "table_name")
+    return links.join(merged.toDF("patient_id", "new_id"), "patient_id", "left").selectExpr(
+        "table_name", "id", "coalesce(new_id, patient_id) AS patient_id", "new_id IS NOT NULL AS changed"
+    )
+
+
 def clean_clinic_records(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
     """Trim text, turn blanks into nulls and fill defaults as of a time; returns every changed cell."""
     tables = read_named_tables(spark, data_dir, CLEANED_TABLES)
-    Store(spark, output).commit({name: clean_records(rows, name, as_of) for name, rows in tables.items()})
+    cleaned = {name: clean_records(rows, name, as_of) for name, rows in tables.items()}
+    Store(spark, output, base=data_dir).commit(cleaned)
     return stack({name: changed_cells(rows, name, as_of) for name, rows in tables.items()}, "table_name")
 
 
@@ -78,7 +127,7 @@ def publish_procedures_by_month(spark: SparkSession, data_dir: str, output: str
     A search by date then skips folders, and a search by doctor skips row groups. Range partitioning
     spreads a busy month or doctor over many files. Returns each folder's figures as read back.
     """
-    procedures = read_table(spark, data_dir, PROCEDURES).select("*", completion_month())
+    procedures = read_table(spark, data_dir, PROCEDURES).select("*", revenue.completion_month())
     laid_out = procedures.orderBy("month", "employee_id", "completion_date", "id")
     store = Store(spark, output)
     store.commit({"procedures_by_month": Output(laid_out, partition_by=("month",))})

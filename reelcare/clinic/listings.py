@@ -15,13 +15,16 @@ from reelcare.operators.numbering import number_rows, number_within
 from reelcare.plans.parallel import all_at_once
 
 
-def only_doctor(rows: DataFrame, doctor_id: int | str | None) -> DataFrame:
-    """The rows with that ``employee_id``, or all for ``None``. An id that is not digits is refused."""
-    if doctor_id is None:
-        return rows
+def doctor_key(doctor_id: int | str) -> Column:
+    """A doctor id as it was typed in; null if it is too large for any doctor. One that is not digits is refused."""
     if not re.fullmatch("[0-9]+", str(doctor_id)):
         raise ValueError(f"a doctor id is written in digits, not {doctor_id!r}")
-    return rows.where(F.col("employee_id") == F.lit(str(doctor_id)).try_cast("bigint"))
+    return F.lit(str(doctor_id)).try_cast("bigint")
+
+
+def only_doctor(rows: DataFrame, doctor_id: int | str | None) -> DataFrame:
+    """The rows with that ``employee_id``, or all for ``None``."""
+    return rows if doctor_id is None else rows.where(F.col("employee_id") == doctor_key(doctor_id))
 
 
 def staff_roster(employees: DataFrame, lookups: DataFrame, status: str | None = None) -> DataFrame:
@@ -36,6 +39,16 @@ def staff_roster(employees: DataFrame, lookups: DataFrame, status: str | None =
     )
 
 
+def doctor_cards(requests: DataFrame, employees: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each ``seq`` and ``employee_id``, whether that doctor has a known specialization, and if so both names."""
+    specializations = split_lookups(lookups)["specializations"].toDF("specialization_id", "specialization_name")
+    cards = employees.join(specializations, "specialization_id").select(
+        F.col("id").alias("employee_id"), full_name().alias("full_name"), "specialization_name"
+    )
+    answered = requests.join(cards, "employee_id", "left")
+    return answered.selectExpr("seq", "employee_id", "full_name IS NOT NULL AS found", *cards.columns[1:])
+
+
 def doctor_schedules(
     appointments: DataFrame,
     employees: DataFrame,

@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcare.functions.names import NAME_PARTS
 from reelcare.functions.text import ascii_lower
 from reelcare.functions.times import month_of
 from reelcare.operators.components import linked_groups
+from reelcare.operators.duplicates import duplicate_rows
 from reelcare.operators.grids import for_each_month
 
 
@@ -38,8 +40,22 @@ def patient_contact_groups(patients: DataFrame) -> DataFrame:
 
     Phones compare by their digits, emails without outer spaces and ASCII case.
     """
-    spelled_alike = patients.select(
-        "id", F.regexp_replace("phone", "[^0-9]", "").alias("phone"), ascii_lower(F.trim("email")).alias("email")
-    )
+    spelled_alike = patients.select("id", _phone_digits().alias("phone"), ascii_lower(F.trim("email")).alias("email"))
     contacts = spelled_alike.unpivot("id", ["phone", "email"], "kind", "contact").where("contact <> ''")
     return linked_groups(patients, contacts, ["kind", "contact"]).withColumnRenamed("id", "patient_id")
+
+
+def duplicate_cards(patients: DataFrame) -> DataFrame:
+    """The ``id`` of each card that repeats an earlier one, and as ``new_id`` the lowest id of its group.
+
+    Cards agree in their names without outer spaces, their birth date and their phone's digits. Only the
+    patronymic may be missing or blank.
+    """
+    names = {part: F.trim(F.coalesce(part, F.lit(""))) for part in NAME_PARTS}
+    identity = {**names, "birth_date": F.col("birth_date"), "phone": _phone_digits()}
+    complete = patients.withColumns(identity).select("id", *identity).where("surname <> '' AND name <> '' AND phone <> ''")
+    return duplicate_rows(complete, list(identity)).where("id <> first_id").selectExpr("id", "first_id AS new_id")
+
+
+def _phone_digits() -> Column:
+    return F.regexp_replace("phone", "[^0-9]", "")

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcare.clinic import cancellations, forecast, forms, integrity, listings, people, prefill, revenue, scheduling
 from reelcare.clinic.rules import PROCEDURES, RULES
 from reelcare.operators.constraints import key_collisions
 from reelcare.operators.joins import stack
 from reelcare.ratings.rules import RULES as RATING_SITE_RULES
+from reelcare.sources.posts import posts_of
 from reelcare.sources.tables import read_named_tables, read_table, read_tables
 
 _PARTIES = ("employees", "patients", "services")
@@ -19,6 +21,16 @@ def staff_roster(spark: SparkSession, data_dir: str, status: str | None = None)
     return listings.staff_roster(*read_tables(spark, data_dir, "employees", "clinic_lookups"), status)
 
 
+def doctor_cards(spark: SparkSession, data_dir: str, doctor_id: str | None = None) -> DataFrame:
+    """The card of each doctor whose deletion is requested, or just that of ``doctor_id``, with a null seq."""
+    if doctor_id is None:
+        requests = posts_of(read_table(spark, data_dir, "form_posts"), "employee_delete", ["employee_id"])
+    else:
+        asked = F.lit(None).cast("bigint").alias("seq"), listings.doctor_key(doctor_id).alias("employee_id")
+        requests = spark.range(1, numPartitions=1).select(*asked)
+    return listings.doctor_cards(requests, *read_tables(spark, data_dir, "employees", "clinic_lookups"))
+
+
 def doctor_schedules(spark: SparkSession, data_dir: str, doctor_id: str | None = None) -> DataFrame:
     """The schedule of one doctor or of all, oldest booking first."""
     return listings.doctor_schedules(*read_tables(spark, data_dir, "appointments", *_PARTIES), doctor_id)
@@ -89,6 +101,12 @@ def doctor_free_slots(spark: SparkSession, data_dir: str, min_minutes: int = 15)
     return scheduling.doctor_free_slots(*read_tables(spark, data_dir, "appointments", "services"), min_minutes)
 
 
+def doctor_working_hours(spark: SparkSession, data_dir: str, doctor_id: str | None = None) -> DataFrame:
+    """The working hours per day of one doctor or of all: when booked work starts and ends, and how long it takes."""
+    appointments, services = read_tables(spark, data_dir, "appointments", "services")
+    return scheduling.doctor_working_hours(listings.only_doctor(appointments, doctor_id), services)
+
+
 def resolve_booking_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bookings stand when doctors' availability is enforced first come, first served."""
     return scheduling.resolve_booking_overlaps(*read_tables(spark, data_dir, "appointments", "services"))
@@ -121,6 +139,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_foreign_keys(read_named_tables(spark, data_dir, RULES))
 
 
+def deletable_clinic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which patients, services, specializations and categories could be deleted, and what still refers to each."""
+    return integrity.deletable_records(read_named_tables(spark, data_dir, RULES))
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All services, lookups and rating-site users that share a natural key which must be unique."""
     rules = {**RULES, **RATING_SITE_RULES}

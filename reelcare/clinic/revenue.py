@@ -41,6 +41,13 @@ def payroll(procedures: DataFrame, employees: DataFrame, first: date, last: date
     )
 
 
+def monthly_payroll(procedures: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each known doctor's procedures, revenue and salary in every month in which they worked."""
+    earned = takings(procedures, F.col("employee_id").alias("doctor_id"), completion_month())
+    doctors = employees.selectExpr("id AS doctor_id", "salary_percentage")
+    return earned.join(doctors, "doctor_id").select(*earned.columns, salary())
+
+
 def doctor_month_grid(employees: DataFrame, procedures: DataFrame, first: date, last: date) -> DataFrame:
     """Every doctor in every month of the period, with revenue and its running total within the year."""
     in_period = procedures.where(time_between(F.col("completion_date"), first, last))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcare.clinic.rules import CANCELLED, DONE, IS_LIVE, SLOT
 from reelcare.functions.times import add_minutes, moment, month_of
-from reelcare.operators.intervals import first_come_first_served, gaps_within_days, overlapping_pairs
+from reelcare.operators.intervals import daily_cover, first_come_first_served, gaps_within_days, overlapping_pairs
 from reelcare.operators.joins import flag_match
 
 OUTCOMES = ("cancelled", "served", "missed", "upcoming")
@@ -35,6 +35,12 @@ def doctor_free_slots(appointments: DataFrame, services: DataFrame, min_minutes:
     return gaps.where(long_enough).toDF("employee_id", "free_from", "free_until")
 
 
+def doctor_working_hours(appointments: DataFrame, services: DataFrame) -> DataFrame:
+    """Per doctor and day: when booked work starts and ends, the bookings, and the minutes that they cover."""
+    days = daily_cover(booked_time(appointments, services))
+    return days.toDF("employee_id", "work_date", "work_from", "work_until", "booking_count", "busy_minutes")
+
+
 def resolve_booking_overlaps(appointments: DataFrame, services: DataFrame) -> DataFrame:
     """Which live bookings stand if each, in id order, must fit around those accepted before it."""
     return first_come_first_served(booked_time(appointments, services)).withColumnRenamed("owner", "employee_id")

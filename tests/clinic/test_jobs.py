@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,3 +119,30 @@ def test_procedures_are_laid_out_by_month_doctor_and_time_and_fully_refreshed(sp
 
     smaller = write_tables(tmp_path / "smaller", **{PROCEDURES: [{"id": 1, "completion_date": datetime(2031, 5, 6)}]})
     assert tuples(jobs.publish_procedures_by_month(spark, smaller, output)) == [(date(2031, 5, 1), 1, 0, 0)]
+
+
+def test_a_month_is_closed_only_if_the_written_reports_add_up(spark, messy_dir, output):
+    payroll = revenue.monthly_payroll
+    with patch.object(revenue, "monthly_payroll", lambda *tables: payroll(*tables).limit(1)):
+        with pytest.raises(ValueError, match="does not add up"):
+            jobs.clinic_monthly_close(spark, messy_dir, output)
+    assert not Store(spark, output).has("monthly_close")
+    salaries = sum(paid for (paid,) in tuples(jobs.clinic_monthly_close(spark, messy_dir, output), "salaries"))
+    assert 0 < salaries == sum(Decimal(row["salary"]) for row in delivered_csv(Store(spark, output), "payroll_by_month"))
+
+
+def test_duplicate_cards_are_merged_once_and_no_history_is_lost(spark, tmp_path, output):
+    """The people and their phone numbers are made up."""
+    born = date(1980, 1, 1)
+    cards = [(3, "Bell", "Ann", None, "+0 (12) 34", "a@example.org", born), (5, " Bell", "Ann ", " ", "01234", None, born)]
+    cards += [(6, "bell", "Ann", None, "01234", None, born), *((key, "Bell", "Ann", None, "-", None, born) for key in (7, 8))]
+    visits = {"appointments": [(1, 5), (2, 6), (3, None), (4, 99)], PROCEDURES: [{"id": 1, "patient_id": 5, "notes": "x"}]}
+    data_dir = write_tables(tmp_path / "data", patients=cards, **visits)
+    changed = jobs.merge_patient_cards(spark, data_dir, output).where("changed").drop("changed")
+    assert_same_rows(changed, [("patients", 5, 3), ("appointments", 1, 3), (PROCEDURES, 1, 3)])
+    assert jobs.merge_patient_cards(spark, data_dir, output).where("changed").isEmpty()
+    store = Store(spark, output)
+    assert_same_rows(store.read("patients"), frame("patients", cards[:1] + cards[2:]))
+    assert_same_rows(store.read("merged_patients"), [(*cards[1], None, 3)])
+    assert_same_rows(store.read("appointments"), frame("appointments", [(1, 3), *visits["appointments"][1:]]))
+    assert_same_rows(store.read(PROCEDURES).select("patient_id", "notes"), [(3, "x")])
