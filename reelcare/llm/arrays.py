@@ -8,6 +8,7 @@ import zstandard
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 KEY_BITS = 63
+_CACHED_VALUES = 1 << 15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -60,17 +61,48 @@ def sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, a bijection of 64-bit values that spreads every bit over all others."""
     mixed = values.astype(np.uint64)
-    mixed ^= mixed >> 30
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> 27
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> 31
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        part = mixed[start : start + _CACHED_VALUES]
+        part ^= part >> 30
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> 27
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> 31
     return mixed
 
 
 def to_keys(values: np.ndarray) -> np.ndarray:
     """Evenly spread, non-negative 63-bit keys for 64-bit values."""
-    return (scramble(values) >> 1).view(np.int64)
+    keys = scramble(values)
+    keys >>= 1
+    return keys.view(np.int64)
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ascending order, and the stable permutation that sorts them.
+
+    Sorting numbers is several times faster than sorting indexes, so each key lends its low bits to its index.
+    Few hashes agree in all the other bits, and those are put right afterwards.
+    """
+    index_bits = len(keys).bit_length()
+    order = keys & -(1 << index_bits)
+    order |= np.arange(len(keys), dtype=np.int32)
+    order.sort()
+    order &= (1 << index_bits) - 1
+    ascending = keys[order]
+    for prefix in set((ascending[1:][ascending[1:] < ascending[:-1]] >> index_bits << index_bits).tolist()):
+        run = slice(*np.searchsorted(ascending, [prefix - 1, prefix + (1 << index_bits) - 1], side="right"))
+        within = np.argsort(ascending[run], kind="stable")
+        ascending[run], order[run] = ascending[run][within], order[run][within]
+    return ascending, order
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the index of each given key among them."""
+    ascending, order = sort_keys(keys)
+    heads, index = run_heads(ascending), np.empty(len(keys), dtype=np.int32)
+    index[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return ascending[heads], index
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.llm.arrays import ODD_MULTIPLIER, offsets_of, owners_of, ranges, run_heads, to_keys
+from reelcare.llm.arrays import ODD_MULTIPLIER, distinct_keys, offsets_of, ranges, run_heads, to_keys
 from reelcare.llm.blocks import Messages, carried_columns, join_blocks, map_blocks, total_size, write_blocks
 from reelcare.llm.identity import KEY, key_columns, keyed
 from reelcare.llm.skip_join import similar_sets
@@ -112,8 +112,9 @@ def _shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[Da
 def _distinct_shingles(content: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's sorted shingle keys, and its distinct pairs of document and index of such a key."""
     hashes, counts = _shingle_hashes(content, width)
-    keys, pairs = np.unique(hashes, return_inverse=True)
-    pairs |= owners_of(counts) << 32
+    keys, shingle = distinct_keys(hashes)
+    pairs = np.repeat(np.arange(len(counts)) << 32, counts)
+    pairs |= shingle
     pairs.sort()
     pairs = pairs[run_heads(pairs)]
     return keys, (pairs >> 32).astype(np.int32), pairs.astype(np.int32)

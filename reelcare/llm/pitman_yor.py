@@ -12,13 +12,13 @@ seating of the bigrams that it must score. Words and bigrams are known by 63-bit
 """
 
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.llm.arrays import ODD_MULTIPLIER, offsets_of, pack, ranges, sum_by, to_keys, unpack
+from reelcare.llm.arrays import ODD_MULTIPLIER, distinct_keys, offsets_of, pack, ranges, sum_by, to_keys, unpack
 from reelcare.llm.blocks import Messages, carried_columns, join_blocks, map_blocks, total_size, write_blocks
 from reelcare.llm.seating import draw_tables
 from reelcare.llm.tally import QUESTIONS, Columns, Tally, grand_totals, read_answers, tally_for
@@ -28,6 +28,8 @@ from reelcare.plans.scratch import materialize, release, transient_shuffles
 UNIGRAM_SMOOTHING = 0.1
 # Gamma weights travel as whole steps of their logarithm.
 _LEAST_WEIGHT, _STEPS_PER_NAT = 1e-9, 32
+# Blocks need a sweep's seating if it is a sample, and its weights if another sweep follows.
+_SEATING, _WEIGHTS, _SEATING_AND_WEIGHTS = slice(3), slice(3, None), slice(None)
 
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
@@ -71,9 +73,9 @@ def score_documents(
         words = materialize(tally.answer(asked, finish=lambda _, totals: [totals[0], np.sign(totals[0])]))
         train_tokens, vocabulary_size = grand_totals(words, 2)
 
-        chain = [_run_sweep(menus, tally, Sweep(discount, strength, vocabulary_size, seed), None)]
-        for _ in range(burn_in + samples):
-            chain.append(_run_sweep(menus, tally, *chain[-1]))
+        chain = [_run_sweep(menus, tally, Sweep(discount, strength, vocabulary_size, seed), None, _WEIGHTS)]
+        for sent in [_WEIGHTS] * burn_in + [_SEATING_AND_WEIGHTS] * (samples - 1) + [_SEATING]:
+            chain.append(_run_sweep(menus, tally, *chain[-1], sent))
             if len(chain) > samples + 1:
                 release(chain.pop(0)[1])
         release(menus)
@@ -84,16 +86,6 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-class WordStates(NamedTuple):
-    """What a sweep leaves for each word: its seating in the parent, its own restaurant's tables, and weights."""
-
-    parent_customers: np.ndarray
-    parent_tables: np.ndarray
-    tables: np.ndarray
-    dish_weight: np.ndarray
-    restaurant_weight: np.ndarray
-
-
 @dataclass(frozen=True)
 class Sweep:
     """The model's parameters, and the totals of the parent restaurant after the sweep with this ``number``."""
@@ -110,24 +102,24 @@ class Sweep:
     def topic(self) -> str:
         return f"sweep {self.number}"
 
-    def states(self, messages: Messages) -> WordStates:
-        """The states of a block's words after this sweep."""
-        return WordStates(*read_answers(messages[self.topic], len(WordStates._fields))[:-1])
+    def seating(self, messages: Messages) -> Columns:
+        """For a block's words after a sampled sweep: customers and tables in the parent, and their restaurant's tables."""
+        return read_answers(messages[self.topic], 3)[:3]
 
     def parent_probability(self, seated: np.ndarray) -> np.ndarray:
         """The parent's probability of dishes whose tables weigh ``seated``."""
         unseated = (self.strength + self.discount * self.parent_tables) / (self.vocabulary_size + 1)
         return (seated + unseated) / (self.strength + self.parent_customers)
 
-    def reseat(self, states: WordStates, words: np.ndarray, pairs: Columns, customers: np.ndarray) -> np.ndarray:
+    def reseat(self, messages: Messages, words: np.ndarray, pairs: Columns, customers: np.ndarray) -> np.ndarray:
         """The next sweep's tables for bigrams, given as indexes of their context and dish in ``words``."""
-        context, dish = pairs
-        opening = self.discount * _from_steps(states.restaurant_weight)
-        weights = opening[context] * self.parent_probability(_from_steps(states.dish_weight))[dish]
+        (context, dish), (*_, dish_weight, restaurant_weight, _) = pairs, read_answers(messages[self.topic], 2)
+        opening = self.discount * _from_steps(restaurant_weight)
+        weights = opening[context] * self.parent_probability(_from_steps(dish_weight))[dish]
         return draw_tables(customers, weights, self.discount, _bigram_keys(words, context, dish), self.seed, self.number)
 
     def reseat_parent(self, shard: int, totals: Columns) -> Columns:
-        """The next sweep's states for a shard of words, from the tables that serve each and that each holds."""
+        """The next sweep's seating and weights for a shard of words, from the tables that serve each and that each holds."""
         customers, tables = totals
         shape = self.strength / self.discount
         opening = np.random.default_rng([self.seed, self.number]).gamma(shape + max(self.parent_tables, self.vocabulary_size))
@@ -138,7 +130,9 @@ class Sweep:
         return [customers, parent_tables, tables, _to_steps(dish_weight), _to_steps(restaurant_weight)]
 
 
-def _run_sweep(menus: DataFrame, tally: Tally, last: Sweep, states: DataFrame | None) -> tuple[Sweep, DataFrame]:
+def _run_sweep(
+    menus: DataFrame, tally: Tally, last: Sweep, states: DataFrame | None, sent: slice
+) -> tuple[Sweep, DataFrame]:
     """The sweep after ``last`` and its word states. The first seats ``c`` customers at ``c ** discount`` tables."""
 
     def reseat(menu: dict, messages: Messages | None = None) -> dict:
@@ -147,7 +141,7 @@ def _run_sweep(menus: DataFrame, tally: Tally, last: Sweep, states: DataFrame |
         if messages is None:
             tables = np.floor(customers**last.discount)
         else:
-            tables = last.reseat(last.states(messages), words, [context, dish], customers)
+            tables = last.reseat(messages, words, [context, dish], customers)
         serving, held = serving + sum_by(dish, tables, len(words)), held + sum_by(context, tables, len(words))
         return tally.ask(menu["block"], words, serving, held)
 
@@ -155,7 +149,7 @@ def _run_sweep(menus: DataFrame, tally: Tally, last: Sweep, states: DataFrame |
         asked = map_blocks(menus, reseat, QUESTIONS)
     else:
         asked = join_blocks(menus, {last.topic: states}, reseat, QUESTIONS)
-    answers = materialize(tally.answer(asked, (np.add, np.add), last.reseat_parent))
+    answers = materialize(tally.answer(asked, (np.add, np.add), last.reseat_parent, sent))
     customers, tables = grand_totals(answers, 2)
     return replace(last, number=last.number + 1, parent_customers=customers, parent_tables=tables), answers
 
@@ -169,7 +163,7 @@ class _Bigrams:
         stream = np.zeros(self.starts[-1] + 1, dtype=np.int32)
         stream[ranges(self.starts[:-1] + 1, lengths)] = tokens + 1
         del tokens
-        self.keys, self.of_token = np.unique(_bigram_keys(self.words, stream[:-1], stream[1:]), return_inverse=True)
+        self.keys, self.of_token = distinct_keys(_bigram_keys(self.words, stream[:-1], stream[1:]))
         self.context, self.dish = np.empty((2, len(self.keys)), dtype=np.int32)
         self.context[self.of_token], self.dish[self.of_token] = stream[:-1], stream[1:]
 
@@ -207,15 +201,16 @@ def _score(block: dict, messages: Messages, sweeps: list[Sweep], train_tokens: i
     context, dish = bigrams.context, bigrams.dish
     # Every token is followed by one other, so a word's count is also the size of its restaurant.
     (customers, _), (counts, _) = read_answers(messages["bigrams"], 1), read_answers(messages["words"], 2)[::2]
-    several, tables = np.flatnonzero(customers > 1), np.minimum(customers, 1)
-    mass, states = np.zeros(len(customers)), sweeps[0].states(messages)
-    for last, sweep in zip(sweeps, sweeps[1:]):
-        tables[several] = last.reseat(states, bigrams.words, [context[several], dish[several]], customers[several])
-        states = sweep.states(messages)
-        in_parent = sweep.parent_probability(states.parent_customers - sweep.discount * states.parent_tables)
-        mass += customers - sweep.discount * tables
-        mass += (sweep.strength + sweep.discount * states.tables)[context] * in_parent[dish]
-    mass /= ((len(sweeps) - 1) * (sweeps[0].strength + counts))[context]
+    several, mass = np.flatnonzero(customers > 1), np.zeros(len(customers))
+    pairs, seated, tables = [context[several], dish[several]], customers[several], []
+    for last, sweep in pairwise(sweeps):
+        tables.append(last.reseat(messages, bigrams.words, pairs, seated))
+        parent_customers, parent_tables, own_tables = sweep.seating(messages)
+        in_parent = sweep.parent_probability(parent_customers - sweep.discount * parent_tables)
+        mass += ((sweep.strength + sweep.discount * own_tables) / (len(sweeps) - 1))[context] * in_parent[dish]
+    mass[customers == 1] += 1 - sweeps[0].discount
+    mass[several] += seated - sweeps[0].discount * np.mean(tables, axis=0)
+    mass /= (sweeps[0].strength + counts)[context]
     unigram = (counts + UNIGRAM_SMOOTHING) / (train_tokens + UNIGRAM_SMOOTHING * (sweeps[0].vocabulary_size + 1))
     return {
         **carried_columns(block),

@@ -5,13 +5,17 @@ proportional to ``S(c, t) * w ** t``, where the generalised Stirling number ``S`
 Predictions depend on a seating only through ``t``.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from reelcare.llm.arrays import scramble
 
 # Stirling numbers are tabulated up to this many customers. Larger dishes use the distribution's normal limit.
 TABULATED = 128
-_CELLS_AT_ONCE = 1 << 16
+_DISHES_AT_ONCE = 2_048
+# Log odds below this add nothing to a sum that includes 1, and would be slow to exponentiate.
+_NEGLIGIBLE = -40
 
 
 def uniforms(keys: np.ndarray, *salts: int) -> np.ndarray:
@@ -22,14 +26,18 @@ def uniforms(keys: np.ndarray, *salts: int) -> np.ndarray:
 
 def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray, *salts: int) -> np.ndarray:
     """Draw the number of tables of each dish. The same key and salts give the same draw."""
-    tables, stirling = np.minimum(customers, 1), _log_stirling(discount)
+    tables, stirling = np.minimum(customers, 1), _log_stirling(discount).astype(np.float32)
     for width in 2 ** np.arange(1, TABULATED.bit_length()):
         alike = np.flatnonzero((customers > width // 2) & (customers <= width))
-        for dishes in np.array_split(alike, len(alike) * width // _CELLS_AT_ONCE + 1):
-            odds = stirling[1 : width + 1].take(customers[dishes], axis=1)
-            odds += np.arange(width)[:, None] * np.log(weights[dishes])
-            reached = np.cumsum(np.exp(odds - odds.max(axis=0)), axis=0)
-            tables[dishes] = 1 + (reached < uniforms(keys[dishes], *salts) * reached[-1]).sum(axis=0)
+        for dishes in np.array_split(alike, len(alike) // _DISHES_AT_ONCE + 1):
+            odds = stirling[1 : width + 1].take(customers[dishes], axis=1, mode="clip")
+            odds += np.arange(width, dtype=np.float32)[:, None] * np.log(weights[dishes], dtype=np.float32)
+            odds -= odds.max(axis=0)
+            reached = np.exp(np.maximum(odds, _NEGLIGIBLE, out=odds), out=odds)
+            for fewer, more in pairwise(reached):
+                more += fewer
+            drawn = uniforms(keys[dishes], *salts).astype(np.float32) * reached[-1]
+            tables[dishes] += (reached < drawn).sum(axis=0, dtype=np.uint8)
 
     large = np.flatnonzero(customers > TABULATED)
     mean, variance = _moments(customers[large], weights[large], discount)

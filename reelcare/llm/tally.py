@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.llm.arrays import KEY_BITS, offsets_of, pack, run_heads, unpack
+from reelcare.llm.arrays import KEY_BITS, offsets_of, pack, run_heads, sort_keys, unpack
 from reelcare.plans.sizing import shuffle_width
 
 KEYS_PER_SHARD = 1 << 20
@@ -45,18 +45,20 @@ class Tally:
         questions: DataFrame,
         combine: Sequence[np.ufunc] = (np.add,),
         finish: Callable[[int, Columns], Columns] = lambda shard, totals: totals,
+        sent: slice = slice(None),
     ) -> DataFrame:
         """Combine each column of values by key and address the results to the blocks that asked.
 
         ``finish`` may derive other columns from a shard's totals, which it gets in the order of their keys.
+        All of its columns count for ``grand_totals``, but blocks get only those ``sent``.
         """
 
-        def settle(asked: pa.Table) -> pa.Table:
-            merged = _Merged(asked)
-            totals = finish(asked["shard"][0].as_py(), merged.totals(combine))
-            return merged.answers(totals, np.ones(len(merged.keys), dtype=bool))
+        def route(asked: DataFrame, bits: int, columns: slice) -> DataFrame:
+            def settle(held: pa.Table) -> pa.Table:
+                merged = _Merged(held)
+                totals = finish(held["shard"][0].as_py(), merged.totals(combine))
+                return merged.answers(totals, np.ones(len(merged.keys), dtype=bool), columns)
 
-        def route(asked: DataFrame, bits: int) -> DataFrame:
             if bits >= self.bits:
                 return asked.groupBy("shard").applyInArrow(settle, ANSWERS)
             finer, relays = min(self.bits, bits + self.hop_bits), 1 << (self.bits - bits)
@@ -67,14 +69,14 @@ class Tally:
 
             def pass_back(held: pa.Table, answered: pa.Table) -> pa.Table:
                 *totals, owned = read_answers(answered.to_pylist(), 0)
-                return _Merged(held).answers(totals, owned)
+                return _Merged(held).answers(totals, owned, columns)
 
             relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
             by_relay = asked.withColumn("relay", relay).groupBy(F.col("relay"))
-            onward = route(by_relay.applyInArrow(pass_on, QUESTIONS), finer)
+            onward = route(by_relay.applyInArrow(pass_on, QUESTIONS), finer, slice(None))
             return by_relay.cogroup(onward.groupBy(F.col("block"))).applyInArrow(pass_back, ANSWERS)
 
-        return route(questions, self.hop_bits)
+        return route(questions, self.hop_bits, sent)
 
 
 def tally_for(spark: SparkSession, keys: int) -> Tally:
@@ -116,22 +118,20 @@ class _Merged:
         self.rows = sorted(asked.to_pylist(), key=lambda row: (hash((row["shard"], row["block"], 0)), row["block"]))
         gaps, *self.values = zip(*(unpack(row.pop("payload")) for row in self.rows))
         self.offsets = offsets_of([len(part) for part in gaps])
-        keys = np.concatenate([np.cumsum(part) for part in gaps])
-        self.order = np.argsort(keys)
-        self.starts = np.flatnonzero(run_heads(keys[self.order]))
-        self.keys = keys[self.order[self.starts]]
+        ascending, self.order = sort_keys(np.concatenate([np.cumsum(part) for part in gaps]))
+        self.starts = np.flatnonzero(run_heads(ascending))
+        self.keys = ascending[self.starts]
 
     def totals(self, combine: Sequence[np.ufunc]) -> Columns:
         columns = (np.concatenate(parts)[self.order] for parts in self.values)
         return [function.reduceat(column, self.starts) for function, column in zip(combine, columns, strict=True)]
 
-    def answers(self, totals: Columns, owned: np.ndarray) -> pa.Table:
+    def answers(self, totals: Columns, owned: np.ndarray, sent: slice) -> pa.Table:
         key_of, owns = np.empty_like(self.order), np.zeros(len(self.order), dtype=bool)
         key_of[self.order] = np.repeat(np.arange(len(self.keys)), np.diff(self.starts, append=len(self.order)))
-        owns[np.minimum.reduceat(self.order, self.starts)[owned]] = True
-        rows = []
+        owns[self.order[self.starts[owned]]] = True
+        rows, sums = [], [int(column.sum(where=owned)) for column in totals]
         for row, (start, end) in zip(self.rows, pairwise(self.offsets)):
-            columns, mine = [column[key_of[start:end]] for column in totals], owns[start:end]
-            sums = [int(column @ mine) for column in columns]
-            rows.append({"block": row["block"], "shard": row["shard"], "payload": pack(*columns, mine), "sums": sums})
+            payload = pack(*(column[key_of[start:end]] for column in totals[sent]), owns[start:end])
+            rows.append({"block": row["block"], "shard": row["shard"], "payload": payload, "sums": None if rows else sums})
         return pa.Table.from_pylist(rows)

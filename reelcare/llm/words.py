@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelcare.llm.arrays import hash_spans, pack, true_runs, unpack
+from reelcare.llm.arrays import distinct_keys, hash_spans, pack, true_runs, unpack
 from reelcare.llm.blocks import slices
 
 
@@ -30,7 +30,7 @@ def encode_words(texts: pa.Array) -> tuple[int, bytes]:
         keys.append(hash_spans(lower_ascii(data), starts, ends))
         lengths.append(np.diff(np.searchsorted(starts, offsets)))
     encoded = pa.array(np.concatenate(keys)).dictionary_encode()
-    vocabulary, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    vocabulary, rank = distinct_keys(encoded.dictionary.to_numpy())
     return len(encoded), pack(np.diff(vocabulary, prepend=0), rank[encoded.indices.to_numpy()], np.concatenate(lengths))
 
 
