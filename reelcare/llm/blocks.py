@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from reelcare.operators.joins import stack
 from reelcare.plans.scratch import materialize
+from reelcare.session import session_settings
 
-BLOCK_BYTES = 12 << 20
+BLOCK_DOCUMENTS = 100_000
 # Byte-by-byte array work goes in slices that stay in the processor's cache.
 SLICE_BYTES = 256 << 10
 
@@ -50,24 +51,30 @@ def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
-def write_blocks(docs: DataFrame, carried: list[Column], encode: Callable[[pa.Array], tuple[int, bytes]]) -> DataFrame:
+def write_blocks(
+    docs: DataFrame, carried: list[Column], encode: Callable[[pa.Array], tuple[int, bytes]], block_bytes: int
+) -> DataFrame:
     """Store the documents as blocks: ``block``, the ``carried`` columns as ``docs``, ``size`` and ``content``.
 
-    ``encode`` gives the last two for a block's texts. As the blocks are written to the shared folder, every
-    later step and every retry sees the same ones, in whatever order the input arrives.
+    ``encode`` gives the last two for about ``block_bytes`` of text. As the blocks are written to the shared
+    folder, every later step and every retry sees the same ones, in whatever order the input arrives.
     """
     rows = docs.select(F.struct(*carried).alias("doc"), utf8().alias("text"))
-    limit = BLOCK_BYTES
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in even_cuts(flat_bytes(batch["text"])[1], limit):
-                size, content = encode(batch["text"][first:last])
-                members = pa.ListArray.from_arrays([0, last - first], batch["doc"][first:last])
-                yield pa.record_batch({"docs": members, "size": [size], "content": [content]})
+            size, content = encode(batch["text"])
+            members = pa.ListArray.from_arrays([0, len(batch)], batch["doc"])
+            yield pa.record_batch({"docs": members, "size": [size], "content": [content]})
 
     schema = f"docs array<{rows.schema['doc'].dataType.simpleString()}>, size bigint, content binary"
-    return materialize(rows.mapInArrow(encode_batches, schema).withColumn("block", F.monotonically_increasing_id()))
+    blocks = rows.mapInArrow(encode_batches, schema).withColumn("block", F.monotonically_increasing_id())
+    batch_limits = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCK_DOCUMENTS),
+    }
+    with session_settings(docs.sparkSession, batch_limits):
+        return materialize(blocks)
 
 
 def total_size(blocks: DataFrame) -> int:

@@ -30,6 +30,7 @@ from reelcare.operators.joins import join_derived
 from reelcare.operators.numbering import first_per_group
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 
+BLOCK_BYTES = 4 << 20
 # A tile holds about this many shingles, and counts every set as at least the second number.
 TILE_SHINGLES = 1 << 19
 LEAST_SET_WEIGHT = 1 << 12
@@ -88,7 +89,8 @@ def _shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[Da
     """All rows with their ``set_id``, and the distinct sets that share enough shingles to have a partner."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent from 1 to 100")
-    blocks = write_blocks(docs, [F.col("doc_id").cast("bigint").alias("doc_id"), *key_columns()], encode_words)
+    carried = [F.col("doc_id").cast("bigint").alias("doc_id"), *key_columns()]
+    blocks = write_blocks(docs, carried, encode_words, BLOCK_BYTES)
     tally = tally_for(docs.sparkSession, total_size(blocks))
 
     def count(block: dict) -> dict:

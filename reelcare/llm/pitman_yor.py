@@ -25,6 +25,8 @@ from reelcare.llm.tally import QUESTIONS, Columns, Tally, grand_totals, read_ans
 from reelcare.llm.words import decode_words, encode_words
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 
+# Every sweep exchanges each block's vocabulary, so blocks are as large as a task can comfortably hold.
+BLOCK_BYTES = 12 << 20
 UNIGRAM_SMOOTHING = 0.1
 # Gamma weights travel as whole steps of their logarithm.
 _LEAST_WEIGHT, _STEPS_PER_NAT = 1e-9, 32
@@ -62,7 +64,7 @@ def score_documents(
     held_out = F.lit(False) if training is None else ~training.eqNullSafe(True)
     with transient_shuffles(spark):
         carried = [F.col("doc_id").cast("bigint").alias("doc_id"), held_out.alias("held_out")]
-        blocks = write_blocks(docs, carried, encode_words)
+        blocks = write_blocks(docs, carried, encode_words, BLOCK_BYTES)
         bigram_tally = tally_for(spark, total_size(blocks))
         asked = map_blocks(blocks, lambda block: _count_bigrams(block, bigram_tally), QUESTIONS)
         bigrams = materialize(bigram_tally.answer(asked))

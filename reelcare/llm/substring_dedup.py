@@ -49,6 +49,7 @@ from reelcare.llm.tally import QUESTIONS, Columns, Tally, grand_totals, read_ans
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 from reelcare.plans.sizing import shuffle_width
 
+BLOCK_BYTES = 8 << 20
 # A home is this many bytes of a block. With the limit on an anchor's occurrences, that bounds what a home receives.
 HOME_BYTES = 4096
 CROWD = 256
@@ -70,7 +71,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 200) -> DataFrame:
     spark = docs.sparkSession
     carried = [F.col("doc_id").cast("bigint").alias("doc_id"), F.length(utf8()).cast("bigint").alias("n_bytes")]
     with transient_shuffles(spark):
-        blocks = write_blocks(docs, carried, _compress)
+        blocks = write_blocks(docs, carried, _compress, BLOCK_BYTES)
         anchor_tally = tally_for(spark, 4 * total_size(blocks) // length)
         asked = map_blocks(blocks, lambda block: _count_anchors(block, anchor_tally, length), QUESTIONS)
         anchors = materialize(anchor_tally.answer(asked, (np.add, np.add, np.minimum), _judge_anchors))

@@ -7,7 +7,7 @@ from reelcare.llm import blocks, tally
 
 @pytest.fixture
 def many_blocks(monkeypatch, everything_is_large):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(blocks, "BLOCK_DOCUMENTS", 7)
     monkeypatch.setattr(blocks, "SLICE_BYTES", 700)
 
 
