@@ -17,7 +17,6 @@ from reelcare.llm.arrays import offsets_of, owners_of, ranges
 from reelcare.llm.blocks import flat_bytes, utf8
 from reelcare.llm.gru import PADDING, Weights, initial_weights, label_positions, train
 from reelcare.llm.words import lower_ascii
-from reelcare.operators.numbering import top_per_group
 
 UNDETERMINED = "und"
 WINDOW = 128
@@ -34,33 +33,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame,
-    *,
-    sample_rows: int = 16_000,
-    rows_per_language: int = 1_000,
-    hidden: int = 16,
-    steps: int = 200,
-    seed: int = 0,
+    docs: DataFrame, *, sample_rows: int = 8_000, hidden: int = 16, steps: int = 200, seed: int = 0
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
-    The sample takes an excerpt of at most ``rows_per_language`` rows of each language and ``sample_rows`` in
-    all, chosen by a hash of the text, so the model depends neither on row order nor on partitioning.
+    The sample is an excerpt from each of at most ``sample_rows`` rows, about equally many of every language.
+    They are chosen by a hash of the text, so the model depends neither on row order nor on partitioning.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string").alias("lang"),
-        F.substring("text", start, EXCERPT_CHARS).cast("binary").alias("excerpt"),
-        draw.alias("draw"),
-    )
-    sample = top_per_group(labelled, ["lang"], ["draw"], rows_per_language).orderBy("row_no", "lang").take(sample_rows)
+    sample = _sample(docs, sample_rows, seed)
     if not sample:
         return LanguageModel((UNDETERMINED,), None)
-    languages, labels = np.unique(np.array([row.lang for row in sample], dtype=object), return_inverse=True)
+    languages, labels = np.unique(np.array([row["lang"] for row in sample], dtype=object), return_inverse=True)
     random = np.random.default_rng(seed)
     weights = initial_weights(hidden, len(languages), random)
-    train(weights, _training_batches([row.excerpt for row in sample], labels, random), steps)
+    train(weights, _training_batches([row["excerpt"] for row in sample], labels, random), steps)
     return LanguageModel(tuple(languages), weights)
 
 
@@ -82,6 +68,18 @@ def keep_identified(
     return docs.where(verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score))
 
 
+def _sample(docs: DataFrame, rows: int, seed: int) -> list[dict]:
+    """``lang`` and ``excerpt``. A row's ``place`` is uniform from 0 to its language's size, and the lowest are taken."""
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), "text").where("lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows)
+    draw = F.xxhash64("text", F.lit(seed))
+    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
+    placed = labelled.join(F.broadcast(sizes), "lang").withColumn("place", (draw / 2.0**64 + 0.5) * F.col("count"))
+    excerpt = F.substring("text", start, EXCERPT_CHARS).cast("binary").alias("excerpt")
+    likely = placed.where((F.col("place") < rows) & _has_letter()).select("place", "lang", excerpt).distinct()
+    return likely.orderBy(*likely.columns).limit(rows).toArrow().select(["lang", "excerpt"]).to_pylist()
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
