@@ -69,7 +69,8 @@ class DualTreeSearch:
         self.query_tree, self.tree = CoverTree(queries), CoverTree(candidates)
         reach = math.prod(tree.centre_norm[0] + tree.radius[0] for tree in (self.query_tree, self.tree))
         # Doubles are much faster, and exact as long as no sum can exceed their 53 bits.
-        self.queries, self.candidates = (self.query_tree.vectors, self.tree.vectors) if reach < 2**52 else (queries, candidates)
+        number_type = np.float64 if reach < 2**52 else np.int64
+        self.queries, self.candidates = queries.astype(number_type), candidates.astype(number_type)
         self.best_scores, self.best_ids = np.full((2, len(queries), k), NO_SCORE)
         self.floor = np.full(len(queries), NO_SCORE)
 
@@ -121,5 +122,6 @@ class DualTreeSearch:
         scores = np.hstack([self.best_scores[queries], scores[:, contenders]])
         ids = np.hstack([self.best_ids[queries], np.tile(self.ids[points[contenders]], (len(queries), 1))])
         best = np.lexsort((ids, -scores))[:, : self.k]
-        self.best_scores[queries], self.best_ids[queries] = (np.take_along_axis(part, best, 1) for part in (scores, ids))
+        self.best_scores[queries] = np.take_along_axis(scores, best, axis=1)
+        self.best_ids[queries] = np.take_along_axis(ids, best, axis=1)
         self.floor[queries] = np.maximum(self.floor[queries], self.best_scores[queries, -1])

@@ -133,9 +133,8 @@ class _PieceIndex:
             hashes[lengths == length] = rolled[(self.bounds[item] + start)[lengths == length]]
         order = np.argsort(hashes)
         self.hashes, self.piece_item, self.piece_start = hashes[order], item[order], start[order]
-        may_occur = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        may_occur[hashes >> (64 - _FILTER_BITS)] = True
-        self.may_occur = may_occur
+        self.may_occur = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.may_occur[hashes >> (64 - _FILTER_BITS)] = True
 
     def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, tuple]]:
         """The number of a text and a match in it, for every item that it holds."""

@@ -16,7 +16,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(partial, lambda value, i: F.when(i >= reach, combine(value, partial[i - reach])).otherwise(value))
+        return F.transform(partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - reach), F.lit(0))))
 
     def scan(start: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1), start, widen)

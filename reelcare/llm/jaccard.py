@@ -77,8 +77,7 @@ def _with_group_heads(docs: DataFrame, shingle_words: int, percent: int) -> Data
     with transient_shuffles(docs.sparkSession):
         members, sets = _shingle_sets(docs, shingle_words, percent)
         labels = _families(sets, percent)
-        linkable = join_derived(members.where("set_id IS NOT NULL"), labels, ["set_id"], "left")
-        linkable = materialize(linkable.withColumn("label", F.coalesce("label", "set_id")))
+        linkable = materialize(_labelled(members.where("set_id IS NOT NULL"), labels))
     release(sets)
     heads = linkable.groupBy("label").agg(F.min(F.struct(*KEY, "doc_id")).alias("head"))
     alone = members.where("set_id IS NULL")
@@ -164,12 +163,15 @@ def _guests(sets: DataFrame, percent: int) -> DataFrame:
     size, unshared = F.col("n_shingles"), F.col("n_shingles") - F.size("shared")
     prefix = F.slice("shared", 1, (F.expr(f"n_shingles * {100 - percent} DIV 100") + 1 - unshared).cast("int"))
     weight = F.least(F.greatest(F.size("shared"), F.lit(LEAST_SET_WEIGHT)), F.lit(TILE_SHINGLES))
-    entries = sets.select("set_id", size, unshared.alias("unshared"), weight.alias("weight"), F.posexplode(prefix))
-    stands = (F.col("unshared") + F.col("pos")) * (100 + percent) <= size * (100 - percent)
-    lists = entries.groupBy("col").agg(F.min(F.when(stands, F.xxhash64("set_id"))).alias("host"), F.count("*").alias("n"))
-    hosts = lists.where("n > 1 AND host IS NOT NULL").drop("n")
-    guests = join_derived(entries, hosts, ["col"]).select("host", "set_id", "weight").distinct()
-    return materialize(join_derived(guests, guests.groupBy("host").agg(_tile_count().alias("tiles")), ["host"]))
+    listed = F.posexplode(prefix).alias("position", "token")
+    entries = sets.select("set_id", size, unshared.alias("unshared"), weight.alias("weight"), listed)
+    stands = (F.col("unshared") + F.col("position")) * (100 + percent) <= size * (100 - percent)
+    elected = F.min(F.when(stands, F.xxhash64("set_id")))
+    lists = entries.groupBy("token").agg(elected.alias("host"), F.count("*").alias("members"))
+    hosts = lists.where("members > 1 AND host IS NOT NULL").drop("members")
+    guests = join_derived(entries, hosts, ["token"]).select("host", "set_id", "weight").distinct()
+    tiles = guests.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tiles"))
+    return materialize(join_derived(guests, tiles, ["host"]))
 
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +186,7 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     sampled = guests.select("host", "set_id", F.explode(drawn).alias("tile"))
     labels = materialize(component_labels(_join_tiles(sampled, sets, percent)).toDF("set_id", "label"))
 
-    crowded = guests.where("tiles > 1").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    crowded = _labelled(guests.where("tiles > 1"), labels)
     sizes = crowded.groupBy("host", "label").agg(F.sum("weight").alias("weight"))
     divided = sizes.groupBy("host").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
@@ -198,12 +200,13 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
         {"settled": F.expr("label = largest"), "tiles": F.expr("open_tiles + settled_tiles")}
     )
     merged = component_labels(_join_tiles(_tile_pairs(rest), sets, percent, node="label")).toDF("label", "merged")
-    known = sets.select("set_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    known = _labelled(sets.select("set_id"), labels)
     return join_derived(known, merged, ["label"], "left").select("set_id", F.coalesce("merged", "label").alias("label"))
 
 
-def _tile_count() -> Column:
-    return F.ceil(F.sum("weight") / TILE_SHINGLES)
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``label`` of each row's set, which without a link is the set's own id."""
+    return join_derived(rows, labels, ["set_id"], "left").withColumn("label", F.coalesce("label", "set_id"))
 
 
 def _draw_tile(tiles: Column, draw: int = 0) -> Column:
@@ -219,7 +222,9 @@ def _tile_pairs(guests: DataFrame) -> DataFrame:
     return paired.withColumn("tile", F.least("own", "other") * tiles + F.greatest("own", "other"))
 
 
-def _join_tiles(placed: DataFrame, sets: DataFrame, percent: int, node: str = "set_id", spanning: bool = True) -> DataFrame:
+def _join_tiles(
+    placed: DataFrame, sets: DataFrame, percent: int, node: str = "set_id", spanning: bool = True
+) -> DataFrame:
     """Links ``a`` and ``b`` between the ``node`` values in each tile: all, or just enough to connect the same."""
 
     def join(tile: pa.Table) -> pa.Table:

@@ -69,7 +69,7 @@ def keep_identified(
 
 
 def _sample(docs: DataFrame, rows: int, seed: int) -> list[dict]:
-    """``lang`` and ``excerpt``. A row's ``place`` is uniform from 0 to its language's size, and the lowest are taken."""
+    """``lang`` and ``excerpt`` of the rows with the lowest places, which are uniform up to their language's size."""
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), "text").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows)
     draw = F.xxhash64("text", F.lit(seed))

@@ -104,6 +104,7 @@ def _cut_mask(cuts: Column) -> Column:
     def stretch(cut: Column, i: Column) -> Column:
         done = F.coalesce(F.get(cuts, i - 1)["last"] + 1, F.lit(0))
         start = F.greatest(cut["first"], done)
-        return F.concat(F.array_repeat(F.lit(False), start - done), F.array_repeat(F.lit(True), cut["last"] + 1 - start))
+        kept, removed = start - done, cut["last"] + 1 - start
+        return F.concat(F.array_repeat(F.lit(False), kept), F.array_repeat(F.lit(True), removed))
 
     return F.flatten(F.transform(cuts, stretch))

@@ -7,8 +7,9 @@ slot follows from its rank in its source, and nothing passes over the whole stre
 """
 
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from heapq import heappop, heappush
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,33 +58,9 @@ def mix_sources(
         listed = [(name, float(value)) for name, value in weights.items() if value > 0]
         rows, weight = rows.join(_lookup(spark, "name string, given double", listed), same_source), F.max("given")
     names, sizes, shares = _lanes(rows.groupBy("source").agg(F.count("*").alias("size"), weight.alias("weight")))
-    timetable, period = pfair_slots(shares), max(sum(shares), 1)
-    uses = _uses(timetable, sizes, block_size, max_epochs)
-
-    named = _lookup(spark, "lane bigint, name string", list(enumerate(names)))
-    lanes = _lookup(spark, "lane bigint, size bigint, share bigint, uses bigint", list(zip(range(period), sizes, shares, uses)))
-    turns = [(lane, turn, slot) for lane, slots in enumerate(timetable) for turn, slot in enumerate(slots)]
-    rows = rows.drop("name").join(named, same_source, "left")
-    rows = _ranked(rows.select("doc", "draw", F.coalesce("lane", F.lit(len(names))).alias("lane")))
-    rows = (
-        rows.join(lanes, "lane")
-        .withColumn("epoch", F.explode(F.expr("sequence(0, (uses - 1 - rank) DIV size)")))
-        .withColumn("use", F.expr("epoch * size + rank"))
-        .withColumn("block", F.expr(f"use DIV {block_size}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(_lookup(spark, "lane bigint, turn bigint, offset bigint", turns), ["lane", "turn"])
-    )
-    cycle_start = F.expr(f"block DIV share * {period}")
-    slot = cycle_start + F.col("offset")
-    added = {
-        "weight": F.col("share") / period,
-        "epoch": F.col("epoch"),
-        "release": cycle_start + F.expr(f"turn * {period} DIV share"),
-        "deadline": cycle_start + F.expr(f"((turn + 1) * {period} + share - 1) DIV share"),
-        "slot": slot,
-        "position": slot * block_size + F.col("use") % block_size,
-    }
-    return unwrapped(rows, added)
+    rows = rows.drop("name").join(_lookup(spark, "lane bigint, name string", enumerate(names)), same_source, "left")
+    ranked = _ranked(rows.select("doc", "draw", F.coalesce("lane", F.lit(len(names))).alias("lane")))
+    return _scheduled(ranked, sizes, shares, block_size, max_epochs)
 
 
 def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
@@ -114,6 +91,33 @@ def _lanes(sources: DataFrame) -> tuple[list[str | None], list[int], list[int]]:
     return [row.source for row in heavy], [size for size, _ in lanes], [max(round(slots), 1) for _, slots in lanes]
 
 
+def _scheduled(rows: DataFrame, sizes: list[int], shares: list[int], block_size: int, max_epochs: int) -> DataFrame:
+    """Repeat each ranked row for the epochs that use it, and look its block's slot up in one period's timetable."""
+    spark, timetable, period = rows.sparkSession, pfair_slots(shares), max(sum(shares), 1)
+    uses = _uses(timetable, sizes, block_size, max_epochs)
+    lanes = _lookup(spark, "lane bigint, size bigint, share bigint, uses bigint", zip(count(), sizes, shares, uses))
+    turns = [(lane, turn, slot) for lane, slots in enumerate(timetable) for turn, slot in enumerate(slots)]
+    rows = (
+        rows.join(lanes, "lane")
+        .withColumn("epoch", F.explode(F.expr("sequence(0, (uses - 1 - rank) DIV size)")))
+        .withColumn("use", F.expr("epoch * size + rank"))
+        .withColumn("block", F.expr(f"use DIV {block_size}"))
+        .withColumn("turn", F.expr("block % share"))
+        .join(_lookup(spark, "lane bigint, turn bigint, offset bigint", turns), ["lane", "turn"])
+    )
+    cycle_start = F.expr(f"block DIV share * {period}")
+    slot = cycle_start + F.col("offset")
+    added = {
+        "weight": F.col("share") / period,
+        "epoch": F.col("epoch"),
+        "release": cycle_start + F.expr(f"turn * {period} DIV share"),
+        "deadline": cycle_start + F.expr(f"((turn + 1) * {period} + share - 1) DIV share"),
+        "slot": slot,
+        "position": slot * block_size + F.col("use") % block_size,
+    }
+    return unwrapped(rows, added)
+
+
 def _uses(timetable: list[list[int]], sizes: list[int], block_size: int, max_epochs: int) -> list[int]:
     """How many documents each lane supplies until the last lane has been read once."""
     period, last_slots = sum(map(len, timetable)), []
@@ -122,7 +126,7 @@ def _uses(timetable: list[list[int]], sizes: list[int], block_size: int, max_epo
         last_slots.append(cycles * period + slots[turn])
     cycles, rest = divmod(max(last_slots, default=0) + 1, max(period, 1))
     blocks = (cycles * len(slots) + bisect_left(slots, rest) for slots in timetable)
-    return [min(count * block_size, size * max_epochs) for count, size in zip(blocks, sizes)]
+    return [min(served * block_size, size * max_epochs) for served, size in zip(blocks, sizes)]
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", within).join(buckets, ["lane", "bucket"]).withColumn("rank", F.expr("before + rank"))
 
 
-def _lookup(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+def _lookup(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A broadcast table of the caller's weights, or of at most one row for each slot of a period."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

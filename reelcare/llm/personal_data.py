@@ -98,7 +98,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Co
 
         def up_to_end(span: Column, i: Column) -> Column:
             fresh = span["end"] - F.greatest(span["start"], covered[i])
-            return F.concat(between(covered[i], span["start"]), F.when(fresh > 0, replacement(span, fresh)).otherwise(""))
+            substitute = F.when(fresh > 0, replacement(span, fresh)).otherwise("")
+            return F.concat(between(covered[i], span["start"]), substitute)
 
         rest = between(F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to_end), ""), rest)

@@ -105,7 +105,7 @@ class Sweep:
         return f"sweep {self.number}"
 
     def seating(self, messages: Messages) -> Columns:
-        """For a block's words after a sampled sweep: customers and tables in the parent, and their restaurant's tables."""
+        """For each word of a block: its customers and tables in the parent, and the tables of its own restaurant."""
         return read_answers(messages[self.topic], 3)[:3]
 
     def parent_probability(self, seated: np.ndarray) -> np.ndarray:
@@ -118,17 +118,18 @@ class Sweep:
         (context, dish), (*_, dish_weight, restaurant_weight, _) = pairs, read_answers(messages[self.topic], 2)
         opening = self.discount * _from_steps(restaurant_weight)
         weights = opening[context] * self.parent_probability(_from_steps(dish_weight))[dish]
-        return draw_tables(customers, weights, self.discount, _bigram_keys(words, context, dish), self.seed, self.number)
+        keys = _bigram_keys(words, context, dish)
+        return draw_tables(customers, weights, self.discount, keys, self.seed, self.number)
 
     def reseat_parent(self, shard: int, totals: Columns) -> Columns:
-        """The next sweep's seating and weights for a shard of words, from the tables that serve each and that each holds."""
-        customers, tables = totals
-        shape = self.strength / self.discount
-        opening = np.random.default_rng([self.seed, self.number]).gamma(shape + max(self.parent_tables, self.vocabulary_size))
-        random = np.random.default_rng([self.seed, self.number, shard + 1])
+        """The next sweep's seating and weights for a shard of words, from the tables that serve and follow each."""
+        (customers, tables), shape = totals, self.strength / self.discount
+        shared, own = (np.random.default_rng([self.seed, self.number, stream]) for stream in (0, shard + 1))
+        # Before the first sweep, all that is known of the parent is that every word has a table.
+        opening = shared.gamma(shape + max(self.parent_tables, self.vocabulary_size))
         weights = np.full(len(customers), self.discount * opening / (self.vocabulary_size + 1))
-        parent_tables = draw_tables(customers, weights, self.discount, random.integers(2**63, size=len(customers)), 0)
-        dish_weight, restaurant_weight = random.gamma(customers - self.discount * parent_tables), random.gamma(shape + tables)
+        parent_tables = draw_tables(customers, weights, self.discount, own.integers(2**63, size=len(customers)), 0)
+        dish_weight, restaurant_weight = own.gamma(customers - self.discount * parent_tables), own.gamma(shape + tables)
         return [customers, parent_tables, tables, _to_steps(dish_weight), _to_steps(restaurant_weight)]
 
 
@@ -176,7 +177,8 @@ class _Bigrams:
 def _count_bigrams(block: dict, tally: Tally) -> dict:
     bigrams = _Bigrams(block)
     held_out = np.repeat(block["docs"].field("held_out").to_numpy(zero_copy_only=False), np.diff(bigrams.starts))
-    return tally.ask(block["block"], bigrams.keys, np.bincount(bigrams.of_token[~held_out], minlength=len(bigrams.keys)))
+    counts = np.bincount(bigrams.of_token[~held_out], minlength=len(bigrams.keys))
+    return tally.ask(block["block"], bigrams.keys, counts)
 
 
 def _menu(block: dict, messages: Messages) -> dict:
@@ -202,7 +204,8 @@ def _score(block: dict, messages: Messages, sweeps: list[Sweep], train_tokens: i
     bigrams = _Bigrams(block)
     context, dish = bigrams.context, bigrams.dish
     # Every token is followed by one other, so a word's count is also the size of its restaurant.
-    (customers, _), (counts, _) = read_answers(messages["bigrams"], 1), read_answers(messages["words"], 2)[::2]
+    counts, _, _ = read_answers(messages["words"], 2)
+    customers, _ = read_answers(messages["bigrams"], 1)
     several, mass = np.flatnonzero(customers > 1), np.zeros(len(customers))
     pairs, seated, tables = [context[several], dish[several]], customers[several], []
     for last, sweep in pairwise(sweeps):

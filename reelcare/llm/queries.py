@@ -56,7 +56,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether and where it holds benchmark items with up to a fifth of their words changed."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(_texts(spark, data_dir), benchmark)
-    return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "bigint(size(matches)) AS n_items", "matches")
+    n_items = F.size("matches").cast("bigint")
+    return found.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "matches")
 
 
 def cover_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,9 @@ def _terms(holders: DataFrame, text: Column) -> DataFrame:
     return words.select("row", "start", "end", F.lower("value").alias("term")).withColumn("stem", _stem(F.col("term")))
 
 
-def _disclosing_cues(docs: DataFrame, mentions: DataFrame, terms: DataFrame, alpha: float, min_support: int) -> DataFrame:
+def _disclosing_cues(
+    docs: DataFrame, mentions: DataFrame, terms: DataFrame, alpha: float, min_support: int
+) -> DataFrame:
     """The pairs of ``row`` and ``cue``, a term or a stem, that disclose one of the row's entities."""
     cues = terms.select("row", F.explode(F.array_compact(F.array("term", "stem"))).alias("cue")).distinct()
     together = cues.join(mentions, "row")
@@ -98,8 +100,8 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
 
 def _term_spans(terms: DataFrame, disclosing: DataFrame) -> DataFrame:
     """For each row with disclosing terms, their spans in order."""
-    risky = terms.join(disclosing.toDF("row", "term"), ["row", "term"])
-    risky = risky.join(disclosing.toDF("row", "stem").withColumn("stem_discloses", F.lit(True)), ["row", "stem"], "left")
+    stems = disclosing.toDF("row", "stem").withColumn("stem_discloses", F.lit(True))
+    risky = terms.join(disclosing.toDF("row", "term"), ["row", "term"]).join(stems, ["row", "stem"], "left")
     replacement = F.coalesce(F.when(F.col("stem_discloses").isNull(), F.col("stem")), F.lit(REMOVED))
     spans = F.collect_list(_span(F.struct("start", "end"), F.lit("term"), replacement))
     return risky.groupBy("row").agg(F.sort_array(spans).alias("terms"))

@@ -24,7 +24,9 @@ def uniforms(keys: np.ndarray, *salts: int) -> np.ndarray:
     return ((scramble(keys.view(np.uint64) ^ salt) >> 12) + 0.5) / 2**52
 
 
-def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray, *salts: int) -> np.ndarray:
+def draw_tables(
+    customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray, *salts: int
+) -> np.ndarray:
     """Draw the number of tables of each dish. The same key and salts give the same draw."""
     tables, stirling = np.minimum(customers, 1), _log_stirling(discount).astype(np.float32)
     for width in 2 ** np.arange(1, TABULATED.bit_length()):

@@ -155,7 +155,8 @@ def _route(block: dict, messages: Messages, tally: Tally, length: int) -> dict:
     opens[1:-1] = (starts[1:] != ends[:-1]) | (homes[1:] != homes[:-1])
     for start, end, home in zip(starts[opens[:-1]], ends[opens[1:]] + length - 1, homes[opens[:-1]]):
         rows.append((home, data[start:end].tobytes(), "span", start, end - start))
-    return {"block": [block["block"]] * len(rows), **dict(zip(("shard", "payload", "kind", "start", "size"), zip(*rows)))}
+    columns = dict(zip(("shard", "payload", "kind", "start", "size"), zip(*rows)))
+    return {"block": [block["block"]] * len(rows), **columns}
 
 
 def _hashed_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> Iterator[Columns]:

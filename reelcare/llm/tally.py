@@ -130,8 +130,9 @@ class _Merged:
         key_of, owns = np.empty_like(self.order), np.zeros(len(self.order), dtype=bool)
         key_of[self.order] = np.repeat(np.arange(len(self.keys)), np.diff(self.starts, append=len(self.order)))
         owns[self.order[self.starts[owned]]] = True
-        rows, sums = [], [int(column.sum(where=owned)) for column in totals]
+        rows = []
         for row, (start, end) in zip(self.rows, pairwise(self.offsets)):
             payload = pack(*(column[key_of[start:end]] for column in totals[sent]), owns[start:end])
-            rows.append({"block": row["block"], "shard": row["shard"], "payload": payload, "sums": None if rows else sums})
+            rows.append({"block": row["block"], "shard": row["shard"], "payload": payload})
+        rows[0]["sums"] = [int(column.sum(where=owned)) for column in totals]
         return pa.Table.from_pylist(rows)

@@ -43,8 +43,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
         query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
         vectors = _matrix(pa.concat_arrays([*asked["vector"].chunks, *offered["vector"].chunks]))
         scores, found = DualTreeSearch(query_ids, vectors[: len(asked)], ids, vectors[len(asked) :], k).run()
-        filled = scores > NO_SCORE
-        return pa.table({"query_id": query_ids[np.nonzero(filled)[0]], "vec_id": found[filled], "score": scores[filled]})
+        query, rank = np.nonzero(scores > NO_SCORE)
+        return pa.table({"query_id": query_ids[query], "vec_id": found[query, rank], "score": scores[query, rank]})
 
     asking = queries.select("vec_id", "vector", F.col("block").alias("row"), _each(candidate_blocks).alias("column"))
     offering = candidates.select("vec_id", "vector", _each(query_blocks).alias("row"), F.col("block").alias("column"))
@@ -57,7 +57,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
 def _in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     """The usable vectors, each with its ``block``, and the number of blocks."""
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    typed = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("vector").cast("array<bigint>").alias("vector"))
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     usable = typed.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
     vectors = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     components = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(LEAST_DIMENSION)))).first()[0] or 0

@@ -47,7 +47,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, cap
     target = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), utf8("url").alias("url"), utf8("html").alias("payload"))
+    rows = pages.select(F.col("page_id").cast("bigint"), utf8("url"), utf8("html")).toDF("page_id", "url", "payload")
     rows = rows.withColumns({"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")})
     groups = rows.where(F.col("size") >= revisit_bytes).groupBy("digest", "size")
     originals = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")

@@ -127,7 +127,8 @@ def _parse(content: bytes) -> tuple[dict[str, str], bytes]:
         raise ValueError("the frame does not hold exactly one block of the stated length")
 
     block = rest[: int(length)]
-    payload = block.partition(_BLANK_LINE)[2] if headers.get("content-type", "").startswith("application/http") else block
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
     _verify(headers, "warc-block-digest", block)
     # A revisit states the digest of a payload that it does not hold, and a truncated record of one that it cuts.
     if headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:

@@ -40,7 +40,7 @@ def odd_rows(first_id: int = 9_000) -> list[tuple]:
         (first_id, None),
         (first_id + 1, ""),
         (first_id + 2, " \t\r\n\v\f "),
-        (first_id + 3, "Ünï\xa0CÖDE 𝒜😀 漢字かな ﻿\x00 end"),
+        (first_id + 3, "Ünï\xa0CÖDE 𝒜😀 漢字かな \ufeff\x00 end"),
         twice,
         twice,
         (first_id + 4, prose(12, 90_001)),

@@ -33,7 +33,7 @@ def test_the_bit_parallel_distance(pattern, text):
 def test_all_matches_within_the_budget_are_found(monkeypatch, error_percent, block_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
     items = [(number, prose(size, number, 40)) for number, size in enumerate([5, 6, 10, 14, 25, 40, 70])]
-    planted = [edited(text, edits, edits) for _, text in items for edits in (0, 1, 2, 3, 5, 8) if edits < len(text.split())]
+    planted = [edited(text, n, n) for _, text in items for n in (0, 1, 2, 3, 5, 8) if n < len(text.split())]
     rows = [(n, f"{prose(n % 9, 50 + n, 40)} {text} {prose(n % 4, 150 + n, 40)}") for n, text in enumerate(planted)]
     distances = ((doc, item, by_table(a.split(), b.split())[0], len(a.split())) for doc, b in rows for item, a in items)
     wanted = [(doc, item, cost) for doc, item, cost, size in distances if cost <= size * error_percent // 100]

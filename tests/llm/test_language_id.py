@@ -35,7 +35,8 @@ def test_backpropagation_matches_finite_differences():
     _, gradient = gru.loss_and_gradient(weights, windows, labels)
     for name, part in weights._asdict().items():
         step = 1e-6 * draw.normal(size=part.shape)
-        above, below = (gru.loss_and_gradient(weights._replace(**{name: part + d}), windows, labels)[0] for d in (step, -step))
+        moved = (weights._replace(**{name: part + change}) for change in (step, -step))
+        above, below = (gru.loss_and_gradient(other, windows, labels)[0] for other in moved)
         assert (above - below) / 2 == pytest.approx(np.sum(getattr(gradient, name) * step), rel=1e-5)
 
 
@@ -78,4 +79,5 @@ def test_the_filter_keeps_confident_texts_of_the_wanted_languages(model):
 def test_with_nothing_to_learn_from_nothing_is_identified():
     nothing = fit_language_model(documents([], LABELLED))
     assert_same_rows(identify_languages(documents([(1, "text")]), nothing).select("lang_pred", "score"), [("und", 0.0)])
-    assert identify_languages(documents([]), nothing).isEmpty() and keep_identified(documents([(1, "a")]), nothing).isEmpty()
+    assert identify_languages(documents([]), nothing).isEmpty()
+    assert keep_identified(documents([(1, "a")]), nothing).isEmpty()

@@ -39,7 +39,8 @@ def test_no_source_is_ever_a_block_ahead_or_behind(shares):
 @pytest.mark.usefixtures("everything_is_large")
 def test_the_stream_meets_the_weights_and_holds_every_document(monkeypatch):
     monkeypatch.setattr(mixing, "PERIOD", 20)
-    rows, weights = corpus(web=400, books=90, null=70, unwanted=5, unlisted=5), {"web": 5, "books": 3, None: 2, "unwanted": 0}
+    rows = corpus(web=400, books=90, null=70, unwanted=5, unlisted=5)
+    weights = {"web": 5, "books": 3, None: 2, "unwanted": 0}
     stream = mix_sources(documents(rows, SOURCED, "position"), weights, block_size=4).orderBy("position").toArrow()
     assert stream["position"].to_pylist() == list(range(len(stream))) and set(stream["lane"].to_pylist()) == {"extra"}
     blocks = sorted(set(tuples(stream, "slot", "source", "release", "deadline")))

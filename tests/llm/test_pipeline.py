@@ -22,7 +22,8 @@ def data_folder(folder, rows):
 def test_each_stage_takes_effect(spark, tmp_path):
     texts = [(number, prose(150, number + 2)) for number in range(40)]
     texts += [(40, f"{prose(50, 140)}\n{FOOTER}"), (41, f"{prose(50, 141)}\n{FOOTER}"), (42, FOOTER), (43, "1 2 3")]
-    texts += [(44, edited(texts[0][1], 1, 1)), (45, texts[1][1]), (46, f"{prose(80, 146)} {edited(ITEM, 3, 1).upper()}")]
+    texts += [(44, edited(texts[0][1], 1, 1)), (45, texts[1][1])]
+    texts += [(46, f"{prose(80, 146)} {edited(ITEM, 3, 1).upper()}")]
     rows = [(doc_id, text, "xx", "web" if doc_id % 4 else "books", len(text)) for doc_id, text in texts]
     rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]
     docs, data_dir, lost = documents(rows, DOCUMENTS, "score", "matches", "n_removed"), data_folder(tmp_path, []), {}
@@ -46,4 +47,5 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], [(1, "just one text", "xx", "web", 13)]], ids=["no rows", "one row"])
 def test_tiny_corpora(spark, tmp_path, rows):
-    assert tuples(corpus_pipeline.run(spark, data_folder(tmp_path, rows)).where("epoch = 0"), "doc_id") == [(1,)] * len(rows)
+    stream = corpus_pipeline.run(spark, data_folder(tmp_path, rows))
+    assert tuples(stream.where("epoch = 0"), "doc_id") == [(1,)] * len(rows)

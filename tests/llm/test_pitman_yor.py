@@ -64,7 +64,8 @@ def test_counts_and_base_scores_are_exact_and_held_out_text_is_predicted():
     def expected(doc_id, text):
         held = tokens(text)
         base = math.fsum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in held)
-        return doc_id, not (doc_id and doc_id % 10), len(held), sum(token in counts for token in held), total, round(base, 5)
+        known = sum(token in counts for token in held)
+        return doc_id, not (doc_id and doc_id % 10), len(held), known, total, round(base, 5)
 
     scores = score_documents(documents(rows, DOCS, "held_out", "score"), F.col("doc_id") % 10 != 0, **QUICKLY)
     scores = scores.withColumn("base_score", F.round("base_score", 5)).toArrow()

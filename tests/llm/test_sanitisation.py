@@ -46,7 +46,7 @@ def test_entities_are_those_of_the_plain_patterns():
 
 def test_entities_are_replaced_and_other_texts_stay():
     texts = {
-        "﻿😀 ann@mail.example﻿, 10.0.0.1!": "﻿😀 [EMAIL]﻿, [IP]!",
+        "\ufeff😀 ann@mail.example\ufeff, 10.0.0.1!": "\ufeff😀 [EMAIL]\ufeff, [IP]!",
         "call +10.20.30.40 now": "call [PHONE] now",
         "4111111111111111": "[CARD]",
     }
@@ -60,10 +60,10 @@ def test_disclosing_terms_are_generalised_or_removed():
     rows = [(number, "The Zyxwell harbour dentist: ann@mail.example") for number in range(3)]
     rows += [(3, "unique 192.0.2.1"), *((number, "the harbour") for number in range(4, 10))]
     rows += [(number, "the dense hardwood") for number in range(10, 100)]
-    lenient = {doc_id: (text, spans) for doc_id, text, spans in tuples(sanitise(documents(rows)), "doc_id", "text", "spans")}
-    assert lenient[0][0] == "The [REDACTED] harbour den*: [EMAIL]"
-    assert [(s["kind"], s["start"], s["end"]) for s in lenient[0][1]] == [("email", 29, 45), ("term", 4, 11), ("term", 20, 27)]
-    assert lenient[3][0] == "unique [IP]"
+    lenient = {row["doc_id"]: row for row in sanitise(documents(rows)).toArrow().to_pylist()}
+    assert (lenient[0]["text"], lenient[3]["text"]) == ("The [REDACTED] harbour den*: [EMAIL]", "unique [IP]")
+    places = [(span["kind"], span["start"], span["end"]) for span in lenient[0]["spans"]]
+    assert places == [("email", 29, 45), ("term", 4, 11), ("term", 20, 27)]
     strict = dict(tuples(sanitise(documents(rows), alpha=1.5), "doc_id", "text"))
     assert (strict[0], strict[4]) == ("The [REDACTED] har* den*: [EMAIL]", "the harbour")
 

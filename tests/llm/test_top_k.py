@@ -16,14 +16,16 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def best_of_all(queries, candidates, k):
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in candidates if key != query_id)
+        others = ((key, vector) for key, vector in candidates if key != query_id)
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), key) for key, vector in others)
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], 1))
 
 
 def clustered(count, dimension, scale):
     draw = np.random.default_rng(count)
     centres = draw.normal(size=(20, dimension))
-    return (scale * (centres[draw.integers(20, size=count)] + 0.05 * draw.normal(size=(count, dimension)))).astype(np.int64)
+    points = centres[draw.integers(20, size=count)] + 0.05 * draw.normal(size=(count, dimension))
+    return (scale * points).astype(np.int64)
 
 
 def test_the_tree_nests_covers_and_separates():
@@ -33,7 +35,8 @@ def test_the_tree_nests_covers_and_separates():
         children = tree.children([node])
         assert (tree.centre[children[0]] == tree.centre[node]).all() and tree.radius[children].max() < tree.radius[node]
         assert np.linalg.norm(tree.vectors[tree.points([node])] - tree.centre[node], axis=1).max() == tree.radius[node]
-        assert min(np.linalg.norm(a - b) for a, b in combinations(tree.centre[children], 2)) > tree.radius[children].max()
+        separation = min(np.linalg.norm(a - b) for a, b in combinations(tree.centre[children], 2))
+        assert separation > tree.radius[children].max()
 
 
 @pytest.mark.parametrize("scale", [3, 1000, 10**8], ids=["many ties", "ordinary", "beyond doubles"])

@@ -30,8 +30,8 @@ def outcomes(archive):
 def test_a_round_trip_with_revisits(spark, tmp_path):
     large, edge, small = "é" * 5_000, "x" * 1_000, "y" * 999
     responses = [(number, f"<p>{prose(60, number)}</p>") for number in range(100, 300)]
-    responses += [(9, large), (9, large), (4, edge), (5, small), (6, small), (7, None), (8, ""), (None, "WARC/1.1\r\n\r\n")]
-    responses += [(10, prose(400_000, 1)), (None, "z" * 2_000), (None, "z" * 2_000)]
+    responses += [(9, large), (9, large), (4, edge), (5, small), (6, small), (7, None), (8, "")]
+    responses += [(10, prose(400_000, 1)), (None, "z" * 2_000), (None, "z" * 2_000), (None, "WARC/1.1\r\n\r\n")]
     revisits = [(1, large, 9), (None, large, 9), (-3, edge, 4)]
     urls = ["http://a.example/ü?q=1", None, "http://a.example/\r\nWARC-Type: forged"]
     rows = [(page_id, urls[number % 3], html) for number, (page_id, html, *_) in enumerate(responses + revisits)]
@@ -47,8 +47,8 @@ def test_a_round_trip_with_revisits(spark, tmp_path):
     assert targets == {"http://a.example/%C3%BC?q=1", "about:blank", "http://a.example/%0D%0AWARC-Type:%20forged"}
 
     def entry(page_id, html, original=None):
-        payload = (html or "").encode()
-        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if original else "response", original, None
+        payload, kind = (html or "").encode(), "revisit" if original else "response"
+        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, original, None
 
     assert_same_rows(warc.index_pages(records), [entry(*row) for row in responses + revisits])
 
@@ -58,7 +58,8 @@ def test_the_leading_frame_supplies_the_dictionary(compressed):
     leading = dictionary_frame(RECORD) if compressed else DICTIONARY_MAGIC + struct.pack("<I", len(RECORD)) + RECORD
     body, extension = frames(RECORD, dictionary=RECORD), struct.pack("<II", 0x184D2A50, 2) + b"ok"
     assert outcomes(leading + body + extension + body) == [b"some\r\n\r\ncontent"] * 2
-    assert outcomes(body)[0].startswith("damaged frame") and outcomes(leading[:-1])[0].startswith("unreadable dictionary")
+    assert outcomes(body)[0].startswith("damaged frame")
+    assert outcomes(leading[:-1])[0].startswith("unreadable dictionary")
 
 
 @pytest.mark.parametrize(
