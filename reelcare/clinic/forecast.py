@@ -62,8 +62,11 @@ def _lifts(daily: DataFrame, years: DataFrame) -> DataFrame:
     usuals = earlier.groupBy("known_to").agg(usual.alias("usual")).withColumnRenamed("known_to", "age")
 
     around = F.sequence(F.col("days_back") - SEASON_DAYS // 2, F.col("days_back") + SEASON_DAYS // 2 - 1)
-    pooled = daily.groupBy("days_back").agg(F.sum("count").alias("count")).select("count", F.explode(around).alias("centre"))
+    days = daily.groupBy("days_back").agg(F.sum("count").alias("count"))
+    pooled = days.select("count", F.explode(around).alias("centre"))
     seasons = pooled.where("centre >= 0").groupBy("centre").agg(F.sum("count").alias("count"))
-    seasons = seasons.selectExpr("count", f"centre DIV {YEAR_DAYS} AS age", f"pmod(-1 - centre, {YEAR_DAYS}) AS days_ahead")
+    seasons = seasons.selectExpr(
+        "count", f"centre DIV {YEAR_DAYS} AS age", f"pmod(-1 - centre, {YEAR_DAYS}) AS days_ahead"
+    )
     lift = (_weighted("count") + LIFT_DAMPING) / (_weighted("usual") + LIFT_DAMPING)
     return seasons.join(usuals, "age").groupBy("days_ahead").agg(lift.alias("lift"))

@@ -57,7 +57,8 @@ def deletable_records(tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[child].selectExpr(f"stack({len(keys)}, {', '.join(keys)}) AS (table_name, id)")
 
     uses = stack({count: references(child) for child, count in _CHILD_COUNTS.items()}, "counted_as")
-    uses = uses.groupBy("table_name", "id").agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in counts))
+    per_child = (F.count_if(F.col("counted_as") == name).alias(name) for name in counts)
+    uses = uses.groupBy("table_name", "id").agg(*per_child)
     records = stack({name: rows.select("id") for name, rows in parents.items()}, "table_name")
     counted = records.join(uses, ["table_name", "id"], "left")
     return counted.withColumn("deletable", F.coalesce(*counts).isNull()).fillna(0, counts)

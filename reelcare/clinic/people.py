@@ -53,7 +53,8 @@ def duplicate_cards(patients: DataFrame) -> DataFrame:
     """
     names = {part: F.trim(F.coalesce(part, F.lit(""))) for part in NAME_PARTS}
     identity = {**names, "birth_date": F.col("birth_date"), "phone": _phone_digits()}
-    complete = patients.withColumns(identity).select("id", *identity).where("surname <> '' AND name <> '' AND phone <> ''")
+    cards = patients.withColumns(identity).select("id", *identity)
+    complete = cards.where("surname <> '' AND name <> '' AND phone <> ''")
     return duplicate_rows(complete, list(identity)).where("id <> first_id").selectExpr("id", "first_id AS new_id")
 
 

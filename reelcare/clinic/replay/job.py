@@ -57,7 +57,8 @@ def _replay_step(batch: PostBatch, requests: DataFrame, last_ids: dict[str, int]
         in_step = F.lit(True) if last_seq is None else F.col("seq") <= last_seq
         verdicts = decide(lane_events(lanes.where(in_step), tables)).withColumnRenamed("errors", "verdict")
         judged = requests.where(in_step).join(verdicts, "seq", "left")
-        judged = _refuse_early_dismissals(materialize(judged.withColumn("errors", F.coalesce("verdict", "errors"))), tables)
+        judged = materialize(judged.withColumn("errors", F.coalesce("verdict", "errors")))
+        judged = _refuse_early_dismissals(judged, tables["employees"])
         claimed = largest_by_form(claimed_ids(requests.where(in_step)))
         journal = judged.selectExpr("seq", "form", "errors = '' AS applied", "id AS record_id", "errors")
         batch.only(judged).commit(
@@ -69,11 +70,12 @@ def _replay_step(batch: PostBatch, requests: DataFrame, last_ids: dict[str, int]
     return last_seq
 
 
-def _refuse_early_dismissals(judged: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def _refuse_early_dismissals(judged: DataFrame, employees: DataFrame) -> DataFrame:
     """Refuse dismissals dated before the hire date of that moment. No other verdict depends on theirs."""
-    stored = tables["employees"].selectExpr("id AS doctor", "hire_date")
+    stored = employees.selectExpr("id AS doctor", "hire_date")
     staff = judged.where("errors = '' AND form IN ('employee_save', 'employee_dismiss')")
-    history = staff.select("doctor", "seq", "form", "hire_date", "dismissal_date").unionByName(stored, True)
+    history = staff.select("doctor", "seq", "form", "hire_date", "dismissal_date")
+    history = history.unionByName(stored, allowMissingColumns=True)
     hiring = F.when(~F.col("form").eqNullSafe("employee_dismiss"), F.struct("hire_date"))
     dated = running_aggregate(history, ["doctor", "seq"], partial(F.last, ignorenulls=True), hiring, "hiring")
     early = dated.where("form = 'employee_dismiss' AND dismissal_date < hiring.hire_date")

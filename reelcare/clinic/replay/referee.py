@@ -12,12 +12,18 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcare.clinic.replay.lanes import LANE
 from reelcare.clinic.rules import CANCELLED, DONE, LIVE_STATUSES
 from reelcare.operators.joins import union_all
 from reelcare.plans.scratch import materialize
 
+_VERDICT_FIELDS = pa.schema(
+    {"family": "int64", "seq": "int64", "errors": "string", "doctor": "int64", "assumed": "bool", "rows": "int64"}
+)
+_VERDICTS = from_arrow_schema(_VERDICT_FIELDS)
+
 
 class _Event(NamedTuple):
     """A request, or under a null seq a stored fact. Each form uses only some of the later fields."""
@@ -47,11 +53,12 @@ def decide(events: DataFrame) -> DataFrame:
     sums contradict an assumption, the family is decided again with what they say. Everything before the first
     wrong assumption was right, so each pass settles at least that one, and usually the first settles all.
     """
-    settled, schema = [], "family bigint, seq bigint, errors string, doctor bigint, assumed boolean, rows bigint"
+    settled = []
     while True:
         in_order = events.select(*_Event._fields).repartition(*LANE).sortWithinPartitions(*LANE, "seq")
-        verdicts = materialize(in_order.mapInArrow(_decide_lanes, schema))
-        counted = verdicts.where("rows IS NOT NULL").groupBy("family", "seq", "assumed").agg(F.sum("rows").alias("rows"))
+        verdicts = materialize(in_order.mapInArrow(_decide_lanes, _VERDICTS))
+        reports = verdicts.where("rows IS NOT NULL")
+        counted = reports.groupBy("family", "seq", "assumed").agg(F.sum("rows").alias("rows"))
         wrong = counted.where("assumed <> (rows > 0)").selectExpr("family", "seq", "NOT assumed AS corrected")
         if wrong.isEmpty():
             return union_all([*settled, verdicts]).where("errors IS NOT NULL").select("seq", "errors", "doctor")
@@ -62,10 +69,6 @@ def decide(events: DataFrame) -> DataFrame:
 
 
 def _decide_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = pa.int64()
-    schema = pa.schema(
-        {"family": number, "seq": number, "errors": pa.string(), "doctor": number, "assumed": pa.bool_(), "rows": number}
-    )
     current, lane = None, _Lane()
     for batch in batches:
         verdicts = []
@@ -75,9 +78,10 @@ def _decide_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             desk, lane.counted = lane.desks[event.employee_id], None
             error = getattr(lane, event.form)(desk, event) or ""
             if event.answers or lane.counted is not None:
-                verdict = event.family, event.seq, error if event.answers else None, desk.doctor, event.assumed, lane.counted
-                verdicts.append(dict(zip(schema.names, verdict)))
-        yield pa.RecordBatch.from_pylist(verdicts, schema)
+                errors = error if event.answers else None
+                verdict = event.family, event.seq, errors, desk.doctor, event.assumed, lane.counted
+                verdicts.append(dict(zip(_VERDICT_FIELDS.names, verdict)))
+        yield pa.RecordBatch.from_pylist(verdicts, _VERDICT_FIELDS)
 
 
 class _Desk:

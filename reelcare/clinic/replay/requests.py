@@ -50,7 +50,7 @@ def prepare_requests(posts: DataFrame, tables: Mapping[str, DataFrame], last_ids
     """
     typed = materialize(_typed(posts, tables).withColumn("is_insert", F.expr("id IS NULL AND errors = ''")))
     drawn = number_within(typed.where("is_insert"), "form", ["seq"], "number")
-    last_id = F.coalesce(*(F.when(F.col("form") == form, F.lit(last).cast("bigint")) for form, last in last_ids.items()))
+    last_id = F.coalesce(*(F.when(F.col("form") == form, last) for form, last in last_ids.items()))
     asks_higher = F.expr(f"errors = '' AND new_id > {last_ids['employee_save']}")
     if not typed.where(asks_higher).isEmpty():
         staff = typed.where(asks_higher | F.expr("is_insert AND form = 'employee_save'")).select("seq", "new_id")
@@ -58,9 +58,8 @@ def prepare_requests(posts: DataFrame, tables: Mapping[str, DataFrame], last_ids
         staff = running_aggregate(staff, ["seq"], F.max, F.col("new_id") - F.col("hired"), "skipped_to")
         drawn, last_id = drawn.join(staff.select("seq", "skipped_to"), "seq", "left"), F.greatest(last_id, "skipped_to")
     new_id = F.try_add(last_id, "number")
-    drawn = drawn.withColumns(
-        {"id": new_id, "is_insert": new_id.isNotNull(), "errors": F.when(new_id.isNull(), "ids_exhausted").otherwise("")}
-    )
+    errors = F.when(new_id.isNull(), "ids_exhausted").otherwise("")
+    drawn = drawn.withColumns({"id": new_id, "is_insert": new_id.isNotNull(), "errors": errors})
     requests = typed.where("NOT is_insert").union(drawn.select(typed.columns))
     return requests.withColumn("employee_id", F.expr(f"IF(form IN {STAFF_FORMS}, id, employee_id)"))
 

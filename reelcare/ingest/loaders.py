@@ -102,28 +102,7 @@ def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
     numbered in line order, after the largest id of their folder. All tables are parsed in one pass.
     """
     layouts = {table: LAYOUTS[table] for table in tables}
-    trim = _by_table({table: F.lit(layout.trim) for table, layout in layouts.items()})
-    delimiters = _by_table({table: F.lit(list(layout.delimiters)) for table, layout in layouts.items()})
-    is_first = F.col("file_name") == F.min("file_name").over(Window.partitionBy("folder", "table_name"))
-    headers = file_headers(lines, delimiters, trim=trim).withColumn("table_name", _by_table({t: F.lit(t) for t in tables}))
-    headers = materialize(headers.withColumn("chosen", F.col("table_name").isNotNull() & is_first))
-
-    # A header name means different things in different tables, so names and aliases carry their table's.
-    aliases = defaultdict(list)
-    for table, layout in layouts.items():
-        for column, names in layout.aliases.items():
-            aliases[column] += [f"{table}.{name}" for name in names]
-    qualified = F.transform("names", lambda name: F.concat_ws(".", "table_name", name))
-    chosen = headers.where("chosen").withColumns({"has_id": F.array_contains("names", "id"), "names": qualified})
-    raw = read_records(lines.where(F.col("file_name").isin(file_names(*tables))), chosen, aliases, trim=trim)
-    if "movies" in tables:
-        raw = raw.withColumn("year", F.coalesce("year", year_from_title(F.col("title")).cast("string")))
-    reason = _by_table({table: F.when(F.expr(layout.reject_if), layout.reason) for table, layout in layouts.items()})
-    typed = coerce_columns(raw, ", ".join(SCHEMAS[table] for table in tables)).withColumn("reason", reason)
-    kind = F.expr("CASE WHEN reason IS NOT NULL THEN 'refused' WHEN id IS NULL THEN 'unnumbered' ELSE 'keyed' END AS kind")
-    records = typed.select(*LINE_COLUMNS, *aliases, "reason", "table_name", kind)
-    records = materialize(records, partition_by=("table_name", "kind"))
-
+    headers, records = _parse(lines, layouts)
     record_key = ["table_name", "folder", "id"]
     keyed = records.where("kind = 'keyed'")
     keyed = keyed.join(materialize(repeated_keys(keyed, record_key, "line_no")), record_key, "left")
@@ -140,6 +119,32 @@ def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
     return Loaded(rows, rejected, headers.select(*FILE_KEY, "table_name", "chosen"))
 
 
+def _parse(lines: DataFrame, layouts: Mapping[str, FileLayout]) -> tuple[DataFrame, DataFrame]:
+    """The headers of all files, and the typed records of the chosen ones, stored by ``table_name`` and ``kind``."""
+    trim = _by_table({table: F.lit(layout.trim) for table, layout in layouts.items()})
+    delimiters = _by_table({table: F.lit(list(layout.delimiters)) for table, layout in layouts.items()})
+    is_first = F.col("file_name") == F.min("file_name").over(Window.partitionBy("folder", "table_name"))
+    table_name = _by_table({table: F.lit(table) for table in layouts})
+    headers = file_headers(lines, delimiters, trim=trim).withColumn("table_name", table_name)
+    headers = materialize(headers.withColumn("chosen", F.col("table_name").isNotNull() & is_first))
+
+    # A header name means different things in different tables, so names and aliases carry their table's.
+    aliases = defaultdict(list)
+    for table, layout in layouts.items():
+        for column, names in layout.aliases.items():
+            aliases[column] += [f"{table}.{name}" for name in names]
+    qualified = F.transform("names", lambda name: F.concat_ws(".", "table_name", name))
+    chosen = headers.where("chosen").withColumns({"has_id": F.array_contains("names", "id"), "names": qualified})
+    raw = read_records(lines.where(F.col("file_name").isin(file_names(*layouts))), chosen, aliases, trim=trim)
+    if "movies" in layouts:
+        raw = raw.withColumn("year", F.coalesce("year", year_from_title(F.col("title")).cast("string")))
+    reason = _by_table({table: F.when(F.expr(layout.reject_if), layout.reason) for table, layout in layouts.items()})
+    typed = coerce_columns(raw, ", ".join(SCHEMAS[table] for table in layouts)).withColumn("reason", reason)
+    kind = F.when(F.col("reason").isNotNull(), "refused").when(F.col("id").isNull(), "unnumbered").otherwise("keyed")
+    records = typed.select(*LINE_COLUMNS, *aliases, "reason", "table_name", kind.alias("kind"))
+    return headers, materialize(records, partition_by=("table_name", "kind"))
+
+
 def _by_table(values: Mapping[str, Column]) -> Column:
     """The value for the table that a row's ``file_name`` delivers; null for any other file."""
     return F.coalesce(*(F.when(F.col("file_name").isin(file_names(table)), value) for table, value in values.items()))

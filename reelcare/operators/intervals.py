@@ -50,7 +50,7 @@ def gaps_within_days(intervals: DataFrame) -> DataFrame:
 
 
 def daily_cover(intervals: DataFrame) -> DataFrame:
-    """Per ``owner`` and occupied ``day``: the first ``start``, last ``end``, number of ``parts`` and ``minutes`` covered.
+    """Per ``owner`` and occupied ``day``: the first ``start``, the last ``end``, ``parts`` and ``minutes`` covered.
 
     Intervals are cut at midnight, and time that several of them cover counts once.
     """

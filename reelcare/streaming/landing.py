@@ -64,7 +64,8 @@ def stream_rating_files(
 
     run_stream(ratings.name, stream, store, step, every)
     headless = _first_lines(waiting.read())
-    totals = _counted(_judged(waiting.read(), headless), receipts.read().unionByName(headless, allowMissingColumns=True))
+    so_far = receipts.read().unionByName(headless, allowMissingColumns=True)
+    totals = _counted(_judged(waiting.read(), headless), so_far)
     return totals.withColumn("rating_sum", F.col("rating_sum").cast("double"))
 
 

@@ -37,7 +37,7 @@ class Log:
         if matching is None:
             return self.store.read(self.name)
         near = near_values(self.searched_by, matching)
-        rows = self.store.read(self.name, lambda stored: stored.where(near).join(matching, matching.columns, "left_semi"))
+        rows = self.store.read(self.name, lambda stored: stored.where(near).join(matching, matching.columns, "semi"))
         return rows.select(self.columns)
 
     def add(self, rows: DataFrame) -> dict[str, Output]:

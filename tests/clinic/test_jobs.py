@@ -128,15 +128,23 @@ def test_a_month_is_closed_only_if_the_written_reports_add_up(spark, messy_dir,
             jobs.clinic_monthly_close(spark, messy_dir, output)
     assert not Store(spark, output).has("monthly_close")
     salaries = sum(paid for (paid,) in tuples(jobs.clinic_monthly_close(spark, messy_dir, output), "salaries"))
-    assert 0 < salaries == sum(Decimal(row["salary"]) for row in delivered_csv(Store(spark, output), "payroll_by_month"))
+    delivered = delivered_csv(Store(spark, output), "payroll_by_month")
+    assert 0 < salaries == sum(Decimal(row["salary"]) for row in delivered)
 
 
 def test_duplicate_cards_are_merged_once_and_no_history_is_lost(spark, tmp_path, output):
     """The people and their phone numbers are made up."""
     born = date(1980, 1, 1)
-    cards = [(3, "Bell", "Ann", None, "+0 (12) 34", "a@example.org", born), (5, " Bell", "Ann ", " ", "01234", None, born)]
-    cards += [(6, "bell", "Ann", None, "01234", None, born), *((key, "Bell", "Ann", None, "-", None, born) for key in (7, 8))]
-    visits = {"appointments": [(1, 5), (2, 6), (3, None), (4, 99)], PROCEDURES: [{"id": 1, "patient_id": 5, "notes": "x"}]}
+    cards = [
+        (3, "Bell", "Ann", None, "+0 (12) 34", "a@example.org", born),
+        (5, " Bell", "Ann ", " ", "01234", None, born),
+        (6, "bell", "Ann", None, "01234", None, born),
+        *((key, "Bell", "Ann", None, "-", None, born) for key in (7, 8)),
+    ]
+    visits = {
+        "appointments": [(1, 5), (2, 6), (3, None), (4, 99)],
+        PROCEDURES: [{"id": 1, "patient_id": 5, "notes": "x"}],
+    }
     data_dir = write_tables(tmp_path / "data", patients=cards, **visits)
     changed = jobs.merge_patient_cards(spark, data_dir, output).where("changed").drop("changed")
     assert_same_rows(changed, [("patients", 5, 3), ("appointments", 1, 3), (PROCEDURES, 1, 3)])

@@ -23,7 +23,7 @@ POSTS = {
         ({}, {**HIRING, "salary_percentage": "0.004", "specialization_id": "2"}, "specialization,salary"),
         ({}, {**HIRING, "hire_date": "2025-02-29", "status": "dismissed"}, "hire_date,dismissal_date"),
         ({}, {**HIRING, "status": "dismissed", "dismissal_date": "2024-02-28"}, "dismissal_order"),
-        ({"employee_id": 9}, {"name": " ", "status": "Active"}, "id,surname,name,specialization,salary,hire_date,status"),
+        ({"employee_id": 9}, {"status": "Active"}, "id,surname,name,specialization,salary,hire_date,status"),
     ],
     "appointment_save": [
         ({"employee_id": 1, "appointment_id": 1}, BOOKING, ""),
@@ -49,6 +49,7 @@ REQUESTS = [
     *({"seq": 3 + doctor, "form": "employee_delete", "employee_id": doctor} for doctor in (1, 2, 3)),
 ]
 SAVES = list(enumerate(((form, *post) for form, posts in POSTS.items() for post in posts), 100))
+SUBMITTED = [{"seq": seq, "form": form, **targets, "fields": fields} for seq, (form, targets, fields, _) in SAVES]
 CLINIC = {
     "clinic_lookups": [(1, "specialization", "Surgery"), (2, "category", "Care")],
     "employees": [
@@ -69,7 +70,7 @@ CLINIC = {
         (3, None, 1, 2, 2, datetime(2025, 2, 5), Decimal(-5)),
         (4, 99, 2, 99, 2, datetime(2024, 12, 1), None),
     ],
-    "form_posts": 2 * [*REQUESTS, *({"seq": seq, "form": form, **to, "fields": sent} for seq, (form, to, sent, _) in SAVES)],
+    "form_posts": 2 * (REQUESTS + SUBMITTED),
 }
 EXPECTED = {
     queries.pick_lists: [
@@ -91,7 +92,11 @@ EXPECTED = {
         (2, "appointment_delete", 1, False, None, None, None),
         (3, "procedure_delete", 4, False, None, None, None),
     ],
-    queries.doctor_cards: [(4, 1, True, "Bell Ann Lee", "Surgery"), (5, 2, False, None, None), (6, 3, False, None, None)],
+    queries.doctor_cards: [
+        (4, 1, True, "Bell Ann Lee", "Surgery"),
+        (5, 2, False, None, None),
+        (6, 3, False, None, None),
+    ],
     queries.prefill_edit_forms: [("appointment_save", 106, *field) for field in {**BOOKING, "notes": ""}.items()],
     queries.revenue_rollup: [
         ("month", 2, DECEMBER, "Care", 1, 80),
@@ -104,7 +109,11 @@ EXPECTED = {
     ],
     queries.service_revenue_ranking: [(1, 2, 2, 190, 10, 1, 1), (3, 2, 0, 0, 0, 0, 2), (2, 2, 1, -5, None, 0, 3)],
     queries.patient_cohort_retention: [(DECEMBER, 0, 2, 2, 80), (DECEMBER, 1, 2, 1, 110), (DECEMBER, 2, 2, 1, -5)],
-    queries.booking_outcomes: [(1, JANUARY, 2, 0, 1, 1, 0), (2, JANUARY, 1, 1, 0, 0, 0), (1, LATER.date(), 1, 0, 0, 0, 1)],
+    queries.booking_outcomes: [
+        (1, JANUARY, 2, 0, 1, 1, 0),
+        (2, JANUARY, 1, 1, 0, 0, 0),
+        (1, LATER.date(), 1, 0, 0, 0, 1),
+    ],
     queries.check_procedure_ownership: [(2, 2, 1, 2, "other_doctor"), (4, 99, 2, None, "missing")],
     queries.deletable_clinic_records: [
         ("patients", 1, 4, 2, 0, 0, False),

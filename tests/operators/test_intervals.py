@@ -64,6 +64,7 @@ def test_intervals_that_overlap_nothing_are_never_scanned():
 
 def test_daily_cover_cuts_at_midnight_and_counts_shared_time_once():
     hours = [(8, 12), (9, 10), (9, 10), (11, 13.5), (23, 49), (70, 72)]
-    cover = intervals.daily_cover(frame(SCHEMA, [(key, 1, at(start), at(end)) for key, (start, end) in enumerate(hours)]))
+    rows = [(key, 1, at(start), at(end)) for key, (start, end) in enumerate(hours)]
+    cover = intervals.daily_cover(frame(SCHEMA, rows))
     days = [(8, 24, 5, 390.0), (24, 48, 1, 1440.0), (48, 72, 2, 180.0)]
     assert_same_rows(cover, [(1, at(start).date(), at(start), at(end), *counts) for start, end, *counts in days])

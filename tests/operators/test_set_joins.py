@@ -78,7 +78,7 @@ def test_tokens_that_all_sets_hold_cost_a_few_rows_a_set(spark):
 
 def test_no_sets_commonest_tokens_make_pairs_even_if_they_are_not_popular(spark, monkeypatch):
     monkeypatch.setattr(set_joins, "POPULAR", set_joins.Bitmap("popular", 1))
-    members = spark.range(4_000).selectExpr("id AS set_id", "explode(array(id % 100, 100 + id % 101, -1 - id)) AS token")
+    members = spark.range(4_000).selectExpr("id set_id", "explode(array(id % 100, 100 + id % 101, -1 - id)) token")
     with patch.object(set_joins, "tiled_join", wraps=tiles.tiled_join) as joins:
         assert set_joins.overlap_join(members, min_shared=3).isEmpty()
     assert all(call.args[0].where("token >= 0").isEmpty() for call in joins.call_args_list)

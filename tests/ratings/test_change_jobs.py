@@ -98,7 +98,8 @@ def test_reports_on_the_normal_form_equal_those_on_its_flat_rows(spark, messy_di
     assert date(2026, 2, 1) in {user[4] for user in users} and len({row["report"] for row in result}) >= 7
     for report in {row["report"] for row in result}:
         expected = run_sql(equivalent_sql(jobs()[report]), flat)
-        assert_same_rows(expected, [tuple(map(row.get, expected.column_names)) for row in result if row["report"] == report])
+        rows = [tuple(map(row.get, expected.column_names)) for row in result if row["report"] == report]
+        assert_same_rows(expected, rows)
         assert list(delivered_csv(store, report)[0]) == expected.column_names
 
 

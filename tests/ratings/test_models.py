@@ -106,9 +106,9 @@ def test_users_who_rated_nearly_everything_get_what_is_left(messy, messy_dir):
 
 def test_later_ratings_do_not_affect_recommendations(messy):
     earlier = [row for row in messy["ratings"] if (row["timestamp"] or 0) < unix_midnight(CUTOFF)]
-    with_later, without = (recommender.recommend_movies(frame("ratings", rows), CUTOFF) for rows in (messy["ratings"], earlier))
     assert len(earlier) < len(messy["ratings"])
-    assert_same_rows(with_later, without)
+    tables = frame("ratings", messy["ratings"]), frame("ratings", earlier)
+    assert_same_rows(*(recommender.recommend_movies(ratings, CUTOFF) for ratings in tables))
 
 
 def test_every_genre_has_an_axis_of_its_own():

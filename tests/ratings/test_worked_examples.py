@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame, write_tables
 
 START_OF_2010, END_OF_2012 = 1_262_304_000, 1_356_998_399
 FILES = {
-    ("a", "movies.csv"): ["﻿id; title ;genres", '1;"One; two";Drama|Noir', "", "2;Short", "3;Long;Noir;surplus"],
+    ("a", "movies.csv"): ["\ufeffid; title ;genres", '1;"One; two";Drama|Noir', "", "2;Short", "3;Long;Noir;surplus"],
     ("a", "movies.txt"): ["id\ttitle"],
     ("a", "genres.txt"): ["Drama"],
     ("a", "users.txt"): ["id|occupation", "1|pilot"],
@@ -19,7 +19,12 @@ FILES = {
     ("b", "occupation.txt"): [" baker "],
 }
 SITE = {
-    "movies": [(1, "Beta", 2001, "Drama|Noir|Drama|"), (2, "Alpha", 2001, "Noir"), (3, "Zeta", None, None), (4, "Idle", 1990, " Noir")],
+    "movies": [
+        (1, "Beta", 2001, "Drama|Noir|Drama|"),
+        (2, "Alpha", 2001, "Noir"),
+        (3, "Zeta", None, None),
+        (4, "Idle", 1990, " Noir"),
+    ],
     "users": [
         (1, "Zoe Abel", None, "female", date(2020, 5, 1), "pilot"),
         (2, "Adam  Ames", None, "male", date(2020, 1, 1), "pilot"),
@@ -37,8 +42,14 @@ SITE = {
         (6, 99, 3, None, None),
         (7, 1, None, None, START_OF_2010),
     ],
-    "tags": [(1, 1, 1, "Dark"), (2, 1, 1, "Dark"), (3, 2, 1, " dark "), (4, 2, 1, "ЖУТЬ"), (5, None, 2, "x"), (6, 1, 99, "x")],
-    "dataset_lines": [(0, *file, number, line) for file, lines in FILES.items() for number, line in enumerate(lines, 1)],
+    "tags": [
+        *((key, 1, 1, "Dark") for key in (1, 2)),
+        (3, 2, 1, " dark "),
+        (4, 2, 1, "ЖУТЬ"),
+        (5, None, 2, "x"),
+        (6, 1, 99, "x"),
+    ],
+    "dataset_lines": [(0, *file, *line) for file, lines in FILES.items() for line in enumerate(lines, 1)],
 }
 EXPECTED = {
     queries.rated_movies: [(1, 3, "Zeta", None), (2, 2, "Alpha", 2001), (3, 1, "Beta", 2001)],
@@ -52,7 +63,11 @@ EXPECTED = {
         (1, "Alpha", 2001, "x"),
         *((number, "Beta", 2001, tag) for number, tag in enumerate([" dark ", "Dark", "Dark", "ЖУТЬ"], 2)),
     ],
-    queries.users_by_surname_initial: [(1, 6, "Cy Aho", None), (2, 3, "Ada", date(2020, 2, 1)), (3, 1, "Zoe Abel", date(2020, 5, 1))],
+    queries.users_by_surname_initial: [
+        (1, 6, "Cy Aho", None),
+        (2, 3, "Ada", date(2020, 2, 1)),
+        (3, 1, "Zoe Abel", date(2020, 5, 1)),
+    ],
     queries.registrations_by_year: [(2020, 3), (2021, 2), (None, 1)],
     queries.registration_extremes: [(2020, 3), (None, 1)],
     queries.segment_period_stats: [(4, 3.17)],
@@ -97,7 +112,8 @@ def test_more_ratings_win_a_tie_within_a_genre(spark, site):
 
 def test_equal_means_tie_whatever_the_order_of_their_ratings():
     given = [*permutations([0.1, 0.2, 0.3]), [0.2], [1e9 + 0.1, 0.5, -1e9], [3.3], [1e300, 3e300]]
-    ratings = frame("ratings", [(0, 1, movie, stars) for movie, values in enumerate(given) for stars in values]).coalesce(1)
+    rows = [(0, 1, movie, stars) for movie, values in enumerate(given) for stars in values]
+    ratings = frame("ratings", rows).coalesce(1)
     movies = frame("movies", [(movie, "title") for movie in range(10)])
     ranked = rankings.movie_averages(movies, ratings).select("avg_rating", "rank_by_avg")
     assert_same_rows(ranked, [(0.2, 3)] * 8 + [(3.3, 2), (2e300, 1)])

@@ -95,15 +95,15 @@ def test_text_files_that_land_are_each_loaded_once(spark, messy, messy_dir, tmp_
     assert store.read("rejected_rating_lines").where("reason <> ''").count() == sum(expected["rejected"].to_pylist())
 
 
-@pytest.mark.parametrize(("order", "halfway"), [((0, 1), (2, 0, 3.0)), ((1, 0), (0, 2, 0.0))], ids=["in order", "reversed"])
+@pytest.mark.parametrize(("order", "halfway"), [((0, 1), (2, 0, 3.0)), ((1, 0), (0, 2, 0.0))])
 def test_a_file_may_be_spread_over_batches(spark, tmp_path, output, order, halfway):
     text = ["userId;movieId;rating", *(f"1;2;{stars}" for stars in range(1, 6))]
     lines, job = [(no, "a", "ratings.csv", no, line) for no, line in enumerate(text, 1)], landing.stream_rating_files
     for part, counts in zip(order, [halfway, (5, 0, 15.0)]):
         land(tmp_path / "data", "dataset_lines", part, lines[3 * part :][:3])
         assert_same_rows(job(spark, str(tmp_path / "data"), output), [("a", "ratings.csv", *counts)])
-    landed, rejected, waiting = Store(spark, output).read_all("landed_ratings", "rejected_rating_lines", "waiting_rating_lines")
-    assert (landed.count(), rejected.count(), waiting.count()) == (5, 0, 0)
+    stored = Store(spark, output).read_all("landed_ratings", "rejected_rating_lines", "waiting_rating_lines")
+    assert [table.count() for table in stored] == [5, 0, 0]
 
 
 @pytest.mark.parametrize("job", [clinic.stream_completion_trigger, clinic.stream_booking_fulfilment])
