@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 from importlib.resources.abc import Traversable
 
@@ -25,11 +25,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
+    """All jobs of these modules by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(import_module(module)).items()
         if inspect.isfunction(function) and function.__module__ == module and not name.startswith("_")
     }

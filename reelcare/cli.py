@@ -10,7 +10,7 @@ from typing import get_args
 
 from pyspark.errors import AnalysisException
 
-from reelcare.catalog import Job, jobs
+from reelcare.catalog import JOB_MODULES, Job, jobs
 from reelcare.plans.scratch import scratch_scope
 from reelcare.session import build_session
 from reelcare.sources import files
@@ -20,11 +20,11 @@ _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 PREVIEW_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job of these modules."""
     parser = argparse.ArgumentParser(prog="reelcare", description="Run a job on the tables or files in a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -35,9 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> int:
     """Run the job that the arguments name and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, save_to, file_format = (options.pop(name) for name in ("job", "save_to", "format"))
     spark = build_session()
     try:

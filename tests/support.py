@@ -83,9 +83,8 @@ def stopping_before_publish() -> Iterator[None]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-memory DuckDB that has the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
