@@ -63,7 +63,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages``, by default any learnt, with ``min_score`` or more."""
+    """The rows, unchanged, whose text is in one of ``languages``, by default any, with ``min_score`` or more.
+
+    Texts without a letter always go. A model that learnt nothing has no other ground to reject a text in any language.
+    """
+    if model.weights is None and languages is None:
+        return docs.where(_has_letter())
     verdict, wanted = _verdict(model), sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     return docs.where(verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score))
 

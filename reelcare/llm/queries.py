@@ -16,13 +16,8 @@ from reelcare.llm import (
     top_k,
     warc,
 )
+from reelcare.llm.tables import read_corpus_table
 from reelcare.plans.scratch import new_folder
-from reelcare.sources import files
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder, with all its columns."""
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
-import re
-from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
@@ -13,28 +11,10 @@ from hypothesis import strategies as st
 from reelcare.llm import jaccard
 from reelcare.llm.skip_join import SkipIndex, similar_sets
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
+from tests.llm.plain import groups, links, shingles
 from tests.support import assert_same_rows, tuples
 
 
-def shingles(text):
-    found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return {tuple(found[start : start + 5]) for start in range(max(len(found) - 4, bool(found)))}
-
-
-def links(sets, percent=80):
-    pairs = combinations(enumerate(sets), 2)
-    return {(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))}
-
-
-def groups(rows):
-    sets = [shingles(text) for _, text in rows]
-    label = list(range(len(rows)))
-    for i, j in links(sets):
-        label = [label[i] if value == label[j] else value for value in label]
-    reached = ([other for (other, _), value in zip(rows, label) if value == own and other is not None] for own in label)
-    return [(doc_id, len(held), min(ids, default=None)) for (doc_id, _), held, ids in zip(rows, sets, reached)]
-
-
 def corpus():
     """Families around the threshold, a chain, a passage that many share, copies, and short and odd texts."""
     texts = [edited(prose(120, family), copy % 5, 100 * family + copy) for family in range(3) for copy in range(25)]

@@ -80,4 +80,6 @@ def test_with_nothing_to_learn_from_nothing_is_identified():
     nothing = fit_language_model(documents([], LABELLED))
     assert_same_rows(identify_languages(documents([(1, "text")]), nothing).select("lang_pred", "score"), [("und", 0.0)])
     assert identify_languages(documents([]), nothing).isEmpty()
-    assert keep_identified(documents([(1, "a")]), nothing).isEmpty()
+    docs = documents([(1, "a"), (2, "7"), (3, None)])
+    assert tuples(keep_identified(docs, nothing), "doc_id") == [(1,)]
+    assert keep_identified(docs, nothing, ["up"]).isEmpty()

@@ -2,8 +2,6 @@
 
 import math
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from reelcare.llm.pitman_yor import score_documents
 from reelcare.llm.seating import draw_tables
 from tests.llm.corpus import DOCS, documents, odd_rows
+from tests.llm.plain import unigram_scores
 from tests.support import assert_same_rows, tuples
 
 WORDS = [f"w{number}" for number in range(30)]
@@ -36,10 +35,6 @@ def chain_text(seed, length=40):
     return " ".join(text)
 
 
-def tokens(text):
-    return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), "end"]
-
-
 @pytest.mark.parametrize(("customers", "weight"), [(2, 0.3), (7, 2.0), (100, 0.01), (128, 40.0)])
 def test_tables_follow_the_restaurant_process(customers, weight):
     draws = draw_tables(np.full(40_000, customers), np.full(40_000, weight), 0.75, np.arange(40_000), 1)
@@ -58,18 +53,10 @@ def test_large_dishes_have_the_right_mean_and_spread(customers, weight):
 @pytest.mark.usefixtures("many_blocks")
 def test_counts_and_base_scores_are_exact_and_held_out_text_is_predicted():
     rows = [(number, chain_text(number)) for number in range(200)] + odd_rows(9_005)
-    counts = Counter(token for doc_id, text in rows if doc_id and doc_id % 10 for token in tokens(text))
-    total = counts.total()
-
-    def expected(doc_id, text):
-        held = tokens(text)
-        base = math.fsum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in held)
-        known = sum(token in counts for token in held)
-        return doc_id, not (doc_id and doc_id % 10), len(held), known, total, round(base, 5)
-
+    expected = unigram_scores(rows, lambda doc_id: doc_id and doc_id % 10)
     scores = score_documents(documents(rows, DOCS, "held_out", "score"), F.col("doc_id") % 10 != 0, **QUICKLY)
     scores = scores.withColumn("base_score", F.round("base_score", 5)).toArrow()
-    assert_same_rows(scores.drop_columns(["score", "perplexity"]), [expected(*row) for row in rows])
+    assert_same_rows(scores.drop_columns(["score", "perplexity"]), expected)
     assert all(-math.inf < score < 0 for (score,) in tuples(scores, "score"))
     # The chain has a perplexity of 1.8 between its ends, and about 30 for a model without context.
     assert max(value for doc_id, value in tuples(scores, "doc_id", "perplexity") if doc_id in range(0, 200, 10)) < 3

@@ -1,39 +1,13 @@
 """Sanitisation against plain regular expressions and hand-computed disclosure. All personal data is made up."""
 
 import random
-import re
 
 from reelcare.llm.sanitisation import sanitise
 from tests.llm.corpus import DOCS, documents, odd_rows
+from tests.llm.plain import plain_spans
 from tests.support import assert_same_rows, tuples
 
 
-def digits(value):
-    return [int(character) for character in value if character.isdigit()]
-
-
-def is_card(value):
-    doubled = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(value))))
-    return 16 <= len(digits(value)) <= 19 and sum(number // 10 + number % 10 for number in doubled) % 10 == 0
-
-
-PLAIN_PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
-}
-
-
-def plain_spans(text):
-    return [
-        (kind, match.start(), match.end())
-        for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-
-
 def test_entities_are_those_of_the_plain_patterns():
     pieces = ["a@b.c", "_d@e.f", "@", ".", "-", "+", " ", "é😀", "1.2.3.4", "256", "000", "+1 (555) 010-9999", "7", "\n"]
     pieces += ["4111 1111 1111 1111", "4111-1111-1111-1112", "x"]

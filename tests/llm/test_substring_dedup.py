@@ -2,8 +2,6 @@
 
 import os
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,21 +12,10 @@ from reelcare.llm import substring_dedup
 from reelcare.llm.substring_dedup import remove_repeated_substrings
 from reelcare.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.llm.plain import without_repeats
 from tests.support import assert_same_rows
 
 
-def without_repeats(rows, length):
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
-    for (doc_id, _), text in zip(rows, texts):
-        gone = bytearray(len(text))
-        for start in range(len(text) - length + 1):
-            if counts[text[start : start + length]] > 1:
-                gone[start : start + length] = b"\1" * length
-        runs = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", gone)]
-        yield doc_id, len(text), runs, bytes(byte for byte, cut in zip(text, gone) if not cut)
-
-
 def corpus():
     passage, letters = prose(60, 1), "".join(random.Random(2).choices("abcdefgh", k=1000))
     texts = [f"{prose(number, 100 + number)} {passage} {prose(40, 200 + number)}" for number in range(12)]
