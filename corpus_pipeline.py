@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.llm import decontamination, jaccard, language_id, line_dedup, mixing
-from reelcare.llm.queries import read_corpus_table
+from reelcare.llm.tables import read_corpus_table
 from reelcare.plans.scratch import materialize, release
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one language, as learnt from those of them that name their ``lang``.
 
-    Null texts and texts without a letter go. If no row names a language, nothing is identified and all go.
+    Null texts and texts without a letter go. If no row names a language, all others stay.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
