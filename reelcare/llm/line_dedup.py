@@ -40,7 +40,8 @@ def _cleaned(docs: DataFrame, min_run: int) -> DataFrame:
         cuts = materialize(_later_runs(fingerprints, min_run))
     release(fingerprints)
     text, lines = F.col("doc.text"), F.col("lines")
-    rows = keyed(docs).join(cuts, KEY, "left").select("doc", "cuts", F.split(text, "\n").alias("lines"))
+    # Cuts grow with the corpus, so they are never broadcast, and a hash join spares the texts a sort.
+    rows = keyed(docs).join(cuts.hint("shuffle_hash"), KEY, "left").withColumn("lines", F.split(text, "\n"))
     kept = let(_cut_mask(F.col("cuts")), lambda cut: F.filter(lines, lambda _, i: ~F.get(cut, i).eqNullSafe(True)))
     rows = rows.withColumn("kept", F.when(F.col("cuts").isNotNull(), kept))
     return rows.select(
