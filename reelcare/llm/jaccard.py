@@ -33,7 +33,9 @@ from reelcare.plans.scratch import materialize, release, transient_shuffles
 BLOCK_BYTES = 4 << 20
 # A tile holds about this many shingles, and counts every set as at least the second number.
 TILE_SHINGLES = 1 << 19
-LEAST_SET_WEIGHT = 1 << 12
+LEAST_SET_WEIGHT = 1 << 13
+# Tables about sets are far smaller than the corpus, and get one file for this many of its words.
+WORDS_PER_FILE = 1 << 24
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -66,31 +68,35 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     links; ``near_duplicate_groups`` finds the families without listing them.
     """
     with transient_shuffles(docs.sparkSession):
-        members, sets = _shingle_sets(docs, shingle_words, percent)
+        rows, sets = _shingle_sets(docs, shingle_words, percent)
         guests = _guests(sets, percent).withColumns({"settled": F.lit(False), "open_tiles": F.col("tiles")})
     links = _join_tiles(_tile_pairs(guests), sets, percent, spanning=False).distinct()
-    return links, members.select("doc_id", "set_id")
+    return links, _with_set_columns(rows, sets.select("digest", "set_id")).select("doc_id", "set_id")
 
 
 def _with_group_heads(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's key and set size, with the key and id of its group's first document as ``head``, if it has one."""
     with transient_shuffles(docs.sparkSession):
-        members, sets = _shingle_sets(docs, shingle_words, percent)
-        labels = _families(sets, percent)
-        linkable = materialize(_labelled(members.where("set_id IS NOT NULL"), labels))
-    release(sets)
-    heads = linkable.groupBy("label").agg(F.min(F.struct(*KEY, "doc_id")).alias("head"))
-    alone = members.where("set_id IS NULL")
-    return join_derived(linkable, heads, ["label"]).unionByName(alone, allowMissingColumns=True)
+        rows, sets = _shingle_sets(docs, shingle_words, percent)
+        labelled = _stored(_families(sets, percent), sets)
+    heads = join_derived(labelled, labelled.groupBy("label").agg(F.min("first").alias("head")), ["label"])
+    return _with_set_columns(rows, heads.select("digest", "head"))
+
+
+def _with_set_columns(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """A left join on ``digest`` in which the many rows without one are not shuffled."""
+    linkable = join_derived(rows, sets, ["digest"])
+    return linkable.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
 
 
 def _shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All rows with their ``set_id``, and the distinct sets that share enough shingles to have a partner."""
+    """All rows, and the distinct sets that share enough shingles to have a partner; ``digest`` ties the two."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent from 1 to 100")
     carried = [F.col("doc_id").cast("bigint").alias("doc_id"), *key_columns()]
     blocks = write_blocks(docs, carried, encode_words, BLOCK_BYTES)
-    tally = tally_for(docs.sparkSession, total_size(blocks))
+    words = total_size(blocks)
+    tally = tally_for(docs.sparkSession, words)
 
     def count(block: dict) -> dict:
         keys, _, shingle = _distinct_shingles(block["content"], shingle_words)
@@ -101,13 +107,10 @@ def _shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[Da
     reduced = join_blocks(blocks, {"counts": counts}, lambda *got: _reduce_sets(*got, shingle_words, percent), schema)
     reduced = materialize(reduced)
     release(blocks, counts)
-    distinct = reduced.where("size(shared) > 0").select("digest", "n_shingles", "shared").dropDuplicates(["digest"])
-    sets = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-    rows = reduced.drop("shared")
-    linkable = rows.join(sets.select("digest", "set_id"), "digest")
-    members = materialize(linkable.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).drop("digest"))
-    release(reduced)
-    return members, sets
+    distinct = reduced.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
+    sets = distinct.agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.first("shared", True).alias("shared"))
+    sets = sets.withColumn("set_id", F.monotonically_increasing_id())
+    return reduced.drop("shared"), materialize(sets.repartition(words // WORDS_PER_FILE + 2))
 
 
 def _distinct_shingles(content: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,20 +174,25 @@ def _guests(sets: DataFrame, percent: int) -> DataFrame:
     hosts = lists.where("members > 1 AND host IS NOT NULL").drop("members")
     guests = join_derived(entries, hosts, ["token"]).select("host", "set_id", "weight").distinct()
     tiles = guests.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tiles"))
-    return materialize(join_derived(guests, tiles, ["host"]))
+    return _stored(join_derived(guests, tiles, ["host"]), sets)
 
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``label`` for the sets that have a link, in about linear time even for a huge family.
+    """The sets, without their shingles, with the ``label`` of their family, in about linear time even if it is huge.
 
     First each set is joined within two random tiles of each host, which connects a large family all but
     surely. Then, at hosts with several tiles, whatever is outside the largest family meets everything else.
     Pairs within that family are already connected, so no missed link could change a component.
     """
+
+    def connected(placed: DataFrame, node: str) -> DataFrame:
+        return component_labels(_join_tiles(placed, sets, percent, node).repartition(len(sets.inputFiles())))
+
     guests = _guests(sets, percent)
-    drawn = F.array_distinct(F.array(*(_draw_tile(F.col("tiles"), draw) for draw in range(2))))
+    drawn = F.array_distinct(F.array(*(_draw_tile(2 * F.col("tiles") - 1, draw) for draw in range(2))))
     sampled = guests.select("host", "set_id", F.explode(drawn).alias("tile"))
-    labels = materialize(component_labels(_join_tiles(sampled, sets, percent)).toDF("set_id", "label"))
+    labels = materialize(connected(sampled, "set_id").toDF("set_id", "label"))
+    labelled = _labelled(sets.drop("shared"), labels)
 
     crowded = _labelled(guests.where("tiles > 1"), labels)
     sizes = crowded.groupBy("host", "label").agg(F.sum("weight").alias("weight"))
@@ -195,13 +203,16 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     )
     divided = materialize(divided.where("open_tiles > 0"))
     if divided.isEmpty():
-        return labels
+        return labelled
     rest = crowded.join(divided, "host").withColumns(
         {"settled": F.expr("label = largest"), "tiles": F.expr("open_tiles + settled_tiles")}
     )
-    merged = component_labels(_join_tiles(_tile_pairs(rest), sets, percent, node="label")).toDF("label", "merged")
-    known = _labelled(sets.select("set_id"), labels)
-    return join_derived(known, merged, ["label"], "left").select("set_id", F.coalesce("merged", "label").alias("label"))
+    merged = join_derived(labelled, connected(_tile_pairs(rest), "label").toDF("label", "merged"), ["label"], "left")
+    return merged.withColumn("label", F.coalesce("merged", "label"))
+
+
+def _stored(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    return materialize(rows.repartition(len(sets.inputFiles())))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
