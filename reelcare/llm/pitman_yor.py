@@ -7,10 +7,12 @@ distribution over the vocabulary and one unknown word.
 A Gibbs sweep has two halves. Blocks of documents reseat the bigrams that they own; then shards of the vocabulary
 add up the tables, reseat the parent and draw one gamma weight per restaurant and per dish. Given those weights,
 bigrams are independent of each other, so not even the restaurant of the commonest word is ever in one task.
+The strength of the bigram restaurants, which says how far they follow their parent, is drawn anew after each sweep.
 Random numbers are hashes of bigram and sweep: a retried task repeats its draws, and every block can replay the
 seating of the bigrams that it must score. Words and bigrams are known by 63-bit hashes.
 """
 
+import math
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -28,10 +30,13 @@ from reelcare.plans.scratch import materialize, release, transient_shuffles
 # Every sweep exchanges each block's vocabulary, so blocks are as large as a task can comfortably hold.
 BLOCK_BYTES = 12 << 20
 UNIGRAM_SMOOTHING = 0.1
+# The strengths that bigram restaurants may have, all equally likely before any text is seen.
+STRENGTHS = 2.0 ** np.arange(-2, 26)
 # Gamma weights travel as whole steps of their logarithm.
 _LEAST_WEIGHT, _STEPS_PER_NAT = 1e-9, 32
 # Blocks need a sweep's seating if it is a sample, and its weights if another sweep follows.
 _SEATING, _WEIGHTS, _SEATING_AND_WEIGHTS = slice(3), slice(3, None), slice(None)
+_PARENT, _STRENGTH, _FIRST_SHARD = range(3)
 
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
@@ -54,6 +59,7 @@ def score_documents(
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (the words and one end token), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (by a smoothed unigram model), ``score`` and ``perplexity``.
     Scores are log10 probabilities; a token's probability is its mean over ``samples`` sweeps after ``burn_in``.
+    ``strength`` is that of the parent restaurant, and the one from which the others start.
 
     A null or blank text is the end token alone. Every row counts and is scored, repeated or without an id.
     With nothing to learn from, every token is the unknown word and has probability 1. Other columns are ignored.
@@ -72,10 +78,10 @@ def score_documents(
         menus = materialize(menus)
         tally = tally_for(spark, total_size(menus))
         asked = map_blocks(menus, lambda menu: _count_words(menu, tally), QUESTIONS)
-        words = materialize(tally.answer(asked, finish=lambda _, totals: [totals[0], np.sign(totals[0])]))
-        train_tokens, vocabulary_size = grand_totals(words, 2)
+        words = materialize(tally.answer(asked, finish=lambda _, n: (n, [np.sum(n), np.count_nonzero(n)])))
+        train_tokens, vocabulary_size = map(int, grand_totals(words, 2))
 
-        chain = [_run_sweep(menus, tally, Sweep(discount, strength, vocabulary_size, seed), None, _WEIGHTS)]
+        chain = [_run_sweep(menus, tally, Sweep(discount, strength, strength, vocabulary_size, seed), None, _WEIGHTS)]
         for sent in [_WEIGHTS] * burn_in + [_SEATING_AND_WEIGHTS] * (samples - 1) + [_SEATING]:
             chain.append(_run_sweep(menus, tally, *chain[-1], sent))
             if len(chain) > samples + 1:
@@ -94,6 +100,7 @@ class Sweep:
 
     discount: float
     strength: float
+    parent_strength: float
     vocabulary_size: int
     seed: int
     number: int = 0
@@ -110,8 +117,8 @@ class Sweep:
 
     def parent_probability(self, seated: np.ndarray) -> np.ndarray:
         """The parent's probability of dishes whose tables weigh ``seated``."""
-        unseated = (self.strength + self.discount * self.parent_tables) / (self.vocabulary_size + 1)
-        return (seated + unseated) / (self.strength + self.parent_customers)
+        unseated = (self.parent_strength + self.discount * self.parent_tables) / (self.vocabulary_size + 1)
+        return (seated + unseated) / (self.parent_strength + self.parent_customers)
 
     def reseat(self, messages: Messages, words: np.ndarray, pairs: Columns, customers: np.ndarray) -> np.ndarray:
         """The next sweep's tables for bigrams, given as indexes of their context and dish in ``words``."""
@@ -121,17 +128,30 @@ class Sweep:
         keys = _bigram_keys(words, context, dish)
         return draw_tables(customers, weights, self.discount, keys, self.seed, self.number)
 
-    def reseat_parent(self, shard: int, totals: Columns) -> Columns:
+    def reseat_parent(self, shard: int, customers: np.ndarray, tables: np.ndarray) -> Columns:
         """The next sweep's seating and weights for a shard of words, from the tables that serve and follow each."""
-        (customers, tables), shape = totals, self.strength / self.discount
-        shared, own = (np.random.default_rng([self.seed, self.number, stream]) for stream in (0, shard + 1))
+        random, shape = self._random(_FIRST_SHARD + shard), self.parent_strength / self.discount
         # Before the first sweep, all that is known of the parent is that every word has a table.
-        opening = shared.gamma(shape + max(self.parent_tables, self.vocabulary_size))
+        opening = self._random(_PARENT).gamma(shape + max(self.parent_tables, self.vocabulary_size))
         weights = np.full(len(customers), self.discount * opening / (self.vocabulary_size + 1))
-        parent_tables = draw_tables(customers, weights, self.discount, own.integers(2**63, size=len(customers)), 0)
-        dish_weight, restaurant_weight = own.gamma(customers - self.discount * parent_tables), own.gamma(shape + tables)
+        parent_tables = draw_tables(customers, weights, self.discount, random.integers(2**63, size=len(customers)), 0)
+        dish_weight = random.gamma(customers - self.discount * parent_tables)
+        restaurant_weight = random.gamma(self.strength / self.discount + tables)
         return [customers, parent_tables, tables, _to_steps(dish_weight), _to_steps(restaurant_weight)]
 
+    def strength_evidence(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The log likelihood of each of the ``STRENGTHS`` for restaurants with these customers and tables."""
+        return _log_rising(STRENGTHS / self.discount, tables) - _log_rising(STRENGTHS, customers)
+
+    def followed_by(self, customers: float, tables: float, *evidence: float) -> "Sweep":
+        """The next sweep, from its totals in the parent and the evidence for each strength."""
+        strength = STRENGTHS[np.argmax(evidence + self._random(_STRENGTH).gumbel(size=len(STRENGTHS)))]
+        totals = {"parent_customers": int(customers), "parent_tables": int(tables)}
+        return replace(self, number=self.number + 1, strength=strength, **totals)
+
+    def _random(self, stream: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed, self.number, stream])
+
 
 def _run_sweep(
     menus: DataFrame, tally: Tally, last: Sweep, states: DataFrame | None, sent: slice
@@ -139,22 +159,26 @@ def _run_sweep(
     """The sweep after ``last`` and its word states. The first seats ``c`` customers at ``c ** discount`` tables."""
 
     def reseat(menu: dict, messages: Messages | None = None) -> dict:
-        gaps, _, serving, held, context, dish, customers = unpack(menu["content"])
+        gaps, counts, serving, held, context, dish, customers = unpack(menu["content"])
         words = np.cumsum(gaps)
         if messages is None:
             tables = np.floor(customers**last.discount)
         else:
             tables = last.reseat(messages, words, [context, dish], customers)
         serving, held = serving + sum_by(dish, tables, len(words)), held + sum_by(context, tables, len(words))
-        return tally.ask(menu["block"], words, serving, held)
+        return tally.ask(menu["block"], words, serving, held, counts)
+
+    def settle(shard: int, totals: Columns) -> tuple[Columns, list[float]]:
+        serving, held, counts = totals
+        columns = last.reseat_parent(shard, serving, held)
+        return columns[sent], [columns[0].sum(), columns[1].sum(), *last.strength_evidence(counts, held)]
 
     if states is None:
         asked = map_blocks(menus, reseat, QUESTIONS)
     else:
         asked = join_blocks(menus, {last.topic: states}, reseat, QUESTIONS)
-    answers = materialize(tally.answer(asked, (np.add, np.add), last.reseat_parent, sent))
-    customers, tables = grand_totals(answers, 2)
-    return replace(last, number=last.number + 1, parent_customers=customers, parent_tables=tables), answers
+    answers = materialize(tally.answer(asked, [np.add] * 3, settle))
+    return last.followed_by(*grand_totals(answers, 2 + len(STRENGTHS))), answers
 
 
 class _Bigrams:
@@ -204,18 +228,18 @@ def _score(block: dict, messages: Messages, sweeps: list[Sweep], train_tokens: i
     bigrams = _Bigrams(block)
     context, dish = bigrams.context, bigrams.dish
     # Every token is followed by one other, so a word's count is also the size of its restaurant.
-    counts, _, _ = read_answers(messages["words"], 2)
+    counts, _ = read_answers(messages["words"], 1)
     customers, _ = read_answers(messages["bigrams"], 1)
-    several, mass = np.flatnonzero(customers > 1), np.zeros(len(customers))
-    pairs, seated, tables = [context[several], dish[several]], customers[several], []
+    several, own_mass = np.flatnonzero(customers > 1), (1 - sweeps[0].discount) * (customers == 1)
+    pairs, seated, summed = [context[several], dish[several]], customers[several], np.zeros(len(customers))
     for last, sweep in pairwise(sweeps):
-        tables.append(last.reseat(messages, bigrams.words, pairs, seated))
+        own_mass[several] = seated - sweep.discount * last.reseat(messages, bigrams.words, pairs, seated)
         parent_customers, parent_tables, own_tables = sweep.seating(messages)
-        in_parent = sweep.parent_probability(parent_customers - sweep.discount * parent_tables)
-        mass += ((sweep.strength + sweep.discount * own_tables) / (len(sweeps) - 1))[context] * in_parent[dish]
-    mass[customers == 1] += 1 - sweeps[0].discount
-    mass[several] += seated - sweeps[0].discount * np.mean(tables, axis=0)
-    mass /= (sweeps[0].strength + counts)[context]
+        probability = sweep.parent_probability(parent_customers - sweep.discount * parent_tables)[dish]
+        probability *= (sweep.strength + sweep.discount * own_tables)[context]
+        probability += own_mass
+        probability /= (sweep.strength + counts)[context]
+        summed += probability
     unigram = (counts + UNIGRAM_SMOOTHING) / (train_tokens + UNIGRAM_SMOOTHING * (sweeps[0].vocabulary_size + 1))
     return {
         **carried_columns(block),
@@ -223,7 +247,7 @@ def _score(block: dict, messages: Messages, sweeps: list[Sweep], train_tokens: i
         "n_known": bigrams.sum_by_text(np.sign(counts)[dish]),
         "train_tokens": np.full(len(block["docs"]), train_tokens),
         "base_score": bigrams.sum_by_text(np.log10(unigram)[dish]),
-        "score": bigrams.sum_by_text(np.log10(mass)),
+        "score": bigrams.sum_by_text(np.log10(summed / (len(sweeps) - 1))),
     }
 
 
@@ -232,6 +256,13 @@ def _bigram_keys(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np
     return to_keys((words * ODD_MULTIPLIER)[context] + words[dish])
 
 
+def _log_rising(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each start, the log of the product of its rising factorials of all the lengths."""
+    lengths, times = np.unique(lengths, return_counts=True)
+    log_gamma = np.vectorize(math.lgamma)
+    return (log_gamma(starts[:, None] + lengths) - log_gamma(starts[:, None])) @ times
+
+
 def _to_steps(weights: np.ndarray) -> np.ndarray:
     return np.rint(_STEPS_PER_NAT * np.log(np.maximum(weights / _LEAST_WEIGHT, 1))).astype(np.int64)
 

@@ -75,7 +75,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 200) -> DataFrame:
         anchor_tally = tally_for(spark, 4 * total_size(blocks) // length)
         asked = map_blocks(blocks, lambda block: _count_anchors(block, anchor_tally, length), QUESTIONS)
         anchors = materialize(anchor_tally.answer(asked, (np.add, np.add, np.minimum), _judge_anchors))
-        window_tally = tally_for(spark, *grand_totals(anchors, 1))
+        window_tally = tally_for(spark, int(*grand_totals(anchors, 1)))
         schema = f"{QUESTIONS}, kind string, start bigint, size bigint"
         routed = join_blocks(blocks, {"anchors": anchors}, lambda *got: _route(*got, window_tally, length), schema)
         routed = materialize(routed)
@@ -132,10 +132,11 @@ def _count_anchors(block: dict, tally: Tally, length: int) -> dict:
     return tally.ask(block["block"], keys, sum_by(anchor, ends - starts, len(keys)), np.bincount(anchor), homes)
 
 
-def _judge_anchors(_: int, totals: Columns) -> Columns:
+def _judge_anchors(_: int, totals: Columns) -> tuple[Columns, list[int]]:
+    """Each anchor's state and, if it is shared, its home; and the number of windows under crowded anchors."""
     windows, occurrences, homes = totals
     state = np.where(occurrences > CROWD, _CROWDED, np.where(occurrences > 1, _SHARED, _UNIQUE))
-    return [windows * (state == _CROWDED), state, homes * (state == _SHARED)]
+    return [state, homes * (state == _SHARED)], [windows[state == _CROWDED].sum()]
 
 
 def _route(block: dict, messages: Messages, tally: Tally, length: int) -> dict:
@@ -143,7 +144,7 @@ def _route(block: dict, messages: Messages, tally: Tally, length: int) -> dict:
     data, offsets = _texts(block)
     starts, ends, keys = _stretches(data, offsets, length)
     anchor = np.unique(keys, return_inverse=True)[1]
-    _, state, homes, _ = (column[anchor] for column in read_answers(messages["anchors"], 3))
+    state, homes, _ = (column[anchor] for column in read_answers(messages["anchors"], 2))
 
     crowded = merge_ranges(starts[state == _CROWDED], ends[state == _CROWDED])
     asked = tally.ask(block["block"], *_distinct_windows(data, *crowded, length))

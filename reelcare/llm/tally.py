@@ -6,7 +6,7 @@ come back in the order of the questions and need no keys. Where there are too ma
 send each a sizeable array, relays first merge the questions of many blocks, as in a tree aggregate.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,7 +24,7 @@ FEW_SHARDS = 64
 FAN_OUT_BITS = 12
 
 QUESTIONS = "block bigint, shard bigint, payload binary"
-ANSWERS = f"{QUESTIONS}, sums array<bigint>"
+ANSWERS = f"{QUESTIONS}, figures array<double>"
 
 Columns = list[np.ndarray]
 
@@ -44,21 +44,20 @@ class Tally:
         self,
         questions: DataFrame,
         combine: Sequence[np.ufunc] = (np.add,),
-        finish: Callable[[int, Columns], Columns] = lambda shard, totals: totals,
-        sent: slice = slice(None),
+        finish: Callable[[int, Columns], tuple[Columns, Sequence[float]]] = lambda shard, totals: (totals, ()),
     ) -> DataFrame:
         """Combine each column of values by key and address the results to the blocks that asked.
 
-        ``finish`` may derive other columns from a shard's totals, which it gets in the order of their keys.
-        All of its columns count for ``grand_totals``, but blocks get only those ``sent``.
+        ``finish`` gets a shard's totals in the order of their keys. It returns the columns to send, and any
+        figures about the shard that ``grand_totals`` should add up.
         """
 
-        def route(asked: DataFrame, bits: int, columns: slice) -> DataFrame:
-            def settle(held: pa.Table) -> pa.Table:
-                merged = _Merged(held)
-                totals = finish(held["shard"][0].as_py(), merged.totals(combine))
-                return merged.answers(totals, np.ones(len(merged.keys), dtype=bool), columns)
+        def settle(held: pa.Table) -> pa.Table:
+            merged = _Merged(held)
+            columns, figures = finish(held["shard"][0].as_py(), merged.totals(combine))
+            return merged.answers(columns, np.ones(len(merged.keys), dtype=bool), figures)
 
+        def route(asked: DataFrame, bits: int) -> DataFrame:
             if bits >= self.bits:
                 return asked.groupBy("shard").applyInArrow(settle, ANSWERS)
             finer, relays = min(self.bits, bits + self.hop_bits), 1 << (self.bits - bits)
@@ -68,15 +67,17 @@ class Tally:
                 return pa.table(_questions(held["relay"][0].as_py(), merged.keys, merged.totals(combine), finer))
 
             def pass_back(held: pa.Table, answered: pa.Table) -> pa.Table:
-                *totals, owned = read_answers(answered.to_pylist(), 0)
-                return _Merged(held).answers(totals, owned, columns)
+                rows = answered.to_pylist()
+                *totals, owned = read_answers(rows, 0)
+                figures = map(sum, zip(*(row["figures"] for row in rows if row["figures"])))
+                return _Merged(held).answers(totals, owned, figures)
 
             relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
             by_relay = asked.withColumn("relay", relay).groupBy(F.col("relay"))
-            onward = route(by_relay.applyInArrow(pass_on, QUESTIONS), finer, slice(None))
+            onward = route(by_relay.applyInArrow(pass_on, QUESTIONS), finer)
             return by_relay.cogroup(onward.groupBy(F.col("block"))).applyInArrow(pass_back, ANSWERS)
 
-        return route(questions, self.hop_bits, sent)
+        return route(questions, self.hop_bits)
 
 
 def tally_for(spark: SparkSession, keys: int) -> Tally:
@@ -95,9 +96,9 @@ def read_answers(rows: list[dict], width: int) -> Columns:
     return [*totals, owned.astype(bool)]
 
 
-def grand_totals(answers: DataFrame, width: int) -> list[int]:
-    """The sums of the first ``width`` columns of totals over all distinct keys."""
-    return [total or 0 for total in answers.agg(*(F.sum(F.col("sums")[i]) for i in range(width))).first()]
+def grand_totals(answers: DataFrame, width: int) -> list[float]:
+    """The sums over all shards of their ``width`` figures."""
+    return list(answers.selectExpr(*(f"coalesce(sum(get(figures, {i})), 0)" for i in range(width))).first())
 
 
 def _questions(sender: int, keys: np.ndarray, values: Sequence[np.ndarray], bits: int) -> dict:
@@ -126,13 +127,13 @@ class _Merged:
         columns = (np.concatenate(parts)[self.order] for parts in self.values)
         return [function.reduceat(column, self.starts) for function, column in zip(combine, columns, strict=True)]
 
-    def answers(self, totals: Columns, owned: np.ndarray, sent: slice) -> pa.Table:
+    def answers(self, totals: Columns, owned: np.ndarray, figures: Iterable[float]) -> pa.Table:
         key_of, owns = np.empty_like(self.order), np.zeros(len(self.order), dtype=bool)
         key_of[self.order] = np.repeat(np.arange(len(self.keys)), np.diff(self.starts, append=len(self.order)))
         owns[self.order[self.starts[owned]]] = True
         rows = []
         for row, (start, end) in zip(self.rows, pairwise(self.offsets)):
-            payload = pack(*(column[key_of[start:end]] for column in totals[sent]), owns[start:end])
+            payload = pack(*(column[key_of[start:end]] for column in totals), owns[start:end])
             rows.append({"block": row["block"], "shard": row["shard"], "payload": payload})
-        rows[0]["sums"] = [int(column.sum(where=owned)) for column in totals]
-        return pa.Table.from_pylist(rows)
+        once = pa.array([list(map(float, figures)), *[None] * (len(rows) - 1)], pa.list_(pa.float64()))
+        return pa.Table.from_pylist(rows).append_column("figures", once)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcare.llm.pitman_yor import score_documents
 from reelcare.llm.seating import draw_tables
-from tests.llm.corpus import DOCS, documents, odd_rows
+from tests.llm.corpus import DOCS, documents, odd_rows, prose
 from tests.llm.plain import unigram_scores
 from tests.support import assert_same_rows, tuples
 
@@ -76,6 +76,13 @@ def test_the_probabilities_of_all_texts_sum_to_one():
     assert chance[""] + longer.sum() == pytest.approx(1, abs=1e-9)
 
 
+def test_the_sampled_strength_finds_that_context_says_nothing():
+    rows = [(number, prose(100, number, vocabulary=200)) for number in range(300)]
+    held_out = score_documents(documents(rows), F.col("doc_id") >= 30, strength=1.0).where("held_out")
+    (ratio,) = held_out.selectExpr("pow(10, sum(base_score - score) / sum(n_tokens))").first()
+    assert 0.99 < ratio < 1.02
+
+
 def test_without_training_every_token_is_the_unknown_word():
     scores = score_documents(documents([(1, "a b"), (2, None)]), F.lit(None), burn_in=0, samples=1)
     assert_same_rows(scores, [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)])

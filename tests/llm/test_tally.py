@@ -39,7 +39,7 @@ def test_totals_and_owners(tally):
             least[key] = min(least.get(key, value), value)
     asked = [row for block, keys in held.items() for row in zip(*tally.ask(block, keys, *[values[block]] * 2).values())]
 
-    answers = tally.answer(frame(QUESTIONS, asked), (np.add, np.minimum))
+    answers = tally.answer(frame(QUESTIONS, asked), (np.add, np.minimum), lambda _, both: (both, np.sum(both, axis=1)))
     rows, owners = answers.toArrow().to_pylist(), Counter()
     for block, keys in held.items():
         total, minimum, owned = read_answers([row for row in rows if row["block"] == block], 2)
