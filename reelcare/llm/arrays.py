@@ -90,10 +90,9 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order.sort()
     order &= (1 << index_bits) - 1
     ascending = keys[order]
-    for prefix in set((ascending[1:][ascending[1:] < ascending[:-1]] >> index_bits << index_bits).tolist()):
-        run = slice(*np.searchsorted(ascending, [prefix - 1, prefix + (1 << index_bits) - 1], side="right"))
-        within = np.argsort(ascending[run], kind="stable")
-        ascending[run], order[run] = ascending[run][within], order[run][within]
+    if (ascending[1:] < ascending[:-1]).any():
+        corrected = np.argsort(ascending, kind="stable")
+        return ascending[corrected], order[corrected]
     return ascending, order
 
 

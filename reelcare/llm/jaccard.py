@@ -162,17 +162,25 @@ def _guests(sets: DataFrame, percent: int) -> DataFrame:
 
     Of two similar sets, the smaller has their rarest common token within a shorter prefix. Only such
     members stand for election, so a list without one, as for a passage in otherwise different texts, drops out.
+    A set skips a list whose token comes too late in it to leave enough overlap with even the smallest of them.
     """
     size, unshared = F.col("n_shingles"), F.col("n_shingles") - F.size("shared")
     prefix = F.slice("shared", 1, (F.expr(f"n_shingles * {100 - percent} DIV 100") + 1 - unshared).cast("int"))
     weight = F.least(F.greatest(F.size("shared"), F.lit(LEAST_SET_WEIGHT)), F.lit(TILE_SHINGLES))
     listed = F.posexplode(prefix).alias("position", "token")
     entries = sets.select("set_id", size, unshared.alias("unshared"), weight.alias("weight"), listed)
-    stands = (F.col("unshared") + F.col("position")) * (100 + percent) <= size * (100 - percent)
-    elected = F.min(F.when(stands, F.xxhash64("set_id")))
-    lists = entries.groupBy("token").agg(elected.alias("host"), F.count("*").alias("members"))
-    hosts = lists.where("members > 1 AND host IS NOT NULL").drop("members")
-    guests = join_derived(entries, hosts, ["token"]).select("host", "set_id", "weight").distinct()
+    rest = size - F.col("unshared") - F.col("position")
+
+    def reaches(partner_size: Column) -> Column:
+        return rest * (100 + percent) >= (size + partner_size) * percent
+
+    lists = entries.groupBy("token").agg(
+        F.min(F.when(reaches(size), F.xxhash64("set_id"))).alias("host"),
+        F.min(F.when(reaches(size), size)).alias("smallest"),
+        F.count("*").alias("members"),
+    )
+    hosted = join_derived(entries, lists.where("members > 1 AND host IS NOT NULL"), ["token"])
+    guests = hosted.where(reaches(F.col("smallest"))).select("host", "set_id", "weight").distinct()
     tiles = guests.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tiles"))
     return _stored(join_derived(guests, tiles, ["host"]), sets)
 
@@ -245,7 +253,8 @@ def _join_tiles(
         ends = ends[:, ends[0] != ends[1]]
         return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
 
-    rows = placed.select("host", "tile", "set_id", F.col(node).alias("node")).join(sets.drop("digest"), "set_id")
+    rows = placed.select("host", "tile", "set_id", F.col(node).alias("node"))
+    rows = rows.join(sets.select("set_id", "n_shingles", "shared"), "set_id")
     return rows.groupBy("host", "tile").applyInArrow(join, "a bigint, b bigint")
 
 

@@ -12,7 +12,7 @@ from reelcare.llm import jaccard
 from reelcare.llm.skip_join import SkipIndex, similar_sets
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
 from tests.llm.plain import groups, links, shingles
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, counting_rows, tuples
 
 
 def corpus():
@@ -52,6 +52,17 @@ def test_families_larger_than_a_tile_lose_no_link(monkeypatch):
     assert_same_rows(jaccard.near_duplicate_groups(documents(corpus())), groups(corpus()))
 
 
+def test_a_family_of_near_copies_costs_rows_in_proportion_to_its_size(spark):
+    def shuffled(count):
+        tails = ((number, prose(1 if number % 2 else 20, 10_000 + number, 10**9)) for number in range(count))
+        rows = [(number, " ".join([*words(104 - len(tail.split()), 1), tail])) for number, tail in tails]
+        with counting_rows(spark) as counted:
+            assert jaccard.near_duplicate_groups(documents(rows)).where("component_id = 1").count() == count // 2
+        return counted["shuffled"]
+
+    assert shuffled(4_000) < 2.2 * shuffled(2_000)
+
+
 def test_the_whole_join_has_every_link_between_different_sets(monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 8 * jaccard.LEAST_SET_WEIGHT)
     texts = [text for _, text in corpus()]

@@ -27,6 +27,13 @@ def test_spans_have_equal_keys_exactly_if_they_are_equal(spans):
     assert len(set(keys)) == len(set(spans)) == len(set(zip(keys, spans)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.one_of(st.integers(0, 40), st.integers(0, 2**63 - 1))))
+def test_keys_sort_stably_even_if_they_differ_only_in_their_low_bits(keys):
+    ascending, order = arrays.sort_keys(np.array(keys, dtype=np.int64))
+    assert list(zip(ascending, order)) == sorted(zip(keys, range(len(keys))))
+
+
 @pytest.mark.parametrize("tally", [Tally(0, 12), Tally(4, 12), Tally(5, 2)], ids=["one shard", "direct", "two relays"])
 def test_totals_and_owners(tally):
     draw = np.random.default_rng(1)
