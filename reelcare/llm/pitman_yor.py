@@ -20,7 +20,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.llm.arrays import ODD_MULTIPLIER, distinct_keys, offsets_of, pack, ranges, sum_by, to_keys, unpack
+from reelcare.llm.arrays import (
+    ODD_MULTIPLIER,
+    offsets_of,
+    owners_of,
+    pack,
+    run_heads,
+    sort_keys,
+    sum_by,
+    to_keys,
+    unpack,
+)
 from reelcare.llm.blocks import Messages, carried_columns, join_blocks, map_blocks, total_size, write_blocks
 from reelcare.llm.seating import draw_tables
 from reelcare.llm.tally import QUESTIONS, Columns, Tally, grand_totals, read_answers, tally_for
@@ -182,33 +192,49 @@ def _run_sweep(
 
 
 class _Bigrams:
-    """A block's distinct bigrams in key order, and each token's bigram. Word 0 marks the start and end of a text."""
+    """A block's distinct bigrams, ordered by ``context`` and ``dish``, and the ``texts`` of their tokens in turn.
+
+    Word 0 marks the start and the end of a text. A token is one number made of its context, dish and text, so a
+    plain sort groups them.
+    """
 
     def __init__(self, block: dict):
         vocabulary, tokens, lengths = decode_words(block["content"])
-        self.words, self.starts = np.append(0, vocabulary), offsets_of(lengths + 1)
-        stream = np.zeros(self.starts[-1] + 1, dtype=np.int32)
-        stream[ranges(self.starts[:-1] + 1, lengths)] = tokens + 1
-        del tokens
-        self.keys, self.of_token = distinct_keys(_bigram_keys(self.words, stream[:-1], stream[1:]))
-        self.context, self.dish = np.empty((2, len(self.keys)), dtype=np.int32)
-        self.context[self.of_token], self.dish[self.of_token] = stream[:-1], stream[1:]
+        self.words, self.lengths = np.append(0, vocabulary), lengths + 1
+        word_bits, text_bits = len(vocabulary).bit_length(), (len(lengths) - 1).bit_length()
+        if 2 * word_bits + text_bits > 63:
+            raise ValueError("a text has more distinct words than a task can hold")
+        stream = np.insert(tokens + 1, offsets_of(lengths), 0)
+        tokens = (stream[:-1] << word_bits | stream[1:]) << text_bits | owners_of(self.lengths)
+        tokens.sort()
+        self.texts = tokens & (1 << text_bits) - 1
+        tokens >>= text_bits
+        self.starts = np.flatnonzero(run_heads(tokens))
+        distinct = tokens[self.starts]
+        self.context, self.dish = distinct >> word_bits, distinct & (1 << word_bits) - 1
+        self.keys, self.by_key = sort_keys(_bigram_keys(self.words, self.context, self.dish))
+
+    def answers(self, messages: Messages) -> tuple[np.ndarray, np.ndarray]:
+        """Each bigram's customers in the whole corpus, and whether this block owns it."""
+        (customers, owned), both = read_answers(messages["bigrams"], 1), np.empty_like(self.by_key)
+        both[self.by_key] = customers << 1 | owned
+        return both >> 1, both & 1 > 0
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[self.of_token], self.starts[:-1])
+        """The sums of the bigrams' values over the tokens of each text."""
+        return np.bincount(self.texts, np.repeat(values, np.diff(self.starts, append=len(self.texts))))
 
 
 def _count_bigrams(block: dict, tally: Tally) -> dict:
-    bigrams = _Bigrams(block)
-    held_out = np.repeat(block["docs"].field("held_out").to_numpy(zero_copy_only=False), np.diff(bigrams.starts))
-    counts = np.bincount(bigrams.of_token[~held_out], minlength=len(bigrams.keys))
-    return tally.ask(block["block"], bigrams.keys, counts)
+    bigrams, trains = _Bigrams(block), ~block["docs"].field("held_out").to_numpy(zero_copy_only=False)
+    counts = np.diff(offsets_of(trains[bigrams.texts])[np.append(bigrams.starts, len(bigrams.texts))])
+    return tally.ask(block["block"], bigrams.keys, counts[bigrams.by_key])
 
 
 def _menu(block: dict, messages: Messages) -> dict:
     """What sweeps need of the bigrams that a block owns. A lone customer has one table, so only sums of those."""
     bigrams = _Bigrams(block)
-    customers, owned = read_answers(messages["bigrams"], 1)
+    customers, owned = bigrams.answers(messages)
     size, alone, several = len(bigrams.words), owned & (customers == 1), owned & (customers > 1)
     content = pack(
         np.diff(bigrams.words, prepend=0),
@@ -225,30 +251,33 @@ def _count_words(menu: dict, tally: Tally) -> dict:
 
 
 def _score(block: dict, messages: Messages, sweeps: list[Sweep], train_tokens: int) -> dict:
-    bigrams = _Bigrams(block)
-    context, dish = bigrams.context, bigrams.dish
-    # Every token is followed by one other, so a word's count is also the size of its restaurant.
-    counts, _ = read_answers(messages["words"], 1)
-    customers, _ = read_answers(messages["bigrams"], 1)
+    bigrams, (counts, _) = _Bigrams(block), read_answers(messages["words"], 1)
+    unigram = (counts + UNIGRAM_SMOOTHING) / (train_tokens + UNIGRAM_SMOOTHING * (sweeps[0].vocabulary_size + 1))
+    return {
+        **carried_columns(block),
+        "n_tokens": bigrams.lengths,
+        "n_known": bigrams.sum_by_text((counts > 0)[bigrams.dish]).astype(np.int64),
+        "train_tokens": np.full(len(bigrams.lengths), train_tokens),
+        "base_score": bigrams.sum_by_text(np.log10(unigram)[bigrams.dish]),
+        "score": bigrams.sum_by_text(np.log10(_mean_probabilities(bigrams, counts, messages, sweeps))),
+    }
+
+
+def _mean_probabilities(bigrams: _Bigrams, counts: np.ndarray, messages: Messages, sweeps: list[Sweep]) -> np.ndarray:
+    """Each bigram's predictive probability, averaged over the seatings after all but the first of the sweeps."""
+    context, dish, (customers, _) = bigrams.context, bigrams.dish, bigrams.answers(messages)
     several, own_mass = np.flatnonzero(customers > 1), (1 - sweeps[0].discount) * (customers == 1)
-    pairs, seated, summed = [context[several], dish[several]], customers[several], np.zeros(len(customers))
+    pairs, customers, summed = [context[several], dish[several]], customers[several], np.zeros(len(dish))
     for last, sweep in pairwise(sweeps):
-        own_mass[several] = seated - sweep.discount * last.reseat(messages, bigrams.words, pairs, seated)
+        own_mass[several] = customers - sweep.discount * last.reseat(messages, bigrams.words, pairs, customers)
         parent_customers, parent_tables, own_tables = sweep.seating(messages)
         probability = sweep.parent_probability(parent_customers - sweep.discount * parent_tables)[dish]
         probability *= (sweep.strength + sweep.discount * own_tables)[context]
         probability += own_mass
+        # Every token is followed by one other, so a word's count is also the size of its restaurant.
         probability /= (sweep.strength + counts)[context]
         summed += probability
-    unigram = (counts + UNIGRAM_SMOOTHING) / (train_tokens + UNIGRAM_SMOOTHING * (sweeps[0].vocabulary_size + 1))
-    return {
-        **carried_columns(block),
-        "n_tokens": np.diff(bigrams.starts),
-        "n_known": bigrams.sum_by_text(np.sign(counts)[dish]),
-        "train_tokens": np.full(len(block["docs"]), train_tokens),
-        "base_score": bigrams.sum_by_text(np.log10(unigram)[dish]),
-        "score": bigrams.sum_by_text(np.log10(summed / (len(sweeps) - 1))),
-    }
+    return summed / (len(sweeps) - 1)
 
 
 def _bigram_keys(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
