@@ -14,7 +14,7 @@ from reelcare.clinic.rules import APPOINTMENT_STATUSES, DISMISSED, EMPLOYEE_STAT
 from reelcare.functions.money import PERCENTAGE, PRICE
 from reelcare.functions.names import NAME_PARTS
 from reelcare.functions.parsing import parse_amount, parse_date, parse_date_time, parse_digits, parse_id
-from reelcare.functions.text import tidy
+from reelcare.functions.text import strip
 from reelcare.operators.constraints import broken_checks
 from reelcare.operators.joins import flag_match, join_derived
 from reelcare.sources.posts import posts_of
@@ -92,7 +92,7 @@ def appointment_posts(posts: DataFrame, patients: DataFrame, services: DataFrame
 
 def posted_slots(posts: DataFrame) -> DataFrame:
     """The doctor and the time that each ``appointment_save`` post asks for."""
-    time = parse_date_time(tidy(F.col("fields.appointment_datetime")))
+    time = parse_date_time(strip(F.col("fields.appointment_datetime")))
     return posts.where("form = 'appointment_save'").select("employee_id", time.alias("appointment_datetime"))
 
 

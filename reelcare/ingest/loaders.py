@@ -105,16 +105,16 @@ def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
     headers, records = _parse(lines, layouts)
     record_key = ["table_name", "folder", "id"]
     keyed = records.where("kind = 'keyed'")
-    keyed = keyed.join(materialize(repeated_keys(keyed, record_key, "line_no")), record_key, "left")
+    marked = keyed.join(materialize(repeated_keys(keyed, record_key, "line_no")), record_key, "left")
     is_repeat = F.expr("(line_no > first_line_no) IS TRUE")
-    repeats = keyed.where(is_repeat).withColumn("reason", F.lit("id_repeated")).select(records.columns)
+    repeats = marked.where(is_repeat).withColumn("reason", F.lit("id_repeated")).select(records.columns)
     rows, rejected = {}, {}
     for table, layout in layouts.items():
         own, columns = F.col("table_name") == table, ["folder", *layout.aliases]
         numbered = number_by_position(records.where(own).where("kind = 'unnumbered'"), ["folder"], "line_no", "id")
         if table == "movies":
-            numbered = _after_largest_id(numbered, records.where(own))
-        rows[table] = keyed.where(own & ~is_repeat).select(columns).union(numbered.select(columns))
+            numbered = _after_largest_id(numbered, keyed.where(own))
+        rows[table] = marked.where(own & ~is_repeat).select(columns).union(numbered.select(columns))
         rejected[table] = records.where("kind = 'refused'").union(repeats).where(own).select(*LINE_COLUMNS, "reason")
     return Loaded(rows, rejected, headers.select(*FILE_KEY, "table_name", "chosen"))
 

@@ -19,9 +19,9 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD_AND_DELIMITER = rf'\G((?:"{_QUOTED_TEXT}")?+[^%1$s]*+)[%1$s]'
 
 
-def commonest_delimiter(header: Column, candidates: Column | list[str]) -> Column:
+def commonest_delimiter(header: Column, candidates: Column | Sequence[str]) -> Column:
     """The candidate that the header holds most often; the earlier candidate wins a tie."""
-    options = F.lit(candidates)
+    options = candidates if isinstance(candidates, Column) else F.lit(list(candidates))
     counts = F.transform(options, lambda option: F.length(header) - F.length(F.replace(header, option)))
     return F.element_at(options, F.array_position(counts, F.array_max(counts)).cast("int"))
 
@@ -44,7 +44,7 @@ def field_values(line: Column, delimiter: Column, *, trim: Column | bool) -> Col
     return F.transform(raw_fields(line, delimiter), value)
 
 
-def file_headers(lines: DataFrame, delimiters: Column | list[str], *, trim: Column | bool) -> DataFrame:
+def file_headers(lines: DataFrame, delimiters: Column | Sequence[str], *, trim: Column | bool) -> DataFrame:
     """One row per file, from its first line: header_no, delimiter and the column names.
 
     The possible delimiters and ``trim`` may be columns that depend on the file's name.

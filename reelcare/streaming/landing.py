@@ -70,7 +70,7 @@ def stream_rating_files(
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    return file_headers(lines, list(_LAYOUT.delimiters), trim=_LAYOUT.trim)
+    return file_headers(lines, _LAYOUT.delimiters, trim=_LAYOUT.trim)
 
 
 def _judged(lines: DataFrame, headers: DataFrame) -> DataFrame:
