@@ -1,23 +1,28 @@
 """Sums and means of doubles that do not depend on the order or the partitioning of the rows.
 
-A value counts as the decimal that it prints as, to 18 places, so 0.1 + 0.2 + 0.3 equals 3 * 0.2. Large values
-are added in a decimal type of their own. Only those beyond any decimal, from 1e20, are added as doubles.
+A value counts as the decimal that it prints as, to 18 places, so 0.1 + 0.2 + 0.3 equals 3 * 0.2. Values from a
+million are added with 8 places, and only those from 1e16 as doubles.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Holds the sum of a trillion values below the first limit.
+# Holds the sum of ten trillion values below a million.
 EXACT_SUM = "decimal(38,18)"
-_LARGE, _LARGE_SUM, _HUGE = 1e8, "decimal(38,8)", 1e20
-
-
-def exact_mean(values: Column | str) -> Column:
-    """Aggregate: the mean of the non-null values, null if there are none."""
-    value, count = F.col(values) if isinstance(values, str) else values, F.count(values)
-    size = F.abs(value)
-    ordinary = F.coalesce(F.sum(F.when(size < _LARGE, value).cast(EXACT_SUM)), F.lit(0))
-    large = F.sum(F.when((size >= _LARGE) & (size < _HUGE), value).cast(_LARGE_SUM))
-    huge = F.coalesce(F.sum(F.when(size >= _HUGE, value)), F.lit(0))
-    decimal_part = F.coalesce(*((total / count).cast("double") for total in (ordinary + large, ordinary)))
-    return F.when(count > 0, decimal_part + huge / count)
+
+
+def exact_mean(column: str, times: str = "1") -> Column:
+    """Aggregate: the mean of a column's non-null values, each counted ``times`` times; null if there are none.
+
+    Decimals are slow, so where many rows share a few values, count the values first.
+    """
+    size, count = f"abs({column})", f"sum(IF({column} IS NULL, NULL, {times}))"
+
+    def decimal_sum(condition: str, places: int) -> str:
+        return f"sum(CAST(IF({condition}, {column}, NULL) AS decimal(24,{places})) * CAST({times} AS decimal(13)))"
+
+    ordinary = f"coalesce({decimal_sum(f'{size} < 1e6', 18)}, 0)"
+    large = decimal_sum(f"{size} >= 1e6 AND {size} < 1e16", 8)
+    huge = f"sum(IF({size} >= 1e16, {column} * {times}, 0))"
+    decimal_part = f"coalesce(double(({ordinary} + {large}) / {count}), double({ordinary} / {count}))"
+    return F.expr(f"{decimal_part} + {huge} / {count}")

@@ -18,8 +18,9 @@ CATALOGUE_ORDER = ("year", "title", "movie_id")
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
     """Per ``movie_id`` the count and the exact mean of its non-null ratings."""
-    count, mean = F.count("rating").alias("rating_count"), exact_mean("rating").alias("avg_rating")
-    return ratings.groupBy("movie_id").agg(count, mean)
+    counted = ratings.groupBy("movie_id", "rating").agg(F.count("rating").alias("times"))
+    count, mean = F.sum("times").alias("rating_count"), exact_mean("rating", "times").alias("avg_rating")
+    return counted.groupBy("movie_id").agg(count, mean)
 
 
 def movie_averages(movies: DataFrame, ratings: DataFrame) -> DataFrame:
