@@ -16,6 +16,7 @@ from reelcare.operators.duplicates import repeated_keys
 from reelcare.operators.joins import join_derived
 from reelcare.operators.numbering import number_by_position
 from reelcare.plans.scratch import materialize
+from reelcare.plans.sizing import spread_if_small
 from reelcare.sources.delimited import file_headers, read_records
 from reelcare.sources.lines import FILE_KEY, LINE_COLUMNS
 from reelcare.sources.schemas import SCHEMAS
@@ -62,6 +63,7 @@ LAYOUTS = {
         trim=False,
     ),
 }
+LINES_PER_STRETCH = 2_048
 VOCABULARIES = ("genres", "occupation")
 VOCABULARY_FILES = [f"{name}.txt" for name in VOCABULARIES]
 
@@ -135,7 +137,9 @@ def _parse(lines: DataFrame, layouts: Mapping[str, FileLayout]) -> tuple[DataFra
             aliases[column] += [f"{table}.{name}" for name in names]
     qualified = F.transform("names", lambda name: F.concat_ws(".", "table_name", name))
     chosen = headers.where("chosen").withColumns({"has_id": F.array_contains("names", "id"), "names": qualified})
-    raw = read_records(lines.where(F.col("file_name").isin(file_names(*layouts))), chosen, aliases, trim=trim)
+    delivered = lines.where(F.col("file_name").isin(file_names(*layouts)))
+    stretches = spread_if_small(delivered, "file_name", F.expr(f"line_no DIV {LINES_PER_STRETCH}"))
+    raw = read_records(stretches, chosen, aliases, trim=trim)
     if "movies" in layouts:
         raw = raw.withColumn("year", F.coalesce("year", year_from_title(F.col("title")).cast("string")))
     reason = _by_table({table: F.when(F.expr(layout.reject_if), layout.reason) for table, layout in layouts.items()})

@@ -1,6 +1,6 @@
 """What the session's settings say about large and small."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -12,3 +12,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def spread_if_small(table: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal a small table out to all cores before costly work on each row, which one task would otherwise do."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if fits_broadcast(table) else table
