@@ -41,7 +41,9 @@ def equivalent_sql(job: Job) -> str | None:
     The statement lies in the ``sql`` folder beside the job's code. A line ``-- include package/name``
     stands for common table expressions that several statements share.
     """
-    path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    path = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return _expanded(path) if path.is_file() else None
 
 
