@@ -26,7 +26,8 @@ def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParse
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input, or the output of another job")
         _add_job_options(command, job)
