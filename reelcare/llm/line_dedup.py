@@ -1,43 +1,46 @@
 """Removing repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken 2003), in Spark SQL alone.
 
-The least line hash of every window of ``min_run`` lines is a fingerprint, so two equal runs of that length
-are sure to share one. Positions whose fingerprint recurs are extended both ways to the runs around them.
-Each run is then joined to its earliest position only, never to all others, so a run in a third of all
-documents costs one row for each of them. Longer repeats are chains of such runs.
+A window is ``min_run`` lines, or fewer if they hold ``min_words`` words, as one or two paragraphs may. The least
+line hash of every window is a fingerprint, so two equal runs of that size are sure to share one. Positions whose
+fingerprint recurs are extended both ways to the runs around them. Each run is then joined to its earliest position
+only, never to all others, so a run in a third of all documents costs one row for each of them. Longer repeats are
+chains of such runs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.llm.expressions import let
+from reelcare.llm.expressions import let, running
 from reelcare.llm.identity import KEY, key_columns, keyed, unwrapped
 from reelcare.operators.joins import join_derived
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
     """Every row with its columns, ``text`` without the later repeats, ``n_lines`` and ``n_removed``.
 
-    A line goes if it lies in a run of ``min_run`` lines that also starts earlier, in the same document or one
-    with a lower id. Null ids come last, and a hash of the text orders equal ids. Rows that agree in id and
-    text are one document and get the same result. Lines end at line feeds and compare without surrounding
-    white space. Blank lines neither count nor interrupt, and go only from inside a removed run. Null and
-    empty texts stay as they are and have no lines.
+    A line goes if it lies in a run of at least ``min_run`` lines or ``min_words`` words that also starts earlier, in
+    the same document or one with a lower id. Null ids come last, and a hash of the text orders equal ids. Rows that
+    agree in id and text are one document and get the same result. Lines end at line feeds and compare without
+    surrounding white space, which also separates words. Blank lines neither count nor interrupt, and go only from
+    inside a removed run. Null and empty texts stay as they are and have no lines. An empty table stays empty, and
+    input columns that bear the name of a count are replaced by it.
     """
-    return unwrapped(_cleaned(docs, min_run), {"n_lines": F.col("n_lines"), "n_removed": F.col("n_removed")})
+    return unwrapped(_cleaned(docs, min_run, min_words), {name: F.col(name) for name in ("n_lines", "n_removed")})
 
 
-def keep_first_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def keep_first_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
     """As ``remove_repeated_lines``, but with the input's columns only and without rows that lost all content."""
-    return _cleaned(docs, min_run).where((F.col("n_removed") == 0) | F.col("doc.text").rlike(r"\S")).select("doc.*")
+    cleaned = _cleaned(docs, min_run, min_words)
+    return cleaned.where((F.col("n_removed") == 0) | F.col("doc.text").rlike(r"\S")).select("doc.*")
 
 
-def _cleaned(docs: DataFrame, min_run: int) -> DataFrame:
-    if min_run < 1:
-        raise ValueError("min_run must be positive")
+def _cleaned(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    if min_run < 1 or min_words < 1:
+        raise ValueError("min_run and min_words must be positive")
     with transient_shuffles(docs.sparkSession):
-        fingerprints = materialize(_fingerprints(docs, min_run))
-        cuts = materialize(_later_runs(fingerprints, min_run))
+        fingerprints = materialize(_fingerprints(docs, min_run, min_words))
+        cuts = materialize(_later_runs(fingerprints, min_run, min_words))
     release(fingerprints)
     text, lines = F.col("doc.text"), F.col("lines")
     # Cuts grow with the corpus, so they are never broadcast, and a hash join spares the texts a sort.
@@ -51,48 +54,64 @@ def _cleaned(docs: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """One row per selected line: its ``fingerprint``, and the ``hashes`` and ``numbers`` of the lines around it."""
+def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """One row per selected line: its ``fingerprint``, and ``hashes``, ``numbers`` and ``words`` of those around it."""
 
     def describe(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(" \t\r\f\v"))
-        return F.when(line.rlike(r"\S"), F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
+        # Counting stops at the number of words that makes a window on its own.
+        words = F.size(F.split(content, r"\s+", min_words))
+        described = F.struct(F.xxhash64(content).alias("hash"), number.alias("number"), words.alias("words"))
+        return F.when(line.rlike(r"\S"), described)
 
     def select(lines: Column) -> Column:
-        def rightmost_minimum(start: Column) -> Column:
-            places = (start + shift for shift in range(window))
+        def rightmost_minimum(start: Column, length: int) -> Column:
+            places = [start + shift for shift in range(length)]
             ranked = (F.struct(lines[place]["hash"].alias("hash"), (-place).alias("back")) for place in places)
-            return -F.array_min(F.array(*ranked))["back"]
+            words = [F.get(lines, place)["words"] for place in places]
+            return F.when(_is_window(words, min_run, min_words), -F.array_min(F.array(*ranked))["back"])
+
+        def minima_from(_: Column, start: Column) -> Column:
+            return F.array(*(rightmost_minimum(start, length) for length in range(1, min_run + 1)))
 
         def with_surroundings(place: Column) -> Column:
-            around = [F.get(lines, place + shift) for shift in range(1 - window, window)]
+            around = [F.get(lines, place + shift) for shift in range(1 - min_run, min_run)]
             return F.struct(
                 lines[place]["hash"].alias("fingerprint"),
                 F.array(*(line["hash"] for line in around)).alias("hashes"),
                 F.array(*(line["number"] for line in around)).alias("numbers"),
+                F.array(*(line["words"] for line in around)).alias("words"),
             )
 
-        minima = F.transform(F.sequence(F.lit(0), F.size(lines) - window), rightmost_minimum)
-        return F.when(F.size(lines) >= window, F.transform(F.array_distinct(minima), with_surroundings))
+        minima = F.array_compact(F.flatten(F.transform(lines, minima_from)))
+        return F.transform(F.array_distinct(minima), with_surroundings)
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), describe))
     return docs.select(*key_columns(), let(lines, select).alias("selected")).select(*KEY, F.inline_outer("selected"))
 
 
-def _later_runs(fingerprints: DataFrame, window: int) -> DataFrame:
+def _is_window(words: list[Column], min_run: int, min_words: int) -> Column:
+    """Whether lines with these numbers of words are enough to count as a repeat; null if one of them is missing."""
+    return sum(words) >= (0 if len(words) == min_run else min_words)
+
+
+def _later_runs(fingerprints: DataFrame, min_run: int, min_words: int) -> DataFrame:
     """For each document with repeats, the sorted ``cuts``: the first and last line of each run seen before."""
-    recurring = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
-    extensions = [
-        F.struct(
-            F.slice("hashes", left + 1, window).alias("run"),
+
+    def extension(left: int, right: int) -> Column:
+        words = [F.col("words")[place] for place in range(left, right + 1)]
+        return F.struct(
+            F.slice("hashes", left + 1, len(words)).alias("run"),
             F.col("numbers")[left].alias("first"),
-            F.col("numbers")[left + window - 1].alias("last"),
+            F.col("numbers")[right].alias("last"),
+            _is_window(words, min_run, min_words).alias("is_window"),
         )
-        for left in range(window)
-    ]
+
+    extensions = [extension(left, right) for left in range(min_run) for right in range(min_run - 1, left + min_run)]
+    recurring = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
     matched = join_derived(fingerprints, recurring, ["fingerprint"])
     runs = matched.select(*KEY, "fingerprint", F.inline(F.array(*extensions)))
-    runs = runs.where("first IS NOT NULL AND last IS NOT NULL AND array_min(run) = fingerprint")
+    runs = runs.where("is_window AND array_min(run) = fingerprint")
     place = F.struct(*KEY, "first")
     later = join_derived(runs, runs.groupBy("run").agg(F.min(place).alias("earliest")), ["run"])
     cuts = F.sort_array(F.collect_set(F.struct("first", "last")))
@@ -100,12 +119,15 @@ def _later_runs(fingerprints: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_mask(cuts: Column) -> Column:
-    """For each line up to the last cut, whether it is cut. Sorted runs may overlap, but their ends only grow."""
+    """For each line up to the last cut, whether it is cut. The sorted runs may overlap or hold each other."""
+
+    def mask(covered: Column) -> Column:
+        def stretch(cut: Column, i: Column) -> Column:
+            start = F.greatest(cut["first"], covered[i])
+            kept, removed = start - covered[i], covered[i + 1] - start
+            return F.concat(F.array_repeat(F.lit(False), kept), F.array_repeat(F.lit(True), removed))
 
-    def stretch(cut: Column, i: Column) -> Column:
-        done = F.coalesce(F.get(cuts, i - 1)["last"] + 1, F.lit(0))
-        start = F.greatest(cut["first"], done)
-        kept, removed = start - done, cut["last"] + 1 - start
-        return F.concat(F.array_repeat(F.lit(False), kept), F.array_repeat(F.lit(True), removed))
+        return F.flatten(F.transform(cuts, stretch))
 
-    return F.flatten(F.transform(cuts, stretch))
+    ends = F.transform(cuts, lambda cut: cut["last"] + 1)
+    return let(running(F.array_prepend(ends, 0), F.greatest), mask)

@@ -40,16 +40,17 @@ def unigram_scores(rows, is_training):
         yield doc_id, not is_training(doc_id), len(tokens), known, total, round(score, 5)
 
 
-def without_later_runs(rows, min_run):
+def without_later_runs(rows, min_run, min_words=50):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, cut = text.split("\n") if text else [], set()
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r\f\v")]
-        for start in range(len(filled) - min_run + 1):
-            numbers = filled[start : start + min_run]
-            run = tuple(lines[number].strip(" \t\r\f\v") for number in numbers)
-            cut.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
-            seen.add(run)
+        for start in range(len(filled)):
+            for end in range(start + 1, min(start + min_run, len(filled)) + 1):
+                run = tuple(lines[number].strip(" \t\r\f\v") for number in filled[start:end])
+                if len(run) == min_run or len(" ".join(run).encode().split()) >= min_words:
+                    cut.update(range(filled[start], filled[end - 1] + 1) if run in seen else ())
+                    seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in cut)
         results[doc_id, text] = (doc_id, text and kept, len(lines), len(cut))
     return [results[row] for row in rows]
