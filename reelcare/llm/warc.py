@@ -1,6 +1,7 @@
 """Writing web pages to Zstandard-compressed WARC archives, and reading and validating such archives."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -11,13 +12,21 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelcare.llm.blocks import utf8
-from reelcare.llm.warc_format import dictionary_frame, digest_label, format_record, read_records
+from reelcare.llm.warc_format import (
+    FileBytes,
+    Record,
+    dictionary_frame,
+    digest_label,
+    format_record,
+    read_records,
+    split_ranges,
+)
 from reelcare.operators.joins import join_derived
 from reelcare.plans.scratch import materialize
+from reelcare.plans.sizing import shuffle_width
 from reelcare.sources import files
 
 SUFFIX = ".warc.zst"
@@ -27,7 +36,15 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 DICTIONARY_PAGES, DICTIONARY_PAGE_BYTES, DICTIONARY_BYTES = 1_000, 4_096, 32_768
 _BATCH_BYTES = 8 << 20
 
-RECORDS = "path string, offset bigint, headers map<string, string>, payload binary, error string"
+RECORDS = pa.schema(
+    {
+        "path": pa.string(),
+        "offset": pa.int64(),
+        "headers": pa.map_(pa.string(), pa.string()),
+        "payload": pa.binary(),
+        "error": pa.string(),
+    }
+)
 
 
 def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, captured: datetime | None = None) -> int:
@@ -44,7 +61,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, cap
         raise FileExistsError(f"{folder} is not empty")
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
-    target = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    target = file_system.makeQualified(location).toUri().toASCIIString()
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     rows = pages.select(F.col("page_id").cast("bigint"), utf8("url"), utf8("html")).toDF("page_id", "url", "payload")
@@ -69,28 +86,28 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, cap
     return records.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for every frame of the ``.warc.zst`` files below a folder, each of which may have up to 2 GB.
+def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) -> DataFrame:
+    """One row for every frame of the ``.warc.zst`` files below a folder; none for empty files and folders.
 
     A valid record has its ``headers``, by lower-case name, and its ``payload``, without any HTTP header. A frame
     that does not decode, or whose version, headers, length or digests are wrong, has an ``error`` instead, and the
     frames after it are still read. ``path`` and ``offset`` locate both.
-    """
-    fields = to_arrow_schema(StructType.fromDDL(RECORDS))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in read_records(memoryview(content.as_buffer()).cast("B")):
-                    rows.append({"path": path, **record._asdict()})
-                    if (held := held + 1024 + len(record.payload or b"")) > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, fields)
-                        rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, fields)
 
+    Files may have any size. One of more than ``split_bytes`` is decoded in ranges of that size by many tasks, and
+    must be on a file system that PyArrow reaches too.
+    """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     archives = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return archives.select("path", "content").mapInArrow(decode, RECORDS)
+    schema = from_arrow_schema(RECORDS)
+    small = archives.where(F.col("length") <= split_bytes).select("path", "content")
+    large = archives.where(F.col("length") > split_bytes).selectExpr("path", "_metadata.file_path AS uri")
+    splits = large.mapInArrow(
+        lambda batches: _find_splits(batches, split_bytes), "path string, uri string, start bigint, stop bigint"
+    )
+    # A fixed number of partitions, since Spark would take these few rows for little work and coalesce them.
+    splits = splits.repartition(shuffle_width(spark), "uri", "start")
+    return small.mapInArrow(_decode_files, schema).union(splits.mapInArrow(_decode_splits, schema))
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -119,6 +136,47 @@ def index_pages(records: DataFrame) -> DataFrame:
     return whole.unionByName(revisits, allowMissingColumns=True).select(*columns)
 
 
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            yield from _record_batches(path, read_records(memoryview(content.as_buffer()).cast("B")))
+
+
+def _find_splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _opened(file["uri"]) as archive:
+            splits = [{**file, "start": start, "stop": stop} for start, stop in split_ranges(archive, split_bytes)]
+        yield pa.RecordBatch.from_pylist(splits)
+
+
+def _decode_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _opened(split["uri"]) as archive:
+            yield from _record_batches(split["path"], read_records(archive, split["start"], split["stop"]))
+
+
+def _record_batches(path: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for record in records:
+        rows.append({"path": path, **record._asdict()})
+        if (held := held + 1024 + len(record.payload or b"")) > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, RECORDS)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+
+
+@contextmanager
+def _opened(uri: str) -> Iterator[FileBytes]:
+    file_system, path = _arrow_location(uri)
+    with file_system.open_input_file(path) as file:
+        yield FileBytes(file, file.size())
+
+
+def _arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path for one of Spark's URIs."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of the page and its payload, which a revisit can derive without seeing the response."""
     digits = F.md5(F.concat_ws(":", F.hex("digest"), page_id))
@@ -154,7 +212,7 @@ def _train_dictionary(rows: DataFrame, date: str) -> bytes | None:
 
 
 def _write_archive(target: str, dictionary: bytes | None, contents: Iterator[bytes]) -> int:
-    (file_system, folder), task = FileSystem.from_uri(target), TaskContext.get()
+    (file_system, folder), task = _arrow_location(target), TaskContext.get()
     compressor = zstandard.ZstdCompressor(
         dict_data=dictionary and zstandard.ZstdCompressionDict(dictionary), write_checksum=True
     )

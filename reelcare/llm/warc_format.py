@@ -5,7 +5,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -16,6 +16,7 @@ REQUIRED_HEADERS = ("warc-record-id", "content-length", "warc-date", "warc-type"
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _BLANK_LINE = b"\r\n\r\n"
 _RUN_LENGTH_BLOCK = 1
+_SEARCH_BYTES = 16 << 10
 
 
 class Record(NamedTuple):
@@ -27,6 +28,27 @@ class Record(NamedTuple):
     error: str | None = None
 
 
+class FileBytes:
+    """A seekable file that is sliced like bytes, of which only the stretch last asked for is in memory."""
+
+    def __init__(self, file: BinaryIO, size: int, read_ahead: int = 4 << 20):
+        self._file, self._size, self._read_ahead = file, size, read_ahead
+        self._start, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            self._file.seek(start)
+            self._start, self._held = start, self._file.read(max(stop - start, self._read_ahead))
+        return self._held[start - self._start : stop - self._start]
+
+
+Archive = memoryview | FileBytes
+
+
 def sha1_label(content: bytes) -> str:
     """The digest of some content as a header states it."""
     return digest_label(hashlib.sha1(content).digest())
@@ -50,26 +72,49 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def read_records(archive: memoryview) -> Iterator[Record]:
-    """The records of an archive. After a damaged frame, reading goes on at the next frame's magic number."""
+def read_records(archive: Archive, start: int = 0, stop: int | None = None) -> Iterator[Record]:
+    """The records of an archive, or of one of its ``split_ranges``.
+
+    After a damaged frame, reading goes on at the next frame's magic number.
+    """
     try:
         decompressor, offset = _open(archive)
     except (ValueError, zstandard.ZstdError) as error:
-        yield Record(0, error=f"unreadable dictionary: {error}")
+        if start == 0:
+            yield Record(0, error=f"unreadable dictionary: {error}")
         return
-    while offset < len(archive):
+    offset, stop = max(offset, start), len(archive) if stop is None else stop
+    while offset < stop:
         try:
             end = _frame_end(archive, offset)
             if not _is_skippable(archive, offset):
-                yield _checked_record(offset, decompressor.decompressobj().decompress(archive[offset:end]))
+                yield _checked_record(offset, _decoded(decompressor, archive[offset:end]))
         except (ValueError, zstandard.ZstdError) as error:
             yield Record(offset, error=f"damaged frame: {error}")
-            following = re.compile(re.escape(FRAME_MAGIC)).search(archive, offset + 1)
-            end = following.start() if following else len(archive)
+            end = _next_magic(archive, offset + 1)
         offset = end
 
 
-def _open(archive: memoryview) -> tuple[zstandard.ZstdDecompressor, int]:
+def split_ranges(archive: Archive, split_bytes: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of whole frames, each of just over ``split_bytes``, found without decoding any.
+
+    The frames are followed from the first, because a magic number may also be part of an archived payload.
+    """
+    start = offset = 0
+    while offset < len(archive):
+        try:
+            end = _frame_end(archive, offset)
+        except (ValueError, zstandard.ZstdError):
+            end = _next_magic(archive, offset + 1)
+        else:
+            if offset - start >= split_bytes:
+                yield start, offset
+                start = offset
+        offset = end
+    yield start, len(archive)
+
+
+def _open(archive: Archive) -> tuple[zstandard.ZstdDecompressor, int]:
     """A decompressor with the archive's dictionary, which may itself be compressed, and where the records start."""
     if archive[:4] != DICTIONARY_MAGIC:
         return zstandard.ZstdDecompressor(), 0
@@ -80,11 +125,21 @@ def _open(archive: memoryview) -> tuple[zstandard.ZstdDecompressor, int]:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)), end
 
 
-def _is_skippable(archive: memoryview, offset: int) -> bool:
-    return archive[offset] >> 4 == DICTIONARY_MAGIC[0] >> 4 and archive[offset + 1 : offset + 4] == DICTIONARY_MAGIC[1:]
+def _is_skippable(archive: Archive, offset: int) -> bool:
+    magic = archive[offset : offset + 4]
+    return magic[0] >> 4 == DICTIONARY_MAGIC[0] >> 4 and magic[1:] == DICTIONARY_MAGIC[1:]
 
 
-def _frame_end(archive: memoryview, offset: int) -> int:
+def _next_magic(archive: Archive, offset: int) -> int:
+    """Where a data frame's magic number next occurs, or else the end of the archive."""
+    for start in range(offset, len(archive), _SEARCH_BYTES):
+        found = bytes(archive[start : start + _SEARCH_BYTES + len(FRAME_MAGIC) - 1]).find(FRAME_MAGIC)
+        if found >= 0:
+            return start + found
+    return len(archive)
+
+
+def _frame_end(archive: Archive, offset: int) -> int:
     """Where the frame at ``offset`` ends, from the sizes in its header and block headers."""
     if _is_skippable(archive, offset):
         end = offset + 8 + int.from_bytes(archive[offset + 4 : offset + 8], "little")
@@ -102,6 +157,14 @@ def _frame_end(archive: memoryview, offset: int) -> int:
     return end
 
 
+def _decoded(decompressor: zstandard.ZstdDecompressor, frame: bytes | memoryview) -> bytes:
+    try:
+        return decompressor.decompressobj().decompress(frame)
+    except zstandard.ZstdError as error:
+        # The library's wording depends on the frames decoded before, and so on where a split starts.
+        raise ValueError("it does not decode") from error
+
+
 def _checked_record(offset: int, content: bytes) -> Record:
     try:
         return Record(offset, *_parse(content))

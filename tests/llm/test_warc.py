@@ -1,6 +1,8 @@
 """Archives read back exactly, and damage is reported record by record. All pages and all damage are made up."""
 
 import hashlib
+import io
+import random
 import struct
 from pathlib import Path
 
@@ -8,7 +10,14 @@ import pytest
 import zstandard
 
 from reelcare.llm import warc
-from reelcare.llm.warc_format import DICTIONARY_MAGIC, dictionary_frame, format_record, read_records
+from reelcare.llm.warc_format import (
+    DICTIONARY_MAGIC,
+    FileBytes,
+    dictionary_frame,
+    format_record,
+    read_records,
+    split_ranges,
+)
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -91,6 +100,49 @@ def test_reading_recovers_from_damage_anywhere_in_a_frame():
         assert [type(outcome) for outcome in outcomes(good + good[:place])] == [bytes, str][: 1 + bool(place)]
 
 
+def in_splits(content, split_bytes):
+    archive = FileBytes(io.BytesIO(content), len(content), read_ahead=64)
+    return [record for split in split_ranges(archive, split_bytes) for record in read_records(archive, *split)]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 150])
+def test_splits_give_what_one_pass_gives_wherever_the_damage_is(split_bytes):
+    good = dictionary_frame(RECORD) + frames(*[RECORD] * 6, dictionary=RECORD)
+    for place in range(len(good)):
+        for damaged in (good[:place] + bytes([good[place] ^ 0x49]) + good[place + 1 :], good[:place]):
+            assert in_splits(damaged, split_bytes) == list(read_records(memoryview(damaged)))
+
+
+def test_no_split_starts_inside_an_archived_archive():
+    noise = random.Random(1).randbytes(100_000)
+    payload = noise[:50_000] + frames(RECORD) + noise[50_000:]
+    archive = frames(RECORD, format_record(HEADERS, payload), RECORD)
+    assert archive.count(frames(RECORD)) == 3
+    assert [record.payload for record in in_splits(archive, 1)][1:] == [payload, b"some\r\n\r\ncontent"]
+
+
+def test_a_large_archive_is_decoded_by_many_tasks(spark, tmp_path):
+    folder = tmp_path / "100% crawl"
+    folder.mkdir()
+    records = [format_record(HEADERS, prose(40, number).encode()) for number in range(200)]
+    (folder / "large.warc.zst").write_bytes(dictionary_frame(RECORD) + frames(*records, dictionary=RECORD) + b"junk")
+    (folder / "small.warc.zst").write_bytes(frames(RECORD))
+    split = warc.read_archives(spark, str(folder), split_bytes=1_000)
+    assert_same_rows(split, warc.read_archives(spark, str(folder)))
+    tasks = tuples(split.selectExpr("spark_partition_id()"))
+    assert len(tasks) == 202 and len(set(tasks)) > 4
+
+
+def test_an_archive_may_exceed_two_gigabytes(spark, tmp_path):
+    record, gap = frames(RECORD), 2**31
+    with (tmp_path / "sparse.warc.zst").open("wb") as archive:
+        archive.write(record + struct.pack("<II", 0x184D2A50, gap))
+        archive.seek(gap, io.SEEK_CUR)
+        archive.write(record)
+    found = warc.read_archives(spark, str(tmp_path)).select("offset", "error")
+    assert_same_rows(found, [(0, None), (len(record) + 8 + gap, None)])
+
+
 def test_a_revisit_without_its_response_is_an_error(spark, tmp_path):
     revisit = format_record({**HEADERS, "WARC-Type": "revisit", "WARC-Refers-To": "<urn:x:2>"}, b"")
     (tmp_path / "one.warc.zst").write_bytes(frames(revisit) + b"junk")
