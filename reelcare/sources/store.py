@@ -115,6 +115,13 @@ class Store:
         entry = self._manifest["tables"][name]
         return [*entry["inherited"], *(files.join(self.root, folder) for folder in entry["folders"])]
 
+    def landing_folder(self, name: str) -> str:
+        """The data folder in which a table's new files arrive. A published table has none."""
+        holder = self._holder(name)
+        if name in holder._manifest["tables"]:
+            raise ValueError(f"{name!r} in {holder.root} cannot be streamed, since jobs replace it as a whole")
+        return holder.root
+
     def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows of a table. Later commits do not affect the returned DataFrame.
 

@@ -46,9 +46,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A data folder's table as a stream of inserts: every file that appears in it is read once."""
+    """A data folder's table as a stream of inserts: every file that appears in it is read once.
+
+    For a store, that is the folder it was built from. A table that the store has published is refused.
+    """
+    folder = open_input(spark, data_dir).landing_folder(name)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(folder, f"{{{name}}}"))
 
 
 def _flat_users(store: Store) -> DataFrame:

@@ -5,8 +5,7 @@ import os
 import pytest
 
 from reelcare.operators import components, grids, intervals, numbering, repeated_join, tiles
-from reelcare.session import session_settings
-from reelcare.session import build_session
+from reelcare.session import build_session, session_settings
 from tests.messy_data import messy_tables
 from tests.support import write_tables
 

@@ -118,6 +118,20 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, output, j
     assert 0 < rows["read"] < 4_000
 
 
+def test_a_stream_reads_a_store_and_the_files_arriving_in_its_base(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "data", movies=[(1, "Old title")], ratings=[(1, 1, 1, 4.0, 10)])
+    renamed = Store(spark, str(tmp_path / "renamed"), base=data_dir)
+    renamed.commit({"movies": frame("movies", [(1, "New title")])})
+    assert_same_rows(ratings.stream_movie_averages(spark, renamed.root, output), [(1, "New title", 1, 4.0, 10)])
+
+
+def test_a_published_table_is_refused_as_a_stream(spark, tmp_path, output):
+    published = Store(spark, str(tmp_path / "published"))
+    published.commit({"ratings": frame("ratings", [(1, 1, 1, 4.0, 10)])})
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        ratings.stream_current_ratings(spark, published.root, output)
+
+
 def test_a_stream_can_be_kept_running(spark, messy_dir, output):
     job = ratings.stream_current_ratings
     with ThreadPoolExecutor(1) as pool:
