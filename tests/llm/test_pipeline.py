@@ -23,7 +23,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = [(number, prose(150, number + 2)) for number in range(40)]
     texts += [(40, f"{prose(50, 140)}\n{FOOTER}"), (41, f"{prose(50, 141)}\n{FOOTER}"), (42, FOOTER), (43, "1 2 3")]
     texts += [(44, edited(texts[0][1], 1, 1)), (45, texts[1][1])]
-    texts += [(46, f"{prose(80, 146)} {edited(ITEM, 3, 1).upper()}")]
+    texts += [(46, f"{prose(80, 146)} {edited(ITEM, 3, 1).upper()}"), (47, prose(30, 147)), (48, prose(30, 147))]
     rows = [(doc_id, text, "xx", "web" if doc_id % 4 else "books", len(text)) for doc_id, text in texts]
     rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]
     docs, data_dir, lost = documents(rows, DOCUMENTS, "score", "matches", "n_removed"), data_folder(tmp_path, []), {}
@@ -34,8 +34,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert docs.columns[: len(columns)] == columns and (name == "source_mixing" or docs.columns == columns)
     assert lost == {
         "language_id": {43, 9_000, 9_001, 9_002},
-        "line_dedup": {42},
-        "jaccard_join": {44, 45},
+        "line_dedup": {42, 45},
+        "jaccard_join": {44, 48},
         "decontamination": {46},
         "source_mixing": set(),
     }
