@@ -4,6 +4,9 @@ The protected entities of a document are its email and IP addresses, card and ph
 enough if another term of the text gives them away. With probabilities estimated from the documents of the corpus,
 a term ``t`` discloses the entity ``c`` if ``PMI(c; t) >= IC(c) / alpha``: it carries at least that share of the
 entity's information. Such a term is generalised to its first letters, or removed if even those disclose too much.
+
+Most entities occur in one or two documents, where every rare word would seem to disclose them. Such small joint
+counts are discounted, the less the nearer the term stands to the entity.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,9 @@ from reelcare.plans.scratch import materialize, release, transient_shuffles
 TERM = r"[\p{L}\p{M}\p{N}]+"
 STEM_LETTERS = 3
 REMOVED = "[REDACTED]"
+# A term right beside an entity is worth this many further joint documents, fading to none over that many characters.
+NEAR_DOCUMENTS = 2
+NEAR_CHARACTERS = 80
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -26,7 +32,8 @@ def sanitise(docs: DataFrame, alpha: float = 1.1, min_support: int = 3) -> DataF
 
     Spans have ``start``, ``end``, ``kind`` and ``replacement``. The entities come first, by kind and start, and
     then the disclosing terms, of kind ``term``. With ``alpha`` 1 only a term that never occurs without the entity
-    discloses it; larger values are stricter. Fewer than ``min_support`` joint documents are no evidence.
+    discloses it; larger values are stricter. Every entity is tested, however rare. It takes ``min_support`` joint
+    documents for their number to count in full wherever the term stands; fewer are discounted by its distance.
 
     Every row counts as a document, repeated or without an id. A text without a protected entity, null and
     empty ones among them, stays as it is and has no spans.
@@ -38,11 +45,12 @@ def sanitise(docs: DataFrame, alpha: float = 1.1, min_support: int = 3) -> DataF
     holds_entity = F.coalesce(F.array_size("found"), F.lit(0)) > 0
     with transient_shuffles(docs.sparkSession):
         holders = materialize(found.where(holds_entity).withColumn("row", F.monotonically_increasing_id()))
-        mentions = materialize(_recurring_entities(holders, min_support))
-        terms = materialize(_terms(holders.join(mentions, "row", "left_semi"), text))
-        disclosing = _disclosing_cues(docs, mentions, terms, alpha, min_support)
+        mentions = materialize(_mentions(holders))
+        terms = materialize(_terms(holders, text))
+        together = materialize(_together(terms, mentions, min_support))
+        disclosing = _disclosing_cues(docs, together, alpha, min_support)
         term_spans = materialize(_term_spans(terms, disclosing))
-    release(mentions, terms)
+    release(mentions, terms, together)
 
     entity_spans = F.transform(
         "found", lambda span: _span(span, span["kind"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
@@ -55,42 +63,67 @@ def sanitise(docs: DataFrame, alpha: float = 1.1, min_support: int = 3) -> DataF
     return unwrapped(changed.unionByName(untouched), {"spans": F.col("spans")})
 
 
-def _recurring_entities(holders: DataFrame, min_support: int) -> DataFrame:
-    """Pairs of ``row`` and ``entity``, with the entity's number of documents.
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Every occurrence of an entity: ``row``, ``start``, ``end``, ``entity`` and its number of documents.
 
     Entities that occur in just the same documents have the same statistics and become one, so copies of a long
     directory do not pair each of its entries with each of its terms.
     """
     value = F.when(F.col("kind").isin("card", "phone"), digits_of(F.col("value"))).otherwise(F.lower("value"))
-    mentions = holders.select("row", F.inline("found")).select("row", "kind", value.alias("value")).distinct()
-    entities = mentions.groupBy("kind", "value").agg(
+    mentions = holders.select("row", F.inline("found")).withColumn("value", value)
+    held = mentions.select("row", "kind", "value").distinct()
+    entities = held.groupBy("kind", "value").agg(
         F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("entity")
     )
-    recurring = entities.where(F.col("entity_docs") >= min_support)
-    return join_derived(mentions, recurring, ["kind", "value"]).select("row", "entity", "entity_docs").distinct()
+    return join_derived(mentions, entities, ["kind", "value"]).drop("kind", "value")
 
 
 def _terms(holders: DataFrame, text: Column) -> DataFrame:
-    """Every occurrence of a term outside the entities: ``row``, ``start``, ``end``, ``term`` and ``stem``."""
+    """Every occurrence of a term outside the entities: ``row``, ``start``, ``end`` and ``term``."""
     blanked = replace_spans(text, F.col("found"), lambda _, length: F.repeat(F.lit(" "), length))
     words = holders.select("row", F.inline_outer(let(blanked, lambda rest: find_spans(rest, TERM))))
-    return words.select("row", "start", "end", F.lower("value").alias("term")).withColumn("stem", _stem(F.col("term")))
+    return words.select("row", "start", "end", F.lower("value").alias("term"))
 
 
-def _disclosing_cues(
-    docs: DataFrame, mentions: DataFrame, terms: DataFrame, alpha: float, min_support: int
-) -> DataFrame:
+def _disclosing_cues(docs: DataFrame, together: DataFrame, alpha: float, min_support: int) -> DataFrame:
     """The pairs of ``row`` and ``cue``, a term or a stem, that disclose one of the row's entities."""
-    cues = terms.select("row", F.explode(F.array_compact(F.array("term", "stem"))).alias("cue")).distinct()
-    together = cues.join(mentions, "row")
-    joint = together.groupBy("entity", "entity_docs", "cue").agg(F.count("*").alias("joint_docs"))
-    evidence = join_derived(joint.where(F.col("joint_docs") >= min_support), _document_frequencies(docs), ["cue"])
+    joint = together.groupBy("entity", "entity_docs", "cue").agg(
+        F.count("*").alias("joint_docs"), F.max("nearness").alias("nearness")
+    )
+    # Any word of a text shares one document with its entities, so only further ones and nearness confirm a link.
+    confirmation = F.col("joint_docs") - 1 + NEAR_DOCUMENTS * F.col("nearness")
+    trust = F.least(F.lit(1), F.try_divide(confirmation, F.lit(min_support - 1)))
+    discounted = joint.withColumn("estimate", F.col("joint_docs") * trust).where("estimate > 0")
+    evidence = join_derived(discounted, _document_frequencies(docs), ["cue"])
     information = F.log(docs.count() / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("joint_docs") / F.col("cue_docs"))
+    mutual_information = information + F.log(F.col("estimate") / F.col("cue_docs"))
     risky = evidence.where((mutual_information >= information / alpha) & (mutual_information > 0))
     return together.join(risky.select("entity", "cue"), ["entity", "cue"]).select("row", "cue").distinct()
 
 
+def _together(terms: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
+    """Each ``entity`` and ``cue`` that meet in a ``row``, with ``nearness`` from 0 to 1 where they are closest.
+
+    Neighbours are found in short stretches of a text, so that work stays linear in its length.
+    """
+
+    def stretches(reach: int) -> Column:
+        first, last = (F.floor(edge / NEAR_CHARACTERS) for edge in (F.col("start") - reach, F.col("end") + reach))
+        return F.explode(F.sequence(first, last)).alias("stretch")
+
+    held = ["row", "entity", "entity_docs"]
+    around = mentions.select(*held, F.struct("start", "end").alias("at"), stretches(NEAR_CHARACTERS))
+    gap = F.greatest(F.col("at.start") - F.col("end"), F.col("start") - F.col("at.end"))
+    near = terms.select("*", stretches(0)).join(around.hint("shuffle_hash"), ["row", "stretch"])
+    near = near.where(gap < NEAR_CHARACTERS).select(*held, "term", (1 - gap / NEAR_CHARACTERS).alias("nearness"))
+    # Far from an entity of a single document, a discounted estimate is zero whatever the term.
+    recurring = mentions.where(F.col("entity_docs") >= min(min_support, 2)).select(*held).distinct()
+    anywhere = terms.select("row", "term").join(recurring.hint("shuffle_hash"), "row")
+    pairs = near.unionByName(anywhere.withColumn("nearness", F.lit(0.0)))
+    cues = pairs.withColumn("cue", F.explode(F.array("term", _stem(F.col("term"))))).where("cue IS NOT NULL")
+    return cues.groupBy(*held, "cue").agg(F.max("nearness").alias("nearness"))
+
+
 def _document_frequencies(docs: DataFrame) -> DataFrame:
     """For every term and stem of the corpus, the number of documents that hold it."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
@@ -101,7 +134,8 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
 def _term_spans(terms: DataFrame, disclosing: DataFrame) -> DataFrame:
     """For each row with disclosing terms, their spans in order."""
     stems = disclosing.toDF("row", "stem").withColumn("stem_discloses", F.lit(True))
-    risky = terms.join(disclosing.toDF("row", "term"), ["row", "term"]).join(stems, ["row", "stem"], "left")
+    risky = terms.join(disclosing.toDF("row", "term").hint("shuffle_hash"), ["row", "term"])
+    risky = risky.withColumn("stem", _stem(F.col("term"))).join(stems, ["row", "stem"], "left")
     replacement = F.coalesce(F.when(F.col("stem_discloses").isNull(), F.col("stem")), F.lit(REMOVED))
     spans = F.collect_list(_span(F.struct("start", "end"), F.lit("term"), replacement))
     return risky.groupBy("row").agg(F.sort_array(spans).alias("terms"))

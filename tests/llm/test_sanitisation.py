@@ -25,8 +25,9 @@ def test_entities_are_replaced_and_other_texts_stay():
         "4111111111111111": "[CARD]",
     }
     rows = [(None, text) for text in texts]
-    result = sanitise(documents(rows + odd_rows())).select("doc_id", "text")
-    assert_same_rows(result, [(None, text) for text in texts.values()] + odd_rows())
+    others = [(1, "call me now"), *odd_rows()]
+    result = sanitise(documents(rows + others)).select("doc_id", "text")
+    assert_same_rows(result, [(None, text) for text in texts.values()] + others)
 
 
 def test_disclosing_terms_are_generalised_or_removed():
@@ -35,13 +36,28 @@ def test_disclosing_terms_are_generalised_or_removed():
     rows += [(3, "unique 192.0.2.1"), *((number, "the harbour") for number in range(4, 10))]
     rows += [(number, "the dense hardwood") for number in range(10, 100)]
     lenient = {row["doc_id"]: row for row in sanitise(documents(rows)).toArrow().to_pylist()}
-    assert (lenient[0]["text"], lenient[3]["text"]) == ("The [REDACTED] harbour den*: [EMAIL]", "unique [IP]")
+    assert (lenient[0]["text"], lenient[3]["text"]) == ("The [REDACTED] harbour den*: [EMAIL]", "[REDACTED] [IP]")
     places = [(span["kind"], span["start"], span["end"]) for span in lenient[0]["spans"]]
     assert places == [("email", 29, 45), ("term", 4, 11), ("term", 20, 27)]
     strict = dict(tuples(sanitise(documents(rows), alpha=1.5), "doc_id", "text"))
     assert (strict[0], strict[4]) == ("The [REDACTED] har* den*: [EMAIL]", "the harbour")
 
 
+def test_entities_of_one_or_two_documents_are_protected_too():
+    """Far from the address, the two documents of ``Vexmoor`` count as one: log(5034/4) / log(5034/2) = 91.1%."""
+    # The names, addresses and numbers are made up for this test.
+    filler = "and so on " * 20
+    texts = {
+        f"quaint {filler}ask Zyxwell: z@mail.example": f"quaint {filler}ask [REDACTED]: [EMAIL]",
+        "Qorvath desk@mail.example +1 555 010 9999": "[REDACTED] [EMAIL] [PHONE]",
+        f"Vexmoor {filler}192.0.2.7": f"[REDACTED] {filler}[IP]",
+        f"192.0.2.7 {filler}odd Vexmoor": f"[IP] {filler}odd [REDACTED]",
+    }
+    rows = list(enumerate([*texts, *["ask desk@mail.example and so on"] * 30, *["ask and so on"] * 5_000]))
+    result = sanitise(documents(rows)).where("doc_id < 4").select("doc_id", "text")
+    assert_same_rows(result, list(enumerate(texts.values())))
+
+
 def test_very_long_words_numbers_and_lists():
     listing = " ".join(f"u{number}@x.example" for number in range(5_000))
     rows = [(1, "a" * 300_000 + " @"), (2, "1" * 300_000 + ".1"), (3, "a@" + "b." * 100_000 + "c"), (4, listing)]
