@@ -5,6 +5,9 @@ line hash of every window is a fingerprint, so two equal runs of that size are s
 fingerprint recurs are extended both ways to the runs around them. Each run is then joined to its earliest position
 only, never to all others, so a run in a third of all documents costs one row for each of them. Longer repeats are
 chains of such runs.
+
+A shorter run may well recur by chance. It is treated as a window if it is boilerplate: it has a few words, and a
+count over the whole corpus finds it in many documents.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,33 +18,43 @@ from reelcare.llm.identity import KEY, key_columns, keyed, unwrapped
 from reelcare.operators.joins import join_derived
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 
+# One or two words, such as "Yes." or "end if", are frequent without being boilerplate.
+BOILERPLATE_WORDS = 3
+
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50, min_docs: int = 10) -> DataFrame:
     """Every row with its columns, ``text`` without the later repeats, ``n_lines`` and ``n_removed``.
 
     A line goes if it lies in a run of at least ``min_run`` lines or ``min_words`` words that also starts earlier, in
-    the same document or one with a lower id. Null ids come last, and a hash of the text orders equal ids. Rows that
-    agree in id and text are one document and get the same result. Lines end at line feeds and compare without
-    surrounding white space, which also separates words. Blank lines neither count nor interrupt, and go only from
-    inside a removed run. Null and empty texts stay as they are and have no lines. An empty table stays empty, and
-    input columns that bear the name of a count are replaced by it.
+    the same document or one with a lower id. For a run that at least ``min_docs`` documents hold, three words are
+    enough. Null ids come last, and a hash of the text orders equal ids. Rows that agree in id and text are one
+    document and get the same result. Lines end at line feeds and compare without surrounding white space, which
+    also separates words. Blank lines neither count nor interrupt, and go only from inside a removed run. Null and
+    empty texts stay as they are and have no lines. An empty table stays empty, and input columns that bear the name
+    of a count are replaced by it.
     """
-    return unwrapped(_cleaned(docs, min_run, min_words), {name: F.col(name) for name in ("n_lines", "n_removed")})
+    cleaned = _cleaned(docs, min_run, min_words, min_docs)
+    return unwrapped(cleaned, {name: F.col(name) for name in ("n_lines", "n_removed")})
 
 
-def keep_first_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
+def keep_first_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50, min_docs: int = 10) -> DataFrame:
     """As ``remove_repeated_lines``, but with the input's columns only and without rows that lost all content."""
-    cleaned = _cleaned(docs, min_run, min_words)
+    cleaned = _cleaned(docs, min_run, min_words, min_docs)
     return cleaned.where((F.col("n_removed") == 0) | F.col("doc.text").rlike(r"\S")).select("doc.*")
 
 
-def _cleaned(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
-    if min_run < 1 or min_words < 1:
-        raise ValueError("min_run and min_words must be positive")
+def _cleaned(docs: DataFrame, min_run: int, min_words: int, min_docs: int) -> DataFrame:
+    if min(min_run, min_words, min_docs) < 1:
+        raise ValueError("min_run, min_words and min_docs must be positive")
+    with transient_shuffles(docs.sparkSession):
+        short_runs = materialize(_short_runs(docs, min_run, min_words))
+        boilerplate = materialize(_later_boilerplate(short_runs, min_docs))
+    release(short_runs)
     with transient_shuffles(docs.sparkSession):
         fingerprints = materialize(_fingerprints(docs, min_run, min_words))
-        cuts = materialize(_later_runs(fingerprints, min_run, min_words))
-    release(fingerprints)
+        later = _later_runs(fingerprints, min_run, min_words).unionByName(boilerplate)
+        cuts = materialize(later.groupBy(*KEY).agg(F.sort_array(F.collect_set("cut")).alias("cuts")))
+    release(fingerprints, boilerplate)
     text, lines = F.col("doc.text"), F.col("lines")
     # Cuts grow with the corpus, so they are never broadcast, and a hash join spares the texts a sort.
     rows = keyed(docs).join(cuts.hint("shuffle_hash"), KEY, "left").withColumn("lines", F.split(text, "\n"))
@@ -54,16 +67,21 @@ def _cleaned(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
     )
 
 
-def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
-    """One row per selected line: its ``fingerprint``, and ``hashes``, ``numbers`` and ``words`` of those around it."""
+def _filled_lines(enough_words: int) -> Column:
+    """The ``hash``, ``number`` and ``words`` of each line that is not blank. Counting stops at ``enough_words``."""
 
     def describe(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(" \t\r\f\v"))
-        # Counting stops at the number of words that makes a window on its own.
-        words = F.size(F.split(content, r"\s+", min_words))
+        words = F.size(F.split(content, r"\s+", enough_words))
         described = F.struct(F.xxhash64(content).alias("hash"), number.alias("number"), words.alias("words"))
         return F.when(line.rlike(r"\S"), described)
 
+    return F.array_compact(F.transform(F.split("text", "\n"), describe))
+
+
+def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """One row per selected line: its ``fingerprint``, and ``hashes``, ``numbers`` and ``words`` of those around it."""
+
     def select(lines: Column) -> Column:
         def rightmost_minimum(start: Column, length: int) -> Column:
             places = [start + shift for shift in range(length)]
@@ -86,7 +104,7 @@ def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
         minima = F.array_compact(F.flatten(F.transform(lines, minima_from)))
         return F.transform(F.array_distinct(minima), with_surroundings)
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), describe))
+    lines = _filled_lines(min_words)
     return docs.select(*key_columns(), let(lines, select).alias("selected")).select(*KEY, F.inline_outer("selected"))
 
 
@@ -96,7 +114,7 @@ def _is_window(words: list[Column], min_run: int, min_words: int) -> Column:
 
 
 def _later_runs(fingerprints: DataFrame, min_run: int, min_words: int) -> DataFrame:
-    """For each document with repeats, the sorted ``cuts``: the first and last line of each run seen before."""
+    """For each window seen before, its document and its ``cut``: the first and last line."""
 
     def extension(left: int, right: int) -> Column:
         words = [F.col("words")[place] for place in range(left, right + 1)]
@@ -114,8 +132,39 @@ def _later_runs(fingerprints: DataFrame, min_run: int, min_words: int) -> DataFr
     runs = runs.where("is_window AND array_min(run) = fingerprint")
     place = F.struct(*KEY, "first")
     later = join_derived(runs, runs.groupBy("run").agg(F.min(place).alias("earliest")), ["run"])
-    cuts = F.sort_array(F.collect_set(F.struct("first", "last")))
-    return later.where(place > F.col("earliest")).groupBy(*KEY).agg(cuts.alias("cuts"))
+    return later.where(place > F.col("earliest")).select(*KEY, F.struct("first", "last").alias("cut"))
+
+
+def _short_runs(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """One row per run that is too short for a window but could be boilerplate: its hash ``run`` and its ``cut``."""
+
+    def select(lines: Column) -> Column:
+        def candidate(start: Column, length: int) -> Column:
+            run = [F.get(lines, start + shift) for shift in range(length)]
+            words = [line["words"] for line in run]
+            wanted = (sum(words) >= BOILERPLATE_WORDS) & ~_is_window(words, min_run, min_words)
+            if length > 1:
+                # Lines that each have enough words are counted on their own.
+                wanted &= F.least(*words) < BOILERPLATE_WORDS
+            cut = F.struct(run[0]["number"].alias("first"), run[-1]["number"].alias("last"))
+            return F.when(wanted, F.struct(F.xxhash64(*(line["hash"] for line in run)).alias("run"), cut.alias("cut")))
+
+        def candidates_from(_: Column, start: Column) -> Column:
+            return F.array(*(candidate(start, length) for length in range(1, max(min_run, 2))))
+
+        return F.array_compact(F.flatten(F.transform(lines, candidates_from)))
+
+    selected = let(_filled_lines(min_words), select).alias("selected")
+    return docs.select(*key_columns(), selected).select(*KEY, F.inline_outer("selected")).where("run IS NOT NULL")
+
+
+def _later_boilerplate(short_runs: DataFrame, min_docs: int) -> DataFrame:
+    """The document and ``cut`` of all but the first copy of each short run that ``min_docs`` documents hold."""
+    recurring = short_runs.groupBy("run").count().where(F.col("count") >= min_docs).drop("count")
+    runs, place = join_derived(short_runs, recurring.hint("shuffle_hash"), ["run"]), F.struct(*KEY, "cut")
+    spread = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count_distinct(*KEY).alias("holders"))
+    later = join_derived(runs, spread.where(F.col("holders") >= min_docs), ["run"])
+    return later.where(place > F.col("earliest")).select(*KEY, "cut")
 
 
 def _cut_mask(cuts: Column) -> Column:

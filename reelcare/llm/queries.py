@@ -68,7 +68,7 @@ def pfair_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winnowed_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of at least three lines or fifty words that occurred before."""
+    """Each document's text without later copies of boilerplate and of runs of three lines or fifty words."""
     return line_dedup.remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
 
 

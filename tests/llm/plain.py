@@ -40,17 +40,26 @@ def unigram_scores(rows, is_training):
         yield doc_id, not is_training(doc_id), len(tokens), known, total, round(score, 5)
 
 
-def without_later_runs(rows, min_run, min_words=50):
+def runs_of(text, longest):
+    """Each run of up to that many filled lines, with the line numbers that it covers."""
+    lines = [line.strip(" \t\r\f\v") for line in (text or "").split("\n")]
+    filled = [number for number, line in enumerate(lines) if line]
+    for start in range(len(filled)):
+        for end in range(start + 1, min(start + longest, len(filled)) + 1):
+            yield tuple(lines[number] for number in filled[start:end]), range(filled[start], filled[end - 1] + 1)
+
+
+def without_later_runs(rows, min_run, min_words=50, min_docs=10):
     seen, results = set(), {}
+    holders = Counter(run for _, text in set(rows) for run in dict(runs_of(text, min_run)))
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, cut = text.split("\n") if text else [], set()
-        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r\f\v")]
-        for start in range(len(filled)):
-            for end in range(start + 1, min(start + min_run, len(filled)) + 1):
-                run = tuple(lines[number].strip(" \t\r\f\v") for number in filled[start:end])
-                if len(run) == min_run or len(" ".join(run).encode().split()) >= min_words:
-                    cut.update(range(filled[start], filled[end - 1] + 1) if run in seen else ())
-                    seen.add(run)
+        for run, covered in runs_of(text, min_run):
+            words = [len(line.encode().split()) for line in run]
+            is_boilerplate = holders[run] >= min_docs and sum(words) >= 3 and (len(run) == 1 or min(words) < 3)
+            if len(run) == min_run or sum(words) >= min_words or is_boilerplate:
+                cut.update(covered if run in seen else ())
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in cut)
         results[doc_id, text] = (doc_id, text and kept, len(lines), len(cut))
     return [results[row] for row in rows]
