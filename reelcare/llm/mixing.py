@@ -8,8 +8,10 @@ slot follows from its rank in its source, and nothing passes over the whole stre
 
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
+from fractions import Fraction
 from heapq import heappop, heappush
 from itertools import count
+from math import ceil, floor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +35,7 @@ def mix_sources(
     *,
     smoothing: float = 0.7,
     block_size: int = 8,
-    max_epochs: int = 4,
+    max_epochs: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """A training stream that holds every document at least once and, in every prefix, each ``source`` by its weight.
@@ -41,14 +43,19 @@ def mix_sources(
     Adds the source's ``weight``, the ``epoch`` of this use of the document, its block's ``release``, ``deadline``
     and ``slot``, and its ``position`` in the stream. A block is ``block_size`` documents, shuffled by a hash of
     their ids. The stream ends with the block in which the last source has been read once. Sources start again as
-    needed to fill their blocks, and after ``max_epochs`` leave their slots empty.
+    often as their weights need, so the positions have no gaps.
+
+    With ``max_epochs``, weights that would need more are first lowered to what it allows, and the renormalised
+    weights are scheduled and reported. A source's last block may then be short, and where the limit leaves no room
+    for rounding its weight, as 1 does, its last slots may be empty: at most one for each period of the stream.
 
     Without ``weights``, a source of ``n`` rows weighs ``n ** smoothing``. With them, sources that they omit or give
     no weight are left out. Sources too light for one slot of a period are scheduled as one, with their joint
     weight. Null is a source like any other. Every row is a document, whatever its text, and rows with equal or
     null ids take neighbouring places in any order.
     """
-    if block_size < 1 or max_epochs < 1 or not all(0 <= weight < float("inf") for weight in (weights or {}).values()):
+    valid_weights = all(0 <= weight < float("inf") for weight in (weights or {}).values())
+    if block_size < 1 or (max_epochs is not None and max_epochs < 1) or not valid_weights:
         raise ValueError("block_size and max_epochs must be positive, and weights finite and not negative")
     spark, same_source = docs.sparkSession, F.col("source").eqNullSafe(F.col("name"))
     draw = F.xxhash64("doc_id", F.lit(seed))
@@ -58,6 +65,8 @@ def mix_sources(
         listed = [(name, float(value)) for name, value in weights.items() if value > 0]
         rows, weight = rows.join(_lookup(spark, "name string, given double", listed), same_source), F.max("given")
     names, sizes, shares = _lanes(rows.groupBy("source").agg(F.count("*").alias("size"), weight.alias("weight")))
+    if max_epochs is not None:
+        shares = _affordable(sizes, shares, block_size, max_epochs)
     rows = rows.drop("name").join(_lookup(spark, "lane bigint, name string", enumerate(names)), same_source, "left")
     ranked = _ranked(rows.select("doc", "draw", F.coalesce("lane", F.lit(len(names))).alias("lane")))
     return _scheduled(ranked, sizes, shares, block_size, max_epochs)
@@ -91,7 +100,24 @@ def _lanes(sources: DataFrame) -> tuple[list[str | None], list[int], list[int]]:
     return [row.source for row in heavy], [size for size, _ in lanes], [max(round(slots), 1) for _, slots in lanes]
 
 
-def _scheduled(rows: DataFrame, sizes: list[int], shares: list[int], block_size: int, max_epochs: int) -> DataFrame:
+def _affordable(sizes: list[int], shares: list[int], block_size: int, max_epochs: int) -> list[int]:
+    """The shares, lowered so that no lane runs out of epochs before the last one has been read once."""
+    needed = [-(-size // block_size) for size in sizes]
+    allowed = [-(-size * max_epochs // block_size) for size in sizes]
+    periods = max((Fraction(blocks, share) for blocks, share in zip(needed, shares)), default=0)
+    if all(share * periods <= most for share, most in zip(shares, allowed)):
+        return shares
+    served = [min(share * periods, most) for share, most in zip(shares, allowed)]
+    scale = Fraction(PERIOD, sum(served))
+    return [
+        max(min(round(blocks * scale), floor(most * scale)), ceil(least * scale))
+        for blocks, least, most in zip(served, needed, allowed)
+    ]
+
+
+def _scheduled(
+    rows: DataFrame, sizes: list[int], shares: list[int], block_size: int, max_epochs: int | None
+) -> DataFrame:
     """Repeat each ranked row for the epochs that use it, and look its block's slot up in one period's timetable."""
     spark, timetable, period = rows.sparkSession, pfair_slots(shares), max(sum(shares), 1)
     uses = _uses(timetable, sizes, block_size, max_epochs)
@@ -118,7 +144,7 @@ def _scheduled(rows: DataFrame, sizes: list[int], shares: list[int], block_size:
     return unwrapped(rows, added)
 
 
-def _uses(timetable: list[list[int]], sizes: list[int], block_size: int, max_epochs: int) -> list[int]:
+def _uses(timetable: list[list[int]], sizes: list[int], block_size: int, max_epochs: int | None) -> list[int]:
     """How many documents each lane supplies until the last lane has been read once."""
     period, last_slots = sum(map(len, timetable)), []
     for slots, size in zip(timetable, sizes):
@@ -126,6 +152,8 @@ def _uses(timetable: list[list[int]], sizes: list[int], block_size: int, max_epo
         last_slots.append(cycles * period + slots[turn])
     cycles, rest = divmod(max(last_slots, default=0) + 1, max(period, 1))
     blocks = (cycles * len(slots) + bisect_left(slots, rest) for slots in timetable)
+    if max_epochs is None:
+        return [served * block_size for served in blocks]
     return [min(served * block_size, size * max_epochs) for served, size in zip(blocks, sizes)]
 
 

@@ -63,6 +63,17 @@ def test_a_source_stops_after_its_last_epoch():
     assert Counter(source for (source,) in tuples(stream, "source")) == {"web": 13 * 8, "rare": 2 * 3}
 
 
+@pytest.mark.parametrize(("limit", "weights"), [({}, (1, 1)), ({"max_epochs": 4}, (5, 1))], ids=["free", "limited"])
+def test_a_small_source_keeps_its_reported_weight_to_the_end(limit, weights):
+    docs, shares = documents(corpus(web=200, rare=10), SOURCED), dict(zip(("web", "rare"), weights))
+    stream = mix_sources(docs, {"web": 1, "rare": 1}, block_size=2, **limit).orderBy("position").toArrow()
+    assert stream["position"].to_pylist() == list(range(len(stream)))
+    assert set(stream["doc_id"].to_pylist()) == set(range(210))
+    assert set(tuples(stream, "source", "weight")) == {(name, share / sum(weights)) for name, share in shares.items()}
+    assert largest_lag(stream["source"].to_pylist()[::2], shares) < 1
+    assert max(stream["epoch"].to_pylist()) + 1 == limit.get("max_epochs", 20)
+
+
 def test_light_sources_share_a_lane(monkeypatch):
     monkeypatch.setattr(mixing, "PERIOD", 10)
     rows = corpus(web=60, **{f"site{number}": 1 for number in range(40)})
