@@ -10,16 +10,18 @@ from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from heapq import heappop, heappush
-from itertools import count
-from math import ceil, floor
+from math import ceil, floor, inf
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelcare.llm.identity import unwrapped
+from reelcare.operators.joins import join_derived
+from reelcare.operators.numbering import number_rows
 from reelcare.plans.sizing import shuffle_width
 
 # Weights are rounded to whole slots of about this many. Percents, thirds, sevenths and ninths stay exact.
@@ -29,6 +31,14 @@ BUCKETS_PER_PARTITION = 8
 Weights = Mapping[str | None, float]
 
 
+class _Lane(NamedTuple):
+    """After how many documents a lane has been read once, how many it may supply, and its slots in a period."""
+
+    size: int
+    limit: int | float
+    share: int
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights | None = None,
@@ -50,9 +60,10 @@ def mix_sources(
     for rounding its weight, as 1 does, its last slots may be empty: at most one for each period of the stream.
 
     Without ``weights``, a source of ``n`` rows weighs ``n ** smoothing``. With them, sources that they omit or give
-    no weight are left out. Sources too light for one slot of a period are scheduled as one, with their joint
-    weight. Null is a source like any other. Every row is a document, whatever its text, and rows with equal or
-    null ids take neighbouring places in any order.
+    no weight are left out. Sources too light for one slot of a period share the blocks of one lane, which their
+    documents fill in the order of their own deadlines: the number of the use over the source's exact weight. Null is
+    a source like any other. Every row is a document, whatever its text, and rows with equal or null ids take
+    neighbouring places in any order.
     """
     valid_weights = all(0 <= weight < float("inf") for weight in (weights or {}).values())
     if block_size < 1 or (max_epochs is not None and max_epochs < 1) or not valid_weights:
@@ -64,12 +75,15 @@ def mix_sources(
     if weights is not None:
         listed = [(name, float(value)) for name, value in weights.items() if value > 0]
         rows, weight = rows.join(_lookup(spark, "name string, given double", listed), same_source), F.max("given")
-    names, sizes, shares = _lanes(rows.groupBy("source").agg(F.count("*").alias("size"), weight.alias("weight")))
+    sources = rows.groupBy("source").agg(F.count("*").alias("size"), weight.alias("weight"))
+    names, lanes, light = _lanes(sources, max_epochs)
     if max_epochs is not None:
-        shares = _affordable(sizes, shares, block_size, max_epochs)
-    rows = rows.drop("name").join(_lookup(spark, "lane bigint, name string", enumerate(names)), same_source, "left")
-    ranked = _ranked(rows.select("doc", "draw", F.coalesce("lane", F.lit(len(names))).alias("lane")))
-    return _scheduled(ranked, sizes, shares, block_size, max_epochs)
+        lanes = _affordable(lanes, block_size)
+    named = _lookup(spark, "lane bigint, name string", enumerate(names))
+    # As a struct, the null source joins like any other.
+    rows = _ranked(rows.select("doc", "draw", F.struct("source").alias("origin")))
+    rows = rows.withColumn("source", F.col("origin.source")).join(named, same_source, "left")
+    return _scheduled(rows.fillna({"lane": len(names)}), lanes, light, block_size)
 
 
 def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
@@ -86,55 +100,102 @@ def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def _lanes(sources: DataFrame) -> tuple[list[str | None], list[int], list[int]]:
-    """The sources with a lane of their own, of which there are ``PERIOD`` at most, and all lanes' rows and slots."""
-    all_rows, all_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
-    if all_rows is None:
-        return [], [], []
+def _lanes(sources: DataFrame, max_epochs: int | None) -> tuple[list[str | None], list[_Lane], DataFrame | None]:
+    """The sources with a lane of their own, ``PERIOD`` at most, all lanes, and the sources that share the last one."""
+    totals = sources.agg(F.count("*"), F.sum("weight"), F.max(F.col("size") / F.col("weight")))
+    all_sources, all_weight, horizon = totals.first()
+    if not all_sources:
+        return [], [], None
     slots = F.col("weight") / all_weight * PERIOD
-    heavy = sources.select("source", "size", slots.alias("slots")).where("slots >= 1").collect()
+    sources = sources.withColumn("wanted", slots)
+    if max_epochs is not None:
+        sources = sources.withColumn("weight", F.least("weight", F.col("size") * max_epochs / horizon))
+    heavy = sources.withColumn("slots", slots).where("slots >= 1").collect()
     heavy.sort(key=lambda row: (row.source is None, row.source))
-    lanes = [(row.size, row.slots) for row in heavy]
-    if light_rows := all_rows - sum(size for size, _ in lanes):
-        lanes.append((light_rows, PERIOD - sum(slots for _, slots in lanes)))
-    return [row.source for row in heavy], [size for size, _ in lanes], [max(round(slots), 1) for _, slots in lanes]
-
-
-def _affordable(sizes: list[int], shares: list[int], block_size: int, max_epochs: int) -> list[int]:
-    """The shares, lowered so that no lane runs out of epochs before the last one has been read once."""
-    needed = [-(-size // block_size) for size in sizes]
-    allowed = [-(-size * max_epochs // block_size) for size in sizes]
-    periods = max((Fraction(blocks, share) for blocks, share in zip(needed, shares)), default=0)
-    if all(share * periods <= most for share, most in zip(shares, allowed)):
-        return shares
-    served = [min(share * periods, most) for share, most in zip(shares, allowed)]
+    if len(heavy) < all_sources and sources.where(slots < 1).agg(F.sum(slots)).first()[0] < 1:
+        # Rounded up to a whole slot on their own, the light sources would be repeated far beyond their weight.
+        heavy.remove(min(heavy, key=lambda row: row.slots))
+    names = [row.source for row in heavy]
+    lanes = [_Lane(row.size, row.size * (max_epochs or inf), round(row.wanted)) for row in heavy]
+    if len(heavy) == all_sources:
+        return names, lanes, None
+
+    named = _lookup(sources.sparkSession, "name string", zip(names))
+    light = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left_anti")
+    return names, [*lanes, _shared_lane(light, all_weight, max_epochs)], light
+
+
+def _shared_lane(light: DataFrame, all_weight: float, max_epochs: int | None) -> _Lane:
+    """The light sources' lane: read once when the last of them is, and used up when the first of them is."""
+
+    def due_by(time: float) -> Column:
+        # The margin keeps a use that is due at just that time from being rounded away.
+        return F.sum(F.floor(F.col("weight") * (time * (1 + 1e-14))))
+
+    epoch = F.col("size") / F.col("weight")
+    weight, shortest, longest = light.agg(F.sum("weight"), F.min(epoch), F.max(epoch)).first()
+    size, limit = light.agg(due_by(longest), due_by(shortest * max_epochs) if max_epochs else F.lit(inf)).first()
+    return _Lane(size, max(limit, size), max(round(weight / all_weight * PERIOD), 1))
+
+
+def _affordable(lanes: list[_Lane], block_size: int) -> list[_Lane]:
+    """The lanes with their shares lowered, so that none is used up before the last one has been read once."""
+    needed = [-(-lane.size // block_size) for lane in lanes]
+    allowed = [-(-lane.limit // block_size) for lane in lanes]
+    periods = max((Fraction(blocks, lane.share) for blocks, lane in zip(needed, lanes)), default=0)
+    if all(lane.share * periods <= most for lane, most in zip(lanes, allowed)):
+        return lanes
+    served = [min(lane.share * periods, most) for lane, most in zip(lanes, allowed)]
     scale = Fraction(PERIOD, sum(served))
+    # Where no whole share fits a lane, the period grows, to twice its length at most, until the smallest such fits.
+    tight = [most for least, most in zip(needed, allowed) if ceil(least * scale) > most * scale >= 0.5]
+    if tight:
+        scale = Fraction(ceil(min(tight) * scale), min(tight))
     return [
-        max(min(round(blocks * scale), floor(most * scale)), ceil(least * scale))
-        for blocks, least, most in zip(served, needed, allowed)
+        lane._replace(share=max(min(round(blocks * scale), floor(most * scale)), ceil(least * scale)))
+        for lane, blocks, least, most in zip(lanes, served, needed, allowed)
     ]
 
 
-def _scheduled(
-    rows: DataFrame, sizes: list[int], shares: list[int], block_size: int, max_epochs: int | None
-) -> DataFrame:
+def _shared_uses(rows: DataFrame, light: DataFrame, uses: int) -> DataFrame:
+    """The first ``uses`` documents of the light sources by deadline, with their source's ``part`` of the lane."""
+    sources, weight = light.agg(F.count("*"), F.sum("weight")).first()
+    part = F.col("weight") / weight
+    supply = F.greatest(F.ceil(part * (uses + sources)), "size").alias("supply")
+    parts = light.select(F.struct("source").alias("origin"), "size", "weight", part.alias("part"), supply)
+    rows = (
+        join_derived(rows.drop("size"), parts, ["origin"])
+        .withColumn("epoch", F.explode(F.expr("sequence(0, (supply - 1 - rank) DIV size)")))
+        .withColumn("due", F.expr("(epoch * size + rank + 1) / weight"))
+    )
+    return number_rows(rows, ["due", "draw", "source"], "use", first=0).where(F.col("use") < uses)
+
+
+def _scheduled(rows: DataFrame, lanes: list[_Lane], light: DataFrame | None, block_size: int) -> DataFrame:
     """Repeat each ranked row for the epochs that use it, and look its block's slot up in one period's timetable."""
-    spark, timetable, period = rows.sparkSession, pfair_slots(shares), max(sum(shares), 1)
-    uses = _uses(timetable, sizes, block_size, max_epochs)
-    lanes = _lookup(spark, "lane bigint, size bigint, share bigint, uses bigint", zip(count(), sizes, shares, uses))
+    spark, shares = rows.sparkSession, [lane.share for lane in lanes]
+    timetable, period = pfair_slots(shares), max(sum(shares), 1)
+    uses = _uses(timetable, lanes, block_size)
+    described = [(number, lane.size, lane.share, uses[number]) for number, lane in enumerate(lanes)]
     turns = [(lane, turn, slot) for lane, slots in enumerate(timetable) for turn, slot in enumerate(slots)]
-    rows = (
-        rows.join(lanes, "lane")
+    rows = rows.join(_lookup(spark, "lane bigint, size bigint, share bigint, uses bigint", described), "lane")
+    used = (
+        (rows if light is None else rows.where(F.col("lane") < len(lanes) - 1))
         .withColumn("epoch", F.explode(F.expr("sequence(0, (uses - 1 - rank) DIV size)")))
-        .withColumn("use", F.expr("epoch * size + rank"))
-        .withColumn("block", F.expr(f"use DIV {block_size}"))
+        .selectExpr("doc", "lane", "share", "epoch", "epoch * size + rank AS use", "1D AS part")
+    )
+    if light is not None:
+        shared = _shared_uses(rows.where(F.col("lane") == len(lanes) - 1), light, uses[-1])
+        used = used.unionByName(shared.select(used.columns))
+    rows = (
+        used.withColumn("block", F.expr(f"use DIV {block_size}"))
         .withColumn("turn", F.expr("block % share"))
         .join(_lookup(spark, "lane bigint, turn bigint, offset bigint", turns), ["lane", "turn"])
     )
     cycle_start = F.expr(f"block DIV share * {period}")
     slot = cycle_start + F.col("offset")
     added = {
-        "weight": F.col("share") / period,
+        "weight": F.col("part") * F.col("share") / period,
         "epoch": F.col("epoch"),
         "release": cycle_start + F.expr(f"turn * {period} DIV share"),
         "deadline": cycle_start + F.expr(f"((turn + 1) * {period} + share - 1) DIV share"),
@@ -144,27 +205,25 @@ def _scheduled(
     return unwrapped(rows, added)
 
 
-def _uses(timetable: list[list[int]], sizes: list[int], block_size: int, max_epochs: int | None) -> list[int]:
+def _uses(timetable: list[list[int]], lanes: list[_Lane], block_size: int) -> list[int]:
     """How many documents each lane supplies until the last lane has been read once."""
     period, last_slots = sum(map(len, timetable)), []
-    for slots, size in zip(timetable, sizes):
-        cycles, turn = divmod((size - 1) // block_size, len(slots))
+    for slots, lane in zip(timetable, lanes):
+        cycles, turn = divmod((lane.size - 1) // block_size, len(slots))
         last_slots.append(cycles * period + slots[turn])
     cycles, rest = divmod(max(last_slots, default=0) + 1, max(period, 1))
     blocks = (cycles * len(slots) + bisect_left(slots, rest) for slots in timetable)
-    if max_epochs is None:
-        return [served * block_size for served in blocks]
-    return [min(served * block_size, size * max_epochs) for served, size in zip(blocks, sizes)]
+    return [min(served * block_size, lane.limit) for served, lane in zip(blocks, lanes)]
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Add each row's ``rank`` by ``draw`` within its lane. The draw's leading bits split a lane of any size evenly."""
-    bits = (BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)).bit_length()
+    """Add each row's ``rank`` by ``draw`` within its ``origin``, which the draw's leading bits split evenly."""
+    bits, keys = (BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)).bit_length(), ["origin", "bucket"]
     rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("count")
-    buckets = rows.groupBy("lane", "bucket").count().select("lane", "bucket", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw")) - 1
-    return rows.withColumn("rank", within).join(buckets, ["lane", "bucket"]).withColumn("rank", F.expr("before + rank"))
+    before = F.sum("count").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("count")
+    buckets = rows.groupBy(*keys).count().select(*keys, before.alias("before"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) - 1
+    return rows.withColumn("rank", within).join(buckets, keys).withColumn("rank", F.expr("before + rank"))
 
 
 def _lookup(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

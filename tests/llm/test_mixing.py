@@ -78,10 +78,28 @@ def test_light_sources_share_a_lane(monkeypatch):
     monkeypatch.setattr(mixing, "PERIOD", 10)
     rows = corpus(web=60, **{f"site{number}": 1 for number in range(40)})
     stream = tuples(mix_sources(documents(rows, SOURCED), smoothing=1, block_size=1), "position", "source", "weight")
-    assert len(stream) == 100 and {weight for _, source, weight in stream if source != "web"} == {0.4}
+    assert len(stream) == 100 and {weight for _, source, weight in stream if source != "web"} == {0.01}
     assert largest_lag([source == "web" for _, source, _ in sorted(stream)], {True: 6, False: 4}) < 1
 
 
+@pytest.mark.parametrize(("max_epochs", "uses"), [(None, 30), (4, 20)])
+def test_light_sources_keep_their_own_weights(monkeypatch, max_epochs, uses):
+    monkeypatch.setattr(mixing, "PERIOD", 10)
+    docs = documents(corpus(web=360, wiki=5, null=10), SOURCED)
+    mixed = mix_sources(docs, {"web": 36, "wiki": 3, None: 1}, block_size=1, max_epochs=max_epochs)
+    stream = mixed.orderBy("position").toArrow()
+    assert stream["position"].to_pylist() == list(range(len(stream)))
+    assert set(stream["doc_id"].to_pylist()) == set(range(375))
+    light = [source for source in stream["source"].to_pylist() if source != "web"]
+    assert Counter(light) == {"wiki": uses, None: 10} and largest_lag(light, Counter(light)) < 1
+
+
+def test_a_very_light_source_is_not_rounded_up_to_a_slot(monkeypatch):
+    monkeypatch.setattr(mixing, "PERIOD", 10)
+    stream = mix_sources(documents(corpus(web=199, rare=1), SOURCED), smoothing=1, block_size=1)
+    assert_same_rows(stream.select("source", "weight"), [("web", 0.995)] * 199 + [("rare", 0.005)])
+
+
 def test_odd_rows_each_get_a_position():
     rows = [(1, "a", None), (1, "a", None), (None, "a", ""), (None, None, "x" * 100_000), (2, "", "text")]
     stream = mix_sources(documents(rows, SOURCED), max_epochs=1).toArrow()
