@@ -22,3 +22,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1), start, widen)
 
     return let(values.cast("array<int>"), scan)
+
+
+def bisect(low: Column, high: Column, holds: Callable[[Column], Column], steps: int) -> Column:
+    """The least integer from ``low`` on for which a monotone condition holds, taking it to hold at ``high``.
+
+    ``steps`` must be at least the number of bits of ``high - low``.
+    """
+
+    def bounds(lower: Column, upper: Column) -> Column:
+        return F.struct(lower.cast("bigint").alias("low"), upper.cast("bigint").alias("high"))
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = span["low"] + F.shiftright(span["high"] - span["low"], 1)
+        halved = F.when(holds(middle), bounds(span["low"], middle)).otherwise(bounds(middle + 1, span["high"]))
+        return F.when(span["low"] < span["high"], halved).otherwise(span)
+
+    return F.aggregate(F.array_repeat(F.lit(0), steps), bounds(low, high), halve)["low"]
