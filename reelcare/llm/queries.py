@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.llm import (
+    conversations,
     decontamination,
     jaccard,
     language_id,
@@ -12,10 +13,13 @@ from reelcare.llm import (
     personal_data,
     pitman_yor,
     sanitisation,
+    sharding,
     substring_dedup,
     top_k,
     warc,
+    whitening,
 )
+from reelcare.llm.blocks import utf8
 from reelcare.llm.tables import read_corpus_table
 from reelcare.plans.scratch import new_folder
 
@@ -97,6 +101,28 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     return warc.index_pages(warc.read_archives(spark, folder))
 
 
+def minimax_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, with shards balanced by bytes and equal texts kept together.
+
+    ``law`` names what is balanced. Another number of shards moves every cut, so there is no ``grown_shard``.
+    """
+    docs = _texts(spark, data_dir).withColumn("text_crc32", F.crc32(utf8()))
+    return sharding.shard_documents(docs, shards).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with the edit that makes its conversation's roles alternate most cheaply, and the inserted ones."""
+    return conversations.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int | None = None) -> DataFrame:
+    """Every embedding with its leading principal components, scaled to unit variance."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit_whitening(embeddings, components=components))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")
 

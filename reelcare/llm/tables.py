@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder: ``documents``, ``benchmark``, ``embeddings`` and ``pages``."""
+"""A data folder's corpus tables: ``documents``, ``benchmark``, ``embeddings``, ``pages`` and ``conversations``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
