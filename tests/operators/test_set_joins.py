@@ -1,16 +1,19 @@
 """The filtered set joins find exactly the pairs that comparing all sets finds."""
 
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from itertools import combinations, islice
 from random import Random
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelcare.operators import set_joins, tiles
+from reelcare.operators import nearest, set_joins, tiles
+from reelcare.session import session_settings
 from tests.support import assert_same_rows, counting_rows, frame
 
+GENERATED_CODE = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+
 
 def random_sets() -> dict[int, set[int]]:
     """Sets with a token that all hold, a set that holds all tokens, and exact and near copies."""
@@ -44,25 +47,43 @@ def test_overlap_join(members, monkeypatch, min_shared, words):
     assert_same_rows(set_joins.overlap_join(members, min_shared), expected)
 
 
+def plain_nearest(sets, n, min_shared):
+    for own, tokens in sets.items():
+        others = ((partner, len(tokens & theirs), len(theirs)) for partner, theirs in sets.items() if partner != own)
+        ranked = sorted((-shared / (len(tokens) + size - shared), partner, shared) for partner, shared, size in others)
+        enough = (pair for pair in ranked if pair[2] >= min_shared)
+        for row_no, (negated, partner, shared) in enumerate(islice(enough, n), 1):
+            yield own, row_no, partner, shared, -negated
+
+
 @pytest.mark.parametrize("n, min_shared", [(1, 1), (5, 3)])
 def test_nearest_sets(members, n, min_shared):
-    directed = sorted(
-        (own, -similarity, partner, shared)
-        for a, b, shared, similarity in PAIRS
-        if shared >= min_shared
-        for own, partner in ((a, b), (b, a))
-    )
-    expected = [
-        (own, row_no, partner, shared, float(-negated))
-        for own, partners in groupby(directed, key=lambda pair: pair[0])
-        for row_no, (_, negated, partner, shared) in enumerate(islice(partners, n), 1)
-    ]
-    assert_same_rows(set_joins.nearest_sets(members, n, min_shared), expected)
+    assert_same_rows(nearest.nearest_sets(members, n, min_shared), plain_nearest(SETS, n, min_shared))
+
+
+@pytest.mark.parametrize("n, min_shared", [(2, 1), (5, 20)])
+def test_nearest_sets_in_many_waves_of_rare_and_popular_tokens(members, monkeypatch, n, min_shared):
+    monkeypatch.setattr(set_joins, "POPULAR", set_joins.Bitmap("popular", 1))
+    monkeypatch.setattr(nearest, "FIRST_WAVE_MEETINGS", 4)
+    monkeypatch.setattr(nearest, "WAVE_GROWTH", 4)
+    assert_same_rows(nearest.nearest_sets(members, n, min_shared), plain_nearest(SETS, n, min_shared))
+
+
+def test_tokens_that_half_of_all_sets_hold_are_shuffled_in_proportion_to_the_sets(spark):
+    def shuffled(count):
+        draw = Random(count)
+        sets = {key: {token for token in range(40) if draw.random() < 0.5} for key in range(count)}
+        members = frame("set_id bigint, token bigint", [(key, token) for key in sets for token in sets[key]])
+        with session_settings(spark, GENERATED_CODE), counting_rows(spark) as rows:
+            assert_same_rows(nearest.nearest_sets(members, n=5, min_shared=3), plain_nearest(sets, 5, 3))
+        return rows["shuffled"]
+
+    assert shuffled(2_000) < 2.2 * shuffled(1_000) < 1_000_000
 
 
 def test_a_huge_group_of_equal_sets_is_not_paired_up(spark):
     copies = spark.range(100_000).selectExpr("id AS set_id", "explode(array(1, 2, 3)) AS token")
-    chosen = set_joins.nearest_sets(copies, n=1, min_shared=3).groupBy("partner").count()
+    chosen = nearest.nearest_sets(copies, n=1, min_shared=3).groupBy("partner").count()
     assert_same_rows(chosen, [(0, 99_999), (1, 1)])
 
 
@@ -70,7 +91,7 @@ def test_tokens_that_all_sets_hold_cost_a_few_rows_a_set(spark):
     def shuffled(count):
         members = spark.range(count).selectExpr("id AS set_id", "explode(array(-1, -2, -3, id)) AS token")
         with counting_rows(spark) as rows:
-            assert set_joins.nearest_sets(members, n=5, min_shared=3).where("partner < 6").count() == 5 * count
+            assert nearest.nearest_sets(members, n=5, min_shared=3).where("partner < 6").count() == 5 * count
         return rows["shuffled"]
 
     assert shuffled(2_000) < 2.2 * shuffled(1_000)
