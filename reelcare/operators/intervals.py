@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.functions.times import SECONDS_PER_DAY, micros_since_epoch
@@ -32,11 +32,23 @@ _SPAN = ["owner", "start", "end"]
 def overlapping_pairs(intervals: DataFrame) -> DataFrame:
     """Each overlapping pair of an owner once: ``id1 < id2``, owner, and the overlap's start and end.
 
-    A pair meets on the day on which its later interval starts, and nowhere else.
+    An interval lies in buckets of 1, 8, 64 or more days, the widest that it is as long as, so in nine at most. A pair
+    meets in the earlier interval's bucket that holds the later one's start, and nowhere else.
     """
-    starting = intervals.withColumn("day", F.col("start").cast("date"))
+
+    def bucket(time: str) -> Column:
+        return F.expr(f"shiftright(unix_date(date({time})), width_bits)")
+
+    place, octal_digits = ["owner", "width_bits", "bucket"], F.length(F.conv(F.date_diff("end", "start") + 1, 10, 8))
+    lying = intervals.withColumn("width_bits", 3 * (octal_digits - 1))
+    lying = lying.withColumn("bucket", F.explode(F.sequence(bucket("start"), bucket("end"))))
+    starting = intervals.withColumn("width_bits", F.lit(0)).withColumn("bucket", bucket("start"))
+    wide = materialize(lying.where("width_bits > 0").select(place).distinct())
+    if widths := [bits for (bits,) in wide.select("width_bits").distinct().collect()]:
+        in_each = intervals.withColumn("width_bits", F.explode(F.lit(widths))).withColumn("bucket", bucket("start"))
+        starting = starting.unionByName(in_each.join(wide, place, "left_semi"))
     overlaps = F.expr("(a.start < b.start OR a.start = b.start AND a.id < b.id) AND b.start < a.end")
-    return tiled_join(_by_day(intervals), starting, ["owner", "day"], overlaps).selectExpr(
+    return tiled_join(lying, starting, place, overlaps).selectExpr(
         "least(a.id, b.id) AS id1", "greatest(a.id, b.id) AS id2", "owner", "b.start", "least(a.end, b.end) AS end"
     )
 

@@ -10,7 +10,7 @@ import pytest
 from reelcare.operators import intervals
 from reelcare.session import session_settings
 from tests.brute_force import accept_in_id_order
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, counting_rows, frame, tuples
 
 SCHEMA = "id bigint, owner bigint, start timestamp_ntz, end timestamp_ntz"
 
@@ -31,8 +31,14 @@ def chain(direction: int) -> list[tuple]:
     return [(direction * step, 1, at(10 * step), at(10 * step + 15)) for step in range(400)]
 
 
-def test_overlapping_pairs_appear_once():
-    rows = crowded()
+def of_all_lengths() -> list[tuple]:
+    rng = Random(4)
+    spans = [(rng.randrange(-(10**5), 10**5), 2 ** rng.randrange(22)) for _ in range(300)]
+    return [(key, key % 2, at(start), at(start + hours)) for key, (start, hours) in enumerate(spans)]
+
+
+@pytest.mark.parametrize("rows", [crowded(), of_all_lengths()], ids=["crowd", "an hour to centuries"])
+def test_overlapping_pairs_appear_once(rows):
     expected = [
         (a[0], b[0], a[1], max(a[2], b[2]), min(a[3], b[3]))
         for a, b in combinations(rows, 2)
@@ -41,6 +47,14 @@ def test_overlapping_pairs_appear_once():
     assert_same_rows(intervals.overlapping_pairs(frame(SCHEMA, rows)), expected)
 
 
+def test_an_interval_of_ten_years_costs_a_few_rows(spark):
+    decade, late = at(87_660), at(87_000)
+    rows = [(owner, owner, at(0), decade) for owner in range(100)] + [(-1, 7, late, at(90_000))]
+    with counting_rows(spark) as counted:
+        assert_same_rows(intervals.overlapping_pairs(frame(SCHEMA, rows)), [(-1, 7, 7, late, decade)])
+    assert counted["shuffled"] < 40 * len(rows)
+
+
 def test_gaps_ignore_nested_repeated_and_adjoining_intervals():
     hours = [(8, 12), (9, 10), (9, 10), (12, 13), (15, 24), (25, 26), (30, 58), (50, 51), (59, 60), (100, 101)]
     rows = [(key, 1, at(start), at(end)) for key, (start, end) in enumerate(hours)] + [(99, 2, at(13), at(14))]
