@@ -1,11 +1,10 @@
 """Load jobs. ``data_dir`` is a delivery: a tree of text files, or a folder with an archive of their lines.
 
 Each job replaces its tables in the store at ``output`` and quarantines the lines it rejects in
-``rejected_<table>``, with file, line number and reason.
+``rejected_<table>``, with file, line number and reason. A record is one line unless ``multiline`` is set. Then
+quoted fields may hold line breaks, at the price of one shuffle of the text, and rows keep their ``line_no``.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +16,16 @@ from reelcare.sources.lines import read_delivery
 from reelcare.sources.store import Store
 
 
-def ratings_db_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ratings_db_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Replace all four rating tables together from a delivery, and account for every record.
 
     Returns one row per folder and table: the file read and its records, loaded and rejected.
     """
     store, tables, key = Store(spark, output), list(loaders.LAYOUTS), ["folder", "table_name"]
-    sources = _publish(store, read_delivery(spark, data_dir), tables).sources
+    lines = read_delivery(spark, data_dir, multiline=multiline)
+    sources = loaders.publish_tables(store, lines, tables, multiline).sources
 
     def written(prefix: str, name: str) -> DataFrame:
         folders = {table: store.read(prefix + table).select("folder") for table in tables}
@@ -39,24 +41,32 @@ def ratings_db_refresh(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def load_movie_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_movie_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the movie files, taking the year from the title where no column gives it."""
-    return _load_one(spark, data_dir, output, "movies")
+    return _load_one(spark, data_dir, output, "movies", multiline)
 
 
-def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_rating_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the rating files, with strict numbers and, where a file has no ids, ids in line order."""
-    return _load_one(spark, data_dir, output, "ratings")
+    return _load_one(spark, data_dir, output, "ratings", multiline)
 
 
-def load_tag_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_tag_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the tag files, whose free text may hold delimiters and quotes."""
-    return _load_one(spark, data_dir, output, "tags")
+    return _load_one(spark, data_dir, output, "tags", multiline)
 
 
-def load_user_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_user_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the pipe-delimited user files, in which nothing is trimmed."""
-    return _load_one(spark, data_dir, output, "users")
+    return _load_one(spark, data_dir, output, "users", multiline)
 
 
 def load_vocabularies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,13 +89,7 @@ def check_vocabulary_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted_values(loads["movies"], loads["users"], materialize(loaders.load_vocabularies(lines)))
 
 
-def _load_one(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
-    store = Store(spark, output)
-    _publish(store, read_delivery(spark, data_dir, loaders.file_names(table)), [table])
+def _load_one(spark: SparkSession, data_dir: str, output: str | None, table: str, multiline: bool) -> DataFrame:
+    store, lines = Store(spark, output), read_delivery(spark, data_dir, loaders.file_names(table), multiline)
+    loaders.publish_tables(store, lines, [table], multiline)
     return store.read(table)
-
-
-def _publish(store: Store, lines: DataFrame, tables: Collection[str]) -> loaders.Loaded:
-    loaded = loaders.load_tables(lines, tables)
-    store.commit(loaded.rows | {f"rejected_{table}": lines for table, lines in loaded.rejected.items()})
-    return loaded

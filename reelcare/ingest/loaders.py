@@ -19,7 +19,9 @@ from reelcare.plans.scratch import materialize
 from reelcare.plans.sizing import spread_if_small
 from reelcare.sources.delimited import file_headers, read_records
 from reelcare.sources.lines import FILE_KEY, LINE_COLUMNS
+from reelcare.sources.quoted_lines import join_quoted_lines
 from reelcare.sources.schemas import SCHEMAS
+from reelcare.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,24 @@ def coerce_columns(rows: DataFrame, schema: str) -> DataFrame:
     return rows.withColumns({name: _PARSERS[kind](F.col(name)) for name, kind in types.items() if kind != "string"})
 
 
-def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
+def publish_tables(store: Store, lines: DataFrame, tables: Collection[str], multiline: bool = False) -> Loaded:
+    """Replace tables of a store by ``load_tables``, each with its quarantine ``rejected_<table>``, all together."""
+    loaded = load_tables(lines, tables, multiline)
+    store.commit(loaded.rows | {f"rejected_{table}": refused for table, refused in loaded.rejected.items()})
+    return loaded
+
+
+def load_tables(lines: DataFrame, tables: Collection[str], multiline: bool = False) -> Loaded:
     """Load any of ``movies``, ``ratings``, ``tags`` and ``users`` from every folder's ``.csv``, else its ``.txt``.
 
     A record that repeats the id of an earlier kept line is rejected. Kept records without an id are
     numbered in line order, after the largest id of their folder. All tables are parsed in one pass.
+
+    With ``multiline``, quoted fields may hold line breaks, and rows keep the ``line_no`` on which they start.
     """
-    layouts = {table: LAYOUTS[table] for table in tables}
+    layouts, origin = {table: LAYOUTS[table] for table in tables}, ["line_no"] if multiline else []
+    if multiline:
+        lines = _whole_records(lines, layouts)
     headers, records = _parse(lines, layouts)
     record_key = ["table_name", "folder", "id"]
     keyed = records.where("kind = 'keyed'")
@@ -112,7 +125,7 @@ def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
     repeats = marked.where(is_repeat).withColumn("reason", F.lit("id_repeated")).select(records.columns)
     rows, rejected = {}, {}
     for table, layout in layouts.items():
-        own, columns = F.col("table_name") == table, ["folder", *layout.aliases]
+        own, columns = F.col("table_name") == table, ["folder", *layout.aliases, *origin]
         numbered = number_by_position(records.where(own).where("kind = 'unnumbered'"), ["folder"], "line_no", "id")
         if table == "movies":
             numbered = _after_largest_id(numbered, keyed.where(own))
@@ -121,13 +134,23 @@ def load_tables(lines: DataFrame, tables: Collection[str]) -> Loaded:
     return Loaded(rows, rejected, headers.select(*FILE_KEY, "table_name", "chosen"))
 
 
+def _whole_records(lines: DataFrame, layouts: Mapping[str, FileLayout]) -> DataFrame:
+    """The lines, with those of each record of the tables' files joined into one."""
+    is_table = F.col("file_name").isin(file_names(*layouts))
+    headers = materialize(file_headers(lines.where(is_table), _delimiters(layouts), trim=False))
+    return join_quoted_lines(lines.where(is_table), headers).unionByName(lines.where(~is_table))
+
+
+def _delimiters(layouts: Mapping[str, FileLayout]) -> Column:
+    return _by_table({table: F.lit(list(layout.delimiters)) for table, layout in layouts.items()})
+
+
 def _parse(lines: DataFrame, layouts: Mapping[str, FileLayout]) -> tuple[DataFrame, DataFrame]:
     """The headers of all files, and the typed records of the chosen ones, stored by ``table_name`` and ``kind``."""
     trim = _by_table({table: F.lit(layout.trim) for table, layout in layouts.items()})
-    delimiters = _by_table({table: F.lit(list(layout.delimiters)) for table, layout in layouts.items()})
     is_first = F.col("file_name") == F.min("file_name").over(Window.partitionBy("folder", "table_name"))
     table_name = _by_table({table: F.lit(table) for table in layouts})
-    headers = file_headers(lines, delimiters, trim=trim).withColumn("table_name", table_name)
+    headers = file_headers(lines, _delimiters(layouts), trim=trim).withColumn("table_name", table_name)
     headers = materialize(headers.withColumn("chosen", F.col("table_name").isNotNull() & is_first))
 
     # A header name means different things in different tables, so names and aliases carry their table's.

@@ -22,7 +22,8 @@ split_lines AS (
     SELECT folder, file_name, table_name, chosen, line_no, line_no = header_no AS is_header,
            regexp_extract_all(if(is_header, header, line) || d, '((?:"(?:[^"]|"")*")?[^' || d || ']*)[' || d || ']', 1)
                AS quoted,
-           [if(f LIKE '"%', replace(regexp_replace(f, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), f) FOR f IN quoted]
+           [replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"', '')
+            FOR f IN quoted]
                AS unquoted,
            if(table_name = 'users', unquoted,
               [regexp_replace(f, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') FOR f IN unquoted]) AS trimmed,

@@ -15,8 +15,9 @@ from reelcare.sources.lines import FILE_KEY
 
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD_AND_DELIMITER = rf'\G((?:"{_QUOTED_TEXT}")?+[^%1$s]*+)[%1$s]'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_START = rf'\A"({QUOTED_TEXT})"'
+_FIELD_AND_DELIMITER = rf'\G((?:"{QUOTED_TEXT}")?+[^%1$s]*+)[%1$s]'
 
 
 def commonest_delimiter(header: Column, candidates: Column | Sequence[str]) -> Column:
@@ -37,8 +38,9 @@ def field_values(line: Column, delimiter: Column, *, trim: Column | bool) -> Col
     """The values of a line: unquoted and, if asked, trimmed of Unicode white space."""
 
     def value(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-        unquoted = F.when(field.startswith('"'), inner).otherwise(field)
+        inner = F.replace(F.regexp_extract(field, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
+        after_quotes = F.regexp_replace(field, _QUOTED_START, "")
+        unquoted = F.when(field.startswith('"'), F.concat(inner, after_quotes)).otherwise(field)
         return F.btrim(unquoted, F.when(F.lit(trim), UNICODE_WHITE_SPACE).otherwise(""))
 
     return F.transform(raw_fields(line, delimiter), value)

@@ -25,11 +25,14 @@ def is_archived(spark: SparkSession, data_dir: str) -> bool:
     return files.exists(spark, table_path(data_dir, ARCHIVE))
 
 
-def read_delivery(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:
-    """The lines of the files with these names, or of all ``.csv`` and ``.txt`` files, in any folder of a delivery."""
+def read_delivery(spark: SparkSession, data_dir: str, names: Sequence[str] = (), multiline: bool = False) -> DataFrame:
+    """The lines of the files with these names, or of all ``.csv`` and ``.txt`` files, in any folder of a delivery.
+
+    With ``multiline`` only line feeds end a line, since a carriage return may be part of a quoted value.
+    """
     if is_archived(spark, data_dir):
         return _named(read_table(spark, data_dir, ARCHIVE), names)
-    text = spark.read.options(**_scan_options(names)).text(str(data_dir))
+    text = spark.read.options(**_scan_options(names)).text(str(data_dir), lineSep="\n" if multiline else None)
     return _number_lines(spark, _with_origin(text), data_dir)
 
 
