@@ -47,18 +47,27 @@ def update_rows(target: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.withColumns(values).drop("_new")
 
 
-def save_rows(target: DataFrame, batch: DataFrame, order_by: str = "seq") -> DataFrame:
-    """Merge a batch of whole rows: those with an id update it, those without are inserted in order.
+def replace_rows(target: DataFrame, rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Add whole rows in place of those with their ``key``, if any. Columns that the target lacks are ignored."""
+    others = target.join(rows.select(*key), list(key), "left_anti")
+    return others.select(target.columns).union(rows.select(target.columns))
 
-    The result has a further column ``change``: ``inserted``, ``updated`` or ``kept``.
+
+def saved_rows(target: DataFrame, batch: DataFrame, order_by: str = "seq", id_mark: int | None = None) -> DataFrame:
+    """A batch of whole rows as they are to be stored, with their ``change``.
+
+    Those with an id are ``updated``. The others are ``inserted`` in order, with ids after the target's and the mark.
     """
     updates = batch.where("id IS NOT NULL").select(*target.columns, F.lit("updated").alias("change"))
-    inserts = assign_ids(batch.where("id IS NULL").select(*target.columns, order_by), [order_by], after=target)
-    return (
-        update_rows(target, updates)
-        .fillna({"change": "kept"})
-        .unionByName(inserts.select(*target.columns, F.lit("inserted").alias("change")))
-    )
+    inserts = assign_ids(batch.where("id IS NULL").select(*target.columns, order_by), [order_by], target, mark=id_mark)
+    return updates.union(inserts.select(*target.columns, F.lit("inserted")))
+
+
+def save_rows(target: DataFrame, batch: DataFrame, order_by: str = "seq", id_mark: int | None = None) -> DataFrame:
+    """Merge ``saved_rows`` into the target, whose other rows are ``kept``. An update of an unknown id does nothing."""
+    saved = saved_rows(target, batch, order_by, id_mark)
+    updated = update_rows(target, saved.where("change = 'updated'")).fillna({"change": "kept"})
+    return updated.unionByName(saved.where("change = 'inserted'"))
 
 
 def match_requests(target: DataFrame, requests: DataFrame, owner: Sequence[str] = ()) -> Matched:

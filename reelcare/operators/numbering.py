@@ -132,10 +132,19 @@ def running_aggregate(
     return started.withColumn(name, so_far).where("_index >= 0").drop("_part", "_index")
 
 
-def assign_ids(batch: DataFrame, order_by: SortKeys, after: DataFrame, name: str = "id") -> DataFrame:
-    """Give a batch consecutive ids that follow the largest ``id`` of the table ``after``."""
-    largest = after.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    return number_rows(batch, order_by, name, first=largest + 1)
+def largest_id(table: DataFrame, mark: int | None = None) -> int | None:
+    """The largest of a table's ids and a high-water ``mark``; None if there is neither."""
+    return table.agg(F.greatest(F.max("id"), F.lit(mark).cast("bigint"))).first()[0]
+
+
+def assign_ids(
+    batch: DataFrame, order_by: SortKeys, after: DataFrame, name: str = "id", mark: int | None = None
+) -> DataFrame:
+    """Give a batch consecutive ids that follow the largest ``id`` of the table ``after``.
+
+    That reuses ids which were deleted from the top of the table, unless ``mark`` is the largest of them.
+    """
+    return number_rows(batch, order_by, name, first=(largest_id(after, mark) or 0) + 1)
 
 
 def _sorted_and_placed(rows: DataFrame, order_by: SortKeys) -> DataFrame:

@@ -29,7 +29,6 @@ TABLE_FORMATS = ("csv", "json", "parquet")
 
 # A CSV file whose values may hold line breaks cannot be split, so each file is kept task-sized.
 ROWS_PER_CSV_FILE = 2_000_000
-ROWS_PER_SEARCHED_PAGE = 1_000
 
 
 def _options(file_format: str) -> dict:
@@ -38,25 +37,23 @@ def _options(file_format: str) -> dict:
     return _OPTIONS[file_format]
 
 
-def write_files(
-    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), searched_by: str | None = None
-) -> None:
-    """Write ``rows`` into a new folder. In CSV a null is an empty field and the empty string is ``""``.
-
-    Parquet that will be ``searched_by`` a column is sorted by it into short pages, so a search reads few rows.
-    """
+def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` into a new folder. In CSV a null is an empty field and the empty string is ``""``."""
     options = _options(file_format)
     if file_format == "csv":
         options = {**options, "maxRecordsPerFile": ROWS_PER_CSV_FILE}
-    if searched_by:
-        rows, options = rows.orderBy(searched_by), {**options, "parquet.page.row.count.limit": ROWS_PER_SEARCHED_PAGE}
     rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(path)
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_files`` wrote. A damaged record fails the read instead of turning into nulls."""
+def read_files(
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str, base: str | None = None
+) -> DataFrame:
+    """Read what ``write_files`` wrote. A damaged record fails the read instead of turning into nulls.
+
+    Folders named ``<column>=<value>`` below ``base`` supply that column, if the schema has it.
+    """
     reader = spark.read.format(file_format).schema(schema).options(mode="FAILFAST", **_options(file_format))
     if file_format == "csv":
         # Spark tells an empty field from "" only if the text for null is one that never occurs.
         reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.load(list(paths))
+    return reader.load(list(paths), basePath=base).select(schema.names) if base else reader.load(list(paths))

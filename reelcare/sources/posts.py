@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from copy import copy
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def posts_of(
 
 
 class PostBatch:
-    """The posts of some forms that a store has not processed yet.
+    """The posts of some forms that a store has not processed yet, or those of them posted ``before`` a time.
 
     The tables start as those of ``data_dir``, which may be another job's output or one data set of a load,
     and live on in the store at ``output``. Changed tables, rejected posts and the list of processed posts
@@ -36,9 +37,13 @@ class PostBatch:
     nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, *forms: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output: str | None, *forms: str, before: datetime | None = None
+    ):
         self.store = Store(spark, output, base=data_dir, data_set=SOLE_DATA_SET)
         self.posts = self.store.read("form_posts").where(F.col("form").isin(*forms))
+        if before is not None:
+            self.posts = self.posts.where(F.col("posted_at") < F.lit(before.isoformat()).cast("timestamp_ntz"))
         if self.store.has(PROCESSED_POSTS):
             self.posts = self.posts.join(self.store.read(PROCESSED_POSTS), "seq", "left_anti")
 

@@ -4,20 +4,21 @@ Spark writes each table into a folder that did not exist before. A small manifes
 then names the folders that make up the current tables. Readers therefore see all changes of a job
 or none, and a stopped job leaves the previous tables readable. A job never removes what another wrote.
 
-    <root>/<table>/v000002-<token>/part-...
+    <root>/<table>/version=000002-<token>/part-...
+    <root>/<partitioned table>/version=000002-<token>/<column>=<value>/part-...
     <root>/_manifests/000002.json
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelcare.operators.numbering import first_per_group
 from reelcare.plans.parallel import side_by_side
 from reelcare.plans.scratch import new_folder
 from reelcare.sources import files
@@ -29,37 +30,39 @@ TOP_FOLDER = "."
 # Asks for that data set, and for an error if a table also holds others.
 SOLE_DATA_SET = ""
 _MANIFESTS = "_manifests"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Versioning:
-    """How a table of row versions, with ``_version`` and ``_deleted``, is read as one current row per ``key``.
+class Layout:
+    """A table's partitions: a folder ``<column>=<value>`` for each value of an SQL expression on its rows.
 
-    That is the greatest by ``newest_by``, and of those the last written.
+    Files are sorted by ``sort_by``. ``buckets`` is the number of values if the expression is a hash.
     """
 
-    key: Sequence[str]
-    newest_by: Sequence[str] = ()
+    column: str
+    expression: str
+    sort_by: list[str]
+    buckets: int | None = None
 
-    def newest(self, versions: DataFrame) -> DataFrame:
-        """Each key's newest version, even if it marks a removal."""
-        return first_per_group(versions, self.key, [F.desc(column) for column in (*self.newest_by, "_version")])
+    def folder_names(self, values: Sequence[str | None]) -> set[str]:
+        """The folders of these numbers or dates, given as text."""
+        return {f"{self.column}={_NULL_PARTITION if value is None else value}" for value in values}
 
 
 @dataclass(frozen=True)
 class Output:
     """Rows to publish, and how.
 
-    They replace the table unless ``append`` is set; even then they may take the place of its last folders.
+    They replace the table unless ``append`` is set. With a ``layout``, whose column they must have, they may be
+    ``replacing`` just some of its partitions.
     """
 
     rows: DataFrame
     file_format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
-    searched_by: str | None = None
     append: bool = False
-    in_place_of_last: int = 0
-    versioning: Versioning | None = None
+    layout: Layout | None = None
+    replacing: Sequence[str | None] | None = None
 
 
 class Store:
@@ -122,23 +125,33 @@ class Store:
             raise ValueError(f"{name!r} in {holder.root} cannot be streamed, since jobs replace it as a whole")
         return holder.root
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows of a table. Later commits do not affect the returned DataFrame.
+    def layout(self, name: str) -> Layout | None:
+        """How a table that was published here is partitioned; None for any other."""
+        described = self._manifest["tables"].get(name, {}).get("layout")
+        return described and Layout(**described)
 
-        ``narrow`` picks rows before their versions are compared, so it must keep or drop all versions of a key.
-        """
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table. Later commits do not affect the returned DataFrame."""
         holder = self._holder(name)
         if holder is not self:
-            return holder.read(name, narrow)
+            return holder.read(name)
         if (entry := self._manifest["tables"].get(name)) is None:
             if name not in SCHEMAS or self.data_set is None and not self._has_plain(name):
                 raise KeyError(f"no table {name!r} has been published in {self.root}")
-            return narrow(read_files(self.spark, [table_path(self.root, name)], "parquet", SCHEMAS[name]))
-        rows = narrow(read_files(self.spark, self.paths(name), entry["format"], StructType.fromJson(entry["schema"])))
-        if versioning := entry.get("versioning"):
-            rows = Versioning(**versioning).newest(rows) if len(entry["folders"]) > 1 else rows
-            rows = rows.where("NOT _deleted").drop("_version", "_deleted")
-        return self._one_data_set(rows)
+            return read_files(self.spark, [table_path(self.root, name)], "parquet", SCHEMAS[name])
+        if layout := self.layout(name):
+            return self._one_data_set(self.read_partitions(name).drop(layout.column))
+        schema = StructType.fromJson(entry["schema"])
+        return self._one_data_set(read_files(self.spark, self.paths(name), entry["format"], schema))
+
+    def read_partitions(self, name: str, values: Sequence[str | None] | None = None) -> DataFrame:
+        """Some or all partitions of a table with a layout, with its column. A filter on that skips folders."""
+        entry, paths = self._manifest["tables"][name], self.paths(name)
+        if values is not None:
+            wanted = self.layout(name).folder_names(values)
+            paths = [path for path in paths if basename(path) in wanted]
+        schema = StructType.fromJson(entry["schema"])
+        return read_files(self.spark, paths, entry["format"], schema, base=files.join(self.root, name))
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""
@@ -148,7 +161,7 @@ class Store:
         """Write the tables, then make all of them and the marks current in one step."""
         outputs = {name: rows if isinstance(rows, Output) else Output(rows) for name, rows in tables.items()}
         version = self.version + 1
-        attempt = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+        attempt = f"version={version:06d}-{uuid.uuid4().hex[:12]}"
         entries = side_by_side(self.spark, lambda name: self._write(name, outputs[name], attempt), outputs)
         manifest = {
             "base": self._base and f"{files.qualified(self.spark, self._base.root)}#{self._base.data_set}",
@@ -159,7 +172,7 @@ class Store:
         files.create_text(self.spark, self._manifest_folder, _manifest_name(version), json.dumps(manifest))
         self.version, self._manifest = version, manifest
         current = (folder for entry in manifest["tables"].values() for folder in entry["folders"])
-        own = [folder for folder in current if folder in self._own_folders or folder.endswith(attempt)]
+        own = [folder for folder in current if folder in self._own_folders or attempt in folder]
         self._own_folders |= dict.fromkeys(own, version)
 
     def drop_own_leftovers(self, grace: int = 0) -> None:
@@ -172,12 +185,14 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Folders of replaced versions and stopped jobs, for the owner's retention policy to remove."""
-        return [
-            files.join(self.root, name, attempt)
-            for name, entry in self._manifest["tables"].items()
-            for attempt in files.list_names(self.spark, files.join(self.root, name))
-            if f"{name}/{attempt}" not in entry["folders"]
-        ]
+        current = {folder for entry in self._manifest["tables"].values() for folder in entry["folders"]}
+        in_use = {*self._manifest["tables"], *map(dirname, current)}
+        found = {f"{folder}/{name}" for folder in in_use for name in self._folders_in(folder)}
+        return [files.join(self.root, folder) for folder in sorted(found - current - in_use)]
+
+    def _folders_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, files.join(self.root, folder))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def _has_plain(self, name: str) -> bool:
         return name in SCHEMAS and files.exists(self.spark, table_path(self.root, name))
@@ -197,21 +212,29 @@ class Store:
         return table.where(F.col("folder") == (self.data_set or TOP_FOLDER)).drop("folder")
 
     def _write(self, name: str, output: Output, attempt: str) -> dict:
-        rows, folder, inherited, folders = output.rows, f"{name}/{attempt}", [], []
-        if output.append and name in self._manifest["tables"]:
-            entry = self._manifest["tables"][name]
-            inherited, folders = entry["inherited"], entry["folders"]
+        rows, layout, folder, inherited, kept = output.rows, output.layout, f"{name}/{attempt}", [], []
+        entry = self._manifest["tables"].get(name)
+        if output.replacing is not None:
+            if layout != self.layout(name):
+                raise ValueError(f"partitions of {name!r} can be replaced only in the layout that it has")
+            replaced = layout.folder_names(output.replacing)
+            kept = [partition for partition in entry["folders"] if basename(partition) not in replaced]
+        elif output.append and entry and not self.layout(name):
+            inherited, kept = entry["inherited"], entry["folders"]
         elif output.append and self.has(name):
             rows = self.read(name).unionByName(rows, allowMissingColumns=True)
         elif output.append and (holder := self._holder(name))._has_plain(name):
             inherited = [files.qualified(self.spark, table_path(holder.root, name))]
-        write_files(rows, files.join(self.root, folder), output.file_format, output.partition_by, output.searched_by)
+        write_files(rows, files.join(self.root, folder), output.file_format, [layout.column] if layout else [])
+        written = [f"{folder}/{partition}" for partition in self._folders_in(folder)] if layout else [folder]
+        if strays := set(map(basename, written)) & set(map(basename, kept)):
+            raise ValueError(f"rows for {name!r} fall into {min(strays)}, which they were not to replace")
         return {
             "format": output.file_format,
             "schema": rows.schema.jsonValue(),
-            "versioning": output.versioning and asdict(output.versioning),
+            "layout": layout and asdict(layout),
             "inherited": inherited,
-            "folders": [*folders[: len(folders) - output.in_place_of_last], folder],
+            "folders": [*kept, *written],
         }
 
 

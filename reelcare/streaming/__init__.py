@@ -3,4 +3,7 @@
 Rows may arrive late by any amount, so no job sets a watermark. Each job works off what has arrived
 and stops; run it again with the same ``output`` to go on, or give ``every`` (such as ``"1 minute"``)
 to keep it running. ``files_per_batch`` limits the size of a micro-batch.
+
+Running totals are Spark's own keyed state or the stored rows themselves. A micro-batch appends to a table or
+rewrites the Parquet partitions that hold its keys, so batches whose keys lie everywhere should be few and large.
 """

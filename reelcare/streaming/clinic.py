@@ -8,17 +8,20 @@ from reelcare.clinic.revenue import completion_month, salary, takings
 from reelcare.clinic.rules import IS_LIVE, PROCEDURES, status_once_served
 from reelcare.functions.parsing import parse_id
 from reelcare.functions.text import tidy
-from reelcare.operators.joins import join_derived, near_values
-from reelcare.operators.numbering import first_per_group
+from reelcare.operators.joins import near_values
 from reelcare.plans.scratch import materialize
-from reelcare.sources.schemas import SCHEMAS
+from reelcare.sources.partitions import KeyedTable
 from reelcare.sources.store import Output, Store
 from reelcare.sources.tables import read_table, read_tables, stream_table
 from reelcare.streaming.runner import run_stream
-from reelcare.streaming.tables import KeyedTable, Log
 
 # A procedure fulfils a booking if it is completed from the booked start until this long after it.
 SERVED_IN_TIME = "completion_date BETWEEN appointment_datetime AND appointment_datetime + INTERVAL 24 HOURS"
+# Tables with a row for every appointment start with this many buckets, as a batch concerns only recent ones.
+HISTORY_BUCKETS = 64
+
+_LINK = "appointment_id bigint, employee_id bigint"
+_WORK = "procedure_id bigint, completion_date timestamp_ntz"
 
 
 def stream_booking_admission(
@@ -34,9 +37,9 @@ def stream_booking_admission(
     revised. A redelivered request gets the decision that it already has.
     """
     store = Store(spark, output)
-    schema = "seq bigint, employee_id bigint, slot timestamp_ntz, outcome string, live boolean"
-    decisions = KeyedTable(store, "booking_decisions", ["seq"], schema, searched_by="slot")
-    slot = ["employee_id", "slot"]
+    slot, claim = ["employee_id", "slot"], "seq bigint, employee_id bigint, slot timestamp_ntz"
+    decisions = KeyedTable(store, "booking_decisions", ["seq"], f"{claim}, outcome string")
+    holders = KeyedTable(store, "slot_holders", slot, claim, together="date(slot)")
     holds_slot = "live AND outcome = 'accepted'"
 
     def step(batch: DataFrame) -> dict[str, Output]:
@@ -49,15 +52,18 @@ def stream_booking_admission(
             f"({IS_LIVE}) IS TRUE AS live",
         )
         judged = materialize(judged_alone)
-        claims = judged.where(holds_slot)
-        rivals = materialize(claims.unionByName(decisions.read(claims.select(slot)).where(holds_slot)).distinct())
-        winners = first_per_group(rivals, slot, ["seq"])
-        losers = rivals.join(winners, "seq", "left_anti").withColumn("outcome", F.lit(SLOT_TAKEN))
-        return decisions.upsert(judged.where(f"NOT ({holds_slot})").unionByName(winners).unionByName(losers))
+        claims = judged.where(holds_slot).select("seq", *slot)
+        rivals = materialize(claims.unionByName(holders.rows_of(claims)).distinct())
+        winners = rivals.groupBy(slot).agg(F.min("seq").alias("seq")).selectExpr("seq", "'accepted' AS outcome")
+        settled = materialize(rivals.join(winners, "seq", "left").fillna({"outcome": SLOT_TAKEN}))
+        return {
+            **holders.upsert(settled.where("outcome = 'accepted'")),
+            **decisions.upsert(judged.where(f"NOT ({holds_slot})").drop("live").unionByName(settled)),
+        }
 
     posts = stream_table(spark, data_dir, "form_posts", files_per_batch)
     run_stream(decisions.name, posts.where("form = 'appointment_save' AND appointment_id IS NULL"), store, step, every)
-    return decisions.read().drop("live")
+    return decisions.read()
 
 
 def stream_completion_trigger(
@@ -69,18 +75,20 @@ def stream_completion_trigger(
 ) -> DataFrame:
     """Store procedures as they are recorded and mark their appointments done, unless cancelled."""
     store = Store(spark, output)
-    recorded = Log(store, "recorded_procedures", SCHEMAS[PROCEDURES])
-    schema = f"{SCHEMAS['appointments']}, procedure_count bigint"
-    appointments = KeyedTable(store, "tracked_appointments", ["id"], schema, searched_by="id")
-    if not store.has(appointments.name):
-        starting = read_table(spark, data_dir, "appointments").selectExpr("*", "0L AS procedure_count")
-        store.commit(appointments.upsert(starting))
+    starting = read_table(spark, data_dir, "appointments").selectExpr("*", "0L AS procedure_count")
+    appointments = KeyedTable(store, "tracked_appointments", ["id"], starting, least_buckets=HISTORY_BUCKETS)
+    updates = {
+        "status": status_once_served(F.col("count").isNotNull()),
+        "procedure_count": F.expr("procedure_count + coalesce(count, 0)"),
+    }
 
     def step(batch: DataFrame) -> dict[str, Output]:
-        arrivals = materialize(batch.groupBy(F.col("appointment_id").alias("id")).count(), reader=spark)
-        served = materialize(appointments.read(arrivals.select("id")).join(arrivals, "id"))
-        updates = {"status": status_once_served(F.lit(True)), "procedure_count": F.expr("procedure_count + count")}
-        return {**recorded.add(batch), **appointments.upsert(served.withColumns(updates))}
+        arrivals = materialize(batch.groupBy(F.col("appointment_id").alias("id")).count().dropna(), reader=spark)
+
+        def serve(stored: DataFrame) -> DataFrame:
+            return stored.join(arrivals, "id", "left").withColumns(updates).drop("count")
+
+        return {"recorded_procedures": Output(batch, append=True), **appointments.rewrite(arrivals, serve)}
 
     run_stream(appointments.name, stream_table(spark, data_dir, PROCEDURES, files_per_batch), store, step, every)
     return appointments.read().select("id", "status", "procedure_count")
@@ -123,42 +131,39 @@ def stream_booking_fulfilment(
     """Match live bookings with the procedures that served them in time; an unmatched booking has nulls.
 
     Spark's outer join of two streams needs a watermark, which would drop late rows and withhold the
-    latest unmatched ones. Here both sides are stored and each batch is joined with the other side so
-    far. A booking is listed as unmatched at once, and that row is withdrawn when a match arrives.
+    latest unmatched ones. Here a booking is listed as unmatched at once, and that row is withdrawn when a match
+    arrives. A procedure that comes before its booking waits in ``waiting_procedures``.
     """
-    store = Store(spark, output)
-    link = ["appointment_id", "employee_id"]
-    link_schema = "appointment_id bigint, employee_id bigint"
-    bookings = Log(store, "seen_bookings", f"{link_schema}, appointment_datetime timestamp_ntz", link[0])
-    work = Log(store, "seen_procedures", f"{link_schema}, procedure_id bigint, completion_date timestamp_ntz", link[0])
-    schema = (
-        "appointment_id bigint, procedure_id bigint, appointment_datetime timestamp_ntz, completion_date timestamp_ntz"
-    )
-    fulfilment = KeyedTable(store, "booking_fulfilment", ["appointment_id", "procedure_id"], schema)
+    store, key, link = Store(spark, output), ["appointment_id"], ["appointment_id", "employee_id"]
+    booking, work = [*link, "appointment_datetime"], [*link, "procedure_id", "completion_date"]
+    schema = f"{_LINK}, appointment_datetime timestamp_ntz, {_WORK}"
+    fulfilment = KeyedTable(store, "booking_fulfilment", key, schema, least_buckets=HISTORY_BUCKETS)
+    waiting = KeyedTable(store, "waiting_procedures", key, f"{_LINK}, {_WORK}")
 
     def step(batch: DataFrame) -> dict[str, Output]:
         arrived = materialize(batch, reader=spark)
-        new_bookings = arrived.where("procedure_id IS NULL").select(bookings.columns)
-        new_work = arrived.where("procedure_id IS NOT NULL").select(work.columns)
-        earlier_work, earlier_bookings = work.read(new_bookings.select(link)), bookings.read(new_work.select(link))
-        of_new_bookings = new_bookings.join(earlier_work.union(new_work), link).withColumn("was_listed", F.lit(False))
-        of_old_bookings = join_derived(new_work, earlier_bookings, link).withColumn("was_listed", F.lit(True))
-        matches = materialize(of_new_bookings.unionByName(of_old_bookings).where(SERVED_IN_TIME))
-        served = matches.select("appointment_id", "was_listed").distinct()
-        listed = matches.unionByName(new_bookings.join(served, "appointment_id", "left_anti"), allowMissingColumns=True)
-        return {
-            **bookings.add(new_bookings),
-            **work.add(new_work),
-            **fulfilment.upsert(listed, deleted_keys=served.where("was_listed")),
-        }
+        new_bookings, new_work = arrived.where("procedure_id IS NULL"), arrived.where("procedure_id IS NOT NULL")
+        bookings = materialize(new_bookings.unionByName(fulfilment.rows_of(new_work)).select(booking).distinct())
+        all_work = new_work.select(work).union(waiting.rows_of(new_bookings))
+        matches = materialize(all_work.join(bookings, link).where(SERVED_IN_TIME))
+        served = matches.select(F.col("appointment_id").alias("served_id")).distinct()
+
+        def relist(stored: DataFrame) -> DataFrame:
+            is_withdrawn = F.expr("appointment_id = served_id AND procedure_id IS NULL")
+            return stored.unionByName(new_bookings).join(served, is_withdrawn, "left_anti").unionByName(matches)
+
+        def keep_waiting(stored: DataFrame) -> DataFrame:
+            return stored.union(new_work.select(work)).join(bookings, key, "left_anti")
+
+        return {**fulfilment.rewrite(arrived, relist), **waiting.rewrite(arrived, keep_waiting)}
 
     booked = stream_table(spark, data_dir, "appointments", files_per_batch)
     booked = booked.where(f"{IS_LIVE} AND appointment_datetime IS NOT NULL").withColumnRenamed("id", "appointment_id")
     recorded = stream_table(spark, data_dir, PROCEDURES, files_per_batch)
     recorded = recorded.dropna(subset=[*link, "completion_date"]).withColumnRenamed("id", "procedure_id")
-    both = booked.select(bookings.columns).unionByName(recorded.select(work.columns), allowMissingColumns=True)
+    both = booked.select(booking).unionByName(recorded.select(work), allowMissingColumns=True)
     run_stream(fulfilment.name, both, store, step, every)
-    return fulfilment.read()
+    return fulfilment.read().select("appointment_id", "procedure_id", "appointment_datetime", "completion_date")
 
 
 def _rows_concerned(requests: DataFrame, data_dir: str) -> list[DataFrame]:

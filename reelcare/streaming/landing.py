@@ -10,10 +10,10 @@ from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import RULES
 from reelcare.sources.delimited import file_headers, read_records
 from reelcare.sources.lines import FILE_KEY, LINE_COLUMNS, stream_delivery
+from reelcare.sources.partitions import KeyedTable
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.store import Output, Store
 from reelcare.streaming.runner import run_stream
-from reelcare.streaming.tables import KeyedTable, Log
 
 _FILE = "folder string, file_name string"
 _LAYOUT = LAYOUTS["ratings"]
@@ -37,32 +37,32 @@ def stream_rating_files(
     is counted as if its earliest line were the header.
     """
     stream, lines_of = stream_delivery(spark, data_dir, file_names("ratings"), files_per_batch)
-    store, line = Store(spark, output), f"{_FILE}, line_no bigint"
-    ratings = Log(store, "landed_ratings", f"{line}, {SCHEMAS['ratings']}")
-    rejects = Log(store, "rejected_rating_lines", f"{line}, line string, reason string")
-    waiting = KeyedTable(store, "waiting_rating_lines", LINE_COLUMNS[:3], f"{line}, line string", searched_by="folder")
+    store, by_file = Store(spark, output), ", ".join(FILE_KEY)
+    line = f"{_FILE}, line_no bigint, line string"
+    waiting = KeyedTable(store, "waiting_rating_lines", FILE_KEY, line, together=by_file)
     schema = (
         f"{_FILE}, header_no bigint, delimiter string, names array<string>,"
         f" accepted bigint, rejected bigint, rating_sum {EXACT_SUM}"
     )
-    receipts = KeyedTable(store, "landed_files", FILE_KEY, schema, searched_by="folder")
+    receipts = KeyedTable(store, "landed_files", FILE_KEY, schema, together=by_file)
 
     def step(batch: DataFrame) -> dict[str, Output]:
         lines = lines_of(batch)
         arrived = materialize(_first_lines(lines), reader=spark)
         opened = arrived.where("header_no <= 1")
-        known = materialize(receipts.read(arrived.select(FILE_KEY)).unionByName(opened, allowMissingColumns=True))
-        released = waiting.read(opened.select(FILE_KEY))
-        records = materialize(_judged(lines.unionByName(released), known.select(_HEADER)), reader=spark)
+        known = materialize(receipts.rows_of(arrived).unionByName(opened, allowMissingColumns=True))
+        records = _judged(lines.unionByName(waiting.rows_of(opened)), known.select(_HEADER))
+        records = materialize(records, reader=spark)
+        accepted = records.where("reason = ''").select(*FILE_KEY, "line_no", *_LAYOUT.aliases)
         early = lines.join(arrived.join(known, FILE_KEY, "left_anti"), FILE_KEY, "left_semi")
         return {
-            **ratings.add(records.where("reason = ''")),
-            **rejects.add(records.where("reason <> ''")),
-            **receipts.upsert(known.select(_HEADER).join(_counted(records, known), FILE_KEY)),
-            **waiting.upsert(early, deleted_keys=released.drop("line")),
+            "landed_ratings": Output(accepted, append=True),
+            "rejected_rating_lines": Output(records.where("reason <> ''").select(*LINE_COLUMNS, "reason"), append=True),
+            **receipts.upsert(materialize(known.select(_HEADER).join(_counted(records, known), FILE_KEY))),
+            **waiting.rewrite(arrived, lambda stored: stored.join(opened, FILE_KEY, "left_anti").unionByName(early)),
         }
 
-    run_stream(ratings.name, stream, store, step, every)
+    run_stream("landed_ratings", stream, store, step, every)
     headless = _first_lines(waiting.read())
     so_far = receipts.read().unionByName(headless, allowMissingColumns=True)
     totals = _counted(_judged(waiting.read(), headless), so_far)

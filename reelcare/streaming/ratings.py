@@ -8,10 +8,10 @@ from reelcare.functions.times import unix_between, utc_date
 from reelcare.operators.numbering import first_per_group
 from reelcare.plans.scratch import materialize
 from reelcare.ratings.rules import ON_SCALE, by_genre, with_movie
+from reelcare.sources.partitions import KeyedTable
 from reelcare.sources.store import Output, Store
 from reelcare.sources.tables import read_table, stream_table
 from reelcare.streaming.runner import run_stream
-from reelcare.streaming.tables import KeyedTable
 
 
 def stream_movie_averages(
@@ -54,15 +54,16 @@ def stream_current_ratings(
 ) -> DataFrame:
     """Keep each user's newest rating of each movie. An older rating that arrives later changes nothing.
 
-    The stored table picks each pair's newest rating itself, so a batch needs no state and reads nothing.
+    The stored rows compete with those of a batch, so the stream needs no state of its own.
     """
     store = Store(spark, output)
-    key, age = ["user_id", "movie_id"], ["timestamp", "rating_id"]
+    key, newest_first = ["user_id", "movie_id"], [F.desc("timestamp"), F.desc("rating_id")]
     schema = "user_id bigint, movie_id bigint, rating_id bigint, rating double, timestamp bigint"
-    current = KeyedTable(store, "current_ratings", key, schema, newest_by=age)
+    current = KeyedTable(store, "current_ratings", key, schema, together="user_id")
 
     def step(batch: DataFrame) -> dict[str, Output]:
-        return current.upsert(first_per_group(batch, key, [F.desc(column) for column in age]))
+        arrived = materialize(batch, reader=spark)
+        return current.rewrite(arrived, lambda stored: first_per_group(stored.unionByName(arrived), key, newest_first))
 
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch).dropna(subset=key)
     run_stream(current.name, ratings.withColumnRenamed("id", "rating_id"), store, step, every)
@@ -83,15 +84,19 @@ def stream_daily_genre_activity(
     store = Store(spark, output)
     key = ["genre", "rating_date"]
     schema = f"genre string, rating_date date, rating_count bigint, rating_sum {EXACT_SUM}, avg_rating double"
-    activity = KeyedTable(store, "daily_genre_activity", key, schema, searched_by="rating_date")
+    activity = KeyedTable(store, "daily_genre_activity", key, schema, together="rating_date")
     sums = [F.sum(name).alias(name) for name in ("rating_count", "rating_sum")]
 
     def step(batch: DataFrame) -> dict[str, Output]:
         per_movie = batch.groupBy("movie_id", "rating_date").agg(*sums)
         per_genre = by_genre(per_movie, read_table(spark, data_dir, "movies")).groupBy(key).agg(*sums)
         added = materialize(per_genre, reader=spark)
-        totals = added.unionByName(activity.read(added.select(key)).drop("avg_rating")).groupBy(key).agg(*sums)
-        return activity.upsert(totals.withColumn("avg_rating", F.expr("double(rating_sum / rating_count)")))
+
+        def add_to(stored: DataFrame) -> DataFrame:
+            totals = added.unionByName(stored.drop("avg_rating")).groupBy(key).agg(*sums)
+            return totals.withColumn("avg_rating", F.expr("double(rating_sum / rating_count)"))
+
+        return activity.rewrite(added, add_to)
 
     given_at = F.col("timestamp")
     ratings = stream_table(spark, data_dir, "ratings", files_per_batch).where(F.expr(ON_SCALE) & unix_between(given_at))

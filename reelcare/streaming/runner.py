@@ -9,8 +9,8 @@ from reelcare.sources import files
 from reelcare.sources.store import Output, Store
 
 BatchStep = Callable[[DataFrame], Mapping[str, Output]]
-# Segments that a running stream has merged stay for this many batches, since readers may still be on them.
-READER_GRACE_BATCHES = 32
+# Partitions that a running stream has replaced stay for this many batches, since readers may still be on them.
+READER_GRACE_BATCHES = 4
 
 
 def run_stream(

@@ -15,12 +15,13 @@ from pyspark.errors import StreamingQueryException
 from reelcare.catalog import equivalent_sql
 from reelcare.sources import files
 from reelcare.sources.store import Store
-from reelcare.streaming import clinic, landing, ratings, tables
+from reelcare.streaming import clinic, landing, ratings
 from tests.support import (
     arrow_table,
     assert_same_rows,
     counting_rows,
     frame,
+    rows_in_files,
     run_sql,
     stopping_before_publish,
     write_tables,
@@ -79,6 +80,7 @@ def test_rows_arrive_in_any_order_between_stops(spark, messy, messy_dir, tmp_pat
     expected = run_sql(equivalent_sql(job), messy_dir)
     assert_same_rows(job(spark, data_dir, output, files_per_batch=1), expected)
     assert_same_rows(Store(spark, output).read(stored).select(expected.column_names), expected)
+    assert rows_in_files(Store(spark, output).paths(stored)) == len(expected)
 
 
 def test_text_files_that_land_are_each_loaded_once(spark, messy, messy_dir, tmp_path, output):
@@ -113,9 +115,11 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, output, j
     for part, keys in enumerate([history, [40_000]]):
         land(data_dir, "appointments", part, [(key, 1, 1, 1, noon, "planned") for key in keys])
         land(data_dir, "procedures_completed", part, [(key, key // 2, 1, 1, 1, noon) for key in keys])
+        stored = rows_in_files([output])
         with counting_rows(spark) as rows:
             job(spark, str(data_dir), output)
     assert 0 < rows["read"] < 4_000
+    assert 0 < rows_in_files([output]) - stored < 4_000
 
 
 def test_a_stream_reads_a_store_and_the_files_arriving_in_its_base(spark, tmp_path, output):
@@ -145,29 +149,9 @@ def test_a_stream_can_be_kept_running(spark, messy_dir, output):
     assert_same_rows(running.result(), run_sql(equivalent_sql(job), messy_dir))
 
 
-def test_a_log_keeps_repeated_rows_when_segments_are_merged(spark, monkeypatch, output):
-    monkeypatch.setattr(tables, "MAX_SEGMENTS", 2)
-    store = Store(spark, output)
-    log = tables.Log(store, "t", "id bigint")
-    for _ in range(5):
-        store.commit(log.add(spark.range(1)))
-    assert_same_rows(log.read(), [(0,)] * 5)
-    assert len(store.paths("t")) <= 2
-    store.drop_own_leftovers()
-    assert store.superseded() == [] and log.read().count() == 5
-
-
-@pytest.mark.parametrize("bulk", [0, 20_000])
-def test_a_keyed_table_keeps_its_rows_when_segments_are_merged(spark, monkeypatch, output, bulk):
-    monkeypatch.setattr(tables, "MAX_SEGMENTS", 3)
-    store, expected = Store(spark, output), dict.fromkeys(range(bulk), -1)
-    table = tables.KeyedTable(store, "t", ["key"], "key int, value int")
-    store.commit(table.upsert(frame("key int, value int", expected.items())))
-    (first_segment,) = store.paths("t")
-    for step in range(6):
-        changes = {step: step, (step - 1) % 4 + 10: step, None: step}
-        store.commit(table.upsert(frame("key int, value int", changes.items()), frame("key int", [(step - 2,)])))
-        expected = {key: value for key, value in (expected | changes).items() if key != step - 2}
-        assert_same_rows(table.read(), expected.items())
-        assert len(store.paths("t")) <= 3
-    assert (first_segment in store.paths("t")) == bool(bulk)
+def test_a_run_of_many_batches_leaves_one_copy_of_its_table(spark, tmp_path, output):
+    for part in range(4):
+        land(tmp_path / "data", "ratings", part, [(10 * part + user, user, 1, 4.0, part) for user in range(10)])
+    current = ratings.stream_current_ratings(spark, str(tmp_path / "data"), output, files_per_batch=1)
+    assert_same_rows(current, [(user, 1, 30 + user, 4.0, 3) for user in range(10)])
+    assert Store(spark, output).version == 4 and rows_in_files([output]) == 10

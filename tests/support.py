@@ -73,6 +73,11 @@ def delivered_csv(store: Store, name: str) -> list[dict]:
     return [record for text in texts for record in csv.DictReader(text)]
 
 
+def rows_in_files(folders: Iterable[str | Path]) -> int:
+    """The number of rows in all Parquet files below these folders."""
+    return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def stopping_before_publish() -> Iterator[None]:
     """Expect the job in the block to stop when its files are written but not yet current."""
