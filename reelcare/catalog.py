@@ -18,6 +18,7 @@ JOB_MODULES = (
     "reelcare.clinic.queries",
     "reelcare.clinic.jobs",
     "reelcare.clinic.change_jobs",
+    "reelcare.clinic.monthly_table",
     "reelcare.clinic.replay.job",
     "reelcare.streaming.ratings",
     "reelcare.streaming.landing",

@@ -1,58 +1,63 @@
 """Jobs that apply one kind of submitted form to the clinic's tables.
 
 Each takes the posts that the store at ``output`` has not seen, and publishes the changed tables
-together with the quarantined posts. Jobs that share an ``output`` build on each other.
+together with the quarantined posts. Jobs that share an ``output`` build on each other. The first change
+of a table lays it out in buckets of ids; later ones rewrite only the buckets that they touch.
+
+An insert gets the id after the largest stored one, which may be that of a deleted row. With ``fresh_ids``
+it gets the id after the largest that the table has ever held.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.clinic import forms
 from reelcare.clinic.decisions import last_update_wins, settle_bookings, settle_new_ids
-from reelcare.clinic.integrity import mark_served
+from reelcare.clinic.records import Records, served_appointments
 from reelcare.clinic.rules import DISMISSED, PROCEDURES
-from reelcare.operators.changes import (
-    clear_links,
-    delete_rows,
-    match_requests,
-    rekey_rows,
-    restrict_deletes,
-    save_rows,
-    update_rows,
-)
-from reelcare.operators.joins import stack
+from reelcare.operators.changes import clear_links, match_requests, rekey_rows, restrict_deletes, update_rows
+from reelcare.operators.joins import having_parent, stack
 from reelcare.sources.posts import PostBatch, posts_of
 
 
-def save_employee_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def save_employee_posts(
+    spark: SparkSession, data_dir: str, output: str | None = None, fresh_ids: bool = False
+) -> DataFrame:
     """Merge valid staff forms into the employees; returns every employee and how they changed."""
     batch = PostBatch(spark, data_dir, output, "employee_save")
-    employees, lookups = batch.store.read_all("employees", "clinic_lookups")
-    decision = last_update_wins(forms.check_employee_posts(batch.posts, employees, lookups))
-    merged = save_rows(employees, decision.accepted)
-    batch.commit({"employees": merged.drop("change")}, decision.rejected)
-    return merged
+    employees, known = Records(batch.store, "employees"), batch.store.read_all("employees", "clinic_lookups")
+    decision = last_update_wins(forms.check_employee_posts(batch.posts, *known))
+    saved = employees.numbered(decision.accepted, fresh_ids)
+    batch.commit(employees.upsert(saved), decision.rejected)
+    return employees.with_changes(saved)
 
 
-def save_appointment_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def save_appointment_posts(
+    spark: SparkSession, data_dir: str, output: str | None = None, fresh_ids: bool = False
+) -> DataFrame:
     """Merge valid bookings into the appointments without giving a doctor's slot away twice."""
     batch = PostBatch(spark, data_dir, output, "appointment_save")
-    appointments, *parents = batch.store.read_all("appointments", "employees", "patients", "services")
-    decision = settle_bookings(forms.check_appointment_posts(batch.posts, appointments, *parents))
-    merged = save_rows(appointments, decision.accepted)
-    batch.commit({"appointments": merged.drop("change")}, decision.rejected)
-    return merged
+    appointments = Records(batch.store, "appointments")
+    known = batch.store.read_all("appointments", "employees", "patients", "services")
+    decision = settle_bookings(forms.check_appointment_posts(batch.posts, *known))
+    saved = appointments.numbered(decision.accepted, fresh_ids)
+    batch.commit(appointments.upsert(saved), decision.rejected)
+    return appointments.with_changes(saved)
 
 
-def save_procedure_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def save_procedure_posts(
+    spark: SparkSession, data_dir: str, output: str | None = None, fresh_ids: bool = False
+) -> DataFrame:
     """Merge valid procedure forms into their table, and mark the appointments of the new ones done."""
     batch = PostBatch(spark, data_dir, output, "procedure_save")
-    store = batch.store
-    procedures, appointments, *parents = store.read_all(PROCEDURES, "appointments", "employees", "patients", "services")
-    decision = last_update_wins(forms.check_procedure_posts(batch.posts, procedures, appointments, *parents))
-    merged = save_rows(procedures, decision.accepted)
-    served = mark_served(appointments, decision.accepted.where("id IS NULL"))
-    batch.commit({PROCEDURES: merged.drop("change"), "appointments": served.drop("changed")}, decision.rejected)
+    store, procedures = batch.store, Records(batch.store, PROCEDURES)
+    known = store.read_all(PROCEDURES, "appointments", "employees", "patients", "services")
+    decision = last_update_wins(forms.check_procedure_posts(batch.posts, *known))
+    saved = procedures.numbered(decision.accepted, fresh_ids)
+    batch.commit({**procedures.upsert(saved), **served_appointments(store, saved)}, decision.rejected)
+    merged = procedures.with_changes(saved)
     statuses = store.read("appointments").selectExpr("id AS appointment_id", "status AS appointment_status")
     return merged.join(statuses, "appointment_id", "left").select(*merged.columns, "appointment_status")
 
@@ -60,39 +65,35 @@ def save_procedure_posts(spark: SparkSession, data_dir: str, output: str | None
 def dismiss_employees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dismiss staff by setting status and date together. They and all their history stay."""
     batch = PostBatch(spark, data_dir, output, "employee_dismiss")
-    employees = batch.store.read("employees")
-    decision = last_update_wins(forms.check_dismissal_posts(batch.posts, employees))
-    updates = decision.accepted.select(
-        "id", F.lit(DISMISSED).alias("status"), "dismissal_date", F.col("seq").alias("applied_seq")
-    )
-    updated = update_rows(employees, updates)
-    batch.commit({"employees": updated.drop("applied_seq")}, decision.rejected)
-    return updated.select(*updates.columns)
+    employees = Records(batch.store, "employees")
+    decision = last_update_wins(forms.check_dismissal_posts(batch.posts, employees.read()))
+    updates = decision.accepted.select("id", F.lit(DISMISSED).alias("status"), "dismissal_date")
+    batch.commit(employees.rewrite(updates, partial(update_rows, updates=updates)), decision.rejected)
+    applied = decision.accepted.selectExpr("id", "seq AS applied_seq")
+    return employees.read().select(updates.columns).join(applied, "id", "left")
 
 
 def delete_procedures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the procedures that their own doctor asks to delete; returns those that remain."""
     batch = PostBatch(spark, data_dir, output, "procedure_delete")
-    procedures = batch.store.read(PROCEDURES)
-    matched = match_requests(procedures, forms.delete_posts(batch.posts, "procedure"), owner=["employee_id"])
-    batch.commit({PROCEDURES: delete_rows(procedures, matched.keys)}, matched.rejected)
-    return batch.store.read(PROCEDURES)
+    procedures = Records(batch.store, PROCEDURES)
+    keys, unmatched = match_requests(procedures.read(), forms.delete_posts(batch.posts, "procedure"), ["employee_id"])
+    batch.commit(procedures.delete(keys), unmatched, marks=procedures.marks_after(keys))
+    return procedures.read()
 
 
 def delete_appointments_set_null(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the appointments that their own doctor asks to delete. Their procedures stay, unlinked."""
     batch = PostBatch(spark, data_dir, output, "appointment_delete")
-    store = batch.store
-    appointments, procedures = store.read_all("appointments", PROCEDURES)
-    matched = match_requests(appointments, forms.delete_posts(batch.posts, "appointment"), owner=["employee_id"])
-    remaining = {
-        "appointments": delete_rows(appointments, matched.keys),
-        PROCEDURES: clear_links(procedures, matched.keys, "appointment_id"),
-    }
-    batch.commit(remaining, matched.rejected)
+    appointments, procedures = Records(batch.store, "appointments"), Records(batch.store, PROCEDURES)
+    requests = forms.delete_posts(batch.posts, "appointment")
+    keys, unmatched = match_requests(appointments.read(), requests, owner=["employee_id"])
+    linked = having_parent(procedures.read(), "appointment_id", keys)
+    unlinked = procedures.rewrite(linked, partial(clear_links, keys=keys, column="appointment_id"))
+    batch.commit({**appointments.delete(keys), **unlinked}, unmatched, marks=appointments.marks_after(keys))
     links = {
-        "appointments": store.read("appointments").selectExpr("id", "id AS appointment_id"),
-        PROCEDURES: store.read(PROCEDURES).select("id", "appointment_id"),
+        "appointments": appointments.read().selectExpr("id", "id AS appointment_id"),
+        PROCEDURES: procedures.read().select("id", "appointment_id"),
     }
     return stack(links, "table_name")
 
@@ -100,21 +101,24 @@ def delete_appointments_set_null(spark: SparkSession, data_dir: str, output: str
 def delete_employees_restrict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete doctors on request unless they have appointments or procedures; returns each outcome."""
     batch = PostBatch(spark, data_dir, output, "employee_delete")
-    employees, appointments, procedures = batch.store.read_all("employees", "appointments", PROCEDURES)
+    employees = Records(batch.store, "employees")
     requests = posts_of(batch.posts, "employee_delete", ["employee_id AS id"])
-    work = {"appointment_count": appointments, "procedure_count": procedures}
-    verdict = restrict_deletes(employees, requests, work, "employee_id")
-    batch.commit({"employees": delete_rows(employees, verdict.keys)}, verdict.rejected)
+    work = {"appointment_count": batch.store.read("appointments"), "procedure_count": batch.store.read(PROCEDURES)}
+    verdict = restrict_deletes(employees.read(), requests, work, "employee_id")
+    batch.commit(employees.delete(verdict.keys), verdict.rejected, marks=employees.marks_after(verdict.keys))
     return verdict.outcomes.withColumnRenamed("id", "employee_id")
 
 
 def rekey_employees_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Change doctors' ids, also in their appointments and procedures; returns each row's doctor afterwards."""
     batch = PostBatch(spark, data_dir, output, "employee_rekey")
-    employees, appointments, procedures = batch.store.read_all("employees", "appointments", PROCEDURES)
-    decision = settle_new_ids(forms.check_rekey_posts(batch.posts, employees))
-    doctors = employees.withColumn("employee_id", F.col("id"))
-    before = {"employees": doctors, "appointments": appointments, PROCEDURES: procedures}
-    after = {name: rekey_rows(rows, decision.accepted, "employee_id") for name, rows in before.items()}
-    batch.commit({**after, "employees": rekey_rows(employees, decision.accepted)}, decision.rejected)
-    return stack({name: rows.select("id", "employee_id") for name, rows in after.items()}, "table_name")
+    employees, *visits = (Records(batch.store, name) for name in ("employees", "appointments", PROCEDURES))
+    moves, refused = settle_new_ids(forms.check_rekey_posts(batch.posts, employees.read()))
+    renamed = rekey_rows(employees.read().selectExpr("id", "id AS employee_id"), moves, "employee_id")
+    changed = employees.rewrite(moves.select("id").union(moves.select("new_id")), partial(rekey_rows, mapping=moves))
+    for table in visits:
+        of_moved = having_parent(table.read(), "employee_id", moves)
+        changed |= table.rewrite(of_moved, partial(rekey_rows, mapping=moves, column="employee_id"))
+    batch.commit(changed, refused, marks=employees.marks_after(moves))
+    doctors = {table.name: table.read().select("id", "employee_id") for table in visits}
+    return stack({"employees": renamed, **doctors}, "table_name")

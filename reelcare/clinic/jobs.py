@@ -9,7 +9,6 @@ from reelcare.clinic import closing, listings, people, revenue
 from reelcare.clinic.cleaning import CLEANED_TABLES, changed_cells, clean_records
 from reelcare.clinic.integrity import enforce_all, mark_served
 from reelcare.clinic.rules import PROCEDURES, RULES, split_lookups
-from reelcare.functions.money import total
 from reelcare.operators.changes import delete_rows, rekey_rows
 from reelcare.operators.constraints import REJECTED_ROWS, quarantine
 from reelcare.operators.joins import stack
@@ -119,24 +118,3 @@ def export_appointments(spark: SparkSession, data_dir: str, output: str | None =
     store = Store(spark, output)
     store.commit({f"appointments_{kind}": Output(appointments, kind) for kind in TABLE_FORMATS})
     return stack({kind: store.read(f"appointments_{kind}") for kind in TABLE_FORMATS}, "file_format")
-
-
-def publish_procedures_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Republish the procedures with a folder per month and files sorted by doctor and time.
-
-    A search by date then skips folders, and a search by doctor skips row groups. Range partitioning
-    spreads a busy month or doctor over many files. Returns each folder's figures as read back.
-    """
-    procedures = read_table(spark, data_dir, PROCEDURES).select("*", revenue.completion_month())
-    laid_out = procedures.orderBy("month", "employee_id", "completion_date", "id")
-    store = Store(spark, output)
-    store.commit({"procedures_by_month": Output(laid_out, partition_by=("month",))})
-    return (
-        store.read("procedures_by_month")
-        .groupBy("month")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("employee_id").alias("doctor_count"),
-            total("actual_price").alias("revenue"),
-        )
-    )

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from reelcare.clinic import change_jobs, cleaning, jobs, queries, revenue
+from reelcare.clinic import change_jobs, cleaning, jobs, monthly_table, queries, revenue
 from reelcare.clinic.rules import LOOKUP_KINDS, PROCEDURES, RULES
 from reelcare.operators.constraints import audit
 from reelcare.sources.store import Store
@@ -110,15 +110,17 @@ def test_payroll_takes_whole_days_and_rounds_once():
 
 
 def test_procedures_are_laid_out_by_month_doctor_and_time_and_fully_refreshed(spark, messy_dir, tmp_path, output):
-    months = tuples(jobs.publish_procedures_by_month(spark, messy_dir, output), "month")
-    (folder,) = map(Path, Store(spark, output).paths("procedures_by_month"))
+    publish = monthly_table.publish_procedures_by_month
+    months = tuples(publish(spark, messy_dir, output), "month")
+    (folder,) = {Path(month).parent for month in Store(spark, output).paths(PROCEDURES)}
     assert len(list(folder.glob("month=*"))) == len(months)
     for file in folder.glob("*/*.parquet"):
         rows = pq.read_table(file, columns=["employee_id", "completion_date"], partitioning=None)
         assert rows == rows.sort_by([(name, "ascending") for name in rows.column_names], null_placement="at_start")
 
     smaller = write_tables(tmp_path / "smaller", **{PROCEDURES: [{"id": 1, "completion_date": datetime(2031, 5, 6)}]})
-    assert tuples(jobs.publish_procedures_by_month(spark, smaller, output)) == [(date(2031, 5, 1), 1, 0, 0)]
+    assert tuples(publish(spark, smaller, output)) == [(date(2031, 5, 1), 1, 0, 0)]
+    assert Store(spark, output).superseded() == [str(folder)]
 
 
 def test_a_month_is_closed_only_if_the_written_reports_add_up(spark, messy_dir, output):
