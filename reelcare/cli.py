@@ -15,6 +15,7 @@ from reelcare.plans.scratch import scratch_scope
 from reelcare.session import build_session
 from reelcare.sources import files
 from reelcare.sources.formats import TABLE_FORMATS, write_files
+from reelcare.sources.store import Store
 
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 PREVIEW_ROWS = 20
@@ -40,6 +41,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES
     """Run the job that the arguments name and return the exit status."""
     options = vars(build_parser(modules).parse_args(argv))
     job, save_to, file_format = (options.pop(name) for name in ("job", "save_to", "format"))
+    list_superseded = options.pop("list_superseded", False)
     spark = build_session()
     try:
         files.require_folder(spark, options["data_dir"].partition("#")[0])
@@ -49,6 +51,8 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES
                 result.show(PREVIEW_ROWS, truncate=False)
             else:
                 write_files(result, save_to, file_format)
+        for folder in Store(spark, options["output"]).superseded() if list_superseded else ():
+            print(f"superseded: {folder}")
     except (OSError, ValueError, AnalysisException) as error:
         print(f"reelcare: {error}", file=sys.stderr)
         return 2
@@ -62,6 +66,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
         if parameter.name == "output":
             command.add_argument(flag, required=True, help="the store in which the job publishes its tables")
+            command.add_argument("--list-superseded", action="store_true", help="name the folders no longer in use")
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:
