@@ -1,44 +1,34 @@
-"""Interleaving sources in proportion to target weights, by proportionate-fair scheduling (Baruah et al. 1996).
+"""Interleaving sources in proportion to target weights, which are never rounded.
 
-Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and due before
-``ceil((j + 1) / w)``. Serving the earliest deadline first meets every deadline, so after any number of slots
-each source is less than one block from its exact share. The order repeats with a short period, so a document's
-slot follows from its rank in its source, and nothing passes over the whole stream in sequence.
+Tasks work out ranges of the timetable side by side with ``pfair``, and a document finds its slot there by its rank in
+its source. The timetable knows only the distinct weights. There are no more of those than the caller lists, or else
+than there are distinct sizes of sources, which is below the square root of twice the rows.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
-from heapq import heappop, heappush
-from math import ceil, floor, inf
-from typing import NamedTuple
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelcare.llm.identity import unwrapped
+from reelcare.llm.pfair import Schedule
 from reelcare.operators.joins import join_derived
-from reelcare.operators.numbering import number_rows
+from reelcare.plans.scratch import materialize
 from reelcare.plans.sizing import shuffle_width
 
-# Weights are rounded to whole slots of about this many. Percents, thirds, sevenths and ninths stay exact.
-PERIOD = 25_200
 BUCKETS_PER_PARTITION = 8
+# No task of the timetable gets fewer slots than this, and none holds more at once.
+RANGE_SLOTS = 1 << 16
+_TIMETABLE = ["slot", "lane", "member", "block", "release", "deadline"]
 
 Weights = Mapping[str | None, float]
 
 
-class _Lane(NamedTuple):
-    """After how many documents a lane has been read once, how many it may supply, and its slots in a period."""
-
-    size: int
-    limit: int | float
-    share: int
-
-
 def mix_sources(
     docs: DataFrame,
     weights: Weights | None = None,
@@ -51,183 +41,105 @@ def mix_sources(
     """A training stream that holds every document at least once and, in every prefix, each ``source`` by its weight.
 
     Adds the source's ``weight``, the ``epoch`` of this use of the document, its block's ``release``, ``deadline``
-    and ``slot``, and its ``position`` in the stream. A block is ``block_size`` documents, shuffled by a hash of
-    their ids. The stream ends with the block in which the last source has been read once. Sources start again as
-    often as their weights need, so the positions have no gaps.
+    and ``slot``, and its ``position`` in the stream. A block is ``block_size`` documents of one source, shuffled by a
+    hash of their ids. Every source, however light, is always less than one block from its share. The stream ends with
+    the block in which the last source has been read once. Sources start again as often as their weights need, so the
+    positions have no gaps. A source smaller than a block repeats within it, so a long tail wants ``block_size=1``.
 
     With ``max_epochs``, weights that would need more are first lowered to what it allows, and the renormalised
-    weights are scheduled and reported. A source's last block may then be short, and where the limit leaves no room
-    for rounding its weight, as 1 does, its last slots may be empty: at most one for each period of the stream.
+    weights are scheduled and reported. A source's last blocks may then be short or empty.
 
     Without ``weights``, a source of ``n`` rows weighs ``n ** smoothing``. With them, sources that they omit or give
-    no weight are left out. Sources too light for one slot of a period share the blocks of one lane, which their
-    documents fill in the order of their own deadlines: the number of the use over the source's exact weight. Null is
-    a source like any other. Every row is a document, whatever its text, and rows with equal or null ids take
-    neighbouring places in any order.
+    no weight are left out. Of equal deadlines the lighter source's is served first. Null is a source like any other.
+    Every row is a document, whatever its text. A hash of all columns orders rows with equal or null ids, so only rows
+    that agree in everything can change places.
     """
     valid_weights = all(0 <= weight < float("inf") for weight in (weights or {}).values())
     if block_size < 1 or (max_epochs is not None and max_epochs < 1) or not valid_weights:
         raise ValueError("block_size and max_epochs must be positive, and weights finite and not negative")
-    spark, same_source = docs.sparkSession, F.col("source").eqNullSafe(F.col("name"))
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("source").cast("string").alias("source"), draw.alias("draw"))
-    weight = F.pow(F.count("*"), smoothing)
-    if weights is not None:
-        listed = [(name, float(value)) for name, value in weights.items() if value > 0]
-        rows, weight = rows.join(_lookup(spark, "name string, given double", listed), same_source), F.max("given")
-    sources = rows.groupBy("source").agg(F.count("*").alias("size"), weight.alias("weight"))
-    names, lanes, light = _lanes(sources, max_epochs)
-    if max_epochs is not None:
-        lanes = _affordable(lanes, block_size)
-    named = _lookup(spark, "lane bigint, name string", enumerate(names))
-    # As a struct, the null source joins like any other.
-    rows = _ranked(rows.select("doc", "draw", F.struct("source").alias("origin")))
-    rows = rows.withColumn("source", F.col("origin.source")).join(named, same_source, "left")
-    return _scheduled(rows.fillna({"lane": len(names)}), lanes, light, block_size)
-
-
-def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
-    """For sources that get these numbers of slots in a period, which slots: the earliest released deadline first."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, lane) for lane in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane = heappop(waiting)
-            heappush(released, (-(-(len(slots[lane]) + 1) * period // shares[lane]), lane))
-        _, lane = heappop(released)
-        slots[lane].append(slot)
-        heappush(waiting, (len(slots[lane]) * period // shares[lane], lane))
-    return slots
-
-
-def _lanes(sources: DataFrame, max_epochs: int | None) -> tuple[list[str | None], list[_Lane], DataFrame | None]:
-    """The sources with a lane of their own, ``PERIOD`` at most, all lanes, and the sources that share the last one."""
-    totals = sources.agg(F.count("*"), F.sum("weight"), F.max(F.col("size") / F.col("weight")))
-    all_sources, all_weight, horizon = totals.first()
-    if not all_sources:
-        return [], [], None
-    slots = F.col("weight") / all_weight * PERIOD
-    sources = sources.withColumn("wanted", slots)
-    if max_epochs is not None:
-        sources = sources.withColumn("weight", F.least("weight", F.col("size") * max_epochs / horizon))
-    heavy = sources.withColumn("slots", slots).where("slots >= 1").collect()
-    heavy.sort(key=lambda row: (row.source is None, row.source))
-    if len(heavy) < all_sources and sources.where(slots < 1).agg(F.sum(slots)).first()[0] < 1:
-        # Rounded up to a whole slot on their own, the light sources would be repeated far beyond their weight.
-        heavy.remove(min(heavy, key=lambda row: row.slots))
-    names = [row.source for row in heavy]
-    lanes = [_Lane(row.size, row.size * (max_epochs or inf), round(row.wanted)) for row in heavy]
-    if len(heavy) == all_sources:
-        return names, lanes, None
-
-    named = _lookup(sources.sparkSession, "name string", zip(names))
-    light = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left_anti")
-    return names, [*lanes, _shared_lane(light, all_weight, max_epochs)], light
-
-
-def _shared_lane(light: DataFrame, all_weight: float, max_epochs: int | None) -> _Lane:
-    """The light sources' lane: read once when the last of them is, and used up when the first of them is."""
-
-    def due_by(time: float) -> Column:
-        # The margin keeps a use that is due at just that time from being rounded away.
-        return F.sum(F.floor(F.col("weight") * (time * (1 + 1e-14))))
-
-    epoch = F.col("size") / F.col("weight")
-    weight, shortest, longest = light.agg(F.sum("weight"), F.min(epoch), F.max(epoch)).first()
-    size, limit = light.agg(due_by(longest), due_by(shortest * max_epochs) if max_epochs else F.lit(inf)).first()
-    return _Lane(size, max(limit, size), max(round(weight / all_weight * PERIOD), 1))
-
-
-def _affordable(lanes: list[_Lane], block_size: int) -> list[_Lane]:
-    """The lanes with their shares lowered, so that none is used up before the last one has been read once."""
-    needed = [-(-lane.size // block_size) for lane in lanes]
-    allowed = [-(-lane.limit // block_size) for lane in lanes]
-    periods = max((Fraction(blocks, lane.share) for blocks, lane in zip(needed, lanes)), default=0)
-    if all(lane.share * periods <= most for lane, most in zip(lanes, allowed)):
-        return lanes
-    served = [min(lane.share * periods, most) for lane, most in zip(lanes, allowed)]
-    scale = Fraction(PERIOD, sum(served))
-    # Where no whole share fits a lane, the period grows, to twice its length at most, until the smallest such fits.
-    tight = [most for least, most in zip(needed, allowed) if ceil(least * scale) > most * scale >= 0.5]
-    if tight:
-        scale = Fraction(ceil(min(tight) * scale), min(tight))
-    return [
-        lane._replace(share=max(min(round(blocks * scale), floor(most * scale)), ceil(least * scale)))
-        for lane, blocks, least, most in zip(lanes, served, needed, allowed)
-    ]
-
-
-def _shared_uses(rows: DataFrame, light: DataFrame, uses: int) -> DataFrame:
-    """The first ``uses`` documents of the light sources by deadline, with their source's ``part`` of the lane."""
-    sources, weight = light.agg(F.count("*"), F.sum("weight")).first()
-    part = F.col("weight") / weight
-    supply = F.greatest(F.ceil(part * (uses + sources)), "size").alias("supply")
-    parts = light.select(F.struct("source").alias("origin"), "size", "weight", part.alias("part"), supply)
-    rows = (
-        join_derived(rows.drop("size"), parts, ["origin"])
-        .withColumn("epoch", F.explode(F.expr("sequence(0, (supply - 1 - rank) DIV size)")))
-        .withColumn("due", F.expr("(epoch * size + rank + 1) / weight"))
-    )
-    return number_rows(rows, ["due", "draw", "source"], "use", first=0).where(F.col("use") < uses)
-
-
-def _scheduled(rows: DataFrame, lanes: list[_Lane], light: DataFrame | None, block_size: int) -> DataFrame:
-    """Repeat each ranked row for the epochs that use it, and look its block's slot up in one period's timetable."""
-    spark, shares = rows.sparkSession, [lane.share for lane in lanes]
-    timetable, period = pfair_slots(shares), max(sum(shares), 1)
-    uses = _uses(timetable, lanes, block_size)
-    described = [(number, lane.size, lane.share, uses[number]) for number, lane in enumerate(lanes)]
-    turns = [(lane, turn, slot) for lane, slots in enumerate(timetable) for turn, slot in enumerate(slots)]
-    rows = rows.join(_lookup(spark, "lane bigint, size bigint, share bigint, uses bigint", described), "lane")
-    used = (
-        (rows if light is None else rows.where(F.col("lane") < len(lanes) - 1))
-        .withColumn("epoch", F.explode(F.expr("sequence(0, (uses - 1 - rank) DIV size)")))
-        .selectExpr("doc", "lane", "share", "epoch", "epoch * size + rank AS use", "1D AS part")
+    spark, content = docs.sparkSession, F.xxhash64(F.struct("*").cast("string"), F.lit(seed))
+    rows = docs.select(
+        F.struct("*").alias("doc"),
+        # As a struct, the null source joins like any other.
+        F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
+        F.when(F.col("doc_id").isNull(), content).otherwise(F.xxhash64("doc_id", F.lit(seed))).alias("draw"),
+        content.alias("content"),
     )
-    if light is not None:
-        shared = _shared_uses(rows.where(F.col("lane") == len(lanes) - 1), light, uses[-1])
-        used = used.unionByName(shared.select(used.columns))
-    rows = (
-        used.withColumn("block", F.expr(f"use DIV {block_size}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(_lookup(spark, "lane bigint, turn bigint, offset bigint", turns), ["lane", "turn"])
+    sources = _weighed_sources(rows, weights, smoothing, block_size, max_epochs)
+    lanes = sorted(sources.groupBy("target").agg(F.count("*"), F.max("needed")).collect())
+    # A weight counts as the decimal that it prints as, so 0.1 is a tenth.
+    schedule = Schedule([Fraction(str(target)) for target, _, _ in lanes], [members for _, members, _ in lanes])
+    horizon = max((schedule.deadline(lane, needed - 1) for lane, (_, _, needed) in enumerate(lanes)), default=0)
+    described = [(n, lane.target, schedule.weight(n), schedule.due(n, horizon) + 1) for n, lane in enumerate(lanes)]
+    described = _lookup(spark, "lane bigint, target double, weight double, most bigint", described)
+    sources = sources.join(described, "target")
+    sources = materialize(_ranked(sources.withColumn("draw", F.xxhash64("origin")), "lane", "origin", "member"))
+
+    timetable = materialize(_timetable(spark, schedule, horizon))
+    block, uses = ["lane", "member", "block"], f"least(most * {block_size}, allowed)"
+    last_needed = timetable.join(sources.selectExpr("lane", "member", "needed - 1 AS block"), block)
+    timetable = timetable.where(F.col("slot") <= F.lit(last_needed.agg(F.max("slot")).first()[0]))
+    scheduled = (
+        join_derived(_ranked(rows, "origin", "content", "rank"), sources.drop("draw"), ["origin"])
+        .withColumn("epoch", F.explode(F.expr(f"sequence(0, ({uses} - 1 - rank) DIV size)")))
+        .withColumn("use", F.expr("epoch * size + rank"))
+        .withColumn("block", F.expr(f"use DIV {block_size}"))
+        # The timetable grows with the corpus, so it is never broadcast, and a hash join spares the texts a sort.
+        .join(timetable.hint("shuffle_hash"), block)
+        .withColumn("position", F.col("slot") * block_size + F.col("use") % block_size)
     )
-    cycle_start = F.expr(f"block DIV share * {period}")
-    slot = cycle_start + F.col("offset")
-    added = {
-        "weight": F.col("part") * F.col("share") / period,
-        "epoch": F.col("epoch"),
-        "release": cycle_start + F.expr(f"turn * {period} DIV share"),
-        "deadline": cycle_start + F.expr(f"((turn + 1) * {period} + share - 1) DIV share"),
-        "slot": slot,
-        "position": slot * block_size + F.col("use") % block_size,
-    }
-    return unwrapped(rows, added)
-
-
-def _uses(timetable: list[list[int]], lanes: list[_Lane], block_size: int) -> list[int]:
-    """How many documents each lane supplies until the last lane has been read once."""
-    period, last_slots = sum(map(len, timetable)), []
-    for slots, lane in zip(timetable, lanes):
-        cycles, turn = divmod((lane.size - 1) // block_size, len(slots))
-        last_slots.append(cycles * period + slots[turn])
-    cycles, rest = divmod(max(last_slots, default=0) + 1, max(period, 1))
-    blocks = (cycles * len(slots) + bisect_left(slots, rest) for slots in timetable)
-    return [min(served * block_size, lane.limit) for served, lane in zip(blocks, lanes)]
-
-
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Add each row's ``rank`` by ``draw`` within its ``origin``, which the draw's leading bits split evenly."""
-    bits, keys = (BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)).bit_length(), ["origin", "bucket"]
+    added = ("weight", "epoch", "release", "deadline", "slot", "position")
+    return unwrapped(scheduled, {name: F.col(name) for name in added})
+
+
+def _weighed_sources(
+    rows: DataFrame, weights: Weights | None, smoothing: float, block_size: int, max_epochs: int | None
+) -> DataFrame:
+    """Each source's ``size``, ``target`` weight, the blocks ``needed`` to read it once and the uses ``allowed``."""
+    sources = rows.groupBy("origin").agg(F.count("*").alias("size"))
+    if weights is None:
+        sources = sources.withColumn("target", F.pow("size", smoothing))
+    else:
+        listed = [(name, float(value)) for name, value in weights.items() if value > 0]
+        given = _lookup(rows.sparkSession, "name string, target double", listed)
+        sources = sources.join(given, F.expr("origin.source <=> name")).drop("name")
+    needed, allowed = F.ceil(F.col("size") / block_size), F.col("size") * F.lit(max_epochs).cast("bigint")
+    sources = materialize(sources.withColumns({"needed": needed, "allowed": allowed}))
+    if max_epochs is None:
+        return sources
+    longest = sources.agg(F.max(F.col("needed") / F.col("target"))).first()[0] or 1.0
+    blocks = F.ceil(F.col("allowed") / block_size)
+    runs_dry = blocks / F.col("target") < longest
+    return sources.withColumn("target", F.when(runs_dry, blocks / longest).otherwise(F.col("target")))
+
+
+def _timetable(spark: SparkSession, schedule: Schedule, horizon: int) -> DataFrame:
+    """A row for each of the first ``horizon`` slots."""
+    length = max(RANGE_SLOTS, -(-horizon // shuffle_width(spark)))
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            slots = schedule.slots(first, min(first + length, horizon))
+            while some := list(islice(slots, RANGE_SLOTS)):
+                yield pa.record_batch(dict(zip(_TIMETABLE, zip(*some))))
+
+    firsts = spark.range(0, horizon, length, numPartitions=max(-(-horizon // length), 1))
+    return firsts.mapInArrow(work_out, ", ".join(f"{name} bigint" for name in _TIMETABLE))
+
+
+def _ranked(rows: DataFrame, group: str, tie_break: str, name: str) -> DataFrame:
+    """Number the rows of each group from 0 by their ``draw``, whose leading bits split a large group evenly."""
+    bits, keys = (BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)).bit_length(), [group, "bucket"]
     rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
-    before = F.sum("count").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("count")
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("bucket")) - F.col("count")
     buckets = rows.groupBy(*keys).count().select(*keys, before.alias("before"))
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy("draw")) - 1
-    return rows.withColumn("rank", within).join(buckets, keys).withColumn("rank", F.expr("before + rank"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", tie_break)) - 1
+    ranked = rows.withColumn(name, within).join(buckets, keys)
+    return ranked.withColumn(name, F.col("before") + F.col(name)).drop("bucket", "before")
 
 
 def _lookup(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A broadcast table of the caller's weights, or of at most one row for each slot of a period."""
+    """A broadcast table of the caller's weights or of the distinct ones."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
     return F.broadcast(spark.createDataFrame(table, schema))

@@ -3,12 +3,14 @@
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelcare.llm import mixing
-from reelcare.llm.mixing import mix_sources, pfair_slots
+from reelcare.llm.mixing import mix_sources
+from reelcare.llm.pfair import Schedule
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, tuples
 
@@ -28,17 +30,45 @@ def largest_lag(order, weights):
     return lag
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
-def test_no_source_is_ever_a_block_ahead_or_behind(shares):
-    served = sorted((slot, lane) for lane, slots in enumerate(pfair_slots(shares)) for slot in slots)
-    assert [slot for slot, _ in served] == list(range(sum(shares)))
-    assert largest_lag([lane for _, lane in served], dict(enumerate(shares))) < 1
+def slot_by_slot(parts, slots):
+    """The source that each slot serves: of the released blocks, that with the earliest deadline."""
+    whole, served = sum(parts), [0] * len(parts)
+    release, deadline = np.zeros(len(parts)), np.array([-(-whole // part) for part in parts])
+    for slot in range(slots):
+        source = np.argmin(np.where(release <= slot, deadline, np.inf))
+        served[source] += 1
+        release[source] = served[source] * whole // parts[source]
+        deadline[source] = -(-(served[source] + 1) * whole // parts[source])
+        yield source
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 60), st.integers(1, 3)), min_size=1, max_size=6), st.integers(1, 9))
+def test_any_range_of_slots_equals_that_of_a_scheduler_that_starts_at_the_first(lanes, length):
+    schedule = Schedule([Fraction(part, 7) for part, _ in lanes], [members for _, members in lanes])
+    sources = {(lane, member): part for lane, (part, members) in enumerate(lanes) for member in range(members)}
+    served = [row[1:3] for first in range(0, 20 * length, length) for row in schedule.slots(first, first + length)]
+    assert served == [list(sources)[source] for source in slot_by_slot(list(sources.values()), 20 * length)]
+    assert largest_lag(served, sources) < 1
+
+
+def test_three_thousand_light_sources_and_a_heavy_one_keep_their_unrounded_weights(monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_SLOTS", 1_000)
+    sizes = {"web": 6_000, **{f"site{number}": 1 + number % 7 for number in range(3_000)}}
+    stream = mix_sources(documents(corpus(**sizes), SOURCED), block_size=2).where("position % 2 = 0")
+    order = [source for _, source in sorted(tuples(stream.select("slot", "source")))]
+    sources = sorted(dict.fromkeys(order), key=sizes.get)
+    weights = [Fraction(sizes[source] ** 0.7) for source in sources]
+    assert len(sources) == 3_001 and order == [sources[number] for number in slot_by_slot(weights, len(order))]
+    whole, served = float(sum(weights)), Counter()
+    for slot, source in enumerate(order):
+        share = sizes[source] ** 0.7 / whole
+        assert slot * share - served[source] < 1 and served[source] < (slot + 1) * share
+        served[source] += 1
 
 
 @pytest.mark.usefixtures("everything_is_large")
-def test_the_stream_meets_the_weights_and_holds_every_document(monkeypatch):
-    monkeypatch.setattr(mixing, "PERIOD", 20)
+def test_the_stream_meets_the_weights_and_holds_every_document():
     rows = corpus(web=400, books=90, null=70, unwanted=5, unlisted=5)
     weights = {"web": 5, "books": 3, None: 2, "unwanted": 0}
     stream = mix_sources(documents(rows, SOURCED, "position"), weights, block_size=4).orderBy("position").toArrow()
@@ -74,17 +104,15 @@ def test_a_small_source_keeps_its_reported_weight_to_the_end(limit, weights):
     assert max(stream["epoch"].to_pylist()) + 1 == limit.get("max_epochs", 20)
 
 
-def test_light_sources_share_a_lane(monkeypatch):
-    monkeypatch.setattr(mixing, "PERIOD", 10)
+def test_each_of_many_equal_sources_keeps_to_its_own_share():
     rows = corpus(web=60, **{f"site{number}": 1 for number in range(40)})
     stream = tuples(mix_sources(documents(rows, SOURCED), smoothing=1, block_size=1), "position", "source", "weight")
     assert len(stream) == 100 and {weight for _, source, weight in stream if source != "web"} == {0.01}
-    assert largest_lag([source == "web" for _, source, _ in sorted(stream)], {True: 6, False: 4}) < 1
+    assert largest_lag([source for _, source, _ in sorted(stream)], Counter(source for _, source, _ in rows)) < 1
 
 
 @pytest.mark.parametrize(("max_epochs", "uses"), [(None, 30), (4, 20)])
-def test_light_sources_keep_their_own_weights(monkeypatch, max_epochs, uses):
-    monkeypatch.setattr(mixing, "PERIOD", 10)
+def test_light_sources_keep_their_own_weights(max_epochs, uses):
     docs = documents(corpus(web=360, wiki=5, null=10), SOURCED)
     mixed = mix_sources(docs, {"web": 36, "wiki": 3, None: 1}, block_size=1, max_epochs=max_epochs)
     stream = mixed.orderBy("position").toArrow()
@@ -94,8 +122,7 @@ def test_light_sources_keep_their_own_weights(monkeypatch, max_epochs, uses):
     assert Counter(light) == {"wiki": uses, None: 10} and largest_lag(light, Counter(light)) < 1
 
 
-def test_a_very_light_source_is_not_rounded_up_to_a_slot(monkeypatch):
-    monkeypatch.setattr(mixing, "PERIOD", 10)
+def test_a_very_light_source_is_not_rounded_up_to_a_slot():
     stream = mix_sources(documents(corpus(web=199, rare=1), SOURCED), smoothing=1, block_size=1)
     assert_same_rows(stream.select("source", "weight"), [("web", 0.995)] * 199 + [("rare", 0.005)])
 
@@ -107,5 +134,11 @@ def test_odd_rows_each_get_a_position():
     assert len(set(stream["position"].to_pylist())) == len(rows)
 
 
+def test_rows_with_equal_or_null_ids_have_fixed_places():
+    rows = [(number % 2 or None, "web", f"text {number}") for number in range(40)]
+    forwards, backwards = (mix_sources(documents(given, SOURCED)) for given in (rows, rows[::-1]))
+    assert_same_rows(forwards, backwards)
+
+
 def test_an_empty_table():
     assert mix_sources(documents([], SOURCED)).isEmpty()
