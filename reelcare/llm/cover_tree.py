@@ -10,10 +10,19 @@ from reelcare.llm.arrays import offsets_of, ranges
 BASE = 1.3
 LEAF_POINTS = 64
 NO_SCORE = -(2**63) + 1
+# Scores that reach these limits have been cut off there, to fit 64 bits.
+SCORE_LIMITS = (NO_SCORE + 1, 2**63 - 1)
 # Bounds are floating-point numbers; this much of their scale is added, so that rounding never prunes a result.
 _ROUNDING = 1e-9
 
 
+def score_bounds(ours: np.ndarray, our_radii: np.ndarray, theirs: np.ndarray, their_radii: np.ndarray) -> np.ndarray:
+    """For each pair of nodes, given by centres and covering radii, the most that two of their points can score."""
+    our_norms, their_norms = np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1)
+    widest = np.outer(our_norms + our_radii, their_norms + their_radii)
+    return ours @ theirs.T + widest * (1 + _ROUNDING) - np.outer(our_norms, their_norms)
+
+
 class CoverTree:
     """Nodes in breadth-first order, each with one of its points as ``centre`` and all of them within ``radius``.
 
@@ -31,7 +40,7 @@ class CoverTree:
             child_counts.append(len(children))
         centres, self.start, self.size = np.transpose(nodes)
         self.centre, self.radius, self.child_count = self.vectors[centres], np.array(radii), np.array(child_counts)
-        self.centre_norm, self.first_child = np.linalg.norm(self.centre, axis=1), 1 + offsets_of(child_counts)
+        self.first_child = 1 + offsets_of(child_counts)
 
     def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
         return ranges(self.first_child[nodes], self.child_count[nodes])
@@ -67,9 +76,9 @@ class DualTreeSearch:
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int):
         self.query_ids, self.ids, self.k, self.evaluated = query_ids, ids, k, 0
         self.query_tree, self.tree = CoverTree(queries), CoverTree(candidates)
-        reach = math.prod(tree.centre_norm[0] + tree.radius[0] for tree in (self.query_tree, self.tree))
+        reach = math.prod(np.linalg.norm(tree.centre[0]) + tree.radius[0] for tree in (self.query_tree, self.tree))
         # Doubles are much faster, and exact as long as no sum can exceed their 53 bits.
-        number_type = np.float64 if reach < 2**52 else np.int64
+        number_type = np.float64 if reach < 2**52 else np.int64 if reach < 2**62 else object
         self.queries, self.candidates = queries.astype(number_type), candidates.astype(number_type)
         self.best_scores, self.best_ids = np.full((2, len(queries), k), NO_SCORE)
         self.floor = np.full(len(queries), NO_SCORE)
@@ -97,9 +106,8 @@ class DualTreeSearch:
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The most that a query of the group can score with a point of each node, by their covering radii."""
-        ours, theirs = self.query_tree.centre_norm[group], self.tree.centre_norm[nodes]
-        widest = (ours + self.query_tree.radius[group]) * (theirs + self.tree.radius[nodes])
-        return self.tree.centre[nodes] @ self.query_tree.centre[group] + widest * (1 + _ROUNDING) - ours * theirs
+        ours, theirs = self.query_tree, self.tree
+        return score_bounds(ours.centre[[group]], ours.radius[[group]], theirs.centre[nodes], theirs.radius[nodes])[0]
 
     def _first_guess(self, leaf: int) -> None:
         """Descend greedily to a small node, whose scores give the leaf's queries a floor to prune against."""
@@ -113,7 +121,8 @@ class DualTreeSearch:
 
     def _scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         self.evaluated += len(queries) * len(points)
-        scores = (self.queries[queries] @ self.candidates[points].T).astype(np.int64)
+        scores = self.queries[queries] @ self.candidates[points].T
+        scores = (scores.clip(*SCORE_LIMITS) if scores.dtype == object else scores).astype(np.int64)
         return np.where(self.query_ids[queries, None] == self.ids[points], NO_SCORE, scores)
 
     def _rank(self, queries: np.ndarray, points: np.ndarray) -> None:

@@ -1,22 +1,40 @@
-"""Exact top-k search by inner product: blocks of queries against blocks of candidates, by dual cover trees.
+"""Exact top-k search by inner product, with cover trees of the queries and of the candidates.
 
-Blocks are drawn by a hash of the id, so they stay even when a third of all vectors are equal. Neither side is
-broadcast, and a pair of blocks returns only ``k`` rows a query.
+The trees' top level is spread over the cluster: every vector joins the *cell* of its nearest pivot, which has a centre
+and a covering radius. Each cell of queries first meets one promising block of candidates, which gives it a worst kth
+score. Pairs of cells that cannot reach that score are dropped before anything is shuffled. The others meet in blocks,
+drawn by a hash of the id so that they stay even when a third of all vectors are equal, and ``cover_tree`` builds and
+searches the lower levels there. Neither side is broadcast, and a pair of blocks returns only ``k`` rows a query.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.llm.arrays import owners_of, ranges
-from reelcare.llm.cover_tree import NO_SCORE, DualTreeSearch
+from reelcare.llm.cover_tree import NO_SCORE, SCORE_LIMITS, DualTreeSearch, score_bounds
 from reelcare.operators.numbering import top_per_group
-from reelcare.plans.scratch import materialize
+from reelcare.plans.scratch import materialize, release
 
 # A block holds about this many numbers, and counts every vector as at least the second number.
 BLOCK_COMPONENTS = 1 << 19
 LEAST_DIMENSION = 64
+# Pivots are picked from a sample as large as a block. They decide how much is pruned, never what is found.
+CELLS_PER_BLOCK = 4
+MOST_CELLS = 1_024
+
+
+class _Cells(NamedTuple):
+    """Vectors with their ``cell``, and each cell's number of ``vectors``, their ``load`` in blocks, and its radius."""
+
+    rows: DataFrame
+    vectors: np.ndarray
+    load: np.ndarray
+    radius: np.ndarray
 
 
 def quantise(embedding: Column, scale: int = 1024) -> Column:
@@ -31,11 +49,80 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. Ties go to the lower
     id, and a query does not find its own id. Shorter and empty vectors are filled up with zeros. Rows with one
     id count once, with the least of their vectors. A row takes no part if its id, its vector or a component is
-    null, or if its length is ``2 ** 31`` or more, where scores would overflow.
+    null. Vectors may be of any magnitude; the search fails only if a score that it must return overflows 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    (queries, query_blocks), (candidates, candidate_blocks) = _in_blocks(queries), _in_blocks(candidates)
+    queries, candidates = _usable(queries), _usable(candidates)
+    pivots = _pivots(candidates)
+    asking, offering = _in_cells(queries, pivots), _in_cells(candidates, pivots)
+    wanted = np.outer(asking.vectors > 0, offering.vectors > 0)
+    if wanted.sum() > 1:
+        bounds = score_bounds(pivots, asking.radius, pivots, offering.radius)
+        wanted &= bounds >= _worst_kth_scores(asking, offering, pivots, k)[:, None]
+    best, score = _search(asking, offering, wanted, k), F.col("score")
+    overflow = F.raise_error(F.format_string("the score of vectors %d and %d overflows 64 bits", "query_id", "vec_id"))
+    checked = F.when(score.isin(*SCORE_LIMITS), overflow).otherwise(score).alias("score")
+    return best.select("query_id", F.col("row_no").cast("int").alias("rank"), "vec_id", checked)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """The vectors that take part, each with its ``load``: the share of a block that it fills."""
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    vectors = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    load = F.greatest(F.size("vector"), F.lit(LEAST_DIMENSION)) / BLOCK_COMPONENTS
+    return materialize(vectors.withColumn("load", load))
+
+
+def _pivots(candidates: DataFrame) -> np.ndarray:
+    """Sampled candidates, each the farthest from those before it; just the origin if all fit one block."""
+    blocks = candidates.agg(F.sum("load")).first()[0] or 0
+    drawn = F.xxhash64("vec_id", F.lit("pivot")) / 2.0**64 + 0.5
+    if blocks <= 1 or not len(sample := candidates.where(drawn < 1 / blocks).orderBy("vec_id").toArrow()):
+        return np.zeros((1, 1))
+    points = _matrix(sample["vector"].combine_chunks()).astype(np.float64)
+    chosen, uncovered = [], np.full(len(points), np.inf)
+    while len(chosen) < min(CELLS_PER_BLOCK * blocks, MOST_CELLS) and uncovered.max() > 0:
+        chosen.append(uncovered.argmax())
+        np.minimum(uncovered, np.linalg.norm(points - points[chosen[-1]], axis=1), out=uncovered)
+    return points[chosen]
+
+
+def _in_cells(vectors: DataFrame, pivots: np.ndarray) -> _Cells:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _matrix(batch["vector"], pivots.shape[1]).astype(np.float64)
+            centres = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
+            cell = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+            distance = np.linalg.norm(points - centres[cell], axis=1)
+            yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("distance", pa.array(distance))
+
+    rows = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell int, distance double"))
+    release(vectors)
+    figures = np.zeros((len(pivots), 3))
+    for cell, *measured in rows.groupBy("cell").agg(F.count("*"), F.sum("load"), F.max("distance")).collect():
+        figures[cell] = measured
+    return _Cells(rows, *figures.T)
+
+
+def _worst_kth_scores(asking: _Cells, offering: _Cells, pivots: np.ndarray, k: int) -> np.ndarray:
+    """For each cell of queries, a score that all of them reach ``k`` times in one block of its most promising cell."""
+    promise = np.where(offering.vectors > k, pivots @ pivots.T, -np.inf)
+    first_choice = (np.arange(len(pivots)) == promise.argmax(axis=1)[:, None]) & (asking.vectors > 0)[:, None]
+    kth = _search(asking, offering, first_choice, k, first_block_only=True).where(F.col("row_no") == k)
+    by_cell = kth.join(asking.rows.selectExpr("vec_id AS query_id", "cell"), "query_id").groupBy("cell")
+    worst = np.full(len(pivots), -np.inf)
+    for cell, answered, least in by_cell.agg(F.count("*"), F.min("score")).collect():
+        worst[cell] = least if answered == asking.vectors[cell] else -np.inf
+    return worst
+
+
+def _search(asking: _Cells, offering: _Cells, wanted: np.ndarray, k: int, first_block_only: bool = False) -> DataFrame:
+    """Each query's best in the cells of candidates that are ``wanted`` for its own cell.
+
+    All queries that want a cell are pooled into rows of blocks, and its candidates make the columns.
+    """
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asked) or not len(offered):
@@ -46,31 +133,32 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
         query, rank = np.nonzero(scores > NO_SCORE)
         return pa.table({"query_id": query_ids[query], "vec_id": found[query, rank], "score": scores[query, rank]})
 
-    asking = queries.select("vec_id", "vector", F.col("block").alias("row"), _each(candidate_blocks).alias("column"))
-    offering = candidates.select("vec_id", "vector", _each(query_blocks).alias("row"), F.col("block").alias("column"))
-    pairs = asking.groupBy("row", "column").cogroup(offering.groupBy("row", "column"))
-    found = pairs.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("row_no").cast("int").alias("rank"), "vec_id", "score")
+    def sent(cells: _Cells, sources: np.ndarray, targets: np.ndarray) -> DataFrame:
+        grid = {"rows": np.ceil(asking.load @ wanted)[targets], "columns": np.ceil(offering.load)[targets]}
+        routes = pa.table({"cell": sources, "target": targets, **{key: n.astype(np.int64) for key, n in grid.items()}})
+        return cells.rows.join(F.broadcast(cells.rows.sparkSession.createDataFrame(routes)), "cell")
 
+    wanted, tile = wanted & (offering.vectors > 0), ["target", "row", "column"]
+    visited = np.flatnonzero(wanted.any(axis=0))
+    queries = sent(asking, *np.nonzero(wanted)).withColumn("row", _one_of("rows"))
+    queries = queries.withColumn("column", F.lit(0).cast("bigint") if first_block_only else _each_of("columns"))
+    candidates = sent(offering, visited, visited).withColumn("column", _one_of("columns"))
+    candidates = candidates.where("column = 0" if first_block_only else "true").withColumn("row", _each_of("rows"))
+    queries, candidates = (side.select(*tile, "vec_id", "vector").groupBy(tile) for side in (queries, candidates))
+    found = queries.cogroup(candidates).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-def _in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The usable vectors, each with its ``block``, and the number of blocks."""
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    usable = typed.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    vectors = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    components = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(LEAST_DIMENSION)))).first()[0] or 0
-    blocks = components // BLOCK_COMPONENTS + 1
-    return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
+
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), blocks)
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, least_width: int = 0) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), dtype=np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)), dtype=np.int64)
     matrix[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
     return matrix

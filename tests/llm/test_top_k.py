@@ -1,6 +1,7 @@
 """The dual-tree search against scoring every pair."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -60,9 +61,27 @@ def test_blocks_of_queries_and_candidates_give_the_overall_best(monkeypatch):
     assert_same_rows(found, best_of_all(rows[::3], rows, 5))
 
 
+def test_most_pairs_of_cells_are_never_shuffled_if_the_vectors_are_clustered(monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 100 * top_k.LEAST_DIMENSION)
+    rows = list(enumerate(clustered(1_000, 12, 1000).tolist()))
+    with patch.object(top_k, "_search", wraps=top_k._search) as searches:
+        found = top_k.top_inner_products(frame(VECTORS, rows[::5]), frame(VECTORS, rows), 5)
+    assert_same_rows(found, best_of_all(rows[::5], rows, 5))
+    _, _, wanted, _ = searches.call_args.args
+    assert wanted[wanted.any(axis=1)].mean() < 0.2
+
+
+def test_long_vectors_are_found_and_only_a_returned_score_can_overflow():
+    rows = [(1, [1024, 0]), (2, [1024 * 3_000_000, 0]), (3, [2**52 + 1, -(2**62)]), (4, [-(2**62), 0]), (5, [1, 1])]
+    query, candidates = frame(VECTORS, rows[:1]), frame(VECTORS, rows)
+    assert_same_rows(top_k.top_inner_products(query, candidates, 3), best_of_all(rows[:1], rows, 3))
+    with pytest.raises(Exception, match="vectors 1 and 4 overflows"):
+        top_k.top_inner_products(query, candidates, 4).collect()
+
+
 def test_odd_vectors():
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 9]), (5, [0, 1])]
-    unusable = [(5, [0, 1]), (5, [7, 7]), (6, None), (7, [1, None]), (None, [9, 9]), (8, [2**62, 1])]
+    unusable = [(5, [0, 1]), (5, [7, 7]), (6, None), (7, [1, None]), (None, [9, 9])]
     vectors = frame(VECTORS, usable + unusable)
     assert_same_rows(top_k.top_inner_products(vectors, vectors), best_of_all(usable, usable, 10))
 
