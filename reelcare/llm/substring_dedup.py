@@ -6,12 +6,12 @@ over the corpus. Windows whose anchor is unique cannot repeat. The others travel
 the places where it occurs; since neighbouring anchors agree on their home, text travels in long spans. A shard
 is a set of homes.
 
-The windows of a crowded anchor, such as those in a passage that a third of all documents hold, would make a
-shard unbounded. They are counted one by one by their 63-bit hashes instead.
+A crowded anchor, such as one in a passage that a third of all documents hold, would overload its home. Equal spans
+of its windows are first collapsed into one, with the number of copies. If too many different ones are left, they are
+halved until the bytes that their windows must share tell them apart. They then go to the shards like all others.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,9 @@ from reelcare.llm.arrays import (
     hash_windows,
     merge_ranges,
     offsets_of,
-    pack,
     run_heads,
-    sum_by,
     to_keys,
     true_runs,
-    unpack,
 )
 from reelcare.llm.blocks import (
     SLICE_BYTES,
@@ -45,7 +42,8 @@ from reelcare.llm.blocks import (
     write_blocks,
 )
 from reelcare.llm.suffix_array import permuted_lcp, suffix_array
-from reelcare.llm.tally import QUESTIONS, Columns, Tally, grand_totals, read_answers, tally_for
+from reelcare.llm.tally import QUESTIONS, Columns, Tally, read_answers, tally_for
+from reelcare.operators.joins import union_all
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 from reelcare.plans.sizing import shuffle_width
 
@@ -54,8 +52,11 @@ BLOCK_BYTES = 8 << 20
 HOME_BYTES = 4096
 CROWD = 256
 SHARD_BYTES = 1 << 20
+# Of the different spans of a crowded anchor, at most this many go to one shard together.
+VARIANTS = 2_048
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
+_ROUTED = "block bigint, kind string, home bigint, lead int, payload binary, size bigint, starts array<bigint>"
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -74,25 +75,72 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 200) -> DataFrame:
         blocks = write_blocks(docs, carried, _compress, BLOCK_BYTES)
         anchor_tally = tally_for(spark, 4 * total_size(blocks) // length)
         asked = map_blocks(blocks, lambda block: _count_anchors(block, anchor_tally, length), QUESTIONS)
-        anchors = materialize(anchor_tally.answer(asked, (np.add, np.add, np.minimum), _judge_anchors))
-        window_tally = tally_for(spark, int(*grand_totals(anchors, 1)))
-        schema = f"{QUESTIONS}, kind string, start bigint, size bigint"
-        routed = join_blocks(blocks, {"anchors": anchors}, lambda *got: _route(*got, window_tally, length), schema)
-        routed = materialize(routed)
+        anchors = materialize(anchor_tally.answer(asked, (np.add, np.minimum), _judge_anchors))
+        routed = materialize(join_blocks(blocks, {"anchors": anchors}, lambda *got: _route(*got, length), _ROUTED))
         release(anchors)
-
-        spans = routed.where("kind = 'span'")
-        shards = max(total_size(spans) // SHARD_BYTES + 1, shuffle_width(spark))
-        by_shard = spans.withColumn("shard", F.pmod("shard", F.lit(shards))).groupBy("shard")
-        messages = {
-            "repeats": by_shard.applyInArrow(lambda shard: _repeats(shard, length), "block bigint, payload binary"),
-            "crowded": routed.where("kind = 'crowded'").select("block", "payload"),
-            "counts": window_tally.answer(routed.where("kind = 'question'").select("block", "shard", "payload")),
-        }
-        messages = {topic: materialize(rows) for topic, rows in messages.items()}
+        crowded = _divided(routed.where("kind = 'crowded'"), length)
+        repeats = materialize(_repeated_ranges(routed.where("kind = 'shared'"), union_all(crowded), length))
         release(routed)
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return join_blocks(blocks, messages, lambda *got: _cut(*got, length), schema)
+    return join_blocks(blocks, {"repeats": repeats}, lambda *got: _cut(*got, length), schema)
+
+
+def _divided(spans: DataFrame, length: int) -> list[DataFrame]:
+    """The spans of crowded anchors, cut so that equal windows share a ``home`` and no home has many different spans.
+
+    The anchor lies ``lead`` bytes into a span's first window, and one less into each next. All windows in which it lies
+    from ``low`` to ``high`` bytes in have a core of bytes in common, and its hash is their home. Halving that range
+    lengthens the core, in the end to the whole window.
+    """
+    spans, settled = spans.selectExpr("block", "lead", "payload", "starts", "0 AS low", f"{length // 2} AS high"), []
+    home = F.expr(f"xxhash64(low, high, substring(payload, lead - low + 1, {length} - (high - low)))")
+    while True:
+        spans = materialize(spans.withColumn("home", home))
+        variants = spans.groupBy("home").agg(F.count_distinct(F.xxhash64("payload")).alias("count"))
+        overloaded = materialize(variants.where(F.col("count") > VARIANTS).select("home"))
+        settled.append(spans.join(overloaded, "home", "left_anti"))
+        if overloaded.isEmpty():
+            return settled
+        spans = _halved(spans.join(overloaded, "home"), length)
+
+
+def _halved(spans: DataFrame, length: int) -> DataFrame:
+    """For each half of a span's range from ``low`` to ``high``, the part of it that holds those windows, if any."""
+    middle = "int((low + high) DIV 2)"
+    halves = spans.selectExpr("*", f"stack(2, low, {middle}, {middle} + 1, high) AS (new_low, new_high)")
+    halves = halves.selectExpr(
+        "*",
+        "greatest(lead - new_high, 0) AS skipped",
+        "least(lead, new_high) AS first_lead",
+        f"greatest(lead + {length} - length(payload), new_low) AS last_lead",
+    )
+    return halves.where("first_lead >= last_lead").selectExpr(
+        "block",
+        "first_lead AS lead",
+        f"substring(payload, skipped + 1, first_lead - last_lead + {length}) AS payload",
+        "transform(starts, start -> start + skipped) AS starts",
+        "new_low AS low",
+        "new_high AS high",
+    )
+
+
+def _repeated_ranges(shared: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """Rows of ``block``, packed ranges of window starts that repeat, and the ``starts`` that they are counted from.
+
+    A shared span is answered to its block. A collapsed one is answered under a negative number, which its copies know.
+    """
+    crowded = crowded.withColumn("sender", F.xxhash64("home", "payload").bitwiseOR(-(2**63)))
+    collapsed = crowded.groupBy("home", "sender", "payload").agg(F.sum(F.size("starts")).alias("copies"))
+    collapsed = materialize(collapsed.selectExpr("*", "length(payload) AS size", "0 AS start"))
+    spans = shared.selectExpr("home", "block AS sender", "payload", "size", "1 AS copies", "starts[0] AS start")
+    spans = spans.unionByName(collapsed)
+    shards = max(total_size(spans) // SHARD_BYTES + 1, shuffle_width(spans.sparkSession))
+    by_shard = spans.withColumn("shard", F.pmod("home", F.lit(shards))).groupBy("shard")
+    found = materialize(by_shard.applyInArrow(lambda shard: _repeats(shard, length), "sender bigint, ranges binary"))
+    release(collapsed)
+    of_copies = crowded.select("sender", "block", "starts").join(found.where("sender < 0"), "sender")
+    of_blocks = found.where("sender >= 0").selectExpr("sender AS block", "array(0L) AS starts", "ranges")
+    return of_blocks.unionByName(of_copies.drop("sender"))
 
 
 def _compress(texts: pa.Array) -> tuple[int, bytes]:
@@ -105,8 +153,8 @@ def _texts(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets_of(block["docs"].field("n_bytes").to_numpy())
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ranges of window starts that have one and the same anchor, and that anchor's key."""
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The ranges of window starts with one and the same anchor, its key, and how far into the first window it lies."""
     anchor_length, found = (length + 1) // 2, []
     choices, ignored_bits = length - anchor_length + 1, 8 * max(0, 8 - anchor_length)
     for first, last in even_cuts(offsets, SLICE_BYTES):
@@ -119,95 +167,76 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
         windows = np.maximum(sizes - length + 1, 0)
         fits = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([windows, sizes - windows]).ravel())
         starts, ends = true_runs(fits, np.flatnonzero(run_heads(least)))
-        keys = hash_windows(part, least[starts].astype(np.uint32), anchor_length)
-        found.append((starts + offsets[first], ends + offsets[first], keys))
+        anchors = least[starts].astype(np.uint32)
+        keys = hash_windows(part, anchors, anchor_length)
+        found.append((starts + offsets[first], ends + offsets[first], keys, anchors - starts))
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def _count_anchors(block: dict, tally: Tally, length: int) -> dict:
-    """For each anchor of a block: its windows, its occurrences and the least of their homes."""
-    starts, ends, keys = _stretches(*_texts(block), length)
+    """For each anchor of a block: its occurrences and the least of their homes."""
+    starts, _, keys, _ = _stretches(*_texts(block), length)
     keys, first, anchor = np.unique(keys, return_index=True, return_inverse=True)
     homes = to_keys(to_keys(np.array([block["block"]])) ^ starts[first] // HOME_BYTES) >> 24
-    return tally.ask(block["block"], keys, sum_by(anchor, ends - starts, len(keys)), np.bincount(anchor), homes)
+    return tally.ask(block["block"], keys, np.bincount(anchor), homes)
 
 
 def _judge_anchors(_: int, totals: Columns) -> tuple[Columns, list[int]]:
-    """Each anchor's state and, if it is shared, its home; and the number of windows under crowded anchors."""
-    windows, occurrences, homes = totals
+    """Each anchor's state and, if it is shared, its home."""
+    occurrences, homes = totals
     state = np.where(occurrences > CROWD, _CROWDED, np.where(occurrences > 1, _SHARED, _UNIQUE))
-    return [state, homes * (state == _SHARED)], [windows[state == _CROWDED].sum()]
+    return [state, homes * (state == _SHARED)], []
 
 
-def _route(block: dict, messages: Messages, tally: Tally, length: int) -> dict:
-    """A block's spans with their homes as ``shard``, its crowded ranges, and the questions about those."""
+def _route(block: dict, messages: Messages, length: int) -> dict:
+    """A block's shared spans with their homes, and its different crowded spans with all places where they start."""
     data, offsets = _texts(block)
-    starts, ends, keys = _stretches(data, offsets, length)
+    starts, ends, keys, leads = _stretches(data, offsets, length)
     anchor = np.unique(keys, return_inverse=True)[1]
     state, homes, _ = (column[anchor] for column in read_answers(messages["anchors"], 2))
 
-    crowded = merge_ranges(starts[state == _CROWDED], ends[state == _CROWDED])
-    asked = tally.ask(block["block"], *_distinct_windows(data, *crowded, length))
-    rows = [(None, pack(*crowded), "crowded", None, None)]
-    rows += [(shard, payload, "question", None, None) for shard, payload in zip(asked["shard"], asked["payload"])]
+    places = defaultdict(list)
+    for start, end, lead in zip(*(column[state == _CROWDED] for column in (starts, ends + length - 1, leads))):
+        places[lead, data[start:end].tobytes()].append(start)
+    rows = [("crowded", None, lead, text, len(text), held) for (lead, text), held in places.items()]
 
     starts, ends, homes = (column[state == _SHARED] for column in (starts, ends, homes))
     opens = np.ones(len(starts) + 1, dtype=bool)
     opens[1:-1] = (starts[1:] != ends[:-1]) | (homes[1:] != homes[:-1])
     for start, end, home in zip(starts[opens[:-1]], ends[opens[1:]] + length - 1, homes[opens[:-1]]):
-        rows.append((home, data[start:end].tobytes(), "span", start, end - start))
-    columns = dict(zip(("shard", "payload", "kind", "start", "size"), zip(*rows)))
-    return {"block": [block["block"]] * len(rows), **columns}
-
-
-def _hashed_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> Iterator[Columns]:
-    """The positions within the ranges and the keys of their windows, a slice of the block at a time."""
-    chosen = _mask(starts, ends, len(data))
-    for first in range(0, len(data), SLICE_BYTES):
-        positions = np.flatnonzero(chosen[first : first + SLICE_BYTES])
-        yield [first + positions, hash_windows(data[first : first + SLICE_BYTES + length], positions, length)]
-
-
-def _distinct_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> Columns:
-    counted = [np.unique(keys, return_counts=True) for _, keys in _hashed_windows(data, starts, ends, length)]
-    keys, counts = np.hstack([np.zeros((2, 0), dtype=np.int64), *counted])
-    keys, window = np.unique(keys, return_inverse=True)
-    return [keys, sum_by(window, counts, len(keys))]
+        rows.append(("shared", home, None, data[start:end].tobytes(), end - start, [start]))
+    names = ("kind", "home", "lead", "payload", "size", "starts")
+    return {"block": [block["block"]] * len(rows), **{name: [row[i] for row in rows] for i, name in enumerate(names)}}
 
 
 def _repeats(shard: pa.Table, length: int) -> pa.Table:
-    """For each block with spans in a shard, the ranges of its window starts that repeat there."""
-    places = defaultdict(list)
+    """For each sender of spans to a shard, the ranges of its window starts that repeat there."""
+    places, copies = defaultdict(list), Counter()
     for span in shard.to_pylist():
-        places[span["payload"]].append((span["block"], span["start"]))
+        places[span["payload"]].append((span["sender"], span["start"]))
+        copies[span["payload"]] += span["copies"]
     data, sizes = np.frombuffer(b"".join(places), dtype=np.uint8), np.array([len(text) for text in places])
-    offsets, copies = offsets_of(sizes), list(places.values())
+    offsets, senders = offsets_of(sizes), list(places.values())
     fits = np.repeat(offsets[1:], sizes) - np.arange(len(data)) >= length
-    occurrences = np.repeat([len(held) for held in copies], sizes) * fits
+    occurrences = np.repeat(list(copies.values()), sizes) * fits
 
     order = suffix_array(data)
     window = np.empty_like(order)
     window[order] = np.cumsum(permuted_lcp(data, order)[order] < length)
     starts, ends = true_runs(fits & (np.bincount(window, occurrences)[window] > 1), offsets)
 
-    by_block = defaultdict(list)
+    by_sender = defaultdict(list)
     for text, start, end in zip(np.searchsorted(offsets, starts, side="right") - 1, starts, ends):
-        for block, origin in copies[text]:
-            by_block[block].append((origin + start - offsets[text], origin + end - offsets[text]))
-    payloads = [pack(*np.transpose(found)) for found in by_block.values()]
-    return pa.table({"block": pa.array(by_block, pa.int64()), "payload": pa.array(payloads, pa.binary())})
+        for sender, origin in senders[text]:
+            by_sender[sender].append((origin + start - offsets[text], origin + end - offsets[text]))
+    packed = [np.array(found, dtype=np.int64).T.tobytes() for found in by_sender.values()]
+    return pa.table({"sender": pa.array(by_sender, pa.int64()), "ranges": pa.array(packed, pa.binary())})
 
 
 def _cut(block: dict, messages: Messages, length: int) -> dict:
-    data, offsets = _texts(block)
-    crowded = unpack(messages["crowded"][0]["payload"])
-    keys, _ = _distinct_windows(data, *crowded, length)
-    counts, _ = read_answers(messages["counts"], 1)
-    repeats = [np.zeros((2, 0), dtype=np.int64), *(unpack(row["payload"]) for row in messages["repeats"])]
-    for positions, windows in _hashed_windows(data, *crowded, length):
-        repeated = positions[counts[np.searchsorted(keys, windows)] > 1]
-        repeats.append(merge_ranges(repeated, repeated + 1))
-
+    (data, offsets), repeats = _texts(block), [np.zeros((2, 0), dtype=np.int64)]
+    for row in messages["repeats"]:
+        repeats.append(np.add.outer(np.frombuffer(row["ranges"], dtype=np.int64), row["starts"]).reshape(2, -1))
     starts, ends = np.hstack(repeats)
     removed = _mask(*merge_ranges(starts, ends + length - 1), len(data))
     starts, ends = true_runs(removed, offsets)

@@ -47,10 +47,24 @@ def test_exactly_the_repeated_windows_go():
 @pytest.mark.parametrize("length", [1, 11, 200])
 def test_shards_and_crowded_anchors_change_nothing(monkeypatch, length):
     monkeypatch.setattr(substring_dedup, "CROWD", 5)
+    monkeypatch.setattr(substring_dedup, "VARIANTS", 3)
     monkeypatch.setattr(substring_dedup, "HOME_BYTES", 300)
     assert_same_rows(remove_repeated_substrings(documents(corpus()), length), without_repeats(corpus(), length))
 
 
+def test_a_passage_in_a_third_of_all_documents_is_found_in_bounded_suffix_arrays(monkeypatch):
+    def bounded(data):
+        assert len(data) < 100_000
+        return suffix_array(data)
+
+    monkeypatch.setattr(substring_dedup, "suffix_array", bounded)
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 30_000)
+    monkeypatch.setattr(substring_dedup, "VARIANTS", 100)
+    middles = [prose(80, 1), "", ""] * 900
+    rows = [(key, f"{prose(15, 10 + key)} {middle} {prose(15, 5_000 + key)}") for key, middle in enumerate(middles)]
+    assert_same_rows(remove_repeated_substrings(documents(rows)), without_repeats(rows, 200))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no bytes"])
 def test_nothing_to_sort(rows):
     assert_same_rows(remove_repeated_substrings(documents(rows)), without_repeats(rows, 200))
