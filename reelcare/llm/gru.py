@@ -30,37 +30,64 @@ def initial_weights(hidden: int, classes: int, random: np.random.Generator) -> W
     return Weights(*(part.astype(np.float32) for part in (embedding, recurrent, output, np.zeros((classes, 1)))))
 
 
-def label_positions(weights: Weights, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """Class probabilities by position, class and window. ``trace`` receives what backpropagation needs."""
-    length, count = windows.shape
-    scores = np.tile(weights.bias, (length, 1, count))
-    for direction, embedding, recurrent, output in zip(_DIRECTIONS, *weights[:3]):
-        state = np.zeros((count, recurrent.shape[-1]), dtype=recurrent.dtype)
-        for position in range(length)[direction]:
-            gates, carried = embedding.take(windows[position], axis=1, mode="clip"), state @ recurrent
-            switches, (update, reset, proposal) = gates[:2], gates
-            switches += carried[:2]
-            np.tanh(switches, out=switches)
-            switches *= 0.5
-            switches += 0.5
-            proposal += reset * carried[2]
-            np.tanh(proposal, out=proposal)
-            previous, state = state, state - proposal
-            state *= update
-            state += proposal
-            scores[position] += output @ state.T
-            if trace is not None:
-                trace.append((previous, update, reset, proposal, carried[2], state))
+def read_windows(
+    weights: Weights, side: int, windows: np.ndarray, state: np.ndarray, trace: list | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """One direction's class scores by position, class and window, and its last state, when it starts in ``state``."""
+    embedding, recurrent, output = (part[side] for part in weights[:3])
+    scores = np.empty((len(windows), len(output), windows.shape[1]), dtype=output.dtype)
+    for position in range(len(windows))[_DIRECTIONS[side]]:
+        gates, carried = embedding.take(windows[position], axis=1, mode="clip"), state @ recurrent
+        switches, (update, reset, proposal) = gates[:2], gates
+        switches += carried[:2]
+        np.tanh(switches, out=switches)
+        switches *= 0.5
+        switches += 0.5
+        proposal += reset * carried[2]
+        np.tanh(proposal, out=proposal)
+        previous, state = state, state - proposal
+        state *= update
+        state += proposal
+        scores[position] = output @ state.T
+        if trace is not None:
+            trace.append((previous, update, reset, proposal, carried[2], state))
+    return scores, state
+
+
+def to_probabilities(weights: Weights, scores: np.ndarray) -> np.ndarray:
+    """Turn the summed scores of both directions into class probabilities, in place."""
+    scores += weights.bias
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=1, keepdims=True)
     return scores
 
 
-def loss_and_gradient(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+def blank_states(weights: Weights, count: int) -> np.ndarray:
+    """The states of both directions at the ends of that many texts."""
+    return np.zeros((2, count, weights.recurrent.shape[-1]), dtype=weights.recurrent.dtype)
+
+
+def label_positions(
+    weights: Weights, windows: np.ndarray, states: np.ndarray | None = None, trace: list | None = None
+) -> np.ndarray:
+    """Class probabilities by position, class and window. ``trace`` receives what backpropagation needs.
+
+    Both directions start in ``states``, by default blank ones, and leave their last states there.
+    """
+    states, scores = blank_states(weights, windows.shape[1]) if states is None else states, 0
+    for side, state in enumerate(states):
+        own, states[side] = read_windows(weights, side, windows, state.copy(), trace)
+        scores = scores + own
+    return to_probabilities(weights, scores)
+
+
+def loss_and_gradient(
+    weights: Weights, windows: np.ndarray, labels: np.ndarray, states: np.ndarray | None = None
+) -> tuple[float, Weights]:
     """The mean cross-entropy of all real positions against their window's label, by backpropagation through time."""
     trace, (length, count) = [], windows.shape
-    errors = label_positions(weights, windows, trace)
+    errors = label_positions(weights, windows, states, trace)
     share = ((windows != PADDING) / np.count_nonzero(windows != PADDING)).astype(errors.dtype)
     loss = -np.sum(share * np.log(errors[:, labels, np.arange(count)] + 1e-30))
     errors[:, labels, np.arange(count)] -= 1
@@ -89,10 +116,15 @@ def loss_and_gradient(weights: Weights, windows: np.ndarray, labels: np.ndarray)
 
 
 def train(weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.03) -> None:
-    """Improve the weights in place with Adam, one batch of windows and labels a step, at a falling rate."""
-    means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
+    """Improve the weights in place with Adam, one batch of equally many windows and labels a step, at a falling rate.
+
+    Every other window starts in the states that an unrelated one left, so the network learns to let go of a class.
+    """
+    (means, squares), states = ([np.zeros_like(part) for part in weights] for _ in range(2)), None
     for step, (windows, labels) in zip(range(1, steps + 1), batches):
-        _, gradient = loss_and_gradient(weights, windows, labels)
+        states = blank_states(weights, len(labels)) if states is None else states
+        states[:, ::2] = 0
+        _, gradient = loss_and_gradient(weights, windows, labels, states)
         clipping = max(1.0, float(np.sqrt(sum(np.sum(part**2) for part in gradient))))
         pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for part, slope, mean, square in zip(weights, gradient, means, squares):

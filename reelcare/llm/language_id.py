@@ -1,8 +1,7 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network is trained on a bounded sample and then reads every byte of every text, in consecutive windows
-that it labels position by position. A document's probabilities are the mean of those of its positions.
-Applying it shuffles nothing.
+The network is trained on a bounded sample of rows. It then reads every text whole, in both directions, and labels
+each byte; a document's probabilities are the mean of those of its bytes. Applying it shuffles nothing.
 """
 
 from collections.abc import Collection, Iterator
@@ -13,15 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.llm.arrays import offsets_of, owners_of, ranges
-from reelcare.llm.blocks import flat_bytes, utf8
-from reelcare.llm.gru import PADDING, Weights, initial_weights, label_positions, train
+from reelcare.llm.arrays import offsets_of, owners_of, ranges, run_heads
+from reelcare.llm.blocks import even_cuts, flat_bytes, utf8
+from reelcare.llm.gru import PADDING, Weights, blank_states, initial_weights, read_windows, to_probabilities, train
 from reelcare.llm.words import lower_ascii
+from reelcare.plans.scratch import materialize, release
 
 UNDETERMINED = "und"
+# Gradients flow back this many bytes, and texts are read in windows of this length that hand their state on.
 WINDOW = 128
-EXCERPT_CHARS = 2 * WINDOW
-_TRAINING_WINDOWS, _WINDOWS_AT_ONCE = 32, 1024
+# Long texts are read in stretches of this many windows side by side, until the states at their borders agree.
+STRETCH_WINDOWS = 32
+_AGREEMENT = 1e-5
+_TRAINING_WINDOWS, _WINDOWS_AT_ONCE, _SCORES_AT_ONCE = 32, 1024, 1 << 23
 
 
 @dataclass(frozen=True)
@@ -37,16 +40,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
-    The sample is an excerpt from each of at most ``sample_rows`` rows, about equally many of every language.
-    They are chosen by a hash of the text, so the model depends neither on row order nor on partitioning.
+    The sample is at most ``sample_rows`` rows, about equally many of every language. They are chosen by a hash of the
+    text, so the model depends neither on row order nor on partitioning. Each of them gives the same number of training
+    windows, drawn from anywhere in its text. Training takes ``steps`` steps, or as many more as it needs to see all.
     """
-    sample = _sample(docs, sample_rows, seed)
+    sample = _sample(docs, sample_rows, steps * _TRAINING_WINDOWS, seed)
     if not sample:
         return LanguageModel((UNDETERMINED,), None)
     languages, labels = np.unique(np.array([row["lang"] for row in sample], dtype=object), return_inverse=True)
     random = np.random.default_rng(seed)
     weights = initial_weights(hidden, len(languages), random)
-    train(weights, _training_batches([row["excerpt"] for row in sample], labels, random), steps)
+    batches = _training_batches([row["window"] for row in sample], labels, random)
+    train(weights, batches, -(-len(sample) // _TRAINING_WINDOWS))
     return LanguageModel(tuple(languages), weights)
 
 
@@ -73,16 +78,24 @@ def keep_identified(
     return docs.where(verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score))
 
 
-def _sample(docs: DataFrame, rows: int, seed: int) -> list[dict]:
-    """``lang`` and ``excerpt`` of the rows with the lowest places, which are uniform up to their language's size."""
+def _sample(docs: DataFrame, rows: int, windows: int, seed: int) -> list[dict]:
+    """``lang`` and ``window`` of at least that many windows, from the rows with the lowest places.
+
+    A row's place is uniform up to its language's size. The rows' texts are cut where they lie, and never gathered.
+    """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), "text").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows)
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    placed = labelled.join(F.broadcast(sizes), "lang").withColumn("place", (draw / 2.0**64 + 0.5) * F.col("count"))
-    excerpt = F.substring("text", start, EXCERPT_CHARS).cast("binary").alias("excerpt")
-    likely = placed.where((F.col("place") < rows) & _has_letter()).select("place", "lang", excerpt).distinct()
-    return likely.orderBy(*likely.columns).limit(rows).toArrow().select(["lang", "excerpt"]).to_pylist()
+    placed = labelled.join(F.broadcast(sizes), "lang").withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    placed = placed.withColumn("place", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
+    likely = placed.where((F.col("place") < rows) & _has_letter())
+    chosen = materialize(likely.select("place", "lang", "draw").distinct().orderBy("place", "lang", "draw").limit(rows))
+    numbers = F.sequence(F.lit(1), F.lit(-(-windows // max(chosen.count(), 1))))
+    sampled = likely.join(F.broadcast(chosen), chosen.columns).select("*", F.explode(numbers).alias("number"))
+    start = F.pmod(F.xxhash64("draw", "number"), F.greatest(F.octet_length("text") - WINDOW + 1, F.lit(1)))
+    cut = sampled.select("draw", "number", "lang", F.substring(utf8(), start.cast("int") + 1, WINDOW).alias("window"))
+    sample = cut.distinct().toArrow()
+    release(chosen)
+    return sample.sort_by([(name, "ascending") for name in cut.columns]).select(["lang", "window"]).to_pylist()
 
 
 def _has_letter() -> Column:
@@ -108,31 +121,56 @@ def _pool(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.nda
     if model.weights is None:
         return sums
     counts = -(-sizes // WINDOW)
-    texts = owners_of(counts)
-    starts = offsets[texts] + WINDOW * ranges(0, counts)
-    for first in range(0, len(texts), _WINDOWS_AT_ONCE):
-        batch = slice(first, first + _WINDOWS_AT_ONCE)
-        windows = _windows(data, starts[batch], offsets[texts[batch] + 1])
-        probabilities, real = label_positions(model.weights, windows), (windows != PADDING)[:, None]
+    for first, last in even_cuts(offsets_of(counts), _SCORES_AT_ONCE // (WINDOW * len(model.languages)) + 1):
+        texts = first + owners_of(counts[first:last])
+        windows = _windows(data, offsets[texts] + WINDOW * ranges(0, counts[first:last]), offsets[texts + 1])
+        scores = _read_texts(model.weights, 0, windows, counts[first:last])
+        scores += _read_texts(model.weights, 1, windows, counts[first:last])
+        probabilities, real = to_probabilities(model.weights, scores), (windows != PADDING)[:, None]
         labelled = (probabilities == probabilities.max(axis=1, keepdims=True)) & real
-        np.add.at(sums[0], texts[batch], (probabilities * real).sum(axis=0).T)
-        np.add.at(sums[1], texts[batch], labelled.sum(axis=0, dtype=np.int16).T)
+        np.add.at(sums[0], texts, np.multiply(probabilities, real, out=probabilities).sum(axis=2))
+        np.add.at(sums[1], texts, labelled.sum(axis=2, dtype=np.int16))
     return sums / np.maximum(sizes, 1)[:, None]
 
 
+def _read_texts(weights: Weights, side: int, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One direction's scores by window, class and position, for texts of ``counts`` consecutive windows each.
+
+    Every stretch starts in a blank state. When the window before it is done, it is read again from that window's
+    last state, and so on for as long as that changes the state handed on. The result is that of one pass from end
+    to end. If corrections have not died out after another stretch, they go on one at a time.
+    """
+    step, number = (1, -1)[side], ranges(0, counts)
+    before, after = (number, np.repeat(counts, counts) - 1 - number)[::step]
+    entering, pending = blank_states(weights, len(windows))[side], before % STRETCH_WINDOWS == 0
+    entering[~pending] = np.inf
+    scores, rounds = np.empty((len(windows), len(weights.bias), WINDOW), dtype=entering.dtype), 0
+    while len(ready := np.flatnonzero(pending)[::step]):
+        if (rounds := rounds + 1) > 2 * STRETCH_WINDOWS:
+            ready = ready[run_heads(ready - number[ready])]
+        pending[ready] = False
+        for batch in np.array_split(ready, -(-len(ready) // _WINDOWS_AT_ONCE)):
+            own, leaving = read_windows(weights, side, windows[batch].T.astype(np.int64, order="C"), entering[batch])
+            scores[batch] = own.T
+            following, leaving = batch[after[batch] > 0] + step, leaving[after[batch] > 0]
+            moved = np.abs(leaving - entering[following]).max(axis=1) > _AGREEMENT
+            entering[following[moved]], pending[following[moved]] = leaving[moved], True
+    return scores
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    positions = starts + np.arange(WINDOW)[:, None]
-    return np.where(positions < ends, lower_ascii(data.take(positions, mode="clip")), np.int64(PADDING))
+    """The bytes from each start up to its end as a row, lowered and filled up to a window."""
+    lowest = starts.min(initial=len(data))
+    padded = np.pad(lower_ascii(data[lowest : ends.max(initial=0)]), (0, WINDOW))
+    rows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts - lowest]
+    return np.where(np.arange(WINDOW) < (ends - starts)[:, None], rows, np.int16(PADDING))
 
 
 def _training_batches(
-    excerpts: list[bytes], labels: np.ndarray, random: np.random.Generator
+    sample: list[bytes], labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows of the excerpts. Some are cut short, as the last window of a text is."""
-    data, offsets = np.frombuffer(b"".join(excerpts), dtype=np.uint8), offsets_of([len(text) for text in excerpts])
-    while True:
-        chosen = random.integers(len(excerpts), size=_TRAINING_WINDOWS)
-        ends = offsets[chosen + 1]
-        starts = random.integers(offsets[chosen], np.maximum(ends - WINDOW, offsets[chosen]), endpoint=True)
-        lengths = random.integers(WINDOW // 8, 3 * WINDOW, size=len(chosen))
-        yield _windows(data, starts, np.minimum(ends, starts + lengths)), labels[chosen]
+    """All windows of the sample in random order. Some are cut short, so that short texts are learnt too."""
+    data, offsets = np.frombuffer(b"".join(sample), dtype=np.uint8), offsets_of([len(window) for window in sample])
+    for chosen in np.resize(random.permutation(len(sample)), (-(-len(sample) // _TRAINING_WINDOWS), _TRAINING_WINDOWS)):
+        starts, lengths = offsets[chosen], random.integers(WINDOW // 8, 3 * WINDOW, size=len(chosen))
+        yield _windows(data, starts, np.minimum(offsets[chosen + 1], starts + lengths)).T, labels[chosen]

@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from reelcare.llm import gru
-from reelcare.llm.language_id import fit_language_model, identify_languages, keep_identified
+from reelcare.llm import gru, language_id
+from reelcare.llm.language_id import LanguageModel, fit_language_model, identify_languages, keep_identified
 from tests.llm.corpus import DOCS, documents, odd_rows
 from tests.support import assert_same_rows, tuples
 
@@ -61,6 +61,42 @@ def test_the_whole_of_a_long_text_counts(model):
     assert found == ("down", pytest.approx(0.75, abs=0.03), pytest.approx(0.75, abs=0.03))
 
 
+def plain_probabilities(weights, text):
+    """One pass over all bytes in each direction, a byte at a time, and the mean of the positions' probabilities."""
+    scores = np.tile(weights.bias.T, (len(text.encode()), 1)).astype(float)
+    for step, embedding, recurrent, output in zip((1, -1), *weights[:3]):
+        state = np.zeros(output.shape[1])
+        for position, byte in list(enumerate(text.encode().lower()))[::step]:
+            update, reset = (1 / (1 + np.exp(-2 * (embedding[g, byte] + state @ recurrent[g]))) for g in (0, 1))
+            state = update * state + (1 - update) * np.tanh(embedding[2, byte] + reset * (state @ recurrent[2]))
+            scores[position] += output @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("shut", [0, 4], ids=["as trained", "slow to forget"])
+def test_scores_equal_one_plain_pass_over_the_whole_text(model, monkeypatch, shut):
+    monkeypatch.setattr(language_id, "STRETCH_WINDOWS", 3)
+    weights = model.weights._replace(embedding=model.weights.embedding.copy())
+    weights.embedding[:, 0] += shut
+    texts = [f"{speak('up', n, n).upper()} {speak('other', n // 3, n)} {speak('down', 9, n)}" for n in (1, 30, 500)]
+    found = identify_languages(documents(enumerate(texts)).coalesce(1), LanguageModel(model.languages, weights))
+    for text, predicted, score in tuples(found, "text", "lang_pred", "score"):
+        expected = plain_probabilities(weights, text)
+        assert (predicted, score) == (model.languages[expected.argmax()], pytest.approx(expected.max(), abs=1e-4))
+
+
+def test_training_windows_come_from_every_sampled_row_and_all_over_its_text():
+    rows = [(row, "".join(f"<{row}{part}>" * 300 for part in "abcde"), "xx") for row in range(10)]
+    windows = [row["window"].decode() for row in language_id._sample(documents(rows, LABELLED), 4, 400, 0)]
+    assert len(windows) == 400 and len({window.split("<")[1] for window in windows}) == 4 * 5
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    weights = model.weights._replace(output=0 * model.weights.output, bias=0 * model.weights.bias)
+    found = identify_languages(documents([(1, speak("up", 20, 1))]), LanguageModel(model.languages, weights))
+    assert tuples(found, "lang_pred", "score") == [("down", pytest.approx(1 / 3))]
+
+
 def test_texts_without_letters_are_undetermined(model):
     rows = [*odd_rows(), (1, "12 + 30 = 42 😀")]
     found = tuples(identify_languages(documents(rows), model), "text", "lang_pred", "score")
