@@ -16,6 +16,7 @@ from reelcare.llm.expressions import let
 from reelcare.llm.identity import unwrapped
 from reelcare.llm.personal_data import digits_of, find_spans, personal_spans, replace_spans
 from reelcare.operators.joins import join_derived
+from reelcare.operators.tiles import tiled_join
 from reelcare.plans.scratch import materialize, release, transient_shuffles
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -24,6 +25,8 @@ REMOVED = "[REDACTED]"
 # A term right beside an entity is worth this many further joint documents, fading to none over that many characters.
 NEAR_DOCUMENTS = 2
 NEAR_CHARACTERS = 80
+# Bounds on disclosure get this many nats of slack, so that rounding never rules a pair out.
+_ROUNDING = 1e-9
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -35,8 +38,8 @@ def sanitise(docs: DataFrame, alpha: float = 1.1, min_support: int = 3) -> DataF
     discloses it; larger values are stricter. Every entity is tested, however rare. It takes ``min_support`` joint
     documents for their number to count in full wherever the term stands; fewer are discounted by its distance.
 
-    Every row counts as a document, repeated or without an id. A text without a protected entity, null and
-    empty ones among them, stays as it is and has no spans.
+    Equal texts count as one document and get the same result, so copies are no evidence; ids play no part. A text
+    without a protected entity, null and empty ones among them, stays as it is and has no spans.
     """
     if alpha < 1 or min_support < 1:
         raise ValueError("alpha and min_support must be at least 1")
@@ -44,13 +47,12 @@ def sanitise(docs: DataFrame, alpha: float = 1.1, min_support: int = 3) -> DataF
     found = docs.select(F.struct("*").alias("doc")).withColumn("found", personal_spans(F.col("doc.text")))
     holds_entity = F.coalesce(F.array_size("found"), F.lit(0)) > 0
     with transient_shuffles(docs.sparkSession):
-        holders = materialize(found.where(holds_entity).withColumn("row", F.monotonically_increasing_id()))
-        mentions = materialize(_mentions(holders))
-        terms = materialize(_terms(holders, text))
-        together = materialize(_together(terms, mentions, min_support))
-        disclosing = _disclosing_cues(docs, together, alpha, min_support)
+        holders = materialize(found.where(holds_entity).withColumn("row", F.xxhash64("doc.text")))
+        originals = holders.select("row", "found", text.alias("text")).dropDuplicates(["row"])
+        mentions, terms = materialize(_mentions(originals)), materialize(_terms(originals, F.col("text")))
+        disclosing = _disclosing_cues(docs, terms, mentions, alpha, min_support)
         term_spans = materialize(_term_spans(terms, disclosing))
-    release(mentions, terms, together)
+    release(mentions, terms, disclosing)
 
     entity_spans = F.transform(
         "found", lambda span: _span(span, span["kind"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
@@ -64,18 +66,20 @@ def sanitise(docs: DataFrame, alpha: float = 1.1, min_support: int = 3) -> DataF
 
 
 def _mentions(holders: DataFrame) -> DataFrame:
-    """Every occurrence of an entity: ``row``, ``start``, ``end``, ``entity`` and its number of documents.
+    """Each occurrence's ``row``, ``start``, ``end`` and ``entity``, with how many documents hold that and the longest.
 
     Entities that occur in just the same documents have the same statistics and become one, so copies of a long
     directory do not pair each of its entries with each of its terms.
     """
     value = F.when(F.col("kind").isin("card", "phone"), digits_of(F.col("value"))).otherwise(F.lower("value"))
-    mentions = holders.select("row", F.inline("found")).withColumn("value", value)
-    held = mentions.select("row", "kind", "value").distinct()
+    mentions = holders.select("row", F.length("text").alias("length"), F.inline("found")).withColumn("value", value)
+    held = mentions.select("row", "length", "kind", "value").distinct()
     entities = held.groupBy("kind", "value").agg(
-        F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("entity")
+        F.count("*").alias("entity_docs"),
+        F.bit_xor(F.xxhash64("row")).alias("entity"),
+        F.max(F.struct("length", "row"))["row"].alias("longest"),
     )
-    return join_derived(mentions, entities, ["kind", "value"]).drop("kind", "value")
+    return join_derived(mentions, entities, ["kind", "value"]).drop("kind", "value", "length")
 
 
 def _terms(holders: DataFrame, text: Column) -> DataFrame:
@@ -85,43 +89,75 @@ def _terms(holders: DataFrame, text: Column) -> DataFrame:
     return words.select("row", "start", "end", F.lower("value").alias("term"))
 
 
-def _disclosing_cues(docs: DataFrame, together: DataFrame, alpha: float, min_support: int) -> DataFrame:
-    """The pairs of ``row`` and ``cue``, a term or a stem, that disclose one of the row's entities."""
-    joint = together.groupBy("entity", "entity_docs", "cue").agg(
+def _disclosing_cues(
+    docs: DataFrame, terms: DataFrame, mentions: DataFrame, alpha: float, min_support: int
+) -> DataFrame:
+    """A written table of the pairs of ``row`` and ``cue``, a term or a stem, that disclose one of the row's entities.
+
+    A cue is paired with entities only if its documents with any entity could be enough to disclose the rarest.
+    """
+    texts = docs.select(F.col("text").cast("string").alias("text")).distinct()
+    documents = docs.select(F.xxhash64("text")).distinct().count()
+
+    def discloses(joint_docs: Column, entity_docs: Column, margin: float = 0) -> Column:
+        information = F.log(documents / entity_docs)
+        mutual_information = information + F.log(joint_docs / F.col("cue_docs")) + margin
+        return (mutual_information >= information / alpha) & (mutual_information > 0)
+
+    held = materialize(_as_cues(terms.select("row", "term").distinct()).select("row", "cue").distinct())
+    counted = held.groupBy("cue").agg(F.count("*").alias("holder_docs")).join(_document_frequencies(texts), "cue")
+    suspects = counted.where(discloses(F.col("holder_docs"), F.lit(1), _ROUNDING))
+    suspects = materialize(join_derived(held, suspects, ["cue"]))
+    may_disclose = discloses(F.least("holder_docs", "entity_docs"), F.col("entity_docs"), _ROUNDING)
+    together = materialize(_together(terms, mentions, suspects, may_disclose, min_support))
+
+    joint = together.groupBy("entity", "entity_docs", "cue", "cue_docs").agg(
         F.count("*").alias("joint_docs"), F.max("nearness").alias("nearness")
     )
     # Any word of a text shares one document with its entities, so only further ones and nearness confirm a link.
     confirmation = F.col("joint_docs") - 1 + NEAR_DOCUMENTS * F.col("nearness")
     trust = F.least(F.lit(1), F.try_divide(confirmation, F.lit(min_support - 1)))
-    discounted = joint.withColumn("estimate", F.col("joint_docs") * trust).where("estimate > 0")
-    evidence = join_derived(discounted, _document_frequencies(docs), ["cue"])
-    information = F.log(docs.count() / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("estimate") / F.col("cue_docs"))
-    risky = evidence.where((mutual_information >= information / alpha) & (mutual_information > 0))
-    return together.join(risky.select("entity", "cue"), ["entity", "cue"]).select("row", "cue").distinct()
+    risky = joint.where(discloses(F.col("joint_docs") * trust, F.col("entity_docs"))).select("entity", "cue")
+    disclosing = materialize(join_derived(together, risky, ["entity", "cue"]).select("row", "cue").distinct())
+    release(held, suspects, together)
+    return disclosing
 
 
-def _together(terms: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """Each ``entity`` and ``cue`` that meet in a ``row``, with ``nearness`` from 0 to 1 where they are closest.
+def _together(
+    terms: DataFrame, mentions: DataFrame, suspects: DataFrame, may_disclose: Column, min_support: int
+) -> DataFrame:
+    """Each ``entity`` and suspect ``cue`` that meet in a ``row``, with their greatest ``nearness`` there, from 0 to 1.
 
-    Neighbours are found in short stretches of a text, so that work stays linear in its length.
+    A pair that is nowhere near needs two joint documents, so it also meets outside the entity's longest one. That
+    document, which may be a whole directory, makes no pairs; it is only asked about those that were found elsewhere.
     """
+    entity = ["entity", "entity_docs", "longest"]
+    pair = ["row", *entity, "cue", "cue_docs", "nearness"]
+    near = _as_cues(_neighbours(terms, mentions)).join(suspects, ["row", "cue"])
+    held = mentions.where(F.expr("row <> longest") | F.lit(min_support == 1)).select("row", *entity).distinct()
+    recurring = suspects.where(F.col("holder_docs") >= min(min_support, 2)).join(held, "row", "left_semi")
+    anywhere = tiled_join(held, recurring, ["row"], may_disclose).withColumn("nearness", F.lit(0.0))
+    met = near.select(pair).union(anywhere.select(pair))
+    asked = met.withColumns({"row": F.col("longest"), "nearness": F.lit(0.0)}).distinct()
+    in_longest = asked.join(suspects, ["row", "cue"], "left_semi")
+    return met.unionByName(in_longest).groupBy(pair[:-1]).agg(F.max("nearness").alias("nearness"))
+
+
+def _neighbours(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Terms with the entities near them, found in short stretches so that work stays linear in a text's length."""
 
     def stretches(reach: int) -> Column:
         first, last = (F.floor(edge / NEAR_CHARACTERS) for edge in (F.col("start") - reach, F.col("end") + reach))
         return F.explode(F.sequence(first, last)).alias("stretch")
 
-    held = ["row", "entity", "entity_docs"]
-    around = mentions.select(*held, F.struct("start", "end").alias("at"), stretches(NEAR_CHARACTERS))
+    around = mentions.select("*", F.struct("start", "end").alias("at"), stretches(NEAR_CHARACTERS)).drop("start", "end")
     gap = F.greatest(F.col("at.start") - F.col("end"), F.col("start") - F.col("at.end"))
     near = terms.select("*", stretches(0)).join(around.hint("shuffle_hash"), ["row", "stretch"])
-    near = near.where(gap < NEAR_CHARACTERS).select(*held, "term", (1 - gap / NEAR_CHARACTERS).alias("nearness"))
-    # Far from an entity of a single document, a discounted estimate is zero whatever the term.
-    recurring = mentions.where(F.col("entity_docs") >= min(min_support, 2)).select(*held).distinct()
-    anywhere = terms.select("row", "term").join(recurring.hint("shuffle_hash"), "row")
-    pairs = near.unionByName(anywhere.withColumn("nearness", F.lit(0.0)))
-    cues = pairs.withColumn("cue", F.explode(F.array("term", _stem(F.col("term"))))).where("cue IS NOT NULL")
-    return cues.groupBy(*held, "cue").agg(F.max("nearness").alias("nearness"))
+    return near.where(gap < NEAR_CHARACTERS).withColumn("nearness", 1 - gap / NEAR_CHARACTERS)
+
+
+def _as_cues(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("cue", F.explode(F.array("term", _stem(F.col("term"))))).where("cue IS NOT NULL")
 
 
 def _document_frequencies(docs: DataFrame) -> DataFrame:

@@ -1,11 +1,79 @@
 """Sanitisation against plain regular expressions and hand-computed disclosure. All personal data is made up."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from reelcare.llm.sanitisation import sanitise
 from tests.llm.corpus import DOCS, documents, odd_rows
 from tests.llm.plain import plain_spans
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, counting_rows, tuples
+
+
+def told_apart(rows):
+    """The rows with later copies of a text made different by trailing spaces, so that each counts as a document."""
+    seen = Counter()
+    for doc_id, text in rows:
+        yield doc_id, text + " " * seen[text]
+        seen[text] += 1
+
+
+def plain_term_spans(texts, alpha, min_support):
+    """Every pair of an address and a cue of each text, judged by its pointwise mutual information."""
+    places, holders, nearness = {}, defaultdict(set), defaultdict(float)
+    for text in texts:
+        found = [(match[0], *match.span()) for match in re.finditer(r"\S+", text)]
+        places[text] = [[place for place in found if ("@" in place[0]) == wanted] for wanted in (True, False)]
+        for value, *_ in places[text][0]:
+            holders[value].add(text)
+        for term, start, end in places[text][1]:
+            for cue in (term, term[:3] + "*"):
+                holders[cue].add(text)
+    for text, (entities, terms) in places.items():
+        for (entity, first, last), (term, start, end) in ((e, t) for e in entities for t in terms):
+            for key in ((frozenset(holders[entity]), cue) for cue in (term, term[:3] + "*")):
+                nearness[key] = max(nearness[key], 1 - max(first - end, start - last) / 80)
+
+    def discloses(cue, entity):
+        joint, information = len(holders[cue] & holders[entity]), math.log(len(places) / len(holders[entity]))
+        confirmation = joint - 1 + 2 * nearness[frozenset(holders[entity]), cue]
+        estimate = joint * (min(1, confirmation / (min_support - 1)) if min_support > 1 else 1)
+        return estimate > 0 and information + math.log(estimate / len(holders[cue])) >= information / alpha
+
+    for text, (entities, terms) in places.items():
+        for term, start, end in terms:
+            by_term, by_stem = (any(discloses(cue, e[0]) for e in entities) for cue in (term, term[:3] + "*"))
+            if by_term:
+                yield text, start, end, "[REDACTED]" if by_stem else term[:3] + "*"
+
+
+@pytest.mark.parametrize("alpha, min_support", [(1.2, 3), (1.1, 1)])
+def test_term_spans_equal_a_plain_computation_and_copies_change_none(alpha, min_support):
+    draw, texts = random.Random(3), []
+    for _ in range(300):
+        people = [int(120 * draw.random() ** 2) for _ in range(draw.choice([0, 0, 1, 3]))]
+        parts = [f"{int(3_000 * draw.random() ** 3):04}w" for _ in range(40)]
+        parts += [f"p{person}@x.example" for person in people] + [f"{person:03}name" for person in people[:2]]
+        texts.append(" ".join(draw.sample(parts, len(parts))))
+    docs = documents(enumerate(texts + texts[::4])).selectExpr("text", "text AS given")
+    found = sanitise(docs, alpha, min_support).selectExpr("given", "inline(spans)").where("kind = 'term'").distinct()
+    expected = list(plain_term_spans(texts, alpha, min_support))
+    assert len(expected) > 100
+    assert_same_rows(found.drop("kind"), expected)
+
+
+def test_a_directory_costs_rows_in_proportion_to_its_entries(spark):
+    def shuffled(count):
+        entries = [f"name{number} p{number}@x.example" for number in range(count)]
+        with counting_rows(spark) as rows:
+            result = sanitise(documents(enumerate(["\n".join(entries), *entries])))
+            assert result.where("doc_id = 0").selectExpr("size(spans)").first()[0] == 2 * count
+        return rows["shuffled"]
+
+    assert shuffled(1_000) < 2.2 * shuffled(500)
 
 
 def test_entities_are_those_of_the_plain_patterns():
@@ -35,6 +103,7 @@ def test_disclosing_terms_are_generalised_or_removed():
     rows = [(number, "The Zyxwell harbour dentist: ann@mail.example") for number in range(3)]
     rows += [(3, "unique 192.0.2.1"), *((number, "the harbour") for number in range(4, 10))]
     rows += [(number, "the dense hardwood") for number in range(10, 100)]
+    rows = list(told_apart(rows))
     lenient = {row["doc_id"]: row for row in sanitise(documents(rows)).toArrow().to_pylist()}
     assert (lenient[0]["text"], lenient[3]["text"]) == ("The [REDACTED] harbour den*: [EMAIL]", "[REDACTED] [IP]")
     places = [(span["kind"], span["start"], span["end"]) for span in lenient[0]["spans"]]
@@ -54,7 +123,7 @@ def test_entities_of_one_or_two_documents_are_protected_too():
         f"192.0.2.7 {filler}odd Vexmoor": f"[IP] {filler}odd [REDACTED]",
     }
     rows = list(enumerate([*texts, *["ask desk@mail.example and so on"] * 30, *["ask and so on"] * 5_000]))
-    result = sanitise(documents(rows)).where("doc_id < 4").select("doc_id", "text")
+    result = sanitise(documents(told_apart(rows))).where("doc_id < 4").select("doc_id", "text")
     assert_same_rows(result, list(enumerate(texts.values())))
 
 
