@@ -2,7 +2,10 @@
 
 An item with a budget of ``k`` edits is cut into ``k + 1`` pieces, of which any match holds one unchanged. All
 texts are scanned for pieces, and only the stretches around hits are verified, with Myers' bit-parallel edit
-distance (1999). The benchmark goes to the documents in blocks of bounded size, so they are never shuffled.
+distance (1999). The benchmark goes to the documents in blocks of bounded size.
+
+Items often share a template, and a piece inside it would hit once for each of them. Pieces are therefore cut to be
+equally rare within the benchmark, not equally long, and only stretches with enough of the item's words are verified.
 
 Words are runs of letters, marks and digits in lower case, so neither case, punctuation nor spacing hides a
 match. Each Chinese or Japanese character is a word.
@@ -11,20 +14,32 @@ match. Each Chinese or Japanese character is a word.
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelcare.llm.arrays import ODD_MULTIPLIER, hash_spans, merge_ranges, offsets_of, ranges, run_heads, true_runs
+from reelcare.llm.arrays import (
+    ODD_MULTIPLIER,
+    hash_spans,
+    merge_ranges,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+    true_runs,
+)
 from reelcare.llm.blocks import SLICE_BYTES, even_cuts, flat_bytes, utf8
 from reelcare.llm.identity import unwrapped
-from reelcare.plans.scratch import materialize, release
+from reelcare.operators.joins import join_derived, union_all
+from reelcare.plans.scratch import materialize
 
 BENCHMARK_BLOCK_BYTES = 16 << 20
-# A longer piece is looked up by its first words only.
-_LOOKUP_WORDS = 8
+# A longer piece is looked up by its rarest words only, and no piece is cut shorter for the sake of rarity.
+_LOOKUP_WORDS, _LEAST_WORDS = 8, 3
+_SIGNATURE_BITS, _WORDS_AT_ONCE = 256, 1 << 18
 _FILTER_BITS = 22
 # Unicode has no letter beyond the first number; the pair bounds its blocks of ideographs and kana.
 _LETTER_LIMIT, _UNSPACED = 0x323B0, (0x2E80, 0x9FFF)
@@ -74,17 +89,19 @@ def _matched(docs: DataFrame, benchmark: DataFrame, error_percent: int, min_word
         raise ValueError("error_percent must be from 0 to 99")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), utf8().alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text") + 8)).first()[0] or 0) // BENCHMARK_BLOCK_BYTES + 1
-    rows, stored = docs.select(F.struct("*").alias("doc"), F.array().cast(_MATCHES).alias("matches")), []
-    for block in range(blocks):
-        if block:
-            # One pass for each block, so that no task holds more than one index.
-            rows = materialize(rows)
-            release(*stored)
-            stored = [rows]
+    rows, text = docs.select(F.struct("*").alias("doc")), utf8("doc.text")
+
+    def matches_in(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = _search(_PieceIndex(chosen, error_percent, min_words), utf8("doc.text"))
-        rows = rows.withColumn("matches", F.concat("matches", found))
-    return rows
+        return _search(_PieceIndex(chosen, error_percent, min_words), text)
+
+    if blocks == 1:
+        return rows.withColumn("matches", matches_in(0))
+    # One scan for each block, so that no task holds more than one index. Only the matches are written down.
+    rows = rows.withColumn("digest", F.sha2(text, 256))
+    found = union_all(materialize(rows.select("digest", F.explode(matches_in(block)))) for block in range(blocks))
+    by_text = found.groupBy("digest").agg(F.collect_set("col").alias("matches"))
+    return join_derived(rows, by_text, ["digest"], "left").withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def _search(index: "_PieceIndex", text: Column) -> Column:
@@ -124,15 +141,15 @@ class _PieceIndex:
         self.sizes = np.diff(self.bounds)
         self.budgets = np.where(self.sizes < min_words, 0, self.sizes * error_percent // 100)
 
-        counts = np.where(self.sizes > 0, self.budgets + 1, 0)
-        item, number = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
-        start, end = ((number + step) * self.sizes[item] // counts[item] for step in (0, 1))
-        lengths, hashes = np.minimum(end - start, _LOOKUP_WORDS), np.zeros(len(item), dtype=np.uint64)
-        self.lengths = set(lengths.tolist())
-        for length, rolled in self._phrases(self.keys):
-            hashes[lengths == length] = rolled[(self.bounds[item] + start)[lengths == length]]
+        self.signatures = np.zeros(len(items) * _SIGNATURE_BITS, dtype=bool)
+        self.signatures[owners_of(self.sizes) * _SIGNATURE_BITS + _signature_bits(self.keys)] = True
+
+        item, start, lengths = self._pieces(np.where(self.sizes > 0, self.budgets + 1, 0))
+        self.lengths, hashes = set(lengths.tolist()), np.zeros(len(item), dtype=np.uint64)
+        for length, rolled in _phrases(self.keys, self.lengths):
+            hashes[lengths == length] = rolled[start[lengths == length]]
         order = np.argsort(hashes)
-        self.hashes, self.piece_item, self.piece_start = hashes[order], item[order], start[order]
+        self.hashes, self.piece_item, self.piece_start = hashes[order], item[order], (start - self.bounds[item])[order]
         self.may_occur = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.may_occur[hashes >> (64 - _FILTER_BITS)] = True
 
@@ -148,18 +165,36 @@ class _PieceIndex:
                 origin = words.origins[text]
                 yield text, (self.ids[item], distance, words.starts[start] - origin, words.ends[end - 1] - origin)
 
-    def _phrases(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length of pieces, the hash of that many words from every position."""
-        rolled = np.ones(len(keys) + 1, dtype=np.uint64)
-        for length in range(1, max(self.lengths, default=0) + 1):
-            rolled = rolled[:-1] * ODD_MULTIPLIER + keys[length - 1 :]
-            if length in self.lengths:
-                yield length, rolled
+    def _pieces(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, first word and length of the phrase by which each piece is looked up.
+
+        Any disjoint pieces keep the search exact; these share out each item's rarity.
+        """
+        item, number, rarity = owners_of(counts), ranges(0, counts), np.append(0, np.cumsum(_rarity(self.keys)))
+        first, last = self.bounds[item], self.bounds[item + 1]
+
+        def word_at(share: np.ndarray) -> np.ndarray:
+            return np.searchsorted(rarity, rarity[first] + (rarity[last] - rarity[first]) * share / counts[item])
+
+        least = np.minimum(self.sizes[item] // counts[item], _LEAST_WORDS)
+        starts, taken = np.minimum(word_at(number), last - (counts[item] - number) * least), offsets_of(least)[:-1]
+        starts = np.maximum.accumulate(starts - taken) + taken
+        ends = np.minimum(np.append(starts[1:], len(self.keys)), last)
+        lengths = np.minimum(ends - starts, _LOOKUP_WORDS)
+        return item, np.clip(word_at(number + 0.5) - lengths // 2, starts, ends - lengths), lengths
+
+    def _has_enough_words(self, words: _Words, item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each stretch may hold as many of its item's words as a match leaves unchanged."""
+        bits, lengths, held = _signature_bits(words.keys), ends - starts, np.zeros(len(item), dtype=np.int64)
+        for part in starmap(slice, even_cuts(offsets_of(lengths), _WORDS_AT_ONCE)):
+            cells = np.repeat(item[part] * _SIGNATURE_BITS, lengths[part]) + bits[ranges(starts[part], lengths[part])]
+            held[part] = np.diff(offsets_of(self.signatures[cells])[offsets_of(lengths[part])])
+        return held >= self.sizes[item] - self.budgets[item]
 
     def _candidates(self, words: _Words) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For each text and item with a piece hit, the disjoint ranges of words that a match would lie in."""
         hits = [np.zeros((2, 0), dtype=np.int64)]
-        for _, rolled in self._phrases(words.keys):
+        for _, rolled in _phrases(words.keys, self.lengths):
             places = np.flatnonzero(self.may_occur[(rolled >> (64 - _FILTER_BITS)).view(np.int64)])
             first = np.searchsorted(self.hashes, rolled[places])
             counts = np.searchsorted(self.hashes, rolled[places], side="right") - first
@@ -169,12 +204,37 @@ class _PieceIndex:
         low, high, aligned = words.bounds[text], words.bounds[text + 1], place - self.piece_start[piece]
         starts = np.maximum(aligned - self.budgets[item], low)
         ends = np.minimum(aligned + self.sizes[item] + self.budgets[item], high)
-        order = np.lexsort((item, text))
-        order = order[((self.sizes[item] >= self.min_words) | (self.sizes[item] == high - low))[order]]
+        is_eligible = (self.sizes[item] >= self.min_words) | (self.sizes[item] == high - low)
+        order = np.flatnonzero(is_eligible & self._has_enough_words(words, item, starts, ends))
+        order = order[np.lexsort((item[order], text[order]))]
         for group in np.split(order, np.flatnonzero(run_heads(text[order], item[order])))[1:]:
             yield text[group[0]], item[group[0]], *merge_ranges(starts[group], ends[group])
 
 
+def _phrases(keys: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the lengths, the hash of that many words from every position."""
+    rolled = np.ones(len(keys) + 1, dtype=np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        rolled = rolled[:-1] * ODD_MULTIPLIER + keys[length - 1 :]
+        if length in lengths:
+            yield length, rolled
+
+
+def _rarity(keys: np.ndarray) -> np.ndarray:
+    """For each word, one over the number of occurrences of the commonest short phrase that it is part of."""
+    ((_, phrases),) = _phrases(keys, {_LEAST_WORDS})
+    _, phrase, counts = np.unique(phrases, return_inverse=True, return_counts=True)
+    commonest = np.ones(len(keys))
+    for shift in range(_LEAST_WORDS):
+        covered = commonest[shift : shift + len(phrases)]
+        np.maximum(covered, counts[phrase], out=covered)
+    return 1 / commonest
+
+
+def _signature_bits(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.int64) & (_SIGNATURE_BITS - 1)
+
+
 def _folding_table() -> np.ndarray:
     """For each code point a 16-bit code of its lower case, or 0 if it separates words."""
     characters = map(chr, range(_LETTER_LIMIT + 1))

@@ -1,10 +1,12 @@
 """Pigeonhole matching against the full edit-distance table. The benchmark items are made up."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from reelcare.llm import decontamination
 from reelcare.llm.decontamination import closest_match, drop_contaminated, find_contamination
@@ -41,6 +43,26 @@ def test_all_matches_within_the_budget_are_found(monkeypatch, error_percent, blo
     assert_same_rows(found.selectExpr("doc_id", "inline(matches)").drop("start", "end"), wanted)
 
 
+@pytest.mark.parametrize("template_words", [7, 20])
+def test_items_with_a_common_template_are_not_each_verified_wherever_it_stands(template_words):
+    template = prose(template_words, 1)
+    items = [f"{template} {prose(36 - template_words, 10 + number)}" for number in range(1_000)]
+    index = decontamination._PieceIndex([Row(item_id=n, text=text.encode()) for n, text in enumerate(items)], 20, 5)
+    texts = [f"{template} {prose(200, 5_000 + number)} {edited(items[number], 7, number)}" for number in range(30)]
+    with patch.object(decontamination, "closest_match", wraps=closest_match) as verifications:
+        found = [(text, match[0]) for text, match in index.matches([text.encode() for text in texts])]
+    assert found == [(number, number) for number in range(30)]
+    assert verifications.call_count < (150 if template_words == 7 else 3_000)
+
+
+def test_a_benchmark_of_many_blocks_writes_down_matches_only(monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 200)
+    items, rows = frame(ITEMS, [(n, prose(20, n)) for n in range(4)]), [(n, prose(30, n % 20)) for n in range(40)]
+    with patch.object(decontamination, "materialize", wraps=decontamination.materialize) as writes:
+        assert drop_contaminated(documents(rows), items).count() == 32
+    assert writes.call_count > 1 and sum(call.args[0].count() for call in writes.call_args_list) == 8
+
+
 def test_case_punctuation_and_spacing_hide_nothing():
     items = [(1, "Où est la clé de la grande porte?"), (2, "他明天要去北京开会")]
     texts = ["😀 Dit-il: “OÙ est\nla  CLÉ — de la petite porte !” Fin.", "听说他明天要去上京开会了"]
