@@ -11,7 +11,6 @@ Words are runs of anything but ASCII white space, with A-Z lowered; shingles are
 A text shorter than a shingle is one shingle. A null or blank text has the empty set and links with nothing.
 """
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -33,7 +32,9 @@ from reelcare.plans.scratch import materialize, release, transient_shuffles
 BLOCK_BYTES = 4 << 20
 # A tile holds about this many shingles, and counts every set as at least the second number.
 TILE_SHINGLES = 1 << 19
-LEAST_SET_WEIGHT = 1 << 13
+LEAST_SET_WEIGHT = 1 << 7
+# The random tiles that connect a family too large for one tile hold no more sets than about this.
+SAMPLED_SETS = 32
 # Tables about sets are far smaller than the corpus, and get one file for this many of its words.
 WORDS_PER_FILE = 1 << 24
 
@@ -158,7 +159,7 @@ def _reduce_sets(block: dict, messages: Messages, width: int, percent: int) -> d
 
 
 def _guests(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``host`` and ``set_id``, with the set's ``weight`` and the number of ``tiles`` at the host.
+    """The pairs of ``host`` and ``set_id``, with the set's ``weight`` and the host's ``tiles`` and ``sets``.
 
     Of two similar sets, the smaller has their rarest common token within a shorter prefix. Only such
     members stand for election, so a list without one, as for a passage in otherwise different texts, drops out.
@@ -181,8 +182,8 @@ def _guests(sets: DataFrame, percent: int) -> DataFrame:
     )
     hosted = join_derived(entries, lists.where("members > 1 AND host IS NOT NULL"), ["token"])
     guests = hosted.where(reaches(F.col("smallest"))).select("host", "set_id", "weight").distinct()
-    tiles = guests.groupBy("host").agg(F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tiles"))
-    return _stored(join_derived(guests, tiles, ["host"]), sets)
+    tiles = F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tiles")
+    return _stored(join_derived(guests, guests.groupBy("host").agg(tiles, F.count("*").alias("sets")), ["host"]), sets)
 
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +198,8 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
         return component_labels(_join_tiles(placed, sets, percent, node).repartition(len(sets.inputFiles())))
 
     guests = _guests(sets, percent)
-    drawn = F.array_distinct(F.array(*(_draw_tile(2 * F.col("tiles") - 1, draw) for draw in range(2))))
+    random_tiles = F.expr(f"IF(tiles = 1, 1, greatest(2 * tiles - 1, sets DIV {SAMPLED_SETS}))")
+    drawn = F.array_distinct(F.array(*(_draw_tile(random_tiles, draw) for draw in range(2))))
     sampled = guests.select("host", "set_id", F.explode(drawn).alias("tile"))
     labels = materialize(connected(sampled, "set_id").toDF("set_id", "label"))
     labelled = _labelled(sets.drop("shared"), labels)
@@ -248,8 +250,8 @@ def _join_tiles(
 
     def join(tile: pa.Table) -> pa.Table:
         members = [tokens.values.to_numpy() for tokens in tile["shared"]]
-        answers = similar_sets(members, tile["n_shingles"].to_numpy(), percent)
-        ends = tile["node"].to_numpy()[_spanning_links(answers, len(tile)) if spanning else _all_links(answers)]
+        link = _spanning_links if spanning else _all_links
+        ends = tile["node"].to_numpy()[link(members, tile["n_shingles"].to_numpy(), percent)]
         ends = ends[:, ends[0] != ends[1]]
         return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
 
@@ -258,14 +260,15 @@ def _join_tiles(
     return rows.groupBy("host", "tile").applyInArrow(join, "a bigint, b bigint")
 
 
-def _all_links(answers: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
+def _all_links(members: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    answers = similar_sets(members, sizes, percent)
     return np.hstack([np.broadcast_arrays(number, partners[partners > number]) for number, partners in answers])
 
 
-def _spanning_links(answers: Iterator[tuple[int, np.ndarray]], count: int) -> np.ndarray:
-    root = np.arange(count)
-    for number, partners in answers:
-        joining = np.zeros(count, dtype=bool)
+def _spanning_links(members: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    root = np.arange(len(sizes))
+    for number, partners in similar_sets(members, sizes, percent, root):
+        joining = np.zeros(len(root), dtype=bool)
         joining[root[partners]] = True
         root[joining[root]] = root[number]
-    return np.stack([np.arange(count), root])
+    return np.stack([np.arange(len(root)), root])

@@ -18,10 +18,13 @@ from reelcare.llm.arrays import offsets_of, owners_of, ranges, run_heads
 SLACK = 10
 
 
-def similar_sets(sets: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def similar_sets(
+    sets: Sequence[np.ndarray], sizes: np.ndarray, percent: int, families: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, its number and those of all others with a Jaccard similarity of ``percent`` or more.
 
-    ``sets`` may leave out tokens that no other set has; ``sizes`` counts them too.
+    ``sets`` may leave out tokens that no other set has; ``sizes`` counts them too. A caller that wants only
+    the connected ``families`` keeps their labels current there, and partners within one are not looked for.
     """
     slack = min(SLACK, percent - 1)
     index = SkipIndex(sets, sizes, percent - slack)
@@ -30,8 +33,10 @@ def similar_sets(sets: Sequence[np.ndarray], sizes: np.ndarray, percent: int) ->
         if answered[leader]:
             continue
         near = index.candidates(leader)
+        if families is not None:
+            near = near[(families[near] != families[leader]) | (near == leader)]
         overlaps = index.overlaps(leader, near)
-        close = _reach(overlaps, sizes[leader] + sizes[near], 100 - slack) | (near == leader)
+        close = _reach(overlaps, sizes[leader] + sizes[near], max(100 - slack, percent)) | (near == leader)
         for follower in near[close & ~answered[near]]:
             answered[follower] = True
             derived = overlaps if follower == leader else overlaps + index.overlap_change(leader, follower)[near]

@@ -52,7 +52,10 @@ def test_families_larger_than_a_tile_lose_no_link(monkeypatch):
     assert_same_rows(jaccard.near_duplicate_groups(documents(corpus())), groups(corpus()))
 
 
-def test_a_family_of_near_copies_costs_rows_in_proportion_to_its_size(spark):
+@pytest.mark.parametrize("tile_shingles", [jaccard.TILE_SHINGLES, 64 * jaccard.LEAST_SET_WEIGHT])
+def test_a_family_of_near_copies_costs_rows_in_proportion_to_its_size(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile_shingles)
+
     def shuffled(count):
         tails = ((number, prose(1 if number % 2 else 20, 10_000 + number, 10**9)) for number in range(count))
         rows = [(number, " ".join([*words(104 - len(tail.split()), 1), tail])) for number, tail in tails]
@@ -63,6 +66,20 @@ def test_a_family_of_near_copies_costs_rows_in_proportion_to_its_size(spark):
     assert shuffled(4_000) < 2.2 * shuffled(2_000)
 
 
+def test_templated_texts_just_below_the_threshold_travel_a_few_times_each():
+    def filled_in(number):
+        draw, text = random.Random(number), words(200, 1)
+        for place in range(5, 200, 10):
+            text[place] = f"choice{draw.randrange(2)}"
+        return " ".join(text)
+
+    rows = [(number, filled_in(number)) for number in range(600)]
+    with patch.object(jaccard, "_join_tiles", wraps=jaccard._join_tiles) as joins:
+        assert_same_rows(jaccard.near_duplicate_groups(documents(rows)), groups(rows))
+    (placed,) = (call.args[0] for call in joins.call_args_list)
+    assert placed.count() == placed.select("host", "set_id").distinct().count() < 8 * len(rows)
+
+
 def test_the_whole_join_has_every_link_between_different_sets(monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 8 * jaccard.LEAST_SET_WEIGHT)
     texts = [text for _, text in corpus()]
