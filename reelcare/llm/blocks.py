@@ -4,8 +4,6 @@ Operators that look at every word or byte cannot afford a Spark row for each. Th
 by block, let Spark shuffle packed arrays, and join the answers back to the blocks.
 """
 
-import ctypes
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -23,7 +21,6 @@ from reelcare.session import session_settings
 BLOCK_DOCUMENTS = 100_000
 # Byte-by-byte array work goes in slices that stay in the processor's cache.
 SLICE_BYTES = 256 << 10
-_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
 Messages = Mapping[str, list[dict]]
 
@@ -65,7 +62,6 @@ def write_blocks(
     rows = docs.select(F.struct(*carried).alias("doc"), utf8().alias("text"))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _keep_freed_memory()
         for batch in batches:
             size, content = encode(batch["text"])
             members = pa.ListArray.from_arrays([0, len(batch)], batch["doc"])
@@ -119,13 +115,5 @@ def carried_columns(block: dict) -> dict[str, pa.Array]:
 
 
 def _block_at(table: pa.Table | pa.RecordBatch, index: int) -> dict:
-    _keep_freed_memory()
     cells = {name: table[name][index] for name in table.column_names}
     return {name: cell.values if name == "docs" else cell.as_py() for name, cell in cells.items()}
-
-
-def _keep_freed_memory() -> None:
-    """Have glibc reuse one block's arrays for the next. Mapping fresh pages can take as long as the work on them."""
-    if sys.platform == "linux" and (set_option := getattr(ctypes.CDLL(None), "mallopt", None)):
-        set_option(_M_TRIM_THRESHOLD, 256 << 20)
-        set_option(_M_MMAP_THRESHOLD, 32 << 20)
