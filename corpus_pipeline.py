@@ -1,6 +1,11 @@
 """From raw documents to a training stream: filter by language, deduplicate, decontaminate and mix.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder.
+Every stage takes the session, the documents that the stage before it kept, and the data folder. In every stage an
+empty table stays empty, texts of any length are read whole, and further columns pass through.
+
+Cutting repeated lines can disguise what the later stages look for: a near copy keeps only the lines in which it
+differs, and a quoted benchmark item may lose some of its own. Those two stages therefore judge each document that
+reaches them twice, by its present text and by the one that the data folder has under its id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +19,47 @@ from reelcare.plans.scratch import materialize, release
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one language, as learnt from those of them that name their ``lang``.
 
-    Null texts and texts without a letter go. If no row names a language, all others stay.
+    Null texts and texts without a letter go. If no row names a language, all others stay. Only the text decides,
+    so repeated rows stay or go together and ids may be null.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occurred before, drop the documents that this empties, and recount ``n_chars``."""
+    """Cut the runs of lines that occurred before, drop the documents that this empties, and recount ``n_chars``.
+
+    A lower id is earlier and a null id last. Null and blank texts stay, and repeated rows get the same result.
+    """
     return line_dedup.keep_first_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents whose five-word shingles are at least 80% alike."""
-    return jaccard.drop_near_duplicates(docs)
+    """Keep the lowest id of each group of documents whose five-word shingles are, or were, at least 80% alike.
+
+    Null and blank texts are like no other and stay. A null id comes last, and of repeated rows one stays.
+    """
+    groups = jaccard.near_duplicate_groups(read_corpus_table(spark, sf_dir)).join(docs, "doc_id", "left_semi")
+    heads = groups.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+    copies = materialize(groups.select("doc_id").join(heads, "doc_id", "left_anti"))
+    return _without(jaccard.drop_near_duplicates(docs), copies)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, even with a fifth of its words changed."""
-    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold, or held, an item of the folder's benchmark, even with a fifth of its words changed.
+
+    Null and blank texts stay, and null and blank items match nothing. Repeated rows stay or go together.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    delivered = decontamination.find_contamination(read_corpus_table(spark, sf_dir), benchmark)
+    flagged = materialize(delivered.where("size(matches) > 0").select("doc_id"))
+    return _without(decontamination.drop_contaminated(docs, benchmark), flagged)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every use of a document its ``position`` in a stream that repeats small sources to meet their weights."""
+    """Give every use of a document its ``position`` in a stream that repeats small sources to meet their weights.
+
+    Every row gets a place of its own, whatever its text or id, and null is a source like any other.
+    """
     return mixing.mix_sources(docs)
 
 
@@ -56,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

@@ -13,9 +13,9 @@ ITEM = prose(30, 500)
 FOOTER = "\n".join(prose(8, 600 + line) for line in range(3))
 
 
-def data_folder(folder, rows):
+def data_folder(folder, rows, item=ITEM):
     pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
-    pq.write_table(arrow_table("item_id bigint, text string", [(1, ITEM), (2, None)]), folder / "benchmark.parquet")
+    pq.write_table(arrow_table("item_id bigint, text string", [(1, item), (2, None)]), folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -45,6 +45,24 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert docs.select("position").distinct().count() == docs.count() > first_uses.count()
 
 
+def test_cut_lines_hide_neither_a_near_copy_nor_a_benchmark_item(spark, tmp_path):
+    paragraphs = [prose(70, 700 + number) for number in range(4)]
+    opening, *rest = (prose(12, 800 + number) for number in range(3))
+    near_copy = [*paragraphs[:3], edited(paragraphs[3], 2, 1)]
+    texts = ["\n".join(paragraphs), "\n".join(near_copy), *(f"{opening}\n{prose(60, number)}" for number in range(10))]
+    texts.append("\n".join([prose(60, 900), opening, *rest]))
+    rows = [(doc_id, text, "xx", "web", len(text)) for doc_id, text in enumerate(texts)]
+    stream = corpus_pipeline.run(spark, data_folder(tmp_path, rows, "\n".join([opening, *rest])))
+    assert sorted(tuples(stream.where("epoch = 0"), "doc_id")) == [(0,), *zip(range(2, 12))]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:], ids=lambda value: getattr(value, "__name__", ""))
+def test_later_stages_keep_null_and_blank_texts(spark, tmp_path, name, stage):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in odd_rows()]
+    kept = stage(spark, documents(rows, DOCUMENTS), data_folder(tmp_path, rows))
+    assert set(tuples(kept, "doc_id", "text")) == set(odd_rows()), name
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "just one text", "xx", "web", 13)]], ids=["no rows", "one row"])
 def test_tiny_corpora(spark, tmp_path, rows):
     stream = corpus_pipeline.run(spark, data_folder(tmp_path, rows))
