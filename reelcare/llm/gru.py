@@ -2,6 +2,7 @@
 
 Windows are the columns of a matrix of byte values, filled up with ``PADDING``. The weights hold both
 directions in their first axis, and the update gate, the reset gate and the proposal in their second.
+Gates and proposal are squashed by ``x / (1 + |x|)`` (Glorot and Bengio 2010), which costs a fraction of ``tanh``.
 """
 
 from collections.abc import Iterable
@@ -24,7 +25,7 @@ def initial_weights(hidden: int, classes: int, random: np.random.Generator) -> W
     """Small random weights. Update gates start half shut, and stay wholly shut for padding."""
     embedding = random.normal(0, 0.3, (2, 3, PADDING + 1, hidden))
     embedding[:, 0] += np.linspace(0, 1.5, hidden)
-    embedding[:, 0, PADDING] = 1e4
+    embedding[:, 0, PADDING] = 1e20
     recurrent = random.normal(0, 0.5 / np.sqrt(hidden), (2, 3, hidden, hidden))
     output = random.normal(0, 1 / np.sqrt(hidden), (2, classes, hidden))
     return Weights(*(part.astype(np.float32) for part in (embedding, recurrent, output, np.zeros((classes, 1)))))
@@ -40,15 +41,15 @@ def read_windows(
         gates, carried = embedding.take(windows[position], axis=1, mode="clip"), state @ recurrent
         switches, (update, reset, proposal) = gates[:2], gates
         switches += carried[:2]
-        np.tanh(switches, out=switches)
+        _squash(switches, carried[:2])
         switches *= 0.5
         switches += 0.5
-        proposal += reset * carried[2]
-        np.tanh(proposal, out=proposal)
+        proposal += np.multiply(reset, carried[2], out=carried[0])
+        _squash(proposal, carried[0])
         previous, state = state, state - proposal
         state *= update
         state += proposal
-        scores[position] = output @ state.T
+        np.matmul(output, state.T, out=scores[position])
         if trace is not None:
             trace.append((previous, update, reset, proposal, carried[2], state))
     return scores, state
@@ -98,9 +99,9 @@ def loss_and_gradient(
     for side, direction in enumerate(_DIRECTIONS):
         previous, update, reset, proposal, carried, state = map(np.array, zip(*trace[side * length :][:length]))
         # How the state moves with each gate's input, and with what the previous state carries into each gate.
-        by_proposal = (1 - update) * (1 - proposal**2)
-        by_update, by_reset = (previous - proposal) * update * (1 - update), by_proposal * carried * reset * (1 - reset)
-        by_input = np.stack([2 * by_update, 2 * by_reset, by_proposal])
+        by_proposal = (1 - update) * _slope(proposal)
+        by_update = (previous - proposal) * _slope(2 * update - 1) / 2
+        by_input = np.stack([by_update, by_proposal * carried * _slope(2 * reset - 1) / 2, by_proposal])
         by_carried = np.stack([by_input[0], by_input[1], by_proposal * reset])
         pull, backwards = errors[direction] @ weights.output[side], weights.recurrent[side].transpose(0, 2, 1).copy()
         for step in range(length - 1, 0, -1):
@@ -131,3 +132,14 @@ def train(weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], st
             mean += 0.1 * (slope / clipping - mean)
             square += 0.01 * ((slope / clipping) ** 2 - square)
             part -= pace * mean / (np.sqrt(square) + 1e-6)
+
+
+def _squash(values: np.ndarray, scratch: np.ndarray) -> None:
+    np.abs(values, out=scratch)
+    scratch += 1
+    values /= scratch
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the squashing function where it has these values."""
+    return (1 - np.abs(squashed)) ** 2

@@ -124,15 +124,20 @@ def _pool(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.nda
     for first, last in even_cuts(offsets_of(counts), _SCORES_AT_ONCE // (WINDOW * len(model.languages)) + 1):
         texts = first + owners_of(counts[first:last])
         windows = _windows(data, offsets[texts] + WINDOW * ranges(0, counts[first:last]), offsets[texts + 1])
-        scores = _read_texts(model.weights, 0, windows, counts[first:last])
-        scores += _read_texts(model.weights, 1, windows, counts[first:last])
-        probabilities, real = to_probabilities(model.weights, scores), (windows != PADDING)[:, None]
-        labelled = (probabilities == probabilities.max(axis=1, keepdims=True)) & real
-        np.add.at(sums[0], texts, np.multiply(probabilities, real, out=probabilities).sum(axis=2))
-        np.add.at(sums[1], texts, labelled.sum(axis=2, dtype=np.int16))
+        for total, by_window in zip(sums, _label_texts(model.weights, windows, counts[first:last])):
+            np.add.at(total, texts, by_window)
     return sums / np.maximum(sizes, 1)[:, None]
 
 
+def _label_texts(weights: Weights, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By window and language: the summed probabilities of the window's bytes, and how many are labelled so."""
+    scores, real = _read_texts(weights, 0, windows, counts), (windows != PADDING)[:, None]
+    scores += _read_texts(weights, 1, windows, counts)
+    probabilities = np.multiply(to_probabilities(weights, scores), real, out=scores)
+    labelled = (probabilities == probabilities.max(axis=1, keepdims=True)) & real
+    return probabilities.sum(axis=2), labelled.sum(axis=2, dtype=np.int16)
+
+
 def _read_texts(weights: Weights, side: int, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One direction's scores by window, class and position, for texts of ``counts`` consecutive windows each.
 

@@ -61,19 +61,23 @@ def test_the_whole_of_a_long_text_counts(model):
     assert found == ("down", pytest.approx(0.75, abs=0.03), pytest.approx(0.75, abs=0.03))
 
 
+def squashed(values):
+    return values / (1 + abs(values))
+
+
 def plain_probabilities(weights, text):
     """One pass over all bytes in each direction, a byte at a time, and the mean of the positions' probabilities."""
     scores = np.tile(weights.bias.T, (len(text.encode()), 1)).astype(float)
     for step, embedding, recurrent, output in zip((1, -1), *weights[:3]):
         state = np.zeros(output.shape[1])
         for position, byte in list(enumerate(text.encode().lower()))[::step]:
-            update, reset = (1 / (1 + np.exp(-2 * (embedding[g, byte] + state @ recurrent[g]))) for g in (0, 1))
-            state = update * state + (1 - update) * np.tanh(embedding[2, byte] + reset * (state @ recurrent[2]))
+            update, reset = ((1 + squashed(embedding[gate, byte] + state @ recurrent[gate])) / 2 for gate in (0, 1))
+            state = update * state + (1 - update) * squashed(embedding[2, byte] + reset * (state @ recurrent[2]))
             scores[position] += output @ state
     return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).mean(axis=0)
 
 
-@pytest.mark.parametrize("shut", [0, 4], ids=["as trained", "slow to forget"])
+@pytest.mark.parametrize("shut", [0, 1_000], ids=["as trained", "slow to forget"])
 def test_scores_equal_one_plain_pass_over_the_whole_text(model, monkeypatch, shut):
     monkeypatch.setattr(language_id, "STRETCH_WINDOWS", 3)
     weights = model.weights._replace(embedding=model.weights.embedding.copy())
