@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from reelcare.llm.identity import unwrapped
 from reelcare.llm.pfair import Schedule
-from reelcare.operators.joins import join_derived
 from reelcare.plans.scratch import materialize
 from reelcare.plans.sizing import shuffle_width
 
@@ -70,24 +69,12 @@ def mix_sources(
     # A weight counts as the decimal that it prints as, so 0.1 is a tenth.
     schedule = Schedule([Fraction(str(target)) for target, _, _ in lanes], [members for _, members, _ in lanes])
     horizon = max((schedule.deadline(lane, needed - 1) for lane, (_, _, needed) in enumerate(lanes)), default=0)
-    described = [(n, lane.target, schedule.weight(n), schedule.due(n, horizon) + 1) for n, lane in enumerate(lanes)]
-    described = _lookup(spark, "lane bigint, target double, weight double, most bigint", described)
-    sources = sources.join(described, "target")
+    described = [(lane, target, schedule.weight(lane)) for lane, (target, _, _) in enumerate(lanes)]
+    sources = sources.join(_lookup(spark, "lane bigint, target double, weight double", described), "target")
     sources = materialize(_ranked(sources.withColumn("draw", F.xxhash64("origin")), "lane", "origin", "member"))
-
-    timetable = materialize(_timetable(spark, schedule, horizon))
-    block, uses = ["lane", "member", "block"], f"least(most * {block_size}, allowed)"
-    last_needed = timetable.join(sources.selectExpr("lane", "member", "needed - 1 AS block"), block)
-    timetable = timetable.where(F.col("slot") <= F.lit(last_needed.agg(F.max("slot")).first()[0]))
-    scheduled = (
-        join_derived(_ranked(rows, "origin", "content", "rank"), sources.drop("draw"), ["origin"])
-        .withColumn("epoch", F.explode(F.expr(f"sequence(0, ({uses} - 1 - rank) DIV size)")))
-        .withColumn("use", F.expr("epoch * size + rank"))
-        .withColumn("block", F.expr(f"use DIV {block_size}"))
-        # The timetable grows with the corpus, so it is never broadcast, and a hash join spares the texts a sort.
-        .join(timetable.hint("shuffle_hash"), block)
-        .withColumn("position", F.col("slot") * block_size + F.col("use") % block_size)
-    )
+    uses = _uses(materialize(_timetable(spark, schedule, horizon)), sources, block_size)
+    # The uses grow with the corpus, so they are never broadcast, and a hash join spares the texts a sort.
+    scheduled = _ranked(rows, "origin", "content", "rank").join(uses.hint("shuffle_hash"), ["origin", "rank"])
     added = ("weight", "epoch", "release", "deadline", "slot", "position")
     return unwrapped(scheduled, {name: F.col(name) for name in added})
 
@@ -127,6 +114,19 @@ def _timetable(spark: SparkSession, schedule: Schedule, horizon: int) -> DataFra
     return firsts.mapInArrow(work_out, ", ".join(f"{name} bigint" for name in _TIMETABLE))
 
 
+def _uses(timetable: DataFrame, sources: DataFrame, block_size: int) -> DataFrame:
+    """Each ``position`` until the last source has been read once, with the ``rank`` and ``epoch`` that fill it."""
+    blocks = timetable.join(sources, ["lane", "member"])
+    last_slot = blocks.where("block = needed - 1").agg(F.max("slot")).first()[0]
+    return (
+        blocks.where(F.col("slot") <= F.lit(last_slot))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_size - 1))))
+        .selectExpr("*", f"block * {block_size} + offset AS use", f"slot * {block_size} + offset AS position")
+        .where("allowed IS NULL OR use < allowed")
+        .selectExpr("*", "use % size AS rank", "use DIV size AS epoch")
+    )
+
+
 def _ranked(rows: DataFrame, group: str, tie_break: str, name: str) -> DataFrame:
     """Number the rows of each group from 0 by their ``draw``, whose leading bits split a large group evenly."""
     bits, keys = (BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)).bit_length(), [group, "bucket"]
