@@ -2,15 +2,19 @@
 
 import hashlib
 import zlib
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelcare import cli
 from reelcare.catalog import equivalent_sql
 from reelcare.llm import queries
+from reelcare.llm.conversations import audit_repairs
 from tests.faults import losing_executors
 from tests.llm import plain
+from tests.llm.plain_repair import plain_audit
 from tests.support import assert_same_rows, load_rows, run_sql, sample_dir, tuples
 
 
@@ -80,6 +84,31 @@ def test_held_out_languages(spark):
     assert sum(actual[doc_id] == lang for doc_id, lang in predicted.items()) >= 0.98 * len(predicted)
 
 
+def test_shards_differ_by_no_more_than_the_largest_group(spark, data_dir, rows):
+    sharded, texts = queries.minimax_shards(spark, data_dir).toArrow(), dict(rows)
+    digests = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in rows]
+    assert_same_rows(sharded.select(["doc_id", "size", "text_crc32"]), digests)
+    shards, groups = Counter(), Counter()
+    for doc_id, size, shard in tuples(sharded, "doc_id", "size", "shard"):
+        shards[shard] += size
+        groups[texts[doc_id], shard] += size
+    assert set(shards) == set(range(40)) and len(groups) == len(set(texts.values()))
+    assert max(shards.values()) - min(shards.values()) <= max(groups.values())
+
+
+def test_repaired_conversations(spark, data_dir):
+    given = defaultdict(list)
+    for row in load_rows(data_dir, "conversations"):
+        given[row["conv_id"]].append((row["turn"], row["role"], row["text"]))
+    audits = audit_repairs(queries.repaired_conversations(spark, data_dir))
+    assert_same_rows(audits, [(conv_id, *plain_audit(messages)) for conv_id, messages in given.items()])
+
+
+def test_whitened_embeddings_have_unit_covariance(spark, data_dir):
+    whitened = queries.whitened_embeddings(spark, data_dir, components=16).toArrow()["whitened"].to_pylist()
+    assert np.cov(np.transpose(whitened), bias=True) == pytest.approx(np.eye(16), abs=1e-12)
+
+
 def test_the_command_line_saves_a_mix_of_all_documents(spark, data_dir, rows, output):
     assert cli.main(["pfair_mix", data_dir, "--save-to", output], modules=[queries.__name__]) == 0
     assert_same_rows(spark.read.parquet(output).where("epoch = 0").select("doc_id"), [row[:1] for row in rows])
