@@ -103,10 +103,8 @@ def _end_to_end(parts: DataFrame, even_share: int, bits: int) -> DataFrame:
 
 def _search(whole: DataFrame, shards: int, total: int, largest: int) -> list[int]:
     """The shards' starts at the smallest feasible capacity, if only the groups of ``whole`` must not be cut."""
-    starts, ends, zero = F.col("spans.start"), F.col("spans.end"), F.lit(0).cast("bigint")
-    line = whole.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    line = line.select(starts.alias("starts"), ends.alias("ends"))
-    each_shard, steps = F.sequence(F.lit(1), F.lit(shards)), total.bit_length()
+    line = whole.agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
+    each_shard, zero, steps = F.sequence(F.lit(1), F.lit(shards)), F.lit(0).cast("bigint"), total.bit_length()
 
     def around(offset: Column) -> Column:
         """The start and the end of the group that holds the byte at ``offset``; just that byte if none does."""
