@@ -129,17 +129,23 @@ def _pool(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.nda
     return sums / np.maximum(sizes, 1)[:, None]
 
 
-def _label_texts(weights: Weights, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _label_texts(weights: Weights, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """By window and language: the summed probabilities of the window's bytes, and how many are labelled so."""
-    scores, real = _read_texts(weights, 0, windows, counts), (windows != PADDING)[:, None]
-    scores += _read_texts(weights, 1, windows, counts)
-    probabilities = np.multiply(to_probabilities(weights, scores), real, out=scores)
-    labelled = (probabilities == probabilities.max(axis=1, keepdims=True)) & real
-    return probabilities.sum(axis=2), labelled.sum(axis=2, dtype=np.int16)
-
-
-def _read_texts(weights: Weights, side: int, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One direction's scores by window, class and position, for texts of ``counts`` consecutive windows each.
+    shape = len(windows), len(weights.bias)
+    forward, sums = np.empty((*shape, WINDOW), dtype=weights.bias.dtype), np.empty((2, *shape))
+    for batch, scores in _read_texts(weights, 0, windows, counts):
+        forward[batch] = scores.T
+    for batch, scores in _read_texts(weights, 1, windows, counts):
+        probabilities, real = to_probabilities(weights, forward[batch] + scores.T), (windows[batch] != PADDING)[:, None]
+        labelled = (probabilities == probabilities.max(axis=1, keepdims=True)) & real
+        sums[:, batch] = (probabilities * real).sum(axis=2), labelled.sum(axis=2, dtype=np.int16)
+    return sums
+
+
+def _read_texts(
+    weights: Weights, side: int, windows: np.ndarray, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of windows with one direction's scores, which replace any before, for texts of ``counts`` windows.
 
     Every stretch starts in a blank state. When the window before it is done, it is read again from that window's
     last state, and so on for as long as that changes the state handed on. The result is that of one pass from end
@@ -148,15 +154,14 @@ def _read_texts(weights: Weights, side: int, windows: np.ndarray, counts: np.nda
     step, number = (1, -1)[side], ranges(0, counts)
     before, after = (number, np.repeat(counts, counts) - 1 - number)[::step]
     entering, pending = blank_states(weights, len(windows))[side], before % STRETCH_WINDOWS == 0
-    entering[~pending] = np.inf
-    scores, rounds = np.empty((len(windows), len(weights.bias), WINDOW), dtype=entering.dtype), 0
+    entering[~pending], rounds = np.inf, 0
     while len(ready := np.flatnonzero(pending)[::step]):
         if (rounds := rounds + 1) > 2 * STRETCH_WINDOWS:
             ready = ready[run_heads(ready - number[ready])]
         pending[ready] = False
         for batch in np.array_split(ready, -(-len(ready) // _WINDOWS_AT_ONCE)):
-            own, leaving = read_windows(weights, side, windows[batch].T.astype(np.int64, order="C"), entering[batch])
-            scores[batch] = own.T
+            scores, leaving = read_windows(weights, side, windows[batch].T.astype(np.int64, order="C"), entering[batch])
+            yield batch, scores
             following, leaving = batch[after[batch] > 0] + step, leaving[after[batch] > 0]
             moved = np.abs(leaving - entering[following]).max(axis=1) > _AGREEMENT
             entering[following[moved]], pending[following[moved]] = leaving[moved], True
