@@ -15,6 +15,8 @@ from reelcare.llm import decontamination, jaccard, language_id, line_dedup, mixi
 from reelcare.llm.tables import read_corpus_table
 from reelcare.plans.scratch import materialize, release
 
+ARROW_BATCH_BYTES = 6_000_000
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one language, as learnt from those of them that name their ``lang``.
@@ -22,6 +24,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null texts and texts without a letter go. If no row names a language, all others stay. Only the text decides,
     so repeated rows stay or go together and ids may be null.
     """
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
@@ -49,6 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and blank texts stay, and null and blank items match nothing. Repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     delivered = decontamination.find_contamination(read_corpus_table(spark, sf_dir), benchmark)
     flagged = materialize(delivered.where("size(matches) > 0").select("doc_id"))
@@ -82,5 +86,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch of texts is held several times over outside the heap. The setting stays, as a stage runs later."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
