@@ -14,6 +14,8 @@ from reelcare.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Parquet looks at a page's size only after 100 rows, and its codecs keep buffers as large as any page.
+_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
 _written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -45,7 +47,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None, partition_b
     path = new_folder(rows.sparkSession, "step")
     if (scope := _tables_in_scope.get()) is not None:
         scope.append(path)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
     _written_to[table] = path
     return table
