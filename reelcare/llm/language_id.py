@@ -165,7 +165,6 @@ def _read_texts(
             following, leaving = batch[after[batch] > 0] + step, leaving[after[batch] > 0]
             moved = np.abs(leaving - entering[following]).max(axis=1) > _AGREEMENT
             entering[following[moved]], pending[following[moved]] = leaving[moved], True
-    return scores
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
