@@ -1,12 +1,12 @@
 """Auditing the clinic's raw tables, and loading them with every rule enforced."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.clinic.rules import PROCEDURES, RULES, split_lookups, status_once_served
-from reelcare.operators.constraints import Enforced, dangling_keys, enforce, key_collisions, row_violations
+from reelcare.operators.constraints import Enforced, TableRules, dangling_keys, enforce, key_collisions, row_violations
 from reelcare.operators.joins import flag_match, stack
 from reelcare.plans.parallel import side_by_side
 
@@ -25,11 +25,16 @@ def check_row_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: row_violations(tables[name], rules) for name, rules in RULES.items()}, "table_name")
 
 
-def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every foreign key value that points to no row. A parent counts even if it breaks rules itself."""
-    parents = {**tables, **split_lookups(tables["clinic_lookups"])}
-    children = {name: rules for name, rules in RULES.items() if rules.foreign_keys}
-    return stack({name: dangling_keys(tables[name], rules, parents) for name, rules in children.items()}, "table_name")
+def check_foreign_keys(tables: Mapping[str, DataFrame], skipped: Container[tuple[str, str]] = ()) -> DataFrame:
+    """Every foreign key value that points to no row. A parent counts even if it breaks rules itself.
+
+    ``skipped`` names, by table and column, the keys that are checked elsewhere.
+    """
+    parents, dangling = {**tables, **split_lookups(tables["clinic_lookups"])}, {}
+    for name, rules in RULES.items():
+        if keys := {column: parent for column, parent in rules.foreign_keys.items() if (name, column) not in skipped}:
+            dangling[name] = dangling_keys(tables[name], TableRules(foreign_keys=keys), parents)
+    return stack(dangling, "table_name")
 
 
 def check_double_bookings(appointments: DataFrame) -> DataFrame:
@@ -40,7 +45,11 @@ def check_double_bookings(appointments: DataFrame) -> DataFrame:
 def check_procedure_ownership(procedures: DataFrame, appointments: DataFrame) -> DataFrame:
     """Procedures linked to an appointment that is missing or is not their doctor's."""
     bookings = appointments.selectExpr("id AS appointment_id", "employee_id AS booked_employee_id", "true AS found")
-    linked = procedures.where("appointment_id IS NOT NULL").join(bookings, "appointment_id", "left")
+    return ownership_faults(procedures.where("appointment_id IS NOT NULL").join(bookings, "appointment_id", "left"))
+
+
+def ownership_faults(linked: DataFrame) -> DataFrame:
+    """The faulty ones of procedures that know whether their booking was ``found``, and its ``booked_employee_id``."""
     reason = F.when(F.col("found"), "other_doctor").otherwise("missing")
     return linked.where("(employee_id = booked_employee_id) IS NOT TRUE").select(
         "id", "appointment_id", "employee_id", "booked_employee_id", reason.alias("reason")

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from reelcare.clinic import closing, listings, people, revenue
 from reelcare.clinic.cleaning import CLEANED_TABLES, changed_cells, clean_records
 from reelcare.clinic.integrity import enforce_all, mark_served
+from reelcare.clinic.references import dangling_references, large_links, misfiled_procedures
 from reelcare.clinic.rules import PROCEDURES, RULES, split_lookups
 from reelcare.operators.changes import delete_rows, rekey_rows
 from reelcare.operators.constraints import REJECTED_ROWS, quarantine
 from reelcare.operators.joins import stack
 from reelcare.plans.scratch import materialize
 from reelcare.sources.formats import TABLE_FORMATS
-from reelcare.sources.store import Output, Store
+from reelcare.sources.links import refresh_links
+from reelcare.sources.store import SOLE_DATA_SET, Output, Store
 from reelcare.sources.tables import read_named_tables, read_table, read_tables
 
 
@@ -37,6 +39,21 @@ def clinic_db_init(spark: SparkSession, data_dir: str, output: str | None = None
     return stack(loaded, "table_name", fill_missing=True).unionByName(refused, allowMissingColumns=True)
 
 
+def audit_clinic_references(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The recurring audit of references: each one that is ``missing``, or links a procedure to an ``other_doctor``.
+
+    The keys of the large tables are kept in matching buckets in the store. A later run shuffles only those of tables
+    that have changed since, and the two single checks use the buckets too when they are given the store.
+    """
+    store = Store(spark, output, base=data_dir, data_set=SOLE_DATA_SET)
+    refresh_links(store, large_links(store))
+    missing = dangling_references(store).withColumnRenamed("missing_id", "referenced_id")
+    misfiled = misfiled_procedures(store).where("reason = 'other_doctor'")
+    return missing.withColumn("reason", F.lit("missing")).union(
+        misfiled.select(F.lit(PROCEDURES), "id", F.lit("appointment_id"), "appointment_id", "reason")
+    )
+
+
 def clinic_monthly_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports, deliver payroll, ledger and revenue reports as CSV, and reconcile every month's money.
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.clinic import cancellations, forecast, forms, integrity, listings, people, prefill, revenue, scheduling
+from reelcare.clinic.references import dangling_references, misfiled_procedures
 from reelcare.clinic.rules import PROCEDURES, RULES
 from reelcare.operators.constraints import key_collisions
 from reelcare.operators.joins import stack
 from reelcare.ratings.rules import RULES as RATING_SITE_RULES
 from reelcare.sources.posts import posts_of
+from reelcare.sources.store import open_input
 from reelcare.sources.tables import read_named_tables, read_table, read_tables
 
 _PARTIES = ("employees", "patients", "services")
@@ -136,7 +138,7 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every foreign key of the clinic that points to no row."""
-    return integrity.check_foreign_keys(read_named_tables(spark, data_dir, RULES))
+    return dangling_references(open_input(spark, data_dir))
 
 
 def deletable_clinic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def check_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_procedure_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures linked to an appointment that is not their doctor's."""
-    return integrity.check_procedure_ownership(*read_tables(spark, data_dir, PROCEDURES, "appointments"))
+    return misfiled_procedures(open_input(spark, data_dir))
 
 
 def validate_employee_posts(spark: SparkSession, data_dir: str) -> DataFrame:

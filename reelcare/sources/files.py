@@ -44,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of a file, or of each entry of a folder; nothing if there is neither."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The number of bytes in all files of a folder."""
     file_system, location = locate(spark, folder)

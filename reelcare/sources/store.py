@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from reelcare.plans.parallel import side_by_side
 from reelcare.plans.scratch import new_folder
 from reelcare.sources import files
+from reelcare.sources.buckets import Bucketing, read_buckets, write_buckets
 from reelcare.sources.formats import read_files, write_files
 from reelcare.sources.schemas import SCHEMAS
 
@@ -55,7 +56,8 @@ class Output:
     """Rows to publish, and how.
 
     They replace the table unless ``append`` is set. With a ``layout``, whose column they must have, they may be
-    ``replacing`` just some of its partitions.
+    ``replacing`` just some of its partitions. With a ``bucketing`` they are a whole Parquet table, which later
+    joins on its columns need not shuffle.
     """
 
     rows: DataFrame
@@ -63,6 +65,11 @@ class Output:
     append: bool = False
     layout: Layout | None = None
     replacing: Sequence[str | None] | None = None
+    bucketing: Bucketing | None = None
+
+    def __post_init__(self):
+        if self.bucketing and (self.append or self.layout or self.file_format != "parquet"):
+            raise ValueError("a bucketed table is published whole, as Parquet and without partitions")
 
 
 class Store:
@@ -118,6 +125,14 @@ class Store:
         entry = self._manifest["tables"][name]
         return [*entry["inherited"], *(files.join(self.root, folder) for folder in entry["folders"])]
 
+    def stamp(self, name: str) -> list:
+        """What a table is read from. It differs whenever the table's rows may differ."""
+        holder = self._holder(name)
+        if (entry := holder._manifest["tables"].get(name)) is None:
+            return files.describe(self.spark, table_path(holder.root, name))
+        inherited = [files.describe(self.spark, path) for path in entry["inherited"]]
+        return [holder.data_set or SOLE_DATA_SET, *inherited, *entry["folders"]]
+
     def landing_folder(self, name: str) -> str:
         """The data folder in which a table's new files arrive. A published table has none."""
         holder = self._holder(name)
@@ -142,6 +157,8 @@ class Store:
         if layout := self.layout(name):
             return self._one_data_set(self.read_partitions(name).drop(layout.column))
         schema = StructType.fromJson(entry["schema"])
+        if bucketing := entry.get("bucketing"):
+            return self._one_data_set(read_buckets(self.spark, *self.paths(name), schema, Bucketing(**bucketing)))
         return self._one_data_set(read_files(self.spark, self.paths(name), entry["format"], schema))
 
     def read_partitions(self, name: str, values: Sequence[str | None] | None = None) -> DataFrame:
@@ -225,7 +242,10 @@ class Store:
             rows = self.read(name).unionByName(rows, allowMissingColumns=True)
         elif output.append and (holder := self._holder(name))._has_plain(name):
             inherited = [files.qualified(self.spark, table_path(holder.root, name))]
-        write_files(rows, files.join(self.root, folder), output.file_format, [layout.column] if layout else [])
+        if output.bucketing:
+            write_buckets(rows, files.join(self.root, folder), output.bucketing)
+        else:
+            write_files(rows, files.join(self.root, folder), output.file_format, [layout.column] if layout else [])
         written = [f"{folder}/{partition}" for partition in self._folders_in(folder)] if layout else [folder]
         if strays := set(map(basename, written)) & set(map(basename, kept)):
             raise ValueError(f"rows for {name!r} fall into {min(strays)}, which they were not to replace")
@@ -233,6 +253,7 @@ class Store:
             "format": output.file_format,
             "schema": rows.schema.jsonValue(),
             "layout": layout and asdict(layout),
+            "bucketing": output.bucketing and asdict(output.bucketing),
             "inherited": inherited,
             "folders": [*kept, *written],
         }
