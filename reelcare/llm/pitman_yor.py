@@ -73,6 +73,8 @@ def score_documents(
 
     A null or blank text is the end token alone. Every row counts and is scored, repeated or without an id.
     With nothing to learn from, every token is the unknown word and has probability 1. Other columns are ignored.
+    A text of any length is read whole. The job fails only if one has so many distinct words, tens of millions,
+    that two word numbers and a text number of its block no longer fit 63 bits.
     """
     if not (0 < discount < 1 and strength > 0 and burn_in >= 0 and samples > 0):
         raise ValueError("need 0 < discount < 1, strength > 0, burn_in >= 0 and samples > 0")

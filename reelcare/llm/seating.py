@@ -10,9 +10,10 @@ from itertools import pairwise
 import numpy as np
 
 from reelcare.llm.arrays import scramble
+from reelcare.llm.stirling import log_stirling, stirling_table
 
-# Stirling numbers are tabulated up to this many customers. Larger dishes use the distribution's normal limit.
-TABULATED = 128
+# Up to this many customers, listing the odds of every ``t`` is faster than rejection. Both draws are exact.
+LISTED = 64
 _DISHES_AT_ONCE = 2_048
 # Log odds below this add nothing to a sum that includes 1, and would be slow to exponentiate.
 _NEGLIGIBLE = -40
@@ -28,8 +29,9 @@ def draw_tables(
     customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray, *salts: int
 ) -> np.ndarray:
     """Draw the number of tables of each dish. The same key and salts give the same draw."""
-    tables, stirling = np.minimum(customers, 1), _log_stirling(discount).astype(np.float32)
-    for width in 2 ** np.arange(1, TABULATED.bit_length()):
+    tables = np.minimum(customers, 1)
+    stirling = stirling_table(discount)[: LISTED + 1, : LISTED + 1].T.astype(np.float32, order="C")
+    for width in 2 ** np.arange(1, LISTED.bit_length()):
         alike = np.flatnonzero((customers > width // 2) & (customers <= width))
         for dishes in np.array_split(alike, len(alike) // _DISHES_AT_ONCE + 1):
             odds = stirling[1 : width + 1].take(customers[dishes], axis=1, mode="clip")
@@ -41,27 +43,49 @@ def draw_tables(
             drawn = uniforms(keys[dishes], *salts).astype(np.float32) * reached[-1]
             tables[dishes] += (reached < drawn).sum(axis=0, dtype=np.uint8)
 
-    large = np.flatnonzero(customers > TABULATED)
-    mean, variance = _moments(customers[large], weights[large], discount)
-    radius, angle, rounding = (uniforms(keys[large], *salts, number) for number in (1, 2, 3))
-    # Rounding at random keeps the mean and adds a sixth to the variance.
-    noise = np.sqrt(-2 * np.log(radius) * np.maximum(variance - 1 / 6, 0)) * np.cos(2 * np.pi * angle)
-    tables[large] = np.clip(np.floor(mean + noise + rounding), 1, customers[large])
+    large = np.flatnonzero(customers > LISTED)
+    tables[large] = _draw_by_rejection(customers[large].astype(np.int64), weights[large], discount, keys[large], salts)
     return tables
 
 
-def _log_stirling(discount: float) -> np.ndarray:
-    """``log S(c, t)`` at ``[t, c]``, by ``S(c + 1, t) = S(c, t - 1) + (c - t * discount) * S(c, t)``."""
-    logs = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
-    logs[0, 0] = 0
-    for seated in range(TABULATED):
-        joins = logs[1 : seated + 1, seated] + np.log(seated - discount * np.arange(1, seated + 1))
-        logs[1 : seated + 2, seated + 1] = np.logaddexp(logs[: seated + 1, seated], np.append(joins, -np.inf))
-    return logs
+def _draw_by_rejection(
+    customers: np.ndarray, weights: np.ndarray, discount: float, keys: np.ndarray, salts: tuple[int, ...]
+) -> np.ndarray:
+    """An exact draw in about 1.3 attempts, however many customers there are.
+
+    The log odds are concave in ``t``, so the line through two neighbours lies above all others. One such line on
+    either side of the mean gives an envelope of two geometric series. The moments only say where to put the lines.
+    """
+    log_weights, (mean, variance) = np.log(weights), _moments(customers, weights, discount)
+    spread = np.sqrt(np.maximum(variance, 0))
+    left = np.clip(mean - spread, 1, customers - 2).astype(np.int64)
+    right = np.clip(mean + spread, left + 1, customers - 1).astype(np.int64)
+    touching, middle = np.stack([left, right]), (left + right + 1) // 2
+    first, last = np.stack([np.ones_like(middle), middle + 1]), np.stack([middle, customers])
+
+    here, following = np.stack([log_stirling(customers, side, discount) for side in touching], axis=1)
+    slope = following - here + log_weights
+    summit, downhill = np.where(slope > 0, last, first), np.where(slope > 0, -1, 1)
+    height = here + touching * log_weights + (summit - touching) * slope
+    decay = np.maximum(np.abs(slope), np.finfo(float).eps)
+    covered = -np.expm1(-decay * (last - first + 1))
+    mass = height + np.log(covered / -np.expm1(-decay))
+    left_share = np.exp(mass[0] - np.logaddexp(*mass))
+
+    tables, waiting, attempt = np.empty_like(customers), np.arange(len(customers)), 0
+    while len(waiting):
+        attempt += 1
+        choice, place, verdict = (uniforms(keys[waiting], *salts, attempt, number) for number in (1, 2, 3))
+        line = (choice > left_share[waiting]).astype(np.intp), waiting
+        steps = np.minimum(-np.log1p(-place * covered[line]) / decay[line], last[line] - first[line]).astype(np.int64)
+        tables[waiting] = proposed = summit[line] + downhill[line] * steps
+        odds = log_stirling(customers[waiting], proposed, discount)[0] + proposed * log_weights[waiting]
+        waiting = waiting[np.log(verdict) > odds - (height[line] - decay[line] * steps)]
+    return tables
 
 
 def _moments(customers: np.ndarray, weights: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and variance of the number of tables, from the saddle point of its generating function.
+    """Roughly the mean and variance of the number of tables, from the saddle point of its generating function.
 
     The tables after the first are a Poisson process of table sizes. Newton's method finds the tilt at which
     they and the first table seat all customers on average.

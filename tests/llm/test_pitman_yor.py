@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reelcare.llm.pitman_yor import score_documents
 from reelcare.llm.seating import draw_tables
+from reelcare.llm.stirling import TABULATED, log_stirling
 from tests.llm.corpus import DOCS, documents, odd_rows, prose
 from tests.llm.plain import unigram_scores
+from tests.llm.plain_restaurants import restaurant_scores
 from tests.support import assert_same_rows, tuples
 
 WORDS = [f"w{number}" for number in range(30)]
@@ -50,6 +52,48 @@ def test_large_dishes_have_the_right_mean_and_spread(customers, weight):
     assert draws.std() == pytest.approx(math.sqrt(exact @ tables**2 - (exact @ tables) ** 2), rel=0.1)
 
 
+@pytest.mark.parametrize("customers", [65, 129, 1_024, 3_000])
+@pytest.mark.parametrize("weight", [1e-12, 0.4, 3.0, 400.0, 3e5, 1e12])
+def test_large_dishes_follow_the_restaurant_process_too(customers, weight):
+    draws = draw_tables(np.full(20_000, customers), np.full(20_000, weight), 0.75, np.arange(20_000), 1)
+    observed = np.bincount(draws, minlength=customers + 1) / len(draws)
+    assert np.abs(np.cumsum(observed - table_distribution(customers, weight, 0.75))).max() < 0.014
+
+
+def test_a_huge_dish_has_a_poisson_number_of_further_tables():
+    draws = draw_tables(np.full(20_000, 10**12), np.full(20_000, 1.5), 0.75, np.arange(20_000), 1)
+    poisson = [math.exp(-2) * 2**further / math.factorial(further) for further in range(8)]
+    assert np.bincount(draws)[1:9] / len(draws) == pytest.approx(poisson, abs=0.01)
+
+
+def test_a_draw_does_not_depend_on_the_dishes_beside_it():
+    draw, keys = np.random.default_rng(1), np.arange(3_000)
+    customers, weights = (10 ** draw.uniform(0, 10, 3_000)).astype(np.int64), 10 ** draw.uniform(-9, 11, 3_000)
+    tables = draw_tables(customers, weights, 0.75, keys, 1)
+    assert ((1 <= tables) & (tables <= customers)).all()
+    assert (draw_tables(customers[::-7], weights[::-7], 0.75, keys[::-7], 1) == tables[::-7]).all()
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.75, 0.98])
+def test_the_integral_equals_the_recurrence_and_is_concave(discount):
+    customers, row = 2 * TABULATED, np.zeros(1)
+    for seated in range(1, customers):
+        joins = row + np.log(seated - discount * np.arange(1, seated + 1))
+        row = np.logaddexp(np.append(-np.inf, row), np.append(joins, -np.inf))
+    logs = log_stirling(np.full(customers, customers), np.arange(1, customers + 1), discount)
+    assert logs == pytest.approx(np.stack([row, np.append(row[1:], -np.inf)]), abs=1e-7)
+    assert (np.diff(row, 2) < 0).all()
+
+
+def test_scores_agree_with_a_sampler_that_reseats_one_customer_at_a_time():
+    rows = [(number, f"{chain_text(number, 30)} {prose(10, number, vocabulary=25)}") for number in range(120)]
+    rows += [(120 + number, "again " * 300) for number in range(5)]
+    expected = restaurant_scores(rows, lambda doc_id: doc_id % 10)
+    scores = dict(tuples(score_documents(documents(rows), F.col("doc_id") % 10 != 0), "doc_id", "score"))
+    assert scores == pytest.approx(expected, rel=0.03, abs=0.3)
+    assert sum(scores.values()) == pytest.approx(sum(expected.values()), rel=0.01)
+
+
 @pytest.mark.usefixtures("many_blocks")
 def test_counts_and_base_scores_are_exact_and_held_out_text_is_predicted():
     rows = [(number, chain_text(number)) for number in range(200)] + odd_rows(9_005)
