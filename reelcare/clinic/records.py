@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelcare.clinic.integrity import mark_served
 from reelcare.clinic.rules import PROCEDURES
-from reelcare.operators.changes import delete_rows, saved_rows
+from reelcare.operators.changes import saved_rows
 from reelcare.operators.numbering import largest_id
 from reelcare.plans.scratch import materialize
 from reelcare.sources.partitions import KeyedTable
@@ -34,10 +34,6 @@ class Records(KeyedTable):
         largest = largest_id(leaving, self.id_mark())
         return {} if largest is None else {ID_MARKS[self.name]: largest}
 
-    def delete(self, keys: DataFrame) -> dict[str, Output]:
-        """What to commit in order to drop the rows with these ids."""
-        return self.rewrite(keys, lambda stored: delete_rows(stored, keys))
-
     def with_changes(self, saved: DataFrame) -> DataFrame:
         """All current rows, each with its ``change`` in ``saved`` or else ``kept``."""
         return self.read().join(saved.select("id", "change"), "id", "left").fillna({"change": "kept"})

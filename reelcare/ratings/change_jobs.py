@@ -1,4 +1,8 @@
-"""Jobs that migrate or change the rating site's tables and publish the result in the store at ``output``."""
+"""Jobs that migrate or change the rating site's tables and publish the result in the store at ``output``.
+
+The first delete lays each table out in buckets of the user or movie that its rows belong to. Later ones rewrite only
+the buckets of those who leave, and additions put new files into the buckets.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timezone
@@ -7,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.times import unix_midnight
-from reelcare.operators.changes import delete_rows, match_requests, restrict_deletes
+from reelcare.operators.changes import match_requests, restrict_deletes
 from reelcare.operators.constraints import REJECTED_ROWS, enforce, quarantine
 from reelcare.operators.joins import link_names, stack
-from reelcare.plans.parallel import all_at_once
+from reelcare.plans.parallel import all_at_once, side_by_side
 from reelcare.ratings.additions import admit_movies, admit_reviews, admit_users
 from reelcare.ratings.normal_form import (
     FLAT_TABLES,
@@ -21,6 +25,7 @@ from reelcare.ratings.normal_form import (
     with_lookup_ids,
 )
 from reelcare.ratings.rules import RULES
+from reelcare.sources.partitions import KeyedTable
 from reelcare.sources.posts import PostBatch, posts_of
 from reelcare.sources.store import Output, Store
 from reelcare.sources.tables import read_named_tables, read_table, with_lookup_names
@@ -111,10 +116,8 @@ def delete_movies_restrict(spark: SparkSession, data_dir: str, output: str | Non
     movies, ratings = batch.store.read_all("movies", "ratings")
     requests = posts_of(batch.posts, "movie_delete", ["movie_id AS id"])
     verdict = restrict_deletes(movies, requests, {"rating_count": ratings}, "movie_id")
-    remaining = {"movies": delete_rows(movies, verdict.keys)}
-    if batch.store.has("movie_genres"):
-        remaining["movie_genres"] = delete_rows(batch.store.read("movie_genres"), verdict.keys, "movie_id")
-    batch.commit(remaining, verdict.rejected)
+    movie_column = {"movies": "id"} | ({"movie_genres": "movie_id"} if batch.store.has("movie_genres") else {})
+    batch.commit(_deleted(batch.store, movie_column, verdict.keys), verdict.rejected)
     return verdict.outcomes.withColumnRenamed("id", "movie_id")
 
 
@@ -124,12 +127,17 @@ def delete_users_cascade(spark: SparkSession, data_dir: str, output: str | None
     store = batch.store
     matched = match_requests(store.read("users"), posts_of(batch.posts, "user_delete", ["user_id AS id"]))
     user_column = {"users": "id", "ratings": "user_id", "tags": "user_id"}
-    remaining = {name: delete_rows(store.read(name), matched.keys, column) for name, column in user_column.items()}
-    batch.commit(remaining, matched.rejected)
+    batch.commit(_deleted(store, user_column, matched.keys), matched.rejected)
     keys = {name: store.read(name).selectExpr("id", f"{column} AS user_id") for name, column in user_column.items()}
     return stack(keys, "table_name")
 
 
+def _deleted(store: Store, columns: Mapping[str, str], keys: DataFrame) -> dict[str, Output]:
+    """What to publish so that no row of these tables holds one of the keys in its table's column."""
+    changes = side_by_side(store.spark, lambda name: KeyedTable(store, name, [columns[name]]).delete(keys), columns)
+    return {name: rows for change in changes.values() for name, rows in change.items()}
+
+
 def _in_normal_form(
     store: Store, split: Callable[[DataFrame], dict[str, DataFrame]], table: str, *derived: str
 ) -> dict[str, DataFrame]:

@@ -5,13 +5,16 @@ the table is a plain scan.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from posixpath import basename
 from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.operators.changes import replace_rows
+from reelcare.operators.changes import delete_rows, replace_rows
+from reelcare.operators.joins import ids_as
 from reelcare.plans.sizing import estimated_bytes
 from reelcare.sources import files
 from reelcare.sources.store import Layout, Output, Store
@@ -26,13 +29,8 @@ _MEASURED_BUCKETS = 9
 
 
 def laid_out(rows: DataFrame, layout: Layout, replacing: Sequence[str | None] | None = None) -> Output:
-    """The rows in sorted partitions, to publish as a whole table or in place of some of its partitions.
-
-    Many tasks write a large partition: adaptive execution splits a hot bucket, and a range sort any other.
-    """
-    rows, order = rows.withColumn(layout.column, F.expr(layout.expression)), [layout.column, *layout.sort_by]
-    rows = rows.hint("rebalance", layout.column).sortWithinPartitions(order) if layout.buckets else rows.orderBy(order)
-    return Output(rows, layout=layout, replacing=replacing)
+    """The rows in sorted partitions, to publish as a whole table or in place of some of its partitions."""
+    return Output(layout.arrange(rows), layout=layout, replacing=replacing)
 
 
 def touched_partitions(batch: DataFrame, layout: Layout) -> list[str | None]:
@@ -53,12 +51,12 @@ def rewrite_partitions(store: Store, name: str, layout: Layout, batch: DataFrame
 
 
 class KeyedTable:
-    """A published table in hash buckets of a non-null key, so that a change costs a bucket and not the table.
+    """A published table in hash buckets of a key, so that a change costs a bucket and not the table.
 
     Rows that agree in ``together``, SQL on the key, share a bucket. By default runs of neighbouring values of the
     first key column do, so that new and recent ids touch few buckets. A table that has outgrown its buckets twice
     over is laid out again, and one that was published in other partitions keeps those. ``starting`` is its content
-    until the first commit, or the schema of an empty table.
+    until the first commit, or the schema of an empty table. A null key matches nothing, so its rows stay.
     """
 
     def __init__(
@@ -101,6 +99,10 @@ class KeyedTable:
         """What to commit so that the rows take the place of those with their keys, if there are any."""
         return self.rewrite(rows, lambda stored: replace_rows(stored, rows, self.key))
 
+    def delete(self, keys: DataFrame) -> dict[str, Output]:
+        """What to commit in order to drop the rows whose first key column holds one of these ids."""
+        return self.rewrite(ids_as(keys, self.key[0]), lambda stored: delete_rows(stored, keys, self.key[0]))
+
     def _is_new(self) -> bool:
         return self._starting is not None and not self.store.has(self.name)
 
@@ -108,11 +110,18 @@ class KeyedTable:
         layout = self.store.layout(self.name)
         return layout if layout and layout.buckets else None
 
+    def _bucketed_bytes(self) -> float:
+        """The table's size, judged by a few buckets. One that was appended to has several folders."""
+        buckets = defaultdict(list)
+        for folder in self.store.paths(self.name):
+            buckets[basename(folder)].append(folder)
+        measured = list(buckets.values())[:_MEASURED_BUCKETS]
+        sizes = [sum(files.size_of(self.store.spark, folder) for folder in folders) for folders in measured]
+        return median(sizes or [0]) * len(buckets)
+
     def _layout_for(self, batch: DataFrame) -> Layout:
         if held := self._held_layout():
-            folders = self.store.paths(self.name)
-            measured = [files.size_of(self.store.spark, folder) for folder in folders[:_MEASURED_BUCKETS]]
-            size = median(measured or [0]) * len(folders)
+            size = self._bucketed_bytes()
             if size <= 2 * BUCKET_BYTES * held.buckets:
                 return held
         else:

@@ -46,6 +46,14 @@ class Layout:
     sort_by: list[str]
     buckets: int | None = None
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with the partition column, in the order in which they are written.
+
+        Many tasks write a large partition: adaptive execution splits a hot bucket, and a range sort any other.
+        """
+        rows, order = rows.withColumn(self.column, F.expr(self.expression)), [self.column, *self.sort_by]
+        return rows.hint("rebalance", self.column).sortWithinPartitions(order) if self.buckets else rows.orderBy(order)
+
     def folder_names(self, values: Sequence[str | None]) -> set[str]:
         """The folders of these numbers or dates, given as text."""
         return {f"{self.column}={_NULL_PARTITION if value is None else value}" for value in values}
@@ -55,9 +63,9 @@ class Layout:
 class Output:
     """Rows to publish, and how.
 
-    They replace the table unless ``append`` is set. With a ``layout``, whose column they must have, they may be
-    ``replacing`` just some of its partitions. With a ``bucketing`` they are a whole Parquet table, which later
-    joins on its columns need not shuffle.
+    They replace the table unless ``append`` is set, which adds files to it or to its partitions. With a ``layout``,
+    whose column they must have, they may be ``replacing`` just some partitions. With a ``bucketing`` they are a whole
+    Parquet table, which later joins on its columns need not shuffle.
     """
 
     rows: DataFrame
@@ -236,8 +244,10 @@ class Store:
                 raise ValueError(f"partitions of {name!r} can be replaced only in the layout that it has")
             replaced = layout.folder_names(output.replacing)
             kept = [partition for partition in entry["folders"] if basename(partition) not in replaced]
-        elif output.append and entry and not self.layout(name):
+        elif output.append and entry:
             inherited, kept = entry["inherited"], entry["folders"]
+            if layout := self.layout(name):
+                rows = layout.arrange(rows)
         elif output.append and self.has(name):
             rows = self.read(name).unionByName(rows, allowMissingColumns=True)
         elif output.append and (holder := self._holder(name))._has_plain(name):
@@ -247,7 +257,7 @@ class Store:
         else:
             write_files(rows, files.join(self.root, folder), output.file_format, [layout.column] if layout else [])
         written = [f"{folder}/{partition}" for partition in self._folders_in(folder)] if layout else [folder]
-        if strays := set(map(basename, written)) & set(map(basename, kept)):
+        if not output.append and (strays := set(map(basename, written)) & set(map(basename, kept))):
             raise ValueError(f"rows for {name!r} fall into {min(strays)}, which they were not to replace")
         return {
             "format": output.file_format,
