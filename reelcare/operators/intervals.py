@@ -2,12 +2,12 @@
 
 An interval is a row of ``id``, ``owner``, ``start`` and ``end``. None is null, times have no zone,
 and the end is after the start and excluded. Work is split by owner and stretch of time, so a single
-busy owner is spread over the calendar.
+busy owner is spread over the calendar. Only ``daily_cover``, which reports every day, costs a row for each.
 """
 
 import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.functions.times import SECONDS_PER_DAY, micros_since_epoch
-from reelcare.operators.joins import join_derived, union_all
+from reelcare.operators.joins import flag_match, join_derived, union_all
 from reelcare.operators.tiles import tiled_join
 from reelcare.plans.scratch import materialize
 
@@ -30,32 +30,16 @@ _SPAN = ["owner", "start", "end"]
 
 
 def overlapping_pairs(intervals: DataFrame) -> DataFrame:
-    """Each overlapping pair of an owner once: ``id1 < id2``, owner, and the overlap's start and end.
-
-    An interval lies in buckets of 1, 8, 64 or more days, the widest that it is as long as, so in nine at most. A pair
-    meets in the earlier interval's bucket that holds the later one's start, and nowhere else.
-    """
-
-    def bucket(time: str) -> Column:
-        return F.expr(f"shiftright(unix_date(date({time})), width_bits)")
-
-    place, octal_digits = ["owner", "width_bits", "bucket"], F.length(F.conv(F.date_diff("end", "start") + 1, 10, 8))
-    lying = intervals.withColumn("width_bits", 3 * (octal_digits - 1))
-    lying = lying.withColumn("bucket", F.explode(F.sequence(bucket("start"), bucket("end"))))
-    starting = intervals.withColumn("width_bits", F.lit(0)).withColumn("bucket", bucket("start"))
-    wide = materialize(lying.where("width_bits > 0").select(place).distinct())
-    if widths := [bits for (bits,) in wide.select("width_bits").distinct().collect()]:
-        in_each = intervals.withColumn("width_bits", F.explode(F.lit(widths))).withColumn("bucket", bucket("start"))
-        starting = starting.unionByName(in_each.join(wide, place, "left_semi"))
-    overlaps = F.expr("(a.start < b.start OR a.start = b.start AND a.id < b.id) AND b.start < a.end")
-    return tiled_join(lying, starting, place, overlaps).selectExpr(
+    """Each overlapping pair of an owner once: ``id1 < id2``, owner, and the overlap's start and end."""
+    return _starting_within(intervals, intervals, ["owner"]).selectExpr(
         "least(a.id, b.id) AS id1", "greatest(a.id, b.id) AS id2", "owner", "b.start", "least(a.end, b.end) AS end"
     )
 
 
 def gaps_within_days(intervals: DataFrame) -> DataFrame:
     """The uncovered stretches between two intervals of an owner that start and end on the same date."""
-    starts = _by_day(intervals).groupBy("owner", "day", "start").agg(F.max("end").alias("end"))
+    starts = _on_first_days(intervals.select(_SPAN)).where("end IS NOT NULL")
+    starts = starts.groupBy("owner", "day", "start").agg(F.max("end").alias("end"))
     earlier = Window.partitionBy("owner", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     gaps = starts.select("owner", F.max("end").over(earlier).alias("busy_until"), "start")
     return gaps.where("busy_until < start").toDF("owner", "start", "end")
@@ -86,19 +70,42 @@ def first_come_first_served(intervals: DataFrame) -> DataFrame:
 
     Returns ``id``, ``owner``, ``accepted`` and ``blocked_by``, the lowest accepted id that overlaps a
     refused interval. An interval that overlaps nothing is accepted by a window; only the others are scanned.
-    Accepted intervals are disjoint, so a day holds only a bounded number of them.
+    Refused intervals are paired with accepted ones only, never with each other.
     """
     flagged = materialize(join_derived(intervals, _contested_spans(intervals), _SPAN, "left"))
-    contested = flagged.where("contested").drop("contested")
-    standing = _by_day(contested.join(_accepted_ids(contested), "id", "left_semi")).alias("standing")
-    clashes = _by_day(contested).alias("asked").join(standing, ["owner", "day"])
+    contested = flagged.where("contested").select("id", *_SPAN)
+    judged = materialize(flag_match(contested, _accepted_ids(contested), {"id": "id"}, "stands"))
+    clashes = _starting_within(judged, judged.withColumn("stands", ~F.col("stands")), ["owner", "stands"])
     first_clash = (
-        clashes.where("asked.start < standing.end AND standing.start < asked.end")
-        .groupBy("asked.id", "owner")
-        .agg(F.min("standing.id").alias("holder"))
+        clashes.selectExpr("IF(stands, b.id, a.id) AS id", "owner", "IF(stands, a.id, b.id) AS holder")
+        .groupBy("id", "owner")
+        .agg(F.min("holder").alias("holder"))
     )
-    holders = first_clash.union(flagged.where("contested IS NULL").select("id", "owner", "id"))
-    return holders.selectExpr("id", "owner", "holder = id AS accepted", "nullif(holder, id) AS blocked_by")
+    standing = (rows.select("id", "owner") for rows in (flagged.where("contested IS NULL"), judged.where("stands")))
+    holders = union_all([first_clash, *standing], fill_missing=True)
+    return holders.selectExpr("id", "owner", "holder IS NULL AS accepted", "holder AS blocked_by")
+
+
+def _starting_within(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``a`` of the earlier intervals with each ``b`` of the later ones that has its keys and starts within it.
+
+    Of equal starts the lower id is the earlier. An interval lies in buckets of 1, 8, 64 or more days, the widest that
+    it is as long as, so in nine at most. A pair meets in the bucket of ``a`` that holds the start of ``b``.
+    """
+
+    def bucket(time: str) -> Column:
+        return F.expr(f"shiftright(unix_date(date({time})), width_bits)")
+
+    place, octal_digits = [*keys, "width_bits", "bucket"], F.length(F.conv(F.date_diff("end", "start") + 1, 10, 8))
+    lying = earlier.withColumn("width_bits", 3 * (octal_digits - 1))
+    lying = lying.withColumn("bucket", F.explode(F.sequence(bucket("start"), bucket("end"))))
+    starting = later.withColumn("width_bits", F.lit(0)).withColumn("bucket", bucket("start"))
+    wide = materialize(lying.where("width_bits > 0").select(place).distinct())
+    if widths := [bits for (bits,) in wide.select("width_bits").distinct().collect()]:
+        in_each = later.withColumn("width_bits", F.explode(F.lit(widths))).withColumn("bucket", bucket("start"))
+        starting = starting.unionByName(in_each.join(wide, place, "left_semi"))
+    overlaps = F.expr("(a.start < b.start OR a.start = b.start AND a.id < b.id) AND b.start < a.end")
+    return tiled_join(lying, starting, place, overlaps)
 
 
 def _contested_spans(intervals: DataFrame) -> DataFrame:
@@ -106,8 +113,23 @@ def _contested_spans(intervals: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("owner", "day").orderBy("start", "end")
     busy_until = F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = (F.col("count") > 1) | (busy_until > F.col("start")) | (F.lead("start").over(in_day) < F.col("end"))
-    spans = _by_day(intervals.groupBy(*_SPAN).count()).select(*_SPAN, overlaps.alias("contested"))
-    return spans.where("contested").distinct()
+    spans = _on_first_days(intervals.groupBy(*_SPAN).count()).select(*_SPAN, overlaps.alias("contested"))
+    return spans.where("contested AND start < end")
+
+
+def _on_first_days(intervals: DataFrame) -> DataFrame:
+    """Each interval on the ``day`` of its start, and for such a day up to two rows that stand for all other days.
+
+    One has no start, and the latest end of earlier days if that reaches the day. The other has no end, and the next
+    start after the day if the day's intervals reach past that. An owner's days are bounded by the calendar.
+    """
+    dated, in_order = intervals.withColumn("day", F.expr("date(start)")), Window.partitionBy("owner").orderBy("day")
+    days = dated.groupBy("owner", "day").agg(F.min("start").alias("opens"), F.max("end").alias("closes"))
+    carried = F.max("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumns({"carried": carried, "following": F.lead("opens").over(in_order)})
+    others = days.selectExpr("owner", "day", "closes", "stack(2, NULL, carried, following, NULL) AS (start, end)")
+    reaching = others.where("date(end) >= day OR start < closes").drop("closes")
+    return dated.unionByName(reaching, allowMissingColumns=True)
 
 
 def _by_day(intervals: DataFrame) -> DataFrame:
@@ -119,11 +141,13 @@ def _accepted_ids(intervals: DataFrame) -> DataFrame:
     """Decide each stretch of an owner's time on its own, then retry what is left on longer stretches.
 
     Only intervals that cross the edge of a stretch, and those that depend on them, are left. Of equal
-    intervals only the first can be accepted, so copies never reach a task.
+    intervals only the first can be accepted, so copies never reach a task. Stretches are no shorter than the
+    mean interval, which therefore lies in a few of them.
     """
     bounds = [micros_since_epoch(F.col(name)).alias(name) for name in ("start", "end")]
     undecided = intervals.groupBy("owner", *bounds).agg(F.min("id").alias("id"))
-    accepted, days = [], FIRST_STRETCH_DAYS
+    mean_days = undecided.agg(F.ceil(F.avg(F.expr("end - start")) / _MICROS_PER_DAY)).first()[0] or 0
+    accepted, days = [], max(FIRST_STRETCH_DAYS, mean_days)
     while True:
         verdicts = materialize(_decide_stretches(undecided, days))
         accepted.append(verdicts.where(F.col("verdict") == _ACCEPTED).select("id"))

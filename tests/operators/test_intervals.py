@@ -26,6 +26,13 @@ def crowded() -> list[tuple]:
     return [(key, rng.choice([1, 1, 2]), *span) for key, span in enumerate(spans)]
 
 
+def sparse() -> list[tuple]:
+    """Mostly short intervals with room between them, some ending at midnight and a few lasting days."""
+    rng = Random(3)
+    spans = [(rng.randrange(2_000), rng.choice([*[1, 2, 3] * 10, 24, 30, 100])) for _ in range(600)]
+    return [(key, key % 3, at(start), at(start + hours)) for key, (start, hours) in enumerate(spans)]
+
+
 def chain(direction: int) -> list[tuple]:
     """Each overlaps only its neighbours, so the first verdict decides the last, months later."""
     return [(direction * step, 1, at(10 * step), at(10 * step + 15)) for step in range(400)]
@@ -62,7 +69,33 @@ def test_gaps_ignore_nested_repeated_and_adjoining_intervals():
     assert_same_rows(intervals.gaps_within_days(frame(SCHEMA, rows)), expected)
 
 
-@pytest.mark.parametrize("rows, few", [(crowded(), 0), (chain(1), 0), (chain(-1), 1000)], ids=["crowd", "on", "back"])
+def test_gaps_equal_those_of_one_sweep_over_each_owner():
+    rows, busy_until, expected = sparse(), {}, []
+    for _, owner, start, end in sorted(rows, key=lambda row: row[2]):
+        free_from = busy_until.get(owner, start)
+        if free_from < start and free_from.date() == start.date():
+            expected.append((owner, free_from, start))
+        busy_until[owner] = max(free_from, end)
+    assert len(expected) > 50
+    assert_same_rows(intervals.gaps_within_days(frame(SCHEMA, rows)), expected)
+
+
+def test_ten_years_hide_gaps_and_block_others_at_the_cost_of_a_few_rows(spark):
+    hours = [(0, 87_660), (50_000, 50_001), (50_003, 50_004), (87_662, 87_663), (100, 87_000)]
+    rows = [(10 * owner + key, owner, *map(at, span)) for owner in range(40) for key, span in enumerate(hours)]
+    with counting_rows(spark) as for_gaps:
+        gaps = intervals.gaps_within_days(frame(SCHEMA, rows))
+        assert_same_rows(gaps, [(owner, at(87_660), at(87_662)) for owner in range(40)])
+    with counting_rows(spark) as for_verdicts:
+        assert_same_rows(intervals.first_come_first_served(frame(SCHEMA, rows)), accept_in_id_order(rows))
+    assert for_gaps["shuffled"] < 6 * len(rows) and for_verdicts["shuffled"] < 60 * len(rows)
+
+
+@pytest.mark.parametrize(
+    "rows, few",
+    [(crowded(), 0), (chain(1), 0), (chain(-1), 1000), (of_all_lengths(), 0), (sparse(), 1000)],
+    ids=["crowd", "on", "back", "an hour to centuries", "sparse"],
+)
 def test_first_come_first_served(spark, monkeypatch, rows, few):
     monkeypatch.setattr(intervals, "FEW_INTERVALS", few)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
