@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from reelcare.clinic import forms
 from reelcare.clinic.decisions import last_update_wins
-from reelcare.clinic.records import ID_MARKS, Records, served_appointments
+from reelcare.clinic.records import Records, served_appointments
 from reelcare.clinic.rules import PROCEDURES
 from reelcare.functions.money import total
 from reelcare.operators.changes import delete_rows, match_requests, replace_rows
 from reelcare.operators.numbering import largest_id
 from reelcare.plans.scratch import materialize, scratch_scope
+from reelcare.sources.id_marks import ID_MARKS
 from reelcare.sources.partitions import laid_out, rewrite_partitions
 from reelcare.sources.posts import PostBatch
 from reelcare.sources.store import Layout, Output, Store

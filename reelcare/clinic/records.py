@@ -4,24 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.clinic.integrity import mark_served
-from reelcare.clinic.rules import PROCEDURES
 from reelcare.operators.changes import saved_rows
-from reelcare.operators.numbering import largest_id
 from reelcare.plans.scratch import materialize
-from reelcare.sources.partitions import KeyedTable
+from reelcare.sources.id_marks import MarkedTable
 from reelcare.sources.store import Output, Store
 
-# The mark of the largest id that a table has given up goes by the name of the form that inserts into it.
-ID_MARKS = {"employees": "employee_save", "appointments": "appointment_save", PROCEDURES: "procedure_save"}
 
-
-class Records(KeyedTable):
+class Records(MarkedTable):
     """One of those tables, in buckets of its ids."""
 
-    def id_mark(self) -> int | None:
-        """No id that has left the table was larger than this; None if there is no record of any."""
-        return self.store.mark(ID_MARKS[self.name])
-
     def numbered(self, accepted: DataFrame, fresh_ids: bool) -> DataFrame:
         """The rows that accepted posts save, with their ``change``, written down once.
 
@@ -29,11 +20,6 @@ class Records(KeyedTable):
         """
         return materialize(saved_rows(self.read(), accepted, id_mark=self.id_mark() if fresh_ids else None))
 
-    def marks_after(self, leaving: DataFrame) -> dict[str, int]:
-        """The mark to commit when these ids leave the table."""
-        largest = largest_id(leaving, self.id_mark())
-        return {} if largest is None else {ID_MARKS[self.name]: largest}
-
     def with_changes(self, saved: DataFrame) -> DataFrame:
         """All current rows, each with its ``change`` in ``saved`` or else ``kept``."""
         return self.read().join(saved.select("id", "change"), "id", "left").fillna({"change": "kept"})

@@ -1,4 +1,7 @@
-"""New users, movies and reviews, submitted without ids. Fields count as sent; an empty one is null."""
+"""New users, movies and reviews, submitted without ids. Fields count as sent; an empty one is null.
+
+New ids follow the largest stored one, and an ``id_mark`` if one is given.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,7 +25,7 @@ class Admitted(NamedTuple):
     rejected: DataFrame
 
 
-def admit_users(posts: DataFrame, users: DataFrame) -> Admitted:
+def admit_users(posts: DataFrame, users: DataFrame, id_mark: int | None = None) -> Admitted:
     """Accept complete ``user_add`` posts whose email is new; the first such post wins an email."""
     sent = _sent(posts, "user_add", ["surname", "name", "email", "gender", "occupation"])
     checks = {
@@ -35,21 +38,23 @@ def admit_users(posts: DataFrame, users: DataFrame) -> Admitted:
     looked_up = resolve_key(sent, users, {"email": "email"}, "holder")
     checked = materialize(looked_up.withColumn("errors", broken_checks(checks)))
     valid = checked.where("errors = ''")
-    accepted = assign_ids(first_per_group(valid, ["email"], ["seq"]), ["seq"], after=users)
+    accepted = assign_ids(first_per_group(valid, ["email"], ["seq"]), ["seq"], after=users, mark=id_mark)
     too_late = valid.join(accepted, "seq", "left_anti").withColumn("errors", F.lit("email_taken"))
     return Admitted(accepted, checked.where("errors <> ''").unionByName(too_late))
 
 
-def admit_movies(posts: DataFrame, movies: DataFrame) -> Admitted:
+def admit_movies(posts: DataFrame, movies: DataFrame, id_mark: int | None = None) -> Admitted:
     """Accept every ``movie_add`` post that has a title, even a title that is already known."""
     sent = _sent(posts, "movie_add", ["title", "year", "genres"]).withColumn("year", parse_year(F.col("year")))
     return Admitted(
-        assign_ids(sent.where("title IS NOT NULL"), ["seq"], after=movies),
+        assign_ids(sent.where("title IS NOT NULL"), ["seq"], after=movies, mark=id_mark),
         sent.where("title IS NULL").withColumn("errors", F.lit("title")),
     )
 
 
-def admit_reviews(posts: DataFrame, users: DataFrame, movies: DataFrame, ratings: DataFrame) -> Admitted:
+def admit_reviews(
+    posts: DataFrame, users: DataFrame, movies: DataFrame, ratings: DataFrame, id_mark: int | None = None
+) -> Admitted:
     """Accept ``review_add`` posts with a rating on the scale, a known email and a known title and year."""
     sent = _sent(posts, "review_add", ["email", "title", "year", "rating", "review_text"])
     typed = sent.withColumns({"year": parse_year(F.col("year")), "rating": parse_number(F.col("rating"), signed=False)})
@@ -58,7 +63,8 @@ def admit_reviews(posts: DataFrame, users: DataFrame, movies: DataFrame, ratings
     reviews = resolve_key(reviews, movies, {"title": "title", "year": "year"}, "movie_id")
     checks = {"user": "user_id IS NOT NULL", "movie": "movie_id IS NOT NULL", "rating": "rating IS NOT NULL"}
     checked = materialize(reviews.withColumn("errors", broken_checks(checks)))
-    return Admitted(assign_ids(checked.where("errors = ''"), ["seq"], after=ratings), checked.where("errors <> ''"))
+    accepted = assign_ids(checked.where("errors = ''"), ["seq"], after=ratings, mark=id_mark)
+    return Admitted(accepted, checked.where("errors <> ''"))
 
 
 def _sent(posts: DataFrame, form: str, fields: Sequence[str]) -> DataFrame:

@@ -2,8 +2,12 @@
 
 The first delete lays each table out in buckets of the user or movie that its rows belong to. Later ones rewrite only
 the buckets of those who leave, and additions put new files into the buckets.
+
+An addition gets the id after the largest stored one, which may be that of a deleted row. With ``fresh_ids`` it gets
+the id after the largest that the table has ever held.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timezone
 
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from reelcare.functions.times import unix_midnight
 from reelcare.operators.changes import match_requests, restrict_deletes
 from reelcare.operators.constraints import REJECTED_ROWS, enforce, quarantine
-from reelcare.operators.joins import link_names, stack
+from reelcare.operators.joins import ids_as, link_names, stack
 from reelcare.plans.parallel import all_at_once, side_by_side
 from reelcare.ratings.additions import admit_movies, admit_reviews, admit_users
 from reelcare.ratings.normal_form import (
@@ -25,6 +29,7 @@ from reelcare.ratings.normal_form import (
     with_lookup_ids,
 )
 from reelcare.ratings.rules import RULES
+from reelcare.sources.id_marks import ID_MARKS, MarkedTable
 from reelcare.sources.partitions import KeyedTable
 from reelcare.sources.posts import PostBatch, posts_of
 from reelcare.sources.store import Output, Store
@@ -52,7 +57,7 @@ def normalise_users(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def add_users_movies_reviews(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | None = None, fresh_ids: bool = False
 ) -> DataFrame:
     """Add submitted users, movies and reviews in one batch, finding every key by email, title or name.
 
@@ -66,8 +71,8 @@ def add_users_movies_reviews(
     users, movies, ratings = store.read_all("users", "movies", "ratings")
     new_users, new_movies, audience, catalogue = all_at_once(
         spark,
-        lambda: admit_users(batch.posts, users),
-        lambda: admit_movies(batch.posts, movies),
+        lambda: admit_users(batch.posts, users, _id_mark(store, "users", fresh_ids)),
+        lambda: admit_movies(batch.posts, movies, _id_mark(store, "movies", fresh_ids)),
         lambda: _in_normal_form(store, split_users, "users", "genders", "occupations"),
         lambda: _in_normal_form(store, split_movies, "movies", "genres", "movie_genres"),
     )
@@ -75,7 +80,7 @@ def add_users_movies_reviews(
     all_movies = movies.select("id", "title", "year").union(new_movies.accepted.select("id", "title", "year"))
     reviews, new_genders = all_at_once(
         spark,
-        lambda: admit_reviews(batch.posts, all_users, all_movies, ratings),
+        lambda: admit_reviews(batch.posts, all_users, all_movies, ratings, _id_mark(store, "ratings", fresh_ids)),
         lambda: new_lookup_entries(audience["genders"], new_users.accepted, "gender"),
     )
     lookups = {**audience, "genders": audience["genders"].union(new_genders)}
@@ -96,13 +101,15 @@ def add_users_movies_reviews(
     return judged.select("seq", "user_id", "movie_id", "rating", F.col("id").alias("rating_id"))
 
 
-def link_new_movie_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def link_new_movie_genres(
+    spark: SparkSession, data_dir: str, output: str | None = None, fresh_ids: bool = False
+) -> DataFrame:
     """Add submitted movies and link each to the known genres that it lists; returns the new links."""
     batch = PostBatch(spark, data_dir, output, "movie_add")
     store = batch.store
     new_movies, catalogue = all_at_once(
         spark,
-        lambda: admit_movies(batch.posts, store.read("movies")),
+        lambda: admit_movies(batch.posts, store.read("movies"), _id_mark(store, "movies", fresh_ids)),
         lambda: _in_normal_form(store, split_movies, "movies", "genres", "movie_genres"),
     )
     genres = catalogue["genres"]
@@ -117,7 +124,7 @@ def delete_movies_restrict(spark: SparkSession, data_dir: str, output: str | Non
     requests = posts_of(batch.posts, "movie_delete", ["movie_id AS id"])
     verdict = restrict_deletes(movies, requests, {"rating_count": ratings}, "movie_id")
     movie_column = {"movies": "id"} | ({"movie_genres": "movie_id"} if batch.store.has("movie_genres") else {})
-    batch.commit(_deleted(batch.store, movie_column, verdict.keys), verdict.rejected)
+    _commit_deletes(batch, movie_column, verdict.keys, verdict.rejected)
     return verdict.outcomes.withColumnRenamed("id", "movie_id")
 
 
@@ -127,15 +134,26 @@ def delete_users_cascade(spark: SparkSession, data_dir: str, output: str | None
     store = batch.store
     matched = match_requests(store.read("users"), posts_of(batch.posts, "user_delete", ["user_id AS id"]))
     user_column = {"users": "id", "ratings": "user_id", "tags": "user_id"}
-    batch.commit(_deleted(store, user_column, matched.keys), matched.rejected)
+    _commit_deletes(batch, user_column, matched.keys, matched.rejected)
     keys = {name: store.read(name).selectExpr("id", f"{column} AS user_id") for name, column in user_column.items()}
     return stack(keys, "table_name")
 
 
-def _deleted(store: Store, columns: Mapping[str, str], keys: DataFrame) -> dict[str, Output]:
-    """What to publish so that no row of these tables holds one of the keys in its table's column."""
+def _commit_deletes(batch: PostBatch, columns: Mapping[str, str], keys: DataFrame, rejected: DataFrame) -> None:
+    """Publish these tables without the rows that hold one of the keys in their table's column, and their id marks."""
+    store = batch.store
+
+    def mark_of(name: str) -> dict[str, int]:
+        table = MarkedTable(store, name, [columns[name]])
+        return table.marks_after(table.rows_of(ids_as(keys, columns[name])))
+
     changes = side_by_side(store.spark, lambda name: KeyedTable(store, name, [columns[name]]).delete(keys), columns)
-    return {name: rows for change in changes.values() for name, rows in change.items()}
+    marks = side_by_side(store.spark, mark_of, [name for name in columns if name in ID_MARKS])
+    batch.commit(ChainMap(*changes.values()), rejected, marks=ChainMap(*marks.values()))
+
+
+def _id_mark(store: Store, name: str, fresh_ids: bool) -> int | None:
+    return MarkedTable(store, name).id_mark() if fresh_ids else None
 
 
 def _in_normal_form(
