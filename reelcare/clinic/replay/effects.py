@@ -1,53 +1,86 @@
-"""The tables after a sequence of accepted requests.
+"""What a sequence of accepted requests does to the stored tables.
 
 Only the last request of each kind about a row leaves a trace, so no order has to be replayed here.
 Rows are first changed under the ids that their doctors started with, and those are changed last.
 """
 
-from collections.abc import Mapping
+from collections import ChainMap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.clinic.integrity import mark_served
+from reelcare.clinic.records import Records
+from reelcare.clinic.replay.requests import STAFF_FORMS
 from reelcare.clinic.rules import DISMISSED, PROCEDURES
 from reelcare.operators.changes import clear_links, delete_rows, rekey_rows, update_rows
+from reelcare.operators.joins import having_parent, union_all
 from reelcare.operators.numbering import first_per_group
+from reelcare.plans.parallel import all_at_once
 from reelcare.plans.scratch import materialize
+from reelcare.sources.store import Output, Store
 
 
-def apply_requests(accepted: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The employees, appointments and procedures with the accepted requests applied."""
+def apply_requests(accepted: DataFrame, store: Store) -> dict[str, Output]:
+    """What to commit in order to apply the accepted requests: the partitions that they touch, also by cascade."""
     accepted = accepted.withColumns(
         {"employee_id": F.col("doctor"), "id": F.expr("IF(startswith(form, 'employee'), doctor, id)")}
     )
+    new_ids = materialize(_last(_of(accepted, "employee_rekey")).select("id", "new_id"))
+    changes = all_at_once(
+        store.spark,
+        lambda: _change_employees(Records(store, "employees"), accepted, new_ids),
+        lambda: _change_appointments(Records(store, "appointments"), accepted, new_ids),
+        lambda: _change_procedures(Records(store, PROCEDURES), accepted, new_ids),
+    )
+    return dict(ChainMap(*changes))
 
-    def of(form: str) -> DataFrame:
-        return accepted.where(F.col("form") == form)
 
-    def saved_and_deleted(table: DataFrame, kind: str) -> DataFrame:
-        last = _last(of(f"{kind}_save").union(of(f"{kind}_delete")))
-        return delete_rows(table, last).union(last.where(F.col("form") == f"{kind}_save").select(table.columns))
+def _change_employees(table: Records, accepted: DataFrame, new_ids: DataFrame) -> dict[str, Output]:
+    dismissals = _of(_last(_of(accepted, "employee_save", "employee_dismiss")), "employee_dismiss")
+    dismissals = dismissals.select("id", F.lit(DISMISSED).alias("status"), "dismissal_date")
+
+    def change(rows: DataFrame) -> DataFrame:
+        return rekey_rows(update_rows(_saved_and_deleted(rows, accepted, "employee"), dismissals), new_ids)
+
+    return table.rewrite(_ids(_of(accepted, *STAFF_FORMS), new_ids.selectExpr("new_id AS id")), change)
+
+
+def _change_appointments(table: Records, accepted: DataFrame, new_ids: DataFrame) -> dict[str, Output]:
+    recorded = _of(accepted, "procedure_save").where("is_insert AND appointment_id IS NOT NULL")
+    recorded = recorded.withColumn("id", F.col("appointment_id"))
+    not_edited_since = _of(_last(_of(accepted, "appointment_save").union(recorded)), "procedure_save")
+
+    def change(rows: DataFrame) -> DataFrame:
+        served = mark_served(_saved_and_deleted(rows, accepted, "appointment"), not_edited_since)
+        return rekey_rows(served.drop("changed"), new_ids, "employee_id")
+
+    named = _of(accepted, "appointment_save", "appointment_delete")
+    return table.rewrite(_ids(named, recorded, having_parent(table.read(), "employee_id", new_ids)), change)
+
+
+def _change_procedures(table: Records, accepted: DataFrame, new_ids: DataFrame) -> dict[str, Output]:
+    stored, unbooked = table.read(), _of(accepted, "appointment_delete")
+
+    def change(rows: DataFrame) -> DataFrame:
+        unlinked = clear_links(_saved_and_deleted(rows, accepted, "procedure"), unbooked, "appointment_id")
+        return rekey_rows(unlinked, new_ids, "employee_id")
+
+    by_cascade = having_parent(stored, "appointment_id", unbooked), having_parent(stored, "employee_id", new_ids)
+    return table.rewrite(_ids(_of(accepted, "procedure_save", "procedure_delete"), *by_cascade), change)
+
+
+def _saved_and_deleted(rows: DataFrame, accepted: DataFrame, kind: str) -> DataFrame:
+    last = _last(_of(accepted, f"{kind}_save", f"{kind}_delete"))
+    return delete_rows(rows, last).union(_of(last, f"{kind}_save").select(rows.columns))
 
-    dismissals = _last(of("employee_save").union(of("employee_dismiss"))).where("form = 'employee_dismiss'")
-    employees = update_rows(
-        saved_and_deleted(tables["employees"], "employee"),
-        dismissals.select("id", F.lit(DISMISSED).alias("status"), "dismissal_date"),
-    )
 
-    recorded = of("procedure_save").where("is_insert").withColumn("id", F.col("appointment_id")).dropna(subset="id")
-    not_edited_since = _last(of("appointment_save").union(recorded)).where("form = 'procedure_save'")
-    appointments = mark_served(saved_and_deleted(tables["appointments"], "appointment"), not_edited_since)
+def _of(requests: DataFrame, *forms: str) -> DataFrame:
+    return requests.where(F.col("form").isin(*forms))
 
-    procedures = saved_and_deleted(tables[PROCEDURES], "procedure")
-    procedures = clear_links(procedures, of("appointment_delete"), "appointment_id")
 
-    new_ids = materialize(_last(of("employee_rekey")).select("id", "new_id"))
-    return {
-        "employees": rekey_rows(employees, new_ids),
-        "appointments": rekey_rows(appointments.drop("changed"), new_ids, "employee_id"),
-        PROCEDURES: rekey_rows(procedures, new_ids, "employee_id"),
-    }
+def _ids(*parts: DataFrame) -> DataFrame:
+    return union_all(part.select("id") for part in parts)
 
 
 def _last(requests: DataFrame) -> DataFrame:

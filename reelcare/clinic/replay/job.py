@@ -31,7 +31,8 @@ def replay_clinic_posts(
     """Apply all saves, dismissals, deletes and id changes in seq order, each seeing the earlier ones.
 
     Posts are taken in steps in which no lane exceeds ``requests_per_lane``; usually one step does.
-    Every step is published on its own, so a stopped replay goes on after the last one. Returns the
+    Every step is published on its own, so a stopped replay goes on after the last one. A step rewrites
+    only the buckets or months that it touches, once a table has been laid out in such. Returns the
     journal: for each post whether it was applied, the id of its row, and its errors.
     """
     if requests_per_lane < 1:
@@ -62,7 +63,7 @@ def _replay_step(batch: PostBatch, requests: DataFrame, last_ids: dict[str, int]
         claimed = largest_by_form(claimed_ids(requests.where(in_step)))
         journal = judged.selectExpr("seq", "form", "errors = '' AS applied", "id AS record_id", "errors")
         batch.only(judged).commit(
-            {**apply_requests(judged.where("errors = ''"), tables), JOURNAL: Output(journal, append=True)},
+            {**apply_requests(judged.where("errors = ''"), store), JOURNAL: Output(journal, append=True)},
             judged.where("errors <> ''"),
             marks={form: max(last, store.mark(form) or 0, claimed[form]) for form, last in last_ids.items()},
         )

@@ -1,13 +1,16 @@
 """The distributed replay ends exactly where applying the posts one by one does. All people are made up."""
 
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
+from reelcare.clinic.monthly_table import BY_MONTH
 from reelcare.clinic.replay import job, lanes
-from reelcare.clinic.rules import RULES
-from reelcare.sources.store import Store
+from reelcare.clinic.rules import PROCEDURES, RULES
+from reelcare.sources.partitions import laid_out
+from reelcare.sources.store import Layout, Store
 from tests.clinic.one_by_one import TABLE_OF, Clinic
 from tests.messy_data import messy_tables
 from tests.support import arrow_table, assert_same_rows, load_rows, sample_dir, tuples, write_tables
@@ -97,6 +100,34 @@ def test_a_busy_doctor_is_sharded_without_changing_the_outcome(spark, monkeypatc
     assert_replayed(spark, tables, journal, output)
 
 
+def test_only_the_partitions_that_posts_and_their_cascades_reach_are_rewritten(spark, tmp_path, output):
+    work = {**VISIT, "completion_date": "2025-12-05T10:30", "actual_price": "5"}
+    steps = [
+        rekey(1, 10),
+        ("appointment_delete", {"employee_id": 2, "appointment_id": 2}, None),
+        ("procedure_save", {"employee_id": 3}, {**work, "linked_appointment": "3"}),
+        ("procedure_save", {"employee_id": 4, "procedure_id": 4}, work),
+        ("procedure_delete", {"employee_id": 5, "procedure_id": 5}, None),
+        ("employee_dismiss", {"employee_id": 6}, {"dismissal_date": "2026-01-02"}),
+        ("employee_delete", {"employee_id": 7}, None),
+    ]
+    booked = [(key, 1, key, 1, datetime(2025, key, 1), "planned") for key in range(1, 10)]
+    done = [(key, key, key, 1, 1, datetime(2025, key, 1)) for key in range(1, 10)]
+    tables = small_clinic(steps, zip(range(1, 10)), booked) | {PROCEDURES: arrow_table(PROCEDURES, done).to_pylist()}
+    data_dir = write_tables(tmp_path / "data", **tables)
+    store, by_id = Store(spark, output, base=data_dir), Layout("bucket", "int(pmod(id, 10))", ["id"], buckets=10)
+    layouts = {"employees": by_id, "appointments": by_id, PROCEDURES: BY_MONTH}
+    store.commit({name: laid_out(store.read(name), layout) for name, layout in layouts.items()})
+
+    assert_replayed(spark, tables, job.replay_clinic_posts(spark, data_dir, output), output)
+    months = [f"2025-{month:02}-01" for month in (1, 2, 4, 5, 12)]
+    replayed, touched = Store(spark, output), {"employees": "016", "appointments": "123", PROCEDURES: months}
+    for name, layout in layouts.items():
+        moved = set(store.paths(name)) ^ set(replayed.paths(name))
+        assert replayed.layout(name) == layout
+        assert {Path(folder).name for folder in moved} == layout.folder_names(touched[name])
+
+
 def test_a_replay_in_steps_resumes_after_a_stop(spark, tmp_path, output):
     tables, errors = story()
     data_dir = write_tables(tmp_path / "data", **tables)
