@@ -25,7 +25,9 @@ REACH = 64
 BUCKETS_PER_PARTITION = 8
 
 
-def shard_documents(docs: DataFrame, shards: int, *, overhead: int = 16, seed: int = 0) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int, *, together: str = "text", overhead: int = 16, seed: int = 0
+) -> DataFrame:
     """Add each document's ``size``, its ``shard`` from 0 to ``shards - 1`` and its ``slot`` there, gapless from 0.
 
     The size is the text's UTF-8 bytes plus ``overhead``. Equal texts share a shard and take consecutive slots. No
@@ -33,7 +35,8 @@ def shard_documents(docs: DataFrame, shards: int, *, overhead: int = 16, seed: i
     group, and none is empty unless there are fewer groups than shards. A group above the capacity, such as a very
     long text or a third of all rows, gets a shard of its own, and the other shards are as even as without it.
 
-    Null texts count as empty ones. Repeated rows all stay; rows that agree in id and text take neighbouring slots.
+    ``together`` names another column whose equal values form the groups, such as a site or a family of near copies.
+    Nulls count as empty texts. Repeated rows all stay; rows that agree in id, text and group are neighbours.
     The result depends on the rows and the ``seed`` only, not on their order or partitions.
     """
     if shards < 1 or overhead < 1:
@@ -42,8 +45,8 @@ def shard_documents(docs: DataFrame, shards: int, *, overhead: int = 16, seed: i
     rows = docs.select(
         F.struct("*").alias("doc"),
         (F.length(utf8()).cast("bigint") + overhead).alias("size"),
-        F.xxhash64(utf8(), F.lit(seed)).alias("group"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        F.xxhash64(utf8(together), F.lit(seed)).alias("group"),
+        F.xxhash64("doc_id", utf8(), F.lit(seed)).alias("draw"),
     ).withColumn("part", F.shiftright("draw", 64 - bits))
     # The leading bits of the draw split a large group into parts that are numbered side by side.
     parts = materialize(rows.groupBy("group", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))

@@ -131,6 +131,19 @@ def test_the_result_depends_on_the_seed_but_not_on_partitions(spark):
     assert placed(rows) == placed(rows[::-1], wider) != placed(rows, seed=1)
 
 
+def test_any_column_can_name_the_groups():
+    schema = f"{DOCS}, site int"
+    rows = [(key // 40, prose(5 + key % 30, key), key % 17 or None) for key in range(150)]
+    sharded, backwards = (sharding.shard_documents(frame(schema, rows[::step]), 4, together="site") for step in (1, -1))
+    placed, loads = sorted(tuples(sharded, "shard", "slot", "site", "size")), Counter()
+    runs = [(shard, sum(row[3] for row in run)) for (shard, _), run in groupby(placed, key=lambda row: row[::2])]
+    for shard, size in runs:
+        loads[shard] += size
+    assert len(placed) == 150 and len(runs) == 17
+    assert max(loads.values()) == least_largest_shard([size for _, size in runs], 4)
+    assert_same_rows(backwards, sharded)
+
+
 def test_an_empty_table_and_bad_arguments():
     assert sharding.shard_documents(documents([]), 3).isEmpty()
     with pytest.raises(ValueError, match="positive"):
