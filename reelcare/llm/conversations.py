@@ -57,7 +57,7 @@ def repair_conversations(messages: DataFrame, costs: Costs = Costs()) -> DataFra
     the ``given_role``, the ``edit`` (Keep, Rerole, Delete or Insert, by initial), its ``cost`` and the message's first
     ``fault``: ``blank``, ``duplicate`` (role and text came earlier) or ``truncated`` (it ends in none of ``.!?``).
     Blank and duplicate messages must go. Of equally cheap repairs, that with the alphabetically first edits wins.
-    The rows whose edit is not ``D`` are the repaired conversations.
+    The rows whose edit is not ``D`` are the repaired conversations; ``repaired_messages`` numbers them anew.
 
     Messages are taken by turn, nulls first, and those of one turn by role and text. A null text is blank, a null role
     is nobody's, and a null ``conv_id`` is a conversation like any other. A repeated row is a duplicate. An inserted
@@ -81,6 +81,18 @@ def repair_conversations(messages: DataFrame, costs: Costs = Costs()) -> DataFra
     return _edited(segments, rules)
 
 
+def repaired_messages(edits: DataFrame) -> DataFrame:
+    """The messages that a result of ``repair_conversations`` leaves, with ``turn`` gapless from 0 in each conversation.
+
+    They have the columns of the input and their ``edit``, by which training can mask the inserted ones. A conversation
+    that lost all its messages has no row. Many tasks number a long one.
+    """
+    message = F.struct("*").dropFields("given_role", "segment", "step", "fault", "cost").alias("message")
+    kept = materialize(edits.where(F.col("edit") != DELETE).select("conv_id", "segment", "step", message))
+    numbered = number_within(kept, "conv_id", ["segment", "step"])
+    return numbered.select(F.col("message").withField("turn", F.expr("row_no - 1")).alias("new")).select("new.*")
+
+
 def audit_repairs(edits: DataFrame) -> DataFrame:
     """One row for each conversation in a result of ``repair_conversations``.
 

@@ -1,5 +1,6 @@
 """Repairs equal a search through edit scripts, in whole conversations and in segments. All chat turns are made up."""
 
+import hashlib
 import re
 from collections import Counter
 from itertools import product
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcare.llm import conversations, hirschberg
-from reelcare.llm.conversations import audit_repairs, repair_conversations
+from reelcare.llm.conversations import audit_repairs, repair_conversations, repaired_messages
 from reelcare.llm.turn_taking import CLOSING, EMPTY, FINISHED, Costs, TurnTaking
 from tests.llm.plain_repair import cheapest_repair, first_faults, plain_audit
 from tests.support import assert_same_rows, frame, tuples
@@ -61,6 +62,18 @@ def test_audits_equal_the_plain_search(monkeypatch, everything_is_large, segment
     assert_same_rows(audit_repairs(edits), expected_audits(rows, costs))
 
 
+def test_repaired_messages_have_gapless_turns_in_the_order_of_the_plain_repair(everything_is_large):
+    draw, lengths = Random(7), {None: 28, 50: 28, **{key: key for key in range(1, 10)}}
+    rows = [(key, *message) for key, length in lengths.items() for message in random_messages(draw, length)]
+    rows.append((60, 0, "user", " "))
+    messages = repaired_messages(repair_conversations(frame(MESSAGES, rows))).toArrow()
+    assert messages.column_names == ["conv_id", "turn", "role", "text", "edit"]
+    for key, *_, digest in expected_audits(rows):
+        own = sorted(row[1:4] for row in tuples(messages) if row[0] == key)
+        assert [turn for turn, _, _ in own] == list(range(len(own)))
+        assert hashlib.sha256("\n".join(f"{role}:{text}" for _, role, text in own).encode()).hexdigest() == digest
+
+
 def test_a_worked_example_keeps_other_columns():
     rows = [
         (1, 0, "system", "Be brief.", {"n": 0}),
@@ -96,5 +109,6 @@ def test_a_huge_conversation_is_repaired_by_many_tasks(spark, everything_is_larg
 
 def test_an_empty_table_and_bad_costs():
     assert audit_repairs(repair_conversations(frame(MESSAGES, []))).isEmpty()
+    assert repaired_messages(repair_conversations(frame(MESSAGES, []))).isEmpty()
     with pytest.raises(ValueError, match="at least 1"):
         repair_conversations(frame(MESSAGES, []), Costs(insert=0))
