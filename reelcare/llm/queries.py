@@ -112,15 +112,36 @@ def minimax_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
     )
 
 
-def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with the edit that makes its conversation's roles alternate most cheaply, and the inserted ones."""
-    return conversations.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+def repaired_conversations(spark: SparkSession, data_dir: str, messages_only: bool = False) -> DataFrame:
+    """Every message with the edit that makes its conversation's roles alternate most cheaply, and the inserted ones.
+
+    With ``messages_only``, deleted messages are left out and the turns of the others are numbered anew.
+    """
+    edits = conversations.repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    return conversations.repaired_messages(edits) if messages_only else edits
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, components: int | None = None) -> DataFrame:
-    """Every embedding with its leading principal components, scaled to unit variance."""
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    components: int | None = None,
+    save_model: str | None = None,
+    use_model: str | None = None,
+) -> DataFrame:
+    """Every embedding with its leading principal components, scaled to unit variance.
+
+    ``save_model`` names a new folder for the transform. ``use_model`` applies such a one instead of fitting another.
+    """
+    if use_model and components is not None:
+        raise ValueError("a saved model has its own number of components")
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return whitening.whiten(embeddings, whitening.fit_whitening(embeddings, components=components))
+    if use_model:
+        model = whitening.load_whitening(spark, use_model)
+    else:
+        model = whitening.fit_whitening(embeddings, components=components)
+    if save_model:
+        whitening.save_whitening(spark, model, save_model)
+    return whitening.whiten(embeddings, model)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

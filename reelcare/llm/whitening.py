@@ -6,16 +6,22 @@ dimension by dimension leaves the cluster, however many vectors there are. Its e
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.llm.eigen import refined_eigh
 from reelcare.plans.scratch import materialize, release
 
+_SAVED = (
+    "axis bigint, count bigint, origin double, remainder double, "
+    "covariance array<double>, loadings array<double>, variance double"
+)
+
 
 class Moments(NamedTuple):
     """The number of some vectors, their mean and their covariance with that number as divisor.
@@ -108,6 +114,29 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Write a model to a new folder, so that later jobs put queries and new vectors into the same space.
+
+    It is a Parquet table with a row for each axis. The first rows also hold the components' variances.
+    """
+    count, *by_axis = model.moments
+    columns = (values.tolist() for values in (*by_axis, model.components, model.variances))
+    rows = [(axis, count, *values) for axis, values in enumerate(zip_longest(*columns))]
+    spark.createDataFrame(rows, _SAVED).write.parquet(folder)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that ``save_whitening`` wrote, bit for bit. A table that lacks or repeats some rows is refused."""
+    saved = spark.read.schema(_SAVED).parquet(folder).toArrow().sort_by("axis")
+    axes, counts, origin, remainder, covariance, loadings, variances = (part.combine_chunks() for part in saved.columns)
+    dimension, variances = len(saved), variances.drop_null().to_numpy()
+    if axes.to_pylist() != list(range(dimension)) or len(covariance.flatten()) != dimension**2:
+        raise ValueError(f"{folder} does not hold one whole whitening model")
+    count = counts[0].as_py() if dimension else 0
+    found = Moments(count, origin.to_numpy(), remainder.to_numpy(), _matrix(covariance, dimension))
+    return Whitening(found, variances, _matrix(loadings, len(variances)))
+
+
 def moments(vectors: DataFrame, dimension: int) -> Moments:
     """The moments of the non-null arrays in ``vector``. A first pass finds the mean, which the second subtracts."""
     if not dimension:

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelcare.llm import eigen
-from reelcare.llm.whitening import fit_whitening, identity_error, whiten
+from reelcare.llm import eigen, queries
+from reelcare.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tests.support import frame, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -105,6 +105,28 @@ def test_directions_without_variance_are_left_out(count, components):
     assert len(model.variances) == components and identity_error(rows, model) < 1e-12
 
 
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_model_loads_bit_for_bit(spark, output, count):
+    model = fit_whitening(table((np.random.default_rng(3).normal(size=(count, 9)) + 1e6).tolist()), components=4)
+    save_whitening(spark, model, output)
+    loaded = load_whitening(spark, output)
+    parts = ((*each.moments, each.variances, each.components) for each in (model, loaded))
+    assert all(np.array_equal(saved, read) for saved, read in zip(*parts))
+
+
+def test_a_later_job_whitens_by_the_saved_model_and_refuses_a_damaged_one(spark, tmp_path, output):
+    table([[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0], [0.0, -2.0]]).write.parquet(str(tmp_path / "old/embeddings.parquet"))
+    table([[3.0, 2.0]]).write.parquet(str(tmp_path / "new/embeddings.parquet"))
+    queries.whitened_embeddings(spark, str(tmp_path / "old"), save_model=output)
+    later = queries.whitened_embeddings(spark, str(tmp_path / "new"), use_model=output)
+    assert np.allclose(tuples(later, "whitened"), [[[2**0.5, 3 * 2**0.5]]])
+    spark.read.parquet(output).where("axis = 0").write.parquet(str(tmp_path / "damaged"))
+    with pytest.raises(ValueError, match="whole"):
+        load_whitening(spark, str(tmp_path / "damaged"))
+    with pytest.raises(ValueError, match="components"):
+        queries.whitened_embeddings(spark, str(tmp_path / "new"), components=1, use_model=output)
+
+
 def test_bad_input_fails_clearly():
     with pytest.raises(ValueError, match="positive"):
         fit_whitening(table([]), components=0)
