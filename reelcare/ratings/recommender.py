@@ -14,6 +14,7 @@ from reelcare.operators.grids import count_up_to
 from reelcare.operators.numbering import number_within, top_per_group
 from reelcare.operators.repeated_join import RepeatedJoin
 from reelcare.plans.scratch import materialize, release
+from reelcare.plans.sizing import fits_broadcast
 from reelcare.ratings.rules import split_at
 
 TASTES = tuple(f"taste{index}" for index in range(16))
@@ -37,9 +38,16 @@ def recommend_movies(ratings: DataFrame, cutoff: date, n: int = 10) -> DataFrame
     vote = (F.max("rating") >= VOTE_FROM).cast("double") + INTEREST
     seen = materialize(earlier.groupBy("user_id", "movie_id").agg(vote.alias("vote")))
     members = materialize(taste_groups(seen))
-    charts = materialize(_charts(seen, members))
-    places = count_up_to(members, F.col("movies") + n, "place")
-    unseen = places.join(charts, ["taste", "place"]).join(seen, ["user_id", "movie_id"], "left_anti")
+    depths = members.groupBy("taste").agg((F.max("movies") + n).alias("depth"))
+    within_reach = _charts(seen, members).join(F.broadcast(depths), "taste").where("place <= depth")
+    charts = materialize(within_reach.drop("depth"))
+    charted = seen.join(charts.select("movie_id").distinct(), "movie_id", "left_semi")
+    charted = materialize(charted.select("user_id", "movie_id"))
+    askers = members.join(charted.groupBy("user_id").count().hint("merge"), "user_id", "left").fillna(0, ["count"])
+    places = count_up_to(askers, F.col("count") + n, "place")
+    # Spark takes the places to be as few as the members, and left to itself would broadcast them.
+    offered = places.join(charts.hint("broadcast" if fits_broadcast(charts) else "merge"), ["taste", "place"])
+    unseen = offered.join(charted.hint("merge"), ["user_id", "movie_id"], "left_anti")
     best = top_per_group(unseen, ["user_id"], ["place"], n)
     return best.selectExpr("user_id", "row_no", "movie_id", "share * movies AS score")
 
@@ -81,7 +89,9 @@ def _sweep(raters: DataFrame, by_movie: RepeatedJoin) -> DataFrame:
 def _charts(seen: DataFrame, members: DataFrame) -> DataFrame:
     """Every movie's ``place`` in every ``taste``, by its ``share`` of the group's and the site's votes."""
     votes = [F.expr(f"sum(IF(taste = {index}, vote, 0)) AS {taste}") for index, taste in enumerate(TASTES)]
-    tally = materialize(seen.join(members, "user_id").groupBy("movie_id").agg(F.sum("vote").alias("site"), *votes))
+    # The members compress so well that millions of them would pass for a table to broadcast.
+    voters = seen.join(members.hint("merge"), "user_id")
+    tally = materialize(voters.groupBy("movie_id").agg(F.sum("vote").alias("site"), *votes))
     cast = tally.selectExpr(*(f"coalesce(nullif(sum({name}), 0), 1) AS {name}" for name in ("site", *TASTES))).first()
     own_shares = F.array(*(F.col(taste) / cast[taste] for taste in TASTES))
     scored = tally.select("movie_id", "site", F.posexplode(own_shares).alias("taste", "own")).select(
