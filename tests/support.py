@@ -111,7 +111,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the stages run inside the block ``read`` from files and ``shuffled``."""
+    """Count the rows that the stages run inside the block ``read`` from files and ``shuffled``.
+
+    ``per_task`` is the most that the tasks of any one stage shuffled on average.
+    """
     context, counts = spark._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield counts
@@ -120,6 +123,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            counts["per_task"] = max(counts["per_task"], stage.shuffleWriteRecords() // max(stage.numTasks(), 1))
 
 
 def _multiset(rows: Iterable[tuple]) -> Counter:
