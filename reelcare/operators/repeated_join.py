@@ -1,15 +1,18 @@
 """Joining one large table again and again to values that change with every sweep of a model."""
 
+import math
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.plans.scratch import materialize
 from reelcare.plans.sizing import fits_broadcast, shuffle_width
 
 ROWS_PER_SHARD = 20_000
+# A task of the grid sorts the values of at most this many keys, and keeps the sums of at most as many groups.
+KEYS_PER_BAND = 2_000_000
 
 
 class RepeatedJoin:
@@ -17,11 +20,16 @@ class RepeatedJoin:
 
     Values that are small enough are broadcast. Otherwise the rows are cached by key, with a hot key
     salted into shards, and only the values travel to them. A lost part of the cache is recomputed.
+
+    Name in ``grouped_by`` the column by which each join will be aggregated. Laid out by key alone, a task would
+    hold hardly two rows of a group, and the aggregation would shuffle nearly all of them. The rows are then cached
+    in a grid, bands of keys by bands of groups: a value travels once per band of groups, a sum once per band of keys.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, grouped_by: str | None = None):
         self.rows = rows
         self.key = key
+        self.grouped_by = grouped_by
         self._laid_out: DataFrame | None = None
 
     def __enter__(self) -> Self:
@@ -33,6 +41,8 @@ class RepeatedJoin:
 
     def to(self, values: DataFrame) -> DataFrame:
         """The rows with the columns of ``values``, which has one row per key."""
+        if self._bands:
+            return self._in_grid(values, *self._bands)
         if fits_broadcast(values):
             return self.rows.join(values, self.key)
         shard, shards = [self.key, "_shard"], F.coalesce("_shards", F.lit(1))
@@ -46,6 +56,34 @@ class RepeatedJoin:
         )
         return self._laid_out.join(copies, shard).drop("_shard")
 
+    def _in_grid(self, values: DataFrame, key_bands: int, group_bands: int) -> DataFrame:
+        def placed(table: DataFrame, group_band: Column) -> DataFrame:
+            cell = F.pmod(F.xxhash64(self.key), key_bands) * group_bands + F.col("_cell")
+            in_cells = table.withColumn("_cell", group_band).withColumn("_cell", cell.cast("int"))
+            return in_cells.repartitionById(key_bands * group_bands, "_cell")
+
+        if self._laid_out is None:
+            spread = placed(self.rows, F.pmod(F.xxhash64(self.grouped_by), group_bands))
+            self._laid_out = spread.sortWithinPartitions(self.key, "_cell").persist()
+            # Only a filled cache tells later plans how it is partitioned and sorted.
+            self._laid_out.count()
+        alike = values.withColumn(self.key, F.col(self.key).cast(self.rows.schema[self.key].dataType))
+        copies = placed(alike, F.explode(F.sequence(F.lit(0), F.lit(group_bands - 1))))
+        return self._laid_out.join(copies.hint("merge"), [self.key, "_cell"]).drop("_cell")
+
+    @cached_property
+    def _bands(self) -> tuple[int, int] | None:
+        """How many bands of keys and of groups; None if the rows are few, or fewer than the copies of the values."""
+        if self.grouped_by is None or fits_broadcast(self.rows):
+            return None
+        distinct = map(F.approx_count_distinct, (self.key, self.grouped_by))
+        rows, keys, groups = self.rows.agg(F.count("*"), *distinct).first()
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        fewer = max(math.isqrt(cores), math.ceil(min(keys, groups) / KEYS_PER_BAND))
+        more = max(cores // fewer, math.ceil(max(keys, groups) / KEYS_PER_BAND))
+        key_bands, group_bands = (fewer, more) if keys < groups else (more, fewer)
+        return (key_bands, group_bands) if keys * group_bands < rows else None
+
     @cached_property
     def _hot_keys(self) -> DataFrame:
         sizes = self.rows.groupBy(self.key).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))

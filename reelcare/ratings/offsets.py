@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.repeated_join import RepeatedJoin
-from reelcare.plans.scratch import materialize, release
+from reelcare.plans.scratch import materialize, release, transient_shuffles
 from reelcare.ratings.rules import HIGHEST_RATING, LOWEST_RATING, ON_SCALE, split_at, with_movie
 
 # Held-out error stops improving after two sweeps and is lowest with a damping of 2 to 3.
@@ -57,7 +57,11 @@ def fit_offsets(pairs: DataFrame, sweeps: int, damping: float) -> OffsetModel:
         return rated.groupBy(key).agg(offset.alias("offset"), F.sum("times").alias("rating_count"))
 
     movies = materialize(fit("movie_id", pairs.withColumn("offset", F.lit(0.0))))
-    with RepeatedJoin(pairs, "movie_id") as by_movie, RepeatedJoin(pairs, "user_id") as by_user:
+    with (
+        transient_shuffles(pairs.sparkSession),
+        RepeatedJoin(pairs, "movie_id", grouped_by="user_id") as by_movie,
+        RepeatedJoin(pairs, "user_id", grouped_by="movie_id") as by_user,
+    ):
         for _ in range(sweeps - 1):
             users = materialize(fit("user_id", by_movie.to(movies)))
             release(movies)

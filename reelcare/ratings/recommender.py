@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelcare.operators.grids import count_up_to
 from reelcare.operators.numbering import number_within, top_per_group
 from reelcare.operators.repeated_join import RepeatedJoin
-from reelcare.plans.scratch import materialize, release
+from reelcare.plans.scratch import materialize, release, transient_shuffles
 from reelcare.plans.sizing import fits_broadcast
 from reelcare.ratings.rules import split_at
 
@@ -60,7 +60,11 @@ def taste_groups(seen: DataFrame) -> DataFrame:
     a user's taste is the coordinate in which they stand out most.
     """
     signs = (f"signum(xxhash64('{taste}', user_id)) AS {taste}" for taste in TASTES)
-    with RepeatedJoin(seen, "movie_id") as by_movie, RepeatedJoin(seen, "user_id") as by_user:
+    with (
+        transient_shuffles(seen.sparkSession),
+        RepeatedJoin(seen, "movie_id", grouped_by="user_id") as by_movie,
+        RepeatedJoin(seen, "user_id", grouped_by="movie_id") as by_user,
+    ):
         users = _sweep(seen.selectExpr("movie_id", *signs), by_movie)
         for _ in range(SWEEPS - 1):
             earlier, users = users, _sweep(by_user.to(users), by_movie)
