@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelcare.operators.duplicates import duplicate_rows, later_copies, repeated_keys
 from reelcare.operators.joins import ids_as, join_derived, stack
 from reelcare.plans.scratch import materialize, release
+from reelcare.plans.sizing import fits_broadcast
 
 # The table in which load jobs publish their quarantine.
 REJECTED_ROWS = "rejected_rows"
@@ -125,6 +126,10 @@ def _with_errors(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataF
     checks = rules.row_checks
     for column, parent in rules.foreign_keys.items():
         found = parents[parent].selectExpr(f"id AS {column}", f"true AS {column}_found")
-        rows = join_derived(rows, found, [column], "left")
+        if fits_broadcast(found):
+            # A broadcast has no partition to split, and is several times smaller when the bare id is its key.
+            rows = rows.join(found, column, "left")
+        else:
+            rows = join_derived(rows, found, [column], "left")
         checks[f"{column.removesuffix('_id')}_missing"] = f"{column} IS NULL OR {column}_found IS TRUE"
     return rows.withColumn("errors", broken_checks(checks))

@@ -1,11 +1,17 @@
-"""Laying rows out for an aggregation that has nearly as many groups as rows."""
+"""Laying rows out so that the tasks of joins and aggregations do not grow with the tables."""
 
 import math
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.plans.sizing import fits_broadcast, setting_bytes, shuffle_width
+from reelcare.session import session_settings
+
 ROWS_PER_TASK = 500_000
+# What a row of a few numbers takes in a compressed shuffle. Sorting it takes about five times as much.
+SHUFFLED_ROW_BYTES = 16
 
 
 def gather_by(rows: DataFrame, key: str, split_by: str, sized_like: DataFrame) -> DataFrame:
@@ -16,12 +22,57 @@ def gather_by(rows: DataFrame, key: str, split_by: str, sized_like: DataFrame) -
     task alone is spread by ``split_by``, at the price of further shuffles. ``sized_like`` is a table with about the
     same rows per key that is cheaper to count, such as ``rows`` before their joins.
     """
-    needed = math.ceil(sized_like.count() / ROWS_PER_TASK)
+    needed = _tasks_needed(sized_like)
     if needed <= 1:
         return rows
     tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
-    sizes = sized_like.dropna(subset=key).groupBy(key).count()
-    hot = [row[key] for row in sizes.where(F.col("count") > ROWS_PER_TASK).collect()]
+    hot = _hot_keys(sized_like, key)
     if not hot:
         return rows.repartition(tasks, key)
     return rows.repartition(tasks, key, F.when(F.col(key).isin(hot), F.col(split_by)))
+
+
+def bounded_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The inner join of rows to a lookup, in tasks of about ``ROWS_PER_TASK`` rows however large both are.
+
+    Without a broadcast each task sorts its rows, and Spark splits a hot key only once it has tens of millions of
+    narrow ones. Here a key that would fill a task alone is dealt over all tasks, with a copy of its entry for each.
+    """
+    if fits_broadcast(lookup) or (needed := _tasks_needed(rows)) <= 1:
+        return rows.join(lookup, key)
+    tasks, keys = max(needed, shuffle_width(rows.sparkSession)), [key]
+    if hot := _hot_keys(rows, key):
+        shards = F.when(F.col(key).isin(hot), tasks).otherwise(1)
+        rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
+        lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        keys.append("_shard")
+    return rows.repartition(tasks, *keys).join(lookup.repartition(tasks, *keys), keys).drop("_shard")
+
+
+def bounded_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Steps that run within the block get a task for about every ``ROWS_PER_TASK`` rows of the largest table.
+
+    Adaptive execution then merges partitions only up to that size, and splits those of a join that are far above it.
+    Settings of the session that already give smaller tasks are kept.
+    """
+    spark, needed = tables[0].sparkSession, max(map(_tasks_needed, tables))
+    if needed <= 1:
+        return nullcontext()
+    task_bytes = ROWS_PER_TASK * SHUFFLED_ROW_BYTES
+    limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * task_bytes,
+        "spark.sql.files.maxPartitionBytes": 4 * task_bytes,
+    }
+    sizes = {name: str(min(limit, setting_bytes(spark, name))) for name, limit in limits.items()}
+    return session_settings(spark, {**sizes, "spark.sql.shuffle.partitions": str(max(needed, shuffle_width(spark)))})
+
+
+def _tasks_needed(rows: DataFrame) -> int:
+    return math.ceil(rows.count() / ROWS_PER_TASK)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would fill a task alone. There are fewer of them than tasks."""
+    sizes = rows.dropna(subset=key).groupBy(key).count()
+    return [row[key] for row in sizes.where(F.col("count") > ROWS_PER_TASK).collect()]

@@ -1,5 +1,7 @@
 """What the session's settings say about large and small."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -8,6 +10,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def setting_bytes(spark: SparkSession, name: str) -> int:
+    """A size setting of the session, such as ``64m``, in bytes."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size. For a scan it follows the files; for a join it can be far too high."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelcare.functions.means import exact_mean
 from reelcare.functions.text import ascii_lower, split_list
 from reelcare.functions.times import unix_between, utc_date
-from reelcare.operators.grouping import gather_by
+from reelcare.operators.grouping import bounded_join, gather_by
 from reelcare.operators.joins import having_parent
 from reelcare.operators.numbering import number_rows
 from reelcare.ratings.rules import LIKED_FROM, ON_SCALE, by_genre, genre_lists, with_movie, with_user
@@ -79,7 +79,7 @@ def genre_audience_cube(ratings: DataFrame, users: DataFrame, movies: DataFrame)
     A user has one gender and one occupation. Once ratings are reduced to a row per user and genre,
     the distinct user counts are therefore plain sums at every level.
     """
-    rated = ratings.where(ON_SCALE).join(genre_lists(movies), "movie_id")
+    rated = bounded_join(ratings.where(ON_SCALE), genre_lists(movies), "movie_id")
     per_user = (
         gather_by(rated, "user_id", split_by="movie_id", sized_like=ratings)
         .withColumn("genre", F.explode("genres"))

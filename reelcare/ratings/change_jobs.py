@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelcare.functions.times import unix_midnight
 from reelcare.operators.changes import match_requests, restrict_deletes
 from reelcare.operators.constraints import REJECTED_ROWS, enforce, quarantine
+from reelcare.operators.grouping import bounded_tasks
 from reelcare.operators.joins import ids_as, link_names, stack
 from reelcare.plans.parallel import all_at_once, side_by_side
 from reelcare.ratings.additions import admit_movies, admit_reviews, admit_users
@@ -38,9 +39,11 @@ from reelcare.sources.tables import read_named_tables, read_table, with_lookup_n
 
 def normalise_ratings_db(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the flat tables into third normal form; returns the rows written and rejected per table."""
-    tables, rejected = normalise(read_named_tables(spark, data_dir, FLAT_TABLES))
-    store = Store(spark, output, base=data_dir)
-    store.commit({**tables, REJECTED_ROWS: rejected})
+    flat = read_named_tables(spark, data_dir, FLAT_TABLES)
+    with bounded_tasks(*flat.values()):
+        tables, rejected = normalise(flat)
+        store = Store(spark, output, base=data_dir)
+        store.commit({**tables, REJECTED_ROWS: rejected})
     written = stack({name: store.read(name).agg(F.count("*").alias("written")) for name in tables}, "table_name")
     quarantined = store.read(REJECTED_ROWS).groupBy("table_name").agg(F.count("*").alias("rejected"))
     return written.join(quarantined, "table_name", "left").fillna(0, ["rejected"])

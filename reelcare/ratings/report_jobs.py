@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.operators.grids import multiplication_grid
+from reelcare.operators.grouping import bounded_tasks
 from reelcare.operators.joins import stack
 from reelcare.plans.parallel import all_at_once
 from reelcare.plans.scratch import materialize
@@ -66,20 +67,22 @@ def normalised_report_run(
     store = Store(spark, output)
     if not all(map(store.has, NORMAL_TABLES)):
         change_jobs.normalise_ratings_db(spark, data_dir, store.root)
-    change_jobs.add_users_movies_reviews(spark, data_dir, store.root, run_date)
-    movies, users, ratings = read_tables(spark, store.root, "movies", "users", "ratings")
-    movies, users = all_at_once(spark, lambda: materialize(movies), lambda: materialize(users))
-    reports = {
-        "users_by_surname_initial": lambda: listings.users_by_surname_initial(users),
-        "newest_users": lambda: listings.newest_users(users),
-        "rating_details": lambda: listings.rating_details(ratings, users, movies),
-        "dramas_liked_by_women": lambda: audience.liked_by_segment(movies, ratings, users),
-        "segment_period_stats": lambda: audience.segment_period_stats(ratings, users),
-        "movie_genre_rows": lambda: listings.movie_genre_rows(movies),
-        "top_movies_per_genre": lambda: rankings.top_movies_per_genre(movies, ratings),
-        "genre_audience_cube": lambda: audience.genre_audience_cube(ratings, users, movies),
-    }
-    return stack(_deliver(Store(spark, store.root), reports), "report", fill_missing=True).select(_REPORT_COLUMNS)
+    with bounded_tasks(*Store(spark, store.root).read_all("movies", "users", "ratings")):
+        change_jobs.add_users_movies_reviews(spark, data_dir, store.root, run_date)
+        movies, users, ratings = read_tables(spark, store.root, "movies", "users", "ratings")
+        movies, users = all_at_once(spark, lambda: materialize(movies), lambda: materialize(users))
+        reports = {
+            "users_by_surname_initial": lambda: listings.users_by_surname_initial(users),
+            "newest_users": lambda: listings.newest_users(users),
+            "rating_details": lambda: listings.rating_details(ratings, users, movies),
+            "dramas_liked_by_women": lambda: audience.liked_by_segment(movies, ratings, users),
+            "segment_period_stats": lambda: audience.segment_period_stats(ratings, users),
+            "movie_genre_rows": lambda: listings.movie_genre_rows(movies),
+            "top_movies_per_genre": lambda: rankings.top_movies_per_genre(movies, ratings),
+            "genre_audience_cube": lambda: audience.genre_audience_cube(ratings, users, movies),
+        }
+        delivered = _deliver(Store(spark, store.root), reports)
+    return stack(delivered, "report", fill_missing=True).select(_REPORT_COLUMNS)
 
 
 def user_id_extremes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelcare.operators.grouping import gather_by
+from reelcare.operators.grouping import bounded_join, gather_by
 from reelcare.operators.joins import having_parent
 from reelcare.operators.numbering import number_rows
 from reelcare.plans.scratch import materialize
@@ -24,7 +24,8 @@ def genre_profiles(ratings: DataFrame, users: DataFrame, movies: DataFrame, min_
     ranked = number_rows(genre_catalogue(movies), [F.desc("movie_count"), "genre"], first=0)
     axes = materialize(ranked.selectExpr("genre", "int(row_no) AS axis"))
 
-    rated = ratings.select("user_id", "movie_id").dropna().join(genre_lists(movies), "movie_id")
+    rated = bounded_join(ratings.dropna(subset=["user_id", "movie_id"]), genre_lists(movies), "movie_id")
+    rated = rated.select("movie_id", "user_id", "genres")
     rated = gather_by(rated, "user_id", split_by="movie_id", sized_like=ratings).distinct()
     per_axis = (
         rated.select("user_id", F.posexplode("genres").alias("position", "genre"))
